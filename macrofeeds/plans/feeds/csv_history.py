@@ -1,0 +1,31 @@
+"""The CSV histories that grow by the rows of each capture."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from macrofeeds.workspace import Workspace
+
+
+def append_to_history(
+    space: Workspace, job: str, earlier: DataFrame, captured: DataFrame
+) -> DataFrame:
+    """Append `captured` to the job's history, which starts as `earlier`, and read it all back.
+
+    Each row names its `origin` and `source_id`. Values are never merged, but a capture that is
+    already stored is not appended again, so a run can be repeated.
+    """
+    values = earlier.drop("entry_id").columns
+
+    def tagged(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
+        return rows.select(
+            F.lit(origin).alias("origin"), F.col(source_id).alias("source_id"), *values
+        )
+
+    start = tagged(earlier, "history", "entry_id")
+    schema = ", ".join(f"{name} {kind}" for name, kind in start.dtypes)
+    history = space.table(f"{job}/history", schema, "csv")
+    # Planned before the history is started, so a first run does not read back what it just wrote.
+    new_rows = history.lacking(tagged(captured, "capture", "doc_id"), ["origin", "source_id"])
+    history.start_from(start)
+    history.append(new_rows)
+    return history.read()
