@@ -13,6 +13,7 @@ OPTIONS = {
     "out_dir": {"required": True, "help": "the folder of the outputs; the same on every run"},
     "files_per_batch": {"type": int, "help": "input files per batch (default: all that are new)"},
     "jobs": {"nargs": "+", "help": "run only these collection jobs"},
+    "since": {"help": "read only what was fetched from this day on, as yyyy-mm-dd"},
     "run_id": {"help": "the run to start or resume (default: one per state of the input)"},
     "folder": {"help": "read this folder of files instead of the table"},
     "charset": {"help": "the encoding of the folder's files"},

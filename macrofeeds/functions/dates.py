@@ -23,29 +23,28 @@ MONTHS = (
 PADDED_DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
 LOOSE_DATE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 
+# Spark accepts a year 0, which the calendar lacks.
+_YEAR = "(?!0000)[0-9]{4}"
 _MS_PER_DAY = 86_400_000
 _MS_OF_YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _real_date(iso_text: Column) -> Column:
-    # Spark accepts a year 0, which the calendar lacks; without its year the text is no date.
-    return F.regexp_replace(iso_text, r"\A0000", "").try_cast("date")
-
-
 def first_date(text: Column, pattern: str = PADDED_DATE) -> Column:
     """The first match of `pattern`, read day first. If it is no real date, none stands in."""
     found = F.regexp_extract(text, pattern, 0)
-    return _real_date(F.array_join(F.reverse(F.split(found, "/")), "-"))
+    year_first = F.array_join(F.reverse(F.split(found, "/")), "-")
+    return F.regexp_extract(year_first, rf"\A{_YEAR}.*", 0).try_cast("date")
 
 
 def day_first_date(text: Column) -> Column:
     """A text that is exactly one real dd/mm/yyyy date."""
-    return first_date(text, rf"\A{PADDED_DATE}\z")
+    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(has_form(text, "[0-9]{2}/[0-9]{2}/" + _YEAR), year_first.try_cast("date"))
 
 
 def leading_iso_date(text: Column) -> Column:
     """The yyyy-mm-dd that starts a time stamp: its wall-clock day, whatever offset follows."""
-    return _real_date(F.regexp_extract(text, r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0))
+    return F.regexp_extract(text, rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", 0).try_cast("date")
 
 
 def epoch_day(milliseconds: Column) -> Column:

@@ -11,7 +11,8 @@ LOCAL_NUMBER = LOCAL_INTEGER + r"(?:,[0-9]+)?"
 
 def local_number(text: Column, as_type: str = "double") -> Column:
     """'-1.234,5' as -1234.5. Anything else, such as '12.34' or 'n/d', is null."""
-    return F.when(has_form(text, LOCAL_NUMBER), F.translate(text, ",.", ".").try_cast(as_type))
+    plain = F.replace(without(text, "."), F.lit(","), F.lit("."))
+    return F.when(has_form(text, LOCAL_NUMBER), plain.try_cast(as_type))
 
 
 def local_integer(text: Column, max_digits: int) -> Column:
@@ -34,9 +35,8 @@ def percent_text(number: Column) -> Column:
 
 def percent_hundredths(text: Column) -> Column:
     """A stored level such as '64.20%' as the exact integer 6420."""
-    return F.when(
-        has_form(text, r"[0-9]{1,3}\.[0-9]{2}%"), F.translate(text, ".%", "").try_cast("int")
-    )
+    digits = without(without(text, "."), "%")
+    return F.when(has_form(text, r"[0-9]{1,3}\.[0-9]{2}%"), digits.try_cast("int"))
 
 
 def is_finite(number: Column) -> Column:

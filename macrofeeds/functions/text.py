@@ -1,5 +1,6 @@
 """Cleaning and cutting of scraped text."""
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -62,6 +63,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0)
 
 
+def mapped(text: Column, meanings: Mapping[str, str]) -> Column:
+    """What a small fixed dictionary says for the text; null if it has no entry."""
+    entries = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+    return F.try_element_at(entries, text)
+
+
 def fill_template(template: str, **fields: Column) -> Column:
     """`template` with each `{name}` replaced by that column; null if one of them is."""
     pieces = []

@@ -12,15 +12,17 @@ from macrofeeds.plans.monitoring.polling import has_content
 from macrofeeds.session import pinned
 from macrofeeds.workspace import Workspace
 
-# Tag names, classes, ids and JSON field names: a feed keeps them while its wording changes.
-MARKUP_TERM = r"""(?i)<[a-z][\w-]*+|(?<=class=["']|id=["'])[\w-]++|"\w++"(?=\s*:)"""
+# Tag names, attribute values such as classes, and JSON field names. A feed keeps these while its
+# wording changes.
+MARKUP_TERM = r"""[<"'][A-Za-z][\w-]*+"""
 HELD_OUT_EVERY = 5
 
 
 def with_terms(captures: DataFrame) -> DataFrame:
     """Replace `body` by `terms`, the model's input: the distinct markup names in the whole body."""
     found = F.array_distinct(F.regexp_extract_all("body", F.lit(MARKUP_TERM), 0))
-    return spread(captures, "body").withColumn("terms", F.transform(found, F.lower)).drop("body")
+    terms = F.transform(found, lambda term: F.translate(F.lower(term), "'", '"'))
+    return spread(captures, "body").withColumn("terms", terms).drop("body")
 
 
 def capture_feed_classifier(

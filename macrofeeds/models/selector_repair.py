@@ -138,16 +138,17 @@ def _likeness(candidates: DataFrame) -> DataFrame:
     typical = weights.groupBy(*SOURCE).agg(
         (F.sum(F.col("weight") * F.col("n_wanted")) / F.max("n_wanted")).alias("typical")
     )
+    shares = lookup(weights, typical, SOURCE).withColumn("share", F.col("weight") / F.col("typical"))
     holds_something_else = F.col("trait").startswith("path:") & F.col("n_wanted").eqNullSafe(0)
-    scored = (
-        traits.where("lost")
-        .join(weights, [*SOURCE, "trait"], "left")
+    return (
+        lookup(traits.where("lost"), shares, [*SOURCE, "trait"], "inner")
         .groupBy(*PAGE, "many", "path", "example")
-        .agg(F.sum("weight").alias("score"), F.bool_or(holds_something_else).alias("taken"))
+        .agg(
+            F.round(F.least(F.sum("share"), F.lit(1.0)), 3).alias("likeness"),
+            F.bool_or(holds_something_else).alias("taken"),
+        )
         .where(~F.col("taken"))
     )
-    likeness = F.round(F.least(F.col("score") / F.col("typical"), F.lit(1.0)), 3)
-    return lookup(scored, typical, SOURCE, "inner").withColumn("likeness", likeness)
 
 
 def _common_path(paths: Column) -> Column:

@@ -15,9 +15,12 @@ from macrofeeds.operators.keyed import spread
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def with_json(rows: DataFrame, text: str, path: str = "", schema: str = "variant") -> DataFrame:
+def with_json(
+    rows: DataFrame, text: str, path: str | Column = "", schema: str = "variant"
+) -> DataFrame:
     """Parse `text` into `json`: whether it is `well_formed`, and its `value` at `path` as `schema`.
 
+    A path is empty for the whole document, or like '.attr' for a field.
     Lets the session accept objects that repeat a name, as RFC 8259 does; the last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -25,10 +28,11 @@ def with_json(rows: DataFrame, text: str, path: str = "", schema: str = "variant
     # the second item only if the text is exactly one value.
     checksum = F.xxhash64(text).cast("string")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    full_path = F.concat(F.lit("$[0]"), F.lit(path))
 
     def unwrap(items: Column) -> Column:
         well_formed = F.try_variant_get(items, "$[1]", "string").eqNullSafe(checksum)
-        value = F.when(well_formed, F.try_variant_get(items, f"$[0]{path}", schema))
+        value = F.when(well_formed, F.try_variant_get(items, full_path, schema))
         return F.struct(well_formed.alias("well_formed"), value.alias("value"))
 
     return spread(rows, text).withColumn("json", bind(listed, unwrap))

@@ -38,6 +38,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of `table` between the least and the greatest `column` of `rows`.
+
+    For ids and days, which rise from file to file, a Parquet scan then skips most of the table.
+    """
+    low, high = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return table.where(F.col(column).between(low, high))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure `rows` and mark them for broadcast if they fit; larger ones are shuffled as usual.
 
@@ -55,6 +64,6 @@ def spread(documents: DataFrame, body: str) -> DataFrame:
     one split stay together.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or documents.rdd.getNumPartitions() >= cores:
+    if documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores, F.xxhash64(body), F.spark_partition_id())

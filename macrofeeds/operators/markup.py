@@ -34,17 +34,27 @@ _TABLE_LEVELS = {
     "tr": (_SECTIONS,),
     **dict.fromkeys(("td", "th"), (_SECTIONS, ("tr",))),
 }
-_BREAKS_LINE = _HEADINGS | {"br", "caption", "div", "li", "p", "td", "th"}
+# The children that a parent takes without any repair, which is most of any page.
+_PLAIN_CHILDREN = {
+    **dict.fromkeys(("body", "div", "li", "td", "th"), {"div", "p", "span", "strong", "ul"}),
+    **dict.fromkeys(_SECTIONS, {"tr"}),
+    "tr": {"td", "th"},
+    "ul": {"li"},
+}
 
-# Browsers drop NUL from text, so it is free to mark the places where a rendered line ends.
+# Browsers drop NUL from text, so it is free to mark the edges at which a rendered line ends.
 _BREAK = "\0"
+_EDGES = dict.fromkeys(_HEADINGS | {"br", "caption", "div", "li", "p", "td", "th"}, _BREAK)
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
-_TAG_REST = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>"""
+_REST = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>"""
+# A raw-text element, a tag, or markup that makes no element; and then the text that follows it.
 _TOKEN = re.compile(
-    rf"""([^<]+|<(?![a-z!/?]))
-      | <(script|style|title|textarea|iframe)(?=[\s/>]){_TAG_REST}(.*?)(?:</\2(?=[\s/>])[^>]*>?|\Z)
-      | <(/?)([a-z][^\s/>]*+){_TAG_REST}
-      | </?[a-z].* | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[^>]*>?""",
+    rf"""(?: <(?: (script|style|title|textarea|iframe)(?=[\s/>]){_REST}
+                      (.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)
+                | (/?)([a-z][^\s/>]*+){_REST}
+                | /?[a-z].* | !--(?:-?>|.*?(?:--!?>|\Z)) | [!/?][^>]*>? )
+           | \A )
+         ((?:[^<]++|<(?![a-z!/?]))*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -54,17 +64,29 @@ _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)", re.ASCII)
 def parse(page: str) -> Element:
     """The page's document node, whose only child is `html`."""
     tree = _Tree()
+    open_elements, interrupted = tree.open, tree.interrupted
     page = page.replace("\r\n", "\n").replace("\r", "\n").replace(_BREAK, "").lstrip("\ufeff")
-    for text, raw_tag, raw_rest, content, slash, tag, rest in _TOKEN.findall(page):
-        if text:
-            tree.text(unescape(text))
-        elif slash:
-            tree.end(tag.lower())
+    for raw_tag, raw_rest, content, slash, tag, rest, text in _TOKEN.findall(page):
+        tag, current = tag.lower(), open_elements[-1]
+        if slash:
+            if tag == current.tag and tag != "body" and not interrupted:
+                open_elements.pop()
+            else:
+                tree.end(tag)
+        elif tag in _PLAIN_CHILDREN.get(current.tag, ()) and not interrupted:
+            element = SubElement(current, tag, _attributes(rest) if rest else {})
+            element.text = element.tail = _EDGES.get(tag, "")
+            open_elements.append(element)
+            if tag != "tr" and "&" not in text:
+                element.text += text
+                continue
         elif tag:
-            tree.start(tag.lower(), rest)
+            tree.start(tag, rest)
         elif tag := raw_tag.lower():
-            tree.start(tag, raw_rest)
-            tree.open.pop().text = None if tag in ("script", "style") else unescape(content)
+            tree.start(tag, raw_rest.rstrip("/"))
+            open_elements.pop().text = "" if tag in ("script", "style") else unescape(content)
+        if text:
+            tree.text(unescape(text))
     return tree.document
 
 
@@ -80,14 +102,17 @@ def rendered_text(element: Element) -> str:
 
 
 def _attributes(rest: str) -> dict[str, str]:
-    """A tag's attributes. The first of a repeated name counts, and '?a&copy=1' holds no entity."""
-    return {
-        name.lower(): _ENTITY.sub(
-            lambda found: unescape(found[0]) if found[1][0] == "#" else html5.get(found[1], found[0]),
-            double or single or bare,
-        )
-        for name, double, single, bare in reversed(_ATTRIBUTE.findall(rest))
-    }
+    """A tag's attributes; the first of a repeated name counts."""
+    attributes = {}
+    for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(rest)):
+        value = double_quoted or single_quoted or bare
+        attributes[name.lower()] = _ENTITY.sub(_entity_in_attribute, value) if "&" in value else value
+    return attributes
+
+
+def _entity_in_attribute(found: re.Match) -> str:
+    """Unlike in text, a name counts only as a whole, so '?a=1&copy=2' stays as it is."""
+    return unescape(found[0]) if found[1].startswith("#") else html5.get(found[1], found[0])
 
 
 class _Tree:
@@ -98,7 +123,6 @@ class _Tree:
         self.html = SubElement(self.document, "html")
         self.head = SubElement(self.html, "head")
         self.open = [SubElement(self.html, "body")]
-        self.in_head = True
         self.interrupted: dict[str, dict[str, str]] = {}
 
     def start(self, tag: str, rest: str) -> None:
@@ -108,7 +132,6 @@ class _Tree:
                 return
         elif tag in ("html", "head", "body"):
             next(self.html.iter(tag)).attrib.update(attributes)
-            self.in_head &= tag != "body"
             return
         else:
             self._make_room(tag)
@@ -132,19 +155,18 @@ class _Tree:
                 self.open.pop()
 
     def text(self, text: str) -> None:
-        if self.open[-1].tag in _TABLE_FRAME and not text.strip(" \t\n\f"):
-            parent, index = self.open[-1], len(self.open[-1])
-        else:
+        parent = self.open[-1]
+        index = len(parent)
+        if text.strip(" \t\n\f") if parent.tag in _TABLE_FRAME else self.interrupted:
             self._resume_formatting()
             parent, index = self._place()
         if index:
-            parent[index - 1].tail = (parent[index - 1].tail or "") + text
+            parent[index - 1].tail += text
         else:
             parent.text = (parent.text or "") + text
 
     def _make_room(self, tag: str) -> None:
         """End the open elements that cannot hold `tag`."""
-        self.in_head &= tag in _METADATA
         if tag in _ENDS_SIBLINGS:
             self._close(_ENDS_SIBLINGS[tag], _ITEM_SCOPES)
         elif tag in ("a", "table"):
@@ -201,11 +223,10 @@ class _Tree:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes)
-        if tag in _BREAKS_LINE:
-            element.text = element.tail = _BREAK
+        element.text = element.tail = _EDGES.get(tag, "")
         if tag in _TABLE_LEVELS:
             self.open[-1].append(element)
-        elif self.in_head and tag in _METADATA:
+        elif tag in _METADATA and not len(self.open[0]):
             self.head.append(element)
         else:
             parent, index = self._place()

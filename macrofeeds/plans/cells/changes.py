@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import first_per_key, last_per_key, lookup
+from macrofeeds.operators.keyed import broadcast_if_small, first_per_key, last_per_key
 from macrofeeds.operators.sequences import Sequences
 from macrofeeds.plans.cells.cleaning import in_body
 from macrofeeds.session import pinned
@@ -18,6 +18,13 @@ SNAPSHOT = (
 )
 
 
+def newest_scrapes(cells: DataFrame) -> DataFrame:
+    """The cells of each source's newest scrape, each once."""
+    newest = last_per_key(cells.select(*SCRAPE), ["url"], CAPTURE_ORDER)
+    current = cells.join(broadcast_if_small(newest), list(SCRAPE), "left_semi")
+    return current.dropDuplicates(["url", *POSITION])
+
+
 def latest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return all cells of each source's newest scrape, and nothing older.
 
@@ -27,9 +34,7 @@ def latest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     snapshots = space.table("latest_snapshots/cells", SNAPSHOT)
     stored = snapshots.read()
     cells = space.read("scraped_cells").select(stored.columns).union(stored)
-    newest = last_per_key(cells.select(*SCRAPE), ["url"], CAPTURE_ORDER)
-    current = lookup(cells, newest, SCRAPE, "left_semi")
-    snapshots.replace(current.dropDuplicates(["url", *POSITION]))
+    snapshots.replace(newest_scrapes(cells))
     return snapshots.read()
 
 
@@ -44,28 +49,29 @@ def table_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             *SCRAPE,
             F.col("previous.fetched_at").alias("previous_at"),
             F.col("previous.doc_id").alias("previous_doc_id"),
+            F.monotonically_increasing_id().alias("step"),
         )
     )
-    compared = [*SCRAPE, "previous_doc_id", *POSITION]
 
-    def side(name: str, scrape: list[str]) -> DataFrame:
-        in_step = cells.toDF(*scrape, *POSITION, name).join(steps, scrape)
-        return in_step.select(*compared, F.struct(F.col(name).alias("text")).alias(name))
+    def side(scrape: list[str], is_old: bool) -> DataFrame:
+        in_step = cells.toDF(*scrape, *POSITION, "text").join(steps, scrape)
+        return in_step.select("step", *POSITION, "text", F.lit(is_old).alias("is_old"))
 
-    both = side("new", list(SCRAPE)).unionByName(
-        side("old", ["url", "previous_at", "previous_doc_id"]), allowMissingColumns=True
+    # Most cells have the same text on both sides of a step, and cancel out here.
+    one_sided = (
+        side(list(SCRAPE), is_old=False)
+        .union(side(["url", "previous_at", "previous_doc_id"], is_old=True))
+        .groupBy("step", *POSITION, "text")
+        .agg(F.bool_or("is_old").alias("old"), F.bool_or(~F.col("is_old")).alias("new"))
+        .where(F.col("old") != F.col("new"))
     )
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    change = F.when(F.every("new"), "added").when(F.every("old"), "removed").otherwise("changed")
+    texts = [F.max(F.when(F.col(s), F.col("text"))).alias(f"{s}_text") for s in ("old", "new")]
     return (
-        both.groupBy(*compared)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            *compared,
-            change.alias("change"),
-            F.col("old.text").alias("old_text"),
-            F.col("new.text").alias("new_text"),
-        )
+        one_sided.groupBy("step", *POSITION)
+        .agg(change.alias("change"), *texts)
+        .join(steps, "step")
+        .select(*SCRAPE, "previous_doc_id", *POSITION, "change", "old_text", "new_text")
     )
 
 

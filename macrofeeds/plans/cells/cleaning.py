@@ -19,6 +19,7 @@ from macrofeeds.sources.tables import read_table
 TABLE = ("doc_id", "table_pos")
 ROW = (*TABLE, "row_pos")
 CELL = (*ROW, "col_pos")
+PATCHED_POSITION = ("url", "table_pos", "row_pos", "col_pos")
 DOWN_THE_TABLE = Sequences(TABLE, ["row_pos"])
 
 
@@ -83,13 +84,19 @@ def padded_row_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standing_patches(patches: DataFrame) -> DataFrame:
+    """Each position's latest correction, unless that is null and so withdraws the earlier ones."""
+    latest = last_per_key(patches, PATCHED_POSITION, ["entered_at", "patch_id"])
+    return latest.dropna(subset="new_text")
+
+
 def patched_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each position's latest hand correction to every scrape; a null one withdraws it."""
-    position = ["url", "table_pos", "row_pos", "col_pos"]
-    patches = read_table(spark, data_dir, "cell_patches")
-    standing = last_per_key(patches, position, ["entered_at", "patch_id"]).dropna(subset="new_text")
-    return lookup(body_cells(spark, data_dir, "url"), standing, position).select(
-        *CELL, F.coalesce("new_text", "text").alias("text"), F.isnotnull("new_text").alias("patched")
+    """Apply the standing hand corrections to their positions in every scrape of their source."""
+    patches = standing_patches(read_table(spark, data_dir, "cell_patches"))
+    return lookup(body_cells(spark, data_dir, "url"), patches, PATCHED_POSITION).select(
+        *CELL,
+        F.coalesce("new_text", "text").alias("text"),
+        F.isnotnull("new_text").alias("patched"),
     )
 
 
@@ -163,14 +170,15 @@ def header_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each body cell after the header above it. Of equal names, the rightmost cell wins."""
     column = [*TABLE, "col_pos"]
     name = F.nullif(header_name(F.col("text")), F.lit(""))
+    cells = read_table(spark, data_dir, "scraped_cells")
     headers = (
-        read_table(spark, data_dir, "scraped_cells")
-        .where((F.col("section") == "head") & (F.col("row_pos") == 0))
+        cells.where((F.col("section") == "head") & (F.col("row_pos") == 0))
         .select(*column, F.coalesce(name, F.concat(F.lit("_c"), "col_pos")).alias("field"))
         .distinct()
     )
-    named = lookup(body_cells(spark, data_dir), headers, column, "inner")
-    return last_per_key(named.select(*ROW, "field", "col_pos", "text"), [*ROW, "field"], ["col_pos"])
+    named = lookup(cells.where(in_body()), headers, column, "inner")
+    record_field = [*ROW, "field"]
+    return last_per_key(named.select(*record_field, "col_pos", "text"), record_field, ["col_pos"])
 
 
 JOBS = (

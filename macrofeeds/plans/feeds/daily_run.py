@@ -17,8 +17,10 @@ from macrofeeds.plans.feeds import (
     reservoirs,
 )
 from macrofeeds.plans.feeds.collector import Collector
-from macrofeeds.session import in_parallel
+from macrofeeds.session import in_parallel, matching_paths, scratch_folder
+from macrofeeds.sinks.exports import write_report
 from macrofeeds.sinks.tables import Table
+from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -41,8 +43,11 @@ COLLECTORS = {
         published_files.FUEL_REPORT,
     )
 }
+POLLED_TABLES = ("captures", "downloads")
 LEDGER = "job string, day date, n_failed long, n_empty long, n_loaded long, n_rows long"
 ATTEMPTS = 2
+# Copying the captures apart by feed takes a read, a write and a read, so it pays above three jobs.
+MAX_JOBS_WITHOUT_SPLIT = 3
 
 
 def run_all_feeds(
@@ -50,11 +55,14 @@ def run_all_feeds(
     data_dir: str,
     out_dir: str | None = None,
     jobs: Sequence[str] | None = None,
+    since: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Run all thirteen collection jobs, or the named `jobs`, and return the run's ledger.
 
     The ledger counts each job's failed, empty and loaded captures and their rows, per fetch day.
+    With `since` (yyyy-mm-dd), only what was fetched from that day on is read.
+
     A job that fails is tried once more. If it fails again, the others still finish and the ledger
     is written before the errors are raised. Starting the same `run_id` again skips the finished
     jobs; by default, a run is the same as long as no capture or download file has landed.
@@ -62,39 +70,47 @@ def run_all_feeds(
     names = list(dict.fromkeys(jobs or COLLECTORS))
     if unknown := set(names) - set(COLLECTORS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
-    space = Workspace(spark, data_dir, out_dir)
-    run_id = run_id or _input_version(space)
-    entries = {name: space.table(f"runs/{run_id}/{name}", LEDGER) for name in COLLECTORS}
+    recent = F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz") if since else F.lit(True)
+    inputs = {name: read_table(spark, data_dir, name).where(recent) for name in POLLED_TABLES}
+    space = Workspace(spark, data_dir, out_dir, inputs)
+    run_id = run_id or f"{since or 'all'}-{_input_version(spark, data_dir)}"
+    entries = {name: space.table(f"runs/{run_id}/{name}", LEDGER) for name in names}
+    unfinished = [name for name in names if not entries[name].exists()]
+    if len(unfinished) > MAX_JOBS_WITHOUT_SPLIT:
+        space.inputs["captures"] = _split_by_feed(space)
     failures = in_parallel(
-        spark, *[partial(_finish, COLLECTORS[name], space, entries[name]) for name in names]
+        spark, *[partial(_finish, COLLECTORS[name], space, entries[name]) for name in unfinished]
     )
+    counted = reduce(DataFrame.union, [entry.read() for entry in entries.values()])
     ledger = space.table("ledger", LEDGER)
-    ledger.replace(reduce(DataFrame.union, [entry.read() for entry in entries.values()]))
+    ledger.replace(ledger.read().join(counted, ["job", "day"], "left_anti").union(counted))
     if errors := [error for error in failures if error]:
         raise ExceptionGroup(f"{len(errors)} of {len(names)} jobs failed in run {run_id}", errors)
-    return ledger.read().where(F.col("job").isin(names))
+    return counted
 
 
-def _input_version(space: Workspace) -> str:
-    """A number that changes when a capture or download file lands or is rewritten."""
-    captures, downloads = (
-        space.read(name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        )
-        for name in ("captures", "downloads")
-    )
-    files = captures.union(downloads).distinct()
-    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("*"))))).first()[0]
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the input's file listing; no file is opened."""
+    tables = [f"{data_dir}/{name}.parquet" for name in POLLED_TABLES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def _split_by_feed(space: Workspace) -> DataFrame:
+    """The captures partitioned by feed, so that each job reads only its own bodies."""
+    captures = space.read("captures")
+    if matching_paths(space.spark, f"{space.data_dir}/captures.parquet/feed=*"):
+        return captures
+    return write_report(captures, scratch_folder(space.spark), split_by=["feed"])
 
 
 def _finish(collector: Collector, space: Workspace, entry: Table) -> Exception | None:
-    """Run a job unless its ledger `entry`, which is written last, shows it as finished."""
+    """Run a job and then write its ledger `entry`, which marks it as finished."""
     failure = None
     for attempt in range(1, ATTEMPTS + 1):
         try:
-            if not entry.exists():
-                collector.run(space)
-                entry.replace(_tally(collector.name, collector.outcomes(space)))
+            collector.run(space)
+            entry.replace(_tally(collector.name, collector.outcomes(space)))
             return None
         except Exception as error:
             log.exception("Attempt %d at %s failed", attempt, collector.name)

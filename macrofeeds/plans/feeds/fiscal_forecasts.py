@@ -18,9 +18,10 @@ from macrofeeds.plans.feeds.collector import (
     rows_of,
 )
 from macrofeeds.plans.feeds.csv_history import append_to_history
+from macrofeeds.plans.histories.forecasts import FORECAST, as_stored, stored_history
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.exports import csv_line, write_lines
-from macrofeeds.sources.tables import CAPTURE_ORDER, SCHEMAS
+from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.workspace import Workspace
 
 # The classes of the page's topics, values and release note.
@@ -28,8 +29,6 @@ TOPICS = Elements(ByTag("div", "col-xs-8 linha-simples-titulo"), plain=True)
 VALUES = Elements(ByTag("div", "col-xs-1 linha-simples-dado"), plain=True)
 RELEASE_NOTE = Elements(ByTag("ul", "projecoes-ul-linha"), plain=True)
 
-FORECAST = ("url", "release_date", "topic", "target_year")
-
 
 def release_date(notes: Column) -> Column:
     """The date in the first release note that has any text."""
@@ -112,19 +111,16 @@ def _publish_history(outcomes: DataFrame, space: Workspace, job: str) -> DataFra
     return append_to_history(space, job, space.read("forecast_history"), rows_of(outcomes))
 
 
-def _publish_new_keys(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    history = space.table(f"{job}/history", SCHEMAS["forecast_history"] + ", doc_id long")
-    no_id = F.lit(None).cast("long")
-    earlier = space.read("forecast_history").withColumn("doc_id", no_id)
-    oldest = first_per_key(
-        rows_of(outcomes).select(*FORECAST, "value_text", *CAPTURE_ORDER, "pos"),
-        FORECAST,
-        [*CAPTURE_ORDER, "pos"],
+def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
+    history, stored = stored_history(space)
+    listed = rows_of(outcomes).select(*FORECAST, "value_text", *CAPTURE_ORDER, "pos")
+    oldest = first_per_key(listed, FORECAST, [*CAPTURE_ORDER, "pos"]).drop("fetched_at", "pos")
+    added, _ = in_parallel(
+        space.spark,
+        lambda: pinned(oldest.join(stored, list(FORECAST), "left_anti")),
+        lambda: history.start_from(stored),
     )
-    stored = history.read() if history.exists() else earlier
-    lacking = oldest.join(stored, list(FORECAST), "left_anti").drop("fetched_at", "pos")
-    added, _ = in_parallel(space.spark, lambda: pinned(lacking), lambda: history.start_from(earlier))
-    history.append(added.withColumn("entry_id", no_id))
+    history.append(as_stored(added))
     return added
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import numbered
 from macrofeeds.functions.dates import epoch_day
+from macrofeeds.functions.text import mapped
 from macrofeeds.functions.urls import last_piece
 from macrofeeds.operators.calendar import carried_daily
 from macrofeeds.operators.json_documents import json_integer, json_number, with_json
@@ -40,9 +41,8 @@ READING = ("url", "reading_day")
 
 def series_name(url: Column) -> Column:
     """The series that a url ending in '/{code}.json' serves."""
-    names = F.map_from_arrays(F.lit(list(SERIES)), F.lit(list(SERIES.values())))
     code = F.regexp_replace(last_piece(url), r"\.json\z", "")
-    return F.coalesce(F.try_element_at(names, code), F.lit(UNKNOWN_SERIES))
+    return F.coalesce(mapped(code, SERIES), F.lit(UNKNOWN_SERIES))
 
 
 def parse_readings(captures: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ FUEL_IMAGE = Elements(ByPath(f"{FUEL_CARD}/img", "page"), link="src")
 FUEL_HEADING = Elements(ByPath(f"{FUEL_CARD}/div/h5", "page"))
 FUEL_NAME = "{vintage}_abicom.png"
 
+REQUEST = ("file_url", "day")
 ARCHIVE = (
     "url string, file_name string, file_url string, download_id long, fetched_at timestamp_ntz, "
     "n_bytes long, sha256 string, body binary"
@@ -163,9 +164,9 @@ def _attempts(space: Workspace) -> DataFrame:
 
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    served = last_per_key(usable(_attempts(space)), ["file_url", "day"], DOWNLOAD_ORDER)
+    served = last_per_key(usable(_attempts(space)), REQUEST, DOWNLOAD_ORDER)
     manifest = write_report(
-        lookup(_wanted(outcomes), served, ["file_url", "day"]), space.path(f"{job}/manifest")
+        lookup(_wanted(outcomes), served, REQUEST), space.path(f"{job}/manifest")
     )
     archive = file_archive(space, job)
     newest = last_per_key(manifest.dropna(subset="download_id"), archive.keys, archive.order)
@@ -175,15 +176,14 @@ def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str
 
 def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """Bad captures, failed downloads of wanted files, and files that nobody tried to fetch."""
-    wanted = _wanted(outcomes).groupBy("file_url", "day").agg(F.min("doc_id").alias("doc_id"))
-    tried = wanted.join(_attempts(space), ["file_url", "day"], "left").withColumnRenamed(
-        "file_url", "url"
-    )
-    untried = tried.where(F.isnull("download_id")).withColumn("reason", F.lit("not_requested"))
+    wanted, attempts = _wanted(outcomes), _attempts(space)
+    failed = lookup(attempts, wanted.select(*REQUEST).distinct(), REQUEST, "left_semi")
+    untried = lookup(wanted, attempts.select(*REQUEST).distinct(), REQUEST, "left_anti")
+    url = {"url": F.col("file_url")}
     return (
         as_rejects(outcomes, "captures")
-        .union(as_rejects(tried, "downloads"))
-        .union(as_rejects(untried, "manifest"))
+        .union(as_rejects(failed.withColumns(url), "downloads"))
+        .union(as_rejects(untried.withColumns(url | {"reason": F.lit("not_requested")}), "manifest"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions import urls
+from macrofeeds.functions.text import mapped
 from macrofeeds.functions.verdicts import first_unmet, succeeded
 from macrofeeds.operators.sequences import Sequences, least_after, sum_before
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
@@ -66,8 +67,7 @@ def archive_payload_check(
 ) -> DataFrame:
     """Judge each successful download, to catch empty bodies, cut transfers and error pages."""
     space = Workspace(spark, data_dir, out_dir)
-    signatures = F.map_from_arrays(F.lit(list(SIGNATURES)), F.lit(list(SIGNATURES.values())))
-    expected = F.try_element_at(signatures, F.col("extension"))
+    expected = mapped(F.col("extension"), SIGNATURES)
     n_bytes = F.col("n_bytes")
     reason = first_unmet(
         {

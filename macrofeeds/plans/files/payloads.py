@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements
-from macrofeeds.operators.keyed import broadcast_if_small
+from macrofeeds.operators.keyed import broadcast_if_small, within_range
 
 
 def digested(downloads: DataFrame) -> DataFrame:
@@ -33,5 +33,6 @@ def usable(digests: DataFrame) -> DataFrame:
 
 def with_bodies(chosen: DataFrame, downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the `body` of each chosen `download_id`. `chosen` has one row per `keys`."""
-    bodies = downloads.select("download_id", "body")
-    return bodies.join(broadcast_if_small(chosen), "download_id").dropDuplicates(list(keys))
+    chosen = broadcast_if_small(chosen)
+    bodies = within_range(downloads, chosen, "download_id").select("download_id", "body")
+    return bodies.join(chosen, "download_id").dropDuplicates(list(keys))

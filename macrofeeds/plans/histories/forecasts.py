@@ -5,34 +5,32 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.numbers import local_number
 from macrofeeds.operators.sequences import exact_medians
-from macrofeeds.plans.feeds.fiscal_forecasts import FORECAST
+from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
+FORECAST = ("url", "release_date", "topic", "target_year")
 TRACK = ("url", "topic", "target_year")
 STANDS_FOR_DAYS = 90
-COMPACTED = (
-    "url string, release_date date, topic string, target_year int, entry_id long, "
+STORED = (
+    "url string, release_date date, topic string, target_year int, entry_id long, doc_id long, "
     "value_text string, n_copies long, conflict boolean"
 )
 
 
-def first_stored_forecasts(history: DataFrame) -> DataFrame:
-    """The `value` of each forecast whose first stored copy is a number."""
-    value = F.min_by(local_number(F.col("value_text")), "entry_id")
-    return history.groupBy(*FORECAST).agg(value.alias("value")).dropna()
+def as_stored(forecasts: DataFrame) -> DataFrame:
+    """Single forecasts that have an `entry_id` or a `doc_id`, as rows of the stored history."""
+    absent_ids = {"entry_id", "doc_id"} - set(forecasts.columns)
+    nulls = dict.fromkeys(absent_ids, F.lit(None).cast("long"))
+    return forecasts.withColumns(
+        {**nulls, "n_copies": F.lit(1).cast("long"), "conflict": F.lit(False)}
+    )
 
 
-def compacted(history: DataFrame) -> DataFrame:
-    """Each forecast's first stored row, its number of copies, and whether these disagree."""
-    # Within a struct, null is a value like any other.
-    value = F.struct("value_text")
-    return history.groupBy(*FORECAST).agg(
-        F.min("entry_id").alias("entry_id"),
-        F.min_by("value_text", "entry_id").alias("value_text"),
-        F.count("*").alias("n_copies"),
-        (F.min(value) != F.max(value)).alias("conflict"),
-    )
+def stored_history(space: Workspace) -> tuple[Table, DataFrame]:
+    """The table that backfills and compactions maintain, and its rows: at first, the input's."""
+    table = space.table("forecast_history", STORED)
+    return table, table.read() if table.exists() else as_stored(space.read("forecast_history"))
 
 
 def forecast_history_compaction(
@@ -40,12 +38,28 @@ def forecast_history_compaction(
 ) -> DataFrame:
     """Rewrite the history so that each forecast stands once, and flag copies that disagree.
 
-    The result replaces the stored table only once it is completely written.
+    The first stored copy wins. The result replaces the stored history only once it is completely
+    written, and compacting it again changes nothing.
     """
-    space = Workspace(spark, data_dir, out_dir)
-    stored = space.table("forecast_history_compaction/history", COMPACTED)
-    stored.replace(compacted(space.read("forecast_history")))
-    return stored.read()
+    table, history = stored_history(Workspace(spark, data_dir, out_dir))
+    # Within a struct, null is a value like any other.
+    value = F.struct("value_text")
+    table.replace(
+        history.groupBy(*FORECAST).agg(
+            F.min("entry_id").alias("entry_id"),
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("value_text", F.struct("entry_id")).alias("value_text"),
+            F.sum("n_copies").alias("n_copies"),
+            (F.bool_or("conflict") | (F.min(value) != F.max(value))).alias("conflict"),
+        )
+    )
+    return table.read().drop("doc_id")
+
+
+def first_stored_forecasts(history: DataFrame) -> DataFrame:
+    """The `value` of each forecast whose first stored copy is a number."""
+    value = F.min_by(local_number(F.col("value_text")), "entry_id")
+    return history.groupBy(*FORECAST).agg(value.alias("value")).dropna()
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

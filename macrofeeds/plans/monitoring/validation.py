@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.functions.text import is_blank
+from macrofeeds.functions.text import is_blank, mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
 from macrofeeds.operators.json_documents import json_type, with_json
 from macrofeeds.plans.feeds.collector import once_each
@@ -17,7 +17,11 @@ JSON_FEEDS = {"reservoirs": "", "pmi": ".attr"}
 
 
 def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split landed captures into usable ones, stored by feed, and rejects with their verdict."""
+    """Split landed captures into usable ones, stored by feed, and rejects with their verdict.
+
+    Both tables are folders of one write, so the bodies are read once and each capture lands in
+    exactly one of them.
+    """
     space = Workspace(spark, data_dir, out_dir)
     captures = space.read("captures")
     is_json = F.col("feed").isin(*JSON_FEEDS)
@@ -30,42 +34,34 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
             "cut_html": is_json | F.col("body").rlike("(?i)</html>"),
         }
     )
-    judged = with_json(captures, "body").withColumn("verdict", F.coalesce(problem, F.lit("ok")))
-    is_ok = F.col("verdict") == "ok"
-    described = ["doc_id", "feed", "url"]
-    usable = once_each(judged.where(is_ok).select(captures.columns))
-    rejected = once_each(judged.where(~is_ok).select(*described, "verdict", "status", "error"))
-    usable, rejected = in_parallel(
-        spark,
-        lambda: write_report(usable, space.path("capture_quarantine/usable"), split_by=["feed"]),
-        lambda: write_report(rejected, space.path("capture_quarantine/rejects")),
+    judged = with_json(captures, "body").select(
+        *captures.columns, F.coalesce(problem, F.lit("ok")).alias("verdict")
+    )
+    # A folder name cannot tell an empty feed from a missing one, so `has_feed` does.
+    marked = once_each(judged).withColumns(
+        {
+            "table": F.when(F.col("verdict") == "ok", "usable").otherwise("rejects"),
+            "has_feed": F.isnotnull("feed"),
+        }
     )
-    # Spark reads an empty partition value back as null, which no usable capture had.
-    usable = usable.fillna({"feed": ""}).select(*described, F.lit("ok").alias("verdict"))
-    return usable.union(rejected.select(usable.columns))
+    stored = write_report(marked, space.path("capture_quarantine/captures"), ["table", "feed"])
+    feed = F.when(F.col("has_feed"), F.coalesce("feed", F.lit("")))
+    return stored.select("doc_id", feed.alias("feed"), "url", "verdict")
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that each JSON source really sends, and when it sent them."""
-    captures = read_table(spark, data_dir, "captures").where(succeeded())
 
     def typed_names(record: Column) -> Column:
         return F.map_entries(F.transform_values(record, lambda _, value: json_type(value)))
 
-    def members(feed: str) -> DataFrame:
-        answers = captures.where(F.col("feed") == feed)
-        records = F.array_compact("json.value")
-        return with_json(answers, "body", JSON_FEEDS[feed], "array<map<string,variant>>").select(
-            "doc_id",
-            "feed",
-            "url",
-            "fetched_at",
-            F.flatten(F.transform(records, typed_names)).alias("members"),
-        )
-
+    feed = F.col("feed")
+    captures = read_table(spark, data_dir, "captures").where(succeeded() & feed.isin(*JSON_FEEDS))
+    answers = with_json(captures, "body", mapped(feed, JSON_FEEDS), "array<map<string,variant>>")
+    members = F.flatten(F.transform(F.array_compact("json.value"), typed_names))
     field = ["feed", "url", "field", "json_type"]
     return (
-        once_each(members("reservoirs").union(members("pmi")))
+        once_each(answers.select("doc_id", "feed", "url", "fetched_at", members.alias("members")))
         .select("*", F.inline("members").alias("field", "json_type"))
         .groupBy(*field, "doc_id", "fetched_at")
         .count()

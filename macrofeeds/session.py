@@ -1,6 +1,7 @@
 """The Spark session, its shared folder, and ways to reuse and overlap work."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -37,6 +39,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The paths that match a glob on any file system that Spark reads, and which are folders."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return {status.getPath().toString(): status.isDirectory() for status in found or []}
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

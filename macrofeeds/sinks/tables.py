@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.operators.keyed import last_per_key
+from macrofeeds.operators.keyed import last_per_key, within_range
+from macrofeeds.session import matching_paths
 from macrofeeds.sinks.exports import CSV_DIALECT
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
@@ -35,9 +36,8 @@ class Table:
 
     def parts(self) -> list[str]:
         """The folders that make up the table now. All others under `path` may be expired."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        names = sorted(marker.getPath().getParent().getName() for marker in markers or [])
+        markers = matching_paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
+        names = sorted(marker.split("/")[-2] for marker in markers)
         start = max((i for i, name in enumerate(names) if "-full-" in name), default=0)
         return names[start:]
 
@@ -58,17 +58,9 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that `rows` cover in `column`.
-
-        For ids and days, which rise from part to part, this skips most of the table unread.
-        """
-        low, high = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-        return self.read().where(F.col(column).between(low, high))
-
     def lacking(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """Those of `rows` whose `keys` are not stored. A `rising` key narrows the search."""
-        stored = self.read_around(rows, rising) if rising else self.read()
+        stored = within_range(self.read(), rows, rising) if rising else self.read()
         return rows.join(stored, list(keys), "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrofeeds.session import matching_paths
+
 SCHEMAS = {
     "captures": "doc_id long, feed string, url string, fetched_at timestamp_ntz, status int, "
     "content_type string, body string, error string",
@@ -29,7 +31,7 @@ DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, stored as one Parquet file or a folder of them."""
+    """An input table, stored as one Parquet file or a folder of them, which may be partitioned."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -40,5 +42,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    is_folder = any(matching_paths(spark, path).values())
+    # A stream accepts a single file only in the form of a glob.
+    return reader.parquet(path if is_folder else f"{data_dir}/{{{name}.parquet}}")

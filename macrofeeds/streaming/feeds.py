@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from macrofeeds.operators.keyed import first_per_key
 from macrofeeds.plans.feeds import open_interest, pmi
 from macrofeeds.plans.feeds.collector import accepted, rows_of
-from macrofeeds.plans.feeds.fiscal_forecasts import FORECAST, parse_forecasts
+from macrofeeds.plans.feeds.fiscal_forecasts import parse_forecasts
 from macrofeeds.plans.feeds.reservoirs import parse_levels
+from macrofeeds.plans.histories.forecasts import FORECAST
 from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.streaming.runner import collect_captures
 from macrofeeds.workspace import Workspace

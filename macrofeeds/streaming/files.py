@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.dates import seconds_between
 from macrofeeds.functions.verdicts import succeeded
-from macrofeeds.operators.keyed import lookup
+from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.operators.sequences import Sequences
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
@@ -93,7 +93,7 @@ def _affected(arrived: DataFrame, traffic: Table) -> DataFrame:
 
     nearby = [reach(False, -1), reach(False, 0), reach(True, -1), reach(True, 0), reach(True, 1)]
     periods = arrived.select("url", F.inline(F.array(*nearby)))
-    stored = traffic.read_around(periods, "period")
+    stored = within_range(traffic.read(), periods, "period")
     without_url = arrived.where(F.isnull("url"))
     return lookup(stored, periods.distinct(), periods.columns, "left_semi").unionByName(without_url)
 

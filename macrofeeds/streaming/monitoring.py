@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.verdicts import succeeded
-from macrofeeds.operators.keyed import lookup
+from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.operators.sequences import Sequences, greatest_before, sum_before
 from macrofeeds.plans.monitoring.polling import has_content
 from macrofeeds.session import pinned
@@ -53,7 +53,8 @@ def stream_feed_health(
         arrived = pinned(batch.distinct())
         polls.append_new(arrived, ["doc_id"], rising="doc_id")
         touched = arrived.select("feed", "day").distinct()
-        health.upsert(_health(polls.read_around(arrived, "day")).join(touched, ["feed", "day"]))
+        recounted = _health(within_range(polls.read(), arrived, "day"))
+        health.upsert(recounted.join(touched, ["feed", "day"]))
 
     arriving = stream_table(spark, data_dir, "captures", files_per_batch).select(
         "doc_id",

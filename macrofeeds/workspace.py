@@ -1,13 +1,12 @@
 """Where one run reads its inputs and leaves its outputs."""
 
 import threading
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrofeeds.session import pinned, shared_folder
+from macrofeeds.session import pinned, scratch_folder
 from macrofeeds.sinks.exports import write_report
 from macrofeeds.sinks.tables import KeyedTable, Table
 from macrofeeds.sources.tables import read_table
@@ -17,18 +16,28 @@ class Workspace:
     """A folder of input tables and a folder of outputs.
 
     Without `out_dir`, the outputs go to a new folder under `spark.checkpoint.dir`. Pass the same
-    `out_dir` on each run to continue its histories, archives and streams.
+    `out_dir` on each run to continue its histories, archives and streams. DataFrames in `inputs`
+    stand in for the tables of their names.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        inputs: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.out_dir = out_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+        self.out_dir = out_dir or scratch_folder(spark)
+        self.inputs = dict(inputs or {})
         self._results: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
+        if name in self.inputs:
+            return self.inputs[name]
         return read_table(self.spark, self.data_dir, name)
 
     def once(self, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
