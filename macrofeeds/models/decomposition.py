@@ -43,7 +43,8 @@ def hodrick_prescott(values: np.ndarray, smoothing: float) -> np.ndarray:
         trend[row + 1] -= next_share * trend[row]
         trend[row + 2] -= second_share * trend[row]
     for row in reversed(range(count)):
-        trend[row] = (trend[row] - near[row] * trend[row + 1] - far[row] * trend[row + 2]) / main[row]
+        trend[row] -= near[row] * trend[row + 1] + far[row] * trend[row + 2]
+        trend[row] /= main[row]
     return level + np.array(trend[:count])
 
 
@@ -72,7 +73,8 @@ def pmi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_component(panel: np.ndarray) -> dict:
     """The first principal component of the standardized columns, signed to rise with them."""
-    standardized = (panel - panel.mean(axis=0)) / panel.std(axis=0, ddof=1)
+    scaled = panel / np.abs(panel).max(axis=0)
+    standardized = (scaled - scaled.mean(axis=0)) / scaled.std(axis=0, ddof=1)
     variances, directions = np.linalg.eigh(standardized.T @ standardized)
     weights = directions[:, -1] * (1 if directions[:, -1].sum() > 0 else -1)
     explained = min(variances[-1] / variances.sum(), 1.0)
@@ -93,7 +95,7 @@ def pmi_common_factor(spark: SparkSession, data_dir: str, out_dir: str | None =
     varying = F.array_min(F.array(*[F.min(index) < F.max(index) for index in INDICES]))
     months = F.sort_array(F.collect_list(F.struct("month", F.array(*INDICES).alias("indices"))))
     fitted = pinned(
-        monthly_panel(space.read("pmi_history").where(F.col("url").endswith(".json")))
+        monthly_panel(space.read("pmi_history").where(F.col("url").like("%/%.json")))
         .dropna()
         .groupBy("host")
         .agg(months.alias("panel"), varying.alias("varying"))
@@ -102,9 +104,9 @@ def pmi_common_factor(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     weights = [F.col("fit.weights")[place].alias(index) for place, index in enumerate(INDICES)]
     write_report(fitted.select("host", *weights), space.path("pmi_common_factor/weights"))
-    return fitted.select("host", "fit.explained", F.inline(F.arrays_zip("month", "fit.scores"))).select(
-        "host", "month", (F.col("scores") + NO_CHANGE).alias("factor"), "explained"
-    )
+    scored = fitted.select("host", "fit.explained", F.inline(F.arrays_zip("month", "fit.scores")))
+    factor = (F.col("scores") + NO_CHANGE).alias("factor")
+    return scored.select("host", "month", factor, "explained")
 
 
 JOBS = (pmi_trend, pmi_common_factor)

@@ -35,6 +35,8 @@ def capture_feed_classifier(
     space = Workspace(spark, data_dir, out_dir)
     captures = space.read("captures").where(has_content()).select("doc_id", "feed", "body")
     documents = pinned(once_each(with_terms(captures)))
+    if documents.isEmpty():
+        return documents.select("doc_id", "feed", F.col("feed").alias("predicted_feed"))
     is_example = F.isnotnull("feed") & (F.col("doc_id") % HELD_OUT_EVERY != 0)
     examples = documents.where(is_example)
     labels = StringIndexer(inputCol="feed", outputCol="label").fit(examples)

@@ -55,8 +55,8 @@ def _backtest(
     model.write().overwrite().save(model_path)
     # The last digits of a distributed sum depend on its order; six decimals are repeatable.
     predicted = F.round(baseline + F.col("prediction"), 6)
-    predicted = F.when(is_finite(predicted), predicted).otherwise(baseline)
-    return model.transform(held_out).select(*keys, "actual", "baseline", predicted.alias("predicted"))
+    predicted = F.when(is_finite(predicted), predicted).otherwise(baseline).alias("predicted")
+    return model.transform(held_out).select(*keys, "actual", "baseline", predicted)
 
 
 def pmi_next_reading(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ type Centres = list[list[float]]
 
 def yearly_profiles(history: DataFrame) -> DataFrame:
     """Each series' twelve monthly mean levels less their own mean, if it has all twelve."""
+    centred = F.transform("levels", lambda level: level - F.col("mean"))
     return (
         daily_levels(history)
         .groupBy(*SERIES, F.month("day").alias("month"))
@@ -29,7 +30,7 @@ def yearly_profiles(history: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("month", "level"))).level.alias("levels"))
         .where(F.array_size("levels") == MONTHS)
         .withColumn("mean", F.aggregate("levels", F.lit(0.0), lambda a, b: a + b) / MONTHS)
-        .select(*SERIES, F.transform("levels", lambda level: level - F.col("mean")).alias("profile"))
+        .select(*SERIES, centred.alias("profile"))
     )
 
 
@@ -53,21 +54,31 @@ def _clusters(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _starting_centres(profiles: DataFrame) -> Centres:
+    """MLlib's k-means centres, or the profiles themselves where they are too few for it."""
+    few = [row.profile for row in profiles.select("profile").distinct().take(CLUSTERS + 1)]
+    if len(few) <= CLUSTERS:
+        return few
+    vectors = profiles.select(array_to_vector("profile").alias("features"))
+    model = KMeans(k=CLUSTERS, seed=1, initSteps=5, maxIter=300, tol=SETTLED).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _settled(profiles: DataFrame, centres: Centres) -> Centres:
     """Continue k-means until each centre is its members' mean, refilling unused clusters.
 
     MLlib promises neither, though its result usually passes at the first step.
     """
-    while True:
+    while centres:
         clusters = sorted(_clusters(_assigned(profiles, centres)).collect())
         moved = [cluster.centre for cluster in clusters]
         distance, outlier = max(cluster.farthest for cluster in clusters)
         if len(moved) < CLUSTERS and distance > SETTLED:
-            centres = [*moved, outlier]
+            moved.append(outlier)
         elif len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= SETTLED:
-            return sorted(moved)
-        else:
-            centres = moved
+            break
+        centres = moved
+    return centres
 
 
 def reservoir_season_clusters(
@@ -76,13 +87,9 @@ def reservoir_season_clusters(
     """Group subsystems into four k-means clusters by the shape of their year; store the centres."""
     space = Workspace(spark, data_dir, out_dir)
     profiles = pinned(yearly_profiles(space.read("reservoir_history")))
-    centres = []
-    if not profiles.isEmpty():
-        vectors = profiles.select(array_to_vector("profile").alias("features"))
-        model = KMeans(k=CLUSTERS, seed=1, maxIter=300, tol=SETTLED).fit(vectors)
-        centres = _settled(profiles, [centre.tolist() for centre in model.clusterCenters()])
-    members = _assigned(profiles, centres)
-    write_report(_clusters(members).drop("farthest"), space.path("reservoir_season_clusters/centres"))
+    members = _assigned(profiles, _settled(profiles, _starting_centres(profiles)))
+    centres = _clusters(members).drop("farthest")
+    write_report(centres, space.path("reservoir_season_clusters/centres"))
     swing = F.array_max("profile") - F.array_min("profile")
     return members.select(*SERIES, swing.alias("swing"), "cluster", "distance")
 

@@ -99,9 +99,11 @@ def _candidates(captures: DataFrame) -> DataFrame:
         def content(element: Column) -> Column:
             return F.coalesce(element.link, element.text)
 
-        fitting = F.filter("elements", lambda e: (e.tag == target.tag) & F.rlike(content(e), target.form))
+        def fits(element: Column) -> Column:
+            return (element.tag == target.tag) & F.rlike(content(element), target.form)
+
         candidates = F.transform(
-            fitting,
+            F.filter("elements", fits),
             lambda element: F.struct(
                 element.path.alias("path"),
                 is_match(element).alias("wanted"),
@@ -138,7 +140,8 @@ def _likeness(candidates: DataFrame) -> DataFrame:
     typical = weights.groupBy(*SOURCE).agg(
         (F.sum(F.col("weight") * F.col("n_wanted")) / F.max("n_wanted")).alias("typical")
     )
-    shares = lookup(weights, typical, SOURCE).withColumn("share", F.col("weight") / F.col("typical"))
+    share = F.col("weight") / F.col("typical")
+    shares = lookup(weights, typical, SOURCE).withColumn("share", share)
     holds_something_else = F.col("trait").startswith("path:") & F.col("n_wanted").eqNullSafe(0)
     return (
         lookup(traits.where("lost"), shares, [*SOURCE, "trait"], "inner")
@@ -158,7 +161,8 @@ def _common_path(paths: Column) -> Column:
         return F.when(one == other, one).otherwise(F.substring_index(one, "[", 1))
 
     steps = F.transform(paths, lambda path: F.split(path, "/"))
-    return F.array_join(F.aggregate(steps, steps[0], lambda a, b: F.zip_with(a, b, shared_step)), "/")
+    shared = F.aggregate(steps, steps[0], lambda one, other: F.zip_with(one, other, shared_step))
+    return F.array_join(shared, "/")
 
 
 def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +172,8 @@ def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     would repair, its `likeness` to the known element from 0 to 1, and an example to check it by.
     """
     candidates = pinned(_candidates(read_table(spark, data_dir, "captures")))
-    kin = F.when(F.col("many"), F.regexp_replace("path", r"\[[0-9]+\]", "")).otherwise(F.col("path"))
+    tags_only = F.regexp_replace("path", r"\[[0-9]+\]", "")
+    kin = F.when(F.col("many"), tags_only).otherwise(F.col("path"))
     options = (
         _likeness(candidates)
         .where(F.col("likeness") >= MIN_LIKENESS)

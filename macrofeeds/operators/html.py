@@ -26,13 +26,13 @@ def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
     found = StructType.fromDDL(", ".join(f"`{n}` {s.schema}" for n, s in selectors.items()))
     found_type = to_arrow_type(found)
 
-    def select(page: pa.StringScalar) -> tuple:
-        document = parse(page.as_py())
+    def select(page: pa.BinaryScalar) -> tuple:
+        document = parse(page.as_py().decode(errors="replace"))
         return tuple(selector.read(document) for selector in selectors.values())
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = batch[html].fill_null("").dictionary_encode()
+            distinct = batch[html].fill_null("").cast(pa.binary()).dictionary_encode()
             chunks = [
                 pa.array([select(page) for page in chunk], found_type)
                 for chunk in batched(distinct.dictionary, _PAGES_IN_MEMORY)
@@ -51,10 +51,11 @@ def table_rows(pages: DataFrame, by: Sequence[str]) -> DataFrame:
         F.struct(F.lit(name).alias("section"), F.col("table")[name].alias("rows"))
         for name in _SECTIONS
     ]
+    row = F.posexplode("rows").alias("row_pos", "cells")
     return (
         pages.select(*by, F.posexplode("tables").alias("table_pos", "table"))
         .select(*by, "table_pos", "table.caption", F.inline(F.array(*sections)))
-        .select(*by, "table_pos", "caption", "section", F.posexplode("rows").alias("row_pos", "cells"))
+        .select(*by, "table_pos", "caption", "section", row)
     )
 
 

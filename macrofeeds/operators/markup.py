@@ -34,6 +34,8 @@ _TABLE_LEVELS = {
     "tr": (_SECTIONS,),
     **dict.fromkeys(("td", "th"), (_SECTIONS, ("tr",))),
 }
+# Like browsers, stop nesting here; deeper elements become siblings, and no content is lost.
+_MAX_DEPTH = 512
 # The children that a parent takes without any repair, which is most of any page.
 _PLAIN_CHILDREN = {
     **dict.fromkeys(("body", "div", "li", "td", "th"), {"div", "p", "span", "strong", "ul"}),
@@ -54,7 +56,7 @@ _TOKEN = re.compile(
                 | (/?)([a-z][^\s/>]*+){_REST}
                 | /?[a-z].* | !--(?:-?>|.*?(?:--!?>|\Z)) | [!/?][^>]*>? )
            | \A )
-         ((?:[^<]++|<(?![a-z!/?]))*+)""",
+         ((?:[^<]++|<(?![a-z!?]|/.))*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -65,8 +67,8 @@ def parse(page: str) -> Element:
     """The page's document node, whose only child is `html`."""
     tree = _Tree()
     open_elements, interrupted = tree.open, tree.interrupted
-    page = page.replace("\r\n", "\n").replace("\r", "\n").replace(_BREAK, "").lstrip("\ufeff")
-    for raw_tag, raw_rest, content, slash, tag, rest, text in _TOKEN.findall(page):
+    for raw_tag, raw_rest, content, slash, tag, rest, text in _TOKEN.findall(_normalized(page)):
+        del open_elements[_MAX_DEPTH:]
         tag, current = tag.lower(), open_elements[-1]
         if slash:
             if tag == current.tag and tag != "body" and not interrupted:
@@ -101,16 +103,22 @@ def rendered_text(element: Element) -> str:
     return "\n".join([trimmed for line in lines if (trimmed := line.strip(" "))])
 
 
+def _normalized(page: str) -> str:
+    """The page with plain line ends, and without character numbers too long for `int`."""
+    page = page.replace("\r\n", "\n").replace("\r", "\n").replace(_BREAK, "").lstrip("\ufeff")
+    return re.sub("&#[0-9]{99,}", "&#0", page)
+
+
 def _attributes(rest: str) -> dict[str, str]:
     """A tag's attributes; the first of a repeated name counts."""
     attributes = {}
     for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(rest)):
         value = double_quoted or single_quoted or bare
-        attributes[name.lower()] = _ENTITY.sub(_entity_in_attribute, value) if "&" in value else value
+        attributes[name.lower()] = _ENTITY.sub(_whole_entity, value) if "&" in value else value
     return attributes
 
 
-def _entity_in_attribute(found: re.Match) -> str:
+def _whole_entity(found: re.Match) -> str:
     """Unlike in text, a name counts only as a whole, so '?a=1&copy=2' stays as it is."""
     return unescape(found[0]) if found[1].startswith("#") else html5.get(found[1], found[0])
 

@@ -123,7 +123,7 @@ def filled_down_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each cell, less footnote marks and older revisions, as number, percent, date or month."""
+    """Read each cell's last revision, without footnote marks, as number, percent, date or month."""
     value = F.col("value")
     is_percent = value.endswith("%")
     kind = (
@@ -152,6 +152,7 @@ def table_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         body_cells(spark, data_dir)
         .where(F.col("col_pos") >= 1)
+        .withColumn("text", trimmed(F.col("text")))
         .withColumn("count", local_integer(F.col("text"), max_digits=15).cast("decimal(15,0)"))
     )
     n_bad = F.count_if(F.isnull("count"))

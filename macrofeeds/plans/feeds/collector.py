@@ -59,6 +59,13 @@ def rejected_captures(outcomes: DataFrame, _: Workspace) -> DataFrame:
     return as_rejects(outcomes, "captures")
 
 
+def checked_rows(space: Workspace, job: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For a job without files of its own: quarantine its rejects and return the accepted rows."""
+    outcomes = space.once(parse, "captures")
+    space.quarantine(job, as_rejects(outcomes, "captures"))
+    return rows_of(outcomes)
+
+
 @dataclass(frozen=True)
 class Collector:
     """A collection job. Every step of `publish` must be safe to repeat.

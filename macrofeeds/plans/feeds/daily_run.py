@@ -1,7 +1,7 @@
 """The daily entry point for all collection jobs."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from macrofeeds.plans.feeds import (
     reservoirs,
 )
 from macrofeeds.plans.feeds.collector import Collector
-from macrofeeds.session import in_parallel, matching_paths, scratch_folder
+from macrofeeds.session import in_parallel, matching_paths, temporary_folder
 from macrofeeds.sinks.exports import write_report
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import read_table
@@ -75,16 +75,12 @@ def run_all_feeds(
     space = Workspace(spark, data_dir, out_dir, inputs)
     run_id = run_id or f"{since or 'all'}-{_input_version(spark, data_dir)}"
     entries = {name: space.table(f"runs/{run_id}/{name}", LEDGER) for name in names}
-    unfinished = [name for name in names if not entries[name].exists()]
-    if len(unfinished) > MAX_JOBS_WITHOUT_SPLIT:
-        space.inputs["captures"] = _split_by_feed(space)
-    failures = in_parallel(
-        spark, *[partial(_finish, COLLECTORS[name], space, entries[name]) for name in unfinished]
-    )
+    unfinished = {name: entry for name, entry in entries.items() if not entry.exists()}
+    errors = _run_jobs(space, unfinished)
     counted = reduce(DataFrame.union, [entry.read() for entry in entries.values()])
     ledger = space.table("ledger", LEDGER)
     ledger.replace(ledger.read().join(counted, ["job", "day"], "left_anti").union(counted))
-    if errors := [error for error in failures if error]:
+    if errors:
         raise ExceptionGroup(f"{len(errors)} of {len(names)} jobs failed in run {run_id}", errors)
     return counted
 
@@ -96,12 +92,15 @@ def _input_version(spark: SparkSession, data_dir: str) -> str:
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
-def _split_by_feed(space: Workspace) -> DataFrame:
-    """The captures partitioned by feed, so that each job reads only its own bodies."""
-    captures = space.read("captures")
-    if matching_paths(space.spark, f"{space.data_dir}/captures.parquet/feed=*"):
-        return captures
-    return write_report(captures, scratch_folder(space.spark), split_by=["feed"])
+def _run_jobs(space: Workspace, entries: Mapping[str, Table]) -> list[Exception]:
+    """Run jobs side by side, on captures split by feed so that each reads only its own bodies."""
+    spark = space.spark
+    is_split = matching_paths(spark, f"{space.data_dir}/captures.parquet/feed=*")
+    with temporary_folder(spark) as folder:
+        if len(entries) > MAX_JOBS_WITHOUT_SPLIT and not is_split:
+            space.inputs["captures"] = write_report(space.read("captures"), folder, ["feed"])
+        runs = [partial(_finish, COLLECTORS[name], space, entry) for name, entry in entries.items()]
+        return [error for error in in_parallel(spark, *runs) if error]
 
 
 def _finish(collector: Collector, space: Workspace, entry: Table) -> Exception | None:

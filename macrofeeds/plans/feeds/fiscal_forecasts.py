@@ -79,7 +79,8 @@ def parse_forecasts(captures: DataFrame) -> DataFrame:
 
 
 def _publish_vintages(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    releases = outcomes.withColumn("vintage", F.date_format(F.get("rows", 0).release_date, "yyyyMMdd"))
+    vintage = F.date_format(F.get("rows", 0).release_date, "yyyyMMdd")
+    releases = outcomes.withColumn("vintage", vintage)
     years = F.slice("rows.target_year", 1, 2).cast("array<string>")
     header = F.concat(F.lit(["Data", "Topics"]), years)
     records = F.transform(

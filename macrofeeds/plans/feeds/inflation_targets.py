@@ -18,6 +18,7 @@ from macrofeeds.operators.selectors import ByPath, Elements
 from macrofeeds.plans.feeds.collector import (
     CAPTURE,
     Collector,
+    checked_rows,
     judged,
     newest_accepted,
     of_feed,
@@ -46,10 +47,11 @@ def _repaired(tokens: Column) -> Column:
     """The row's seven fields, revised ones as two lines; null for an unknown shape."""
     count = F.array_size(tokens)
     revisions = F.transform(pairs(F.slice(tokens, 2, 10)), lambda pair: F.array_join(pair, "\n"))
+    year, outcome = F.slice(tokens, 1, 1), F.slice(tokens, 12, 1)
     return (
         F.when(count == 5, shifted(tokens, start=1, distance=2))
         .when(count.isin(6, 7), padded(tokens, F.lit(len(FIELDS))))
-        .when(count.isin(12, 13), F.concat(F.slice(tokens, 1, 1), revisions, F.slice(tokens, 12, 1)))
+        .when(count.isin(12, 13), F.concat(year, revisions, outcome))
     )
 
 
@@ -121,16 +123,6 @@ def _parse_tables(captures: DataFrame) -> DataFrame:
     return once_each(judged(pages, numbered(F.col("years")), _table_requirements()))
 
 
-def _completed_table(outcomes: DataFrame, *_: object) -> DataFrame:
-    # A window holds the table of one page, which was a single value a step earlier.
-    down_the_table = Window.partitionBy("doc_id").orderBy("pos")
-    fields = {name: F.replace(name, F.lit("\n"), F.lit(" e ")) for name in FIELDS}
-    for spanned in ("norma", "data"):
-        fields[spanned] = F.last(fields[spanned], ignorenulls=True).over(down_the_table)
-    fields["inflacao_efetiva"] = F.coalesce(F.nullif("inflacao_efetiva", F.lit("")), F.lit("0"))
-    return rows_of(outcomes).withColumns(fields).select("doc_id", "pos", *FIELDS)
-
-
 def inflation_target_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -138,8 +130,15 @@ def inflation_target_table(
 
     Spanned acts and dates are carried down, revised pairs joined by ' e ', open outcomes set to 0.
     """
-    job = Collector("inflation_target_table", _parse_tables, _completed_table)
-    return job.run(Workspace(spark, data_dir, out_dir))
+    space = Workspace(spark, data_dir, out_dir)
+    # A window holds the table of one page, which was a single value a step earlier.
+    down_the_table = Window.partitionBy("doc_id").orderBy("pos")
+    fields = {name: F.replace(name, F.lit("\n"), F.lit(" e ")) for name in FIELDS}
+    for spanned in ("norma", "data"):
+        fields[spanned] = F.last(fields[spanned], ignorenulls=True).over(down_the_table)
+    fields["inflacao_efetiva"] = F.coalesce(F.nullif("inflacao_efetiva", F.lit("")), F.lit("0"))
+    rows = checked_rows(space, "inflation_target_table", _parse_tables)
+    return rows.withColumns(fields).select("doc_id", "pos", *FIELDS)
 
 
 def inflation_target_misses(spark: SparkSession, data_dir: str) -> DataFrame:

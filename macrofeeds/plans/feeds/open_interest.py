@@ -14,6 +14,7 @@ from macrofeeds.operators.selectors import ByPath, Elements, Tables
 from macrofeeds.plans.feeds.collector import (
     CAPTURE,
     Collector,
+    checked_rows,
     judged,
     newest_accepted,
     of_feed,
@@ -39,7 +40,7 @@ def _market_pages(captures: DataFrame, caption: str | None = None) -> DataFrame:
         notes=RELEASE_NOTE,
         tables=Tables(MARKET_TABLES, caption),
     )
-    return pages.select(*CAPTURE, first_date(F.get("notes", 0).text).alias("release_date"), "tables")
+    return pages.withColumn("release_date", first_date(F.get("notes", 0).text))
 
 
 def _position(cells: Column) -> Column:
@@ -85,10 +86,9 @@ class Layout:
 
         chosen = F.col("chosen")
         total = _participant(F.lit("Total"), exact_sum(chosen.buy), exact_sum(chosen.sell))
+        members, groups = named(self.member_rows, "label"), named(self.group_rows, "group")
         return judged(
-            dollar_tables.withColumn(
-                "chosen", F.concat(named(self.member_rows, "label"), named(self.group_rows, "group"))
-            ),
+            dollar_tables.withColumn("chosen", F.concat(members, groups)),
             F.transform(
                 numbered(F.concat(chosen, F.array(total))),
                 lambda row: row.withField("release_date", F.col("release_date")),
@@ -166,12 +166,19 @@ def _parse_all_markets(captures: DataFrame) -> DataFrame:
     return once_each(judged(pages, markets, requirements))
 
 
-def _positions_with_groups(outcomes: DataFrame, *_: object) -> DataFrame:
+def open_interest_all_markets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The positions of every market on every page, each with the bold group it stands under.
+
+    Groups are recognized by their bold label, so this reads both layouts.
+    """
+    space = Workspace(spark, data_dir, out_dir)
     # A window holds one table of one page, which was a single value a step earlier.
     down_the_table = Window.partitionBy("doc_id", "table_pos").orderBy("row_pos")
     table = ["doc_id", "release_date", "table_pos", "market"]
     return (
-        rows_of(outcomes)
+        checked_rows(space, "open_interest_all_markets", _parse_all_markets)
         .select(*table, F.posexplode("positions").alias("row_pos", "row"))
         .where(F.isnotnull("row"))
         .select(
@@ -186,37 +193,22 @@ def _positions_with_groups(outcomes: DataFrame, *_: object) -> DataFrame:
     )
 
 
-def open_interest_all_markets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """The positions of every market on every page, each with the bold group it stands under.
-
-    Groups are recognized by their bold label, so this reads both layouts.
-    """
-    job = Collector("open_interest_all_markets", _parse_all_markets, _positions_with_groups)
-    return job.run(Workspace(spark, data_dir, out_dir))
-
-
 def open_interest_net_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's net dollar-futures position per release, and its change since the one before.
 
     A release is read from its newest capture in which all groups have readable counts.
     """
-    tables = parse_dollar_tables(read_table(spark, data_dir, "captures"))
     groups = F.col("groups")
-    outcomes = judged(
-        tables.withColumn("groups", _groups(F.col("positions"))),
-        F.transform(groups, lambda row: row.withField("release_date", F.col("release_date"))),
-        {
-            "no_release_date": F.isnotnull("release_date"),
-            "no_table": F.array_size(groups) > 0,
-            "unreadable_count": all_present(F.concat(groups.buy, groups.sell)),
-        },
+    readable = (F.array_size(groups) > 0) & all_present(F.concat(groups.buy, groups.sell))
+    usable = (
+        parse_dollar_tables(read_table(spark, data_dir, "captures"))
+        .select("url", "release_date", *CAPTURE_ORDER, _groups(F.col("positions")).alias("groups"))
+        .where(F.isnotnull("release_date") & readable)
     )
-    releases = outcomes.withColumn("release", F.get("rows", 0).release_date)
     nets = (
-        rows_of(newest_accepted(releases, ["url", "release"]))
-        .groupBy("url", F.col("release").alias("release_date"), F.col("group").alias("participant"))
+        last_per_key(usable, ["url", "release_date"], CAPTURE_ORDER)
+        .select("url", "release_date", F.inline(groups))
+        .groupBy("url", "release_date", F.col("group").alias("participant"))
         .agg(F.try_sum(F.col("buy") - F.col("sell")).alias("net"))
     )
     by_release = Window.partitionBy("url", "participant").orderBy("release_date")

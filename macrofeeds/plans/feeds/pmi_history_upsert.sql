@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT DISTINCT doc_id, url, fetched_at, json_extract(try_cast(body AS JSON), '$.attr[*]') AS items
+    SELECT DISTINCT doc_id, url, fetched_at,
+        json_extract(try_cast(body AS JSON), '$.attr[*]') AS items
     FROM captures WHERE feed = 'pmi' AND status = 200
 ), records AS (
     SELECT doc_id, url, fetched_at, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS item

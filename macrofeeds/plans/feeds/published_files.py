@@ -73,7 +73,8 @@ def _first_link_manifest(
 ) -> DataFrame:
     """Outcomes that list the first of `links`. If that is blank, no later one stands in."""
     link = F.get("links", 0).link
-    return _manifest(pages, _targets(F.array(link)), {"no_link": ~is_blank(link), **requirements}, name)
+    requirements = {"no_link": ~is_blank(link), **requirements}
+    return _manifest(pages, _targets(F.array(link)), requirements, name)
 
 
 def find_employment_files(captures: DataFrame) -> DataFrame:
@@ -179,11 +180,11 @@ def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     wanted, attempts = _wanted(outcomes), _attempts(space)
     failed = lookup(attempts, wanted.select(*REQUEST).distinct(), REQUEST, "left_semi")
     untried = lookup(wanted, attempts.select(*REQUEST).distinct(), REQUEST, "left_anti")
-    url = {"url": F.col("file_url")}
+    untried = untried.withColumn("reason", F.lit("not_requested"))
     return (
         as_rejects(outcomes, "captures")
-        .union(as_rejects(failed.withColumns(url), "downloads"))
-        .union(as_rejects(untried.withColumns(url | {"reason": F.lit("not_requested")}), "manifest"))
+        .union(as_rejects(failed.withColumn("url", F.col("file_url")), "downloads"))
+        .union(as_rejects(untried.withColumn("url", F.col("file_url")), "manifest"))
     )
 
 

@@ -8,7 +8,14 @@ from macrofeeds.functions.dates import leading_iso_date
 from macrofeeds.functions.numbers import percent_text
 from macrofeeds.functions.text import header_name
 from macrofeeds.operators.json_documents import json_number, json_string, with_json
-from macrofeeds.plans.feeds.collector import Collector, judged, of_feed, once_each, rows_of
+from macrofeeds.plans.feeds.collector import (
+    Collector,
+    checked_rows,
+    judged,
+    of_feed,
+    once_each,
+    rows_of,
+)
 from macrofeeds.plans.feeds.csv_history import append_to_history
 from macrofeeds.workspace import Workspace
 
@@ -84,16 +91,10 @@ def _parse_records(captures: DataFrame) -> DataFrame:
     return once_each(judged(_answers(captures), records, _list_requirements()))
 
 
-def _all_records(outcomes: DataFrame, *_: object) -> DataFrame:
-    return rows_of(outcomes).select(
-        "doc_id", "url", "pos", "day", "subsystem", "level", "dam", "dam_level"
-    )
-
-
 def reservoir_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record of every captured answer, typed and in order. A bad field is null by itself."""
-    job = Collector("reservoir_records", _parse_records, _all_records)
-    return job.run(Workspace(spark, data_dir, out_dir))
+    records = checked_rows(Workspace(spark, data_dir, out_dir), "reservoir_records", _parse_records)
+    return records.select("doc_id", "url", "pos", "day", "subsystem", "level", "dam", "dam_level")
 
 
 JOBS = (reservoir_levels, reservoir_records)

@@ -10,6 +10,7 @@ from macrofeeds.operators.sequences import Sequences, least_after, sum_before
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
+from macrofeeds.sinks.tables import KeyedTable
 from macrofeeds.sources.tables import DOWNLOAD_ORDER, read_table
 from macrofeeds.workspace import Workspace
 
@@ -21,6 +22,12 @@ ARCHIVE = (
 )
 
 
+def current_files(space: Workspace) -> KeyedTable:
+    """The archive that `archive_current_files` keeps, by host and file name."""
+    path = "archive_current_files/files"
+    return space.keyed_table(path, ARCHIVE, ["host", "file_name"], DOWNLOAD_ORDER, max_parts=None)
+
+
 def archive_current_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -30,12 +37,14 @@ def archive_current_files(
     """
     space = Workspace(spark, data_dir, out_dir)
     job = "archive_current_files"
-    name = ["host", "file_name"]
+    archive = current_files(space)
+    name = archive.keys
     url = F.col("url")
+    unnamed = F.when(F.col("file_name") == "", "no_file_name")
     answers = (
         space.once(digested, "downloads")
         .withColumns({"host": urls.host(url), "file_name": urls.file_name(url)})
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("file_name") == "", "no_file_name")))
+        .withColumn("reason", F.coalesce("reason", unnamed))
     )
     newest = F.max(F.struct(*DOWNLOAD_ORDER, "url", "n_bytes", "sha256"))
     contents = (
@@ -43,6 +52,7 @@ def archive_current_files(
         .groupBy(*name, "sha256")
         .agg(newest.alias("newest"), F.count("*").alias("n_writes"))
     )
+    described = ["download_id", "url", "fetched_at", "n_bytes", "sha256"]
     listing = pinned(
         contents.groupBy(*name)
         .agg(
@@ -50,10 +60,8 @@ def archive_current_files(
             F.sum("n_writes").alias("n_writes"),
             F.count("*").alias("n_contents"),
         )
-        .select("*", "newest.*")
-        .select(*name, "download_id", "url", "fetched_at", "n_bytes", "sha256", "n_writes", "n_contents")
+        .select(*name, *[f"newest.{column}" for column in described], "n_writes", "n_contents")
     )
-    archive = space.keyed_table(f"{job}/files", ARCHIVE, name, DOWNLOAD_ORDER, max_parts=None)
     in_parallel(
         spark,
         lambda: archive.append(with_bodies(archive.newer(listing), space.read("downloads"), name)),
@@ -97,7 +105,8 @@ def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads = Sequences(["url"], DOWNLOAD_ORDER)
     files = usable(digested(read_table(spark, data_dir, "downloads")))
     is_new = ~F.col("sha256").eqNullSafe(F.col("previous.sha256"))
-    marked = pinned(downloads.with_previous(files, "sha256").withColumn("new", is_new).drop("previous"))
+    compared = downloads.with_previous(files, "sha256")
+    marked = pinned(compared.withColumn("new", is_new).drop("previous"))
     starts = F.col("new").cast("int")
     return (
         downloads.scan(

@@ -76,7 +76,7 @@ def reservoir_seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reservoir_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely collection errors: levels over 10 points from the median of the week on either side."""
+    """Likely collection errors: levels over 10 points off the median of the weeks around them."""
     days = by_days(SERIES)
     before, after = days.rangeBetween(-SPIKE_REACH_DAYS, -1), days.rangeBetween(1, SPIKE_REACH_DAYS)
     nearby = F.collect_list("hundredths")
@@ -87,7 +87,8 @@ def reservoir_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("n_neighbours", F.array_size("neighbours"))
         .where(F.col("n_neighbours") >= SPIKE_MIN_NEIGHBOURS)
         .where(F.abs(F.col("hundredths") - median) > SPIKE_POINTS * 100)
-        .select(*SERIES, "day", "entry_id", "level", "n_neighbours", (median / 100).alias("median_level"))
+        .withColumn("median_level", median / 100)
+        .select(*SERIES, "day", "entry_id", "level", "n_neighbours", "median_level")
     )
 
 
@@ -122,23 +123,25 @@ def reservoir_wide_export(
         .dropna(subset="day")
     )
     values = pinned(first_per_key(dated, [*SERIES, "day"], ["entry_id"]))
+    names = F.sort_array(F.collect_list(F.struct("first_id", "subsystem"))).subsystem
     headers = (
         values.groupBy(*SERIES)
         .agg(F.min("entry_id").alias("first_id"))
         .groupBy("url")
-        .agg(F.sort_array(F.collect_list(F.struct("first_id", "subsystem"))).subsystem.alias("names"))
+        .agg(names.alias("names"))
     )
+    levels = F.map_from_entries(F.collect_list(F.struct("subsystem", "level_text")))
     days = (
         values.groupBy("url", "day", "day_text")
-        .agg(F.map_from_entries(F.collect_list(F.struct("subsystem", "level_text"))).alias("levels"))
+        .agg(levels.alias("levels"))
         .withColumn("line_no", F.row_number().over(Window.partitionBy("url").orderBy("day")))
     )
-    levels = F.transform("names", lambda name: F.try_element_at("levels", name))
-    lines = pinned(
-        headers.select("url", F.lit(0).alias("line_no"), F.array_prepend("names", "").alias("fields"))
-        .union(lookup(days, headers, ["url"]).select("url", "line_no", F.concat(F.array("day_text"), levels)))
-        .select("url", "line_no", csv_line(F.col("fields")).alias("line"))
-    )
+    in_columns = F.transform("names", lambda name: F.try_element_at("levels", name))
+    header = csv_line(F.array_prepend("names", "")).alias("line")
+    record = csv_line(F.concat(F.array("day_text"), in_columns))
+    header_lines = headers.select("url", F.lit(0).alias("line_no"), header)
+    day_lines = lookup(days, headers, ["url"]).select("url", "line_no", record)
+    lines = pinned(header_lines.union(day_lines))
     write_lines(lines, space.path("reservoir_wide_export/files"))
     return lines
 

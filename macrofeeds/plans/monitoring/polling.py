@@ -59,13 +59,14 @@ def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's runs of failed polls, with their first status and the time until recovery."""
-    polls = read_table(spark, data_dir, "captures").select("url", *CAPTURE_ORDER, "status").distinct()
+    poll = [*CAPTURE_ORDER, "status"]
+    polls = read_table(spark, data_dir, "captures").select("url", *poll).distinct()
     # The failures of one outage are those that wait for the same success.
     return (
         POLLS.scan(POLLS.cut_by_size(polls), recovery=POLLS.following(where=succeeded()))
         .where(~succeeded())
         .groupBy("url", "recovery")
-        .agg(F.min(F.struct(*CAPTURE_ORDER, "status")).alias("first"), F.count("*").alias("n_failures"))
+        .agg(F.min(F.struct(*poll)).alias("first"), F.count("*").alias("n_failures"))
         .select(
             "url",
             F.col("first.doc_id").alias("first_doc_id"),
@@ -116,7 +117,9 @@ def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         forecast_notes=fiscal_forecasts.RELEASE_NOTE,
         fuel_headings=published_files.FUEL_HEADING,
     )
-    printed = F.coalesce(*[F.when(F.col("feed") == feed, day) for feed, day in printed_dates.items()])
+    printed = F.coalesce(
+        *[F.when(F.col("feed") == feed, day) for feed, day in printed_dates.items()]
+    )
     previous_release = F.lag("release_date").over(
         Window.partitionBy("feed", "url").orderBy("release_date")
     )

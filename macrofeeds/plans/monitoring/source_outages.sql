@@ -1,6 +1,6 @@
 WITH polls AS (
-    SELECT *, count(*) FILTER (status = 200) OVER w AS successes, lead(fetched_at) OVER w AS next_at,
-        row_number() OVER w AS turn
+    SELECT *, count(*) FILTER (status = 200) OVER w AS successes,
+        lead(fetched_at) OVER w AS next_at, row_number() OVER w AS turn
     FROM (SELECT DISTINCT doc_id, url, fetched_at, status FROM captures)
     WINDOW w AS (PARTITION BY url ORDER BY fetched_at, doc_id)
 )

@@ -7,7 +7,6 @@ from macrofeeds.functions.text import is_blank, mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
 from macrofeeds.operators.json_documents import json_type, with_json
 from macrofeeds.plans.feeds.collector import once_each
-from macrofeeds.session import in_parallel
 from macrofeeds.sinks.exports import write_report
 from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace

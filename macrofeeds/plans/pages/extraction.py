@@ -27,8 +27,9 @@ PATHS = ("/html/body/nav/ul/li[2]/a", "/html/body/div[1]", "/html/body/article/p
 
 def captured_pages(captures: DataFrame, **selectors: Selector) -> DataFrame:
     """The selectors' matches in each successfully captured HTML page."""
-    pages = captures.where(succeeded() & F.col("content_type").startswith("text/html"))
-    return once_each(extract(pages.select("doc_id", "url", "fetched_at", "body"), "body", **selectors))
+    is_page = succeeded() & F.col("content_type").startswith("text/html")
+    pages = captures.where(is_page).select("doc_id", "url", "fetched_at", "body")
+    return once_each(extract(pages, "body", **selectors))
 
 
 def links(captures: DataFrame) -> DataFrame:

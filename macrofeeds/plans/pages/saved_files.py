@@ -27,7 +27,9 @@ def read_saved_pages(
     job = "read_saved_pages"
     files = read_page_folder(spark, folder, charset) if folder else space.read("saved_pages")
     pages = decoded(files.dropna(subset="content")).select(
-        "file_id", "path", "encoding", F.col("text").alias("html"), F.length("text").alias("n_chars")
+        "file_id", "path", "encoding", F.col("text").alias("html"), F.length("text").alias(
+            "n_chars"
+        )
     )
     unread = files.withColumns(
         {"url": F.col("path"), "reason": F.when(F.isnull("content"), "no_content")}

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +46,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed again at the end of the block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = _hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> dict[str, bool]:
     """The paths that match a glob on any file system that Spark reads, and which are folders."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return {status.getPath().toString(): status.isDirectory() for status in found or []}
+    file_system, glob = _hadoop_path(spark, pattern)
+    found = file_system.globStatus(glob) or []
+    return {status.getPath().toString(): status.isDirectory() for status in found}
 
 
 def pinned(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def _fields(record: Column) -> Column:
         return F.when(~field.isin("", '""'), text)
 
     sep = F.col("sep")
-    return F.transform(F.regexp_extract_all(F.concat(record, sep), fill_template(_FIELD, sep=sep)), value)
+    written = F.regexp_extract_all(F.concat(record, sep), fill_template(_FIELD, sep=sep))
+    return F.transform(written, value)
 
 
 def csv_values(files: DataFrame) -> DataFrame:

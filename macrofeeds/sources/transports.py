@@ -18,7 +18,10 @@ from macrofeeds.functions.urls import host
 from macrofeeds.operators.keyed import broadcast_if_small
 from macrofeeds.sources.tables import DOWNLOAD_ORDER
 
-ANSWER = "url string, fetched_at timestamp_ntz, status int, content_type string, body binary, error string"
+ANSWER = (
+    "url string, fetched_at timestamp_ntz, status int, content_type string, body binary, "
+    "error string"
+)
 
 # Takes distinct values of `url` and the number of the attempt, and gives one ANSWER for each.
 type Transport = Callable[[DataFrame, int], DataFrame]
@@ -41,9 +44,11 @@ class Recording:
             .join(urls, "url")
             .select("download_id")
         )
-        recorded = self.downloads.join(broadcast_if_small(due), "download_id").dropDuplicates(["url"])
+        recorded = self.downloads.join(broadcast_if_small(due), "download_id")
         error = F.when(F.isnull("download_id"), "connection error").otherwise(F.col("error"))
-        answers = urls.join(recorded, "url", "left").withColumn("error", error)
+        answers = urls.join(
+            recorded.dropDuplicates(["url"]), "url", "left"
+        ).withColumn("error", error)
         return answers.select(*StructType.fromDDL(ANSWER).names)
 
 
@@ -91,8 +96,8 @@ class Network:
                     raise ValueError(f"the body exceeds {self.max_bytes} bytes")
                 if len(body) < int(response.headers.get("Content-Length", 0)):
                     raise ConnectionError("the transfer was cut off")
-                content_type = response.headers.get("Content-Type")
-                return answer | {"status": response.status, "content_type": content_type, "body": body}
+                answer["content_type"] = response.headers.get("Content-Type")
+                return answer | {"status": response.status, "body": body}
         except Exception as error:
             return answer | {"error": f"{type(error).__name__}: {error}"}
 

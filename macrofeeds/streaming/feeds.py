@@ -30,7 +30,7 @@ def stream_reservoir_history(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a history with each source's day and subsystem once, from the first capture to arrive."""
+    """Keep each source's day and subsystem once, as the first capture to arrive gives it."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_reservoir_history"
     history = space.table(f"{job}/history", LEVELS)

@@ -44,10 +44,11 @@ def stream_file_archive(
     def store(batch: DataFrame) -> None:
         digests = pinned(digested(batch))
         files = usable(digests)
-        distinct = files.groupBy("sha256", "n_bytes").agg(F.min("download_id").alias("download_id"))
+        brought = files.groupBy("sha256", "n_bytes").agg(F.min("download_id").alias("download_id"))
+        unseen = contents.lacking(brought, ["sha256"])
         in_parallel(
             batch.sparkSession,
-            lambda: contents.append(with_bodies(contents.lacking(distinct, ["sha256"]), batch, ["sha256"])),
+            lambda: contents.append(with_bodies(unseen, batch, ["sha256"])),
             lambda: quarantine(space, job, digests, "downloads"),
         )
         # Last, so that no stored download points to missing bytes.

@@ -74,9 +74,10 @@ def _numbered_contents(arrived: DataFrame, sources: DataFrame) -> DataFrame:
     `sources` holds each url's last timely capture so far, which leads that url's sequence.
     """
     seen = sources.select("url", F.col("doc_id").alias("seen_id"))
-    unseen = lookup(arrived, seen, ["url"]).where(F.isnull("seen_id") | (F.col("doc_id") > F.col("seen_id")))
+    is_unseen = F.isnull("seen_id") | (F.col("doc_id") > F.col("seen_id"))
+    unseen = lookup(arrived, seen, ["url"]).where(is_unseen).drop("seen_id")
     leaders = sources.join(arrived.select("url").distinct(), "url")
-    line = ARRIVALS.cut_by_size(leaders.unionByName(unseen.drop("seen_id"), allowMissingColumns=True))
+    line = ARRIVALS.cut_by_size(leaders.unionByName(unseen, allowMissingColumns=True))
     timely = pinned(
         ARRIVALS.scan(line, newest=greatest_before(F.col("fetched_at"))).where(
             F.isnull("newest") | (F.col("fetched_at") >= F.col("newest"))

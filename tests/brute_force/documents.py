@@ -15,11 +15,29 @@ from urllib.parse import urljoin, urlsplit
 import pyarrow.parquet as pq
 
 from tests.brute_force.dom import Node, tree
+from tests.support import sql_result
 
 MONTHS = "Janeiro Fevereiro Março Abril Maio Junho Julho Agosto Setembro Outubro Novembro Dezembro"
-TARGET_ROWS = "/html/body/app-root/app-root/div/div/main/dynamic-comp/div/div[7]/div/div/table/tbody/tr"
+TARGET_ROWS = (
+    "/html/body/app-root/app-root/div/div/main/dynamic-comp/div/div[7]/div/div/table/tbody/tr"
+)
 CARD = "article/div/div/div/div/div/div[1]/a"
 LAYOUTS = {1: (2, 3, 4, 5, 7, 9, 10), 2: (2, 3, 4, 6, 8, 9)}
+FEEDS = {
+    "open_interest": "open_interest",
+    "open_interest_v2": "open_interest",
+    "inflation_target_bands": "inflation_targets",
+    "reservoir_levels": "reservoirs",
+    "pmi_series": "pmi",
+    "fiscal_forecasts": "fiscal_forecasts",
+    "fiscal_forecast_history": "fiscal_forecasts",
+    "employment_archive": "employment",
+    "household_debt_archive": "household_debt",
+    "proxy_rate_archive": "proxy_rate",
+    "treasury_archive": "treasury",
+    "policy_minutes_archive": "policy_minutes",
+    "fuel_report_archive": "fuel_report",
+}
 UNREADABLE = (LookupError, ValueError)
 
 
@@ -60,7 +78,9 @@ def group_rows(table: Node) -> list[list[Node]]:
 
 def printed_date(page: Node, feed: str) -> date:
     notes = {
-        "open_interest": [p.text for p in page.at("div[1]/div/form/div/div[3]/p", "divContainerIframeBmf")],
+        "open_interest": [
+            p.text for p in page.at("div[1]/div/form/div/div[3]/p", "divContainerIframeBmf")
+        ],
         "fiscal_forecasts": filled(page.classed("ul", "projecoes-ul-linha")),
         "fuel_report": [heading.text for heading in page.at(f"{CARD}/div/h5", "page")],
     }
@@ -71,7 +91,9 @@ def positions(page: Node, layout: int) -> list[tuple]:
     table = dollar_table(page)
     require([cell.text for cell in table.rows("head")[0][1:3]] == ["Compra", "Venda"])
     rows = [table.rows("body")[number - 1] for number in LAYOUTS[layout]]
-    labels = [cells[0] for cells in rows[:-4]] + [cells[0].children("strong")[0] for cells in rows[-4:]]
+    labels = [cells[0] for cells in rows[:-4]] + [
+        cells[0].children("strong")[0] for cells in rows[-4:]
+    ]
     figures = [counts(cells) for cells in rows]
     require(all(None not in pair for pair in figures))
     named = zip([*(label.text for label in labels), "Total"], [*figures, map(sum, zip(*figures))])
@@ -80,7 +102,10 @@ def positions(page: Node, layout: int) -> list[tuple]:
 
 
 def target_tokens(page: Node) -> list[list[str]]:
-    rows = ([t for cell in row.children() for t in cell.text.splitlines()] for row in page.at(TARGET_ROWS))
+    rows = (
+        [t for cell in row.children() for t in cell.text.splitlines()]
+        for row in page.at(TARGET_ROWS)
+    )
     return [[tokens[0].replace("*", ""), *tokens[1:]] for tokens in rows if tokens]
 
 
@@ -144,7 +169,10 @@ class Expected:
 
     def _archive(self, feed: str, find: Callable[[Node, str], Iterable]) -> Iterator[tuple]:
         served = {
-            (row["url"], row["fetched_at"].date()): (len(row["body"]), sha256(row["body"]).hexdigest())
+            (row["url"], row["fetched_at"].date()): (
+                len(row["body"]),
+                sha256(row["body"]).hexdigest(),
+            )
             for row in self._downloads
             if row["status"] == 200 and row["body"] is not None
         }
@@ -163,7 +191,9 @@ class Expected:
                 return [(1, *row) for row in positions(page, 1)]
             return [(2, *row) for row in positions(page, 2)]
 
-        newest = {c["url"]: (c["doc_id"], rows) for c, rows in self._accepted("open_interest", read)}
+        newest = {
+            c["url"]: (c["doc_id"], rows) for c, rows in self._accepted("open_interest", read)
+        }
         return [(url, doc_id, *row) for url, (doc_id, rows) in newest.items() for row in rows]
 
     def open_interest_all_markets(self):
@@ -190,7 +220,9 @@ class Expected:
                 nets[cells[0].child_text("strong")] += counts(cells)[0] - counts(cells)[1]
             return printed_date(page, "open_interest"), nets
 
-        releases = {(c["url"], day): nets for c, (day, nets) in self._accepted("open_interest", read)}
+        releases = {
+            (c["url"], day): nets for c, (day, nets) in self._accepted("open_interest", read)
+        }
         previous = {}
         for url, day in sorted(releases):
             for name, net in releases[url, day].items():
@@ -250,7 +282,8 @@ class Expected:
             with suppress(*UNREADABLE):
                 require(re.fullmatch("[0-9]{4}", tokens[0]))
                 aim, width, outcome = (number(tokens[i]) for i in places[len(tokens)])
-                side = "above" if outcome > aim + width else "below" if outcome < aim - width else "within"
+                above, below = outcome > aim + width, outcome < aim - width
+                side = "above" if above else "below" if below else "within"
                 years[url, int(tokens[0])] = doc_id, float(aim), float(width), float(outcome), side
         return [(*key, *row) for key, row in years.items()]
 
@@ -265,14 +298,18 @@ class Expected:
 
     def _first_forecasts(self, captured: list[tuple]) -> list[tuple]:
         first = {}
-        for _, *key, value in sorted(tuple(row.values()) for row in self._table("forecast_history")):
+        for _, *key, value in sorted(
+            tuple(row.values()) for row in self._table("forecast_history")
+        ):
             first.setdefault(tuple(key), (value, None))
         for doc_id, url, day, _, topic, year, value in captured:
             first.setdefault((url, day, topic, year), (value, doc_id))
         return [(*key, *row) for key, row in first.items()]
 
     def forecast_append_once(self):
-        return [row for row in self._first_forecasts(self.fiscal_forecasts()) if row[-1] is not None]
+        return [
+            row for row in self._first_forecasts(self.fiscal_forecasts()) if row[-1] is not None
+        ]
 
     def stream_forecast_history(self):
         return self._first_forecasts(sorted(self.fiscal_forecasts()))
@@ -303,7 +340,9 @@ class Expected:
 
         def find(page, url):
             anchor = list(filter(version, page.descendants("a")))[0]
-            yield version(anchor)[0], target(url, anchor), last_piece(target(url, anchor)).split("?")[0]
+            yield version(anchor)[0], target(url, anchor), last_piece(
+                target(url, anchor)
+            ).split("?")[0]
 
         return self._archive("proxy_rate", find)
 
@@ -329,12 +368,32 @@ class Expected:
 
         return self._archive("fuel_report", find)
 
+    def run_all_feeds(self):
+        loaded = {
+            job: [row[0] for row in getattr(self, job)()] for job in FEEDS if hasattr(self, job)
+        }
+        loaded["fiscal_forecast_history"] = loaded["fiscal_forecasts"]
+        loaded["pmi_series"] = [row[0] for row in sql_result("pmi_series", self._data_dir)[1]]
+        levels = sql_result("reservoir_levels", self._data_dir)[1]
+        loaded["reservoir_levels"] = [row[1] for row in levels if row[0] == "capture"]
+        for job, feed in FEEDS.items():
+            n_rows, days = Counter(loaded[job]), defaultdict(list)
+            for row in self._captures:
+                if row["feed"] == feed:
+                    size = n_rows[row["doc_id"]] if row["status"] == 200 else None
+                    days[row["fetched_at"].date()].append(size)
+            for day, sizes in days.items():
+                full = list(filter(None, sizes))
+                yield job, day, sizes.count(None), sizes.count(0), len(full), sum(full)
+
     def release_calendar(self):
         seen = defaultdict(list)
         for feed in ("open_interest", "fiscal_forecasts", "fuel_report"):
             for capture, (page,) in self._accepted(feed, lambda page, _: [page]):
                 with suppress(*UNREADABLE):
-                    seen[feed, capture["url"], printed_date(page, feed)].append(capture["fetched_at"])
+                    seen[
+                        feed, capture["url"], printed_date(page, feed)
+                    ].append(capture["fetched_at"])
         for (feed, url, day), times in seen.items():
             gaps = [(day - key[2]).days for key in seen if key[:2] == (feed, url) and key[2] < day]
             lag = (times[0].date() - day).days
@@ -351,7 +410,9 @@ class Expected:
         )
         for (capture, page), selector in product(self._pages(), selectors):
             for pos, node in enumerate(page.classed(*selector.split("."))):
-                yield capture["doc_id"], selector, pos, node.plain.strip(), node.attributes.get("href")
+                yield capture[
+                    "doc_id"
+                ], selector, pos, node.plain.strip(), node.attributes.get("href")
 
     def elements_by_path(self):
         paths = ("/html/body/nav/ul/li[2]/a", "/html/body/div[1]", "/html/body/article/p")
@@ -413,7 +474,7 @@ class Expected:
 
     def read_history_csv(self):
         for file in self._table("csv_files"):
-            text = io.StringIO((file["content"] or "").removeprefix("﻿"), newline="")
+            text = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
             header, *records = list(filter(None, csv.reader(text, delimiter=file["sep"]))) or [[]]
             for (row_pos, record), col_pos in product(enumerate(records), range(1, len(header))):
                 texts = record[0], header[col_pos], "".join(record[col_pos : col_pos + 1])

@@ -40,7 +40,9 @@ class Node:
         return [n for n in self.descendants(tag) if matches(n.attributes.get("class", "").split())]
 
     def at(self, path: str, under: str | None = None) -> list["Node"]:
-        nodes = [n for n in self.descendants() if n.attributes.get("id") == under] if under else [self]
+        nodes = [
+            n for n in self.descendants() if n.attributes.get("id") == under
+        ] if under else [self]
         for tag, number in re.findall(r"([\w-]+)(?:\[(\d+)\])?", path):
             chosen = slice(int(number) - 1, int(number)) if number else slice(None)
             nodes = [child for node in nodes for child in node.children(tag)[chosen]]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from macrofeeds.session import build_session
-from tests.support import Inputs
+from tests.support import AS_ON_A_CLUSTER, Inputs, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,29 +23,9 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def settings(spark):
-    """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_on_a_cluster(settings):
-    """Keeps small data in many partitions and off the broadcast path, as large data would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_on_a_cluster(spark):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        yield
 
 
 @pytest.fixture

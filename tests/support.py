@@ -3,13 +3,16 @@
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +21,12 @@ from macrofeeds.catalog import sql_definitions
 from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.workspace import Workspace
 
+# Keeps small data in many partitions and off the broadcast path, as large data would be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_dir(name: str = "sf0.01") -> str:
     """A folder of sample tables."""
@@ -92,6 +101,26 @@ class Inputs:
         return texts
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def check_side_by_side(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
+    """Run `check(name)` for each selected test of a module; one small job cannot fill the cores."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -99,7 +128,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (one != one and other != other)
+        return math.isclose(
+            one, other, rel_tol=1e-9, abs_tol=1e-9
+        ) or (one != one and other != other)
     return one == other and isinstance(one, bool) == isinstance(other, bool)
 
 
@@ -112,15 +143,24 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
-    """`result` has the columns and rows of the job's SQL definition; gives their number."""
+def sql_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives for a job's SQL definition."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
         answer = database.execute(sql_definitions()[name])
-        assert result.columns == [column[0] for column in answer.description]
-        expected = answer.fetchall()
-    assert_rows(result, expected)
-    return len(expected)
+        return [column[0] for column in answer.description], answer.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """`result` has the columns and rows of the job's SQL definition."""
+    columns, rows = sql_result(name, data_dir)
+    assert result.columns == columns
+    assert_rows(result, rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as adapted if `rows` have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
