@@ -45,22 +45,16 @@ def table_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         Sequences(["url"], CAPTURE_ORDER)
         .with_previous(cells.select(*SCRAPE).distinct())
         .where(F.isnotnull("previous"))
-        .select(
-            *SCRAPE,
-            F.col("previous.fetched_at").alias("previous_at"),
-            F.col("previous.doc_id").alias("previous_doc_id"),
-            F.monotonically_increasing_id().alias("step"),
-        )
+        .select(*SCRAPE, "previous", F.monotonically_increasing_id().alias("step"))
+    )
+    # A scrape is the new side of one step and the old side of the next.
+    sides = steps.select("step", *SCRAPE, F.lit(False).alias("is_old")).union(
+        steps.select("step", "url", "previous.*", F.lit(True))
     )
-
-    def side(scrape: list[str], is_old: bool) -> DataFrame:
-        in_step = cells.toDF(*scrape, *POSITION, "text").join(steps, scrape)
-        return in_step.select("step", *POSITION, "text", F.lit(is_old).alias("is_old"))
-
     # Most cells have the same text on both sides of a step, and cancel out here.
     one_sided = (
-        side(list(SCRAPE), is_old=False)
-        .union(side(["url", "previous_at", "previous_doc_id"], is_old=True))
+        cells.distinct()
+        .join(sides, list(SCRAPE))
         .groupBy("step", *POSITION, "text")
         .agg(F.bool_or("is_old").alias("old"), F.bool_or(~F.col("is_old")).alias("new"))
         .where(F.col("old") != F.col("new"))
@@ -71,6 +65,7 @@ def table_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         one_sided.groupBy("step", *POSITION)
         .agg(change.alias("change"), *texts)
         .join(steps, "step")
+        .withColumn("previous_doc_id", F.col("previous.doc_id"))
         .select(*SCRAPE, "previous_doc_id", *POSITION, "change", "old_text", "new_text")
     )
 

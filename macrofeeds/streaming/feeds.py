@@ -40,7 +40,7 @@ def stream_reservoir_history(
         levels = rows_of(outcomes).select(*key, "level", "doc_id")
         history.append_new(first_per_key(levels, key, ["doc_id"]), key, rising="day")
 
-    collect_captures(space, job, parse_levels, store, files_per_batch)
+    collect_captures(space, job, "reservoirs", parse_levels, store, files_per_batch)
     return history.read()
 
 
@@ -62,7 +62,7 @@ def stream_forecast_history(
         first_listed = first_per_key(listed, FORECAST, ["doc_id", "pos"])
         history.append_new(first_listed, FORECAST, rising="release_date")
 
-    collect_captures(space, job, parse_forecasts, store, files_per_batch)
+    collect_captures(space, job, "fiscal_forecasts", parse_forecasts, store, files_per_batch)
     return history.read()
 
 
@@ -80,7 +80,7 @@ def stream_pmi_latest(
     def store(outcomes: DataFrame) -> None:
         readings.upsert(pmi.latest_readings(outcomes))
 
-    collect_captures(space, job, pmi.parse_readings, store, files_per_batch)
+    collect_captures(space, job, "pmi", pmi.parse_readings, store, files_per_batch)
     return readings.read()
 
 
@@ -112,7 +112,7 @@ def stream_open_interest_snapshot(
     def store(outcomes: DataFrame) -> None:
         snapshots.upsert(accepted(outcomes))
 
-    collect_captures(space, job, _parse_either_layout, store, files_per_batch)
+    collect_captures(space, job, "open_interest", _parse_either_layout, store, files_per_batch)
     return rows_of(snapshots.read()).drop("fetched_at")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import REJECTS, as_rejects
@@ -35,11 +36,12 @@ def quarantine(space: Workspace, job: str, rows: DataFrame, input_table: str) ->
 def collect_captures(
     space: Workspace,
     job: str,
+    feed: str,
     parse: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame], None],
     files_per_batch: int | None,
 ) -> None:
-    """Parse arriving captures as the batch jobs do, `store` the outcomes and keep the rejects."""
+    """Parse a feed's arriving captures as in batch, `store` the outcomes and keep the rejects."""
 
     def process(captures: DataFrame) -> None:
         outcomes = pinned(parse(captures))
@@ -50,4 +52,5 @@ def collect_captures(
         )
 
     arriving = stream_table(space.spark, space.data_dir, "captures", files_per_batch)
-    catch_up(space, job, arriving, process)
+    # Only a filter on the stream reaches the scan; one on the batch would come after it.
+    catch_up(space, job, arriving.where(F.col("feed") == feed), process)
