@@ -13,7 +13,6 @@ from macrofeeds.functions.dates import month_index
 from macrofeeds.plans.feeds.pmi import SERIES
 from macrofeeds.plans.histories.indices import NO_CHANGE, monthly_panel, monthly_values
 from macrofeeds.session import pinned
-from macrofeeds.sinks.exports import write_report
 from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
@@ -21,6 +20,7 @@ MONTHLY_SMOOTHING = 14_400
 MIN_TREND_MONTHS = 3
 MIN_FACTOR_MONTHS = 24
 INDICES = list(SERIES.values())
+WEIGHTS = ", ".join(["host string", *[f"{index} double" for index in INDICES]])
 
 
 def hodrick_prescott(values: np.ndarray, smoothing: float) -> np.ndarray:
@@ -103,7 +103,7 @@ def pmi_common_factor(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select("host", "panel.month", component("panel.indices").alias("fit"))
     )
     weights = [F.col("fit.weights")[place].alias(index) for place, index in enumerate(INDICES)]
-    write_report(fitted.select("host", *weights), space.path("pmi_common_factor/weights"))
+    space.table("pmi_common_factor/weights", WEIGHTS).replace(fitted.select("host", *weights))
     scored = fitted.select("host", "fit.explained", F.inline(F.arrays_zip("month", "fit.scores")))
     factor = (F.col("scores") + NO_CHANGE).alias("factor")
     return scored.select("host", "month", factor, "explained")

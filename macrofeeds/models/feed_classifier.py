@@ -48,7 +48,7 @@ def capture_feed_classifier(
         IndexToString(inputCol="prediction", outputCol="predicted_feed", labels=labels.labels),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(examples))
-    model.write().overwrite().save(space.path("capture_feed_classifier/model"))
+    space.save_model("capture_feed_classifier", model)
     return model.transform(documents.where(~is_example)).select("doc_id", "feed", "predicted_feed")
 
 

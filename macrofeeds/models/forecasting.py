@@ -29,7 +29,11 @@ EVER = Window.unboundedPreceding
 
 
 def _backtest(
-    examples: DataFrame, keys: Sequence[str], features: Mapping[str, Column], model_path: str
+    space: Workspace,
+    job: str,
+    examples: DataFrame,
+    keys: Sequence[str],
+    features: Mapping[str, Column],
 ) -> DataFrame:
     """Fit and save a model on the `examples` that are not `held_out`, and predict the others.
 
@@ -52,7 +56,7 @@ def _backtest(
         LinearRegression(labelCol="change", solver="normal", regParam=0.05),
     ]
     model = Pipeline(stages=stages).fit(training)
-    model.write().overwrite().save(model_path)
+    space.save_model(job, model)
     # The last digits of a distributed sum depend on its order; six decimals are repeatable.
     predicted = F.round(baseline + F.col("prediction"), 6)
     predicted = F.when(is_finite(predicted), predicted).otherwise(baseline).alias("predicted")
@@ -80,7 +84,7 @@ def pmi_next_reading(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "last_year": mean(-12, -1) - baseline,
         "long_run": mean(EVER, -1) - baseline,
     }
-    return _backtest(examples, ["url", "month"], features, space.path("pmi_next_reading/model"))
+    return _backtest(space, "pmi_next_reading", examples, ["url", "month"], features)
 
 
 def reservoir_level_forecast(
@@ -116,8 +120,8 @@ def reservoir_level_forecast(
         "same_season": mean(-380, -350) - mean(-380 + known, -350 + known),
         "opposite_season": mean(-197, -167) - mean(-197 + known, -167 + known),
     }
-    model_path = space.path("reservoir_level_forecast/model")
-    predictions = _backtest(examples, [*SERIES, "day", "age_days"], features, model_path)
+    keys = [*SERIES, "day", "age_days"]
+    predictions = _backtest(space, "reservoir_level_forecast", examples, keys, features)
     return predictions.where(F.col("age_days") >= WARM_UP_DAYS).drop("age_days")
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
 from macrofeeds.session import pinned
-from macrofeeds.sinks.exports import write_report
 from macrofeeds.workspace import Workspace
 
 CLUSTERS = 4
 MONTHS = 12
 SETTLED = 1e-9
+CENTRES = "cluster int, centre array<double>, n_members long"
 
 type Centres = list[list[float]]
 
@@ -88,8 +88,7 @@ def reservoir_season_clusters(
     space = Workspace(spark, data_dir, out_dir)
     profiles = pinned(yearly_profiles(space.read("reservoir_history")))
     members = _assigned(profiles, _settled(profiles, _starting_centres(profiles)))
-    centres = _clusters(members).drop("farthest")
-    write_report(centres, space.path("reservoir_season_clusters/centres"))
+    space.table("reservoir_season_clusters/centres", CENTRES).replace(_clusters(members))
     swing = F.array_max("profile") - F.array_min("profile")
     return members.select(*SERIES, swing.alias("swing"), "cluster", "distance")
 

@@ -6,7 +6,7 @@ summary per slice carries the result across the cuts, so the answer is the plain
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -114,9 +114,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     ascending = Sequences(keys, [value])
     tally = ascending.cut_by_size(rows.groupBy(*keys, value).agg(F.count("*").alias("n")))
     counted = sum_before(F.col("n"))
-    ranked = ascending.scan(
-        tally, below=counted, above=Fold(counted.value, F.sum, counted.merge, after=True)
-    )
+    ranked = ascending.scan(tally, below=counted, above=replace(counted, after=True))
     # A value is one of the middle two unless more than half of all rows lie on one side of it.
     middle = F.when(F.abs(F.col("below") - F.col("above")) <= F.col("n"), F.col(value))
     return ranked.groupBy(*keys).agg(

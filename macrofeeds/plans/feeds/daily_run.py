@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,11 @@ from macrofeeds.plans.feeds import (
     reservoirs,
 )
 from macrofeeds.plans.feeds.collector import Collector
+from macrofeeds.plans.files.fetching import download, poll_watchlist
 from macrofeeds.session import in_parallel, matching_paths, temporary_folder
-from macrofeeds.sinks.exports import write_report
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import read_table
+from macrofeeds.sources.transports import Network, Transport
 from macrofeeds.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -35,12 +37,7 @@ COLLECTORS = {
         pmi.PMI_SERIES,
         fiscal_forecasts.FISCAL_FORECASTS,
         fiscal_forecasts.FISCAL_FORECAST_HISTORY,
-        published_files.EMPLOYMENT,
-        published_files.HOUSEHOLD_DEBT,
-        published_files.PROXY_RATE,
-        published_files.TREASURY,
-        published_files.POLICY_MINUTES,
-        published_files.FUEL_REPORT,
+        *published_files.ARCHIVERS,
     )
 }
 POLLED_TABLES = ("captures", "downloads")
@@ -67,13 +64,36 @@ def run_all_feeds(
     is written before the errors are raised. Starting the same `run_id` again skips the finished
     jobs; by default, a run is the same as long as no capture or download file has landed.
     """
-    names = list(dict.fromkeys(jobs or COLLECTORS))
-    if unknown := set(names) - set(COLLECTORS):
-        raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
     recent = F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz") if since else F.lit(True)
     inputs = {name: read_table(spark, data_dir, name).where(recent) for name in POLLED_TABLES}
-    space = Workspace(spark, data_dir, out_dir, inputs)
     run_id = run_id or f"{since or 'all'}-{_input_version(spark, data_dir)}"
+    return _run(Workspace(spark, data_dir, out_dir, inputs), run_id, jobs)
+
+
+def run_live_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Collect today's publications from nothing but the watchlist, and return the run's ledger.
+
+    It polls the sources, fetches the files that their pages announce, and then runs all collection
+    jobs on these answers. Starting it again on the same day resumes it.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+    today, transport = datetime.now(UTC).date(), transport or Network()
+    fetched_today = F.to_date("fetched_at") >= today
+    space.inputs["captures"] = poll_watchlist(space, today, transport).where(fetched_today)
+    announced = published_files.announced_urls(space)
+    space.inputs["downloads"] = download(space, announced, today, transport).where(fetched_today)
+    return _run(space, f"live-{today}-{space.read('captures').count()}")
+
+
+def _run(space: Workspace, run_id: str, jobs: Sequence[str] | None = None) -> DataFrame:
+    names = list(dict.fromkeys(jobs or COLLECTORS))
+    if unknown := set(names) - set(COLLECTORS):
+        raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
     entries = {name: space.table(f"runs/{run_id}/{name}", LEDGER) for name in names}
     unfinished = {name: entry for name, entry in entries.items() if not entry.exists()}
     errors = _run_jobs(space, unfinished)
@@ -98,7 +118,9 @@ def _run_jobs(space: Workspace, entries: Mapping[str, Table]) -> list[Exception]
     is_split = matching_paths(spark, f"{space.data_dir}/captures.parquet/feed=*")
     with temporary_folder(spark) as folder:
         if len(entries) > MAX_JOBS_WITHOUT_SPLIT and not is_split:
-            space.inputs["captures"] = write_report(space.read("captures"), folder, ["feed"])
+            captures = space.read("captures")
+            captures.write.partitionBy("feed").parquet(folder)
+            space.inputs["captures"] = spark.read.schema(captures.schema).parquet(folder)
         runs = [partial(_finish, COLLECTORS[name], space, entry) for name, entry in entries.items()]
         return [error for error in in_parallel(spark, *runs) if error]
 
@@ -127,4 +149,4 @@ def _tally(job: str, outcomes: DataFrame) -> DataFrame:
     )
 
 
-JOBS = (run_all_feeds,)
+JOBS = (run_all_feeds, run_live_feeds)

@@ -109,7 +109,7 @@ def _publish_vintages(outcomes: DataFrame, space: Workspace, job: str) -> DataFr
 
 
 def _publish_history(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    return append_to_history(space, job, space.read("forecast_history"), rows_of(outcomes))
+    return append_to_history(space, job, space.read_history("forecast_history"), rows_of(outcomes))
 
 
 def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:

@@ -104,7 +104,7 @@ def pmi_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = space.table(
         f"{job}/readings", "url string, reading_day date, actual double, change string"
     )
-    history = space.read("pmi_history")
+    history = space.read_history("pmi_history")
     if table.exists():
         stored = table.read()
     else:

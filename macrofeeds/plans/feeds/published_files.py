@@ -5,7 +5,7 @@ A file is served by the newest successful download of its address on the day of
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from macrofeeds.operators.keyed import last_per_key, lookup
 from macrofeeds.operators.selectors import ByPath, ByTag, Elements
 from macrofeeds.plans.feeds.collector import Collector, judged, of_feed, once_each, rows_of
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
-from macrofeeds.sinks.exports import write_report
+from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import KeyedTable
 from macrofeeds.sources.tables import DOWNLOAD_ORDER
@@ -41,6 +41,10 @@ FUEL_HEADING = Elements(ByPath(f"{FUEL_CARD}/div/h5", "page"))
 FUEL_NAME = "{vintage}_abicom.png"
 
 REQUEST = ("file_url", "day")
+MANIFEST = (
+    "doc_id long, pos int, url string, day date, vintage string, file_url string, "
+    "file_name string, download_id long, fetched_at timestamp_ntz, n_bytes long, sha256 string"
+)
 ARCHIVE = (
     "url string, file_name string, file_url string, download_id long, fetched_at timestamp_ntz, "
     "n_bytes long, sha256 string, body binary"
@@ -166,12 +170,16 @@ def _attempts(space: Workspace) -> DataFrame:
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
     served = last_per_key(usable(_attempts(space)), REQUEST, DOWNLOAD_ORDER)
-    manifest = write_report(
-        lookup(_wanted(outcomes), served, REQUEST), space.path(f"{job}/manifest")
-    )
+    manifest = pinned(lookup(_wanted(outcomes), served, REQUEST))
+    listed = space.keyed_table(f"{job}/manifest", MANIFEST, ["doc_id", "pos"], DOWNLOAD_ORDER)
     archive = file_archive(space, job)
     newest = last_per_key(manifest.dropna(subset="download_id"), archive.keys, archive.order)
-    archive.append(with_bodies(archive.newer(newest), space.read("downloads"), archive.keys))
+    replacing = archive.newer(newest)
+    in_parallel(
+        space.spark,
+        lambda: listed.append(listed.newer(manifest)),
+        lambda: archive.append(with_bodies(replacing, space.read("downloads"), archive.keys)),
+    )
     return manifest.select("doc_id", "url", *details, "file_url", "file_name", "n_bytes", "sha256")
 
 
@@ -198,6 +206,13 @@ PROXY_RATE = _archiver("proxy_rate_archive", find_proxy_rate_files, "vintage")
 TREASURY = _archiver("treasury_archive", find_treasury_files, "pos")
 POLICY_MINUTES = _archiver("policy_minutes_archive", find_policy_minutes_files)
 FUEL_REPORT = _archiver("fuel_report_archive", find_fuel_report_files, "vintage")
+ARCHIVERS = (EMPLOYMENT, HOUSEHOLD_DEBT, PROXY_RATE, TREASURY, POLICY_MINUTES, FUEL_REPORT)
+
+
+def announced_urls(space: Workspace) -> DataFrame:
+    """The distinct `url` of each file that any of the archiving jobs wants."""
+    wanted = reduce(DataFrame.union, [_wanted(job.outcomes(space)) for job in ARCHIVERS])
+    return wanted.select(F.col("file_url").alias("url")).distinct()
 
 
 def employment_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def _publish_levels(outcomes: DataFrame, space: Workspace, job: str) -> DataFram
     levels = rows_of(outcomes).withColumns(
         {"day_text": F.date_format("day", "dd/MM/yyyy"), "level_text": percent_text(F.col("level"))}
     )
-    return append_to_history(space, job, space.read("reservoir_history"), levels)
+    return append_to_history(space, job, space.read_history("reservoir_history"), levels)
 
 
 RESERVOIR_LEVELS = Collector("reservoir_levels", parse_levels, _publish_levels)

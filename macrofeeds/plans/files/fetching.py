@@ -71,6 +71,37 @@ def fetch_with_retry(
     return results.select("url", "n_requests", "attempts", "status", "n_bytes", "sha256")
 
 
+def _record(answers: DataFrame, table: Table, row_id: str) -> DataFrame:
+    """Append the answers that `table` lacks, under ids above all stored ones, and return it."""
+    attempt = ["url", "fetched_at"]
+    next_id = table.read().agg(F.zeroifnull(F.max(row_id)) + 1).scalar()
+    unrecorded = table.lacking(answers.select(*attempt), attempt)
+    ids = pinned(unrecorded.withColumn(row_id, F.monotonically_increasing_id() + next_id))
+    table.append(answers.join(ids, attempt))
+    return table.read()
+
+
+def poll_watchlist(space: Workspace, day: date, transport: Transport) -> DataFrame:
+    """Poll the urls that are watched on `day`, unless that was done, and return all captures."""
+    is_due = F.lit(day).between(F.col("first_day"), F.coalesce("last_day", F.lit(day)))
+    watched = space.read("watchlist").where(is_due)
+    answers = fetch(watched, transport, space.table(f"live/polls/{day}", ANSWERS))
+    charset = F.regexp_extract("content_type", r'(?i)charset="?([\w-]+)', 1)
+    texts = decoded(answers.withColumns({"content": F.col("body"), "charset": charset}))
+    captures = texts.withColumn("body", F.col("text")).join(watched, "url", "left")
+    return _record(captures, space.table("live/captures", SCHEMAS["captures"]), "doc_id")
+
+
+def download(space: Workspace, urls: DataFrame, day: date, transport: Transport) -> DataFrame:
+    """Fetch the files that were not yet fetched on `day`, and return all downloads."""
+    answers = fetch(urls, transport, space.table(f"live/requests/{day}", ANSWERS))
+    # The transport has followed the redirects and checked the announced length.
+    downloads = answers.withColumns(
+        {"content_length": F.lit(None).cast("long"), "redirect_to": F.lit(None).cast("string")}
+    )
+    return _record(downloads, space.table("live/downloads", SCHEMAS["downloads"]), "download_id")
+
+
 def fetch_live_sites(
     spark: SparkSession,
     data_dir: str,
@@ -78,30 +109,12 @@ def fetch_live_sites(
     day: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Poll the watched urls that are due on `day` (today, UTC) and store each attempt as a capture.
+    """Poll the urls that are watched on `day` (today, UTC) and store each attempt as a capture.
 
-    Polling the same day again asks no source twice. New captures are numbered on from the stored
-    ones, and all of them are returned.
+    Polling the same day again asks no source twice. All captures stored so far are returned.
     """
-    space = Workspace(spark, data_dir, out_dir)
-    job = "fetch_live_sites"
-    today = date.fromisoformat(day) if day else datetime.now(UTC).date()
-    watched = space.read("watchlist").where(
-        F.lit(today).between(F.col("first_day"), F.coalesce("last_day", F.lit(today)))
-    )
-    answers = fetch(watched, transport or Network(), space.table(f"{job}/answers/{today}", ANSWERS))
-    captures = space.table(f"{job}/captures", SCHEMAS["captures"])
-    poll = ["url", "fetched_at"]
-    next_id = captures.read().agg(F.zeroifnull(F.max("doc_id")) + 1).first()[0]
-    numbered = pinned(
-        captures.lacking(answers.select(*poll), poll)
-        .join(watched.select("url", "feed"), "url", "left")
-        .withColumn("doc_id", F.monotonically_increasing_id() + next_id)
-    )
-    charset = F.regexp_extract("content_type", r'(?i)charset="?([\w-]+)', 1)
-    texts = decoded(answers.withColumns({"content": F.col("body"), "charset": charset}))
-    captures.append(texts.join(numbered, poll).withColumn("body", F.col("text")))
-    return captures.read()
+    watched_on = date.fromisoformat(day) if day else datetime.now(UTC).date()
+    return poll_watchlist(Workspace(spark, data_dir, out_dir), watched_on, transport or Network())
 
 
 JOBS = (fetch_with_retry, fetch_live_sites)

@@ -7,10 +7,13 @@ from macrofeeds.functions.dates import day_first_date
 from macrofeeds.functions.numbers import local_number, percent_hundredths
 from macrofeeds.operators.calendar import by_months
 from macrofeeds.plans.histories.indices import usable_readings
-from macrofeeds.sinks.exports import write_report
 from macrofeeds.workspace import Workspace
 
 SERIES = ("feed", "url", "series")
+MONTHLY_SERIES = (
+    "feed string, url string, series string, month date, value double, n_days int, "
+    "month_ago double, year_ago double"
+)
 
 
 def _observations(
@@ -71,7 +74,9 @@ def macro_monthly_series(
             for name, back in (("month_ago", 1), ("year_ago", 12))
         }
     )
-    return write_report(compared, space.path("macro_monthly_series/series"), split_by=["feed"])
+    table = space.table("macro_monthly_series/series", MONTHLY_SERIES, split_by=["feed"])
+    table.replace(compared)
+    return table.read()
 
 
 JOBS = (macro_monthly_series,)

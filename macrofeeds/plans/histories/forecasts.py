@@ -30,7 +30,8 @@ def as_stored(forecasts: DataFrame) -> DataFrame:
 def stored_history(space: Workspace) -> tuple[Table, DataFrame]:
     """The table that backfills and compactions maintain, and its rows: at first, the input's."""
     table = space.table("forecast_history", STORED)
-    return table, table.read() if table.exists() else as_stored(space.read("forecast_history"))
+    rows = table.read() if table.exists() else as_stored(space.read_history("forecast_history"))
+    return table, rows
 
 
 def forecast_history_compaction(

@@ -7,19 +7,19 @@ from macrofeeds.functions.text import is_blank, mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
 from macrofeeds.operators.json_documents import json_type, with_json
 from macrofeeds.plans.feeds.collector import once_each
-from macrofeeds.sinks.exports import write_report
-from macrofeeds.sources.tables import read_table
+from macrofeeds.sources.tables import SCHEMAS, read_table
 from macrofeeds.workspace import Workspace
 
 # The feeds that answer in JSON, and the path to their list of records.
 JSON_FEEDS = {"reservoirs": "", "pmi": ".attr"}
+VALIDATED = SCHEMAS["captures"] + ", verdict string, has_feed boolean, table string"
 
 
 def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split landed captures into usable ones, stored by feed, and rejects with their verdict.
 
     Both tables are folders of one write, so the bodies are read once and each capture lands in
-    exactly one of them.
+    exactly one of them. A rerun adds only new captures.
     """
     space = Workspace(spark, data_dir, out_dir)
     captures = space.read("captures")
@@ -43,9 +43,10 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
             "has_feed": F.isnotnull("feed"),
         }
     )
-    stored = write_report(marked, space.path("capture_quarantine/captures"), ["table", "feed"])
+    stored = space.table("capture_quarantine/captures", VALIDATED, split_by=["table", "feed"])
+    stored.append_new(marked, ["doc_id"])
     feed = F.when(F.col("has_feed"), F.coalesce("feed", F.lit("")))
-    return stored.select("doc_id", feed.alias("feed"), "url", "verdict")
+    return stored.read().select("doc_id", feed.alias("feed"), "url", "verdict")
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.session import in_parallel
-from macrofeeds.sinks.exports import write_report
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.csv_files import csv_values, read_csv_folder
 from macrofeeds.sources.saved_pages import decoded, read_page_folder
 from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
+PAGES = "file_id long, path string, encoding string, html string, n_chars int"
+
 
 def read_saved_pages(
     spark: SparkSession,
@@ -26,20 +27,19 @@ def read_saved_pages(
     space = Workspace(spark, data_dir, out_dir)
     job = "read_saved_pages"
     files = read_page_folder(spark, folder, charset) if folder else space.read("saved_pages")
-    pages = decoded(files.dropna(subset="content")).select(
-        "file_id", "path", "encoding", F.col("text").alias("html"), F.length("text").alias(
-            "n_chars"
-        )
+    pages = space.table(f"{job}/pages", PAGES)
+    texts = decoded(files.dropna(subset="content")).withColumns(
+        {"html": F.col("text"), "n_chars": F.length("text")}
     )
     unread = files.withColumns(
         {"url": F.col("path"), "reason": F.when(F.isnull("content"), "no_content")}
     )
-    written, _ = in_parallel(
+    in_parallel(
         spark,
-        lambda: write_report(pages, space.path(f"{job}/pages")),
+        lambda: pages.replace(texts),
         lambda: space.quarantine(job, as_rejects(unread, "saved_pages")),
     )
-    return written
+    return pages.read()
 
 
 def read_history_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

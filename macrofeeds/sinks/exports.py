@@ -1,4 +1,4 @@
-"""Outputs that are derived anew on each run: reports, and CSV files per source or release."""
+"""CSV files for people: one per source or release, at a fixed place, replaced by newer data."""
 
 from collections.abc import Sequence
 
@@ -18,12 +18,6 @@ CSV_DIALECT = {
 }
 
 
-def write_report(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the Parquet table at `path` and return it as read back."""
-    rows.write.partitionBy(*split_by).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def _file_per_source(
     rows: DataFrame, folders: Sequence[str], order: str, columns: Sequence[str | Column]
 ) -> DataFrameWriter:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REJECTS = "input string, id long, url string, reason string, status int, error string"
+REJECTS = "job string, input string, id long, url string, reason string, status int, error string"
 
 _IDS = {
     "captures": "doc_id",

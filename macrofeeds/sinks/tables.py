@@ -1,12 +1,14 @@
 """Tables that must survive a stop in the middle of a write: histories, archives, stream results.
 
 Each write goes to a new numbered folder, which counts only once Spark has left its `_SUCCESS`
-file there. Nothing is ever changed or deleted in place. A table has one writer at a time.
+file there. Nothing is ever changed or deleted. Appends of different rows may run side by side;
+any other write needs the table to itself.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ from pyspark.sql.types import StructType
 from macrofeeds.operators.keyed import last_per_key, within_range
 from macrofeeds.session import matching_paths
 from macrofeeds.sinks.exports import CSV_DIALECT
+from macrofeeds.sources.tables import empty_table
 
-_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
+# A CSV file with quoted line breaks cannot be split among readers, so each is kept small.
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "maxRecordsPerFile": "1000000"}}
 # With a null marker that no text equals, an empty field reads back as null and "" as empty text.
 _READ_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"}}
 
@@ -29,6 +33,7 @@ class Table:
     path: str
     schema: str
     format: str = "parquet"
+    split_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -73,11 +78,14 @@ class Table:
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            fields = StructType.fromDDL(self.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(**_READ_OPTIONS[self.format])
         paths = [f"{self.path}/{part}" for part in parts]
-        return self.spark.read.load(paths, self.format, self.schema, **_READ_OPTIONS[self.format])
+        if not self.split_by:
+            return reader.load(paths, self.format)
+        # Spark finds partition folders below only one root at a time.
+        rows = reduce(DataFrame.unionByName, [reader.load(path, self.format) for path in paths])
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         parts = self.parts()
@@ -86,6 +94,7 @@ class Table:
             rows.select(*StructType.fromDDL(self.schema).names)
             .write.options(**_WRITE_OPTIONS[self.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*self.split_by)
             .save(f"{self.path}/{number:09}-{kind}-{uuid.uuid4().hex}", self.format)
         )
 

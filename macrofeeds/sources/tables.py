@@ -1,6 +1,8 @@
 """The input tables and their declared schemas. Each is `<data_dir>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrofeeds.session import matching_paths
 
@@ -30,6 +32,12 @@ CAPTURE_ORDER = ("fetched_at", "doc_id")
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop any join or union with it."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, stored as one Parquet file or a folder of them, which may be partitioned."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

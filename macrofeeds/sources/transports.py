@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from http.client import HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -57,7 +58,7 @@ class Network:
     """Sends GET requests from the executors. Whatever goes wrong becomes a row with an `error`.
 
     A host is served by at most `lanes_per_host` tasks, each of which waits `pause_seconds` after
-    an answer of that host. Scripts are not run, so such pages must be captured by other means.
+    an answer of that host. Retries begin after the same pause. Scripts in pages are not run.
     """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "macrofeeds"})
@@ -68,6 +69,8 @@ class Network:
     open_url: Callable = urlopen
 
     def __call__(self, urls: DataFrame, attempt: int) -> DataFrame:
+        if attempt > 1:
+            time.sleep(self.pause_seconds)
         schema = to_arrow_schema(StructType.fromDDL(ANSWER))
 
         def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +104,7 @@ class Network:
         except Exception as error:
             return answer | {"error": f"{type(error).__name__}: {error}"}
 
-    def _open(self, url: str):
+    def _open(self, url: str) -> HTTPResponse | HTTPError:
         # Links come from foreign pages, and must not make an executor read its own files.
         if not url.lower().startswith(("http://", "https://")):
             raise ValueError("not a web address")

@@ -54,7 +54,7 @@ def stream_forecast_history(
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_forecast_history"
     history = space.table(f"{job}/history", FORECASTS)
-    earlier = first_per_key(space.read("forecast_history"), FORECAST, ["entry_id"])
+    earlier = first_per_key(space.read_history("forecast_history"), FORECAST, ["entry_id"])
     history.start_from(earlier.withColumn("doc_id", F.lit(None).cast("long")))
 
     def store(outcomes: DataFrame) -> None:

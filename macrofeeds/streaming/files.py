@@ -11,9 +11,10 @@ from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.operators.sequences import Sequences
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
+from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import DOWNLOAD_ORDER, stream_table
-from macrofeeds.streaming.runner import catch_up, quarantine
+from macrofeeds.streaming.runner import catch_up
 from macrofeeds.workspace import Workspace
 
 CONTENTS = "sha256 string, n_bytes long, body binary"
@@ -49,7 +50,7 @@ def stream_file_archive(
         in_parallel(
             batch.sparkSession,
             lambda: contents.append(with_bodies(unseen, batch, ["sha256"])),
-            lambda: quarantine(space, job, digests, "downloads"),
+            lambda: space.quarantine(job, as_rejects(digests, "downloads")),
         )
         # Last, so that no stored download points to missing bytes.
         downloads.append_new(files, ["download_id"], rising="download_id")

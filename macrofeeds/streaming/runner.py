@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.session import in_parallel, pinned
-from macrofeeds.sinks.rejects import REJECTS, as_rejects
+from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.tables import stream_table
 from macrofeeds.workspace import Workspace
 
@@ -27,12 +27,6 @@ def catch_up(
         query.stop()
 
 
-def quarantine(space: Workspace, job: str, rows: DataFrame, input_table: str) -> None:
-    """Add those of `rows` that have a reason to the job's rejects, each once."""
-    rejects = space.table(f"{job}/rejects", REJECTS)
-    rejects.append_new(as_rejects(rows, input_table), ["id"], rising="id")
-
-
 def collect_captures(
     space: Workspace,
     job: str,
@@ -48,7 +42,7 @@ def collect_captures(
         in_parallel(
             captures.sparkSession,
             lambda: store(outcomes),
-            lambda: quarantine(space, job, outcomes, "captures"),
+            lambda: space.quarantine(job, as_rejects(outcomes, "captures")),
         )
 
     arriving = stream_table(space.spark, space.data_dir, "captures", files_per_batch)

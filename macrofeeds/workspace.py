@@ -2,14 +2,17 @@
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from macrofeeds.session import pinned, scratch_folder
-from macrofeeds.sinks.exports import write_report
+from macrofeeds.session import matching_paths, pinned, scratch_folder
+from macrofeeds.sinks.rejects import REJECTS
 from macrofeeds.sinks.tables import KeyedTable, Table
-from macrofeeds.sources.tables import read_table
+from macrofeeds.sources.tables import SCHEMAS, empty_table, read_table
 
 
 class Workspace:
@@ -40,6 +43,12 @@ class Workspace:
             return self.inputs[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def read_history(self, name: str) -> DataFrame:
+        """An input table of earlier runs' values; a missing one is empty."""
+        if name in self.inputs or matching_paths(self.spark, f"{self.data_dir}/{name}.parquet"):
+            return self.read(name)
+        return empty_table(self.spark, SCHEMAS[name])
+
     def once(self, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         """`step` applied to an input table and pinned, shared by all jobs of this run."""
         with self._locks.setdefault((step, name), threading.Lock()):
@@ -51,9 +60,11 @@ class Workspace:
         """The place of an output."""
         return f"{self.out_dir}/{name}"
 
-    def table(self, name: str, schema: str, file_format: str = "parquet") -> Table:
+    def table(
+        self, name: str, schema: str, file_format: str = "parquet", split_by: Sequence[str] = ()
+    ) -> Table:
         """An output table that grows or is replaced without ever being half written."""
-        return Table(self.spark, self.path(name), schema, file_format)
+        return Table(self.spark, self.path(name), schema, file_format, split_by)
 
     def keyed_table(
         self,
@@ -67,6 +78,19 @@ class Workspace:
         path = self.path(name)
         return KeyedTable(self.spark, path, schema, keys=keys, order=order, max_parts=max_parts)
 
-    def quarantine(self, job: str, *rejects: DataFrame) -> DataFrame:
-        """Replace the job's partition of the table `rejects`, and return it as read back."""
-        return write_report(reduce(DataFrame.unionByName, rejects), self.path(f"rejects/job={job}"))
+    def rejects(self) -> Table:
+        """The one table of all input rows that any job could not use."""
+        return self.table("rejects", REJECTS)
+
+    def quarantine(self, job: str, *rejects: DataFrame) -> None:
+        """Add a job's rejects to that table, unless they are there already."""
+        rows = reduce(DataFrame.unionByName, rejects).withColumn("job", F.lit(job))
+        self.rejects().append_new(rows, ["job", "input", "id", "url", "reason"])
+
+    def save_model(self, job: str, model: PipelineModel) -> None:
+        """Save a fitted model beside the job's earlier ones, under the time of saving."""
+        model.save(self.path(f"{job}/models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+
+    def latest_model(self, job: str) -> PipelineModel:
+        """The model that the job saved last."""
+        return PipelineModel.load(max(matching_paths(self.spark, self.path(f"{job}/models/*"))))

@@ -88,8 +88,9 @@ class Inputs:
         return job(self.spark, self.data_dir, **options)
 
     def reasons(self, job: str, input_table: str = "captures") -> dict[int, str]:
-        """Why a batch job rejected each row of an input."""
-        rejects = self.spark.read.parquet(str(self.out / "rejects")).collect()
+        """Why a job rejected each row of an input. No reject may be stored twice."""
+        rejects = self.space.rejects().read().collect()
+        assert len(set(rejects)) == len(rejects)
         return {row.id: row.reason for row in rejects if (row.job, row.input) == (job, input_table)}
 
     def files(self, folder: str) -> dict[str, str]:

@@ -103,7 +103,7 @@ def test_only_a_newer_successful_download_replaces_a_file(inputs):
     assert archived() == {"a": b"a1", "b": b"b2"}
     assert inputs.reasons("treasury_archive", "downloads") == {4: "bad_status", 7: "no_body"}
     assert inputs.reasons("treasury_archive", "manifest") == {1: "not_requested"}
-    assert inputs.spark.read.parquet(inputs.space.path("treasury_archive/manifest")).count() == 6
+    assert inputs.spark.read.parquet(inputs.space.path("treasury_archive/manifest/*")).count() == 6
     assert inputs.spark.read.parquet(inputs.space.path("treasury_archive/files/*")).count() == 3
 
 

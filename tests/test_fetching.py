@@ -10,13 +10,19 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import cloudpickle
 
+from macrofeeds.plans.feeds.daily_run import run_live_feeds
+from macrofeeds.plans.feeds.published_files import file_archive
 from macrofeeds.plans.files.fetching import fetch_live_sites, fetch_with_retry
+from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.sources.transports import Network
+from macrofeeds.workspace import Workspace
+from tests.sample_pages import minutes_page
 from tests.support import assert_rows, at, download
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SITE = "https://site.example"
+MINUTES = minutes_page("ata.pdf").encode()
 
 
 class FakeSite:
@@ -41,6 +47,8 @@ class FakeSite:
         body = f"olá {request.get_header('User-agent')}".encode("latin-1") * (
             99 if name == "huge" else 1
         )
+        if name == "minutes":
+            body = MINUTES
         headers = {
             "Content-Type": "text/html; charset=ISO-8859-1",
             "Content-Length": str(len(body) + (name == "cut")),
@@ -102,3 +110,19 @@ def test_a_restart_fetches_only_urls_that_are_not_stored(inputs, site):
     again = inputs.run(fetch_with_retry, transport=Network(open_url=site))
     assert_rows(again.drop("url", "sha256"), [*first, (1, 1, 200, len("olá macrofeeds"))])
     assert site.requests() == ["new"]
+
+
+def test_a_live_run_needs_nothing_but_a_watchlist(spark, site, tmp_path):
+    space = Workspace(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    feeds = {"minutes": "policy_minutes", "down": "reservoirs"}
+    watched = [(f"{SITE}/{name}", feed, date(2024, 1, 1), None) for name, feed in feeds.items()]
+    watchlist = spark.createDataFrame(watched, SCHEMAS["watchlist"])
+    watchlist.write.parquet(f"{space.data_dir}/watchlist.parquet")
+    network = Network(pause_seconds=0, open_url=site)
+    expected = [("policy_minutes_archive", 0, 0, 1, 1), ("reservoir_levels", 2, 0, 0, 0)]
+    for _ in range(2):
+        ledger = run_live_feeds(spark, space.data_dir, space.out_dir, network)
+        assert_rows(ledger.drop("day"), expected)
+        assert site.requests() == ["ata.pdf", "down", "down", "minutes"]
+    archived = file_archive(space, "policy_minutes_archive").read().select("file_name", "body")
+    assert_rows(archived, [("ata.pdf", "olá macrofeeds".encode("latin-1"))])

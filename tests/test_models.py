@@ -6,7 +6,6 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from macrofeeds.models.decomposition import hodrick_prescott, pmi_common_factor, pmi_trend
@@ -18,6 +17,7 @@ from macrofeeds.operators.markup import parse
 from macrofeeds.operators.selectors import ByPath, Elements
 from macrofeeds.plans.histories.levels import approx_level_percentiles
 from macrofeeds.plans.monitoring.volume import approx_distinct_versions
+from macrofeeds.workspace import Workspace
 from tests.sample_pages import anchors, minutes_page
 from tests.support import assert_rows, capture, sample_dir, sql_result
 
@@ -89,7 +89,7 @@ def test_the_common_factor_equals_a_singular_value_decomposition(inputs):
         ("good", month(n), float(50 + s), share) for n, s in enumerate(standardized @ weights)
     ]
     assert_rows(inputs.run(pmi_common_factor), expected)
-    stored = inputs.spark.read.parquet(inputs.space.path("pmi_common_factor/weights"))
+    stored = inputs.spark.read.parquet(inputs.space.path("pmi_common_factor/weights/*"))
     assert_rows(stored, [("good", *weights.tolist())])
 
 
@@ -102,7 +102,7 @@ def test_forecasts_beat_the_last_known_value(spark, tmp_path, job, power, limit)
         np.linalg.norm(rows[c] - rows.actual, power) for c in ("predicted", "baseline")
     )
     assert len(rows) >= 300 and error <= limit * baseline_error
-    assert PipelineModel.load(f"{tmp_path}/{job.__name__}/model").stages
+    assert Workspace(spark, sample_dir(), str(tmp_path)).latest_model(job.__name__).stages
 
 
 def test_a_held_out_month_bears_only_on_later_predictions(inputs):
@@ -144,7 +144,7 @@ def test_the_saved_classifier_recognizes_held_out_captures(spark, tmp_path):
     assert rows.predicted_feed.notna().all() and 100 <= len(tagged) < len(rows)
     assert (tagged.doc_id % 5 == 0).all() and (tagged.feed == tagged.predicted_feed).mean() >= 0.9
     bodies = spark.read.parquet(f"{sample_dir()}/captures.parquet").select("doc_id", "body")
-    model = PipelineModel.load(f"{tmp_path}/capture_feed_classifier/model")
+    model = Workspace(spark, sample_dir(), str(tmp_path)).latest_model("capture_feed_classifier")
     again = model.transform(with_terms(bodies.where(F.col("doc_id").isin(rows.doc_id.tolist()))))
     assert_rows(
         again.select("doc_id", "predicted_feed").distinct(), predicted.drop("feed").collect()
@@ -180,7 +180,9 @@ def test_every_profile_is_nearest_to_its_own_centre(spark, tmp_path):
     np.testing.assert_array_equal(distances.argmin(axis=1), clusters)
     np.testing.assert_allclose([row.distance for row in rows], distances.min(axis=1), atol=1e-9)
     np.testing.assert_allclose([row.swing for row in rows], np.ptp(profiles, axis=1))
-    stored = spark.read.parquet(f"{tmp_path}/reservoir_season_clusters/centres").orderBy("cluster")
+    stored = spark.read.parquet(
+        f"{tmp_path}/reservoir_season_clusters/centres/*"
+    ).orderBy("cluster")
     np.testing.assert_allclose([row.centre for row in stored.collect()], centres, atol=1e-9)
 
 

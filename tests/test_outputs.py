@@ -42,7 +42,9 @@ def test_a_snapshot_is_replaced_whole_and_only_by_a_newer_scrape(spark, inputs,
 def test_each_capture_lands_in_one_of_two_tables(spark, inputs):
     rows = [capture(1, "pmi", "{}"), capture(2, "treasury", None, status=None, error="timeout")]
     inputs.add("captures", rows * 2).run(capture_quarantine)
-    folder = inputs.space.path("capture_quarantine/captures")
+    verdicts = inputs.add("captures", rows).run(capture_quarantine).select("doc_id", "verdict")
+    assert_rows(verdicts, [(1, "ok"), (2, "no_response")])
+    folder = inputs.space.path("capture_quarantine/captures/*")
     assert_rows(spark.read.parquet(f"{folder}/table=usable/feed=pmi").select("body"), [("{}",)])
     rejects = spark.read.parquet(f"{folder}/table=rejects").select("verdict", "status", "error")
     assert_rows(rejects, [("no_response", None, "timeout")])
@@ -53,7 +55,7 @@ def test_monthly_series_are_split_by_feed(inputs):
     inputs.add(
         "reservoir_history", [(1, "u", "02/01/2024", "sul", "1.00%")]
     ).run(macro_monthly_series)
-    folders = {path.name for path in (inputs.out / "macro_monthly_series/series").glob("feed=*")}
+    folders = {path.name for path in (inputs.out / "macro_monthly_series/series").glob("*/feed=*")}
     assert folders == {"feed=pmi", "feed=reservoirs"}
 
 

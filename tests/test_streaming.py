@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from macrofeeds.catalog import jobs, sql_definitions
-from macrofeeds.sinks.rejects import REJECTS
 from macrofeeds.sinks.tables import Table
 from tests.brute_force.documents import Expected
 from tests.odd_rows import odd_tables
@@ -90,10 +89,8 @@ def checks(spark, request, tmp_path_factory, stops):
             assert_matches_sql(result, name, inputs.data_dir)
         else:
             assert_rows(result, getattr(Expected(inputs.data_dir), name)())
-        rejected = [
-            row.id for row in inputs.space.table(f"{name}/rejects", REJECTS).read().collect()
-        ]
-        assert len(rejected) == len(set(rejected)) and bool(rejected) != (name in WITHOUT_REJECTS)
+        reasons = inputs.reasons(name) | inputs.reasons(name, "downloads")
+        assert ("bad_status" in reasons.values()) != (name in WITHOUT_REJECTS)
 
         written = sorted(inputs.out.rglob("part-*"))
         inputs.run(job)
