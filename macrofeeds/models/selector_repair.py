@@ -1,8 +1,9 @@
 """Finding an element again after its publisher has rearranged the page.
 
 The pages of a source in which a selector works show what the wanted element looks like: its
-classes, its ancestors, and the shape of its text and link. In a page where the selector fails, the
-elements with most of these traits are proposed, unless good pages hold something else there.
+classes, its ancestors, and the shape of its text and link. In a page where it finds nothing, the
+element with most of these traits is proposed, by its path or class as the old selector did it,
+unless that path or class means something else in the good pages.
 """
 
 from dataclasses import dataclass
@@ -30,13 +31,12 @@ PAGE = (*SOURCE, "selector", "doc_id", "fetched_at")
 
 @dataclass(frozen=True)
 class Target:
-    """What a feed's job looks for: one or `many` elements whose text or link shows `form`."""
+    """What a feed's job looks for: an element whose text or link shows `form`."""
 
     feed: str
     name: str
     place: ByTag | ByPath
     form: str
-    many: bool = False
 
     def as_column(self) -> Column:
         fields = {
@@ -45,7 +45,7 @@ class Target:
             "selector": str(self.place),
             "tag": self.place.tag,
             "form": self.form,
-            "many": self.many,
+            "by_class": isinstance(self.place, ByTag),
         }
         return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
@@ -57,21 +57,28 @@ TARGETS = (
     Target("inflation_targets", "table", inflation_targets.TABLE, "(?m)^[0-9]{4}"),
     Target("fiscal_forecasts", "date", fiscal_forecasts.RELEASE_NOTE.where, PADDED_DATE),
     Target("employment", "date", files.EMPLOYMENT_HEADING.where, "|".join(MONTHS)),
-    Target("household_debt", "link", files.HOUSEHOLD_DEBT_LINK.where, _FILE, many=True),
-    Target("treasury", "link", files.TREASURY_LINKS.where, _FILE, many=True),
+    Target("household_debt", "link", files.HOUSEHOLD_DEBT_LINK.where, _FILE),
+    Target("treasury", "link", files.TREASURY_LINKS.where, _FILE),
     Target("policy_minutes", "link", files.MINUTES_LINK.where, _FILE),
     Target("fuel_report", "link", files.FUEL_IMAGE.where, _FILE),
     Target("fuel_report", "date", files.FUEL_HEADING.where, PADDED_DATE),
 )
 
 
-def _traits(element: Column) -> Column:
+def _address(element: Column, by_class: Column) -> Column:
+    """A selector for the element: 'tag.classes' if that is wanted and it has any, else its path."""
+    by_name = F.concat_ws(".", element.tag, element.classes)
+    return F.when(by_class & (element.classes != ""), by_name).otherwise(element.path)
+
+
+def _traits(element: Column, address: Column) -> Column:
     """What stays the same about an element from release to release; digits don't."""
     title = F.substring_index(element.text, "\n", 1)
     kinds = {
+        "address": F.array(address),
         "path": F.array(element.path),
         "within": F.regexp_extract_all(element.path, F.lit(r"/([^/\[]+)")),
-        "class": F.regexp_extract_all(element.classes, F.lit(r"\S+"), 0),
+        "class": words(element.classes),
         "word": words(F.regexp_replace(title, "[0-9]+", "9")),
         "link": words(F.regexp_replace(last_piece(element.link), "[0-9]+", "9")),
     }
@@ -82,48 +89,49 @@ def _traits(element: Column) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*map(named, kinds)))))
 
 
-def _candidates(captures: DataFrame) -> DataFrame:
-    """The elements that have a target's tag and form, and whether its selector finds them."""
-    pages = extract(
-        captures.where(succeeded() & F.col("feed").isin([t.feed for t in TARGETS])).select(
-            "doc_id", "feed", "url", "fetched_at", "body"
-        ),
-        "body",
-        elements=Lookalikes(tuple(target.place for target in TARGETS)),
-    )
+def _content(element: Column) -> Column:
+    return F.coalesce(element.link, element.text)
 
-    def search(target: Column) -> Column:
-        def is_match(element: Column) -> Column:
-            return F.array_contains(element.matches, target.selector)
 
-        def content(element: Column) -> Column:
-            return F.coalesce(element.link, element.text)
+def _search(target: Column) -> Column:
+    """Whether the target's selector is `lost` in a page, and the elements of its tag and form."""
 
-        def fits(element: Column) -> Column:
-            return (element.tag == target.tag) & F.rlike(content(element), target.form)
+    def fits(element: Column) -> Column:
+        return (element.tag == target.tag) & F.rlike(_content(element), target.form)
+
+    return (
+        target.dropFields("feed", "tag", "form")
+        .withField("lost", ~F.array_contains(F.flatten("elements.matches"), target.selector))
+        .withField("fitting", F.filter("elements", fits))
+    )
 
-        candidates = F.transform(
-            F.filter("elements", fits),
-            lambda element: F.struct(
-                element.path.alias("path"),
-                is_match(element).alias("wanted"),
-                _traits(element).alias("traits"),
-                F.substring_index(content(element), "\n", 1).alias("example"),
-            ),
-        )
-        return (
-            target.dropFields("feed", "tag", "form")
-            .withField("lost", ~F.exists("elements", is_match))
-            .withField("candidates", candidates)
-        )
 
+def _candidates(captures: DataFrame) -> DataFrame:
+    """The fitting elements of pages in which a selector is lost, or finds one that is `wanted`."""
+    watched = succeeded() & F.col("feed").isin([target.feed for target in TARGETS])
+    pages = extract(
+        captures.where(watched).select("doc_id", "feed", "url", "fetched_at", "body"),
+        "body",
+        elements=Lookalikes(tuple(target.place for target in TARGETS)),
+    )
     targets = F.array(*[target.as_column() for target in TARGETS])
-    searches = F.transform(F.filter(targets, lambda target: target.feed == F.col("feed")), search)
+    searches = F.transform(F.filter(targets, lambda target: target.feed == F.col("feed")), _search)
+    element, selector = F.col("element"), F.col("selector")
     return (
         once_each(pages.withColumn("searches", searches).drop("elements"))
         .select("*", F.inline("searches"))
-        .where(F.col("lost") | F.array_contains("candidates.wanted", True))
-        .select(*PAGE, "many", "lost", F.inline("candidates"))
+        .where(F.col("lost") | F.array_contains(F.flatten("fitting.matches"), selector))
+        .withColumn("element", F.explode("fitting"))
+        .withColumn("proposal", _address(element, F.col("by_class")))
+        .select(
+            *PAGE,
+            "lost",
+            "element.path",
+            "proposal",
+            F.array_contains(element.matches, selector).alias("wanted"),
+            _traits(element, F.col("proposal")).alias("traits"),
+            F.substring_index(_content(element), "\n", 1).alias("example"),
+        )
     )
 
 
@@ -142,10 +150,10 @@ def _likeness(candidates: DataFrame) -> DataFrame:
     )
     share = F.col("weight") / F.col("typical")
     shares = lookup(weights, typical, SOURCE).withColumn("share", share)
-    holds_something_else = F.col("trait").startswith("path:") & F.col("n_wanted").eqNullSafe(0)
+    holds_something_else = F.col("trait").startswith("address:") & F.col("n_wanted").eqNullSafe(0)
     return (
         lookup(traits.where("lost"), shares, [*SOURCE, "trait"], "inner")
-        .groupBy(*PAGE, "many", "path", "example")
+        .groupBy(*PAGE, "path", "proposal", "example")
         .agg(
             F.round(F.least(F.sum("share"), F.lit(1.0)), 3).alias("likeness"),
             F.bool_or(holds_something_else).alias("taken"),
@@ -154,39 +162,17 @@ def _likeness(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _common_path(paths: Column) -> Column:
-    """One path for several of the same tags, without the positions in which they differ."""
-
-    def shared_step(one: Column, other: Column) -> Column:
-        return F.when(one == other, one).otherwise(F.substring_index(one, "[", 1))
-
-    steps = F.transform(paths, lambda path: F.split(path, "/"))
-    shared = F.aggregate(steps, steps[0], lambda one, other: F.zip_with(one, other, shared_step))
-    return F.array_join(shared, "/")
-
-
 def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a path for each table, date or link that a source's fixed selector no longer finds.
+    """Propose a new selector for each table, date or link that a source's old one no longer finds.
 
-    One row per source, target and `proposed_path`, with the number and period of the pages that it
+    One row per source, target and `proposal`, with the number and period of the pages that it
     would repair, its `likeness` to the known element from 0 to 1, and an example to check it by.
     """
     candidates = pinned(_candidates(read_table(spark, data_dir, "captures")))
-    tags_only = F.regexp_replace("path", r"\[[0-9]+\]", "")
-    kin = F.when(F.col("many"), tags_only).otherwise(F.col("path"))
-    options = (
-        _likeness(candidates)
-        .where(F.col("likeness") >= MIN_LIKENESS)
-        .groupBy(*PAGE, kin.alias("kin"))
-        .agg(
-            F.max("likeness").alias("likeness"),
-            _common_path(F.collect_list("path")).alias("proposed_path"),
-            F.min_by("example", "path").alias("example"),
-        )
-    )
+    likely = _likeness(candidates).where(F.col("likeness") >= MIN_LIKENESS)
     return (
-        last_per_key(options, PAGE, ["likeness", "kin"])
-        .groupBy(*SOURCE, "selector", "proposed_path")
+        last_per_key(likely, PAGE, ["likeness", "path"])
+        .groupBy(*SOURCE, "selector", "proposal")
         .agg(
             F.count("*").alias("n_pages"),
             F.min("fetched_at").alias("first_seen"),

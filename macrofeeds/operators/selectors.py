@@ -136,9 +136,16 @@ class Lookalikes:
                 matches[element].append(str(place))
         tags = {place.tag for place in self.places}
         return [
-            (e.tag, path, e.get("class"), rendered_text(e), e.get("href", e.get("src")), matches[e])
-            for e, path in paths.items()
-            if e.tag in tags
+            (
+                element.tag,
+                path,
+                " ".join(element.get("class", "").split()),
+                rendered_text(element),
+                element.get("href", element.get("src")),
+                matches[element],
+            )
+            for element, path in paths.items()
+            if element.tag in tags
         ]
 
 

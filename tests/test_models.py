@@ -242,12 +242,23 @@ def test_moved_and_reclassed_links_are_found_again(inputs):
     inputs.add(
         "captures", [*rows, *rows, capture(9, "policy_minutes", moved, url="https://new.example")]
     )
-    proposals = inputs.run(selector_repair).collect()
-    assert sorted((row.example_doc_id, row.n_pages) for row in proposals) == [(2, 1), (5, 1)]
-    found = [
-        Elements(ByPath(row.proposed_path)).read(parse(pages[row.example_doc_id][1]))
-        for row in proposals
-    ]
-    assert sorted(
-        link for matches in found for _, link in matches
-    ) == ["/ata_9.pdf", "/base_8.xlsx", "/base_9.xlsx"]
+    proposals = inputs.run(selector_repair).orderBy("example_doc_id").collect()
+    assert [(row.example_doc_id, row.n_pages) for row in proposals] == [(2, 1), (5, 1)]
+    assert Elements(ByPath(proposals[0].proposal)).read(parse(moved)) == [("Baixar", "/ata_9.pdf")]
+    assert proposals[1].proposal == "a.botao"
+
+
+def test_the_sample_redesigns_are_repaired_and_lookalikes_are_not_proposed(spark):
+    proposals = selector_repair(spark, sample_dir("sf0.1")).collect()
+    assert {(row.feed, row.proposal.replace("[1]", "")) for row in proposals} == {
+        ("employment", "h2.outstanding-titles"),
+        ("household_debt", "a.Download"),
+        (
+            "inflation_targets",
+            "/html/body/app-root/app-root/div/div/main/dynamic-comp/div/div[6]/div/div/table",
+        ),
+        (
+            "policy_minutes",
+            "/html/body/app-root/div/div/div/div/div/div/div[2]/download/div/div/div/a",
+        ),
+    }
