@@ -13,6 +13,7 @@ from macrofeeds.operators.keyed import spread
 from macrofeeds.operators.markup import parse
 from macrofeeds.operators.selectors import Selector
 
+REGROUP_SETTING = "spark.macrofeeds.regroupPages"
 _PAGES_IN_MEMORY = 128
 _SECTIONS = ("head", "body", "foot")
 
@@ -42,7 +43,19 @@ def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
             yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *selectors])
 
     schema = StructType([*pages.drop(html).schema, *found])
-    return spread(pages, html).mapInArrow(select_all, schema)
+    return _arranged(pages, html).mapInArrow(select_all, schema)
+
+
+def _arranged(pages: DataFrame, html: str) -> DataFrame:
+    """The pages where they lie or, if the session asks for it, with equal ones side by side.
+
+    Shuffling a page costs far less than parsing it, so regrouping pays in a backfill whose daily
+    repeats lie in different files. A rebalance splits up a page that occurs everywhere.
+    """
+    if pages.sparkSession.conf.get(REGROUP_SETTING, "false").lower() != "true":
+        return spread(pages, html)
+    regrouped = pages.withColumn("_content", F.xxhash64(html)).hint("rebalance", "_content")
+    return regrouped.sortWithinPartitions("_content").drop("_content")
 
 
 def table_rows(pages: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -43,7 +43,8 @@ def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
     For ids and days, which rise from file to file, a Parquet scan then skips most of the table.
     """
-    low, high = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    # The bounds are fetched, because as subqueries they would not be pushed into the scan.
+    low, high = rows.agg(F.min(column), F.max(column)).first()
     return table.where(F.col(column).between(low, high))
 
 

@@ -64,7 +64,10 @@ _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)", re.ASCII)
 
 
 def parse(page: str) -> Element:
-    """The page's document node, whose only child is `html`."""
+    """The page's document node, whose only child is `html`.
+
+    Tags that need no repair are handled here in the loop, where most of a job's time goes.
+    """
     tree = _Tree()
     open_elements, interrupted = tree.open, tree.interrupted
     for raw_tag, raw_rest, content, slash, tag, rest, text in _TOKEN.findall(_normalized(page)):
@@ -165,7 +168,8 @@ class _Tree:
     def text(self, text: str) -> None:
         parent = self.open[-1]
         index = len(parent)
-        if text.strip(" \t\n\f") if parent.tag in _TABLE_FRAME else self.interrupted:
+        is_table_indentation = parent.tag in _TABLE_FRAME and not text.strip(" \t\n\f")
+        if not is_table_indentation:
             self._resume_formatting()
             parent, index = self._place()
         if index:

@@ -65,7 +65,9 @@ class Table:
 
     def lacking(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """Those of `rows` whose `keys` are not stored. A `rising` key narrows the search."""
-        stored = within_range(self.read(), rows, rising) if rising else self.read()
+        stored = self.read()
+        if rising and self.exists():
+            stored = within_range(stored, rows, rising)
         return rows.join(stored, list(keys), "left_anti")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:

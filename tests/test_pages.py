@@ -4,10 +4,11 @@ import csv
 import io
 from random import Random
 
+from macrofeeds.operators.html import REGROUP_SETTING
 from macrofeeds.plans.pages.extraction import elements_by_path, html_table_cells, html_table_grid
 from macrofeeds.plans.pages.saved_files import read_history_csv, read_saved_pages
 from tests.brute_force.documents import Expected
-from tests.support import assert_rows, capture, plan_of
+from tests.support import assert_rows, capture, plan_of, session_settings
 
 
 def test_cells_of_nested_and_empty_tables(inputs):
@@ -101,3 +102,12 @@ def test_folders_stand_in_for_the_tables(inputs, tmp_path):
         read_history_csv, folder=str(folder)
     ).select("row_key", "column_name", "value")
     assert {("01/01/2024", "sul", "1,5"), ("2000", "faixa", "a;b")} <= set(values.collect())
+
+
+def test_regrouping_equal_pages_changes_no_result(spark, inputs):
+    pages = [(n, None, f"<p>{n % 3}" if n else None) for n in range(40)]
+    inputs.add("pages", pages[:20]).add("pages", pages[20:])
+    with session_settings(spark, {REGROUP_SETTING: "true"}):
+        found = inputs.run(elements_by_path, paths=["/html/body/p"]).select("page_id", "text")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(found)
+    assert_rows(found, [(n, str(n % 3)) for n in range(1, 40)])

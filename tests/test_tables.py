@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrofeeds.session import shared_folder
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 SCHEMA = "text string, key long"
 TEXTS = [None, "", " x ", "a;b", 'q"q', '""', "a\r\nb", "\n", "\r", "\\", "#", "\ufeffx", "\0", "é"]
@@ -32,6 +32,14 @@ def test_appending_only_new_keys_can_be_repeated(spark, inputs):
     assert len(table.parts()) == 1 and table.read().count() == 8
 
 
+def test_a_rising_key_reaches_the_scan_of_the_stored_rows(spark, inputs):
+    table = inputs.space.table("t", "id long")
+    table.append(spark.range(100))
+    lacking = table.lacking(spark.range(98, 102), ["id"], rising="id")
+    assert "GreaterThanOrEqual(id,98)" in plan_of(lacking)
+    assert_rows(lacking, [(100,), (101,)])
+
+
 def test_an_unfinished_write_leaves_the_table_as_it_was(spark, inputs):
     table = inputs.space.table("t", "id long")
     table.replace(spark.range(5))
