@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofeeds.operators.cells import in_body
 from macrofeeds.operators.keyed import broadcast_if_small, first_per_key, last_per_key
 from macrofeeds.operators.sequences import Sequences
-from macrofeeds.plans.cells.cleaning import in_body
 from macrofeeds.session import pinned
 from macrofeeds.sources.tables import CAPTURE_ORDER, read_table
 from macrofeeds.workspace import Workspace

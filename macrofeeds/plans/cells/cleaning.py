@@ -1,185 +1,45 @@
-"""Repairing, typing and totalling scraped tables.
-
-Cells arrive as rows, so nothing bounds the size of a table. No step holds more than one of its
-rows, or one block of a column, in a task.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from macrofeeds.functions.arrays import padded
-from macrofeeds.functions.dates import LOOSE_DATE, first_date, named_month
-from macrofeeds.functions.numbers import local_integer, local_number
-from macrofeeds.functions.text import header_name, is_blank, last_revision, lines, trimmed, without
-from macrofeeds.operators.keyed import last_per_key, lookup
-from macrofeeds.operators.sequences import Sequences, sum_before
-from macrofeeds.session import pinned
-from macrofeeds.sources.tables import read_table
-
-TABLE = ("doc_id", "table_pos")
-ROW = (*TABLE, "row_pos")
-CELL = (*ROW, "col_pos")
-PATCHED_POSITION = ("url", "table_pos", "row_pos", "col_pos")
-DOWN_THE_TABLE = Sequences(TABLE, ["row_pos"])
-
+"""Cleaning all scraped tables, with the operators of `macrofeeds.operators.cells`."""
 
-def in_body() -> Column:
-    """Whether a cell is in its table's body."""
-    return F.col("section") == "body"
+from pyspark.sql import DataFrame, SparkSession
 
-
-def body_cells(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The position, `text` and further `columns` of each body cell, once."""
-    cells = read_table(spark, data_dir, "scraped_cells")
-    return cells.where(in_body()).select(*CELL, "text", *columns).distinct()
+from macrofeeds.operators import cells
+from macrofeeds.sources.tables import read_table
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's caption, size and raggedness, and whether a lookup by caption would pick it."""
-    cells = read_table(spark, data_dir, "scraped_cells")
-    blank = (in_body() & is_blank(F.col("text"))).alias("blank")
-    caption = F.min("caption").alias("caption")
-    rows = (
-        cells.select(*CELL, "section", "caption", blank)
-        .distinct()
-        .groupBy(*ROW)
-        .agg(caption, F.count_if(in_body()).alias("width"), F.count_if("blank").alias("blanks"))
-    )
-    widths = rows.groupBy(*TABLE, "width").agg(
-        caption, F.count_if(F.col("width") > 0).alias("rows"), F.sum("blanks").alias("blanks")
-    )
-    tables = pinned(
-        widths.groupBy(*TABLE).agg(
-            caption,
-            F.sum("rows").cast("int").alias("n_rows"),
-            F.max("width").cast("int").alias("max_width"),
-            (F.sum("rows") - F.max_by("rows", "width")).cast("int").alias("n_short_rows"),
-            F.sum("blanks").cast("int").alias("n_blank_cells"),
-        )
-    )
-    firsts = tables.groupBy("doc_id", "caption").agg(F.min("table_pos").alias("first_pos"))
-    return lookup(tables, firsts, ["doc_id", "caption"]).select(
-        *tables.columns, F.col("first_pos").eqNullSafe(F.col("table_pos")).alias("first_of_caption")
-    )
+    return cells.described_tables(read_table(spark, data_dir, "scraped_cells"))
 
 
 def padded_row_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty row as the list of its lines, padded to the width of the table's widest."""
-    texts = F.sort_array(F.collect_list(F.struct("col_pos", "text"))).text
-    rows = pinned(
-        body_cells(spark, data_dir)
-        .groupBy(*ROW)
-        .agg(lines(F.array_join(texts, "\n")).alias("tokens"))
-        .withColumn("n_tokens", F.array_size("tokens"))
-        .where(F.col("n_tokens") > 0)
-    )
-    widths = rows.groupBy(*TABLE).agg(F.max("n_tokens").alias("width"))
-    renumbered = DOWN_THE_TABLE.scan(DOWN_THE_TABLE.cut_by_position(rows), pos=sum_before(F.lit(1)))
-    return lookup(renumbered, widths, TABLE).select(
-        *TABLE,
-        F.col("pos").cast("int"),
-        "row_pos",
-        "n_tokens",
-        padded(F.col("tokens"), F.col("width")).alias("tokens"),
-    )
-
-
-def standing_patches(patches: DataFrame) -> DataFrame:
-    """Each position's latest correction, unless that is null and so withdraws the earlier ones."""
-    latest = last_per_key(patches, PATCHED_POSITION, ["entered_at", "patch_id"])
-    return latest.dropna(subset="new_text")
+    return cells.padded_rows(read_table(spark, data_dir, "scraped_cells"))
 
 
 def patched_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the standing hand corrections to their positions in every scrape of their source."""
-    patches = standing_patches(read_table(spark, data_dir, "cell_patches"))
-    return lookup(body_cells(spark, data_dir, "url"), patches, PATCHED_POSITION).select(
-        *CELL,
-        F.coalesce("new_text", "text").alias("text"),
-        F.isnotnull("new_text").alias("patched"),
-    )
+    patches = read_table(spark, data_dir, "cell_patches")
+    return cells.patched(read_table(spark, data_dir, "scraped_cells"), patches)
 
 
 def filled_down_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry group labels down the first column, and put a zero in the other blank cells."""
-    cells = body_cells(spark, data_dir)
-    blank, is_label = is_blank(F.col("text")), F.col("col_pos") == 0
-
-    def filled(rows: DataFrame, text: Column, fill: Column) -> DataFrame:
-        return rows.select(
-            *CELL,
-            F.when(blank, text).otherwise(F.col("text")).alias("text"),
-            F.when(blank, fill).otherwise("kept").alias("fill"),
-        )
-
-    labels = DOWN_THE_TABLE.scan(
-        DOWN_THE_TABLE.cut_by_position(cells.where(is_label)),
-        above=DOWN_THE_TABLE.previous("text", where=~blank),
-    )
-    carried = F.when(F.isnull("above"), "open").otherwise("carried")
-    return filled(labels, F.col("above.text"), carried).union(
-        filled(cells.where(~is_label), F.lit("0"), F.lit("zero"))
-    )
+    return cells.filled_down(read_table(spark, data_dir, "scraped_cells"))
 
 
 def typed_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each cell's last revision, without footnote marks, as number, percent, date or month."""
-    value = F.col("value")
-    is_percent = value.endswith("%")
-    kind = (
-        F.when(is_blank(value), "blank")
-        .when(F.isnotnull("number"), F.when(is_percent, "percent").otherwise("number"))
-        .when(F.isnotnull("date"), "date")
-        .when(F.isnotnull("month"), "month")
-        .otherwise("text")
-    )
-    return (
-        body_cells(spark, data_dir)
-        .withColumn("value", trimmed(last_revision(trimmed(without(F.col("text"), "*")), "\n")))
-        .withColumns(
-            {
-                "number": local_number(F.regexp_replace(value, r"%\z", "")),
-                "date": F.when(value.contains("/"), first_date(value, LOOSE_DATE)),
-                "month": F.when(value.contains(" de "), named_month(value)),
-            }
-        )
-        .select(*CELL, kind.alias("kind"), "number", F.coalesce("date", "month").alias("day"))
-    )
+    return cells.typed_values(read_table(spark, data_dir, "scraped_cells"))
 
 
 def table_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total of each column of counts; null if any of its cells is unreadable."""
-    counts = (
-        body_cells(spark, data_dir)
-        .where(F.col("col_pos") >= 1)
-        .withColumn("text", trimmed(F.col("text")))
-        .withColumn("count", local_integer(F.col("text"), max_digits=15).cast("decimal(15,0)"))
-    )
-    n_bad = F.count_if(F.isnull("count"))
-    return (
-        counts.groupBy(*TABLE, "col_pos")
-        .agg(
-            F.count("count").cast("int").alias("n_counts"),
-            n_bad.cast("int").alias("n_bad"),
-            F.when(n_bad == 0, F.sum("count").try_cast("long")).alias("total"),
-        )
-        .where(F.col("n_counts") > 0)
-    )
+    """A total row for every table, without a total for any column that has an unreadable cell."""
+    return cells.column_totals(read_table(spark, data_dir, "scraped_cells"))
 
 
 def header_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each body cell after the header above it. Of equal names, the rightmost cell wins."""
-    column = [*TABLE, "col_pos"]
-    name = F.nullif(header_name(F.col("text")), F.lit(""))
-    headers = (
-        read_table(spark, data_dir, "scraped_cells")
-        .where((F.col("section") == "head") & (F.col("row_pos") == 0))
-        .select(*column, F.coalesce(name, F.concat(F.lit("_c"), "col_pos")).alias("field"))
-        .distinct()
-    )
-    named = lookup(body_cells(spark, data_dir), headers, column, "inner")
-    record_field = [*ROW, "field"]
-    return last_per_key(named.select(*record_field, "col_pos", "text"), record_field, ["col_pos"])
+    """Turn each body row into named fields, by the normalized header above each cell."""
+    return cells.keyed_by_header(read_table(spark, data_dir, "scraped_cells"))
 
 
 JOBS = (

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from macrofeeds.functions.dates import day_first_date
 from macrofeeds.functions.numbers import percent_hundredths
 from macrofeeds.functions.verdicts import first_unmet, succeeded
+from macrofeeds.operators.cells import PATCHED_POSITION, in_body, standing_patches
 from macrofeeds.operators.keyed import lookup
 from macrofeeds.plans.cells.changes import newest_scrapes
-from macrofeeds.plans.cells.cleaning import PATCHED_POSITION, in_body, standing_patches
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
 from macrofeeds.session import pinned
 from macrofeeds.sources.tables import CAPTURE_ORDER, read_table

@@ -4,6 +4,7 @@ import csv
 import io
 from random import Random
 
+from macrofeeds.operators.cells import filled_down
 from macrofeeds.operators.html import REGROUP_SETTING
 from macrofeeds.plans.pages.extraction import elements_by_path, html_table_cells, html_table_grid
 from macrofeeds.plans.pages.saved_files import read_history_csv, read_saved_pages
@@ -48,6 +49,12 @@ def test_grids_with_overlapping_and_invalid_spans_are_parsed_once(inputs):
     assert plan_of(grid).split("== Initial Plan ==")[0].count("MapInArrow") == 1
 
 
+def test_the_cleaning_operators_take_cells_from_pages(inputs):
+    inputs.add("captures", [capture(1, None, "<table><tr><td>A<td>1.200<tr><td><td>")])
+    filled = inputs.run(html_table_cells).transform(filled_down)
+    assert [row.text for row in sorted(filled.collect())] == ["A", "1.200", "A", "0"]
+
+
 def test_paths_can_be_chosen(inputs):
     inputs.add("pages", [(1, None, "<p>a<p> <p>b<br>c"), (2, None, None)])
     found = inputs.run(elements_by_path, paths=["/html/body/p"])
