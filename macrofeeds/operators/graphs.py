@@ -1,6 +1,6 @@
 """Following links between addresses, in a number of passes that is logarithmic in their length."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.operators.keyed import lookup
@@ -39,32 +39,20 @@ def component_roots(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        neighbourhoods, unsettled = _neighbourhoods(edges)
-        if not unsettled:
+        neighbourhoods = pinned(_neighbourhoods(edges))
+        if neighbourhoods.where(~F.col("in_star")).isEmpty():
             return edges
         edges = pinned(_small_star(_large_star(edges, neighbourhoods)))
 
 
-def _neighbourhoods(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's least neighbour or itself, and how many are neither a star's centre nor leaf."""
-
-    def end(centre: str, smaller: int) -> Column:
-        return F.struct(F.col(centre).alias("centre"), "root", F.lit(smaller).alias("smaller"))
-
-    progress = Observation()
-    unsettled = (F.col("n_smaller") > 0) & (F.col("degree") > 1)
-    around = pinned(
-        edges.select(F.inline(F.array(end("node", 1), end("root", 0))))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """The least node around each `centre`, and whether it is a star's root or one of its leaves."""
+    is_root, is_leaf = F.min("root") == F.col("centre"), F.count("*") == 1
+    return (
+        edges.withColumn("centre", F.explode(F.array("node", "root")))
         .groupBy("centre")
-        .agg(
-            F.min("root").alias("least"),
-            F.sum("smaller").alias("n_smaller"),
-            F.count("*").alias("degree"),
-        )
-        .observe(progress, F.count_if(unsettled).alias("unsettled"))
-        .select("centre", "least")
+        .agg(F.min("root").alias("least"), (is_root | is_leaf).alias("in_star"))
     )
-    return around, progress.get["unsettled"]
 
 
 def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:

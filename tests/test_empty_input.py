@@ -1,19 +1,29 @@
-"""Before anything has been collected, every job runs and returns nothing."""
+"""Before anything has been collected, every job returns no rows, in its documented columns."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from macrofeeds.catalog import jobs
 from tests.support import Inputs, check_side_by_side
 
+RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
+
 
 @pytest.fixture(scope="module")
-def results(spark, request, tmp_path_factory):
+def checks(spark, request, tmp_path_factory):
     inputs, available = Inputs(spark, tmp_path_factory.mktemp("empty")), jobs()
-    return check_side_by_side(
-        request, lambda name: available[name](spark, inputs.data_dir).collect()
-    )
+    documented = dict(re.findall(r"\| `(\w+)` \| `(.*)` \|", RESULTS_PAGE.read_text()))
+
+    def check(name: str) -> None:
+        result = available[name](spark, inputs.data_dir)
+        assert result.collect() == []
+        assert ", ".join(map(" ".join, result.dtypes)) == documented[name]
+
+    return check_side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_no_rows(results, name):
-    assert results[name].result() == []
+def test_no_rows(checks, name):
+    checks[name].result()

@@ -65,7 +65,16 @@ def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, inputs):
     assert_rows(table.newer(offered), [("b", 4), ("c", 0)])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def stub_session(master: str, conf: dict) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+def test_only_a_local_session_may_leave_out_its_shared_folder():
+    assert shared_folder(stub_session("yarn", {"spark.checkpoint.dir": "shared"})) == "shared"
+    assert Path(shared_folder(stub_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stub_session("yarn", {}))
