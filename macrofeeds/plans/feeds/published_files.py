@@ -178,7 +178,7 @@ def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str
     in_parallel(
         space.spark,
         lambda: listed.append(listed.newer(manifest)),
-        lambda: archive.append(with_bodies(replacing, space.read("downloads"), archive.keys)),
+        lambda: archive.append(with_bodies(replacing, space.read("downloads"))),
     )
     return manifest.select("doc_id", "url", *details, "file_url", "file_name", "n_bytes", "sha256")
 

@@ -64,7 +64,7 @@ def archive_current_files(
     )
     in_parallel(
         spark,
-        lambda: archive.append(with_bodies(archive.newer(listing), space.read("downloads"), name)),
+        lambda: archive.append(with_bodies(archive.newer(listing), space.read("downloads"))),
         lambda: space.quarantine(job, as_rejects(answers, "downloads")),
     )
     return listing

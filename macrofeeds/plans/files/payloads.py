@@ -3,13 +3,11 @@
 Jobs decide on lengths and digests, and go back for the bytes of only the files that they keep.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements
-from macrofeeds.operators.keyed import broadcast_if_small, within_range
+from macrofeeds.operators.keyed import broadcast_if_small, lookup, within_range
 
 
 def digested(downloads: DataFrame) -> DataFrame:
@@ -31,8 +29,16 @@ def usable(digests: DataFrame) -> DataFrame:
     return digests.where(F.isnull("reason")).drop("status", "error", "reason")
 
 
-def with_bodies(chosen: DataFrame, downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the `body` of each chosen `download_id`. `chosen` has one row per `keys`."""
+def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add the `body` of each chosen `download_id`, however often that was delivered or chosen.
+
+    If the ids can be broadcast, Spark drops all other bodies right at the scan.
+    """
     chosen = broadcast_if_small(chosen)
-    bodies = within_range(downloads, chosen, "download_id").select("download_id", "body")
-    return bodies.join(chosen, "download_id").dropDuplicates(list(keys))
+    bodies = (
+        within_range(downloads, chosen, "download_id")
+        .select("download_id", "body")
+        .dropDuplicates(["download_id"])
+        .join(chosen, "download_id", "left_semi")
+    )
+    return lookup(chosen, bodies, ["download_id"], "inner")

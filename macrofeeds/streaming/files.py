@@ -49,7 +49,7 @@ def stream_file_archive(
         unseen = contents.lacking(brought, ["sha256"])
         in_parallel(
             batch.sparkSession,
-            lambda: contents.append(with_bodies(unseen, batch, ["sha256"])),
+            lambda: contents.append(with_bodies(unseen, batch)),
             lambda: space.quarantine(job, as_rejects(digests, "downloads")),
         )
         # Last, so that no stored download points to missing bytes.

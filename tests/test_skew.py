@@ -1,5 +1,6 @@
 """The operators that keep a crowded key from landing in one task."""
 
+import re
 import statistics
 from collections import defaultdict
 from random import Random
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from macrofeeds.operators.graphs import chain_ends, component_roots
 from macrofeeds.operators.keyed import broadcast_if_small, lookup
 from macrofeeds.operators.sequences import Sequences, exact_medians, greatest_before, sum_before
-from tests.support import assert_rows, plan_of, session_settings
+from macrofeeds.plans.files.payloads import with_bodies
+from tests.support import assert_rows, download, plan_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -88,6 +90,15 @@ def test_only_measured_small_rows_are_broadcast(crowded, max_bytes, broadcast):
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 
+def test_copies_and_unwanted_bodies_are_dropped_before_any_shuffle(spark, inputs):
+    inputs.add("downloads", [download(n, "url", bytes([n])) for n in range(3)] * 50)
+    chosen = spark.range(40).withColumn("download_id", F.col("id") % 2 * 2)
+    found = with_bodies(chosen, inputs.space.read("downloads"))
+    assert_rows(found, [(n % 2 * 2, n, bytes([n % 2 * 2])) for n in range(40)])
+    _, below_partial_dedupe = plan_of(found).split("== Initial Plan ==")[0].split("partial_first")
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_partial_dedupe)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     draw = Random(2)
     chain = draw.sample(range(150), 150)
