@@ -118,10 +118,13 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 
 def check_side_by_side(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
-    """Run `check(name)` for each selected test of a module; one small job cannot fill the cores."""
-    tests = [test for test in request.session.items if test.module is request.module]
+    """Run `check(name)` for the selected tests of a fixture; one job cannot fill the cores."""
+    names = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
     with ThreadPoolExecutor(6) as pool:
-        names = [test.callspec.params["name"] for test in tests]
         return {name: pool.submit(check, name) for name in names}
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from macrofeeds.catalog import jobs, sql_definitions
 from macrofeeds.sinks.tables import Table
+from macrofeeds.streaming.files import CONTENTS, stream_file_archive
 from tests.brute_force.documents import Expected
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -18,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     check_side_by_side,
+    download,
     sample_dir,
     session_settings,
 )
@@ -77,12 +80,15 @@ def checks(spark, request, tmp_path_factory, stops):
                 inputs.add(table, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
 
         land(0)
+        writes = itertools.count()
+        stops[str(inputs.out)] = map(lambda _: False, writes)
         inputs.run(job)
         land(1)
         land(2)
-        stops[str(inputs.out)] = iter([True])
-        with pytest.raises(StreamingQueryException, match="made-up stop"):
-            inputs.run(job, files_per_batch=1)
+        for writes_before_stop in {1, next(writes)}:
+            stops[str(inputs.out)] = iter([False] * (writes_before_stop - 1) + [True])
+            with pytest.raises(StreamingQueryException, match="made-up stop"):
+                inputs.run(job, files_per_batch=1)
         result = inputs.run(job, files_per_batch=1)
 
         if name in sql_definitions():
@@ -101,5 +107,16 @@ def checks(spark, request, tmp_path_factory, stops):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_batches_with_a_stop_between_two_writes(checks, name):
+def test_three_batches_with_stops_after_the_first_and_last_write(checks, name):
     checks[name].result()
+
+
+def test_each_content_is_stored_once_and_unchanged(inputs):
+    every_byte = bytes(range(256))
+    inputs.add("downloads", [download(1, "a", every_byte), download(2, "b", every_byte)])
+    inputs.add("downloads", [download(3, "c", every_byte), download(4, "a", b"")])
+    inputs.run(stream_file_archive, files_per_batch=1)
+    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read()
+    assert_rows(
+        contents, [(sha256(body).hexdigest(), len(body), body) for body in (every_byte, b"")]
+    )
