@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macrofeeds.session import pinned
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+SIEVE_WORDS = 1 << 21
 
 
 def _one_per_key(
@@ -58,6 +59,40 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+class IdSieve:
+    """Splits a table by a set of integer ids where it lies, so that only a part need be joined.
+
+    The set is broadcast as a bitmap of at most `SIEVE_WORDS` 64-bit words, however many ids it has.
+    Ids wrap around it, so it is exact while they span less than its 134 million bits, and lets ever
+    more others through beyond that.
+    """
+
+    def __init__(self, ids: DataFrame, column: str) -> None:
+        number = F.col(column).cast("long")
+        self._word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
+        self._bit = bit_of(number)
+        words = ids.groupBy(self._word.alias("word")).agg(F.bit_or(self._bit).alias("bits"))
+        self._words = pinned(words.toDF(f"{column}_sieve_word", f"{column}_sieve_bits"))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows whose id is in the set, and perhaps some others."""
+        return self._sift(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no `candidates`, among them all with a null id."""
+        return self._sift(rows, "left_anti")
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = map(F.col, self._words.columns)
+        is_set = (self._word == word) & (self._bit.bitwiseAND(bits) != 0)
+        return rows.join(F.broadcast(self._words), is_set, how)
+
+
+def bit_of(number: Column) -> Column:
+    """The bit that stands for an integer in the 64-bit word of its block of 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def spread(documents: DataFrame, body: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans stay in place.
 

@@ -62,6 +62,12 @@ def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reads it: absolute, and with the scheme of its file system."""
+    file_system, located = _hadoop_path(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> dict[str, bool]:
     """The paths that match a glob on any file system that Spark reads, and which are folders."""
     file_system, glob = _hadoop_path(spark, pattern)
