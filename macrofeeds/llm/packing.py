@@ -216,14 +216,15 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
     return ordered.mapInArrow(partial(_pack_partition, encoder, layout), PIECES)
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack with the byte-level vocabulary, and give each piece's checksum in place of its ids."""
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the byte-level vocabulary, and add the CRC-32 of each piece's ids."""
     pieces = pack(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*[checksum if name == "ids" else name for name in pieces.columns], "ids")
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens, and list the pieces."""
-    return piece_digests(read_documents(spark, data_dir), tokenizer_dir)
+    return pack_with_checksums(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
