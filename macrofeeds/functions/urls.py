@@ -72,8 +72,7 @@ def resolved(base: Column, link: Column) -> Column:
         .otherwise(F.regexp_extract(page, r"(?s)\A.*/", 0))
     )
     return (
-        F.when(link == "", base)
-        .when(link.startswith("#"), F.concat(without_fragment(base), link))
+        F.when((link == "") | link.startswith("#"), F.concat(without_fragment(base), link))
         .when(link.startswith("?"), F.concat(page, link))
         .otherwise(bind(F.concat(prefix, link), _without_dot_segments))
     )

@@ -2,10 +2,12 @@
 
 This is the one step that Spark's functions cannot express: its `xpath` needs well-formed XML.
 Covered are omitted end tags, implied html, head, body, tbody and tr, stray content in tables,
-unclosed formatting tags and cut-off pages. Blocks inside misnested formatting are not moved.
+unclosed and misnested formatting tags, raw text, templates and cut-off pages, at any depth.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
@@ -15,7 +17,7 @@ from macrofeeds.functions.text import WHITE_SPACE
 # Groups of elements from the HTML standard's tree construction rules.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_METADATA = {"base", "link", "meta", "script", "style", "title"}
+_METADATA = {"base", "link", "meta", "noframes", "script", "style", "template", "title"}
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
@@ -34,8 +36,8 @@ _TABLE_LEVELS = {
     "tr": (_SECTIONS,),
     **dict.fromkeys(("td", "th"), (_SECTIONS, ("tr",))),
 }
-# Like browsers, stop nesting here; deeper elements become siblings, and no content is lost.
-_MAX_DEPTH = 512
+# By the standard, one end tag moves at most so many blocks out of a formatting element.
+_ADOPTIONS = 8
 # The children that a parent takes without any repair, which is most of any page.
 _PLAIN_CHILDREN = {
     **dict.fromkeys(("body", "div", "li", "td", "th"), {"div", "p", "span", "strong", "ul"}),
@@ -49,10 +51,15 @@ _BREAK = "\0"
 _EDGES = dict.fromkeys(_HEADINGS | {"br", "caption", "div", "li", "p", "td", "th"}, _BREAK)
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _REST = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>"""
+# In a script, a comment may open another script, whose end tag then does not end the first.
+_SCRIPT = r"""(?: [^<]++
+              | <!(?=--) (?: <script[\s/>] (?:(?!-->|</script[\s/>]).)*+ (?:</script[\s/>])?
+                           | (?!-->|</script[\s/>]). )*+
+              | <(?!/script[\s/>]) )*+"""
 # A raw-text element, a tag, or markup that makes no element; and then the text that follows it.
 _TOKEN = re.compile(
-    rf"""(?: <(?: (script|style|title|textarea|iframe)(?=[\s/>]){_REST}
-                      (.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)
+    rf"""(?: <(?: ((script)|style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>]){_REST}
+                      ((?(2){_SCRIPT}|.*?))(?:</\1(?=[\s/>])[^>]*>?|\Z)
                 | (/?)([a-z][^\s/>]*+){_REST}
                 | /?[a-z].* | !--(?:-?>|.*?(?:--!?>|\Z)) | [!/?][^>]*>? )
            | \A )
@@ -69,9 +76,9 @@ def parse(page: str) -> Element:
     Tags that need no repair are handled here in the loop, where most of a job's time goes.
     """
     tree = _Tree()
-    open_elements, interrupted = tree.open, tree.interrupted
-    for raw_tag, raw_rest, content, slash, tag, rest, text in _TOKEN.findall(_normalized(page)):
-        del open_elements[_MAX_DEPTH:]
+    open_elements, depths, interrupted = tree.open, tree.depths, tree.interrupted
+    tokens = iter(_TOKEN.findall(_normalized(page)))
+    for raw_tag, _, raw_rest, content, slash, tag, rest, text in tokens:
         tag, current = tag.lower(), open_elements[-1]
         if slash:
             if tag == current.tag and tag != "body" and not interrupted:
@@ -81,20 +88,37 @@ def parse(page: str) -> Element:
         elif tag in _PLAIN_CHILDREN.get(current.tag, ()) and not interrupted:
             element = SubElement(current, tag, _attributes(rest) if rest else {})
             element.text = element.tail = _EDGES.get(tag, "")
+            depths[tag].append(len(open_elements))
             open_elements.append(element)
             if tag != "tr" and "&" not in text:
                 element.text += text
                 continue
+        elif tag == "template":
+            tree.start(tag, rest.rstrip("/"))
+            open_elements.pop()
+            text = _skip_template(tokens)
         elif tag:
             tree.start(tag, rest)
         elif tag := raw_tag.lower():
             tree.start(tag, raw_rest.rstrip("/"))
-            open_elements.pop().text = "" if tag in ("script", "style") else unescape(content)
+            content = unescape(content) if tag in ("title", "textarea") else content
+            open_elements.pop().text = "" if tag in ("script", "style") else content
         if text:
             tree.text(unescape(text))
     return tree.document
 
 
+def _skip_template(tokens: Iterator[tuple[str, ...]]) -> str:
+    """Pass over a template's content, which is no part of the page, and give the text after it."""
+    depth = 1
+    for *_, slash, tag, _, text in tokens:
+        if tag.lower() == "template":
+            depth += -1 if slash else 1
+            if not depth:
+                return text
+    return ""
+
+
 def plain_text(element: Element) -> str:
     """All text beneath the element, joined as it stands."""
     return "".join(element.itertext()).replace(_BREAK, "")
@@ -134,6 +158,8 @@ class _Tree:
         self.html = SubElement(self.document, "html")
         self.head = SubElement(self.html, "head")
         self.open = [SubElement(self.html, "body")]
+        # Where in `open` the elements of each tag were put. Closed ones are weeded out when met.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.interrupted: dict[str, dict[str, str]] = {}
 
     def start(self, tag: str, rest: str) -> None:
@@ -147,7 +173,7 @@ class _Tree:
         else:
             self._make_room(tag)
         self._push(tag, attributes)
-        if tag in _VOID or (rest.endswith("/") and any(e.tag == "svg" for e in self.open)):
+        if tag in _VOID or (rest.endswith("/") and self._innermost(["svg"])):
             self.open.pop()
 
     def end(self, tag: str) -> None:
@@ -193,10 +219,8 @@ class _Tree:
 
     def _enter_table(self, levels: tuple[tuple[str, ...], ...]) -> bool:
         """Leave just `levels` open below the innermost table; false outside of any table."""
-        depth = len(self.open)
-        while depth and self.open[depth - 1].tag != "table":
-            depth -= 1
-        if not depth:
+        depth = self._innermost(["table"]) + 1
+        if depth == 1:
             return False
         for names in levels:
             if depth == len(self.open) or self.open[depth].tag not in names:
@@ -207,18 +231,51 @@ class _Tree:
         self.interrupted.clear()
         return True
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of `tags`, or 0, without walking the others."""
+        innermost = 0
+        for tag in tags:
+            depths = self.depths.get(tag)
+            while depths and (depths[-1] >= len(self.open) or self.open[depths[-1]].tag != tag):
+                depths.pop()
+            if depths and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
+
     def _close(self, tags: set[str], limits: set[str]) -> bool:
         """End the innermost element of `tags` and all inside it, unless a limit comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                inner = self.open[depth + 1 :]
+        depth = self._innermost(tags)
+        if not depth or (depth + 1 < len(self.open) and depth < self._innermost(limits)):
+            return False
+        for _ in range(_ADOPTIONS):
+            closing, *inner = self.open[depth:]
+            block = next((place for place, e in enumerate(inner) if e.tag in _BLOCKS), None)
+            if block is None or closing.tag not in _FORMATTING:
                 self.interrupted |= {e.tag: e.attrib for e in inner if e.tag in _FORMATTING}
-                stay_open = _BLOCKS if self.open[depth].tag in _FORMATTING else ()
-                self.open[depth:] = [e for e in inner if e.tag in stay_open]
-                return True
-            if self.open[depth].tag in limits:
+                del self.open[depth:]
                 break
-        return False
+            depth = self._adopt(depth, depth + 1 + block)
+        return True
+
+    def _adopt(self, depth: int, block_depth: int) -> int:
+        """Move a block out of the formatting element at `depth`, and a copy of that into the block.
+
+        Gives the depth of the copy.
+        """
+        formatting, *between, block = self.open[depth : block_depth + 1]
+        inner = self.open[block_depth + 1 :]
+        del self.open[block_depth - 1][-1], self.open[depth:]
+        for element in between:
+            if element.tag in _FORMATTING:
+                self._push(element.tag, element.attrib)
+        parent, index = self._place()
+        parent.insert(index, block)
+        copy, edge = Element(formatting.tag, formatting.attrib), _EDGES.get(block.tag, "")
+        copy.text, copy.tail, copy[:] = block.text.removeprefix(edge), "", block[:]
+        block.text, block[:] = edge, [copy]
+        for element in (block, copy, *inner):
+            self._open(element)
+        return len(self.open) - len(inner) - 1
 
     def _resume_formatting(self) -> None:
         for tag, attributes in self.interrupted.items():
@@ -243,4 +300,8 @@ class _Tree:
         else:
             parent, index = self._place()
             parent.insert(index, element)
+        self._open(element)
+
+    def _open(self, element: Element) -> None:
+        self.depths[element.tag].append(len(self.open))
         self.open.append(element)

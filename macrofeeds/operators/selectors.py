@@ -44,7 +44,14 @@ class ByPath:
         return self.path.rpartition("/")[2].partition("[")[0]
 
     def find(self, document: Element) -> Iterator[Element]:
-        return document.iterfind(f".{self}")
+        found = [document]
+        if self.under_id:
+            found = [element for element in document.iter() if element.get("id") == self.under_id]
+        for step in self.path.strip("/").split("/"):
+            tag, _, number = step.removesuffix("]").partition("[")
+            chosen = slice(int(number) - 1, int(number)) if number else slice(None)
+            found = [child for parent in found for child in parent.findall(tag)[chosen]]
+        return iter(found)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The page tree. All markup is made up and broken on purpose; the results are a browser's."""
 
+import time
 from xml.etree.ElementTree import tostring
 
 import pytest
@@ -42,6 +43,18 @@ REPAIRS = {
     "<p><b>a<p>b</b>c": "<p><b>a</b></p><p><b>b</b>c</p>",
     "<b><i>a</b>b</i>c": "<b><i>a</i></b><i>b</i>c",
     "<a>a<a>b</a>": "<a>a</a><a>b</a>",
+    "<a><div>a<a>b</a></div>": "<a></a><div><a>a</a><a>b</a></div>",
+    "<b><div>x</b>y</div>": "<b></b><div><b>x</b>y</div>",
+    "<b>a<i><span><p>b<u>c</b>d": (
+        "<b>a<i><span></span></i></b><i><p><b>b<u>c</u></b><u>d</u></p></i>"
+    ),
+    "<b><div>a<p>b</b>c": "<b></b><div><b>a</b><p><b>b</b>c</p></div>",
+    "<p>a<template><p><template></template><a></template>b": "<p>a<template></template>b</p>",
+    "<p><noframes><a>&amp;</noframes>": "<p><noframes>&lt;a&gt;&amp;amp;</noframes></p>",
+    "<p><script><!--<script></script><a>--></script>b": "<p><script></script>b</p>",
+    "<p><script><!--</script>a<script><!--><script></script>b": (
+        "<p><script></script>a<script></script>b</p>"
+    ),
     "<span><div>a</span>b</div>": "<span><div>ab</div></span>",
     "<div/>a<br/>b</br>": "<div>a<br></br>b<br></br></div>",
     "<svg><path/><g/></svg>a": "<svg><path></path><g></g></svg>a",
@@ -96,7 +109,8 @@ def test_places(place, texts):
 
 
 TAGS = (
-    "html head body p div a b li h1 table caption col thead tbody tr td svg br title option"
+    "html head body p div a b li h1 table caption col thead tbody tr td svg br title option "
+    "i span template script"
 ).split()
 PIECES = [
     form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>")
@@ -116,3 +130,19 @@ def test_a_very_deep_page_is_read_whole():
     document = parse("<span>x" * 50_000 + "</i>" * 50_000 + "<a href=last>")
     assert plain_text(document) == "x" * 50_000
     assert Elements(ByTag("a")).read(document) == [("", "last")]
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<i><table><td><span>", "<p><b>x", "<li><ul>"])
+def test_a_table_under_any_depth_keeps_its_cells_in_linear_time(opening):
+    began = time.process_time()
+    document = parse(opening * 20_000 + "</u>" * 20_000 + "<table id=t><td>a<td>b<tr><td>c")
+    cells = Elements(ByPath("tbody/tr/td", under_id="t")).read(document)
+    assert [text for text, _ in cells] == ["a", "b", "c"]
+    assert time.process_time() - began < 5
+
+
+def test_a_numbered_step_walks_the_siblings_once():
+    document = parse("".join(f"<div>{n}</div>" for n in range(20_000)))
+    began = time.process_time()
+    assert Elements(ByPath("/html/body/div[2]")).read(document) == [("1", None)]
+    assert time.process_time() - began < 0.1

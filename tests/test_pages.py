@@ -6,7 +6,12 @@ from random import Random
 
 from macrofeeds.operators.cells import filled_down
 from macrofeeds.operators.html import REGROUP_SETTING
-from macrofeeds.plans.pages.extraction import elements_by_path, html_table_cells, html_table_grid
+from macrofeeds.plans.pages.extraction import (
+    elements_by_path,
+    html_table_cells,
+    html_table_grid,
+    page_links,
+)
 from macrofeeds.plans.pages.saved_files import read_history_csv, read_saved_pages
 from tests.brute_force.documents import Expected
 from tests.support import assert_rows, capture, plan_of, session_settings
@@ -118,3 +123,25 @@ def test_regrouping_equal_pages_changes_no_result(spark, inputs):
         found = inputs.run(elements_by_path, paths=["/html/body/p"]).select("page_id", "text")
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(found)
     assert_rows(found, [(n, str(n % 3)) for n in range(1, 40)])
+
+
+def test_misnested_hidden_and_deep_markup_is_read_as_by_a_browser(inputs):
+    pages = [
+        "<a href=1><div>one<a href=2>two</a></div>",
+        "<table><td><strong><p>G</strong> rest</p>",
+        "<template><a href=t>t</a></template><noframes><a href=n>n</a></noframes>",
+        "<script><!-- document.write('<script></script><a href=s>s</a>') --></script>",
+        "<div>" * 5000 + "<table><td>deep",
+    ]
+    inputs.add("captures", [capture(n, None, page) for n, page in enumerate(pages)])
+    links = inputs.run(page_links).select("pos", "href", "link_text")
+    assert_rows(links, [(0, "1", ""), (1, "1", "one"), (2, "2", "two")])
+    cells = inputs.run(html_table_cells).select("text", "strong_text")
+    assert_rows(cells, [("G rest", ""), ("deep", None)])
+    inputs.add("pages", [(1, None, "<b><div>x</b>y</div>")])
+    assert_rows(inputs.run(elements_by_path).select("path", "text"), [("/html/body/div[1]", "xy")])
+
+
+def test_a_blank_link_leads_to_the_page_without_its_fragment(inputs):
+    inputs.add("captures", [capture(1, None, "<a href=' '>", url="https://a.example/b?c#d")])
+    assert_rows(inputs.run(page_links).select("target"), [("https://a.example/b?c",)])
