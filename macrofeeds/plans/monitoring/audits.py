@@ -1,13 +1,12 @@
 """Work lists for the people who maintain the watchlist, the hand corrections and the histories."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.dates import day_first_date
 from macrofeeds.functions.numbers import percent_hundredths
 from macrofeeds.functions.verdicts import first_unmet, succeeded
 from macrofeeds.operators.cells import PATCHED_POSITION, in_body, standing_patches
-from macrofeeds.operators.keyed import lookup
 from macrofeeds.plans.cells.changes import newest_scrapes
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
 from macrofeeds.session import pinned
@@ -106,7 +105,8 @@ def reservoir_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsystem_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series that seem to go on under a new name, which would otherwise cut their history in two.
 
-    One name of a source ends, and within 14 days exactly one other begins, at a similar level.
+    One name of a source ends, and a younger one that outlasts it begins up to 14 days before or
+    after, at a similar level. Each of the two must be nearer in level to the other than any rival.
     """
     day = F.col("day")
     ends = pinned(
@@ -120,29 +120,35 @@ def subsystem_renames(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # Each beginning is listed under the days on which its predecessor may have ended.
-    gaps = F.sequence(F.lit(1), F.lit(RENAME_MAX_GAP_DAYS))
-    successors = (
-        ends.withColumn("gap", F.explode(gaps))
-        .groupBy("url", F.date_sub("first_day", "gap").alias("last_day"))
-        .agg(
-            F.max(F.struct("subsystem", "first_day", "opening")).alias("new"),
-            F.count("*").alias("n_candidates"),
-        )
-        .where(F.col("n_candidates") == 1)
+    gaps = F.sequence(F.lit(-RENAME_MAX_GAP_DAYS), F.lit(RENAME_MAX_GAP_DAYS))
+    successors = ends.withColumn("gap", F.explode(gaps)).select(
+        "url",
+        F.date_sub("first_day", "gap").alias("last_day"),
+        F.struct("subsystem", "first_day", "last_day", "opening").alias("new"),
     )
-    step = (F.col("new.opening") - F.col("closing")) / 100
-    return (
-        lookup(ends, successors, ["url", "last_day"], "inner")
-        .where(F.abs(step) <= RENAME_MAX_STEP_POINTS)
+    is_later = (F.col("new.first_day") > F.col("first_day")) & (
+        F.col("new.last_day") > F.col("last_day")
+    )
+    distance = F.abs("level_step")
+    candidates = (
+        ends.join(successors, ["url", "last_day"])
+        .where(is_later)
         .select(
             "url",
             F.col("subsystem").alias("old_name"),
             F.col("new.subsystem").alias("new_name"),
             "last_day",
             "new.first_day",
-            step.alias("level_step"),
+            ((F.col("new.opening") - F.col("closing")) / 100).alias("level_step"),
         )
+        .where(distance <= RENAME_MAX_STEP_POINTS)
     )
+    at_least_as_near = [
+        F.count("*").over(Window.partitionBy("url", name).orderBy(distance))
+        for name in ("old_name", "new_name")
+    ]
+    ranked = candidates.withColumn("n_as_near", F.greatest(*at_least_as_near))
+    return ranked.where(F.col("n_as_near") == 1).drop("n_as_near")
 
 
 JOBS = (watchlist_audit, cell_patch_audit, reservoir_history_audit, subsystem_renames)

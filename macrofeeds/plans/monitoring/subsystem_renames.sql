@@ -12,5 +12,7 @@ WITH levels AS (
 )
 SELECT a.url, a.subsystem AS old_name, b.subsystem AS new_name, a.ended AS last_day,
     b.began AS first_day, (b.opening - a.closing)::DOUBLE AS level_step
-FROM ends a JOIN ends b ON a.url = b.url AND b.began - a.ended BETWEEN 1 AND 14
-QUALIFY count(*) OVER (PARTITION BY a.url, a.subsystem) = 1 AND abs(level_step) <= 10
+FROM ends a JOIN ends b ON a.url = b.url AND b.began - a.ended BETWEEN -14 AND 14
+WHERE b.began > a.began AND b.ended > a.ended AND abs(level_step) <= 10
+QUALIFY count(*) OVER (PARTITION BY a.url, a.subsystem ORDER BY abs(level_step)) = 1
+    AND count(*) OVER (PARTITION BY a.url, b.subsystem ORDER BY abs(level_step)) = 1

@@ -11,7 +11,7 @@ from macrofeeds.plans.histories.combined import macro_monthly_series
 from macrofeeds.plans.histories.levels import reservoir_wide_export
 from macrofeeds.plans.monitoring.audits import subsystem_renames
 from macrofeeds.plans.monitoring.validation import capture_quarantine
-from tests.support import Inputs, assert_rows, at, capture, session_settings
+from tests.support import Inputs, assert_rows, at, capture, sample_dir, session_settings
 
 
 def test_a_wide_export_is_replaced_in_date_order(inputs):
@@ -75,6 +75,32 @@ def test_a_rename_needs_one_successor_at_a_similar_level(inputs):
     assert_rows(renames, [("renamed", "old", "new", date(2024, 1, 1), date(2024, 1, 15), -1.5)])
 
 
+def test_renames_may_overlap_and_happen_on_one_day(inputs):
+    spans = {"low": (1, 10, 20), "high": (1, 10, 80), "low2": (5, 30, 21), "high2": (10, 30, 78)}
+    rows = [
+        ("u", f"{day:02}/01/2024", name, f"{level}.00%")
+        for name, (first, last, level) in (spans | {"steady": (1, 30, 20)}).items()
+        for day in (first, last)
+    ]
+    inputs.add("reservoir_history", [(n, *row) for n, row in enumerate(rows)])
+    assert_rows(
+        inputs.run(subsystem_renames).drop("url", "last_day"),
+        [("low", "low2", date(2024, 1, 5), 1.0), ("high", "high2", date(2024, 1, 10), -2.0)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("sample", "renamed"),
+    [
+        ("sf0.01", ["costafria", "serraalta/vale-médio"]),
+        ("sf0.1", ["camposdecima", "costafria", "planaltoocre", "riotorto"]),
+    ],
+)
+def test_the_renames_of_the_sample_data(spark, sample, renamed):
+    found = subsystem_renames(spark, sample_dir(sample)).select("old_name", "new_name")
+    assert_rows(found, [(name, f"{name}(novo)") for name in renamed])
+
+
 def test_the_command_line_runs_a_job(spark, inputs):
     inputs.add("pages", [(1, None, "<h1>Title</h1>")])
     result = str(inputs.out / "result")
