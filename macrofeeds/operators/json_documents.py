@@ -13,6 +13,8 @@ from macrofeeds.functions.text import has_form
 from macrofeeds.operators.keyed import spread
 
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Spark's parser gives up beyond these sizes of a body, a name, a number and a nesting.
+_MAX_BYTES, _MAX_NAME, _MAX_DIGITS, _MAX_DEPTH = 16_000_000, 50_000, 1000, 999
 
 
 def with_json(
@@ -20,7 +22,8 @@ def with_json(
 ) -> DataFrame:
     """Parse `text` into `json`: whether it is `well_formed`, and its `value` at `path` as `schema`.
 
-    A path is empty for the whole document, or like '.attr' for a field.
+    A path is empty for the whole document, or like '.attr' for a field. A text that was not read,
+    but may only be too large or deep for Spark's parser, is marked as not `within_limits`.
     Lets the session accept objects that repeat a name, as RFC 8259 does; the last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -33,11 +36,35 @@ def with_json(
     def unwrap(items: Column) -> Column:
         well_formed = F.try_variant_get(items, "$[1]", "string").eqNullSafe(checksum)
         value = F.when(well_formed, F.try_variant_get(items, full_path, schema))
-        return F.struct(well_formed.alias("well_formed"), value.alias("value"))
+        within_limits = well_formed | ~_exceeds_limits(F.col(text)).eqNullSafe(True)
+        fields = {"well_formed": well_formed, "within_limits": within_limits, "value": value}
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
 
     return spread(rows, text).withColumn("json", bind(listed, unwrap))
 
 
+def _exceeds_limits(text: Column) -> Column:
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > _MAX_DEPTH, depth).otherwise(depth + step)
+
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
+    return (
+        (F.octet_length(text) > _MAX_BYTES)
+        | text.rlike(rf'"[^"]{{{_MAX_NAME},}}+"\s*:|(?<![0-9.])[0-9.]{{{_MAX_DIGITS}}}')
+        | (F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > _MAX_DEPTH)
+    )
+
+
+def list_requirements() -> dict[str, Column]:
+    """What a `json` must meet whose value is to be a list of records."""
+    return {
+        "json_beyond_limits": F.col("json.within_limits"),
+        "bad_json": F.col("json.well_formed"),
+        "no_records": F.array_size("json.value") > 0,
+    }
+
+
 def json_type(value: Column) -> Column:
     """A variant's type in JSON's own terms: null, boolean, number, string, array or object."""
     first = F.substring(F.schema_of_variant(value), 1, 2)

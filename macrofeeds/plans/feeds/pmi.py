@@ -8,7 +8,12 @@ from macrofeeds.functions.dates import epoch_day
 from macrofeeds.functions.text import mapped
 from macrofeeds.functions.urls import last_piece
 from macrofeeds.operators.calendar import carried_daily
-from macrofeeds.operators.json_documents import json_integer, json_number, with_json
+from macrofeeds.operators.json_documents import (
+    json_integer,
+    json_number,
+    list_requirements,
+    with_json,
+)
 from macrofeeds.operators.keyed import last_per_key
 from macrofeeds.operators.sequences import Sequences
 from macrofeeds.plans.feeds.collector import (
@@ -53,11 +58,8 @@ def parse_readings(captures: DataFrame) -> DataFrame:
         return F.struct(day.alias("reading_day"), json_number(record.actual).alias("actual"))
 
     answers = with_json(of_feed(captures, "pmi"), "body", ".attr", RECORDS)
-    requirements = {
-        "bad_json": F.col("json.well_formed"),
-        "no_records": F.array_size("json.value") > 0,
-    }
-    return once_each(judged(answers, numbered(F.transform("json.value", reading)), requirements))
+    readings = numbered(F.transform("json.value", reading))
+    return once_each(judged(answers, readings, list_requirements()))
 
 
 def captured_readings(outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,12 @@ from macrofeeds.functions.arrays import all_present, last_of_each, numbered, pic
 from macrofeeds.functions.dates import leading_iso_date
 from macrofeeds.functions.numbers import percent_text
 from macrofeeds.functions.text import header_name
-from macrofeeds.operators.json_documents import json_number, json_string, with_json
+from macrofeeds.operators.json_documents import (
+    json_number,
+    json_string,
+    list_requirements,
+    with_json,
+)
 from macrofeeds.plans.feeds.collector import (
     Collector,
     checked_rows,
@@ -31,10 +36,6 @@ def _answers(captures: DataFrame) -> DataFrame:
     return with_json(of_feed(captures, "reservoirs"), "body", schema=RECORDS)
 
 
-def _list_requirements() -> dict[str, Column]:
-    return {"bad_json": F.col("json.well_formed"), "no_records": F.array_size("json.value") > 0}
-
-
 def parse_levels(captures: DataFrame) -> DataFrame:
     """Each capture's subsystem levels, dated by its first record. All four must be readable."""
 
@@ -51,7 +52,7 @@ def parse_levels(captures: DataFrame) -> DataFrame:
         .withColumn("day", leading_iso_date(F.get(records, 0).Data))
         .withColumn("levels", F.transform(pick(records, SUBSYSTEM_RECORDS), level))
     )
-    requirements = _list_requirements() | {
+    requirements = list_requirements() | {
         "no_date": F.isnotnull("day"),
         "no_subsystem": all_present(levels.subsystem),
         "unreadable_level": all_present(levels.level),
@@ -88,7 +89,7 @@ def _parse_records(captures: DataFrame) -> DataFrame:
         )
 
     records = numbered(F.transform("json.value", typed))
-    return once_each(judged(_answers(captures), records, _list_requirements()))
+    return once_each(judged(_answers(captures), records, list_requirements()))
 
 
 def reservoir_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

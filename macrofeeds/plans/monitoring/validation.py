@@ -29,6 +29,7 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
         | {
             "no_feed": F.isnotnull("feed"),
             "empty_body": ~is_blank(F.col("body")),
+            "json_beyond_limits": ~is_json | F.col("json.within_limits"),
             "bad_json": ~is_json | F.col("json.well_formed"),
             "cut_html": is_json | F.col("body").rlike("(?i)</html>"),
         }

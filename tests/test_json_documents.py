@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from macrofeeds.operators.json_documents import with_json
+from macrofeeds.plans.feeds.pmi import pmi_series
 from macrofeeds.plans.monitoring.validation import json_field_drift
 from tests.support import assert_rows, capture
 
@@ -45,3 +46,11 @@ def test_the_last_value_of_a_repeated_name_counts(inputs):
         inputs.run(json_field_drift).select("field", "json_type"),
         [("a", "string"), ("A", "null"), ("", "object"), ("b.c", "array"), ("d", "number")],
     )
+
+
+def test_json_beyond_the_parser_is_not_called_malformed(inputs):
+    unused = ["[" * 1001 + "]" * 1001, f'"{"x" * 21_000_000}"', "9" * 1001, f'"{"[" * 1001}" x', "1"]
+    bodies = [f'{{"attr": [{{}}], "unused": {value}}}' for value in unused]
+    inputs.add("captures", [capture(n, "pmi", body) for n, body in enumerate(bodies)])
+    assert_rows(inputs.run(pmi_series).select("doc_id"), [(4,)])
+    assert inputs.reasons("pmi_series") == dict(enumerate(["json_beyond_limits"] * 3 + ["bad_json"]))
