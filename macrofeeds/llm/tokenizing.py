@@ -13,11 +13,18 @@ from macrofeeds.llm.texts import SPACE, from_utf8, utf8
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 640_000
 MAX_REMEMBERED_LENGTH = 40
 
-_WORDS_PER_CALL = 2048
-_PROBE = "It's 12 345, or  so:\n\n a é\u00a0 b \u0301c . ! x\t y \n"
+_WORDS_PER_CALL = 256
+_MARKS = "!#$%&)*,.:;?"
+_PROBE = "It's 12 345, or  so:\n\n a é\u00a0 b \u0301c . ! x\t y.\nZ\nz.z" + "a".join(_MARKS)
+
+_OTHER, _LETTER, _MARK = range(3)
+_KIND_OF_BYTE = bytes(
+    _LETTER if bytes([code]).isalpha() else _MARK if chr(code) in _MARKS else _OTHER
+    for code in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,29 +33,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space that follows a character other than white space."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
+    """The bounds of the texts, and the places within them where common tokenizers cut anyway.
+
+    They cut before a space and after a line break if no white space precedes it, and between an
+    ASCII letter and a punctuation mark.
+    """
+    after_visible = np.zeros(len(data), bool)
+    after_visible[1:] = data[:-1] > SPACE
     # In UTF-8, white space beyond ASCII is two bytes led by C2 or three led by E1, E2 or E3.
-    cuts[2:-1] &= data[:-2] != 0xC2
-    cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    after_visible[2:] &= data[:-2] != 0xC2
+    after_visible[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-1] = after_visible & (data == SPACE)
+    cuts[1:-1] |= (after_visible & (data == ord("\n")))[:-1] & (kinds[1:] == _LETTER)
+    cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer cuts a text before spaces anyway, so that words encode on their own."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(t.rstrip or " " in t.content for t in added):
-        return False
+def _cuts_words_anyway(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer makes the same cuts in a probe, so that words encode on their own."""
+
+    def words(text: str) -> list[str]:
+        data, bounds = utf8(pa.array([text]))
+        return from_utf8(data, _word_cuts(data, bounds)).to_pylist()
 
     def units(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    data, bounds = utf8(pa.array([_PROBE]))
-    words = from_utf8(data, _word_cuts(data, bounds)).to_pylist()
-    return units(_PROBE) == [unit for word in words for unit in units(word)]
+    return (
+        tokenizer.pre_tokenizer is not None
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or len(words(token.content)) > 1
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+        and units(_PROBE) == [unit for word in words(_PROBE) for unit in units(word)]
+    )
 
 
 class Encoder:
@@ -56,14 +78,14 @@ class Encoder:
 
     Broadcast it: its size is that of the vocabulary, executors need no copy of the file, and each
     Python worker then keeps its remembered words from task to task. A tokenizer that merges across
-    spaces gets whole texts instead of words.
+    words gets whole texts instead.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        self._by_word = _cuts_words_anyway(self._tokenizer)
         self._remembered: dict[str, bytes] = {}
         self.end_id = end_id
         self.max_id = max(end_id, *self._tokenizer.get_vocab().values())
