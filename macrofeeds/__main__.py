@@ -2,19 +2,28 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from macrofeeds.catalog import jobs, summary
 from macrofeeds.session import build_session
 
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 # The job parameters that can be given as options. A job offers those that it takes.
 OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
     "out_dir": {"required": True, "help": "the folder of the outputs; the same on every run"},
-    "files_per_batch": {"type": int, "help": "input files per batch (default: all that are new)"},
+    "files_per_batch": {"type": int, "help": "input files per batch (default: up to 256 GiB)"},
     "jobs": {"nargs": "+", "help": "run only these collection jobs"},
-    "since": {"help": "read only what was fetched from this day on, as yyyy-mm-dd"},
-    "run_id": {"help": "the run to start or resume (default: one per state of the input)"},
+    "polled": {"action": "store_true", "help": "read what was polled into the output folder"},
+    "headers": {"type": _json_file, "help": "a JSON file of request headers by feed or host"},
+    "urls": {"type": _json_file, "help": "a JSON file of each CSV file's url, by path or name"},
+    "pattern": {"help": "a glob for the names of the folder's files (default: all)"},
     "folder": {"help": "read this folder of files instead of the table"},
     "charset": {"help": "the encoding of the folder's files"},
     "selectors": {"nargs": "+", "help": "selectors such as a.download"},

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from macrofeeds.functions.dates import month_index
 from macrofeeds.plans.feeds.pmi import SERIES
 from macrofeeds.plans.histories.indices import NO_CHANGE, monthly_panel, monthly_values
+from macrofeeds.plans.histories.stored import index_history
 from macrofeeds.session import pinned
-from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
 MONTHLY_SMOOTHING = 14_400
@@ -48,7 +48,7 @@ def hodrick_prescott(values: np.ndarray, smoothing: float) -> np.ndarray:
     return level + np.array(trend[:count])
 
 
-def pmi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def pmi_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each index's smooth Hodrick-Prescott trend, which also bridges its missing months."""
 
     @F.pandas_udf("actual array<double>, trend array<double>")
@@ -61,7 +61,7 @@ def pmi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reading = F.struct(month_index(F.col("month")).alias("month"), "actual")
     return (
-        monthly_values(read_table(spark, data_dir, "pmi_history"))
+        monthly_values(index_history(Workspace(spark, data_dir, out_dir)))
         .groupBy("url")
         .agg(F.min("month").alias("start"), F.collect_list(reading).alias("readings"))
         .where(F.array_size("readings") >= MIN_TREND_MONTHS)
@@ -95,7 +95,7 @@ def pmi_common_factor(spark: SparkSession, data_dir: str, out_dir: str | None =
     varying = F.array_min(F.array(*[F.min(index) < F.max(index) for index in INDICES]))
     months = F.sort_array(F.collect_list(F.struct("month", F.array(*INDICES).alias("indices"))))
     fitted = pinned(
-        monthly_panel(space.read("pmi_history").where(F.col("url").like("%/%.json")))
+        monthly_panel(index_history(space).where(F.col("url").like("%/%.json")))
         .dropna()
         .groupBy("host")
         .agg(months.alias("panel"), varying.alias("varying"))

@@ -18,6 +18,7 @@ from macrofeeds.functions.numbers import is_finite
 from macrofeeds.operators.calendar import by_days, by_months
 from macrofeeds.plans.histories.indices import monthly_values
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
+from macrofeeds.plans.histories.stored import LEVELS, index_history
 from macrofeeds.session import pinned
 from macrofeeds.workspace import Workspace
 
@@ -71,7 +72,7 @@ def pmi_next_reading(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return F.avg("actual").over(by_months(["url"]).rangeBetween(first, last))
 
     last_month = F.max("month").over(Window.partitionBy("url"))
-    examples = monthly_values(space.read("pmi_history")).withColumns(
+    examples = monthly_values(index_history(space)).withColumns(
         {
             "baseline": mean(-1, -1),
             "held_out": F.col("month") > F.add_months(last_month, -HELD_OUT_MONTHS),
@@ -101,7 +102,7 @@ def reservoir_level_forecast(
         return middle(F.sort_array(F.collect_list("level").over(days.rangeBetween(first, last))))
 
     known = -HORIZON_DAYS
-    examples = daily_levels(space.read("reservoir_history")).withColumns(
+    examples = daily_levels(LEVELS.read(space)).withColumns(
         {
             "actual": F.col("level"),
             "baseline": F.last("level").over(days.rangeBetween(EVER, known)),

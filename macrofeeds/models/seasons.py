@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
+from macrofeeds.plans.histories.stored import LEVELS
 from macrofeeds.session import pinned
 from macrofeeds.workspace import Workspace
 
@@ -86,7 +87,7 @@ def reservoir_season_clusters(
 ) -> DataFrame:
     """Group subsystems into four k-means clusters by the shape of their year; store the centres."""
     space = Workspace(spark, data_dir, out_dir)
-    profiles = pinned(yearly_profiles(space.read("reservoir_history")))
+    profiles = pinned(yearly_profiles(LEVELS.read(space)))
     members = _assigned(profiles, _settled(profiles, _starting_centres(profiles)))
     space.table("reservoir_season_clusters/centres", CENTRES).replace(_clusters(members))
     swing = F.array_max("profile") - F.array_min("profile")

@@ -1,27 +1,30 @@
 """Finding an element again after its publisher has rearranged the page.
 
-The pages of a source in which a selector works show what the wanted element looks like: its
-classes, its ancestors, and the shape of its text and link. In a page where it finds nothing, the
-element with most of these traits is proposed, by its path or class as the old selector did it,
-unless that path or class means something else in the good pages.
+The pages of a source that its jobs accept show what each wanted element looks like: its classes,
+its ancestors, its place among its peers, and the shape of its text and link. In a page that they
+reject, the element with most of these traits is proposed, by its path or class as the old selector
+did it, unless that path or class means something else in the accepted pages. If the old selector
+still takes that element, the page was rejected for another reason and needs no proposal.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofeeds.functions.arrays import numbered
 from macrofeeds.functions.dates import MONTHS, PADDED_DATE
 from macrofeeds.functions.text import words
 from macrofeeds.functions.urls import last_piece
 from macrofeeds.functions.verdicts import succeeded
-from macrofeeds.operators.html import extract
 from macrofeeds.operators.keyed import last_per_key, lookup
 from macrofeeds.operators.selectors import ByPath, ByTag, Lookalikes
 from macrofeeds.plans.feeds import fiscal_forecasts, inflation_targets, open_interest
 from macrofeeds.plans.feeds import published_files as files
-from macrofeeds.plans.feeds.collector import once_each
-from macrofeeds.session import pinned
+from macrofeeds.plans.feeds.collector import Selection, once_each, preselected
+from macrofeeds.plans.feeds.daily_run import COLLECTORS
+from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sources.tables import read_table
 
 MIN_LIKENESS = 0.25
@@ -31,40 +34,53 @@ PAGE = (*SOURCE, "selector", "doc_id", "fetched_at")
 
 @dataclass(frozen=True)
 class Target:
-    """What a feed's job looks for: an element whose text or link shows `form`."""
+    """What a feed's jobs look for: an element whose link or text shows `form`.
+
+    Of those at `place` that also show `needs`, they take the first, or all if there are `many`.
+    """
 
     feed: str
     name: str
     place: ByTag | ByPath
     form: str
-
-    def as_column(self) -> Column:
-        fields = {
-            "feed": self.feed,
-            "target": self.name,
-            "selector": str(self.place),
-            "tag": self.place.tag,
-            "form": self.form,
-            "by_class": isinstance(self.place, ByTag),
-        }
-        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    needs: str = ""
+    many: bool = False
+
+    def search(self) -> Column:
+        """A struct of the target, a page's lookalike `elements`, and the positions of the `taken`."""
+        elements = numbered(F.col(self.feed)[self.name])
+        found = F.filter(elements, lambda element: element.found & _content(element).rlike(self.needs))
+        return F.struct(
+            F.lit(self.name).alias("target"),
+            F.lit(str(self.place)).alias("selector"),
+            F.lit(isinstance(self.place, ByTag)).alias("by_class"),
+            elements.alias("elements"),
+            (found.pos if self.many else F.slice(found.pos, 1, 1)).alias("taken"),
+        )
 
 
 _FILE = r"(?i)\.(?:xlsx?|pdf|png)"
 TARGETS = (
     Target("open_interest", "date", open_interest.RELEASE_NOTE.where, PADDED_DATE),
-    Target("open_interest", "table", open_interest.MARKET_TABLES, open_interest.DOLLAR_FUTURES),
+    Target("open_interest", "table", open_interest.MARKET_TABLES, f"^{open_interest.DOLLAR_FUTURES}\n"),
     Target("inflation_targets", "table", inflation_targets.TABLE, "(?m)^[0-9]{4}"),
     Target("fiscal_forecasts", "date", fiscal_forecasts.RELEASE_NOTE.where, PADDED_DATE),
+    Target("fiscal_forecasts", "topic", fiscal_forecasts.TOPICS.where, r"[^\W\d]{3}", many=True),
+    Target("fiscal_forecasts", "value", fiscal_forecasts.VALUES.where, r"^-?[0-9]", many=True),
     Target("employment", "date", files.EMPLOYMENT_HEADING.where, "|".join(MONTHS)),
     Target("household_debt", "link", files.HOUSEHOLD_DEBT_LINK.where, _FILE),
-    Target("treasury", "link", files.TREASURY_LINKS.where, _FILE),
+    Target("proxy_rate", "link", ByTag("a"), r"\.xlsx\?[0-9]", needs=files.PROXY_RATE_LINK),
+    Target("treasury", "link", files.TREASURY_LINKS.where, _FILE, many=True),
     Target("policy_minutes", "link", files.MINUTES_LINK.where, _FILE),
     Target("fuel_report", "link", files.FUEL_IMAGE.where, _FILE),
     Target("fuel_report", "date", files.FUEL_HEADING.where, PADDED_DATE),
 )
 
 
+def _content(element: Column) -> Column:
+    return F.coalesce(element.link, element.text)
+
+
 def _address(element: Column, by_class: Column) -> Column:
     """A selector for the element: 'tag.classes' if that is wanted and it has any, else its path."""
     by_name = F.concat_ws(".", element.tag, element.classes)
@@ -73,14 +89,17 @@ def _address(element: Column, by_class: Column) -> Column:
 
 def _traits(element: Column, address: Column) -> Column:
     """What stays the same about an element from release to release; digits don't."""
-    title = F.substring_index(element.text, "\n", 1)
+    text, name = (F.regexp_replace(x, "[0-9]+", "9") for x in (element.text, last_piece(element.link)))
     kinds = {
         "address": F.array(address),
-        "path": F.array(element.path),
         "within": F.regexp_extract_all(element.path, F.lit(r"/([^/\[]+)")),
         "class": words(element.classes),
-        "word": words(F.regexp_replace(title, "[0-9]+", "9")),
-        "link": words(F.regexp_replace(last_piece(element.link), "[0-9]+", "9")),
+        "peer": F.array(
+            element.peer_pos.cast("string"), F.concat_ws("/", element.peer_pos, element.n_peers)
+        ),
+        "word": words(text),
+        "link": F.array_append(words(name), name),
+        "shape": F.array(F.regexp_replace(F.coalesce(name, text), r"\p{L}[\p{L} _]*", "a")),
     }
 
     def named(kind: str) -> Column:
@@ -89,99 +108,127 @@ def _traits(element: Column, address: Column) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*map(named, kinds)))))
 
 
-def _content(element: Column) -> Column:
-    return F.coalesce(element.link, element.text)
-
-
-def _search(target: Column) -> Column:
-    """Whether the target's selector is `lost` in a page, and the elements of its tag and form."""
-
-    def fits(element: Column) -> Column:
-        return (element.tag == target.tag) & F.rlike(_content(element), target.form)
-
-    return (
-        target.dropFields("feed", "tag", "form")
-        .withField("lost", ~F.array_contains(F.flatten("elements.matches"), target.selector))
-        .withField("fitting", F.filter("elements", fits))
-    )
-
+def lookalikes(pages: DataFrame) -> DataFrame:
+    """A row per page, target and element that fits it, or one with a null `pos` if none does.
 
-def _candidates(captures: DataFrame) -> DataFrame:
-    """The fitting elements of pages in which a selector is lost, or finds one that is `wanted`."""
-    watched = succeeded() & F.col("feed").isin([target.feed for target in TARGETS])
-    pages = extract(
-        captures.where(watched).select("doc_id", "feed", "url", "fetched_at", "body"),
-        "body",
-        elements=Lookalikes(tuple(target.place for target in TARGETS)),
-    )
-    targets = F.array(*[target.as_column() for target in TARGETS])
-    searches = F.transform(F.filter(targets, lambda target: target.feed == F.col("feed")), _search)
-    element, selector = F.col("element"), F.col("selector")
-    return (
-        once_each(pages.withColumn("searches", searches).drop("elements"))
+    `accepted` tells whether any job of the feed accepts the page, and `is_taken` whether the old
+    selector takes the element. Each page is parsed once for both.
+    """
+    jobs = [collector for collector in COLLECTORS.values() if collector.selection]
+    selections = [
+        Selection(
+            job.selection.feed,
+            **job.selection.selectors,
+            **{t.name: Lookalikes(t.place, t.form) for t in TARGETS if t.feed == job.selection.feed},
+        )
+        for job in jobs
+    ]
+    selected = preselected(pages.where(succeeded()), selections)
+    outcomes = [job.view(job.parse(selected)).select("doc_id", "reason") for job in jobs]
+    verdicts = reduce(DataFrame.union, outcomes).groupBy("doc_id")
+    searches = F.array(*[target.search() for target in TARGETS])
+    own_searches = F.filter(searches, lambda search: search.elements.isNotNull()).alias("searches")
+    element = F.col("element")
+    return pinned(
+        once_each(selected.select("doc_id", "feed", "url", "fetched_at", own_searches))
+        .join(verdicts.agg(F.bool_or(F.isnull("reason")).alias("accepted")), "doc_id")
         .select("*", F.inline("searches"))
-        .where(F.col("lost") | F.array_contains(F.flatten("fitting.matches"), selector))
-        .withColumn("element", F.explode("fitting"))
+        .withColumn("element", F.explode_outer("elements"))
         .withColumn("proposal", _address(element, F.col("by_class")))
         .select(
             *PAGE,
-            "lost",
-            "element.path",
+            "accepted",
+            "element.pos",
             "proposal",
-            F.array_contains(element.matches, selector).alias("wanted"),
-            _traits(element, F.col("proposal")).alias("traits"),
+            F.array_contains("taken", element.pos).eqNullSafe(True).alias("is_taken"),
+            F.when(element.isNotNull(), _traits(element, F.col("proposal"))).alias("traits"),
             F.substring_index(_content(element), "\n", 1).alias("example"),
+            F.xxhash64(F.coalesce(last_piece(element.link), element.text)).alias("content"),
         )
     )
 
 
-def _likeness(candidates: DataFrame) -> DataFrame:
-    """Score the candidates of pages where the selector is lost; a typical wanted element has 1."""
-    traits = candidates.withColumn("trait", F.explode("traits")).drop("traits")
-    n_wanted = F.count_if("wanted")
+def _trait_shares(known: DataFrame) -> DataFrame:
+    """What each trait adds to a likeness, such that a typical wanted element reaches 1."""
+    n_wanted = F.count_if("is_taken")
     # A trait weighs more the more wanted elements have it, and the fewer others do.
     weights = pinned(
-        traits.where(~F.col("lost"))
+        known.where("accepted")
+        .withColumn("trait", F.explode("traits"))
         .groupBy(*SOURCE, "trait")
         .agg(n_wanted.alias("n_wanted"), (n_wanted / F.count("*") * n_wanted).alias("weight"))
     )
     typical = weights.groupBy(*SOURCE).agg(
-        (F.sum(F.col("weight") * F.col("n_wanted")) / F.max("n_wanted")).alias("typical")
+        F.try_divide(F.sum(F.col("weight") * F.col("n_wanted")), F.max("n_wanted")).alias("typical")
     )
-    share = F.col("weight") / F.col("typical")
-    shares = lookup(weights, typical, SOURCE).withColumn("share", share)
-    holds_something_else = F.col("trait").startswith("address:") & F.col("n_wanted").eqNullSafe(0)
-    return (
-        lookup(traits.where("lost"), shares, [*SOURCE, "trait"], "inner")
-        .groupBy(*PAGE, "path", "proposal", "example")
-        .agg(
-            F.round(F.least(F.sum("share"), F.lit(1.0)), 3).alias("likeness"),
-            F.bool_or(holds_something_else).alias("taken"),
-        )
-        .where(~F.col("taken"))
+    return lookup(weights, typical, SOURCE).withColumn("share", F.col("weight") / F.col("typical"))
+
+
+def page_proposals(known: DataFrame, pages: DataFrame) -> DataFrame:
+    """The best element for each target that has moved in a rejected page; both are `lookalikes`.
+
+    Where a target is lost and nothing resembles it enough, the `proposal` is null.
+    """
+    rejected = pages.where(~F.col("accepted")).withColumn("trait", F.explode_outer("traits"))
+    means_another = F.col("trait").startswith("address:") & F.col("n_wanted").eqNullSafe(0)
+    likeness = F.round(F.least(F.zeroifnull(F.sum("share")), F.lit(1.0)), 3)
+    scored = (
+        lookup(rejected.drop("traits"), _trait_shares(known), [*SOURCE, "trait"])
+        .groupBy(*PAGE, (-F.col("pos")).alias("earliness"), "proposal", "is_taken", "example", "content")
+        .agg(F.when(F.bool_or(means_another), 0.0).otherwise(likeness).alias("likeness"))
+    )
+    is_likely = F.col("likeness") >= MIN_LIKENESS
+    ranked = scored.withColumn("stands", is_likely | F.col("is_taken"))
+    best = last_per_key(ranked, PAGE, ["stands", "likeness", "is_taken", "earliness"])
+    shown = {name: F.when(is_likely, F.col(name)) for name in ("proposal", "example", "content")}
+    is_new = ~F.col("is_taken") & ~F.col("proposal").eqNullSafe(F.col("selector"))
+    return best.where(is_new).withColumns(shown)
+
+
+def _summary(proposals: DataFrame, *more: Column) -> DataFrame:
+    return proposals.groupBy(*SOURCE, "selector", "proposal").agg(
+        F.count("*").alias("n_pages"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.max("likeness").alias("likeness"),
+        F.max("doc_id").alias("example_doc_id"),
+        F.max_by("example", "doc_id").alias("example"),
+        *more,
     )
 
 
 def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a new selector for each table, date or link that a source's old one no longer finds.
+    """Propose a new selector for each table, date or link that has moved in a rejected page.
 
     One row per source, target and `proposal`, with the number and period of the pages that it
-    would repair, its `likeness` to the known element from 0 to 1, and an example to check it by.
+    would repair, its `likeness` to the known element from 0 to 1, and an example to check it by. A
+    null proposal counts the pages in which the target is gone without a likely successor.
     """
-    candidates = pinned(_candidates(read_table(spark, data_dir, "captures")))
-    likely = _likeness(candidates).where(F.col("likeness") >= MIN_LIKENESS)
-    return (
-        last_per_key(likely, PAGE, ["likeness", "path"])
-        .groupBy(*SOURCE, "selector", "proposal")
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.max("likeness").alias("likeness"),
-            F.max("doc_id").alias("example_doc_id"),
-            F.max_by("example", "doc_id").alias("example"),
-        )
+    elements = lookalikes(read_table(spark, data_dir, "captures"))
+    return _summary(page_proposals(elements, elements))
+
+
+def redesign_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose selectors for the designs that publishers are trying out, and check each proposal.
+
+    The rows are those of `selector_repair`, for `redesigned_pages`. `n_checked` counts the pages
+    whose source also has an accepted capture of that day, and `n_confirmed` those in which the
+    proposed element has the text or file name that the old selector takes from that capture.
+    """
+    as_captures = {"doc_id": F.col("page_id"), "status": F.lit(200), "error": F.lit("")}
+    known, trials = in_parallel(
+        spark,
+        lambda: lookalikes(read_table(spark, data_dir, "captures")),
+        lambda: lookalikes(read_table(spark, data_dir, "redesigned_pages").withColumns(as_captures)),
     )
+    day = F.to_date("fetched_at").alias("day")
+    published = known.where(F.col("accepted") & F.col("is_taken")).select(*SOURCE, day, "content")
+    proposals = page_proposals(known, trials).select("*", day)
+    for flag, keys in (("checked", [*SOURCE, "day"]), ("confirmed", published.columns)):
+        seen = published.select(*keys, F.lit(True).alias(flag)).distinct()
+        proposals = lookup(proposals, seen, keys)
+    counts = [F.count(flag).alias(f"n_{flag}") for flag in ("checked", "confirmed")]
+    return _summary(proposals, *counts).withColumnRenamed("example_doc_id", "example_page_id")
 
 
-JOBS = (selector_repair,)
+JOBS = (selector_repair, redesign_selectors)

@@ -1,13 +1,14 @@
 """From a table of pages to typed columns, cell rows and regular grids."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from macrofeeds.operators.keyed import spread
 from macrofeeds.operators.markup import parse
@@ -24,21 +25,11 @@ def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
     A page is parsed once for all selectors, equal pages of an Arrow batch share that work, and
     only what was selected leaves the task. A null page is an empty one.
     """
-    found = StructType.fromDDL(", ".join(f"`{n}` {s.schema}" for n, s in selectors.items()))
-    found_type = to_arrow_type(found)
-
-    def select(page: pa.BinaryScalar) -> tuple:
-        document = parse(page.as_py().decode(errors="replace"))
-        return tuple(selector.read(document) for selector in selectors.values())
+    found = _found_schema(selectors)
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = batch[html].fill_null("").cast(pa.binary()).dictionary_encode()
-            chunks = [
-                pa.array([select(page) for page in chunk], found_type)
-                for chunk in batched(distinct.dictionary, _PAGES_IN_MEMORY)
-            ]
-            columns = pa.concat_arrays(chunks).take(distinct.indices).flatten()
+            columns = _select(batch[html].fill_null(""), selectors, found).flatten()
             kept = batch.drop_columns(html)
             yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *selectors])
 
@@ -46,6 +37,47 @@ def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
     return _arranged(pages, html).mapInArrow(select_all, schema)
 
 
+def extract_by_kind(
+    pages: DataFrame, html: str, kind: str, selectors: Mapping[str, Mapping[str, Selector]]
+) -> DataFrame:
+    """`extract` for several kinds of pages in one scan, each with its own selectors.
+
+    Every value of the column `kind` gets a struct column of its name, null in other kinds' rows.
+    """
+    found = {value: _found_schema(own) for value, own in selectors.items()}
+
+    def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, result = batch[html].fill_null(""), batch.drop_columns(html)
+            for value, own in selectors.items():
+                of_kind = pc.if_else(pc.equal(batch[kind], value), bodies, None)
+                result = result.append_column(value, _select(of_kind, own, found[value]))
+            yield result
+
+    added = [StructField(value, schema) for value, schema in found.items()]
+    schema = StructType([*pages.drop(html).schema, *added])
+    return _arranged(pages, html).mapInArrow(select_all, schema)
+
+
+def _found_schema(selectors: Mapping[str, Selector]) -> StructType:
+    return StructType.fromDDL(", ".join(f"`{name}` {s.schema}" for name, s in selectors.items()))
+
+
+def _select(pages: pa.Array, selectors: Mapping[str, Selector], found: StructType) -> pa.Array:
+    """A struct of the selectors' matches for each page that is not null."""
+
+    def select(page: pa.BinaryScalar) -> tuple:
+        document = parse(page.as_py().decode(errors="replace"))
+        return tuple(selector.read(document) for selector in selectors.values())
+
+    distinct, found_type = pages.cast(pa.binary()).dictionary_encode(), to_arrow_type(found)
+    chunks = [
+        pa.array([select(page) for page in chunk], found_type)
+        for chunk in batched(distinct.dictionary, _PAGES_IN_MEMORY)
+    ]
+    return pa.chunked_array(chunks, found_type).combine_chunks().take(distinct.indices)
+
+
 def _arranged(pages: DataFrame, html: str) -> DataFrame:
     """The pages where they lie or, if the session asks for it, with equal ones side by side.
 

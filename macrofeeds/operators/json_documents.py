@@ -4,7 +4,7 @@
 element. Here a body is either well-formed or not, and an odd value spoils only its own field.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import bind
@@ -20,13 +20,20 @@ _MAX_BYTES, _MAX_NAME, _MAX_DIGITS, _MAX_DEPTH = 16_000_000, 50_000, 1000, 999
 def with_json(
     rows: DataFrame, text: str, path: str | Column = "", schema: str = "variant"
 ) -> DataFrame:
-    """Parse `text` into `json`: whether it is `well_formed`, and its `value` at `path` as `schema`.
+    """Add the `json_of` the column `text` as `json`, with all cores sharing the work."""
+    return spread(rows, text).withColumn("json", json_of(rows.sparkSession, text, path, schema))
+
+
+def json_of(
+    spark: SparkSession, text: str, path: str | Column = "", schema: str = "variant"
+) -> Column:
+    """A struct of whether `text` is `well_formed`, and its `value` at `path` as `schema`.
 
     A path is empty for the whole document, or like '.attr' for a field. A text that was not read,
     but may only be too large or deep for Spark's parser, is marked as not `within_limits`.
     Lets the session accept objects that repeat a name, as RFC 8259 does; the last value counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. In the list [text, checksum], the checksum is
     # the second item only if the text is exactly one value.
     checksum = F.xxhash64(text).cast("string")
@@ -40,7 +47,7 @@ def with_json(
         fields = {"well_formed": well_formed, "within_limits": within_limits, "value": value}
         return F.struct(*[field.alias(name) for name, field in fields.items()])
 
-    return spread(rows, text).withColumn("json", bind(listed, unwrap))
+    return bind(listed, unwrap)
 
 
 def _exceeds_limits(text: Column) -> Column:

@@ -67,12 +67,12 @@ class IdSieve:
     more others through beyond that.
     """
 
-    def __init__(self, ids: DataFrame, column: str) -> None:
-        number = F.col(column).cast("long")
+    def __init__(self, ids: DataFrame, column: str | Column) -> None:
+        number = (F.col(column) if isinstance(column, str) else column).cast("long")
         self._word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
         self._bit = bit_of(number)
-        words = ids.groupBy(self._word.alias("word")).agg(F.bit_or(self._bit).alias("bits"))
-        self._words = pinned(words.toDF(f"{column}_sieve_word", f"{column}_sieve_bits"))
+        words = ids.groupBy(self._word).agg(F.bit_or(self._bit))
+        self._words = words.toDF("_sieve_word", "_sieve_bits")
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose id is in the set, and perhaps some others."""
@@ -88,6 +88,35 @@ class IdSieve:
         return rows.join(F.broadcast(self._words), is_set, how)
 
 
+def with_bulky(chosen: DataFrame, table: DataFrame, row_id: str) -> DataFrame:
+    """Add the bulky columns of a `table`, whose rows with equal ids are copies, to `chosen` ids.
+
+    Unwanted rows are dropped at the scan, and the wanted ones cross one exchange.
+    """
+    chosen = pinned(chosen)
+    wanted = IdSieve(chosen, row_id).candidates(within_range(table, chosen, row_id))
+    return chosen.hint("shuffle_hash").join(wanted.dropDuplicates([row_id]), row_id)
+
+
+def unseen_once(rows: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
+    """One copy of each bulky row whose id `seen` lacks. Rows that came once are not shuffled."""
+    seen = seen.select(row_id)
+    unseen = pinned(rows.groupBy(row_id).count().join(seen, row_id, "left_anti"))
+    sieve = IdSieve(unseen, row_id)
+    passing = sieve.candidates(within_range(rows, unseen, row_id))
+    strays = sieve.candidates(seen)
+    doubtful = IdSieve(unseen.where(F.col("count") > 1).select(row_id).union(strays), row_id)
+    checked = doubtful.candidates(passing).dropDuplicates([row_id]).join(strays, row_id, "left_anti")
+    return doubtful.others(passing).unionByName(checked)
+
+
+def last_per_key_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`last_per_key` for bulky rows: a row that is alone in its key is not shuffled."""
+    key_hash = F.xxhash64(*keys)
+    contested = IdSieve(rows.groupBy(*keys).count().where(F.col("count") > 1), key_hash)
+    return contested.others(rows).union(last_per_key(contested.candidates(rows), keys, order))
+
+
 def bit_of(number: Column) -> Column:
     """The bit that stands for an integer in the 64-bit word of its block of 64."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

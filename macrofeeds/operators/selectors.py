@@ -1,7 +1,7 @@
 """Declarations of what to take from a page: where to look, and what to read there."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from xml.etree.ElementTree import Element
@@ -121,44 +121,53 @@ class SpannedTables(Tables):
 
 @dataclass(frozen=True)
 class Lookalikes:
-    """Every element with a tag that one of `places` looks for, and which of them it matches."""
+    """The elements that could stand for what `place` finds, and whose link or text shows `form`.
 
-    places: tuple[ByTag | ByPath, ...]
+    Those are the innermost ones of its tag and, unless it is a table, link or image, all elements
+    without children. Peers are the lookalikes with the same classes and tags along their paths.
+    """
+
+    place: ByTag | ByPath
+    form: str = ""
 
     schema = (
         "array<struct<tag:string,path:string,classes:string,text:string,link:string,"
-        "matches:array<string>>>"
+        "found:boolean,peer_pos:int,n_peers:int>>"
     )
 
     def read(self, document: Element) -> list[tuple]:
-        paths = {document: ""}
-        for parent in document.iter():
-            seen: dict[str, int] = {}
-            for child in parent:
-                seen[child.tag] = seen.get(child.tag, 0) + 1
-                paths[child] = f"{paths[parent]}/{child.tag}[{seen[child.tag]}]"
-        matches = defaultdict(list)
-        for place in self.places:
-            for element in place.find(document):
-                matches[element].append(str(place))
-        tags = {place.tag for place in self.places}
-        return [
-            (
-                element.tag,
-                path,
-                " ".join(element.get("class", "").split()),
-                rendered_text(element),
-                element.get("href", element.get("src")),
-                matches[element],
-            )
-            for element, path in paths.items()
-            if element.tag in tags
-        ]
+        tag, found = self.place.tag, set(self.place.find(document))
+        steps: dict[Element, tuple[Element, str]] = {}
+        fitting, peers = [], Counter()
+        for element in document.iter():
+            seen = Counter()
+            for child in element:
+                seen[child.tag] += 1
+                steps[child] = element, f"/{child.tag}[{seen[child.tag]}]"
+            is_leaf = not len(element) and tag not in ("table", "a", "img")
+            if not is_leaf and (element.tag != tag or element.find(f".//{tag}") is not None):
+                continue
+            text, link = rendered_text(element), element.get("href", element.get("src"))
+            if re.search(self.form, link or text):
+                path, classes = _path(element, steps), " ".join(element.get("class", "").split())
+                kind = re.sub(r"\[\d+\]", "", path), classes
+                described = element.tag, path, classes, text, link, element in found
+                fitting.append((*described, peers[kind], kind))
+                peers[kind] += 1
+        return [(*described, peers[kind]) for *described, kind in fitting]
 
 
 type Selector = Elements | Tables | Lookalikes
 
 
+def _path(element: Element, steps: dict[Element, tuple[Element, str]]) -> str:
+    upwards = []
+    while element in steps:
+        element, step = steps[element]
+        upwards.append(step)
+    return "".join(reversed(upwards))
+
+
 def _child_text(element: Element, tag: str) -> str | None:
     child = element.find(tag)
     return None if child is None else rendered_text(child)

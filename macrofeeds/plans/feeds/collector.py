@@ -6,15 +6,17 @@ scan, so bodies are never shuffled and captures cannot affect each other. Result
 exports are then all read from the pinned outcomes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
+from macrofeeds.operators.html import extract, extract_by_kind
 from macrofeeds.operators.keyed import last_per_key
-from macrofeeds.session import in_parallel
+from macrofeeds.operators.selectors import Selector
+from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.workspace import Workspace
@@ -22,10 +24,36 @@ from macrofeeds.workspace import Workspace
 CAPTURE = ("doc_id", "url", "fetched_at", "status", "error")
 
 
+def _answer() -> Column:
+    return F.when(succeeded(), F.col("body")).alias("body")
+
+
 def of_feed(captures: DataFrame, feed: str) -> DataFrame:
     """The feed's captures. Failed ones lose their body, so that no error page is parsed."""
-    body = F.when(succeeded(), F.col("body")).alias("body")
-    return captures.where(F.col("feed") == feed).select(*CAPTURE, body)
+    return captures.where(F.col("feed") == feed).select(*CAPTURE, _answer())
+
+
+class Selection:
+    """What the jobs of a feed take from each of its pages."""
+
+    def __init__(self, feed: str, /, **selectors: Selector) -> None:
+        self.feed, self.selectors = feed, selectors
+
+    def of(self, captures: DataFrame) -> DataFrame:
+        """The feed's captures with a column per selector. They may be raw or `preselected`."""
+        if self.feed in captures.columns:
+            return captures.where(F.col("feed") == self.feed).select(*CAPTURE, f"{self.feed}.*")
+        return extract(of_feed(captures, self.feed), "body", **self.selectors)
+
+
+def preselected(captures: DataFrame, selections: Iterable[Selection]) -> DataFrame:
+    """The captures of several feeds, pinned with their selections in place of their bodies.
+
+    It takes one scan, where each job on its own would read the bodies of all feeds.
+    """
+    selectors = {selection.feed: selection.selectors for selection in selections}
+    pages = captures.where(F.col("feed").isin(*selectors)).select(*CAPTURE, "feed", _answer())
+    return pinned(extract_by_kind(pages, "body", "feed", selectors))
 
 
 def judged(captures: DataFrame, rows: Column, requirements: Mapping[str, Column]) -> DataFrame:
@@ -71,24 +99,37 @@ class Collector:
     """A collection job. Every step of `publish` must be safe to repeat.
 
     Jobs with the same `parse` share its result within a run; `view` makes their outcomes from it.
+    A job on pages names the `selection` that its `parse` reads.
     """
 
     name: str
     parse: Callable[[DataFrame], DataFrame]
     publish: Callable[[DataFrame, Workspace, str], DataFrame]
+    selection: Selection | None = None
     view: Callable[[DataFrame], DataFrame] = lambda parsed: parsed
     rejects: Callable[[DataFrame, Workspace], DataFrame] = rejected_captures
+    reads_downloads: bool = False
 
     def outcomes(self, space: Workspace) -> DataFrame:
         """One row per capture of the job's feed."""
-        return self.view(space.once(self.parse, "captures"))
+        is_preselected = self.selection and "selections" in space.inputs
+        return self.view(space.once(self.parse, "selections" if is_preselected else "captures"))
 
     def run(self, space: Workspace) -> DataFrame:
-        """Write the job's outputs and rejects, and return its result."""
-        outcomes = self.outcomes(space)
+        """Write the job's outputs and rejects for all captures, and return its result."""
+        return self.store(self.outcomes(space), space)
+
+    def store(self, outcomes: DataFrame, space: Workspace) -> DataFrame:
+        """Write the outputs and rejects of these outcomes, and return the job's result."""
         result, _ = in_parallel(
             space.spark,
             lambda: self.publish(outcomes, space, self.name),
             lambda: space.quarantine(self.name, self.rejects(outcomes, space)),
         )
         return result
+
+
+def share_one_scan(space: Workspace, collectors: Iterable[Collector]) -> None:
+    """Have the pages of all these jobs parsed together, when the first asks for its outcomes."""
+    selections = [collector.selection for collector in collectors if collector.selection]
+    space.inputs["selections"] = lambda: preselected(space.read("captures"), selections)

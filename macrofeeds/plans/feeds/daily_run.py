@@ -1,9 +1,8 @@
 """The daily entry point for all collection jobs."""
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +16,14 @@ from macrofeeds.plans.feeds import (
     published_files,
     reservoirs,
 )
-from macrofeeds.plans.feeds.collector import Collector
-from macrofeeds.plans.files.fetching import download, poll_watchlist
-from macrofeeds.session import in_parallel, matching_paths, temporary_folder
-from macrofeeds.sinks.tables import Table
-from macrofeeds.sources.tables import read_table
+from macrofeeds.plans.feeds.increments import collect_new, input_landing, verdicts
+from macrofeeds.plans.files.fetching import download, fetched_table, poll_watchlist
+from macrofeeds.session import matching_paths
+from macrofeeds.sources.headers import DEFAULT_HEADERS, HeaderRules
+from macrofeeds.sources.landing import Landing
 from macrofeeds.sources.transports import Network, Transport
 from macrofeeds.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 COLLECTORS = {
     collector.name: collector
     for collector in (
@@ -40,11 +37,7 @@ COLLECTORS = {
         *published_files.ARCHIVERS,
     )
 }
-POLLED_TABLES = ("captures", "downloads")
 LEDGER = "job string, day date, n_failed long, n_empty long, n_loaded long, n_rows long"
-ATTEMPTS = 2
-# Copying the captures apart by feed takes a read, a write and a read, so it pays above three jobs.
-MAX_JOBS_WITHOUT_SPLIT = 3
 
 
 def run_all_feeds(
@@ -52,22 +45,30 @@ def run_all_feeds(
     data_dir: str,
     out_dir: str | None = None,
     jobs: Sequence[str] | None = None,
-    since: str | None = None,
-    run_id: str | None = None,
+    polled: bool = False,
 ) -> DataFrame:
-    """Run all thirteen collection jobs, or the named `jobs`, and return the run's ledger.
+    """Run all thirteen collection jobs, or the named `jobs`, on what is new; return their ledger.
 
-    The ledger counts each job's failed, empty and loaded captures and their rows, per fetch day.
-    With `since` (yyyy-mm-dd), only what was fetched from that day on is read.
+    The ledger counts each job's failed, empty and loaded captures and their rows, per fetch day,
+    over all runs into `out_dir`. A job reads only the input files that it has not finished, so a
+    restart skips finished jobs. With `polled`, the captures and downloads that the polling jobs
+    have stored under `out_dir` stand in for the input tables.
 
     A job that fails is tried once more. If it fails again, the others still finish and the ledger
-    is written before the errors are raised. Starting the same `run_id` again skips the finished
-    jobs; by default, a run is the same as long as no capture or download file has landed.
+    is written before the errors are raised.
     """
-    recent = F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz") if since else F.lit(True)
-    inputs = {name: read_table(spark, data_dir, name).where(recent) for name in POLLED_TABLES}
-    run_id = run_id or f"{since or 'all'}-{_input_version(spark, data_dir)}"
-    return _run(Workspace(spark, data_dir, out_dir, inputs), run_id, jobs)
+    space = Workspace(spark, data_dir, out_dir)
+    names = list(dict.fromkeys(jobs or COLLECTORS))
+    if unknown := set(names) - set(COLLECTORS):
+        raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
+    landing = _fetched_landing if polled else input_landing
+    collectors = [COLLECTORS[name] for name in names]
+    errors = collect_new(space, collectors, landing(space, "captures"), landing(space, "downloads"))
+    ledger = space.table("ledger", LEDGER)
+    ledger.replace(_tally(space))
+    if errors:
+        raise ExceptionGroup(f"{len(errors)} of {len(names)} jobs failed", errors)
+    return ledger.read().where(F.col("job").isin(names))
 
 
 def run_live_feeds(
@@ -75,77 +76,40 @@ def run_live_feeds(
     data_dir: str,
     out_dir: str | None = None,
     transport: Transport | None = None,
+    headers: HeaderRules = DEFAULT_HEADERS,
 ) -> DataFrame:
-    """Collect today's publications from nothing but the watchlist, and return the run's ledger.
+    """Collect today's publications from nothing but the watchlist, and return the ledger.
 
     It polls the sources, fetches the files that their pages announce, and then runs all collection
     jobs on these answers. Starting it again on the same day resumes it.
     """
     space = Workspace(spark, data_dir, out_dir)
     today, transport = datetime.now(UTC).date(), transport or Network()
-    fetched_today = F.to_date("fetched_at") >= today
-    space.inputs["captures"] = poll_watchlist(space, today, transport).where(fetched_today)
-    announced = published_files.announced_urls(space)
-    space.inputs["downloads"] = download(space, announced, today, transport).where(fetched_today)
-    return _run(space, f"live-{today}-{space.read('captures').count()}")
-
-
-def _run(space: Workspace, run_id: str, jobs: Sequence[str] | None = None) -> DataFrame:
-    names = list(dict.fromkeys(jobs or COLLECTORS))
-    if unknown := set(names) - set(COLLECTORS):
-        raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
-    entries = {name: space.table(f"runs/{run_id}/{name}", LEDGER) for name in names}
-    unfinished = {name: entry for name, entry in entries.items() if not entry.exists()}
-    errors = _run_jobs(space, unfinished)
-    counted = reduce(DataFrame.union, [entry.read() for entry in entries.values()])
-    ledger = space.table("ledger", LEDGER)
-    ledger.replace(ledger.read().join(counted, ["job", "day"], "left_anti").union(counted))
-    if errors:
-        raise ExceptionGroup(f"{len(errors)} of {len(names)} jobs failed in run {run_id}", errors)
-    return counted
-
-
-def _input_version(spark: SparkSession, data_dir: str) -> str:
-    """A hash of the input's file listing; no file is opened."""
-    tables = [f"{data_dir}/{name}.parquet" for name in POLLED_TABLES]
-    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-
-
-def _run_jobs(space: Workspace, entries: Mapping[str, Table]) -> list[Exception]:
-    """Run jobs side by side, on captures split by feed so that each reads only its own bodies."""
-    spark = space.spark
-    is_split = matching_paths(spark, f"{space.data_dir}/captures.parquet/feed=*")
-    with temporary_folder(spark) as folder:
-        if len(entries) > MAX_JOBS_WITHOUT_SPLIT and not is_split:
-            captures = space.read("captures")
-            captures.write.partitionBy("feed").parquet(folder)
-            space.inputs["captures"] = spark.read.schema(captures.schema).parquet(folder)
-        runs = [partial(_finish, COLLECTORS[name], space, entry) for name, entry in entries.items()]
-        return [error for error in in_parallel(spark, *runs) if error]
-
-
-def _finish(collector: Collector, space: Workspace, entry: Table) -> Exception | None:
-    """Run a job and then write its ledger `entry`, which marks it as finished."""
-    failure = None
-    for attempt in range(1, ATTEMPTS + 1):
-        try:
-            collector.run(space)
-            entry.replace(_tally(collector.name, collector.outcomes(space)))
-            return None
-        except Exception as error:
-            log.exception("Attempt %d at %s failed", attempt, collector.name)
-            error.add_note(f"in job {collector.name}")
-            failure = error
-    return failure
-
-
-def _tally(job: str, outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy(F.lit(job).alias("job"), F.to_date("fetched_at").alias("day")).agg(
-        F.count_if(~succeeded()).alias("n_failed"),
-        F.count_if(succeeded() & F.isnotnull("reason")).alias("n_empty"),
-        F.count_if(F.isnull("reason")).alias("n_loaded"),
-        F.zeroifnull(F.sum(F.array_size("rows"))).alias("n_rows"),
+    polls = poll_watchlist(space, today, transport, headers)
+    space.inputs["captures"] = polls.where(F.col("day") == today)
+    download(space, published_files.announced_urls(space), today, transport, headers)
+    return run_all_feeds(spark, data_dir, space.out_dir, polled=True)
+
+
+def _fetched_landing(space: Workspace, name: str) -> Landing:
+    """What was fetched into the output folder or, if nothing was, the input table if it exists."""
+    table = fetched_table(space, name)
+    roots = [f"{table.path}/{part}" for part in table.parts()]
+    given = matching_paths(space.spark, f"{space.data_dir}/{name}.parquet")
+    return Landing(space.spark, name, roots or given)
+
+
+def _tally(space: Workspace) -> DataFrame:
+    each = [verdicts(space, job).withColumn("job", F.lit(job)) for job in COLLECTORS]
+    return (
+        reduce(DataFrame.union, each)
+        .groupBy("job", F.to_date("fetched_at").alias("day"))
+        .agg(
+            F.count_if(~succeeded()).alias("n_failed"),
+            F.count_if(succeeded() & F.isnotnull("reason")).alias("n_empty"),
+            F.count_if(F.isnull("reason")).alias("n_loaded"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        )
     )
 
 

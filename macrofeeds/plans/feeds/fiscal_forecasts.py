@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import non_blank, pairs, skip
 from macrofeeds.functions.dates import first_date, four_digit_year
-from macrofeeds.operators.html import extract
 from macrofeeds.operators.keyed import first_per_key
 from macrofeeds.operators.selectors import ByTag, Elements
 from macrofeeds.plans.feeds.collector import (
     CAPTURE,
     Collector,
+    Selection,
     judged,
     newest_accepted,
-    of_feed,
     once_each,
     rows_of,
 )
-from macrofeeds.plans.feeds.csv_history import append_to_history
 from macrofeeds.plans.histories.forecasts import FORECAST, as_stored, stored_history
+from macrofeeds.plans.histories.stored import FORECASTS
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.exports import csv_line, write_lines
 from macrofeeds.sources.tables import CAPTURE_ORDER
@@ -28,6 +27,7 @@ from macrofeeds.workspace import Workspace
 TOPICS = Elements(ByTag("div", "col-xs-8 linha-simples-titulo"), plain=True)
 VALUES = Elements(ByTag("div", "col-xs-1 linha-simples-dado"), plain=True)
 RELEASE_NOTE = Elements(ByTag("ul", "projecoes-ul-linha"), plain=True)
+GRID = Selection("fiscal_forecasts", topics=TOPICS, values=VALUES, notes=RELEASE_NOTE)
 
 
 def release_date(notes: Column) -> Column:
@@ -41,14 +41,7 @@ def parse_forecasts(captures: DataFrame) -> DataFrame:
     Values belong to topics only by position, so a page with one value too few or too many is
     rejected rather than read askew.
     """
-    pages = extract(
-        of_feed(captures, "fiscal_forecasts"),
-        "body",
-        topics=TOPICS,
-        values=VALUES,
-        notes=RELEASE_NOTE,
-    )
-    grids = pages.select(
+    grids = GRID.of(captures).select(
         *CAPTURE,
         release_date(F.col("notes")).alias("release_date"),
         non_blank(F.col("topics.text")).alias("topics"),
@@ -108,8 +101,8 @@ def _publish_vintages(outcomes: DataFrame, space: Workspace, job: str) -> DataFr
     )
 
 
-def _publish_history(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    return append_to_history(space, job, space.read_history("forecast_history"), rows_of(outcomes))
+def _publish_history(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
+    return FORECASTS.append(space, rows_of(outcomes), "capture", "doc_id")
 
 
 def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
@@ -125,8 +118,10 @@ def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataF
     return added
 
 
-FISCAL_FORECASTS = Collector("fiscal_forecasts", parse_forecasts, _publish_vintages)
-FISCAL_FORECAST_HISTORY = Collector("fiscal_forecast_history", parse_forecasts, _publish_history)
+FISCAL_FORECASTS = Collector("fiscal_forecasts", parse_forecasts, _publish_vintages, GRID)
+FISCAL_FORECAST_HISTORY = Collector(
+    "fiscal_forecast_history", parse_forecasts, _publish_history, GRID
+)
 
 
 def fiscal_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,16 +12,15 @@ from macrofeeds.functions.arrays import all_present, numbered, padded, pairs, sh
 from macrofeeds.functions.dates import four_digit_year, month_start
 from macrofeeds.functions.numbers import local_number
 from macrofeeds.functions.text import has_form, last_revision, lines, without
-from macrofeeds.operators.html import extract
 from macrofeeds.operators.keyed import last_per_key
 from macrofeeds.operators.selectors import ByPath, Elements
 from macrofeeds.plans.feeds.collector import (
     CAPTURE,
     Collector,
+    Selection,
     checked_rows,
     judged,
     newest_accepted,
-    of_feed,
     once_each,
     rows_of,
 )
@@ -31,7 +30,7 @@ from macrofeeds.workspace import Workspace
 
 # Where the page keeps the table, and the names under which its columns are published.
 TABLE = ByPath("/html/body/app-root/app-root/div/div/main/dynamic-comp/div/div[7]/div/div/table")
-ROWS = Elements(ByPath(f"{TABLE}/tbody/tr"))
+ROWS = Selection("inflation_targets", found=Elements(ByPath(f"{TABLE}/tbody/tr")))
 FIELDS = (
     "ano",
     "norma",
@@ -62,7 +61,7 @@ def _labelled(fields: Column) -> Column:
 
 def _target_pages(captures: DataFrame) -> DataFrame:
     """Each capture with `years`, the repaired rows that have any text."""
-    pages = extract(of_feed(captures, "inflation_targets"), "body", found=ROWS)
+    pages = ROWS.of(captures)
     tokens = F.transform(F.array_remove("found.text", ""), lines)
     years = F.transform(F.transform(tokens, _repaired), _labelled)
     return pages.select(*CAPTURE, years.alias("years"))
@@ -105,7 +104,7 @@ def _publish_bands(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame
     return rows_of(outcomes).select("doc_id", "url", "pos", "year", "band_width")
 
 
-INFLATION_TARGET_BANDS = Collector("inflation_target_bands", parse_bands, _publish_bands)
+INFLATION_TARGET_BANDS = Collector("inflation_target_bands", parse_bands, _publish_bands, ROWS)
 
 
 def inflation_target_bands(

@@ -9,16 +9,15 @@ from macrofeeds.functions.arrays import all_present, exact_sum, numbered, pick
 from macrofeeds.functions.dates import first_date
 from macrofeeds.functions.numbers import dotted_count
 from macrofeeds.functions.verdicts import first_unmet
-from macrofeeds.operators.html import extract
 from macrofeeds.operators.keyed import last_per_key
 from macrofeeds.operators.selectors import ByPath, Elements, Tables
 from macrofeeds.plans.feeds.collector import (
     CAPTURE,
     Collector,
+    Selection,
     checked_rows,
     judged,
     newest_accepted,
-    of_feed,
     once_each,
     rows_of,
 )
@@ -32,16 +31,14 @@ RELEASE_NOTE = Elements(ByPath("div[1]/div/form/div/div[3]/p", CONTAINER))
 MARKET_TABLES = ByPath("div[2]/div/table", CONTAINER)
 DOLLAR_FUTURES = "MERCADO FUTURO DE DÓLAR"
 BUY_HEADER, SELL_HEADER = "Compra", "Venda"
+ALL_MARKETS = Selection("open_interest", notes=RELEASE_NOTE, tables=Tables(MARKET_TABLES))
+DOLLAR_MARKET = Selection(
+    "open_interest", notes=RELEASE_NOTE, tables=Tables(MARKET_TABLES, DOLLAR_FUTURES)
+)
 
 
-def _market_pages(captures: DataFrame, caption: str | None = None) -> DataFrame:
-    pages = extract(
-        of_feed(captures, "open_interest"),
-        "body",
-        notes=RELEASE_NOTE,
-        tables=Tables(MARKET_TABLES, caption),
-    )
-    return pages.withColumn("release_date", first_date(F.get("notes", 0).text))
+def _market_pages(captures: DataFrame, markets: Selection = ALL_MARKETS) -> DataFrame:
+    return markets.of(captures).withColumn("release_date", first_date(F.get("notes", 0).text))
 
 
 def _position(cells: Column) -> Column:
@@ -62,7 +59,7 @@ def _groups(positions: Column) -> Column:
 def parse_dollar_tables(captures: DataFrame) -> DataFrame:
     """Each capture's release date and the header and positions of its first dollar table."""
     table = F.get("tables", 0)
-    pages = _market_pages(captures, DOLLAR_FUTURES).select(
+    pages = _market_pages(captures, DOLLAR_MARKET).select(
         *CAPTURE,
         "release_date",
         F.get(table["head"], 0).text.alias("header"),
@@ -124,11 +121,9 @@ def _publish_snapshot(outcomes: DataFrame, space: Workspace, job: str) -> DataFr
 FIRST_LAYOUT = Layout(member_rows=(2, 3, 4), group_rows=(5, 7, 9, 10))
 SECOND_LAYOUT = Layout(member_rows=(2, 3), group_rows=(4, 6, 8, 9))
 
-OPEN_INTEREST = Collector(
-    "open_interest", parse_dollar_tables, _publish_snapshot, FIRST_LAYOUT.outcomes
-)
-OPEN_INTEREST_V2 = Collector(
-    "open_interest_v2", parse_dollar_tables, _publish_snapshot, SECOND_LAYOUT.outcomes
+OPEN_INTEREST, OPEN_INTEREST_V2 = (
+    Collector(name, parse_dollar_tables, _publish_snapshot, DOLLAR_MARKET, layout.outcomes)
+    for name, layout in (("open_interest", FIRST_LAYOUT), ("open_interest_v2", SECOND_LAYOUT))
 )
 
 

@@ -24,7 +24,7 @@ from macrofeeds.plans.feeds.collector import (
     once_each,
     rows_of,
 )
-from macrofeeds.session import in_parallel
+from macrofeeds.plans.histories.stored import READING, current_readings, readings_table
 from macrofeeds.sinks.exports import write_csv_snapshots
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.tables import CAPTURE_ORDER, read_table
@@ -41,7 +41,6 @@ SERIES = {
 }
 UNKNOWN_SERIES = "tipo_pmi_desconhecido"
 RECORDS = "array<struct<timestamp:variant,actual:string>>"
-READING = ("url", "reading_day")
 
 
 def series_name(url: Column) -> Column:
@@ -96,42 +95,50 @@ def pmi_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return PMI_SERIES.run(Workspace(spark, data_dir, out_dir))
 
 
-def pmi_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge captured readings into the stored ones: insert new days, update revised, keep others.
-
-    The first run starts from `pmi_history`, later runs from the table that the last one left.
-    """
-    space = Workspace(spark, data_dir, out_dir)
-    job = "pmi_history_upsert"
-    table = space.table(
-        f"{job}/readings", "url string, reading_day date, actual double, change string"
+def _publish_merged(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
+    captured = latest_readings(outcomes).withColumns(
+        {"origin": F.lit("capture"), "source_id": F.col("doc_id")}
     )
-    history = space.read_history("pmi_history")
-    if table.exists():
-        stored = table.read()
-    else:
-        stored = last_per_key(history.dropna(subset="reading_day"), READING, ["entry_id"])
-    captured = latest_readings(parse_readings(space.read("captures")))
-    new, old = F.col("captured"), F.col("stored.actual")
+    # As structs, versions compare by fetch time and id; one that was never fetched is the oldest.
+    version = F.struct("fetched_at", "source_id", "origin", "actual")
     merged = (
-        stored.select(*READING, F.struct("actual").alias("stored"))
-        .join(captured.select(*READING, F.col("actual").alias("captured")), list(READING), "full")
+        current_readings(space)
+        .select(*READING, "is_given", version.alias("stored"))
+        .join(captured.select(*READING, version.alias("captured")), list(READING), "full")
+        .withColumn("newest", F.greatest("stored", "captured"))
         .select(
             *READING,
-            F.coalesce(new, old).alias("actual"),
+            "newest.*",
+            F.col("is_given").eqNullSafe(True).alias("is_given"),
             F.when(F.isnull("stored"), "inserted")
-            .when(new.isNotNull() & ~new.eqNullSafe(old), "updated")
+            .when(~F.col("newest.actual").eqNullSafe(F.col("stored.actual")), "updated")
             .otherwise("kept")
             .alias("change"),
         )
     )
-    undated = history.withColumn("reason", F.when(F.isnull("reading_day"), "no_date"))
-    in_parallel(
-        spark,
-        lambda: table.replace(merged),
-        lambda: space.quarantine(job, as_rejects(undated, "pmi_history")),
-    )
-    return table.read()
+    table = readings_table(space)
+    table.replace(merged)
+    return table.read().select(*READING, "actual", "change")
+
+
+def _merge_rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
+    undated = F.when(F.isnull("reading_day"), "no_date")
+    history = space.read_optional("pmi_history").withColumn("reason", undated)
+    return as_rejects(outcomes, "captures").union(as_rejects(history, "pmi_history"))
+
+
+PMI_HISTORY = Collector(
+    "pmi_history_upsert", parse_readings, _publish_merged, rejects=_merge_rejects
+)
+
+
+def pmi_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge captured readings into the stored ones: insert new days, update revised, keep others.
+
+    The first run starts from `pmi_history`, later runs from the table that the last one left. A
+    late capture never undoes a revision.
+    """
+    return PMI_HISTORY.run(Workspace(spark, data_dir, out_dir))
 
 
 def pmi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

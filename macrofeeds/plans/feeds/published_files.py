@@ -14,15 +14,21 @@ from macrofeeds.functions import urls
 from macrofeeds.functions.arrays import numbered, skip
 from macrofeeds.functions.dates import first_date, four_digit_year, month_number
 from macrofeeds.functions.text import fill_template, is_blank, title_suffix, trimmed, words
-from macrofeeds.operators.html import extract
-from macrofeeds.operators.keyed import last_per_key, lookup
+from macrofeeds.operators.keyed import IdSieve, last_per_key, lookup
 from macrofeeds.operators.selectors import ByPath, ByTag, Elements
-from macrofeeds.plans.feeds.collector import Collector, judged, of_feed, once_each, rows_of
+from macrofeeds.plans.feeds.collector import (
+    Collector,
+    Selection,
+    judged,
+    once_each,
+    rows_of,
+    share_one_scan,
+)
 from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import KeyedTable
-from macrofeeds.sources.tables import DOWNLOAD_ORDER
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY
 from macrofeeds.workspace import Workspace
 
 # Where each publisher's page names its file, and how the file is addressed and renamed.
@@ -40,6 +46,13 @@ FUEL_IMAGE = Elements(ByPath(f"{FUEL_CARD}/img", "page"), link="src")
 FUEL_HEADING = Elements(ByPath(f"{FUEL_CARD}/div/h5", "page"))
 FUEL_NAME = "{vintage}_abicom.png"
 
+EMPLOYMENT_PAGES = Selection("employment", headings=EMPLOYMENT_HEADING)
+HOUSEHOLD_DEBT_PAGES = Selection("household_debt", links=HOUSEHOLD_DEBT_LINK)
+PROXY_RATE_PAGES = Selection("proxy_rate", anchors=Elements(ByTag("a")))
+TREASURY_PAGES = Selection("treasury", links=TREASURY_LINKS)
+MINUTES_PAGES = Selection("policy_minutes", links=MINUTES_LINK)
+FUEL_PAGES = Selection("fuel_report", links=FUEL_IMAGE, headings=FUEL_HEADING)
+
 REQUEST = ("file_url", "day")
 MANIFEST = (
     "doc_id long, pos int, url string, day date, vintage string, file_url string, "
@@ -47,7 +60,7 @@ MANIFEST = (
 )
 ARCHIVE = (
     "url string, file_name string, file_url string, download_id long, fetched_at timestamp_ntz, "
-    "n_bytes long, sha256 string, body binary"
+    f"n_bytes long, sha256 string, body binary, {LARGE_BODY}"
 )
 
 
@@ -87,7 +100,7 @@ def find_employment_files(captures: DataFrame) -> DataFrame:
     year, month = F.get("words", 2), month_number(F.get("words", 0))
     vintage = F.col("vintage")
     pages = (
-        extract(of_feed(captures, "employment"), "body", headings=EMPLOYMENT_HEADING)
+        EMPLOYMENT_PAGES.of(captures)
         .withColumn("words", words(title_suffix(heading)))
         .withColumn("vintage", F.concat(year, F.lpad(month.cast("string"), 2, "0")))
     )
@@ -106,7 +119,7 @@ def find_employment_files(captures: DataFrame) -> DataFrame:
 
 def find_household_debt_files(captures: DataFrame) -> DataFrame:
     """The first download link, with its name shortened."""
-    pages = extract(of_feed(captures, "household_debt"), "body", links=HOUSEHOLD_DEBT_LINK)
+    pages = HOUSEHOLD_DEBT_PAGES.of(captures)
     long_prefix, short_prefix = map(F.lit, HOUSEHOLD_DEBT_RENAMING)
     return _first_link_manifest(
         pages, lambda url: F.replace(urls.last_piece(url), long_prefix, short_prefix)
@@ -116,7 +129,7 @@ def find_household_debt_files(captures: DataFrame) -> DataFrame:
 def find_proxy_rate_files(captures: DataFrame) -> DataFrame:
     """The first link to a versioned workbook; the version is its vintage."""
     pages = (
-        extract(of_feed(captures, "proxy_rate"), "body", anchors=Elements(ByTag("a")))
+        PROXY_RATE_PAGES.of(captures)
         .withColumn("links", F.filter("anchors", lambda anchor: anchor.link.rlike(PROXY_RATE_LINK)))
         .withColumn("vintage", F.regexp_extract(F.get("links", 0).link, PROXY_RATE_LINK, 1))
     )
@@ -125,7 +138,7 @@ def find_proxy_rate_files(captures: DataFrame) -> DataFrame:
 
 def find_treasury_files(captures: DataFrame) -> DataFrame:
     """The yearly workbooks. The leading links of that style lead to face values instead."""
-    pages = extract(of_feed(captures, "treasury"), "body", links=TREASURY_LINKS)
+    pages = TREASURY_PAGES.of(captures)
     links = F.col("links.link")
     requirements = {
         "no_link": F.array_size(links) > TREASURY_LEADING_LINKS,
@@ -136,15 +149,13 @@ def find_treasury_files(captures: DataFrame) -> DataFrame:
 
 def find_policy_minutes_files(captures: DataFrame) -> DataFrame:
     """The document behind the download button."""
-    pages = extract(of_feed(captures, "policy_minutes"), "body", links=MINUTES_LINK)
-    return _first_link_manifest(pages)
+    return _first_link_manifest(MINUTES_PAGES.of(captures))
 
 
 def find_fuel_report_files(captures: DataFrame) -> DataFrame:
     """The image of the leading card, named after the date in the card's heading."""
-    pages = extract(
-        of_feed(captures, "fuel_report"), "body", links=FUEL_IMAGE, headings=FUEL_HEADING
-    ).withColumn("vintage", F.date_format(first_date(F.get("headings", 0).text), "yyyyMMdd"))
+    vintage = F.date_format(first_date(F.get("headings", 0).text), "yyyyMMdd")
+    pages = FUEL_PAGES.of(captures).withColumn("vintage", vintage)
     return _first_link_manifest(
         pages,
         lambda _: fill_template(FUEL_NAME, vintage=F.col("vintage")),
@@ -155,7 +166,7 @@ def find_fuel_report_files(captures: DataFrame) -> DataFrame:
 def file_archive(space: Workspace, job: str) -> KeyedTable:
     """The files that a job has archived, by page and name."""
     keys = ["url", "file_name"]
-    return space.keyed_table(f"{job}/files", ARCHIVE, keys, DOWNLOAD_ORDER, max_parts=None)
+    return space.keyed_table(f"{job}/files", ARCHIVE, keys, DOWNLOAD_ORDER, bulky=True)
 
 
 def _wanted(outcomes: DataFrame) -> DataFrame:
@@ -163,13 +174,26 @@ def _wanted(outcomes: DataFrame) -> DataFrame:
     return rows_of(outcomes).select("doc_id", "url", day, "pos", "vintage", "file_url", "file_name")
 
 
-def _attempts(space: Workspace) -> DataFrame:
-    digests = space.once(digested, "downloads")
-    return digests.withColumn("day", F.to_date("fetched_at")).withColumnRenamed("url", "file_url")
+def _by_request(downloads: DataFrame) -> DataFrame:
+    dated = downloads.withColumn("day", F.to_date("fetched_at"))
+    return dated.withColumnRenamed("url", "file_url")
+
+
+def _attempts(outcomes: DataFrame, space: Workspace) -> DataFrame:
+    """Digested downloads, among them all of the wanted files. No others are hashed for this."""
+    if "digests" in space.inputs:
+        return _by_request(space.read("digests"))
+
+    def digest_wanted() -> DataFrame:
+        downloads, requests = space.read("downloads"), _wanted(outcomes).select(*REQUEST).distinct()
+        ids = lookup(_by_request(downloads), requests, REQUEST, "left_semi")
+        return _by_request(pinned(digested(IdSieve(ids, "download_id").candidates(downloads))))
+
+    return space.shared((_attempts, outcomes), digest_wanted)
 
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
-    served = last_per_key(usable(_attempts(space)), REQUEST, DOWNLOAD_ORDER)
+    served = last_per_key(usable(_attempts(outcomes, space)), REQUEST, DOWNLOAD_ORDER)
     manifest = pinned(lookup(_wanted(outcomes), served, REQUEST))
     listed = space.keyed_table(f"{job}/manifest", MANIFEST, ["doc_id", "pos"], DOWNLOAD_ORDER)
     archive = file_archive(space, job)
@@ -185,7 +209,7 @@ def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str
 
 def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """Bad captures, failed downloads of wanted files, and files that nobody tried to fetch."""
-    wanted, attempts = _wanted(outcomes), _attempts(space)
+    wanted, attempts = _wanted(outcomes), _attempts(outcomes, space)
     failed = lookup(attempts, wanted.select(*REQUEST).distinct(), REQUEST, "left_semi")
     untried = lookup(wanted, attempts.select(*REQUEST).distinct(), REQUEST, "left_anti")
     untried = untried.withColumn("reason", F.lit("not_requested"))
@@ -196,21 +220,27 @@ def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     )
 
 
-def _archiver(name: str, find: Callable[[DataFrame], DataFrame], *details: str) -> Collector:
-    return Collector(name, find, partial(_archive, list(details)), rejects=_rejects)
+def _archiver(
+    name: str, pages: Selection, find: Callable[[DataFrame], DataFrame], *details: str
+) -> Collector:
+    publish = partial(_archive, list(details))
+    return Collector(name, find, publish, pages, rejects=_rejects, reads_downloads=True)
 
 
-EMPLOYMENT = _archiver("employment_archive", find_employment_files, "vintage")
-HOUSEHOLD_DEBT = _archiver("household_debt_archive", find_household_debt_files)
-PROXY_RATE = _archiver("proxy_rate_archive", find_proxy_rate_files, "vintage")
-TREASURY = _archiver("treasury_archive", find_treasury_files, "pos")
-POLICY_MINUTES = _archiver("policy_minutes_archive", find_policy_minutes_files)
-FUEL_REPORT = _archiver("fuel_report_archive", find_fuel_report_files, "vintage")
+EMPLOYMENT = _archiver("employment_archive", EMPLOYMENT_PAGES, find_employment_files, "vintage")
+HOUSEHOLD_DEBT = _archiver(
+    "household_debt_archive", HOUSEHOLD_DEBT_PAGES, find_household_debt_files
+)
+PROXY_RATE = _archiver("proxy_rate_archive", PROXY_RATE_PAGES, find_proxy_rate_files, "vintage")
+TREASURY = _archiver("treasury_archive", TREASURY_PAGES, find_treasury_files, "pos")
+POLICY_MINUTES = _archiver("policy_minutes_archive", MINUTES_PAGES, find_policy_minutes_files)
+FUEL_REPORT = _archiver("fuel_report_archive", FUEL_PAGES, find_fuel_report_files, "vintage")
 ARCHIVERS = (EMPLOYMENT, HOUSEHOLD_DEBT, PROXY_RATE, TREASURY, POLICY_MINUTES, FUEL_REPORT)
 
 
 def announced_urls(space: Workspace) -> DataFrame:
     """The distinct `url` of each file that any of the archiving jobs wants."""
+    share_one_scan(space, ARCHIVERS)
     wanted = reduce(DataFrame.union, [_wanted(job.outcomes(space)) for job in ARCHIVERS])
     return wanted.select(F.col("file_url").alias("url")).distinct()
 

@@ -21,7 +21,7 @@ from macrofeeds.plans.feeds.collector import (
     once_each,
     rows_of,
 )
-from macrofeeds.plans.feeds.csv_history import append_to_history
+from macrofeeds.plans.histories.stored import LEVELS
 from macrofeeds.workspace import Workspace
 
 # The fields of one record, and the records (from 0) that stand for the four subsystems.
@@ -60,11 +60,11 @@ def parse_levels(captures: DataFrame) -> DataFrame:
     return once_each(judged(answers, last_of_each(levels, "subsystem"), requirements))
 
 
-def _publish_levels(outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
+def _publish_levels(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
     levels = rows_of(outcomes).withColumns(
         {"day_text": F.date_format("day", "dd/MM/yyyy"), "level_text": percent_text(F.col("level"))}
     )
-    return append_to_history(space, job, space.read_history("reservoir_history"), levels)
+    return LEVELS.append(space, levels, "capture", "doc_id")
 
 
 RESERVOIR_LEVELS = Collector("reservoir_levels", parse_levels, _publish_levels)

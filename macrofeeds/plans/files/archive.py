@@ -11,21 +11,21 @@ from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import KeyedTable
-from macrofeeds.sources.tables import DOWNLOAD_ORDER, read_table
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY, read_table
 from macrofeeds.workspace import Workspace
 
 # The first four bytes, in hex, of each kind of file that publishers offer.
 SIGNATURES = {"xlsx": "504B0304", "xls": "D0CF11E0", "pdf": "25504446", "png": "89504E47"}
 ARCHIVE = (
     "host string, file_name string, download_id long, url string, fetched_at timestamp_ntz, "
-    "n_bytes long, sha256 string, body binary"
+    f"n_bytes long, sha256 string, body binary, {LARGE_BODY}"
 )
 
 
 def current_files(space: Workspace) -> KeyedTable:
     """The archive that `archive_current_files` keeps, by host and file name."""
     path = "archive_current_files/files"
-    return space.keyed_table(path, ARCHIVE, ["host", "file_name"], DOWNLOAD_ORDER, max_parts=None)
+    return space.keyed_table(path, ARCHIVE, ["host", "file_name"], DOWNLOAD_ORDER, bulky=True)
 
 
 def archive_current_files(

@@ -1,35 +1,56 @@
 """Fetching many addresses, each once with one retry.
 
-Recomputing a fetch would ask the publisher again and could get another answer, so each attempt is
-written to a table before anything reads it.
+Recomputing a fetch would ask the publisher again and could get another answer, so the answers are
+written to a table, bucket by bucket, before anything reads them.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
-from macrofeeds.operators.keyed import last_per_key
+from macrofeeds.operators.keyed import last_per_key, within_range
+from macrofeeds.plans.files.payloads import body_digest
 from macrofeeds.session import pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
+from macrofeeds.sources.headers import DEFAULT_HEADERS, HeaderRules, request_headers
 from macrofeeds.sources.saved_pages import decoded
-from macrofeeds.sources.tables import SCHEMAS
+from macrofeeds.sources.tables import LARGE_BODY, SCHEMAS
 from macrofeeds.sources.transports import ANSWER, Network, Recording, Transport
 from macrofeeds.workspace import Workspace
 
-ANSWERS = f"{ANSWER}, attempt int"
+ANSWERS = f"url string, {ANSWER}, attempt int"
 ATTEMPTS = 2
+DAILY = ("url", "day")
+FETCHED = {
+    "captures": f"{SCHEMAS['captures']}, {LARGE_BODY}, day date, attempt int, recorded_id long, "
+    "accept string, referer string",
+    "downloads": f"{SCHEMAS['downloads']}, day date, attempt int",
+}
+
+
+def fetch(
+    requests: DataFrame,
+    transport: Transport,
+    answers: Table,
+    keys: Sequence[str] = ("url",),
+    as_rows: Callable[[DataFrame], DataFrame] = lambda answered: answered,
+) -> DataFrame:
+    """Make the attempts that `answers` lacks at `requests` with distinct `keys`, and return it.
 
-
-def fetch(urls: DataFrame, transport: Transport, answers: Table) -> DataFrame:
-    """Make the attempts at distinct `urls` that `answers` lacks, and return all stored answers."""
+    `as_rows` gives answers the table's columns. A stop loses only the bucket that is under way.
+    """
     for attempt in range(1, ATTEMPTS + 1):
         settled = answers.read().where(succeeded() | (F.col("attempt") >= attempt))
-        due = pinned(urls.select("url").join(settled, "url", "left_anti"))
-        if not due.isEmpty():
-            answers.append(transport(due, attempt).withColumn("attempt", F.lit(attempt)))
+        if "day" in keys:
+            settled = within_range(settled, requests, "day")
+        for bucket in transport.buckets(pinned(requests.join(settled, list(keys), "left_anti"))):
+            answered = transport(bucket, attempt, f"{answers.path}/large_bodies")
+            answers.append(as_rows(answered).withColumn("attempt", F.lit(attempt)))
     return answers.read()
 
 
@@ -53,15 +74,9 @@ def fetch_with_retry(
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("request_id"))
     )
     transport = transport or Recording(space.read("downloads"))
-    body = F.when(succeeded(), F.col("body"))
-    answers = fetch(requested, transport, space.table(f"{job}/answers", ANSWERS)).select(
-        "url",
-        F.col("attempt").alias("attempts"),
-        "status",
-        "error",
-        F.length(body).cast("long").alias("n_bytes"),
-        F.sha2(body, 256).alias("sha256"),
-    )
+    stored = fetch(requested.select("url"), transport, space.table(f"{job}/answers", ANSWERS))
+    digest = [F.when(succeeded(), value).alias(name) for name, value in body_digest().items()]
+    answers = stored.select("url", F.col("attempt").alias("attempts"), "status", "error", *digest)
     results = pinned(requested.join(last_per_key(answers, ["url"], ["attempts"]), "url"))
     space.quarantine(
         job,
@@ -71,35 +86,64 @@ def fetch_with_retry(
     return results.select("url", "n_requests", "attempts", "status", "n_bytes", "sha256")
 
 
-def _record(answers: DataFrame, table: Table, row_id: str) -> DataFrame:
-    """Append the answers that `table` lacks, under ids above all stored ones, and return it."""
-    attempt = ["url", "fetched_at"]
-    next_id = table.read().agg(F.zeroifnull(F.max(row_id)) + 1).scalar()
-    unrecorded = table.lacking(answers.select(*attempt), attempt)
-    ids = pinned(unrecorded.withColumn(row_id, F.monotonically_increasing_id() + next_id))
-    table.append(answers.join(ids, attempt))
-    return table.read()
+def fetched_table(space: Workspace, name: str) -> Table:
+    """The `captures` or `downloads` that were fetched into the output folder."""
+    return space.table(f"live/{name}", FETCHED[name])
+
+
+def _next_ids(table: Table, row_id: str) -> Column:
+    """Ids above all stored ones: a row's number within its task, and then the task's number."""
+    greatest = table.read().agg(F.zeroifnull(F.max(row_id))).first()[0]
+    within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return greatest + 1 + F.shiftleft(within_task, 20) + F.spark_partition_id()
+
 
+def poll(space: Workspace, due: DataFrame, transport: Transport, rules: HeaderRules) -> DataFrame:
+    """Poll each `url` of a `feed` for its `day`, unless that was done, and return all captures."""
+    captures = fetched_table(space, "captures")
 
-def poll_watchlist(space: Workspace, day: date, transport: Transport) -> DataFrame:
+    def as_captures(answers: DataFrame) -> DataFrame:
+        if ("body", "binary") in answers.dtypes:
+            charset = F.regexp_extract("content_type", r'(?i)charset="?([\w-]+)', 1)
+            texts = decoded(answers.withColumns({"content": F.col("body"), "charset": charset}))
+            answers = texts.withColumn("body", F.col("text"))
+        return answers.withColumns(
+            {
+                "doc_id": _next_ids(captures, "doc_id"),
+                "fetched_at": F.coalesce("fetched_at", F.col("day").cast("timestamp_ntz")),
+                "error": F.coalesce("error", F.concat(F.lit("the body is in "), "large_body.path")),
+                "accept": F.try_element_at("headers", F.lit("Accept")),
+                "referer": F.try_element_at("headers", F.lit("Referer")),
+            }
+        )
+
+    headers = request_headers(rules, F.col("url"), F.col("feed")).alias("headers")
+    return fetch(due.select(*DAILY, "feed", headers), transport, captures, DAILY, as_captures)
+
+
+def poll_watchlist(
+    space: Workspace, day: date, transport: Transport, rules: HeaderRules
+) -> DataFrame:
     """Poll the urls that are watched on `day`, unless that was done, and return all captures."""
     is_due = F.lit(day).between(F.col("first_day"), F.coalesce("last_day", F.lit(day)))
-    watched = space.read("watchlist").where(is_due)
-    answers = fetch(watched, transport, space.table(f"live/polls/{day}", ANSWERS))
-    charset = F.regexp_extract("content_type", r'(?i)charset="?([\w-]+)', 1)
-    texts = decoded(answers.withColumns({"content": F.col("body"), "charset": charset}))
-    captures = texts.withColumn("body", F.col("text")).join(watched, "url", "left")
-    return _record(captures, space.table("live/captures", SCHEMAS["captures"]), "doc_id")
+    due = space.read("watchlist").where(is_due).withColumn("day", F.lit(day))
+    return poll(space, due, transport, rules)
 
 
-def download(space: Workspace, urls: DataFrame, day: date, transport: Transport) -> DataFrame:
+def download(
+    space: Workspace, urls: DataFrame, day: date, transport: Transport, rules: HeaderRules
+) -> DataFrame:
     """Fetch the files that were not yet fetched on `day`, and return all downloads."""
-    answers = fetch(urls, transport, space.table(f"live/requests/{day}", ANSWERS))
-    # The transport has followed the redirects and checked the announced length.
-    downloads = answers.withColumns(
-        {"content_length": F.lit(None).cast("long"), "redirect_to": F.lit(None).cast("string")}
-    )
-    return _record(downloads, space.table("live/downloads", SCHEMAS["downloads"]), "download_id")
+    downloads, no_text = fetched_table(space, "downloads"), F.lit(None).cast("string")
+
+    def as_downloads(answers: DataFrame) -> DataFrame:
+        # The transport has followed the redirects and checked the announced length.
+        absent = {"content_length": F.lit(None).cast("long"), "redirect_to": no_text}
+        return answers.withColumns({"download_id": _next_ids(downloads, "download_id"), **absent})
+
+    headers = request_headers(rules, F.col("url"), feed=no_text)
+    requests = urls.select("url", F.lit(day).alias("day"), headers.alias("headers"))
+    return fetch(requests, transport, downloads, DAILY, as_downloads)
 
 
 def fetch_live_sites(
@@ -108,13 +152,46 @@ def fetch_live_sites(
     out_dir: str | None = None,
     day: str | None = None,
     transport: Transport | None = None,
+    headers: HeaderRules = DEFAULT_HEADERS,
 ) -> DataFrame:
     """Poll the urls that are watched on `day` (today, UTC) and store each attempt as a capture.
 
-    Polling the same day again asks no source twice. All captures stored so far are returned.
+    Each request carries the `headers` of its feed and host. Polling the same day again asks no
+    source twice. All captures stored so far are returned.
     """
+    space = Workspace(spark, data_dir, out_dir)
     watched_on = date.fromisoformat(day) if day else datetime.now(UTC).date()
-    return poll_watchlist(Workspace(spark, data_dir, out_dir), watched_on, transport or Network())
+    captures = poll_watchlist(space, watched_on, transport or Network(), headers)
+    return captures.select(*StructType.fromDDL(SCHEMAS["captures"]).names)
+
+
+def watchlist_daily_poll(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    headers: HeaderRules = DEFAULT_HEADERS,
+) -> DataFrame:
+    """Replay each watched source's poll of every due day from `captures`, and log how it ended.
+
+    It polls as `fetch_live_sites` does, with that day's captures standing in for the network. An
+    open watch lasts until the newest capture. `doc_id` is the recorded answer to the last attempt.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+    recorded = space.read("captures").withColumn("day", F.to_date("fetched_at"))
+    last_day = F.coalesce("last_day", recorded.agg(F.max("day")).scalar())
+    due = pinned(
+        space.read("watchlist")
+        .withColumn("last_day", last_day)
+        .where(F.col("first_day") <= F.col("last_day"))
+        .select("url", "feed", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    )
+    attempts = poll(space, due, Recording(recorded, "doc_id", DAILY), headers)
+    slim = attempts.drop("body", "large_body").join(due, list(DAILY), "left_semi")
+    polls = pinned(last_per_key(slim, DAILY, ["attempt"]))
+    failed = polls.withColumn("reason", first_unmet(status_requirements()))
+    space.quarantine("watchlist_daily_poll", as_rejects(failed, "live/captures"))
+    last_attempt = F.col("attempt").alias("attempts"), F.col("recorded_id").alias("doc_id")
+    return polls.select(*DAILY, "feed", "accept", "referer", *last_attempt, "status")
 
 
-JOBS = (fetch_with_retry, fetch_live_sites)
+JOBS = (fetch_with_retry, fetch_live_sites, watchlist_daily_poll)

@@ -3,25 +3,32 @@
 Jobs decide on lengths and digests, and go back for the bytes of only the files that they keep.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements
-from macrofeeds.operators.keyed import broadcast_if_small, lookup, within_range
+from macrofeeds.operators.keyed import with_bulky
+
+DIGESTS = (
+    "download_id long, url string, fetched_at timestamp_ntz, status int, error string, "
+    "reason string, n_bytes long, sha256 string"
+)
+
+
+def body_digest() -> dict[str, Column]:
+    """The `n_bytes` and `sha256` of a body, whether it lies in its cell or in a file."""
+    return {
+        "n_bytes": F.coalesce(F.length("body").cast("long"), "large_body.n_bytes"),
+        "sha256": F.coalesce(F.sha2("body", 256), "large_body.sha256"),
+    }
 
 
 def digested(downloads: DataFrame) -> DataFrame:
     """Each download once, with `n_bytes` and `sha256`, and a `reason` if it brought no file."""
-    return downloads.select(
-        "download_id",
-        "url",
-        "fetched_at",
-        "status",
-        "error",
-        first_unmet(status_requirements() | {"no_body": F.isnotnull("body")}).alias("reason"),
-        F.length("body").cast("long").alias("n_bytes"),
-        F.sha2("body", 256).alias("sha256"),
-    ).distinct()
+    reason = first_unmet(status_requirements() | {"no_body": F.isnotnull("n_bytes")})
+    described = downloads.withColumns(body_digest()).withColumn("reason", reason)
+    return described.select(*StructType.fromDDL(DIGESTS).names).distinct()
 
 
 def usable(digests: DataFrame) -> DataFrame:
@@ -30,15 +37,5 @@ def usable(digests: DataFrame) -> DataFrame:
 
 
 def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the `body` of each chosen `download_id`, however often that was delivered or chosen.
-
-    If the ids can be broadcast, Spark drops all other bodies right at the scan.
-    """
-    chosen = broadcast_if_small(chosen)
-    bodies = (
-        within_range(downloads, chosen, "download_id")
-        .select("download_id", "body")
-        .dropDuplicates(["download_id"])
-        .join(chosen, "download_id", "left_semi")
-    )
-    return lookup(chosen, bodies, ["download_id"], "inner")
+    """Add the `body` of each chosen `download_id`, however often that was delivered or chosen."""
+    return with_bulky(chosen, downloads.select("download_id", "body", "large_body"), "download_id")

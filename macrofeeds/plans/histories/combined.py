@@ -7,6 +7,7 @@ from macrofeeds.functions.dates import day_first_date
 from macrofeeds.functions.numbers import local_number, percent_hundredths
 from macrofeeds.operators.calendar import by_months
 from macrofeeds.plans.histories.indices import usable_readings
+from macrofeeds.plans.histories.stored import FORECASTS, LEVELS, index_history
 from macrofeeds.workspace import Workspace
 
 SERIES = ("feed", "url", "series")
@@ -19,22 +20,19 @@ MONTHLY_SERIES = (
 def _observations(
     history: DataFrame, feed: str, series: Column, day: Column, value: Column, rank: Column
 ) -> DataFrame:
-    """A history's readable values. Of several on one day, the highest `rank` counts."""
     columns = {"feed": F.lit(feed), "series": series, "day": day, "value": value, "rank": rank}
-    return history.withColumns(columns).select("url", *columns).dropna()
+    return history.withColumns(columns).select("url", "is_given", *columns).dropna()
 
 
-def macro_monthly_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """The last value of each month in all three histories, and those a month and a year before.
+def observations(space: Workspace) -> DataFrame:
+    """The readable values of all three histories, by `feed`, `url`, `series` and `day`.
 
-    Index readings are revised, so their last stored value counts; elsewhere the first does.
+    Of several on one day, the highest `rank` counts: the last stored of index readings, which are
+    revised, and elsewhere the first.
     """
-    space = Workspace(spark, data_dir, out_dir)
-    last_stored, first_stored = F.col("entry_id"), F.bitwise_not("entry_id")
+    last_stored, first_stored = F.col("entry_order"), -1 - F.col("entry_order")
     levels = _observations(
-        space.read("reservoir_history"),
+        LEVELS.read(space),
         "reservoirs",
         series=F.col("subsystem"),
         day=day_first_date(F.col("day_text")),
@@ -42,7 +40,7 @@ def macro_monthly_series(
         rank=first_stored,
     )
     forecasts = _observations(
-        space.read("forecast_history"),
+        FORECASTS.read(space),
         "fiscal_forecasts",
         series=F.concat_ws("|", "topic", "target_year"),
         day=F.col("release_date"),
@@ -50,18 +48,25 @@ def macro_monthly_series(
         rank=first_stored,
     )
     indices = _observations(
-        usable_readings(space.read("pmi_history")),
+        usable_readings(index_history(space)),
         "pmi",
         series=F.lit("actual"),
         day=F.col("reading_day"),
         value=F.col("actual"),
         rank=last_stored,
     )
+    return levels.union(forecasts).union(indices)
+
+
+def macro_monthly_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The last value of each month in all three histories, and those a month and a year before."""
+    space = Workspace(spark, data_dir, out_dir)
     # One bit per day of the month counts distinct days without a second shuffle.
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("day"))
     months = (
-        levels.union(forecasts)
-        .union(indices)
+        observations(space)
         .groupBy(*SERIES, F.trunc("day", "month").alias("month"))
         .agg(
             F.max_by("value", F.struct("day", "rank")).alias("value"),

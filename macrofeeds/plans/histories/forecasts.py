@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.numbers import local_number
 from macrofeeds.operators.sequences import exact_medians
+from macrofeeds.plans.histories.stored import FORECASTS
 from macrofeeds.sinks.tables import Table
-from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
 FORECAST = ("url", "release_date", "topic", "target_year")
@@ -30,7 +30,7 @@ def as_stored(forecasts: DataFrame) -> DataFrame:
 def stored_history(space: Workspace) -> tuple[Table, DataFrame]:
     """The table that backfills and compactions maintain, and its rows: at first, the input's."""
     table = space.table("forecast_history", STORED)
-    rows = table.read() if table.exists() else as_stored(space.read_history("forecast_history"))
+    rows = table.read() if table.exists() else as_stored(space.read_optional("forecast_history"))
     return table, rows
 
 
@@ -59,15 +59,15 @@ def forecast_history_compaction(
 
 def first_stored_forecasts(history: DataFrame) -> DataFrame:
     """The `value` of each forecast whose first stored copy is a number."""
-    value = F.min_by(local_number(F.col("value_text")), "entry_id")
+    value = F.min_by(local_number(F.col("value_text")), "entry_order")
     return history.groupBy(*FORECAST).agg(value.alias("value")).dropna()
 
 
-def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each forecaster's number for a topic and year moved from release to release."""
     releases = Window.partitionBy(*TRACK).orderBy("release_date")
     value = F.col("value")
-    return first_stored_forecasts(read_table(spark, data_dir, "forecast_history")).select(
+    return first_stored_forecasts(FORECASTS.read(Workspace(spark, data_dir, out_dir))).select(
         *TRACK,
         "release_date",
         F.row_number().over(releases).alias("release_no"),
@@ -78,7 +78,7 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_consensus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The range and exact median of the forecasts that stand at each month's end.
 
     A forecast stands for 90 days, unless its forecaster replaces it sooner.
@@ -88,7 +88,7 @@ def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     months_ahead = range(STANDS_FOR_DAYS // 28 + 1)
     month_ends = F.array(*[F.last_day(F.add_months("release_date", n)) for n in months_ahead])
     standing = (
-        first_stored_forecasts(read_table(spark, data_dir, "forecast_history"))
+        first_stored_forecasts(FORECASTS.read(Workspace(spark, data_dir, out_dir)))
         .withColumn("stands_until", stands_until)
         .withColumn("month_end", F.explode(month_ends))
         .where(F.col("month_end") <= F.col("stands_until"))

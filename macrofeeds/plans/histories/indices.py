@@ -9,7 +9,8 @@ from macrofeeds.functions.dates import month_index
 from macrofeeds.functions.numbers import is_finite
 from macrofeeds.functions.urls import host
 from macrofeeds.plans.feeds.pmi import SERIES, UNKNOWN_SERIES, series_name
-from macrofeeds.sources.tables import read_table
+from macrofeeds.plans.histories.stored import index_history
+from macrofeeds.workspace import Workspace
 
 NO_CHANGE = 50
 
@@ -24,7 +25,7 @@ def monthly_values(history: DataFrame, keys: Sequence[str] = ("url",)) -> DataFr
     return (
         usable_readings(history)
         .groupBy(*keys, F.trunc("reading_day", "month").alias("month"))
-        .agg(F.max_by("actual", F.struct("reading_day", "entry_id")).alias("actual"))
+        .agg(F.max_by("actual", F.struct("reading_day", "entry_order")).alias("actual"))
     )
 
 
@@ -36,12 +37,14 @@ def monthly_panel(history: DataFrame) -> DataFrame:
     return values.groupBy("host", "month").pivot("series", list(SERIES.values())).max("actual")
 
 
-def pmi_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def pmi_monthly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each publisher's six indices side by side, one row per month. Gaps stay null."""
-    return monthly_panel(read_table(spark, data_dir, "pmi_history"))
+    return monthly_panel(index_history(Workspace(spark, data_dir, out_dir)))
 
 
-def pmi_expansion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def pmi_expansion_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each index's unbroken runs of months above, at or below 50, with their extreme reading."""
     actual = F.col("actual")
     phase = (
@@ -54,7 +57,7 @@ def pmi_expansion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     spell = month_index(F.col("month")) - F.row_number().over(index.orderBy("phase", "month"))
     extreme = F.when(F.col("phase") == "expansion", F.max(actual)).otherwise(F.min(actual))
     return (
-        monthly_values(read_table(spark, data_dir, "pmi_history"))
+        monthly_values(index_history(Workspace(spark, data_dir, out_dir)))
         .withColumn("phase", phase)
         .withColumns({"spell": spell, "is_last": F.col("month") == F.max("month").over(index)})
         .groupBy("url", "phase", "spell")

@@ -8,9 +8,9 @@ from macrofeeds.functions.dates import day_first_date
 from macrofeeds.functions.numbers import percent_hundredths
 from macrofeeds.operators.calendar import by_days, carried_daily
 from macrofeeds.operators.keyed import first_per_key, lookup
+from macrofeeds.plans.histories.stored import LEVELS
 from macrofeeds.session import pinned
 from macrofeeds.sinks.exports import csv_line, write_lines
-from macrofeeds.sources.tables import read_table
 from macrofeeds.workspace import Workspace
 
 SERIES = ("url", "subsystem")
@@ -24,22 +24,25 @@ def daily_levels(history: DataFrame) -> DataFrame:
     readable = history.select(
         *SERIES,
         "entry_id",
+        "entry_order",
         day_first_date(F.col("day_text")).alias("day"),
         percent_hundredths(F.col("level_text")).alias("hundredths"),
     ).dropna()
     return (
         readable.groupBy(*SERIES, "day")
         .agg(
-            F.min("entry_id").alias("entry_id"),
-            F.min_by("hundredths", "entry_id").alias("hundredths"),
+            F.min_by("entry_id", "entry_order").alias("entry_id"),
+            F.min_by("hundredths", "entry_order").alias("hundredths"),
         )
         .withColumn("level", F.col("hundredths") / 100)
     )
 
 
-def reservoir_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservoir_daily_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each series without gaps, the last level carried forward, with its trailing 30-day mean."""
-    levels = daily_levels(read_table(spark, data_dir, "reservoir_history"))
+    levels = daily_levels(LEVELS.read(Workspace(spark, data_dir, out_dir)))
     last_30_days = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(-29, 0)
     return carried_daily(levels, SERIES).select(
         *SERIES,
@@ -50,10 +53,12 @@ def reservoir_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reservoir_seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservoir_seasonal_anomaly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each month's level beside the same month of earlier years, with record lows flagged."""
     months = (
-        daily_levels(read_table(spark, data_dir, "reservoir_history"))
+        daily_levels(LEVELS.read(Workspace(spark, data_dir, out_dir)))
         .groupBy(*SERIES, F.trunc("day", "month").alias("month"))
         .agg(
             F.count("*").cast("int").alias("n_days"),
@@ -75,14 +80,16 @@ def reservoir_seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reservoir_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservoir_spike_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Likely collection errors: levels over 10 points off the median of the weeks around them."""
     days = by_days(SERIES)
     before, after = days.rangeBetween(-SPIKE_REACH_DAYS, -1), days.rangeBetween(1, SPIKE_REACH_DAYS)
     nearby = F.collect_list("hundredths")
     median = middle(F.col("neighbours"))
     return (
-        daily_levels(read_table(spark, data_dir, "reservoir_history"))
+        daily_levels(LEVELS.read(Workspace(spark, data_dir, out_dir)))
         .withColumn("neighbours", F.sort_array(F.concat(nearby.over(before), nearby.over(after))))
         .withColumn("n_neighbours", F.array_size("neighbours"))
         .where(F.col("n_neighbours") >= SPIKE_MIN_NEIGHBOURS)
@@ -92,14 +99,16 @@ def reservoir_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_level_percentiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The usual range of each subsystem's level by month of the year, over all sources and years.
 
     The percentiles come from mergeable sketches and are at most 0.1 % of the ranks off.
     """
     sketch = F.percentile_approx("level", [0.1, 0.5, 0.9], accuracy=1000)
     return (
-        daily_levels(read_table(spark, data_dir, "reservoir_history"))
+        daily_levels(LEVELS.read(Workspace(spark, data_dir, out_dir)))
         .groupBy("subsystem", F.month("day").alias("month_of_year"))
         .agg(
             F.count("*").alias("n_readings"),
@@ -118,15 +127,15 @@ def reservoir_wide_export(
     """
     space = Workspace(spark, data_dir, out_dir)
     dated = (
-        space.read("reservoir_history")
+        LEVELS.read(space)
         .withColumn("day", day_first_date(F.col("day_text")))
         .dropna(subset="day")
     )
-    values = pinned(first_per_key(dated, [*SERIES, "day"], ["entry_id"]))
+    values = pinned(first_per_key(dated, [*SERIES, "day"], ["entry_order"]))
     names = F.sort_array(F.collect_list(F.struct("first_id", "subsystem"))).subsystem
     headers = (
         values.groupBy(*SERIES)
-        .agg(F.min("entry_id").alias("first_id"))
+        .agg(F.min("entry_order").alias("first_id"))
         .groupBy("url")
         .agg(names.alias("names"))
     )

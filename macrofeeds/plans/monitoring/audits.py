@@ -9,8 +9,10 @@ from macrofeeds.functions.verdicts import first_unmet, succeeded
 from macrofeeds.operators.cells import PATCHED_POSITION, in_body, standing_patches
 from macrofeeds.plans.cells.changes import newest_scrapes
 from macrofeeds.plans.histories.levels import SERIES, daily_levels
+from macrofeeds.plans.histories.stored import LEVELS
 from macrofeeds.session import pinned
 from macrofeeds.sources.tables import CAPTURE_ORDER, read_table
+from macrofeeds.workspace import Workspace
 
 RENAME_MAX_GAP_DAYS = 14
 RENAME_MAX_STEP_POINTS = 10
@@ -72,14 +74,16 @@ def cell_patch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reservoir_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservoir_history_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Account for each series' stored rows, since the analyses pass over bad ones silently.
 
     Unreadable days, unreadable levels, repeats of a day and usable days add up to `n_rows`.
     """
     level = percent_hundredths(F.col("level_text"))
     days = (
-        read_table(spark, data_dir, "reservoir_history")
+        LEVELS.read(Workspace(spark, data_dir, out_dir))
         .groupBy(*SERIES, day_first_date(F.col("day_text")).alias("day"))
         .agg(
             F.count("*").alias("rows"),
@@ -102,7 +106,7 @@ def reservoir_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy(*SERIES).agg(*[F.zeroifnull(n).alias(name) for name, n in counts.items()])
 
 
-def subsystem_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+def subsystem_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Series that seem to go on under a new name, which would otherwise cut their history in two.
 
     One name of a source ends, and a younger one that outlasts it begins up to 14 days before or
@@ -110,7 +114,7 @@ def subsystem_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = F.col("day")
     ends = pinned(
-        daily_levels(read_table(spark, data_dir, "reservoir_history"))
+        daily_levels(LEVELS.read(Workspace(spark, data_dir, out_dir)))
         .groupBy(*SERIES)
         .agg(
             F.min(day).alias("first_day"),

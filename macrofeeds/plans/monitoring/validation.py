@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.text import is_blank, mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
-from macrofeeds.operators.json_documents import json_type, with_json
+from macrofeeds.operators.json_documents import json_of, json_type, with_json
+from macrofeeds.operators.keyed import unseen_once
 from macrofeeds.plans.feeds.collector import once_each
 from macrofeeds.sources.tables import SCHEMAS, read_table
 from macrofeeds.workspace import Workspace
@@ -15,14 +16,8 @@ JSON_FEEDS = {"reservoirs": "", "pmi": ".attr"}
 VALIDATED = SCHEMAS["captures"] + ", verdict string, has_feed boolean, table string"
 
 
-def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split landed captures into usable ones, stored by feed, and rejects with their verdict.
-
-    Both tables are folders of one write, so the bodies are read once and each capture lands in
-    exactly one of them. A rerun adds only new captures.
-    """
-    space = Workspace(spark, data_dir, out_dir)
-    captures = space.read("captures")
+def with_verdict(captures: DataFrame) -> DataFrame:
+    """Add what is wrong with each capture before any parsing, or 'ok', as its `verdict`."""
     is_json = F.col("feed").isin(*JSON_FEEDS)
     problem = first_unmet(
         status_requirements()
@@ -34,18 +29,22 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
             "cut_html": is_json | F.col("body").rlike("(?i)</html>"),
         }
     )
-    judged = with_json(captures, "body").select(
-        *captures.columns, F.coalesce(problem, F.lit("ok")).alias("verdict")
-    )
-    # A folder name cannot tell an empty feed from a missing one, so `has_feed` does.
-    marked = once_each(judged).withColumns(
-        {
-            "table": F.when(F.col("verdict") == "ok", "usable").otherwise("rejects"),
-            "has_feed": F.isnotnull("feed"),
-        }
-    )
+    parsed = captures.withColumn("json", F.when(is_json, json_of(captures.sparkSession, "body")))
+    return parsed.select(*captures.columns, F.coalesce(problem, F.lit("ok")).alias("verdict"))
+
+
+def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split landed captures into usable ones, stored by feed, and rejects with their verdict.
+
+    Both tables are folders of one write, so each capture lands in exactly one of them. A rerun
+    judges and adds only new captures, and only those that were delivered twice are shuffled.
+    """
+    space = Workspace(spark, data_dir, out_dir)
     stored = space.table("capture_quarantine/captures", VALIDATED, split_by=["table", "feed"])
-    stored.append_new(marked, ["doc_id"])
+    judged = with_verdict(unseen_once(space.read("captures"), stored.read(), "doc_id"))
+    table = F.when(F.col("verdict") == "ok", "usable").otherwise("rejects")
+    # A folder name cannot tell an empty feed from a missing one, so `has_feed` does.
+    stored.append(judged.withColumns({"table": table, "has_feed": F.isnotnull("feed")}))
     feed = F.when(F.col("has_feed"), F.coalesce("feed", F.lit("")))
     return stored.read().select("doc_id", feed.alias("feed"), "url", "verdict")
 

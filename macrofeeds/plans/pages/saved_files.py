@@ -6,50 +6,71 @@ from pyspark.sql import functions as F
 from macrofeeds.session import in_parallel
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.csv_files import csv_values, read_csv_folder
-from macrofeeds.sources.saved_pages import decoded, read_page_folder
-from macrofeeds.sources.tables import read_table
+from macrofeeds.sources.saved_pages import decoded, read_files
 from macrofeeds.workspace import Workspace
 
 PAGES = "file_id long, path string, encoding string, html string, n_chars int"
 
 
+def _unread(files: DataFrame, input_table: str) -> DataFrame:
+    return as_rejects(files.withColumnsRenamed({"path": "url", "unread": "reason"}), input_table)
+
+
 def read_saved_pages(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     folder: str | None = None,
     charset: str | None = None,
+    pattern: str = "*",
 ) -> DataFrame:
     """Decode saved HTML files into a table of pages, and quarantine those without content.
 
-    The files come from the table `saved_pages`, or from a `folder` of files in `charset`.
+    The files come from the table `saved_pages`, or are those of a `folder` whose names match
+    `pattern`, in `charset`.
     """
     space = Workspace(spark, data_dir, out_dir)
     job = "read_saved_pages"
-    files = read_page_folder(spark, folder, charset) if folder else space.read("saved_pages")
+    if folder:
+        files = read_files(spark, folder, pattern).withColumn("charset", F.lit(charset or "utf-8"))
+    else:
+        missing = F.when(F.isnull("content"), "no_content")
+        files = space.read("saved_pages").withColumn("unread", missing)
     pages = space.table(f"{job}/pages", PAGES)
     texts = decoded(files.dropna(subset="content")).withColumns(
         {"html": F.col("text"), "n_chars": F.length("text")}
     )
-    unread = files.withColumns(
-        {"url": F.col("path"), "reason": F.when(F.isnull("content"), "no_content")}
-    )
     in_parallel(
         spark,
         lambda: pages.replace(texts),
-        lambda: space.quarantine(job, as_rejects(unread, "saved_pages")),
+        lambda: space.quarantine(job, _unread(files, "saved_pages")),
     )
     return pages.read()
 
 
-def read_history_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def csv_inputs(space: Workspace, job: str, folder: str | None, pattern: str) -> DataFrame:
+    """The table `csv_files`, or a folder's matching files; those it cannot open are quarantined."""
+    if not folder:
+        return space.read("csv_files")
+    files = read_csv_folder(space.spark, folder, pattern)
+    space.quarantine(job, _unread(files, "csv_files"))
+    return files.where(F.isnull("unread"))
+
+
+def read_history_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    pattern: str = "*",
+) -> DataFrame:
     """Load CSV files with differing headers into one long table of keys, column names and values.
 
-    The files come from the table `csv_files`, or from a `folder`. Broken quoting affects only the
-    values of its own file.
+    The files come from the table `csv_files`, or are those of a `folder` whose names match
+    `pattern`. Broken quoting affects only the values of its own file.
     """
-    files = read_csv_folder(spark, folder) if folder else read_table(spark, data_dir, "csv_files")
-    return csv_values(files)
+    space = Workspace(spark, data_dir, out_dir)
+    return csv_values(csv_inputs(space, "read_history_csv", folder, pattern))
 
 
 JOBS = (read_saved_pages, read_history_csv)

@@ -1,12 +1,13 @@
-"""The Spark session, its shared folder, and ways to reuse and overlap work."""
+"""The Spark session, its shared folder and file systems, and ways to reuse and overlap work."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,17 +47,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new scratch folder that is removed again at the end of the block."""
-    folder = scratch_folder(spark)
-    try:
-        yield folder
-    finally:
-        file_system, path = _hadoop_path(spark, folder)
-        file_system.delete(path, True)
-
-
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
@@ -68,11 +58,55 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> dict[str, bool]:
-    """The paths that match a glob on any file system that Spark reads, and which are folders."""
+def task_file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python inside a task reaches a `qualified_path`."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob on any file system that Spark reads."""
     file_system, glob = _hadoop_path(spark, pattern)
-    found = file_system.globStatus(glob) or []
-    return {status.getPath().toString(): status.isDirectory() for status in found}
+    if not (found := file_system.globStatus(glob)):
+        return []
+    # Joined on the JVM, any number of paths come over in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, located = _hadoop_path(spark, path)
+    return file_system.isDirectory(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, located = _hadoop_path(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+class NewFolder:
+    """A folder of a fresh name in `parent`, which its writer then completes or discards."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._file_system, self._located = _hadoop_path(spark, self.path)
+
+    def complete(self) -> None:
+        """Leave the `_SUCCESS` file."""
+        self._file_system.createNewFile(self._located.suffix("/_SUCCESS"))
+
+    def discard(self) -> None:
+        """Remove it again."""
+        self._file_system.delete(self._located, True)
 
 
 def pinned(rows: DataFrame) -> DataFrame:

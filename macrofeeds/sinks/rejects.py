@@ -7,10 +7,12 @@ REJECTS = "job string, input string, id long, url string, reason string, status
 
 _IDS = {
     "captures": "doc_id",
+    "live/captures": "doc_id",
     "manifest": "doc_id",
     "downloads": "download_id",
     "fetch_queue": "request_id",
     "saved_pages": "file_id",
+    "csv_files": "file_id",
     "pmi_history": "entry_id",
 }
 

@@ -1,11 +1,9 @@
 """Tables that must survive a stop in the middle of a write: histories, archives, stream results.
 
-Each write goes to a new numbered folder, which counts only once Spark has left its `_SUCCESS`
-file there. Nothing is ever changed or deleted. Appends of different rows may run side by side;
-any other write needs the table to itself.
+Each write goes to a new numbered folder, which counts only once it has a `_SUCCESS` file. No part
+is ever changed or deleted, so readers are never disturbed. A table takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.operators.keyed import last_per_key, within_range
-from macrofeeds.session import matching_paths
+from macrofeeds.operators.keyed import last_per_key, last_per_key_in_place, within_range
+from macrofeeds.session import NewFolder, matching_paths, size_of
 from macrofeeds.sinks.exports import CSV_DIALECT
 from macrofeeds.sources.tables import empty_table
 
@@ -23,17 +21,28 @@ from macrofeeds.sources.tables import empty_table
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "maxRecordsPerFile": "1000000"}}
 # With a null marker that no text equals, an empty field reads back as null and "" as empty text.
 _READ_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"}}
+# A part without rows holds one header at most, so only parts below this size are looked into.
+_HEADER_BYTES = 4096
+
+
+def _number(part: str) -> int:
+    return int(part.partition("-")[0])
 
 
 @dataclass(frozen=True)
 class Table:
-    """The rows of the last complete `full` part and of the `added` parts after it."""
+    """The rows of the parts that no later one stands for.
+
+    An `added` part has further rows, a `full` part stands for all before it, and a `since<n>` part
+    for those from number n on. Beyond `max_parts`, an append merges the newest parts.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     format: str = "parquet"
     split_by: Sequence[str] = ()
+    max_parts: int = 24
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -42,17 +51,23 @@ class Table:
     def parts(self) -> list[str]:
         """The folders that make up the table now. All others under `path` may be expired."""
         markers = matching_paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
-        names = sorted(marker.split("/")[-2] for marker in markers)
-        start = max((i for i, name in enumerate(names) if "-full-" in name), default=0)
-        return names[start:]
+        live: list[str] = []
+        for name in sorted(marker.split("/")[-2] for marker in markers):
+            if (kind := name.split("-")[1]) != "added":
+                first = 0 if kind == "full" else int(kind.removeprefix("since"))
+                live = [part for part in live if _number(part) < first]
+            live.append(name)
+        return live
 
     def read(self) -> DataFrame:
         """The table as of now; later writes don't show in it. A missing table is empty."""
-        return self._read(self.parts())
+        return self._combined(self.parts())
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of `rows` or, after a stop, none."""
+        """Add all of `rows` or, after a stop, none. Without rows, no part is added."""
         self._write(rows, "added")
+        if len(parts := self.parts()) > self.max_parts:
+            self._merge_newest(parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may derive from it, and a stop leaves it as it was."""
@@ -78,6 +93,21 @@ class Table:
         """Gather all parts into one."""
         self.replace(self.read())
 
+    def _merge_newest(self, parts: list[str]) -> None:
+        """Merge back to a part that stands for over twice as many writes as all after it.
+
+        The parts thus grow geometrically with age, and a row is rewritten only a logarithmic
+        number of times.
+        """
+        firsts = [0, *(_number(part) + 1 for part in parts)]
+        kept = len(parts) - 2
+        while kept and firsts[kept] - firsts[kept - 1] <= 2 * (firsts[-1] - firsts[kept]):
+            kept -= 1
+        self._write(self._combined(parts[kept:]), f"since{firsts[kept]}")
+
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        return self._read(parts)
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
@@ -91,42 +121,49 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         parts = self.parts()
-        number = int(parts[-1].partition("-")[0]) + 1 if parts else 0
+        number = _number(parts[-1]) + 1 if parts else 0
+        part = NewFolder(self.spark, self.path, f"{number:09}-{kind}")
         (
             rows.select(*StructType.fromDDL(self.schema).names)
             .write.options(**_WRITE_OPTIONS[self.format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .partitionBy(*self.split_by)
-            .save(f"{self.path}/{number:09}-{kind}-{uuid.uuid4().hex}", self.format)
+            .save(part.path, self.format)
         )
+        may_be_idle = kind == "added" and size_of(self.spark, part.path) < _HEADER_BYTES
+        if may_be_idle and self._read([part.name]).isEmpty():
+            part.discard()
+        else:
+            part.complete()
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
     """A table that shows each key's last row in `order`, however late or often that was written.
 
-    An upsert writes only its own rows, and readers merge the parts. Beyond `max_parts`, the table
-    is compacted.
+    An upsert writes only its own rows, and readers merge the parts. In a `bulky` table they find
+    the keys with several rows first, and leave the others where they lie.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    max_parts: int | None = 32
+    bulky: bool = False
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in `rows`. Older and replayed rows change nothing."""
         self.append(last_per_key(rows, self.keys, self.order))
-        if self.max_parts and len(self.parts()) > self.max_parts:
-            self.compact()
 
-    def newer(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that would change the table. Reads only its keys and order."""
+    def newer(self, rows: DataFrame, rising: str | None = None) -> DataFrame:
+        """Those of `rows` that would change the table. A `rising` key narrows the search."""
+        if not (parts := self.parts()):
+            return rows
+        stored = within_range(self._read(parts), rows, rising) if rising else self._read(parts)
         version = F.struct(*self.order)
-        stored = self._read(self.parts()).groupBy(*self.keys).agg(F.max(version).alias("stored"))
-        compared = rows.join(stored, list(self.keys), "left")
+        latest = stored.groupBy(*self.keys).agg(F.max(version).alias("stored"))
+        compared = rows.join(latest, list(self.keys), "left")
         return compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored")
 
-    def read(self) -> DataFrame:
-        parts = self.parts()
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        merge = last_per_key_in_place if self.bulky else last_per_key
         rows = self._read(parts)
-        return last_per_key(rows, self.keys, self.order) if len(parts) > 1 else rows
+        return merge(rows, self.keys, self.order) if len(parts) > 1 else rows

@@ -18,16 +18,15 @@ _RECORD = rf"((?:{_QUOTED}|[^\"\r\n]++|\"|\r(?!\n))++)"
 _FIELD = rf"((?:{_QUOTED})?+[^{{sep}}]*+)[{{sep}}]"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, sep: str | None = None) -> DataFrame:
-    """A folder's CSV files in the shape of the table `csv_files`.
+def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A folder's files as `read_files` lists them, with the columns of the table `csv_files`.
 
-    Without `sep`, a file is taken as ';' separated if its first line holds one, else as ','.
+    A file is taken as ';' separated if its first line holds one, else as ','.
     """
-    files = read_files(spark, folder, "*.[cC][sS][vV]").withColumn("charset", F.lit("utf-8"))
-    guessed = F.when(F.col("text").rlike(r"\A\s*[^\n;]*;"), ";").otherwise(",")
-    separator = F.lit(sep) if sep else guessed
+    files = read_files(spark, folder, pattern).withColumn("charset", F.lit("utf-8"))
+    separator = F.when(F.col("text").rlike(r"\A\s*[^\n;]*;"), ";").otherwise(",")
     return decoded(files).select(
-        "file_id", "path", separator.alias("sep"), F.col("text").alias("content")
+        "file_id", "path", separator.alias("sep"), F.col("text").alias("content"), "unread"
     )
 
 
@@ -43,15 +42,26 @@ def _fields(record: Column) -> Column:
     return F.transform(written, value)
 
 
-def csv_values(files: DataFrame) -> DataFrame:
-    """One row per record and header column after the first, which holds the record's key."""
+def csv_records(files: DataFrame) -> DataFrame:
+    """Each record's `row_pos` and `fields`, with its file's `header`. Empty fields are null.
+
+    A file without records gives one row with a null `row_pos`.
+    """
     records = F.regexp_extract_all(without_byte_order_mark(F.col("content")), F.lit(_RECORD))
     return (
-        spread(files.select("file_id", "sep", "content"), "content")
-        .select("file_id", "sep", records.alias("records"))
+        spread(files.select("file_id", "path", "sep", "content"), "content")
+        .select("file_id", "path", "sep", records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
-        .select("*", F.posexplode(skip(F.col("records"), 1)).alias("row_pos", "record"))
-        .withColumn("fields", _fields(F.col("record")))
+        .select("*", F.posexplode_outer(skip(F.col("records"), 1)).alias("row_pos", "record"))
+        .select("file_id", "path", "header", "row_pos", _fields(F.col("record")).alias("fields"))
+    )
+
+
+def csv_values(files: DataFrame) -> DataFrame:
+    """One row per record and header column after the first, which holds the record's key."""
+    return (
+        csv_records(files)
+        .dropna(subset="row_pos")
         .select(
             "file_id",
             "row_pos",

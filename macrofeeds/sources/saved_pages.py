@@ -1,9 +1,11 @@
 """HTML files as they were saved, in mixed and sometimes wrongly declared encodings."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.text import without_byte_order_mark
+from macrofeeds.session import is_folder, literal_glob, matching_paths, size_of
 
 UTF_8, LATIN_1, WINDOWS_1252 = "utf-8", "iso-8859-1", "windows-1252"
 
@@ -14,19 +16,29 @@ _WINDOWS_DEFINED = "".join(byte for byte, meaning in _WINDOWS.items() if meaning
 _WINDOWS_UNDEFINED = "".join(byte for byte, meaning in _WINDOWS.items() if not meaning)
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`file_id`, `path` and binary `content` of the matching files at any depth of `folder`.
 
-    The id is a hash of the path. Spark's listing leaves out files of zero bytes.
+    The id is a hash of the path. Spark opens no file whose name, or whose folder's name, begins
+    with '_' or '.'; such a file is listed with null content, and `unread` says why.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.xxhash64("path").alias("file_id"), "path", "content")
-
-
-def read_page_folder(spark: SparkSession, folder: str, charset: str | None = None) -> DataFrame:
-    """A folder's HTML files in the shape of the table `saved_pages`."""
-    files = read_files(spark, folder, "*.[hH][tT][mM]*")
-    return files.withColumn("charset", F.lit(charset).cast("string"))
+    scanned = spark.read.load(
+        literal_glob(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
+    )
+    listed, level = [], literal_glob(folder)
+    while matching_paths(spark, f"{level}/*"):
+        listed += matching_paths(spark, f"{level}/{pattern}")
+        level += "/*"
+    entries = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    others = [
+        (path, b"", None) if not size_of(spark, path) else (path, None, "hidden_name")
+        for (path,) in entries.join(scanned, "path", "left_anti").collect()
+        if not is_folder(spark, path)
+    ]
+    files = scanned.select("path", "content", F.lit(None).alias("unread")).union(
+        spark.createDataFrame(others, "path string, content binary, unread string")
+    )
+    return files.withColumn("file_id", F.xxhash64("path"))
 
 
 def decoded(files: DataFrame) -> DataFrame:

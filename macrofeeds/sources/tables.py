@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.session import matching_paths
+from macrofeeds.session import is_folder
+
+# Stands in for a body that is too large for a cell and lies in a file of its own.
+LARGE_BODY = "large_body struct<path:string,n_bytes:long,sha256:string>"
+BYTES_PER_BATCH = 256 << 30
 
 SCHEMAS = {
     "captures": "doc_id long, feed string, url string, fetched_at timestamp_ntz, status int, "
     "content_type string, body string, error string",
     "watchlist": "url string, feed string, first_day date, last_day date",
     "downloads": "download_id long, url string, fetched_at timestamp_ntz, status int, "
-    "content_type string, content_length long, redirect_to string, body binary, error string",
+    "content_type string, content_length long, redirect_to string, body binary, error string, "
+    f"{LARGE_BODY}",
     "fetch_queue": "request_id long, url string, queued_at timestamp_ntz",
     "pages": "page_id long, url string, html string",
+    "redesigned_pages": "page_id long, feed string, url string, fetched_at timestamp_ntz, "
+    "body string",
     "saved_pages": "file_id long, path string, charset string, content binary",
     "csv_files": "file_id long, path string, sep string, content string",
     "scraped_cells": "doc_id long, url string, fetched_at timestamp_ntz, table_pos int, "
@@ -32,6 +39,11 @@ CAPTURE_ORDER = ("fetched_at", "doc_id")
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
 
+def schema_of(rows: DataFrame) -> str:
+    """The columns of `rows`, written as the schemas here are."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop any join or union with it."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
@@ -46,11 +58,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files, in the order they landed."""
+    """An input table as a stream of its files, in the order they landed.
+
+    A batch takes `files_per_batch` files, or by default as many as hold `BYTES_PER_BATCH`.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = f"{data_dir}/{name}.parquet"
-    is_folder = any(matching_paths(spark, path).values())
     # A stream accepts a single file only in the form of a glob.
-    return reader.parquet(path if is_folder else f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")

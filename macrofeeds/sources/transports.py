@@ -1,10 +1,17 @@
 """Ways to get an answer for each of many urls: from the network, or from a recording of it."""
 
+import hashlib
+import math
+import socket
 import time
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPResponse
+from itertools import chain
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -16,100 +23,161 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macrofeeds.functions.urls import host
-from macrofeeds.operators.keyed import broadcast_if_small
-from macrofeeds.sources.tables import DOWNLOAD_ORDER
+from macrofeeds.operators.keyed import with_bulky
+from macrofeeds.session import pinned, qualified_path, scratch_folder, task_file_system
+from macrofeeds.sources.tables import LARGE_BODY, empty_table, schema_of
 
 ANSWER = (
-    "url string, fetched_at timestamp_ntz, status int, content_type string, body binary, "
-    "error string"
+    "fetched_at timestamp_ntz, status int, content_type string, body binary, error string, "
+    f"{LARGE_BODY}, recorded_id long"
 )
+_CHUNK_BYTES = 1 << 20
 
-# Takes distinct values of `url` and the number of the attempt, and gives one ANSWER for each.
-type Transport = Callable[[DataFrame, int], DataFrame]
+
+class Transport(Protocol):
+    """Answers requests, which are rows with a `url` and perhaps a map of `headers`."""
+
+    def buckets(self, requests: DataFrame) -> list[DataFrame]:
+        """The requests in portions that are worth storing one by one."""
+
+    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
+        """Add the columns of an ANSWER. Bodies that are too large for a cell go into `folder`."""
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Answers the n-th attempt at a url with its n-th download, or else a connection error."""
+    """Answers the n-th attempt with the n-th of the `answers` that have the request's `keys`.
 
-    downloads: DataFrame
+    Without one, the attempt is a connection error. A body stays text if it was recorded as text.
+    """
 
-    def __call__(self, urls: DataFrame, attempt: int) -> DataFrame:
-        # A filter on the row number lets each task keep just a url's first rows for the shuffle.
-        turn = F.row_number().over(Window.partitionBy("url").orderBy(*DOWNLOAD_ORDER))
+    answers: DataFrame
+    row_id: str = "download_id"
+    keys: Sequence[str] = ("url",)
+
+    def buckets(self, requests: DataFrame) -> list[DataFrame]:
+        return [] if requests.isEmpty() else [requests]
+
+    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
+        in_time = ("fetched_at", self.row_id)
+        # A filter on the row number lets each task keep just a key's first rows for the shuffle.
+        turn = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*in_time))
         due = (
-            self.downloads.select("url", *DOWNLOAD_ORDER)
+            self.answers.select(*self.keys, *in_time, "status", "content_type", "error")
             .distinct()
             .withColumn("turn", turn)
             .where(F.col("turn") == attempt)
-            .join(urls, "url")
-            .select("download_id")
         )
-        recorded = self.downloads.join(broadcast_if_small(due), "download_id")
-        error = F.when(F.isnull("download_id"), "connection error").otherwise(F.col("error"))
-        answers = urls.join(
-            recorded.dropDuplicates(["url"]), "url", "left"
-        ).withColumn("error", error)
-        return answers.select(*StructType.fromDDL(ANSWER).names)
+        matched = pinned(requests.join(due.drop("turn"), list(self.keys), "left"))
+        bulky = [name for name in ("body", "large_body") if name in self.answers.columns]
+        bodies = self.answers.select(self.row_id, *bulky)
+        found = with_bulky(matched.dropna(subset=self.row_id), bodies, self.row_id)
+        missing = matched.where(F.isnull(self.row_id)).withColumn("error", F.lit("connection error"))
+        return (
+            found.unionByName(missing, allowMissingColumns=True)
+            .unionByName(empty_table(requests.sparkSession, LARGE_BODY), allowMissingColumns=True)
+            .withColumnRenamed(self.row_id, "recorded_id")
+        )
 
 
 @dataclass(frozen=True)
 class Network:
     """Sends GET requests from the executors. Whatever goes wrong becomes a row with an `error`.
 
-    A host is served by at most `lanes_per_host` tasks, each of which waits `pause_seconds` after
-    an answer of that host. Retries begin after the same pause. Scripts in pages are not run.
+    One task serves all urls of a host, and lets it rest `pause_seconds` after every request that
+    may have reached it; meanwhile it serves its other hosts. `headers` go to every host; a request's
+    own ones go only to its url, not on to where that redirects. A body over `max_cell_bytes` is
+    streamed to a file. A bucket holds about `urls_per_bucket` of the busiest host. Scripts in pages
+    are not run.
     """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "macrofeeds"})
     pause_seconds: float = 5.0
-    lanes_per_host: int = 4
     timeout_seconds: float = 30.0
-    max_bytes: int = 256 * 1024 * 1024
+    max_cell_bytes: int = 64 * 1024 * 1024
+    urls_per_bucket: int = 200
     open_url: Callable = urlopen
 
-    def __call__(self, urls: DataFrame, attempt: int) -> DataFrame:
-        if attempt > 1:
-            time.sleep(self.pause_seconds)
-        schema = to_arrow_schema(StructType.fromDDL(ANSWER))
-
-        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            resting = None
-            for request in (row for batch in batches for row in batch.to_pylist()):
-                if request["host"] == resting:
-                    time.sleep(self.pause_seconds)
-                answer = self._get(request["url"])
-                resting = request["host"] if "status" in answer else None
-                yield pa.RecordBatch.from_pylist([answer], schema)
-
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host))
+    def buckets(self, requests: DataFrame) -> list[DataFrame]:
+        per_host = requests.groupBy(host(F.col("url"))).count()
+        busiest, total = per_host.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        per_task = total / requests.sparkSession.sparkContext.defaultParallelism
+        n_buckets = math.ceil(max(busiest, per_task) / self.urls_per_bucket)
+        bucket = F.pmod(F.xxhash64("url"), F.lit(n_buckets))
+        return [requests.where(bucket == number) for number in range(n_buckets)]
+
+    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
+        spark = requests.sparkSession
+        schema = StructType.fromDDL(f"{schema_of(requests)}, {ANSWER}")
+        folder = qualified_path(spark, folder or scratch_folder(spark))
         return (
-            urls.select("url", host(F.col("url")).alias("host"))
-            .repartition(urls.sparkSession.sparkContext.defaultParallelism, "host", lane)
-            .sortWithinPartitions("host")
-            .mapInArrow(fetch_all, ANSWER)
+            requests.withColumn("host", F.lower(host(F.col("url"))))
+            .repartition(spark.sparkContext.defaultParallelism, "host")
+            .withColumn("turn", F.row_number().over(Window.partitionBy("host").orderBy("url")))
+            .sortWithinPartitions("turn")
+            .mapInArrow(partial(self._fetch_all, to_arrow_schema(schema), folder), schema)
         )
 
-    def _get(self, url: str) -> dict:
-        answer = {"url": url, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-        try:
-            with self._open(url) as response:
-                body = response.read(self.max_bytes + 1)
-                if len(body) > self.max_bytes:
-                    raise ValueError(f"the body exceeds {self.max_bytes} bytes")
-                if len(body) < int(response.headers.get("Content-Length", 0)):
-                    raise ConnectionError("the transfer was cut off")
-                answer["content_type"] = response.headers.get("Content-Type")
-                return answer | {"status": response.status, "body": body}
-        except Exception as error:
-            return answer | {"error": f"{type(error).__name__}: {error}"}
-
-    def _open(self, url: str) -> HTTPResponse | HTTPError:
+    def _fetch_all(
+        self, schema: pa.Schema, folder: str, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rested_at: dict[str, float] = {}
+        for request in chain.from_iterable(batch.to_pylist() for batch in batches):
+            _wait_until(rested_at.get(request["host"], 0))
+            answer = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+            has_address = True
+            try:
+                answer |= self._get(request["url"], dict(request.get("headers") or ()), folder)
+            except Exception as error:
+                answer["error"] = f"{type(error).__name__}: {error}"
+                has_address = not isinstance(getattr(error, "reason", None), socket.gaierror)
+            if has_address:
+                rested_at[request["host"]] = time.monotonic() + self.pause_seconds
+            yield pa.RecordBatch.from_pylist([request | answer], schema)
+        # The next bucket or attempt may begin with any of these hosts.
+        _wait_until(max(rested_at.values(), default=0))
+
+    def _get(self, url: str, headers: Mapping[str, str], folder: str) -> dict:
+        with self._open(url, headers) as response:
+            body, large_body = response.read(self.max_cell_bytes + 1), None
+            n_bytes = len(body)
+            if n_bytes > self.max_cell_bytes:
+                rest = iter(partial(response.read, _CHUNK_BYTES), b"")
+                body, large_body = None, _to_file(chain([body], rest), folder)
+                n_bytes = large_body["n_bytes"]
+            if n_bytes < int(response.headers.get("Content-Length", 0)):
+                raise ConnectionError("the transfer was cut off")
+            return {
+                "status": response.status,
+                "content_type": response.headers.get("Content-Type"),
+                "body": body,
+                "large_body": large_body,
+            }
+
+    def _open(self, url: str, headers: Mapping[str, str]) -> HTTPResponse | HTTPError:
         # Links come from foreign pages, and must not make an executor read its own files.
         if not url.lower().startswith(("http://", "https://")):
             raise ValueError("not a web address")
         request = Request(quote(url, safe="%/:?#[]@!$&'()*+,;="), headers=dict(self.headers))
+        for name, value in headers.items():
+            request.add_unredirected_header(name, value)
         try:
             return self.open_url(request, timeout=self.timeout_seconds)
         except HTTPError as refusal:
             return refusal
+
+
+def _wait_until(moment: float) -> None:
+    time.sleep(max(moment - time.monotonic(), 0))
+
+
+def _to_file(chunks: Iterable[bytes], folder: str) -> dict:
+    """Write a body to a file of a new name, and describe it."""
+    files, path = task_file_system(folder)
+    files.create_dir(path)
+    name, digest, n_bytes = uuid.uuid4().hex, hashlib.sha256(), 0
+    with files.open_output_stream(f"{path}/{name}") as file:
+        for chunk in chunks:
+            n_bytes += file.write(chunk)
+            digest.update(chunk)
+    return {"path": f"{folder}/{name}", "n_bytes": n_bytes, "sha256": digest.hexdigest()}

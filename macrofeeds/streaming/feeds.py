@@ -9,13 +9,16 @@ from macrofeeds.plans.feeds.collector import accepted, rows_of
 from macrofeeds.plans.feeds.fiscal_forecasts import parse_forecasts
 from macrofeeds.plans.feeds.reservoirs import parse_levels
 from macrofeeds.plans.histories.forecasts import FORECAST
+from macrofeeds.session import pinned
+from macrofeeds.sinks.tables import KeyedTable
 from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.streaming.runner import collect_captures
 from macrofeeds.workspace import Workspace
 
-LEVELS = "url string, day date, subsystem string, level double, doc_id long"
+LEVELS = "url string, day date, subsystem string, level double, doc_id long, precedence long"
 FORECASTS = (
-    "url string, release_date date, topic string, target_year int, value_text string, doc_id long"
+    "url string, release_date date, topic string, target_year int, value_text string, doc_id long, "
+    "precedence long, was_given boolean"
 )
 READINGS = "url string, reading_day date, actual double, doc_id long, fetched_at timestamp_ntz"
 SNAPSHOTS = (
@@ -24,24 +27,30 @@ SNAPSHOTS = (
 )
 
 
+def _keep_lowest_ids(history: KeyedTable, rows: DataFrame, day: str, *ties: str) -> None:
+    """Append the keys that are new, and those that have come again with a lower `doc_id`."""
+    first = first_per_key(rows, history.keys, ["doc_id", *ties])
+    ranked = pinned(first.withColumn("precedence", F.bitwise_not("doc_id")))
+    history.append(history.newer(ranked, rising=day))
+
+
 def stream_reservoir_history(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each source's day and subsystem once, as the first capture to arrive gives it."""
+    """Keep each source's day and subsystem once, as the capture with the lowest id gives it."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_reservoir_history"
-    history = space.table(f"{job}/history", LEVELS)
     key = ["url", "day", "subsystem"]
+    history = space.keyed_table(f"{job}/history", LEVELS, key, ["precedence"])
 
     def store(outcomes: DataFrame) -> None:
-        levels = rows_of(outcomes).select(*key, "level", "doc_id")
-        history.append_new(first_per_key(levels, key, ["doc_id"]), key, rising="day")
+        _keep_lowest_ids(history, rows_of(outcomes).select(*key, "level", "doc_id"), "day")
 
     collect_captures(space, job, "reservoirs", parse_levels, store, files_per_batch)
-    return history.read()
+    return history.read().drop("precedence")
 
 
 def stream_forecast_history(
@@ -53,17 +62,18 @@ def stream_forecast_history(
     """Continue `forecast_history` from arriving pages, storing a release only once."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_forecast_history"
-    history = space.table(f"{job}/history", FORECASTS)
-    earlier = first_per_key(space.read_history("forecast_history"), FORECAST, ["entry_id"])
-    history.start_from(earlier.withColumn("doc_id", F.lit(None).cast("long")))
+    history = space.keyed_table(f"{job}/history", FORECASTS, FORECAST, ["was_given", "precedence"])
+    earlier = first_per_key(space.read_optional("forecast_history"), FORECAST, ["entry_id"])
+    no_ids = dict.fromkeys(("doc_id", "precedence"), F.lit(None).cast("long"))
+    history.start_from(earlier.withColumns({**no_ids, "was_given": F.lit(True)}))
 
     def store(outcomes: DataFrame) -> None:
         listed = rows_of(outcomes).select(*FORECAST, "value_text", "doc_id", "pos")
-        first_listed = first_per_key(listed, FORECAST, ["doc_id", "pos"])
-        history.append_new(first_listed, FORECAST, rising="release_date")
+        captured = listed.withColumn("was_given", F.lit(False))
+        _keep_lowest_ids(history, captured, "release_date", "pos")
 
     collect_captures(space, job, "fiscal_forecasts", parse_forecasts, store, files_per_batch)
-    return history.read()
+    return history.read().drop(*history.order)
 
 
 def stream_pmi_latest(

@@ -13,11 +13,11 @@ from macrofeeds.plans.files.payloads import digested, usable, with_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
-from macrofeeds.sources.tables import DOWNLOAD_ORDER, stream_table
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY, stream_table
 from macrofeeds.streaming.runner import catch_up
 from macrofeeds.workspace import Workspace
 
-CONTENTS = "sha256 string, n_bytes long, body binary"
+CONTENTS = f"sha256 string, n_bytes long, body binary, {LARGE_BODY}"
 DOWNLOADS = "download_id long, url string, fetched_at timestamp_ntz, n_bytes long, sha256 string"
 
 PATIENCE = timedelta(minutes=10)

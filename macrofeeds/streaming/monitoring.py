@@ -8,6 +8,7 @@ from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.operators.sequences import Sequences, greatest_before, sum_before
 from macrofeeds.plans.monitoring.polling import has_content
 from macrofeeds.session import pinned
+from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.tables import stream_table
 from macrofeeds.streaming.runner import catch_up
 from macrofeeds.workspace import Workspace
@@ -17,8 +18,9 @@ HEALTH = (
     "feed string, day date, n_captures long, n_ok long, n_no_response long, n_bad_status long, "
     "n_bytes long, last_ok_at timestamp_ntz"
 )
-SOURCES = "url string, change_no int, doc_id long, fetched_at timestamp_ntz, sha256 string"
-EVENTS = f"{SOURCES}, previous_sha256 string"
+CONTENTS = "url string, doc_id long, fetched_at timestamp_ntz, sha256 string, turn long"
+SOURCES = f"{CONTENTS}, change_no int"
+SEQUENCED = f"{SOURCES}, previous_sha256 string"
 ARRIVALS = Sequences(["url"], ["doc_id"])
 
 
@@ -53,8 +55,8 @@ def stream_feed_health(
         arrived = pinned(batch.distinct())
         polls.append_new(arrived, ["doc_id"], rising="doc_id")
         touched = arrived.select("feed", "day").distinct()
-        recounted = _health(within_range(polls.read(), arrived, "day"))
-        health.upsert(recounted.join(touched, ["feed", "day"]))
+        nearby = within_range(polls.read(), arrived, "day")
+        health.upsert(_health(lookup(nearby, touched, ["feed", "day"], "left_semi")))
 
     arriving = stream_table(spark, data_dir, "captures", files_per_batch).select(
         "doc_id",
@@ -73,11 +75,8 @@ def _numbered_contents(arrived: DataFrame, sources: DataFrame) -> DataFrame:
 
     `sources` holds each url's last timely capture so far, which leads that url's sequence.
     """
-    seen = sources.select("url", F.col("doc_id").alias("seen_id"))
-    is_unseen = F.isnull("seen_id") | (F.col("doc_id") > F.col("seen_id"))
-    unseen = lookup(arrived, seen, ["url"]).where(is_unseen).drop("seen_id")
     leaders = sources.join(arrived.select("url").distinct(), "url")
-    line = ARRIVALS.cut_by_size(leaders.unionByName(unseen, allowMissingColumns=True))
+    line = ARRIVALS.cut_by_size(leaders.unionByName(arrived, allowMissingColumns=True))
     timely = pinned(
         ARRIVALS.scan(line, newest=greatest_before(F.col("fetched_at"))).where(
             F.isnull("newest") | (F.col("fetched_at") >= F.col("newest"))
@@ -108,27 +107,42 @@ def stream_content_changes(
 ) -> DataFrame:
     """Append an event whenever a source starts to serve new content.
 
-    A capture that arrives after a newer one of its source is ignored, so no event is taken back.
+    A capture that is older than one of its source with a lower id is ignored. The batches only log
+    digests. All that one call has logged is then put in id order together, as one `turn`, so the
+    order and batching of its files do not matter. No event is taken back: a capture that lands
+    after an earlier call has passed its id is quarantined as 'out_of_order'.
     """
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_content_changes"
-    events = space.table(f"{job}/events", EVENTS)
+    contents = space.table(f"{job}/contents", CONTENTS)
+    sequenced = space.table(f"{job}/sequenced", SEQUENCED)
     sources = space.keyed_table(f"{job}/sources", SOURCES, ["url"], ["doc_id"])
-
-    def store(batch: DataFrame) -> None:
-        contents = pinned(_numbered_contents(pinned(batch.distinct()), sources.read()))
-        changes = contents.where(~F.col("sha256").eqNullSafe(F.col("previous_sha256")))
-        # Events go first: until the sources have moved on, a replay finds the same ones.
-        events.append_new(changes, ["doc_id"], rising="doc_id")
-        sources.upsert(contents)
+    turn = sequenced.read().agg(F.zeroifnull(F.max("turn")) + 1).first()[0]
 
     arriving = (
         stream_table(spark, data_dir, "captures", files_per_batch)
         .where(has_content())
         .select("url", "doc_id", "fetched_at", F.sha2("body", 256).alias("sha256"))
+        .withColumn("turn", F.lit(turn).cast("long"))
     )
-    catch_up(space, job, arriving, store)
-    return events.read()
+    catch_up(space, job, arriving, contents.append)
+
+    logged = contents.read().where(F.col("turn") == turn)
+    unseen = pinned(sequenced.lacking(logged.distinct(), ["doc_id"], rising="doc_id"))
+    if not unseen.isEmpty():
+        # The sources follow one turn behind, so that a turn takes effect in a single write.
+        sources.upsert(sequenced.read().where(F.col("turn") == turn - 1).dropna(subset="change_no"))
+        passed = sources.read().select("url", F.col("doc_id").alias("passed_id"))
+        reason = F.when(F.col("doc_id") < F.col("passed_id"), "out_of_order")
+        judged = lookup(unseen, passed, ["url"]).withColumn("reason", reason)
+        space.quarantine(job, as_rejects(judged, "captures"))
+        in_order = judged.where(F.isnull("reason")).select(*unseen.columns)
+        numbered = _numbered_contents(in_order, sources.read())
+        sequenced.append(unseen.join(numbered, unseen.columns, "left"))
+
+    is_event = F.isnotnull("change_no") & ~F.col("sha256").eqNullSafe(F.col("previous_sha256"))
+    events = sequenced.read().where(is_event)
+    return events.select("url", "change_no", "doc_id", "fetched_at", "sha256", "previous_sha256")
 
 
 JOBS = (stream_feed_health, stream_content_changes)

@@ -1,7 +1,7 @@
 """Where one run reads its inputs and leaves its outputs."""
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -14,13 +14,16 @@ from macrofeeds.sinks.rejects import REJECTS
 from macrofeeds.sinks.tables import KeyedTable, Table
 from macrofeeds.sources.tables import SCHEMAS, empty_table, read_table
 
+OUTPUT_SETTING = "spark.macrofeeds.outputDir"
+
 
 class Workspace:
     """A folder of input tables and a folder of outputs.
 
-    Without `out_dir`, the outputs go to a new folder under `spark.checkpoint.dir`. Pass the same
-    `out_dir` on each run to continue its histories, archives and streams. DataFrames in `inputs`
-    stand in for the tables of their names.
+    Pass the same `out_dir` on each run to continue its histories, archives and streams. It defaults
+    to the setting `spark.macrofeeds.outputDir`; without that too, the outputs are throwaways in a
+    new folder under `spark.checkpoint.dir`. `inputs` stand in for the tables of their names; one
+    given as a function is made when it is first read.
     """
 
     def __init__(
@@ -28,33 +31,38 @@ class Workspace:
         spark: SparkSession,
         data_dir: str,
         out_dir: str | None = None,
-        inputs: Mapping[str, DataFrame] | None = None,
+        inputs: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.out_dir = out_dir or scratch_folder(spark)
+        self.out_dir = out_dir or spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark)
         self.inputs = dict(inputs or {})
-        self._results: dict[tuple, DataFrame] = {}
-        self._locks: dict[tuple, threading.Lock] = {}
+        self._results: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
-        if name in self.inputs:
-            return self.inputs[name]
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self.inputs:
+            return read_table(self.spark, self.data_dir, name)
+        given = self.inputs[name]
+        return given if isinstance(given, DataFrame) else self.shared(name, given)
 
-    def read_history(self, name: str) -> DataFrame:
-        """An input table of earlier runs' values; a missing one is empty."""
+    def read_optional(self, name: str) -> DataFrame:
+        """An input table that may be missing, and is then empty."""
         if name in self.inputs or matching_paths(self.spark, f"{self.data_dir}/{name}.parquet"):
             return self.read(name)
         return empty_table(self.spark, SCHEMAS[name])
 
+    def shared(self, key: Hashable, make: Callable[[], DataFrame]) -> DataFrame:
+        """What `make` gives, made only by the first job or thread of this run that asks for it."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = make()
+            return self._results[key]
+
     def once(self, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         """`step` applied to an input table and pinned, shared by all jobs of this run."""
-        with self._locks.setdefault((step, name), threading.Lock()):
-            if (step, name) not in self._results:
-                self._results[step, name] = pinned(step(self.read(name)))
-            return self._results[step, name]
+        return self.shared((step, name), lambda: pinned(step(self.read(name))))
 
     def path(self, name: str) -> str:
         """The place of an output."""
@@ -67,25 +75,21 @@ class Workspace:
         return Table(self.spark, self.path(name), schema, file_format, split_by)
 
     def keyed_table(
-        self,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        max_parts: int | None = KeyedTable.max_parts,
+        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str], **options
     ) -> KeyedTable:
         """An output table that keeps each key's last row in `order`."""
-        path = self.path(name)
-        return KeyedTable(self.spark, path, schema, keys=keys, order=order, max_parts=max_parts)
+        return KeyedTable(self.spark, self.path(name), schema, keys=keys, order=order, **options)
 
-    def rejects(self) -> Table:
-        """The one table of all input rows that any job could not use."""
-        return self.table("rejects", REJECTS)
+    def rejects(self) -> DataFrame:
+        """The one table of all input rows that any job could not use. It is split by job."""
+        folders = matching_paths(self.spark, self.path("rejects/*"))
+        each = [Table(self.spark, folder, REJECTS).read() for folder in folders]
+        return reduce(DataFrame.union, each, empty_table(self.spark, REJECTS))
 
     def quarantine(self, job: str, *rejects: DataFrame) -> None:
         """Add a job's rejects to that table, unless they are there already."""
         rows = reduce(DataFrame.unionByName, rejects).withColumn("job", F.lit(job))
-        self.rejects().append_new(rows, ["job", "input", "id", "url", "reason"])
+        self.table(f"rejects/{job}", REJECTS).append_new(rows, ["input", "id", "url", "reason"])
 
     def save_model(self, job: str, model: PipelineModel) -> None:
         """Save a fitted model beside the job's earlier ones, under the time of saving."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from macrofeeds.session import build_session
-from tests.support import AS_ON_A_CLUSTER, Inputs, session_settings
+from tests.support import AS_ON_A_CLUSTER, Inputs, recorded_plans, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +31,9 @@ def as_on_a_cluster(spark):
 @pytest.fixture
 def inputs(spark, tmp_path) -> Inputs:
     return Inputs(spark, tmp_path)
+
+
+@pytest.fixture
+def plans(spark):
+    with recorded_plans(spark) as recorded:
+        yield recorded

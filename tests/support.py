@@ -3,6 +3,7 @@
 import inspect
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,8 @@ AS_ON_A_CLUSTER = {
 
 def sample_dir(name: str = "sf0.01") -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -89,7 +92,7 @@ class Inputs:
 
     def reasons(self, job: str, input_table: str = "captures") -> dict[int, str]:
         """Why a job rejected each row of an input. No reject may be stored twice."""
-        rejects = self.space.rejects().read().collect()
+        rejects = self.space.rejects().collect()
         assert len(set(rejects)) == len(rejects)
         return {row.id: row.reason for row in rejects if (row.job, row.input) == (job, input_table)}
 
@@ -171,3 +174,40 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as adapted if `rows` have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[tuple[str, DataFrame]]]:
+    """Notes the rows that are pinned or written to a table, the latter with their path."""
+    recorded, frame = [], type(spark.range(0))
+    checkpoint, save = frame.checkpoint, DataFrameWriter.save
+
+    def noting_checkpoint(rows: DataFrame) -> DataFrame:
+        recorded.append(("", rows))
+        return checkpoint(rows)
+
+    def noting_save(writer: DataFrameWriter, path: str, *options) -> None:
+        recorded.append((path, writer._df))
+        save(writer, path, *options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", noting_checkpoint)
+        patch.setattr(DataFrameWriter, "save", noting_save)
+        yield recorded
+
+
+def shuffles_of(rows: DataFrame, column: str) -> list[str]:
+    """The plan up to each exchange through which `rows` send a column."""
+
+    def carries(exchange) -> bool:
+        aggregated = re.search(rf"functions=.*\b{column}#", exchange.child().simpleString(99))
+        return bool(aggregated) or column in list(exchange.schema().fieldNames())
+
+    def walk(node) -> Iterator[str]:
+        if node.nodeName() == "Exchange" and carries(node):
+            yield node.toString()
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(walk(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))

@@ -1,13 +1,16 @@
-"""The daily run: retries, restarts and windows of recent days."""
+"""The daily run: retries, restarts and late arrivals."""
 
+import os
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from macrofeeds.plans.feeds.daily_run import COLLECTORS, LEDGER, run_all_feeds
-from tests.sample_pages import chart_answer, reservoir_answer
-from tests.support import assert_rows, at, capture
+from macrofeeds.plans.feeds.published_files import file_archive
+from tests.sample_pages import chart_answer, minutes_page, reservoir_answer
+from tests.support import assert_rows, at, capture, download, shuffles_of
 
 JOBS = ["reservoir_levels", "pmi_series"]
 LEVELS_ENTRY = ("reservoir_levels", at(1).date(), 1, 1, 1, 4)
@@ -70,13 +73,51 @@ def test_a_restart_skips_the_finished_jobs(inputs, calls):
     assert (calls["reservoir_levels"], calls["pmi_series"], stored_levels(inputs)) == (3, 1, 4)
 
 
-def test_a_later_run_over_recent_days_continues_history_and_ledger(inputs):
+def spoil_landed_captures(inputs) -> None:
+    """Make the files unreadable while they look unchanged, so that reading one again would fail."""
+    for path in Path(inputs.data_dir, "captures.parquet").iterdir():
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_later_run_reads_only_new_files_and_counts_late_captures_on_their_own_day(inputs):
     inputs.run(run_all_feeds, jobs=JOBS[:1])
-    inputs.add("captures", [capture(6, "reservoirs", reservoir_answer(), fetched_at=at(2))])
-    next_day = ("reservoir_levels", at(2).date(), 0, 0, 1, 4)
-    assert_rows(inputs.run(run_all_feeds, jobs=JOBS[:1], since="2024-01-02"), [next_day])
-    assert_rows(inputs.space.table("ledger", LEDGER).read(), [LEVELS_ENTRY, next_day])
-    assert stored_levels(inputs) == 8
+    spoil_landed_captures(inputs)
+    again, late = (capture(doc_id, "reservoirs", reservoir_answer()) for doc_id in (1, 6))
+    inputs.add("captures", [again, late, capture(7, "reservoirs", late["body"], fetched_at=at(2))])
+    ledger = [(JOBS[0], at(1).date(), 1, 1, 2, 8), (JOBS[0], at(2).date(), 0, 0, 1, 4)]
+    assert_rows(inputs.run(run_all_feeds, jobs=JOBS[:1]), ledger)
+    assert_rows(inputs.space.table("ledger", LEDGER).read(), ledger)
+    assert stored_levels(inputs) == 12
+
+
+def test_a_late_capture_leaves_a_newer_snapshot_alone(inputs):
+    inputs.run(run_all_feeds, jobs=["pmi_series"])
+    snapshot = inputs.files("pmi_series/readings")
+    inputs.add("captures", [capture(6, "pmi", chart_answer((0, 9)), fetched_at=at(0))])
+    assert inputs.run(run_all_feeds, jobs=["pmi_series"]).count() == 2
+    assert inputs.files("pmi_series/readings") == snapshot
+
+
+def test_pages_and_their_downloads_may_land_in_either_order(inputs, plans):
+    job, folder = "policy_minutes_archive", "https://site.example/a"
+    inputs.add("captures", [capture(6, "policy_minutes", minutes_page("1.pdf"))])
+    inputs.add("downloads", [download(1, f"{folder}/2.pdf", b"2")]).run(run_all_feeds, jobs=[job])
+    inputs.add("captures", [capture(7, "policy_minutes", minutes_page("2.pdf"))])
+    inputs.run(run_all_feeds, jobs=[job])
+    inputs.add("downloads", [download(2, f"{folder}/1.pdf", b"1")]).run(run_all_feeds, jobs=[job])
+    archived = file_archive(inputs.space, job).read()
+    assert_rows(archived.select("file_name", "body"), [("1.pdf", b"1"), ("2.pdf", b"2")])
+    assert all(f"out/{job}/files" in path for path, rows in plans if "body" in rows.columns)
+    (of_replaced_files,) = shuffles_of(archived, "body")
+    assert "LeftSemi" in of_replaced_files
+
+
+def test_captures_may_be_split_by_feed(spark, inputs, tmp_path):
+    split = tmp_path / "split by feed"
+    inputs.space.read("captures").write.partitionBy("feed").parquet(f"{split}/captures.parquet")
+    assert_rows(run_all_feeds(spark, str(split), jobs=JOBS), [LEVELS_ENTRY, PMI_ENTRY])
 
 
 def test_unknown_jobs_are_refused(inputs):

@@ -3,21 +3,24 @@
 import io
 import sys
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from macrofeeds.plans.feeds.daily_run import run_live_feeds
+from macrofeeds.plans.feeds.daily_run import run_all_feeds, run_live_feeds
 from macrofeeds.plans.feeds.published_files import file_archive
-from macrofeeds.plans.files.fetching import fetch_live_sites, fetch_with_retry
+from macrofeeds.plans.files.fetching import fetch_live_sites, fetch_with_retry, watchlist_daily_poll
+from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.sources.transports import Network
 from macrofeeds.workspace import Workspace
-from tests.sample_pages import minutes_page
-from tests.support import assert_rows, at, download
+from tests.sample_pages import chart_answer, minutes_page
+from tests.support import assert_rows, at, capture, download
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,6 +52,8 @@ class FakeSite:
         )
         if name == "minutes":
             body = MINUTES
+        if name == "headers":
+            body = " ".join(sorted(map("=".join, request.header_items()))).encode()
         headers = {
             "Content-Type": "text/html; charset=ISO-8859-1",
             "Content-Length": str(len(body) + (name == "cut")),
@@ -66,18 +71,18 @@ def test_polling_stores_every_attempt_and_never_asks_twice(inputs, site):
     watched = [(f"{SITE}/{name}", "treasury", date(2024, 1, 1), None) for name in names]
     watched += [("file:///made/up", "pmi", date(2024, 1, 1), date(2024, 1, 5))]
     watched += [(f"{SITE}/ended", "pmi", date(2024, 1, 1), date(2024, 1, 4))]
-    network = Network({"User-Agent": "tester"}, pause_seconds=0, max_bytes=100, open_url=site)
+    network = Network({"User-Agent": "tester"}, pause_seconds=0, max_cell_bytes=100, open_url=site)
     inputs.add("watchlist", watched)
     for _ in range(2):
         captures = inputs.run(fetch_live_sites, day="2024-01-05", transport=network)
-        assert site.requests() == sorted(["ok%20%C3%A9", *names[1:] * 2])
+        assert site.requests() == sorted(["ok%20%C3%A9", "huge", *names[1:4] * 2])
         assert_rows(
-            captures.select("feed", "status", "body", "error"),
+            captures.select("feed", "status", "body", F.substring_index("error", " file:", 1)),
             [("treasury", 200, "olá tester", None)] * 2
             + [("treasury", 503, "busy", None)]
             + [("treasury", None, None, "TimeoutError: no answer in 30.0 s")] * 2
             + [("treasury", None, None, "ConnectionError: the transfer was cut off")] * 2
-            + [("treasury", None, None, "ValueError: the body exceeds 100 bytes")] * 2
+            + [("treasury", 200, None, "the body is in")]
             + [("pmi", None, None, "ValueError: not a web address")] * 2,
         )
     first_ids = {row.doc_id for row in captures.collect()}
@@ -85,14 +90,65 @@ def test_polling_stores_every_attempt_and_never_asks_twice(inputs, site):
         row.doc_id
         for row in inputs.run(fetch_live_sites, day="2024-01-06", transport=network).collect()
     }
-    assert (len(first_ids), len(ids)) == (11, 19) and min(ids - first_ids) > max(first_ids)
-
-
-def test_one_lane_pauses_between_the_files_of_a_host(spark, site):
-    urls = spark.createDataFrame([(f"{SITE}/{n}",) for n in range(3)], "url string")
-    answers = Network(pause_seconds=0.2, lanes_per_host=1, open_url=site)(urls, 1).collect()
-    times = sorted(answer.fetched_at for answer in answers)
-    assert all((later - earlier).total_seconds() >= 0.2 for earlier, later in zip(times, times[1:]))
+    assert (len(first_ids), len(ids)) == (10, 17) and min(ids - first_ids) > max(first_ids)
+
+
+def test_a_host_rests_after_every_request_across_failures_buckets_and_attempts(inputs, site):
+    names = ["a", "b", "c", "cut", "down"]
+    inputs.add("watchlist", [(f"{SITE}/{name}", "pmi", date(2024, 1, 1), None) for name in names])
+    network = Network(pause_seconds=0.4, urls_per_bucket=3, open_url=site)
+    captures = inputs.run(fetch_live_sites, transport=network).collect()
+    times = sorted(capture.fetched_at for capture in captures)
+    assert len(times) == 7
+    assert all((later - earlier).total_seconds() >= 0.4 for earlier, later in zip(times, times[1:]))
+
+
+def test_each_source_is_sent_its_own_headers(inputs, site):
+    sources = [("a", "pmi"), ("b", "pmi"), ("c", "treasury")]
+    watched = [(f"https://{host}/headers", feed, date(2024, 1, 1), None) for host, feed in sources]
+    rules = {"pmi": {"Accept": "json", "Referer": "{origin}/"}, "b": {"accept": "xml", "Tag": "b"}}
+    network = Network({}, pause_seconds=0, open_url=site)
+    captures = inputs.add("watchlist", watched).run(fetch_live_sites, transport=network, headers=rules)
+    sent = ["Accept=json Referer=https://a/", "Accept=xml Referer=https://b/ Tag=b", ""]
+    assert [row.body for row in captures.orderBy("url").collect()] == sent
+
+
+def test_a_large_answer_is_stored_whole_in_a_file(inputs, site):
+    inputs.add("fetch_queue", [(1, f"{SITE}/huge", at(1))])
+    network = Network(pause_seconds=0, max_cell_bytes=100, open_url=site)
+    body = "olá macrofeeds".encode("latin-1") * 99
+    result = inputs.run(fetch_with_retry, transport=network).drop("url")
+    assert_rows(result, [(1, 1, 200, len(body), sha256(body).hexdigest())])
+    assert [file.read_bytes() for file in inputs.out.rglob("large_bodies/*")] == [body]
+
+
+def test_a_stop_in_the_middle_of_an_attempt_loses_no_stored_bucket(inputs, site, monkeypatch):
+    inputs.add("fetch_queue", [(n, f"{SITE}/{n}", at(1)) for n in range(12)])
+    network, append = Network(pause_seconds=0, urls_per_bucket=4, open_url=site), Table.append
+
+    def append_then_stop(table: Table, rows) -> None:
+        append(table, rows)
+        raise OSError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Table, "append", append_then_stop)
+        inputs.run(fetch_with_retry, transport=network)
+    assert 0 < len(site.requests()) < 12
+    assert inputs.run(fetch_with_retry, transport=network).count() == 12
+    assert site.requests() == sorted(map(str, range(12)))
+
+
+def test_replayed_polls_are_stored_once_as_captures_for_the_daily_run(inputs):
+    url = "https://site.example/a/page"
+    answers = [capture(1, None, None, status=503), capture(2, "treasury", chart_answer((0, 1)))]
+    inputs.add("watchlist", [(url, "pmi", date(2024, 1, 1), None)])
+    inputs.add("captures", [*answers, *answers, capture(3, None, "", url="x", fetched_at=at(2))])
+    for _ in range(2):
+        polls = inputs.run(watchlist_daily_poll).select("referer", "attempts", "doc_id", "status")
+        assert_rows(polls, [(f"{SITE}/", 2, 2, 200), (f"{SITE}/", 2, None, None)])
+    assert [*inputs.reasons("watchlist_daily_poll", "live/captures").values()] == ["no_response"]
+    ledger = inputs.run(run_all_feeds, jobs=["pmi_series"], polled=True).drop("job")
+    assert_rows(ledger, [(at(1).date(), 1, 0, 1, 1), (at(2).date(), 2, 0, 0, 0)])
 
 
 def test_a_restart_fetches_only_urls_that_are_not_stored(inputs, site):
@@ -107,7 +163,7 @@ def test_a_restart_fetches_only_urls_that_are_not_stored(inputs, site):
     assert inputs.reasons("fetch_with_retry", "fetch_queue") == {3: "no_response", 4: "no_url"}
 
     inputs.add("fetch_queue", [(5, f"{SITE}/new", at(2))])
-    again = inputs.run(fetch_with_retry, transport=Network(open_url=site))
+    again = inputs.run(fetch_with_retry, transport=Network(pause_seconds=0, open_url=site))
     assert_rows(again.drop("url", "sha256"), [*first, (1, 1, 200, len("olá macrofeeds"))])
     assert site.requests() == ["new"]
 

@@ -122,7 +122,7 @@ PIECES = [
 def test_any_tag_soup_gives_well_formed_tables(page):
     document = parse(page)
     assert all(cell.tag in ("td", "th") for row in document.iter("tr") for cell in row)
-    for selector in (Tables(), SpannedTables(), Lookalikes((ByTag("a"),))):
+    for selector in (Tables(), SpannedTables(), Lookalikes(ByTag("a"))):
         selector.read(document)
 
 

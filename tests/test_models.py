@@ -12,13 +12,13 @@ from macrofeeds.models.decomposition import hodrick_prescott, pmi_common_factor,
 from macrofeeds.models.feed_classifier import capture_feed_classifier, with_terms
 from macrofeeds.models.forecasting import pmi_next_reading, reservoir_level_forecast
 from macrofeeds.models.seasons import reservoir_season_clusters
-from macrofeeds.models.selector_repair import selector_repair
+from macrofeeds.models.selector_repair import redesign_selectors, selector_repair
 from macrofeeds.operators.markup import parse
 from macrofeeds.operators.selectors import ByPath, Elements
 from macrofeeds.plans.histories.levels import approx_level_percentiles
 from macrofeeds.plans.monitoring.volume import approx_distinct_versions
 from macrofeeds.workspace import Workspace
-from tests.sample_pages import anchors, minutes_page
+from tests.sample_pages import anchors, forecast_page, fuel_page, minutes_page
 from tests.support import assert_rows, capture, sample_dir, sql_result
 
 CODES = ("829", "1062", "173", "176", "594", "831")
@@ -242,14 +242,16 @@ def test_moved_and_reclassed_links_are_found_again(inputs):
     inputs.add(
         "captures", [*rows, *rows, capture(9, "policy_minutes", moved, url="https://new.example")]
     )
-    proposals = inputs.run(selector_repair).orderBy("example_doc_id").collect()
+    found = inputs.run(selector_repair).orderBy("example_doc_id").collect()
+    assert [row.example_doc_id for row in found if not row.proposal] == [3, 9]
+    proposals = [row for row in found if row.proposal]
     assert [(row.example_doc_id, row.n_pages) for row in proposals] == [(2, 1), (5, 1)]
     assert Elements(ByPath(proposals[0].proposal)).read(parse(moved)) == [("Baixar", "/ata_9.pdf")]
     assert proposals[1].proposal == "a.botao"
 
 
 def test_the_sample_redesigns_are_repaired_and_lookalikes_are_not_proposed(spark):
-    proposals = selector_repair(spark, sample_dir("sf0.1")).collect()
+    proposals = selector_repair(spark, sample_dir("sf0.1")).dropna(subset="proposal").collect()
     assert {(row.feed, row.proposal.replace("[1]", "")) for row in proposals} == {
         ("employment", "h2.outstanding-titles"),
         ("household_debt", "a.Download"),
@@ -262,3 +264,32 @@ def test_the_sample_redesigns_are_repaired_and_lookalikes_are_not_proposed(spark
             "/html/body/app-root/div/div/div/div/div/div/div[2]/download/div/div/div/a",
         ),
     }
+
+
+def test_grids_versioned_links_and_paths_that_hit_the_wrong_element_are_repaired(inputs):
+    grid = forecast_page(("Produto", "1,5", "2,5"), ("Juros", "9", "8"))
+    link = "<p><a href='/wp-content/uploads/proxy-funds-rate-data.xlsx?1'>Dados</a>"
+    card = fuel_page("/quadro-1.png", "Paridade - 02/05/2024")
+    pages = {
+        "fiscal_forecasts": (grid, grid.replace("col-xs", "grid")),
+        "proxy_rate": (link, link.replace("wp-content", "files")),
+        "fuel_report": (card, fuel_page("/cartaz.png", "Encontro") + card.replace("page", "other")),
+    }
+    bodies = [(feed, body) for feed, both in pages.items() for body in both]
+    inputs.add("captures", [capture(n, *page) for n, page in enumerate(bodies)])
+    assert_rows(
+        inputs.run(selector_repair).select("target", "example"),
+        [
+            ("topic", "Produto"),
+            ("value", "2023"),
+            ("link", "/files/uploads/proxy-funds-rate-data.xlsx?1"),
+            ("link", "/quadro-1.png"),
+            ("date", "Paridade - 02/05/2024"),
+        ],
+    )
+
+
+def test_proposals_for_held_out_redesigns_find_what_the_old_design_published(spark):
+    counts = redesign_selectors(spark, sample_dir("sf0.1")).groupBy().sum("n_confirmed", "n_checked")
+    n_confirmed, n_checked = counts.first()
+    assert n_checked > 1000 and n_confirmed > 0.9 * n_checked

@@ -108,7 +108,7 @@ def test_folders_stand_in_for_the_tables(inputs, tmp_path):
     (folder / "levels.csv").write_text("\ufeff;sul\n01/01/2024;1,5\n", encoding="utf-8")
     (folder / "2024" / "bands.csv").write_text("ano,faixa\n2000,a;b\n", encoding="utf-8")
     (folder / "broken.csv").write_bytes(b'"\xff;"x"";\n"')
-    pages = inputs.run(read_saved_pages, folder=str(folder), charset="windows-1252")
+    pages = inputs.run(read_saved_pages, folder=str(folder), charset="windows-1252", pattern="*.H*")
     assert_rows(pages.select("html"), [("“olá”",)])
     values = inputs.run(
         read_history_csv, folder=str(folder)
@@ -116,6 +116,20 @@ def test_folders_stand_in_for_the_tables(inputs, tmp_path):
     assert {("01/01/2024", "sul", "1,5"), ("2000", "faixa", "a;b")} <= set(values.collect())
 
 
+def test_every_file_of_a_folder_gives_a_row_or_a_reject(inputs, tmp_path):
+    folder = tmp_path / "saved [old]"
+    contents = {"a.html": "a", "empty.html": "", "b.asp": "b", "_c.html": "c", ".d/e.xhtml": "e"}
+    (folder / ".d").mkdir(parents=True)
+    (folder / "nothing").mkdir()
+    for name, content in contents.items():
+        (folder / name).write_text(content)
+    pages = inputs.run(read_saved_pages, folder=str(folder))
+    assert_rows(pages.select("html"), [("a",), ("",), ("b",)])
+    inputs.run(read_history_csv, folder=str(folder))
+    for job, table in (("read_saved_pages", "saved_pages"), ("read_history_csv", "csv_files")):
+        assert [*inputs.reasons(job, table).values()] == ["hidden_name"] * 2
+
+
 def test_regrouping_equal_pages_changes_no_result(spark, inputs):
     pages = [(n, None, f"<p>{n % 3}" if n else None) for n in range(40)]
     inputs.add("pages", pages[:20]).add("pages", pages[20:])

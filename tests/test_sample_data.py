@@ -6,7 +6,14 @@ import pytest
 
 from macrofeeds.catalog import jobs, sql_definitions
 from tests.brute_force.documents import JOB_NAMES, Expected
-from tests.support import assert_matches_sql, assert_rows, check_side_by_side, plan_of, sample_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    check_side_by_side,
+    plan_of,
+    recorded_plans,
+    sample_dir,
+)
 
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -23,7 +30,11 @@ def checks(spark, request):
             assert_matches_sql(result, name, sample_dir())
         assert not re.search(UNSCALABLE_STEPS, plan_of(result))
 
-    return check_side_by_side(request, check)
+    with recorded_plans(spark) as pinned_or_written:
+        finished = check_side_by_side(request, check)
+    for _, rows in pinned_or_written:
+        assert not re.search(UNSCALABLE_STEPS, plan_of(rows))
+    return finished
 
 
 @pytest.mark.parametrize("name", [*JOB_NAMES, *sql_definitions()])

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from macrofeeds.catalog import jobs, sql_definitions
 from macrofeeds.sinks.tables import Table
 from macrofeeds.streaming.files import CONTENTS, stream_file_archive
+from macrofeeds.streaming.monitoring import stream_content_changes
 from tests.brute_force.documents import Expected
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     Inputs,
     assert_matches_sql,
     assert_rows,
+    capture,
     check_side_by_side,
     download,
     sample_dir,
@@ -26,11 +28,6 @@ from tests.support import (
 )
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
-IN_ORDER_OF_ARRIVAL = {
-    "stream_reservoir_history",
-    "stream_forecast_history",
-    "stream_content_changes",
-}
 WITHOUT_REJECTS = {"stream_feed_health", "stream_content_changes", "stream_request_matching"}
 
 
@@ -41,7 +38,8 @@ def arrivals(name: str) -> dict[str, list]:
     else:
         captures = pq.read_table(f"{sample_dir()}/captures.parquet").sort_by("doc_id").to_pylist()
         tables = {"captures": captures + captures[::7]}
-    if name not in IN_ORDER_OF_ARRIVAL:
+    # Events are never taken back, so across calls only captures in id order give the same ones.
+    if name != "stream_content_changes":
         for rows in tables.values():
             Random(5).shuffle(rows)
     return tables
@@ -87,7 +85,7 @@ def checks(spark, request, tmp_path_factory, stops):
         land(2)
         for writes_before_stop in {1, next(writes)}:
             stops[str(inputs.out)] = iter([False] * (writes_before_stop - 1) + [True])
-            with pytest.raises(StreamingQueryException, match="made-up stop"):
+            with pytest.raises((StreamingQueryException, OSError), match="made-up stop"):
                 inputs.run(job, files_per_batch=1)
         result = inputs.run(job, files_per_batch=1)
 
@@ -116,7 +114,23 @@ def test_each_content_is_stored_once_and_unchanged(inputs):
     inputs.add("downloads", [download(1, "a", every_byte), download(2, "b", every_byte)])
     inputs.add("downloads", [download(3, "c", every_byte), download(4, "a", b"")])
     inputs.run(stream_file_archive, files_per_batch=1)
-    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read()
+    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read().drop("large_body")
     assert_rows(
         contents, [(sha256(body).hexdigest(), len(body), body) for body in (every_byte, b"")]
     )
+
+
+def test_events_do_not_depend_on_how_ids_are_dealt_over_batches(inputs):
+    captures = pq.read_table(f"{sample_dir()}/captures.parquet").to_pylist()
+    for parity in (1, 0):
+        inputs.add("captures", [row for row in captures if row["doc_id"] % 2 == parity])
+    events = inputs.run(stream_content_changes, files_per_batch=1)
+    assert_matches_sql(events, "stream_content_changes", inputs.data_dir)
+
+
+def test_a_capture_whose_id_an_earlier_call_has_passed_is_quarantined(inputs):
+    first = [capture(1, None, "a"), capture(3, None, "a")]
+    inputs.add("captures", first).run(stream_content_changes)
+    inputs.add("captures", [*first, capture(2, None, "b"), capture(4, None, "c")])
+    assert_rows(inputs.run(stream_content_changes).select("change_no", "doc_id"), [(1, 1), (2, 4)])
+    assert inputs.reasons("stream_content_changes") == {2: "out_of_order"}

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrofeeds.session import shared_folder
-from tests.support import assert_rows, plan_of
+from macrofeeds.sinks.tables import Table
+from macrofeeds.workspace import OUTPUT_SETTING, Workspace
+from tests.support import assert_rows, plan_of, session_settings
 
 SCHEMA = "text string, key long"
 TEXTS = [None, "", " x ", "a;b", 'q"q', '""', "a\r\nb", "\n", "\r", "\\", "#", "\ufeffx", "\0", "é"]
@@ -65,6 +67,23 @@ def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, inputs):
     assert_rows(table.newer(offered), [("b", 4), ("c", 0)])
 
 
+def test_empty_appends_add_no_part_and_many_leave_few(spark, inputs, plans):
+    table = Table(spark, inputs.space.path("t"), "id long", max_parts=5)
+    for number in range(40):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.parts()) <= 5
+    assert sum("-since0-" in path for path, _ in plans) <= 4
+    folders = sorted(Path(table.path).iterdir())
+    table.append_new(spark.range(40), ["id"])
+    assert sorted(Path(table.path).iterdir()) == folders
+    assert_rows(table.read(), spark.range(40).collect())
+
+
+def test_lasting_outputs_have_a_setting_of_their_own(spark):
+    with session_settings(spark, {OUTPUT_SETTING: "lasting"}):
+        assert Workspace(spark, "data").out_dir == "lasting"
+
+
 def stub_session(master: str, conf: dict) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
