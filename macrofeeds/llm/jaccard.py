@@ -6,10 +6,10 @@ paths, so it is built in tiles of the documents that may be similar (`prefix_tre
 1. Equal sets are collapsed to the least of their ids.
 2. A partner at similarity t breaks at most 2(1 - t)n edges of a path of n tokens, since a missing
    token breaks two and a further one breaks one. Similar paths therefore share one of their first
-   2(1 - t)n + 1 edges. Two neighbouring shingles are hardly ever shared by chance.
-3. Each such edge names a home, and a document joins the neighbourhood of each of its homes. The
-   edges of one group of near copies mostly name the same home, so a text travels a few times, and
-   one that shares no edge not at all.
+   2(1 - t)n + 1 edges, and one more for each spare edge taken beyond these. Two neighbouring
+   shingles are seldom shared by chance, so most documents share too few edges and drop out.
+3. Each shared edge names a home, and a document joins the neighbourhood of each of its homes. The
+   edges of one group of near copies mostly name the same home, so a text travels only a few times.
 4. A neighbourhood too large for one tile is first joined in overlapping blocks, which connects its
    near copies in linear time. Only the members outside its largest class then meet every block.
 """
@@ -37,11 +37,20 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # A document weighs its shingles and a fixed amount, which bounds the documents of a tile too.
 TILE_WEIGHT = 1 << 19
-DOCUMENT_WEIGHT = 256
+DOCUMENT_WEIGHT = 512
 
 _TILE = ("home", "block", "other_block")
 
 
+def _spare_share(threshold: Fraction) -> Fraction:
+    """The spare edges per token: a small part of those that no partner can break."""
+    return (2 * threshold - 1) / 32
+
+
+def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return sizes * share.numerator // share.denominator
+
+
 def _leading_edges(
     order: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -50,11 +59,11 @@ def _leading_edges(
     They could crowd a task, so each gets a key of its own. An edge that starts at a rare shingle
     is held by few documents, and the least of them will be its home.
     """
-    breakable = 2 * (1 - threshold)
+    breakable, spare = 2 * (1 - threshold), _spare_share(threshold)
     for batch in sliced(batches):
         tokens, bounds = order.value.paths(batch["text"])
         sizes = np.diff(bounds)
-        n_edges = np.minimum(sizes * breakable.numerator // breakable.denominator + 1, sizes)
+        n_edges = np.minimum(_share_of(sizes, breakable) + 1 + _share_of(sizes, spare), sizes)
         edge_bounds = ragged.bounds_of(n_edges)
         owner, heads = ragged.owners(edge_bounds), ragged.ranges(bounds[:-1], n_edges)
         # The edge from the root is written as one from the first token to itself.
@@ -189,18 +198,30 @@ class JaccardJoin:
             partial(_leading_edges, self._order, self._threshold),
             "doc_id long, edge long, home long",
         )
-        is_rare = F.col("home").isNull()
-        joining = F.when(is_rare, F.array("doc_id", "least")).otherwise(F.array("doc_id"))
-        weights = originals.select(
+        holders, is_frequent_edge = Window.partitionBy("edge"), F.isnotnull("home")
+        # A frequent edge stands for all of its home, so it counts for as many as are needed.
+        n_shared = F.sum(F.when(F.col("is_frequent"), F.col("needed")).otherwise(F.col("count")))
+        # The smallest possible partner has the fewest spare edges; rounding errs on the safe side.
+        fewest_spare = float(self._threshold * _spare_share(self._threshold)) * (1 - 1e-9)
+        demands = originals.select(
             F.col("original").alias("doc_id"),
             (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+            (F.floor(F.col("n_shingles") * fewest_spare) + 1).alias("needed"),
         )
         members = pinned(
-            edges.withColumn("least", F.min("doc_id").over(Window.partitionBy("edge")))
-            .where(~is_rare | (F.col("doc_id") != F.col("least")))
-            .select(F.coalesce("home", "least").alias("home"), F.explode(joining).alias("doc_id"))
-            .distinct()
-            .join(weights, "doc_id")
+            edges.select(
+                "doc_id",
+                is_frequent_edge.alias("is_frequent"),
+                F.coalesce("home", F.min("doc_id").over(holders)).alias("home"),
+                (is_frequent_edge | (F.count("*").over(holders) > 1)).alias("is_shared"),
+            )
+            .where("is_shared")
+            .groupBy("doc_id", "home", "is_frequent")
+            .count()
+            .join(demands, "doc_id")
+            .withColumn("n_shared", n_shared.over(Window.partitionBy("doc_id")))
+            .where(F.col("n_shared") >= F.col("needed"))
+            .select("home", "doc_id", "weight")
         )
         # Of the neighbourhoods that have the same members, one is enough.
         checksums = [F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20)")) for seed in (0, 1)]
