@@ -124,7 +124,10 @@ def _bitmap(fingerprints: DataFrame) -> np.ndarray:
 
 
 def _scan(
-    schemes: list[Winnowing], bitmap: Broadcast, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    schemes: list[Winnowing],
+    bitmap: Broadcast,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One row with each document's `n_words`, and one for each fingerprint that passes."""
 
@@ -190,11 +193,11 @@ def benchmark_overlap(
     numbered = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
     scanned = pinned(numbered.mapInArrow(scan, _SCANNED))
 
-    position = F.col("position")
     extended = (
         scanned.alias("document")
         .join(items.alias("item"), "fingerprint")
-        .withColumns({"start": position - _agreeing("before"), "end": position + _agreeing("onward")})
+        .withColumn("start", F.col("position") - _agreeing("before"))
+        .withColumn("end", F.col("position") + _agreeing("onward"))
         .where(F.col("end") - F.col("start") >= F.col("window"))
     )
     stretches = F.collect_set(F.sequence("start", F.col("end") - 1))

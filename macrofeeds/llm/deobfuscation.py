@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo disguises, and remember where each character came from."""
 
 import re
 import unicodedata

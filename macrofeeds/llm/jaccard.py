@@ -224,13 +224,13 @@ class JaccardJoin:
             .select("home", "doc_id", "weight")
         )
         # Of the neighbourhoods that have the same members, one is enough.
-        checksums = [F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20)")) for seed in (0, 1)]
+        id_hashes = [F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20)") for seed in (0, 1)]
         fits = F.sum("weight") <= self._tile_weight
         homes = (
             members.groupBy("home")
             .agg(
                 F.count("*").alias("n_members"),
-                F.struct(*checksums).alias("membership"),
+                F.struct(*map(F.sum, id_hashes)).alias("membership"),
                 F.when(fits, 1).otherwise(self._half_tiles()).alias("n_blocks"),
             )
             .where(F.col("n_members") > 1)
@@ -251,8 +251,9 @@ class JaccardJoin:
             .groupBy("home")
             .agg(F.max(F.struct("weight", "component_id", "core_blocks")).alias("core"))
         )
+        in_core = F.col("component_id") == F.col("core.component_id")
         marked = lookup(members.drop("n_blocks"), cores, ["home"], "inner").select(
-            "*", "core.core_blocks", (F.col("component_id") == cores.core.component_id).alias("in_core")
+            "*", "core.core_blocks", in_core.alias("in_core")
         )
         outside = marked.where(~F.col("in_core")).groupBy("home")
         outer_blocks = outside.agg(self._half_tiles().alias("n_blocks"))

@@ -58,7 +58,7 @@ class Layout:
 
 
 class Piece(NamedTuple):
-    """`length` consecutive ids of the pool's document number `document`, after its first `start`."""
+    """`length` consecutive ids from `start` of the pool's document number `document`."""
 
     length: int
     document: int

@@ -21,6 +21,8 @@ from macrofeeds.llm.texts import per_text
 
 KINDS = ("email", "ip", "card", "phone")
 
+_SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
+
 
 class Span(NamedTuple):
     """An identifier from `start` to the exclusive `end`, in code points. `base`: as written."""
@@ -87,7 +89,7 @@ PRINTED_CARD = Detector(
 
 
 def _undisguised(text: str) -> Iterator[Span]:
-    """The spans of the deobfuscated text. Each find is blanked, so neighbours do not run into it."""
+    """The spans of the deobfuscated text. Each is blanked, so neighbours do not run into it."""
     plain = PlainText(text)
     rest = plain.text
     for detector in (EMAIL, IP, PRINTED_CARD, PHONE, CARD):
@@ -132,11 +134,11 @@ def pii_spans(text: Column | str = "text") -> Column:
         suspect = pc.match_substring_regex(texts, CLUES).to_pylist()
         return [find_spans(text.as_py()) if look else [] for text, look in zip(texts, suspect)]
 
-    return per_text(spans, "array<struct<kind: string, start: long, end: long, base: boolean>>", text)
+    return per_text(spans, _SPANS, text)
 
 
 def redacted(text: Column | str = "text") -> Column:
-    """The text with all its spans masked. A text without any stays as it is, and null stays null."""
+    """The text with all its spans masked. One without any stays as it is, and null stays null."""
 
     def masked(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, CLUES)

@@ -120,8 +120,8 @@ class PrefixTree:
             probes = probes[hopeful]
             overlaps = overlaps[hopeful] + self._held(node.edge, probes)
             for place in node.ending:
-                found = (probes > place) & enough(overlaps, self._sizes[probes] + self._sizes[place])
-                if found.any():
+                similar = enough(overlaps, self._sizes[probes] + self._sizes[place])
+                if (found := similar & (probes > place)).any():
                     yield place, probes[found], overlaps[found]
             pending += [(child, probes, overlaps) for child in reversed(node.children)]
 

@@ -122,7 +122,9 @@ def find_secrets(
         rows = rows.join(broadcast_if_small(candidates), "block", "left")
 
     def is_candidate(rule: Rule) -> Column:
-        return is_posted(F.get("candidates", indexed.index(rule))) if rule in indexed else F.lit(True)
+        if rule not in indexed:
+            return F.lit(True)
+        return is_posted(F.get("candidates", indexed.index(rule)))
 
     each = [_rule_spans(rule, number, is_candidate(rule)) for number, rule in enumerate(rules)]
     spans = F.transform(

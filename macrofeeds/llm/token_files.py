@@ -18,7 +18,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,13 @@ from macrofeeds.llm import ragged
 from macrofeeds.llm.tables import read_corpus_table
 from macrofeeds.llm.texts import id_and_text, sliced
 from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, tokenizer_file
-from macrofeeds.session import matching_paths, pinned, qualified_path, scratch_folder
+from macrofeeds.session import (
+    matching_paths,
+    pinned,
+    qualified_path,
+    scratch_folder,
+    task_file_system,
+)
 
 OFFSET_TYPE = np.dtype("<u8")
 
@@ -36,18 +41,11 @@ _DOCUMENT_IDS = pa.schema([("doc_id", pa.int64())])
 _TOKENS_PER_BATCH = 1 << 21
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is named with its scheme."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 class Shard:
     """Random access to one shard. Files on a mounted disk are mapped, others read by range."""
 
     def __init__(self, folder: str, name: str, id_type: str) -> None:
-        files, path = _file_system(folder)
+        files, path = task_file_system(folder)
         with files.open_input_file(f"{path}/{name}.documents") as documents:
             self.doc_ids = pa.ipc.open_file(documents).read_all()["doc_id"].combine_chunks()
         with files.open_input_file(f"{path}/{name}.offsets") as offsets:
@@ -72,7 +70,7 @@ def _write_shard(
     position = TaskContext.get().partitionId()
     name = f"shard-{position:06}-{uuid.uuid4().hex}"
     id_type = "<u2" if encoder.value.max_id < 1 << 16 else "<u4"
-    files, path = _file_system(folder)
+    files, path = task_file_system(folder)
     files.create_dir(path)
     n_documents = n_tokens = 0
     with (

@@ -196,7 +196,8 @@ WITH vectors AS (
   SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
   FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+  (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
   vec_id, score
 FROM scores QUALIFY rank <= 10
 """

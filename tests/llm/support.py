@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = "score label row block word bits spans home set count goes chosen original n_words".split()
+CLASHING = "score label row block word bits spans home set count goes chosen n_words".split()
 ODD_TEXTS = [None, "", " \n\t", "x", "\0", "É😀 ß\u00a0İ", "a" * 70_000]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -23,7 +23,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
-    """The texts and the odd ones, numbered from 0, then the first again, with and without its id."""
+    """The texts and the odd ones, from id 0, then the first again, with and without its id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return [*rows, rows[0], (None, rows[0][1])]
 

@@ -70,7 +70,8 @@ def families(seed: int) -> list[tuple]:
     """Chains and crowds of edited texts around the threshold, some with a common footer."""
     draw, texts = Random(seed), []
     footer = prose(draw, 12)
-    for n_words, n_versions in [(90, 110), (45, 50), *[(draw.randint(1, 70), 4) for _ in range(40)]]:
+    small_families = [(draw.randint(1, 70), 4) for _ in range(40)]
+    for n_words, n_versions in [(90, 110), (45, 50), *small_families]:
         versions = [f"{prose(draw, n_words)} {footer * draw.randrange(2)}".split()]
         for _ in range(n_versions):
             words = list(draw.choice(versions[:6]))
@@ -129,4 +130,5 @@ def test_an_empty_table_and_a_threshold_out_of_range(spark):
 def test_the_sample_documents(spark):
     table = pq.read_table(f"{sample_dir()}/documents.parquet")
     rows = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    assert_rows(near_duplicate_components(spark, sample_dir()), expected_components(rows, 4, "0.85"))
+    found = near_duplicate_components(spark, sample_dir())
+    assert_rows(found, expected_components(rows, 4, "0.85"))

@@ -29,7 +29,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, monkeypatch)
     texts |= {150: texts[1], 151: f"{texts[2]} more", 152: f"{prose(draw, 50)} {item}"}
     texts |= {153: "write to jo [at] mail [dot] example", **dict(enumerate(ODD_TEXTS, 200))}
     rows = [*texts.items(), (3, texts[3]), (None, "no id")]
-    data_dir = corpus(spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(120)], [(1, item)])
+    labels = [(n, int(n % 5 == 0)) for n in range(120)]
+    data_dir = corpus(spark, tmp_path, rows, labels, [(1, item)])
     pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
 
     remaining = set(dict(rows))

@@ -9,14 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from macrofeeds.llm.secret_scan import FORMAT_RULES, RULES, Rule, find_secrets, secret_report
-from macrofeeds.llm.trigrams import EVERYTHING, Query, candidate_blocks, trigram_index, trigram_query
+from macrofeeds.llm.trigrams import (
+    EVERYTHING,
+    Query,
+    candidate_blocks,
+    trigram_index,
+    trigram_query,
+)
 from tests.llm.support import documents, joined_spans, stored, with_odd_rows
 from tests.support import assert_rows, plan_of
 
 # Each kind's pattern, and the group that must have a least length.
 PLAIN_RULES = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         12,
     ),

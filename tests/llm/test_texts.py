@@ -10,7 +10,8 @@ from macrofeeds.llm.texts import ALPHANUMERIC_WORDS, SPACED_WORDS, Words, sliced
 from tests.llm.support import plain_words, spaced_words
 
 PIECES = ["a", "A", "b", " ", " ", "\n", "\x0b", "\0", "_", "9", "é", "É", "😀", "abcdefgh", "\x7f"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=6)
 
 
 @settings(max_examples=300, deadline=None, database=None)
