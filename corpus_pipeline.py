@@ -60,8 +60,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, and return the pieces of the packed sequences.
 
-    Each stage is written as Parquet under `<out_dir>/<stage>` and read again by the next. A run into
-    the same `out_dir` goes on after the last complete stage. The default is a new shared folder.
+    Each stage is written as Parquet under `<out_dir>/<stage>` and read again by the next. A run
+    into the same `out_dir` goes on after the last complete stage. The default is a new folder under
+    `spark.checkpoint.dir`.
     """
     out_dir = out_dir or scratch_folder(spark)
     docs = read_documents(spark, sf_dir)
