@@ -23,8 +23,8 @@ from tests.support import assert_rows, plan_of, sample_dir
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = [
     *["a", "The", "it's", "'ll", "'", "12", ".", ",", "!?", "%", ")", "-", "<|endoftext|>", "\0"],
-    *[" ", " ", "  ", "\n", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u1680"],
-    *["é", "e\u0301", "\u0338", "Σ", "İ", "😀", "中", "\u200b", "\x7f"],
+    *["  ", "\n", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u1680"],
+    *["é", "e\u0301", "\u0338", "Σ", "İ", "😀", "中", "\u200b", "\x7f", " ", " "],
 ]
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")

@@ -40,7 +40,7 @@ def expected_matches(rows: list[tuple], k: int = 10, skip_own: bool = True) -> l
 def test_ties_copies_and_odd_vectors(spark, block_rows):
     draw = Random(block_rows)
     vectors = [[draw.gauss(0, 1) for _ in range(6)] for _ in range(300)]
-    vectors += [[draw.choice([-0.5, 0.0, 0.5]) for _ in range(draw.randrange(8))] for _ in range(99)]
+    vectors += [draw.choices([-0.5, 0.0, 0.5], k=draw.randrange(8)) for _ in range(99)]
     vectors += [[3.0] * 6] * 250 + [[0.0] * 6] * 20
     draw.shuffle(vectors)
     rows = list(enumerate(vectors, -100))
