@@ -47,9 +47,9 @@ class Target:
     many: bool = False
 
     def search(self) -> Column:
-        """A struct of the target, a page's lookalike `elements`, and the positions of the `taken`."""
+        """A struct of the target, a page's lookalike `elements`, and the positions `taken`."""
         elements = numbered(F.col(self.feed)[self.name])
-        found = F.filter(elements, lambda element: element.found & _content(element).rlike(self.needs))
+        found = F.filter(elements, lambda each: each.found & _content(each).rlike(self.needs))
         return F.struct(
             F.lit(self.name).alias("target"),
             F.lit(str(self.place)).alias("selector"),
@@ -60,9 +60,10 @@ class Target:
 
 
 _FILE = r"(?i)\.(?:xlsx?|pdf|png)"
+_DOLLAR_CAPTION = f"^{open_interest.DOLLAR_FUTURES}\n"
 TARGETS = (
     Target("open_interest", "date", open_interest.RELEASE_NOTE.where, PADDED_DATE),
-    Target("open_interest", "table", open_interest.MARKET_TABLES, f"^{open_interest.DOLLAR_FUTURES}\n"),
+    Target("open_interest", "table", open_interest.MARKET_TABLES, _DOLLAR_CAPTION),
     Target("inflation_targets", "table", inflation_targets.TABLE, "(?m)^[0-9]{4}"),
     Target("fiscal_forecasts", "date", fiscal_forecasts.RELEASE_NOTE.where, PADDED_DATE),
     Target("fiscal_forecasts", "topic", fiscal_forecasts.TOPICS.where, r"[^\W\d]{3}", many=True),
@@ -89,7 +90,8 @@ def _address(element: Column, by_class: Column) -> Column:
 
 def _traits(element: Column, address: Column) -> Column:
     """What stays the same about an element from release to release; digits don't."""
-    text, name = (F.regexp_replace(x, "[0-9]+", "9") for x in (element.text, last_piece(element.link)))
+    text = F.regexp_replace(element.text, "[0-9]+", "9")
+    name = F.regexp_replace(last_piece(element.link), "[0-9]+", "9")
     kinds = {
         "address": F.array(address),
         "within": F.regexp_extract_all(element.path, F.lit(r"/([^/\[]+)")),
@@ -108,6 +110,11 @@ def _traits(element: Column, address: Column) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*map(named, kinds)))))
 
 
+def _with_lookalikes(selection: Selection) -> Selection:
+    wanted = {t.name: Lookalikes(t.place, t.form) for t in TARGETS if t.feed == selection.feed}
+    return Selection(selection.feed, **selection.selectors, **wanted)
+
+
 def lookalikes(pages: DataFrame) -> DataFrame:
     """A row per page, target and element that fits it, or one with a null `pos` if none does.
 
@@ -115,14 +122,7 @@ def lookalikes(pages: DataFrame) -> DataFrame:
     selector takes the element. Each page is parsed once for both.
     """
     jobs = [collector for collector in COLLECTORS.values() if collector.selection]
-    selections = [
-        Selection(
-            job.selection.feed,
-            **job.selection.selectors,
-            **{t.name: Lookalikes(t.place, t.form) for t in TARGETS if t.feed == job.selection.feed},
-        )
-        for job in jobs
-    ]
+    selections = [_with_lookalikes(job.selection) for job in jobs]
     selected = preselected(pages.where(succeeded()), selections)
     outcomes = [job.view(job.parse(selected)).select("doc_id", "reason") for job in jobs]
     verdicts = reduce(DataFrame.union, outcomes).groupBy("doc_id")
@@ -174,7 +174,8 @@ def page_proposals(known: DataFrame, pages: DataFrame) -> DataFrame:
     likeness = F.round(F.least(F.zeroifnull(F.sum("share")), F.lit(1.0)), 3)
     scored = (
         lookup(rejected.drop("traits"), _trait_shares(known), [*SOURCE, "trait"])
-        .groupBy(*PAGE, (-F.col("pos")).alias("earliness"), "proposal", "is_taken", "example", "content")
+        .withColumn("earliness", -F.col("pos"))
+        .groupBy(*PAGE, "earliness", "proposal", "is_taken", "example", "content")
         .agg(F.when(F.bool_or(means_another), 0.0).otherwise(likeness).alias("likeness"))
     )
     is_likely = F.col("likeness") >= MIN_LIKENESS
@@ -216,10 +217,11 @@ def redesign_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     proposed element has the text or file name that the old selector takes from that capture.
     """
     as_captures = {"doc_id": F.col("page_id"), "status": F.lit(200), "error": F.lit("")}
+    redesigned = read_table(spark, data_dir, "redesigned_pages").withColumns(as_captures)
     known, trials = in_parallel(
         spark,
         lambda: lookalikes(read_table(spark, data_dir, "captures")),
-        lambda: lookalikes(read_table(spark, data_dir, "redesigned_pages").withColumns(as_captures)),
+        lambda: lookalikes(redesigned),
     )
     day = F.to_date("fetched_at").alias("day")
     published = known.where(F.col("accepted") & F.col("is_taken")).select(*SOURCE, day, "content")

@@ -14,9 +14,9 @@ SIEVE_WORDS = 1 << 21
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
+    others = [f"`{name}`" for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("chosen"))
-    return chosen.select(*[name if name in keys else f"chosen.{name}" for name in rows.columns])
+    return chosen.select(*[name if name in keys else f"chosen.`{name}`" for name in rows.columns])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -106,8 +106,8 @@ def unseen_once(rows: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
     passing = sieve.candidates(within_range(rows, unseen, row_id))
     strays = sieve.candidates(seen)
     doubtful = IdSieve(unseen.where(F.col("count") > 1).select(row_id).union(strays), row_id)
-    checked = doubtful.candidates(passing).dropDuplicates([row_id]).join(strays, row_id, "left_anti")
-    return doubtful.others(passing).unionByName(checked)
+    single = doubtful.candidates(passing).dropDuplicates([row_id])
+    return doubtful.others(passing).unionByName(single.join(strays, row_id, "left_anti"))
 
 
 def last_per_key_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -43,8 +43,9 @@ def collect_new(
 ) -> list[Exception]:
     """Bring the jobs up to date, side by side, and return the errors of those that failed twice."""
     spark = space.spark
+    need_downloads = any(collector.reads_downloads for collector in collectors)
     capture_files = captures.files()
-    download_files = downloads.files() if any(c.reads_downloads for c in collectors) else frozenset()
+    download_files = downloads.files() if need_downloads else frozenset()
 
     def pending_of(collector: Collector) -> frozenset[LandedFile]:
         landed = capture_files | download_files if collector.reads_downloads else capture_files
@@ -112,7 +113,10 @@ def _collect(collector: Collector, space: Workspace, new_downloads: DataFrame) -
     stored = space.table(f"runs/{collector.name}/outcomes", schema_of(counted))
     if stored.exists():
         earlier = stored.read().where(F.isnull("reason"))
-        again = _served(earlier, new_downloads) if collector.reads_downloads else _newer(earlier, new)
+        if collector.reads_downloads:
+            again = _served(earlier, new_downloads)
+        else:
+            again = _newer(earlier, new)
         outcomes = pinned(once_each(new.union(again.select(*new.columns))))
     collector.store(outcomes, space)
     stored.append_new(counted, ["doc_id"], rising="doc_id")

@@ -72,7 +72,7 @@ class Recording:
         bulky = [name for name in ("body", "large_body") if name in self.answers.columns]
         bodies = self.answers.select(self.row_id, *bulky)
         found = with_bulky(matched.dropna(subset=self.row_id), bodies, self.row_id)
-        missing = matched.where(F.isnull(self.row_id)).withColumn("error", F.lit("connection error"))
+        missing = matched.where(F.isnull(self.row_id)).fillna({"error": "connection error"})
         return (
             found.unionByName(missing, allowMissingColumns=True)
             .unionByName(empty_table(requests.sparkSession, LARGE_BODY), allowMissingColumns=True)
@@ -85,10 +85,10 @@ class Network:
     """Sends GET requests from the executors. Whatever goes wrong becomes a row with an `error`.
 
     One task serves all urls of a host, and lets it rest `pause_seconds` after every request that
-    may have reached it; meanwhile it serves its other hosts. `headers` go to every host; a request's
-    own ones go only to its url, not on to where that redirects. A body over `max_cell_bytes` is
-    streamed to a file. A bucket holds about `urls_per_bucket` of the busiest host. Scripts in pages
-    are not run.
+    may have reached it; meanwhile it serves its other hosts. `headers` go to every host, while a
+    request's own ones go only to its url, not on to where that redirects. A body over
+    `max_cell_bytes` is streamed to a file. A bucket gives the busiest host or task about
+    `urls_per_bucket` urls. Scripts in pages are not run.
     """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "macrofeeds"})

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -55,6 +56,16 @@ def number(text: str) -> Decimal:
     return Decimal(text.replace(".", "").replace(",", "."))
 
 
+def whole_date(text: str | None, form: str = "%d/%m/%Y") -> date:
+    require(len(text or "") == 10)
+    return datetime.strptime(text, form).date()
+
+
+def level(text: str | None) -> float:
+    require(re.fullmatch(r"[0-9]{1,3}\.[0-9]{2}%", text or ""))
+    return float(text[:-1])
+
+
 def counts(cells: list[Node]) -> list[int | None]:
     texts = [cells[i].text.replace(".", "") if i < len(cells) else "" for i in (1, 3)]
     return [int(text) if re.fullmatch("[0-9]{1,17}", text) else None for text in texts]
@@ -368,7 +379,8 @@ class Expected:
 
         return self._archive("fuel_report", find)
 
-    def run_all_feeds(self):
+    def _loaded(self) -> dict[str, list[int]]:
+        """For each collection job, the capture of each of its rows."""
         loaded = {
             job: [row[0] for row in getattr(self, job)()] for job in FEEDS if hasattr(self, job)
         }
@@ -376,6 +388,58 @@ class Expected:
         loaded["pmi_series"] = [row[0] for row in sql_result("pmi_series", self._data_dir)[1]]
         levels = sql_result("reservoir_levels", self._data_dir)[1]
         loaded["reservoir_levels"] = [row[1] for row in levels if row[0] == "capture"]
+        return loaded
+
+    def source_parse_failures(self):
+        """Without the freely worded `detail`."""
+        verdicts = {row[0]: row[3] for row in sql_result("capture_quarantine", self._data_dir)[1]}
+        for job, loaded in self._loaded().items():
+            sources, accepted = defaultdict(lambda: defaultdict(list)), set(loaded)
+            for row in self._captures:
+                if (row["feed"], row["status"]) == (FEEDS[job], 200):
+                    sources[row["url"]][row["fetched_at"].date()].append(row["doc_id"])
+            for url, days in sources.items():
+                bad = []
+                for day in [*days, None]:
+                    if day and accepted.isdisjoint(days[day]):
+                        bad.append(day)
+                    elif bad:
+                        ids = [doc_id for bad_day in bad for doc_id in days[bad_day]]
+                        reason = verdicts[ids[0]].replace("ok", "unexpected_content")
+                        yield job, url, bad[0], bad[-1], len(bad), len(ids), day, ids[0], reason
+                        bad = []
+
+    def history_refresh(self):
+        def in_order(rows):
+            return sorted(rows, key=lambda row: (row[0] == "capture", row[1]))
+
+        found = []
+        levels = sql_result("reservoir_levels", self._data_dir)[1]
+        for origin, _, url, day, name, text in in_order(levels):
+            with suppress(*UNREADABLE):
+                found.append((("reservoirs", url, name), whole_date(day), level(text), origin))
+        for origin, _, url, day, topic, year, text in in_order(self.fiscal_forecast_history()):
+            with suppress(*UNREADABLE):
+                series = "fiscal_forecasts", url, f"{topic}|{year}"
+                found.append((series, day, float(number(text or "")), origin))
+        for url, day, actual, _ in sql_result("pmi_history_upsert", self._data_dir)[1]:
+            found += [(("pmi", url, "actual"), day, actual, None)] * (actual is not None)
+        given = {(series, day) for series, day, _, origin in found if origin == "history"}
+        for row in self._table("pmi_history"):
+            if row["actual"] is not None:
+                given.add((("pmi", row["url"], "actual"), row["reading_day"]))
+        observed = defaultdict(dict)
+        for series, day, value, _ in found:
+            observed[series].setdefault(day, value)
+        for series, by_day in observed.items():
+            *_, previous, last = None, *sorted(by_day)
+            counts = len(by_day), sum((series, day) not in given for day in by_day)
+            values = by_day[last], min(by_day.values()), max(by_day.values())
+            change = previous and by_day[last] - by_day[previous]
+            yield *series, *counts, min(by_day), last, *values, previous, change
+
+    def run_all_feeds(self):
+        loaded = self._loaded()
         for job, feed in FEEDS.items():
             n_rows, days = Counter(loaded[job]), defaultdict(list)
             for row in self._captures:
@@ -472,10 +536,33 @@ class Expected:
                     name, text = "iso-8859-1", file["content"].decode("iso-8859-1")
                 yield file["file_id"], file["path"], name, text, len(text)
 
-    def read_history_csv(self):
+    def _csv_files(self) -> Iterator[tuple[dict, list[str], list[list[str]]]]:
         for file in self._table("csv_files"):
             text = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
             header, *records = list(filter(None, csv.reader(text, delimiter=file["sep"]))) or [[]]
+            yield file, header, records
+
+    def csv_history_import(self):
+        feeds = {("Data", "Topics"): "fiscal_forecasts", ("timestamp", "actual"): "pmi"}
+        readers = {"reservoirs": level, "fiscal_forecasts": number, "pmi": json.loads}
+        for file, header, records in self._csv_files():
+            for (row_pos, record), col_pos in product(enumerate(records), range(1, len(header))):
+                with suppress(*UNREADABLE):
+                    feed = feeds[tuple(header[:2])] if header[0] else "reservoirs"
+                    day = whole_date(record[0], "%Y-%m-%d" if header[0] else "%d/%m/%Y")
+                    series, year, text, value = header[col_pos], None, record[col_pos], None
+                    if feed == "fiscal_forecasts":
+                        require(re.fullmatch("[0-9]{4}", series))
+                        series, year = record[1], int(series)
+                    require(len(record) == len(header) and series and text)
+                    with suppress(ValueError):
+                        require(text == text.strip())
+                        value = float(readers[feed](text))
+                    place = file["file_id"], row_pos, col_pos, file["path"]
+                    yield *place, feed, day, series, year, text, value
+
+    def read_history_csv(self):
+        for file, header, records in self._csv_files():
             for (row_pos, record), col_pos in product(enumerate(records), range(1, len(header))):
                 texts = record[0], header[col_pos], "".join(record[col_pos : col_pos + 1])
                 ragged = len(record) != len(header)

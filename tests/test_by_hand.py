@@ -46,7 +46,8 @@ def test_watchlist_audit(inputs):
 
 
 def test_cell_patch_audit(inputs):
-    inputs.add("scraped_cells", scrape(2, 1, {0: "b", 2: "z"}) + scrape(1, 2, {0: "a", 1: "b", 3: ""}))
+    inputs.add("scraped_cells", scrape(1, 2, {0: "a", 1: "b", 3: ""}))
+    inputs.add("scraped_cells", scrape(2, 1, {0: "b", 2: "z"}))
     patches = [(0, "a", 1), (0, "b", 2), (1, "b", 1), (2, "y", 1), (3, "x", 1), (3, None, 2)]
     rows = [(n, "u", 0, 0, col, text, at(on_day)) for n, (col, text, on_day) in enumerate(patches)]
     audit = inputs.add("cell_patches", rows).run(cell_patch_audit)
@@ -69,7 +70,8 @@ def test_reservoir_history_audit(inputs):
 
 def test_missed_runs(inputs):
     inputs.add("watchlist", [("a", "pmi", day(1), None), ("b", "pmi", day(2), day(3))])
-    polls = [("a", 2, 200), ("a", 2, 500), ("a", 3, 500), ("a", 4, None), ("a", 6, 200), ("c", 7, 200)]
+    polls = [("a", 2, 200), ("a", 2, 500), ("a", 3, 500), ("a", 4, None), ("a", 6, 200)]
+    polls += [("c", 7, 200)]
     rows = [
         capture(n, None, "", url=url, fetched_at=at(on_day), status=status)
         for n, (url, on_day, status) in enumerate(polls)
@@ -82,9 +84,9 @@ def test_missed_runs(inputs):
 
 
 def test_forecast_consensus(inputs):
-    releases = [("a", 1, "1"), ("a", 1, "9"), ("a", 32, "n/d"), ("b", 31, "2,5"), ("c", 0, "-1.000")]
-    releases += [("b", 60, "3")]
-    rows = [(n, url, day(on_day), "PIB", 2024, text) for n, (url, on_day, text) in enumerate(releases)]
+    releases = [("a", 1, "1"), ("a", 1, "9"), ("a", 32, "n/d"), ("b", 31, "2,5")]
+    releases += [("b", 60, "3"), ("c", 0, "-1.000")]
+    rows = [(n, url, day(d), "PIB", 2024, text) for n, (url, d, text) in enumerate(releases)]
     assert_rows(
         inputs.add("forecast_history", rows).run(forecast_consensus).drop("topic", "target_year"),
         [
@@ -101,9 +103,10 @@ def test_table_cell_changes(inputs):
     cells = scrape(9, 1, {0: "a", 1: None, 2: "c"}) + scrape(2, 2, {0: "a", 1: "", 3: None})
     inputs.add("scraped_cells", cells * 2 + scrape(3, 2, {0: "a", 1: "", 3: None}))
     changes = inputs.run(table_cell_changes)
+    expected = [(1, "changed", None, ""), (2, "removed", "c", None), (3, "added", None, None)]
     assert_rows(
         changes.select("previous_doc_id", "doc_id", "col_pos", "change", "old_text", "new_text"),
-        [(9, 2, 1, "changed", None, ""), (9, 2, 2, "removed", "c", None), (9, 2, 3, "added", None, None)],
+        [(9, 2, *change) for change in expected],
     )
 
 
@@ -128,7 +131,7 @@ def test_redirect_chains(inputs):
 def test_source_parse_failures(inputs):
     good, closed, cut = minutes_page("ata.pdf"), "<html>Em obras</html>", "<html><div"
     polls = [(1, good), (2.5, closed), (2, cut), (4, closed), (5, closed), (5.5, good), (6, closed)]
-    rows = [capture(n, "policy_minutes", body, fetched_at=at(t)) for n, (t, body) in enumerate(polls)]
+    rows = [capture(n, "policy_minutes", b, fetched_at=at(t)) for n, (t, b) in enumerate(polls)]
     rows += [capture(9, "policy_minutes", good, fetched_at=at(3), status=503)]
     assert_rows(
         inputs.add("captures", rows * 2).run(source_parse_failures).drop("job", "url"),

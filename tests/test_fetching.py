@@ -108,7 +108,8 @@ def test_each_source_is_sent_its_own_headers(inputs, site):
     watched = [(f"https://{host}/headers", feed, date(2024, 1, 1), None) for host, feed in sources]
     rules = {"pmi": {"Accept": "json", "Referer": "{origin}/"}, "b": {"accept": "xml", "Tag": "b"}}
     network = Network({}, pause_seconds=0, open_url=site)
-    captures = inputs.add("watchlist", watched).run(fetch_live_sites, transport=network, headers=rules)
+    inputs.add("watchlist", watched)
+    captures = inputs.run(fetch_live_sites, transport=network, headers=rules)
     sent = ["Accept=json Referer=https://a/", "Accept=xml Referer=https://b/ Tag=b", ""]
     assert [row.body for row in captures.orderBy("url").collect()] == sent
 

@@ -49,8 +49,9 @@ def test_the_last_value_of_a_repeated_name_counts(inputs):
 
 
 def test_json_beyond_the_parser_is_not_called_malformed(inputs):
-    unused = ["[" * 1001 + "]" * 1001, f'"{"x" * 21_000_000}"', "9" * 1001, f'"{"[" * 1001}" x', "1"]
-    bodies = [f'{{"attr": [{{}}], "unused": {value}}}' for value in unused]
+    unused = ["[" * 1001 + "]" * 1001, f'"{"x" * 21_000_000}"', "9" * 1001, f'"{"[" * 1001}" x']
+    bodies = [f'{{"attr": [{{}}], "unused": {value}}}' for value in [*unused, "1"]]
     inputs.add("captures", [capture(n, "pmi", body) for n, body in enumerate(bodies)])
     assert_rows(inputs.run(pmi_series).select("doc_id"), [(4,)])
-    assert inputs.reasons("pmi_series") == dict(enumerate(["json_beyond_limits"] * 3 + ["bad_json"]))
+    reasons = ["json_beyond_limits"] * 3 + ["bad_json"]
+    assert inputs.reasons("pmi_series") == dict(enumerate(reasons))

@@ -254,6 +254,7 @@ def test_the_sample_redesigns_are_repaired_and_lookalikes_are_not_proposed(spark
     proposals = selector_repair(spark, sample_dir("sf0.1")).dropna(subset="proposal").collect()
     assert {(row.feed, row.proposal.replace("[1]", "")) for row in proposals} == {
         ("employment", "h2.outstanding-titles"),
+        ("fiscal_forecasts", "div.linha-simples-dado col-xs-1"),
         ("household_debt", "a.Download"),
         (
             "inflation_targets",
@@ -277,11 +278,14 @@ def test_grids_versioned_links_and_paths_that_hit_the_wrong_element_are_repaired
     }
     bodies = [(feed, body) for feed, both in pages.items() for body in both]
     inputs.add("captures", [capture(n, *page) for n, page in enumerate(bodies)])
+    proposals = inputs.run(selector_repair)
     assert_rows(
-        inputs.run(selector_repair).select("target", "example"),
+        proposals.where("feed = 'fiscal_forecasts'").select("proposal"),
+        [("div.grid-8 linha-simples-titulo",), ("div.grid-1 linha-simples-dado",)],
+    )
+    assert_rows(
+        proposals.where("feed <> 'fiscal_forecasts'").select("target", "example"),
         [
-            ("topic", "Produto"),
-            ("value", "2023"),
             ("link", "/files/uploads/proxy-funds-rate-data.xlsx?1"),
             ("link", "/quadro-1.png"),
             ("date", "Paridade - 02/05/2024"),
@@ -290,6 +294,6 @@ def test_grids_versioned_links_and_paths_that_hit_the_wrong_element_are_repaired
 
 
 def test_proposals_for_held_out_redesigns_find_what_the_old_design_published(spark):
-    counts = redesign_selectors(spark, sample_dir("sf0.1")).groupBy().sum("n_confirmed", "n_checked")
-    n_confirmed, n_checked = counts.first()
+    proposals = redesign_selectors(spark, sample_dir("sf0.1"))
+    n_confirmed, n_checked = proposals.groupBy().sum("n_confirmed", "n_checked").first()
     assert n_checked > 1000 and n_confirmed > 0.9 * n_checked

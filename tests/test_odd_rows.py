@@ -20,7 +20,8 @@ def checks(spark, request, tmp_path_factory):
         inputs.add(table, rows)
 
     def check(name: str) -> None:
-        assert_matches_sql(inputs.run(available[name]), name, inputs.data_dir)
+        # Each job gets a new output folder, so that no analysis sees what another job collected.
+        assert_matches_sql(available[name](spark, inputs.data_dir), name, inputs.data_dir)
 
     with session_settings(spark, AS_ON_A_CLUSTER):
         return check_side_by_side(request, check)

@@ -25,7 +25,7 @@ def checks(spark, request):
     def check(name: str) -> None:
         result = available[name](spark, sample_dir())
         if name in JOB_NAMES:
-            assert_rows(result, getattr(expected, name)())
+            assert_rows(result.drop("detail"), getattr(expected, name)())
         else:
             assert_matches_sql(result, name, sample_dir())
         assert not re.search(UNSCALABLE_STEPS, plan_of(result))

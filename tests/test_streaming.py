@@ -114,9 +114,9 @@ def test_each_content_is_stored_once_and_unchanged(inputs):
     inputs.add("downloads", [download(1, "a", every_byte), download(2, "b", every_byte)])
     inputs.add("downloads", [download(3, "c", every_byte), download(4, "a", b"")])
     inputs.run(stream_file_archive, files_per_batch=1)
-    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read().drop("large_body")
+    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read()
     assert_rows(
-        contents, [(sha256(body).hexdigest(), len(body), body) for body in (every_byte, b"")]
+        contents, [(sha256(b).hexdigest(), len(b), b, None) for b in (every_byte, b"")]
     )
 
 
