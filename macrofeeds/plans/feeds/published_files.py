@@ -180,16 +180,19 @@ def _by_request(downloads: DataFrame) -> DataFrame:
 
 
 def _attempts(outcomes: DataFrame, space: Workspace) -> DataFrame:
-    """Digested downloads, among them all of the wanted files. No others are hashed for this."""
-    if "digests" in space.inputs:
-        return _by_request(space.read("digests"))
+    """The digested downloads of the wanted files on their days. No others are hashed for this."""
 
-    def digest_wanted() -> DataFrame:
-        downloads, requests = space.read("downloads"), _wanted(outcomes).select(*REQUEST).distinct()
-        ids = lookup(_by_request(downloads), requests, REQUEST, "left_semi")
-        return _by_request(pinned(digested(IdSieve(ids, "download_id").candidates(downloads))))
+    def of_wanted(downloads: DataFrame) -> DataFrame:
+        requests = _wanted(outcomes).select(*REQUEST).distinct()
+        return lookup(_by_request(downloads), requests, REQUEST, "left_semi")
 
-    return space.shared((_attempts, outcomes), digest_wanted)
+    def digests() -> DataFrame:
+        if "digests" in space.inputs:
+            return space.read("digests")
+        downloads = space.read("downloads")
+        return digested(IdSieve(of_wanted(downloads), "download_id").candidates(downloads))
+
+    return space.shared((_attempts, outcomes), lambda: pinned(of_wanted(digests())))
 
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
@@ -210,12 +213,11 @@ def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str
 def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """Bad captures, failed downloads of wanted files, and files that nobody tried to fetch."""
     wanted, attempts = _wanted(outcomes), _attempts(outcomes, space)
-    failed = lookup(attempts, wanted.select(*REQUEST).distinct(), REQUEST, "left_semi")
     untried = lookup(wanted, attempts.select(*REQUEST).distinct(), REQUEST, "left_anti")
     untried = untried.withColumn("reason", F.lit("not_requested"))
     return (
         as_rejects(outcomes, "captures")
-        .union(as_rejects(failed.withColumn("url", F.col("file_url")), "downloads"))
+        .union(as_rejects(attempts.withColumn("url", F.col("file_url")), "downloads"))
         .union(as_rejects(untried.withColumn("url", F.col("file_url")), "manifest"))
     )
 
