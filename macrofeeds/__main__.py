@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from macrofeeds.catalog import jobs, summary
@@ -32,11 +32,11 @@ OPTIONS = {
 }
 
 
-def argument_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def argument_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default per job of the catalog."""
     parser = argparse.ArgumentParser(prog="macrofeeds", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((available or jobs()).items()):
         command = commands.add_parser(
             name,
             help=summary(job).replace("%", "%%"),
@@ -51,9 +51,11 @@ def argument_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None
+) -> None:
     """Run the chosen job, then write its result or show the first rows."""
-    options = vars(argument_parser().parse_args(arguments))
+    options = vars(argument_parser(available).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result", None)
     result = job(build_session(), **options)
     if result_path:
