@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from macrofeeds.llm import ragged
 from macrofeeds.llm.texts import SPACED_WORDS, Words, mix, per_text, sliced
+from macrofeeds.session import pinned
 
 HASH_BITS = 58
 MIN_FREQUENT_DOCUMENTS = 32
@@ -108,21 +109,33 @@ def _repeated_shingles(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"hash": repeated.view(np.int64), "n": repeats + 1, "home": homes})
 
 
+def _most_frequent(shingles: DataFrame) -> DataFrame:
+    """The highest levels that fit `MAX_FREQUENT_SHINGLES`, and a share of the next by hash.
+
+    A histogram finds that cut, so the shingles below it never meet in one task.
+    """
+    room = MAX_FREQUENT_SHINGLES
+    for level, count in sorted(shingles.groupBy("level").count().collect(), reverse=True):
+        if count > room:
+            in_share = F.col("hash") < (room << HASH_BITS) // count
+            fitting = shingles.where(F.col("level") + in_share.cast("int") > level)
+            return fitting.orderBy(F.desc("level"), "hash").limit(MAX_FREQUENT_SHINGLES)
+        room -= count
+    return shingles
+
+
 def shingle_order(docs: DataFrame, size: int) -> ShingleOrder:
     """Count shingles over all documents, and keep at most `MAX_FREQUENT_SHINGLES` frequent ones.
 
     A shingle that stands alone among its neighbours is never shuffled, which spares most of them.
     """
-    table = (
+    frequent = pinned(
         docs.mapInArrow(partial(_repeated_shingles, size), "hash long, n long, home long")
         .groupBy("hash")
         .agg(F.sum("n").alias("n"), F.min("home").alias("home"))
         .where(F.col("n") >= MIN_FREQUENT_DOCUMENTS)
-        .orderBy(F.desc("n"), "hash")
-        .limit(MAX_FREQUENT_SHINGLES)
-        .toArrow()
-        .sort_by("hash")
+        .select("hash", F.floor(F.log2("n")).alias("level"), "home")
     )
-    hashes, counts, homes = (column.to_numpy() for column in table.columns)
-    levels = np.log2(counts).astype(np.uint64)
-    return ShingleOrder(size, _SortedHashes(hashes.view(np.uint64)), levels, homes)
+    table = _most_frequent(frequent).toArrow().sort_by("hash")
+    hashes, levels, homes = (column.to_numpy() for column in table.columns)
+    return ShingleOrder(size, _SortedHashes(hashes.view(np.uint64)), levels.view(np.uint64), homes)

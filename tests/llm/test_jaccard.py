@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from macrofeeds.llm import ragged
 from macrofeeds.llm.jaccard import JaccardJoin, near_duplicate_components, one_per_component
 from macrofeeds.llm.prefix_tree import PrefixTree
+from macrofeeds.llm.shingles import shingle_order
 from tests.llm.support import documents, prose, spaced_words, with_odd_rows
 from tests.support import assert_rows, sample_dir
 
@@ -94,6 +95,14 @@ def test_components_in_whole_and_in_split_neighbourhoods(spark, size, threshold,
     assert_rows(join.components(), expected_components(rows, size, threshold))
 
 
+def test_a_full_table_of_frequent_shingles_changes_no_link(spark, monkeypatch):
+    monkeypatch.setattr("macrofeeds.llm.shingles.MAX_FREQUENT_SHINGLES", 40)
+    rows = families(2)
+    docs = documents(spark, rows)
+    assert 20 < len(shingle_order(docs.dropna(), 4).levels) <= 40
+    assert_rows(JaccardJoin(docs, 4, 0.85).components(), expected_components(rows, 4, "0.85"))
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, as_on_a_cluster):
     rows = families(7)[:-4]
     originals = {shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
