@@ -23,7 +23,7 @@ BLOCK_ROWS = 4096
 # Reading stops once all but this many times k candidates are ruled out.
 CONTENDERS_PER_RESULT = 16
 # The shares of the lists after which the bounds are compared.
-READING_ROUNDS = (1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
+READING_DEPTHS = (1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
 
 _QUERIES_PER_PASS = 256
 _LONG = np.iinfo(np.int64)
@@ -44,13 +44,13 @@ class SortedLists:
         self._values = np.hstack([values[::-1], -values])
 
     def read(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Read all lists in step. After each round, give the least and most that each entry can be.
+        """Read all lists in step. At each depth, give the least and most that each entry can be.
 
         An entry that has not come up yet lies between the end of its list and the last value read.
         """
         size, lists = len(self._rows), np.arange(self._rows.shape[1])
         least, depth = np.tile(self._values[-1], (size, 1)), 0
-        for share in READING_ROUNDS:
+        for share in READING_DEPTHS:
             entries = slice(depth, depth := math.ceil(share * size))
             least[self._rows[entries], lists] = self._values[entries]
             yield least, np.maximum(least, self._values[depth - 1])

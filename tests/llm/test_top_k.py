@@ -62,10 +62,10 @@ def test_empty_sides_and_empty_vectors(spark, rows):
 
 def test_reading_stops_early_when_the_best_rows_lead_all_lists(monkeypatch):
     lists = SortedLists(np.arange(4000.0)[:, None] * np.array([1.0, 2.0, -1.0]))
-    rounds = lists.read()
-    monkeypatch.setattr(lists, "read", lambda: rounds)
+    depths = lists.read()
+    monkeypatch.setattr(lists, "read", lambda: depths)
     _, rows = lists.contenders(np.array([[1.0, 1.0, -1.0]]), 3)
-    assert sorted(rows) == [3997, 3998, 3999] and len(list(rounds)) == 4
+    assert sorted(rows) == [3997, 3998, 3999] and len(list(depths)) == 4
 
 
 def test_the_sample_embeddings_agree_with_the_sql(spark):
