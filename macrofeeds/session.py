@@ -1,6 +1,7 @@
 """The Spark session, its shared folder and file systems, and ways to reuse and overlap work."""
 
 import atexit
+import pickle
 import re
 import shutil
 import tempfile
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -120,6 +121,21 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class _WithItsCode:
+    """Unpickles as the value that it wraps."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its class, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def in_parallel[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 
