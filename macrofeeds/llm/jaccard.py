@@ -31,7 +31,7 @@ from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.texts import id_and_text, mix, sliced
 from macrofeeds.operators.graphs import component_roots
 from macrofeeds.operators.keyed import IdSieve, first_per_key, lookup
-from macrofeeds.session import in_parallel, pinned
+from macrofeeds.session import broadcast_object, in_parallel, pinned
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -146,7 +146,7 @@ class JaccardJoin:
             lambda: pinned(summaries.select("doc_id", "set.*")),
             lambda: shingle_order(named, shingle_words),
         )
-        self._order = spark.sparkContext.broadcast(order)
+        self._order = broadcast_object(spark, order)
 
         linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("original"))

@@ -28,6 +28,7 @@ from macrofeeds.llm import ragged
 from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.texts import id_and_text, sliced
 from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder, tokenizer_file
+from macrofeeds.session import broadcast_object
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -211,7 +212,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
     text is just `end_id`, and an empty table gives no pieces. Rows are taken in the order of their
     ids, which breaks ties in length and lets a repeated task give the same pieces.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path, end_id))
+    encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_path, end_id))
     ordered = id_and_text(docs).sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(partial(_pack_partition, encoder, layout), PIECES)
 

@@ -27,6 +27,7 @@ from macrofeeds.llm.tables import read_corpus_table
 from macrofeeds.llm.texts import id_and_text, sliced
 from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, tokenizer_file
 from macrofeeds.session import (
+    broadcast_object,
     matching_paths,
     pinned,
     qualified_path,
@@ -107,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     spark = docs.sparkSession
     if matching_paths(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a tokenized corpus.")
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_path, end_id))
+    encoder = broadcast_object(spark, Encoder(tokenizer_path, end_id))
     shards = pinned(
         id_and_text(docs)
         .repartitionByRange("doc_id")
