@@ -95,7 +95,8 @@ def test_copies_and_unwanted_bodies_are_dropped_before_any_shuffle(spark, inputs
     chosen = spark.range(40).withColumn("download_id", F.col("id") % 2 * 2)
     found = with_bodies(chosen, inputs.space.read("downloads"))
     assert_rows(found, [(n % 2 * 2, n, bytes([n % 2 * 2]), None) for n in range(40)])
-    _, below_partial_dedupe = plan_of(found).split("== Initial Plan ==")[0].split("partial_first")
+    final_plan = plan_of(found).split("== Initial Plan ==")[0]
+    _, below_partial_dedupe = final_plan.split("partial_first(body")
     assert re.search("BroadcastHashJoin .* LeftSemi", below_partial_dedupe)
 
 
