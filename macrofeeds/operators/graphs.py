@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import lookup
+from macrofeeds.operators.keyed import salted_join
 from macrofeeds.session import pinned
 
 
@@ -16,7 +16,7 @@ def chain_ends(steps: DataFrame, max_hops: int) -> DataFrame:
     for _ in range(max_hops.bit_length()):
         onward = reached.toDF("end", "further", "more_hops")
         reached = pinned(
-            reached.join(onward, "end", "left").select(
+            salted_join(reached, onward, ["end"], "left").select(
                 "node",
                 F.coalesce("further", "end").alias("end"),
                 (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
@@ -30,7 +30,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. This is the alternating large-star and small-star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neighbourhoods are only
-    aggregated and joined, never gathered, so a hub of any size is fine.
+    aggregated and joined with salts, never gathered, so a hub of any size is fine.
     """
     left, right = links.columns
     edges = pinned(
@@ -42,7 +42,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         neighbourhoods = pinned(_neighbourhoods(edges))
         if neighbourhoods.where(~F.col("in_star")).isEmpty():
             return edges
-        edges = pinned(_small_star(_large_star(edges, neighbourhoods)))
+        edges = pinned(_small_star(pinned(_large_star(edges, neighbourhoods))))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the least node around it."""
-    moved = edges.join(neighbourhoods, F.col("root") == F.col("centre"))
+    least = neighbourhoods.select(F.col("centre").alias("root"), "least")
+    moved = salted_join(edges, least, ["root"])
     return moved.select("node", F.col("least").alias("root")).distinct()
 
 
@@ -66,7 +67,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moving = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
-        lookup(edges, least, ["node"], "inner")
+        salted_join(edges, least, ["node"])
         .select(moving.alias("node"), F.col("least").alias("root"))
         .distinct()
     )

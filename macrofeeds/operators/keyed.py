@@ -1,7 +1,9 @@
 """Picking, joining and spreading rows by key, where one key may hold much of a table."""
 
+import math
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from macrofeeds.session import pinned
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SIEVE_WORDS = 1 << 21
+KEY_BUCKETS = 1 << 14
+MAX_SALTS = 1 << 12
+MIN_ROWS_PER_SALT = 256
 
 
 def _one_per_key(
@@ -39,6 +44,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that splits the crowded keys of `rows` under any session settings.
+
+    The rows of such a key are dealt to salts by a hash of their content, so a repeated task deals
+    them alike, and the key's rows in `table` are copied to each salt. `rows` are read twice, so pin
+    them if they are dear.
+    """
+    # Equal values hash alike only if they have the same type.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS))
+    if not (crowded := _salts_of_crowded(rows.select(bucket.alias("bucket")))):
+        return lookup(rows, table, keys, how)
+    salts = rows.sparkSession.createDataFrame(
+        pa.table({"_bucket": list(crowded), "_salts": list(crowded.values())})
+    )
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(salts), bucket == F.col("_bucket"), "left")
+        return marked.withColumn("_salt", salt).drop(*salts.columns)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*[f"`{name}`" for name in rows.columns]), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_crowded(buckets: DataFrame) -> dict[int, int]:
+    """How many salts each crowded `bucket` needs, at about 1/`MAX_SALTS` of all rows for each.
+
+    Keys are counted in `KEY_BUCKETS` buckets, which bounds what is shuffled, fetched and broadcast.
+    """
+    counted = buckets.rollup("bucket").count().where(F.col("count") > MIN_ROWS_PER_SALT)
+    sizes = dict(counted.collect())
+    per_salt = max(sizes.pop(None, 0) / MAX_SALTS, MIN_ROWS_PER_SALT)
+    return {bucket: math.ceil(size / per_salt) for bucket, size in sizes.items() if size > per_salt}
+
+
 def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The part of `table` between the least and the greatest `column` of `rows`.
 

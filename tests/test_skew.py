@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macrofeeds.operators.graphs import chain_ends, component_roots
-from macrofeeds.operators.keyed import broadcast_if_small, lookup
+from macrofeeds.operators.keyed import broadcast_if_small, lookup, salted_join
 from macrofeeds.operators.sequences import Sequences, exact_medians, greatest_before, sum_before
 from macrofeeds.plans.files.payloads import with_bodies
 from tests.support import assert_rows, download, plan_of, session_settings
@@ -83,6 +83,24 @@ def test_a_lookup_in_an_aggregate_splits_the_crowded_key(spark, crowded):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, crowded, how):
+    rows = crowded.withColumn("key", F.when(F.col("position") % 700 > 0, F.col("key")))
+    entries = [(0, "a"), (0, "b"), (0, "b"), (1, "c"), (None, "d"), (500, "e")]
+    table = spark.createDataFrame(entries, "key int, name string")
+    for side in (rows, rows.where("position < 1000"), rows.limit(0)):
+        assert_rows(salted_join(side, table, ["key"], how), side.join(table, "key", how).collect())
+
+
+def test_a_salted_join_splits_the_crowded_key_without_adaptive_execution(spark):
+    rows = spark.range(60_000).withColumn("key", F.col("id") * F.signum(F.col("id") % 3))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with session_settings(spark, fixed_plan):
+        joined = salted_join(rows, rows.groupBy("key").agg(F.min("id").alias("least")), ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 4000
+
+
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10_000, True), (100, False)])
 def test_only_measured_small_rows_are_broadcast(crowded, max_bytes, broadcast):
     joined = crowded.join(broadcast_if_small(crowded.select("key").distinct(), max_bytes), "key")
