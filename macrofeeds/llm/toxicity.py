@@ -9,7 +9,7 @@ the texts and shuffles nothing.
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,8 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 
 NEAR_WORDS = 5
 STEM_LETTERS = 5
+# A labelled text votes for a term once with each of its different words that have it, up to this.
+MAX_VOTES = 8
 MAX_LEARNED_TERMS = 20_000
 # How far a term's toxic share must surely lie on the way from that of all texts to 1.
 LEARNED_TIERS = {"leaning": 0.3, "telling": 0.6, "certain": 0.9}
@@ -70,6 +72,43 @@ LEARNED_TIERS = {"leaning": 0.3, "telling": 0.6, "certain": 0.9}
 _UNDISGUISED_WORDS = alphabet(NOT_ALPHANUMERIC, STAND_INS)
 
 
+class _Terms:
+    """The words of some texts, whole or as stems. Word i is the term `vocabulary[entry[i]]`."""
+
+    def __init__(self, words: Words, spellings: pa.DictionaryArray, of_stems: bool) -> None:
+        self._words, self._spellings = words, spellings.indices.to_numpy()
+        self.vocabulary, self._term_of = spellings.dictionary, np.arange(len(spellings.dictionary))
+        if of_stems:
+            stems = pc.utf8_slice_codeunits(self.vocabulary, 0, STEM_LETTERS).dictionary_encode()
+            self.vocabulary, self._term_of = stems.dictionary, np.array(stems.indices, np.intp)
+        self.entry = self._term_of[self._spellings]
+
+    @cached_property
+    def _ballots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and one of its terms as one number, ascending, and its votes."""
+        spellings, bounds = ragged.distinct(self._spellings, self._words.bounds)
+        pairs = ragged.owners(bounds) * len(self.vocabulary) + self._term_of[spellings]
+        pairs, votes = np.unique(pairs, return_counts=True)
+        return pairs, np.minimum(votes, MAX_VOTES)
+
+    def tally(self, voting: np.ndarray) -> np.ndarray:
+        """The votes that each term gets from the texts flagged as `voting`."""
+        pairs, votes = self._ballots
+        text, term = np.divmod(pairs, max(len(self.vocabulary), 1))
+        return np.bincount(term, votes * voting[text], len(self.vocabulary)).astype(np.int64)
+
+    def own_votes(self, places: np.ndarray) -> np.ndarray:
+        """The votes that the term of the word at each place gets from that word's text."""
+        pairs, votes = self._ballots
+        own = self._words.owners[places] * len(self.vocabulary) + self.entry[places]
+        return votes[np.searchsorted(pairs, own)]
+
+
+def _words_and_stems(words: Words) -> dict[bool, _Terms]:
+    spellings = words.strings.dictionary_encode()
+    return {of_stems: _Terms(words, spellings, of_stems) for of_stems in (False, True)}
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Whole words, or stems that stand for every word that begins with them."""
@@ -77,6 +116,28 @@ class Lexicon:
     terms: list[str]
     of_stems: bool = False
 
+    def hits(self, found: _Terms) -> np.ndarray:
+        """Whether each word belongs to the lexicon."""
+        return is_among(found.vocabulary, self.terms)[found.entry]
+
+
+@dataclass(frozen=True, kw_only=True)
+class _LexiconOfOthers(Lexicon):
+    """A learned lexicon as a text of the sample would meet it if it were new.
+
+    `stays[i, v]` tells whether term i is still chosen without v votes of that text. The trees thus
+    do not learn to trust terms that were picked for the very text they occur in.
+    """
+
+    stays: np.ndarray
+
+    def hits(self, found: _Terms) -> np.ndarray:
+        known = pa.array(self.terms, found.vocabulary.type)
+        term = pc.index_in(found.vocabulary, known).fill_null(-1).to_numpy()[found.entry]
+        hits = term >= 0
+        hits[hits] = self.stays[term[hits], found.own_votes(np.flatnonzero(hits))]
+        return hits
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -95,15 +156,13 @@ def toxicity_features(lexicons: dict[str, Lexicon], texts: pa.Array) -> dict[str
     """The named features of each text. All are 0 for an empty text."""
     words = Words(texts, _UNDISGUISED_WORDS)
     per_word = 1 / np.maximum(words.sizes, 1)
-    encoded = words.strings.dictionary_encode()
-    vocabulary, entry = encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
-    stems = _stems(vocabulary)
-    features, abusive = {}, np.zeros(len(entry), bool)
+    terms = _words_and_stems(words)
+    features, abusive = {}, np.zeros(len(words.starts), bool)
     for name, lexicon in lexicons.items():
-        hits = is_among(stems if lexicon.of_stems else vocabulary, lexicon.terms)[entry]
+        hits = lexicon.hits(terms[lexicon.of_stems])
         features[f"{name}_density"] = words.count(hits) * per_word
         abusive |= hits
-    addressing = is_among(vocabulary, SECOND_PERSON)[entry]
+    addressing = Lexicon(SECOND_PERSON).hits(terms[False])
     return {
         **features,
         "abusive_words": words.count(abusive),
@@ -115,10 +174,6 @@ def toxicity_features(lexicons: dict[str, Lexicon], texts: pa.Array) -> dict[str
     }
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
-
-
 def _proximity(words: Words, abusive: np.ndarray, addressing: np.ndarray) -> dict[str, np.ndarray]:
     """How many abusive words stand near a second person, and how near the nearest stands."""
     # Texts are set so far apart that a pronoun of another text is never near.
@@ -169,61 +224,62 @@ def _features(lexicons: dict[str, Lexicon], texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(toxicity_features(lexicons, texts).values())).astype(np.float32)
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of labelled texts, the number of toxic and of all texts with each term."""
+def _term_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of labelled texts, each term's votes from the toxic and the clean ones."""
     for batch in sliced(batches, 4 << 20):
-        words, labels = Words(batch["text"], _UNDISGUISED_WORDS), batch["label"].to_numpy()
-        for is_stem, terms in enumerate([words.strings, _stems(words.strings)]):
-            encoded = terms.dictionary_encode()
-            size = len(encoded.dictionary)
-            entries, bounds = ragged.distinct(encoded.indices.to_numpy(), words.bounds)
-            in_toxic = labels[ragged.owners(bounds)] == 1
+        words, is_toxic = Words(batch["text"], _UNDISGUISED_WORDS), batch["label"].to_numpy() == 1
+        for is_stem, terms in _words_and_stems(words).items():
             yield pa.record_batch(
                 {
-                    "term": encoded.dictionary.cast(pa.string()),
-                    "is_stem": np.full(size, bool(is_stem)),
-                    "toxic": np.bincount(entries[in_toxic], minlength=size),
-                    "total": np.bincount(entries, minlength=size),
+                    "term": terms.vocabulary.cast(pa.string()),
+                    "is_stem": np.full(len(terms.vocabulary), is_stem),
+                    "toxic": terms.tally(is_toxic),
+                    "clean": terms.tally(~is_toxic),
                 }
             )
 
 
-def _lift(toxic: Column, total: Column, base_rate: float) -> Column:
+def _lift[Votes: (Column, np.ndarray)](toxic: Votes, clean: Votes, base_rate: float) -> Votes:
     """The Wilson lower bound (z = 2) of a term's toxic share, from 0 at `base_rate` to 1."""
-    spread = F.sqrt(toxic * (total - toxic) / F.greatest(total, F.lit(1)) + 1)
+    total = toxic + clean
+    spread = (toxic * clean / (total + 1e-9) + 1) ** 0.5
     return ((toxic + 2 - 2 * spread) / (total + 4) - base_rate) / max(1 - base_rate, 1e-9)
 
 
-def _telling_terms(sample: DataFrame) -> pa.Table:
-    """The terms that lean most to toxic texts, with their `lift` in the whole sample.
-
-    `lift_if_toxic` and `lift_if_clean` leave out one text of that label. They are what a text of
-    the sample would meet if it were new, so that the trees do not learn to trust terms that were
-    picked for the very text they occur in.
-    """
-    base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    toxic, total = F.sum("toxic"), F.sum("total")
+def _telling_terms(sample: DataFrame, base_rate: float) -> pa.Table:
+    """The votes of the terms that lean most to toxic texts, or would without one clean text."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    fewest_clean = F.greatest(clean - F.when(F.col("is_stem"), MAX_VOTES).otherwise(1), F.lit(0))
     return (
-        sample.mapInArrow(_term_counts, "term string, is_stem boolean, toxic long, total long")
+        sample.mapInArrow(_term_votes, "term string, is_stem boolean, toxic long, clean long")
         .groupBy("term", "is_stem")
-        .agg(
-            _lift(toxic, total, base_rate).alias("lift"),
-            _lift(F.greatest(toxic - 1, F.lit(0)), total - 1, base_rate).alias("lift_if_toxic"),
-            _lift(toxic, F.greatest(total - 1, toxic), base_rate).alias("lift_if_clean"),
-        )
-        .where(F.col("lift_if_clean") >= min(LEARNED_TIERS.values()))
-        .orderBy(F.desc("lift"), "term", "is_stem")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(_lift(toxic, fewest_clean, base_rate) >= min(LEARNED_TIERS.values()))
+        .orderBy(_lift(toxic, clean, base_rate).desc(), "term", "is_stem")
         .limit(MAX_LEARNED_TERMS)
         .toArrow()
     )
 
 
-def _lexicons(terms: pa.Table, lift: str) -> dict[str, Lexicon]:
+def _lexicons(terms: pa.Table, base_rate: float, left_out: int | None = None) -> dict[str, Lexicon]:
+    """All lexicons, for new texts or else for the texts of the sample with the label `left_out`."""
     lexicons = {name: Lexicon(words) for name, words in BUILT_IN_LEXICONS.items()}
-    for tier, least in LEARNED_TIERS.items():
-        for kind, of_stems in (("words", False), ("stems", True)):
-            chosen = terms.filter((pc.field(lift) >= least) & (pc.field("is_stem") == of_stems))
-            lexicons[f"{tier}_{kind}"] = Lexicon(chosen["term"].to_pylist(), of_stems)
+    own = np.arange(MAX_VOTES + 1)
+    for kind, of_stems in (("words", False), ("stems", True)):
+        of_kind = terms.filter(pc.field("is_stem") == of_stems)
+        clean, toxic = (
+            np.maximum(of_kind[votes].to_numpy()[:, None] - own * (label == left_out), 0)
+            for label, votes in enumerate(["clean", "toxic"])
+        )
+        for tier, least in LEARNED_TIERS.items():
+            stays = _lift(toxic, clean, base_rate) >= least
+            ever = stays.any(axis=1)
+            chosen = of_kind["term"].filter(pa.array(ever, pa.bool_())).to_pylist()
+            lexicons[f"{tier}_{kind}"] = (
+                Lexicon(chosen, of_stems)
+                if left_out is None
+                else _LexiconOfOthers(chosen, of_stems, stays=stays[ever])
+            )
     return lexicons
 
 
@@ -240,14 +296,16 @@ def fit_toxicity(
     document the model scores every text 0.5.
     """
     sample = pinned(labelled_sample(docs, labels, label, max_rows))
-    terms = _telling_terms(sample)
+    base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
+    terms = _telling_terms(sample, base_rate)
     clean, toxic = (
-        with_features(sample.where(F.col("label") == value), partial(_features, lexicons))
-        for value, lexicons in enumerate(
-            [_lexicons(terms, "lift_if_clean"), _lexicons(terms, "lift_if_toxic")]
+        with_features(
+            sample.where(F.col("label") == value),
+            partial(_features, _lexicons(terms, base_rate, left_out=value)),
         )
+        for value in (0, 1)
     )
-    lexicons = _lexicons(terms, "lift")
+    lexicons = _lexicons(terms, base_rate)
     rows, truth = training_arrays(clean.union(toxic), _features(lexicons, pa.array([""])).size)
     calibration = fit_calibration(out_of_fold_margins(rows, truth, boosting), truth)
     return ToxicityModel(lexicons, fit_forest(rows, truth, boosting), calibration)
