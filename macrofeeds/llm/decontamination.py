@@ -7,6 +7,7 @@ hit is extended word by word to both sides, so no hash decides a result.
 
 A fingerprint carries the few words around it, and a bitmap of fixed size drops nearly all that no
 item has before they leave their task. The corpus is thus read once and its texts are not shuffled.
+The fingerprints of a passage that many documents share are salted, so they meet in many tasks.
 """
 
 import math
@@ -32,7 +33,7 @@ from macrofeeds.llm.texts import (
     whole_text,
     window_hashes,
 )
-from macrofeeds.operators.keyed import IdSieve, bit_of
+from macrofeeds.operators.keyed import IdSieve, bit_of, salted_join
 from macrofeeds.session import pinned
 
 WINDOW_WORDS = 13
@@ -193,9 +194,9 @@ def benchmark_overlap(
     numbered = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
     scanned = pinned(numbered.mapInArrow(scan, _SCANNED))
 
+    passing = scanned.where(F.col("fingerprint").isNotNull()).drop("doc_id", "n_words")
     extended = (
-        scanned.alias("document")
-        .join(items.alias("item"), "fingerprint")
+        salted_join(passing.alias("document"), items.alias("item"), ["fingerprint"])
         .withColumn("start", F.col("position") - _agreeing("before"))
         .withColumn("end", F.col("position") + _agreeing("onward"))
         .where(F.col("end") - F.col("start") >= F.col("window"))

@@ -12,7 +12,7 @@ from macrofeeds.llm.decontamination import (
     without_contaminated,
 )
 from tests.llm.support import documents, plain_words, prose, with_odd_rows
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, plan_of, sample_dir
 
 BENCHMARK = "item_id long, text string"
 
@@ -58,6 +58,16 @@ def test_a_twentieth_is_contaminated_and_only_such_rows_go(spark):
     assert_rows(without_contaminated(docs, overlap), docs.where("doc_id > 0").collect())
 
 
+def test_a_passage_in_a_third_of_all_documents_is_salted_and_always_found(spark, as_on_a_cluster):
+    draw = Random(7)
+    passage = prose(draw, 20)
+    items = [(1, passage), (2, f"{passage} {prose(draw, 5)}")]
+    rows = [(n, f"{prose(draw, 9)} {passage if n % 3 == 0 else ''}") for n in range(1800)]
+    found = benchmark_overlap(documents(spark, rows), spark.createDataFrame(items, BENCHMARK))
+    assert_rows(found, [expected_overlap(*row, items, 13) for row in rows])
+    assert "_salt" in plan_of(found)
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(items, BENCHMARK) for items in ([], [(1, "a")]))
     assert_rows(benchmark_overlap(documents(spark, [(1, "a")]), none), [(1, 1, 0, [], [], False)])
