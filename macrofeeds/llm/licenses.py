@@ -1,4 +1,4 @@
-"""Finding license notices by templates with optional and replaceable regions.
+"""Finding license notices and texts by templates with optional and replaceable regions.
 
 The scan is one pass over the texts and shuffles nothing. `templates` describes the markup.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.llm import ragged
+from macrofeeds.llm.license_texts import LICENSE_TEXTS
 from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.templates import Automaton
 from macrofeeds.llm.texts import ALPHANUMERIC_WORDS, Words, per_text
@@ -93,7 +94,10 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = BASE_PHRASES + NOTICES
+# A notice only names a license. These labels say that its terms stand there whole and unaltered.
+FULL_TEXTS = tuple(Template(f"{name}-full-text", text) for name, text in LICENSE_TEXTS.items())
+
+TEMPLATES = BASE_PHRASES + NOTICES + FULL_TEXTS
 
 _SCAN = (
     "struct<n_words: long, n_matched: long, "

@@ -41,6 +41,18 @@ NOTICES = {
     "// SPDX-License-Identifier: MPL-2.0": "mpl-2",
     "She studied at MIT and reserved all rights under the license": "",
 }
+ISC = """Copyright (c) 2021 Example Works
+
+Permission to use, copy, modify, and distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND EXAMPLE WORKS DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL EXAMPLE
+WORKS BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -71,6 +83,19 @@ def test_mandatory_wording_must_match_exactly(spark, tmp_path):
     assert_rows(report.where("doc_id IN (1, 6)").select("score"), [(0.0,), (1.0,)])
 
 
+def test_a_full_text_is_accepted_only_if_no_clause_was_changed(spark, tmp_path):
+    copies = {
+        ISC: "isc,isc-full-text",
+        ISC.replace("\n", "\n * ").replace("WORKS", "AND ITS HEIRS"): "isc,isc-full-text",
+        re.sub(r", provided that[^.]+", "", ISC): "0bsd-full-text,isc",
+        ISC.replace("copies.", "copies. Commercial use is forbidden."): "isc",
+        ISC.replace("NO EVENT", "ANY EVENT"): "isc",
+        ISC[:-10]: "isc",
+    }
+    report = license_report(spark, stored(tmp_path, documents=documents(spark, enumerate(copies))))
+    assert_rows(report.select("doc_id", "labels"), enumerate(copies.values()))
+
+
 def test_base_phrases_agree_with_plain_python_on_odd_rows(spark, tmp_path):
     draw = Random(1)
     pieces = [*PHRASES, "CC_BY-NC", "Under the", "MIT", "license", "é", "cc by", "nc", "20"]
