@@ -30,7 +30,7 @@ from macrofeeds.llm.shingles import is_frequent, set_summary, shingle_order
 from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.texts import id_and_text, mix, sliced
 from macrofeeds.operators.graphs import component_roots
-from macrofeeds.operators.keyed import IdSieve, first_per_key, lookup
+from macrofeeds.operators.keyed import IdSieve, first_per_key, salted_join
 from macrofeeds.session import broadcast_object, in_parallel, pinned
 
 SHINGLE_WORDS = 5
@@ -108,10 +108,17 @@ def _tile_pairs(order: Broadcast, threshold: Fraction, tile: pa.Table) -> pa.Tab
     return pa.table(list(map(np.concatenate, zip(*found))), ["doc_id", "similar_id", "jaccard"])
 
 
-def _with_components(rows: DataFrame, roots: DataFrame, by: str = "doc_id") -> DataFrame:
-    """Set `component_id` to the root of the column `by`, which is itself where it has none."""
-    joined = rows.join(roots, F.col(by) == F.col("node"), "left")
-    return joined.withColumn("component_id", F.coalesce("root", by)).drop("node", "root")
+def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add `component_id`: the root of `doc_id`, which is itself where it has none."""
+    joined = rows.join(roots, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("node", "root")
+
+
+def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each `component_id` that has a root by that root."""
+    moves = roots.withColumnRenamed("node", "component_id")
+    moved = salted_join(rows, moves, ["component_id"], "left")
+    return moved.withColumn("component_id", F.coalesce("root", "component_id")).select(rows.columns)
 
 
 def _block(n_blocks: Column, draw: int = 0) -> Column:
@@ -151,7 +158,7 @@ class JaccardJoin:
         linkable = self._sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("original"))
         self._copies = (
-            lookup(linkable, originals, ["digest", "n_shingles"], "inner")
+            salted_join(linkable, originals, ["digest", "n_shingles"])
             .where(F.col("doc_id") != F.col("original"))
             .select("doc_id", F.col("original").alias("similar_id"))
         )
@@ -171,7 +178,7 @@ class JaccardJoin:
         remaining = pinned(self._tiles_beyond_the_core(pinned(crowded)))
         if remaining.isEmpty():
             return result
-        return _with_components(result, component_roots(self._merges(remaining)), "component_id")
+        return _relabelled(pinned(result), component_roots(self._merges(remaining)))
 
     def pairs(self) -> DataFrame:
         """The links as `doc_id`, the lesser `similar_id`, and `jaccard`.
@@ -225,39 +232,43 @@ class JaccardJoin:
         )
         # Of the neighbourhoods that have the same members, one is enough.
         id_hashes = [F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20)") for seed in (0, 1)]
-        fits = F.sum("weight") <= self._tile_weight
+        weight, size = F.sum("weight"), F.count("*")
+        fits = weight <= self._tile_weight
         homes = (
             members.groupBy("home")
             .agg(
-                F.count("*").alias("n_members"),
+                size.alias("n_members"),
                 F.struct(*map(F.sum, id_hashes)).alias("membership"),
-                F.when(fits, 1).otherwise(self._half_tiles()).alias("n_blocks"),
+                F.when(fits, 1).otherwise(self._half_tiles(weight, size)).alias("n_blocks"),
             )
             .where(F.col("n_members") > 1)
             .groupBy("membership", "n_blocks")
             .agg(F.min("home").alias("home"))
         )
-        return members.join(homes.drop("membership"), "home")
+        return salted_join(members, homes.drop("membership"), ["home"])
 
-    def _half_tiles(self) -> Column:
-        """An aggregate: into how many blocks of half a tile some members are to be dealt."""
-        return F.least(F.ceil(2 * F.sum("weight") / self._tile_weight), F.count("*"))
+    def _half_tiles(self, weight: Column, size: Column) -> Column:
+        """Into how many blocks of half a tile `size` members of this total weight are dealt."""
+        return F.least(F.ceil(2 * weight / self._tile_weight), size)
 
     def _tiles_beyond_the_core(self, members: DataFrame) -> DataFrame:
         """Tiles for all pairs of a neighbourhood but those within its core, its largest class."""
-        cores = (
+        core = F.max(F.struct("weight", "component_id", "size"))
+        outer_weight, outer_size = (F.sum(name) - core[name] for name in ("weight", "size"))
+        unsettled = (
             members.groupBy("home", "component_id")
-            .agg(F.sum("weight").alias("weight"), self._half_tiles().alias("core_blocks"))
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
             .groupBy("home")
-            .agg(F.max(F.struct("weight", "component_id", "core_blocks")).alias("core"))
-        )
-        in_core = F.col("component_id") == F.col("core.component_id")
-        marked = lookup(members.drop("n_blocks"), cores, ["home"], "inner").select(
-            "*", "core.core_blocks", in_core.alias("in_core")
+            .agg(
+                core["component_id"].alias("core_id"),
+                self._half_tiles(core["weight"], core["size"]).alias("core_blocks"),
+                self._half_tiles(outer_weight, outer_size).alias("n_blocks"),
+            )
+            .where(F.col("n_blocks") > 0)
         )
-        outside = marked.where(~F.col("in_core")).groupBy("home")
-        outer_blocks = outside.agg(self._half_tiles().alias("n_blocks"))
-        return self._block_pairs(lookup(marked, outer_blocks, ["home"], "inner"))
+        marked = salted_join(members.drop("n_blocks"), unsettled, ["home"])
+        in_core = F.col("component_id") == F.col("core_id")
+        return self._block_pairs(marked.withColumn("in_core", in_core))
 
     @staticmethod
     def _block_pairs(members: DataFrame) -> DataFrame:

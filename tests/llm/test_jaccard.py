@@ -95,6 +95,15 @@ def test_components_in_whole_and_in_split_neighbourhoods(spark, size, threshold,
     assert_rows(join.components(), expected_components(rows, size, threshold))
 
 
+def test_crowds_of_exact_and_of_near_copies_are_salted_and_lose_no_member(spark, as_on_a_cluster):
+    draw = Random(11)
+    copied, edited = prose(draw, 40), prose(draw, 60)
+    rows = [(n, [copied, f"{edited} w{n}", prose(draw, 30)][n % 3]) for n in range(1800)]
+    found = JaccardJoin(documents(spark, rows), tile_weight=100_000).components()
+    expected = [(n, n if n % 3 == 2 else n % 3) for n in range(1800)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_a_full_table_of_frequent_shingles_changes_no_link(spark, monkeypatch):
     monkeypatch.setattr("macrofeeds.llm.shingles.MAX_FREQUENT_SHINGLES", 40)
     rows = families(2)
