@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macrofeeds.functions.urls import without_fragment, without_query
 from macrofeeds.functions.verdicts import succeeded
 from macrofeeds.operators.graphs import chain_ends, component_roots
-from macrofeeds.operators.keyed import last_per_key, lookup
+from macrofeeds.operators.keyed import last_per_key, salted_join
 from macrofeeds.plans.pages.extraction import links
 from macrofeeds.session import pinned
 from macrofeeds.sources.tables import DOWNLOAD_ORDER, read_table
@@ -54,21 +54,19 @@ def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = chain_ends(steps, MAX_REDIRECTS).withColumnRenamed("node", "url")
     finals = answers.select(F.col("url").alias("end"), F.struct("status").alias("final"))
     arrives = F.col("hops") <= MAX_REDIRECTS
-    return (
-        answers.join(ends, "url", "left")
-        .withColumns({"end": F.coalesce("end", "url"), "hops": F.zeroifnull("hops")})
-        .join(finals, "end", "left")
-        .select(
-            "url",
-            F.when(arrives, F.col("end")).alias("final_url"),
-            F.when(arrives, F.col("hops")).alias("hops"),
-            F.when(arrives, F.col("final.status")).alias("final_status"),
-            F.when(~arrives, "too_many")
-            .when(F.isnull("final"), "unknown")
-            .when(F.col("final.status") == 200, "ok")
-            .otherwise("failed")
-            .alias("outcome"),
-        )
+    reached = answers.join(ends, "url", "left").withColumns(
+        {"end": F.coalesce("end", "url"), "hops": F.zeroifnull("hops")}
+    )
+    return salted_join(reached, finals, ["end"], "left").select(
+        "url",
+        F.when(arrives, F.col("end")).alias("final_url"),
+        F.when(arrives, F.col("hops")).alias("hops"),
+        F.when(arrives, F.col("final.status")).alias("final_status"),
+        F.when(~arrives, "too_many")
+        .when(F.isnull("final"), "unknown")
+        .when(F.col("final.status") == 200, "ok")
+        .otherwise("failed")
+        .alias("outcome"),
     )
 
 
@@ -85,7 +83,7 @@ def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     contents = pinned(served.groupBy("content").agg(F.min("url").alias("least_url")))
-    roots = component_roots(served.join(contents, "content").select("url", "least_url"))
+    roots = component_roots(salted_join(served, contents, ["content"]).select("url", "least_url"))
     # Each content is counted at its least address, and so once in its group.
     addresses = (
         served.select("url", F.lit(0).alias("owned"))
@@ -101,7 +99,8 @@ def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("group_url").agg(
         F.count("*").alias("n_urls"), F.sum("owned").alias("n_contents")
     )
-    return lookup(members, groups, ["group_url"]).select("url", "group_url", "n_urls", "n_contents")
+    described = salted_join(members, groups, ["group_url"])
+    return described.select("url", "group_url", "n_urls", "n_contents")
 
 
 JOBS = (pending_downloads, redirect_chains, mirror_groups)
