@@ -1,6 +1,7 @@
 """From a table of pages to typed columns, cell rows and regular grids."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from hashlib import sha256
 from itertools import batched
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from macrofeeds.operators.markup import parse
 from macrofeeds.operators.selectors import Selector
 
 REGROUP_SETTING = "spark.macrofeeds.regroupPages"
+MAX_REMEMBERED_BYTES = 32 << 20
+_BYTES_PER_DIGEST = 160
 _PAGES_IN_MEMORY = 128
 _SECTIONS = ("head", "body", "foot")
 
@@ -22,14 +25,15 @@ _SECTIONS = ("head", "body", "foot")
 def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
     """Replace the column `html` by one list column per selector, with matches in page order.
 
-    A page is parsed once for all selectors, equal pages of an Arrow batch share that work, and
-    only what was selected leaves the task. A null page is an empty one.
+    A page is parsed once for all selectors, equal pages of a task share that work, and only what
+    was selected leaves the task. A null page is an empty one.
     """
     found = _found_schema(selectors)
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(selectors, to_arrow_type(found))
         for batch in batches:
-            columns = _select(batch[html].fill_null(""), selectors, found).flatten()
+            columns = reader.select(batch[html].fill_null("")).flatten()
             kept = batch.drop_columns(html)
             yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *selectors])
 
@@ -47,11 +51,14 @@ def extract_by_kind(
     found = {value: _found_schema(own) for value, own in selectors.items()}
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readers = {
+            value: PageReader(own, to_arrow_type(found[value])) for value, own in selectors.items()
+        }
         for batch in batches:
             bodies, result = batch[html].fill_null(""), batch.drop_columns(html)
-            for value, own in selectors.items():
+            for value, reader in readers.items():
                 of_kind = pc.if_else(pc.equal(batch[kind], value), bodies, None)
-                result = result.append_column(value, _select(of_kind, own, found[value]))
+                result = result.append_column(value, reader.select(of_kind))
             yield result
 
     added = [StructField(value, schema) for value, schema in found.items()]
@@ -63,19 +70,38 @@ def _found_schema(selectors: Mapping[str, Selector]) -> StructType:
     return StructType.fromDDL(", ".join(f"`{name}` {s.schema}" for name, s in selectors.items()))
 
 
-def _select(pages: pa.Array, selectors: Mapping[str, Selector], found: StructType) -> pa.Array:
-    """A struct of the selectors' matches for each page that is not null."""
+class PageReader:
+    """Applies selectors to one task's batches, and remembers each page's matches by its digest.
 
-    def select(page: pa.BinaryScalar) -> tuple:
+    It forgets them all once they exceed `MAX_REMEMBERED_BYTES`, which only costs further parses.
+    """
+
+    def __init__(self, selectors: Mapping[str, Selector], found: pa.StructType) -> None:
+        self._selectors, self._found = selectors, found
+        self._forget()
+
+    def select(self, pages: pa.Array) -> pa.Array:
+        """A struct of the selectors' matches for each page that is not null."""
+        if self._matches.nbytes + _BYTES_PER_DIGEST * len(self._places) > MAX_REMEMBERED_BYTES:
+            self._forget()
+        distinct = pages.cast(pa.binary()).dictionary_encode()
+        by_digest = {sha256(page.as_py()).digest(): page for page in distinct.dictionary}
+        unknown = [page for digest, page in by_digest.items() if digest not in self._places]
+        chunks = [
+            pa.array([self._read(page) for page in chunk], self._found)
+            for chunk in batched(unknown, _PAGES_IN_MEMORY)
+        ]
+        self._matches = pa.concat_arrays([self._matches, *chunks])
+        places = [self._places.setdefault(digest, len(self._places)) for digest in by_digest]
+        return self._matches.take(pa.array(places, pa.int64()).take(distinct.indices))
+
+    def _read(self, page: pa.BinaryScalar) -> tuple:
         document = parse(page.as_py().decode(errors="replace"))
-        return tuple(selector.read(document) for selector in selectors.values())
+        return tuple(selector.read(document) for selector in self._selectors.values())
 
-    distinct, found_type = pages.cast(pa.binary()).dictionary_encode(), to_arrow_type(found)
-    chunks = [
-        pa.array([select(page) for page in chunk], found_type)
-        for chunk in batched(distinct.dictionary, _PAGES_IN_MEMORY)
-    ]
-    return pa.chunked_array(chunks, found_type).combine_chunks().take(distinct.indices)
+    def _forget(self) -> None:
+        self._places: dict[bytes, int] = {}
+        self._matches = pa.array([], self._found)
 
 
 def _arranged(pages: DataFrame, html: str) -> DataFrame:
