@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from macrofeeds.llm import ragged
 from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.texts import id_and_text, sliced
-from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder, tokenizer_file
+from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, tokenizer_file
 from macrofeeds.session import broadcast_object
 
 PIECES = (
@@ -162,12 +162,17 @@ def _pools(
         while gathered < pool_tokens and (batch := next(slices, None)) is not None:
             ids, bounds = encoder.encode(batch["text"])
             gathered += len(ids)
-            yield batch["doc_id"], ids, np.diff(bounds)
+            yield batch["doc_id"], ids.astype(np.min_scalar_type(encoder.max_id)), np.diff(bounds)
 
-    slices = sliced(batches, ENCODING_SLICE_BYTES)
-    while parts := list(encoded_slices()):
+    def next_pool() -> tuple[pa.Array, np.ndarray, np.ndarray] | None:
+        if not (parts := list(encoded_slices())):
+            return None
         doc_ids, ids, lengths = zip(*parts)
-        yield pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(lengths)
+        return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(lengths)
+
+    slices = sliced(batches, ENCODING_SLICE_BYTES)
+    # Unlike a generator, this keeps no pool's slices alive while the pool is being packed.
+    return iter(next_pool, None)
 
 
 def _pack_partition(
@@ -187,7 +192,7 @@ def _pack_partition(
         firsts = ragged.bounds_of(lengths)
         for rows in batched(placed, _PIECES_PER_BATCH):
             length, document, start, *placement = np.array(rows).T.copy()
-            piece_ids = ids[ragged.ranges(firsts[document] + start, length)]
+            piece_ids = ids[ragged.ranges(firsts[document] + start, length)].astype(ID_TYPE)
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids.take(document),

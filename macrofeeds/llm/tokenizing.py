@@ -1,11 +1,11 @@
 """Token ids from a `tokenizers` file, with each distinct word sent through the tokenizer once."""
 
 import os
-from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from macrofeeds.llm import ragged
@@ -16,6 +16,7 @@ ENCODING_SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_WORDS = 640_000
 MAX_REMEMBERED_LENGTH = 40
 
+_ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _MARKS = "!#$%&)*,.:;?"
 _PROBE = "It's 12 345, or  so:\n\n a é\u00a0 b \u0301c . ! x\t y.\nZ\nz.z" + "a".join(_MARKS)
@@ -86,7 +87,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _cuts_words_anyway(self._tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
         self.end_id = end_id
         self.max_id = max(end_id, *self._tokenizer.get_vocab().values())
 
@@ -95,29 +96,41 @@ class Encoder:
         data, bounds = utf8(texts)
         cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
         words = from_utf8(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        entry = words.indices.to_numpy()
-        places = ragged.ranges(ragged.bounds_of(sizes)[entry], sizes[entry])
-        ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)[places]
-        id_bounds = ragged.bounds_of(sizes[entry])[np.searchsorted(cuts, bounds)]
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids = encoded.values.to_numpy().astype(ID_TYPE, copy=False)
+        id_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return np.insert(ids, id_bounds[1:], self.end_id), id_bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        # This way round, only the few words at hand go into a hash table.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._tokenized(new_words)
+        encoded = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return encoded.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
         # Spark gives a task one core, so the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
+        chunks = [pa.array([], _ID_LISTS)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            asked = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            chunks.append(pa.array([answer.ids for answer in answers], _ID_LISTS))
+        return pa.concat_arrays(chunks)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep short words in flat arrays, which take a fraction of the memory of a dictionary."""
+        if len(self._words) > MAX_REMEMBERED_WORDS:
             # The words met first are mostly the frequent ones, so the newest make room.
-            while len(self._remembered) > MAX_REMEMBERED_WORDS * 3 // 4:
-                self._remembered.popitem()
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            answers = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, answer in zip(places, new, answers):
-                encoded[place] = array("I", answer.ids).tobytes()
-                if len(word) <= MAX_REMEMBERED_LENGTH:
-                    self._remembered[word] = encoded[place]
-        return encoded
+            staying = slice(MAX_REMEMBERED_WORDS * 3 // 4)
+            self._words, self._ids = self._words[staying], self._ids[staying]
+        short = pc.less_equal(pc.utf8_length(words), MAX_REMEMBERED_LENGTH)
+        self._words = pa.concat_arrays([self._words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        # Arrow would hold on to the outgrown arrays, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
