@@ -4,6 +4,7 @@
 - `labels`: doc_id, quality, toxic; 0 or 1, for some of the documents
 - `benchmark`: item_id, text
 - `embeddings`: vec_id, embedding
+- `conversations`: conv_id, turn, role, text
 """
 
 from pyspark.sql import DataFrame, SparkSession
