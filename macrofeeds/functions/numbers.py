@@ -1,5 +1,7 @@
 """Numbers as Brazilian publishers write them: dots group thousands, the comma is decimal."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,28 @@ def local_number(text: Column, as_type: str = "double") -> Column:
     return F.when(has_form(text, LOCAL_NUMBER), plain.try_cast(as_type))
 
 
+def sign_of_sum(*terms: tuple[int, Column]) -> Column:
+    """The sign of a sum of local numbers, each with a factor of 1 or -1; exact at any length.
+
+    The numbers are aligned at the comma and added from their first digit on. Once the running sum
+    is as large as the number of terms, no later digits can turn it.
+    """
+    parts = [F.split(F.concat(F.translate(text, "-.", ""), F.lit(",")), ",") for _, text in terms]
+    before, after = (F.array_max(F.array(*[F.length(each[n]) for each in parts])) for n in (0, 1))
+
+    def digits(factor: int, text: Column, part: Column) -> Column:
+        aligned = F.concat(F.lpad(part[0], before, "0"), F.rpad(part[1], after, "0"))
+        sign = F.when(text.startswith("-"), -factor).otherwise(factor)
+        return F.transform(F.split(aligned, ""), lambda digit: sign * digit.try_cast("int"))
+
+    def carried(total: Column, column: Column) -> Column:
+        return F.when(F.abs(total) >= len(terms), total).otherwise(10 * total + column)
+
+    rows = [digits(*term, part) for term, part in zip(terms, parts)]
+    columns = reduce(lambda some, more: F.zip_with(some, more, lambda a, b: a + b), rows)
+    return F.signum(F.aggregate(columns, F.lit(0), carried))
+
+
 def local_integer(text: Column, max_digits: int) -> Column:
     """A local number without decimals and with at most `max_digits` digits."""
     digits = without(text, ".")

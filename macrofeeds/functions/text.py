@@ -63,7 +63,7 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0)
 
 
-def mapped(text: Column, meanings: Mapping[str, str]) -> Column:
+def mapped(text: Column, meanings: Mapping[str, str | int]) -> Column:
     """What a small fixed dictionary says for the text; null if it has no entry."""
     entries = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
     return F.try_element_at(entries, text)

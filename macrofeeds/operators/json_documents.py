@@ -1,101 +1,140 @@
-"""Strict JSON reading on the JVM, through Spark's variant type.
+"""Strict reading of the list of records in a JSON body, on the JVM.
 
 `from_json` would accept single quotes and trailing garbage, and lose a whole array over one odd
 element. Here a body is either well-formed or not, and an odd value spoils only its own field.
+Spark's variant parser reads what it can. A body that it refuses may only be too large or deep for
+it, or repeat a name, so `json_text` decides about that one and gives the same records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import bind
 from macrofeeds.functions.numbers import is_finite
-from macrofeeds.functions.text import has_form
+from macrofeeds.functions.text import has_form, mapped
+from macrofeeds.operators import json_text
 from macrofeeds.operators.keyed import spread
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# Spark's parser gives up beyond these sizes of a body, a name, a number and a nesting.
-_MAX_BYTES, _MAX_NAME, _MAX_DIGITS, _MAX_DEPTH = 16_000_000, 50_000, 1000, 999
+# JSON's types by how Spark's name for them begins, and by how they are written. Others are numbers.
+_BY_VARIANT = {"VO": "null", "ST": "string", "BO": "boolean", "AR": "array", "OB": "object"}
+_BY_SIGN = {"n": "null", '"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def with_json(
-    rows: DataFrame, text: str, path: str | Column = "", schema: str = "variant"
-) -> DataFrame:
-    """Add the `json_of` the column `text` as `json`, with all cores sharing the work."""
-    return spread(rows, text).withColumn("json", json_of(rows.sparkSession, text, path, schema))
+def json_number(text: Column) -> Column:
+    """The finite number that a text spells as JSON would, else null."""
+    number = text.try_cast("double")
+    return F.when(has_form(text, json_text.NUMBER) & is_finite(number), number)
 
 
-def json_of(
-    spark: SparkSession, text: str, path: str | Column = "", schema: str = "variant"
-) -> Column:
-    """A struct of whether `text` is `well_formed`, and its `value` at `path` as `schema`.
+def _from_variant(value: Column, kind: str) -> Column:
+    if kind == "double":
+        return json_number(value)
+    spark_name = {"string": "STRING", "long": "BIGINT"}[kind]
+    return F.when(F.schema_of_variant(value) == spark_name, value.try_cast(kind))
 
-    A path is empty for the whole document, or like '.attr' for a field. A text that was not read,
-    but may only be too large or deep for Spark's parser, is marked as not `within_limits`.
-    Lets the session accept objects that repeat a name, as RFC 8259 does; the last value counts.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def _from_text(value: Column, kind: str) -> Column:
+    if kind == "double":
+        return bind(F.coalesce(json_text.string_of(value), value), json_number)
+    if kind == "long":
+        return F.when(has_form(value, "-?[0-9]++"), value.try_cast("long"))
+    return json_text.string_of(value)
+
+
+def _parsed(text: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a variant list that starts with the text's value; null if the parser refuses it."""
     # Spark stops reading after the first value. In the list [text, checksum], the checksum is
     # the second item only if the text is exactly one value.
     checksum = F.xxhash64(text).cast("string")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    full_path = F.concat(F.lit("$[0]"), F.lit(path))
 
-    def unwrap(items: Column) -> Column:
-        well_formed = F.try_variant_get(items, "$[1]", "string").eqNullSafe(checksum)
-        value = F.when(well_formed, F.try_variant_get(items, full_path, schema))
-        within_limits = well_formed | ~_exceeds_limits(F.col(text)).eqNullSafe(True)
-        fields = {"well_formed": well_formed, "within_limits": within_limits, "value": value}
-        return F.struct(*[field.alias(name) for name, field in fields.items()])
+    def checked(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "string") == checksum, use(items))
+
+    listed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    return bind(F.try_parse_json(listed), checked)
 
-    return bind(listed, unwrap)
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is well-formed by RFC 8259, at any size and depth. Never null."""
+    return F.coalesce(_parsed(text, lambda _: F.lit(True)), json_text.is_well_formed(text))
 
-def _exceeds_limits(text: Column) -> Column:
-    def deeper(depth: Column, bracket: Column) -> Column:
-        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.when(depth > _MAX_DEPTH, depth).otherwise(depth + step)
 
-    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
-    return (
-        (F.octet_length(text) > _MAX_BYTES)
-        | text.rlike(rf'"[^"]{{{_MAX_NAME},}}+"\s*:|(?<![0-9.])[0-9.]{{{_MAX_DIGITS}}}')
-        | (F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > _MAX_DEPTH)
+def _with_records(
+    rows: DataFrame,
+    text: str,
+    member: Column,
+    variant_schema: str,
+    from_variant: Callable[[Column], Column],
+    from_members: Callable[[Column], Column],
+) -> DataFrame:
+    def found(records: Column, convert: Callable[[Column], Column]) -> Column:
+        value = F.transform(records, lambda record: F.when(record.isNotNull(), convert(record)))
+        return F.struct(F.lit(True).alias("well_formed"), value.alias("value"))
+
+    body, path = F.col(text), F.concat_ws(".", F.lit("$[0]"), F.when(member != "", member))
+    listed = f"array<{variant_schema}>"
+    json = F.coalesce(
+        _parsed(body, lambda items: found(F.try_variant_get(items, path, listed), from_variant)),
+        F.when(
+            json_text.is_well_formed(body), found(json_text.records_of(body, member), from_members)
+        ),
+        F.struct(F.lit(False).alias("well_formed"), F.lit(None).alias("value")),
     )
+    return spread(rows, text).withColumn("json", json)
 
 
-def list_requirements() -> dict[str, Column]:
-    """What a `json` must meet whose value is to be a list of records."""
-    return {
-        "json_beyond_limits": F.col("json.within_limits"),
-        "bad_json": F.col("json.well_formed"),
-        "no_records": F.array_size("json.value") > 0,
-    }
-
-
-def json_type(value: Column) -> Column:
-    """A variant's type in JSON's own terms: null, boolean, number, string, array or object."""
-    first = F.substring(F.schema_of_variant(value), 1, 2)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(first == "ST", "string")
-        .when(first == "BO", "boolean")
-        .when(first == "AR", "array")
-        .when(first == "OB", "object")
-        .otherwise("number")
-    )
+def with_json(rows: DataFrame, text: str, fields: Mapping[str, str], member: str = "") -> DataFrame:
+    """Add `json`: whether the column `text` is `well_formed`, and as `value` its list of records.
+
+    The list is the root or the root's `member`; without it, the value is null. A record has the
+    declared `fields`: a "string" takes strings, a "long" integers, and a "double" finite numbers,
+    quoted or not. Any other value makes just that field null. Of a repeated name the last counts.
+    """
 
+    def from_variant(record: Column) -> Column:
+        return F.struct(*[_from_variant(record[name], fields[name]).alias(name) for name in fields])
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    def from_members(members: Column) -> Column:
+        def field(name: str) -> Column:
+            written = json_text.last_named(members, F.lit(name))
+            return bind(written, lambda value: _from_text(value, fields[name])).alias(name)
 
+        return F.struct(*map(field, fields))
 
-def json_integer(value: Column) -> Column:
-    """A variant's number if it is written as an integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    read_as = [f"`{name}`:{'string' if fields[name] == 'double' else 'variant'}" for name in fields]
+    schema = f"struct<{','.join(read_as)}>"
+    return _with_records(rows, text, F.lit(member), schema, from_variant, from_members)
 
 
-def json_number(text: Column) -> Column:
-    """The finite number in a field that was declared as string, whether it was quoted or not."""
-    number = text.try_cast("double")
-    return F.when(has_form(text, _JSON_NUMBER) & is_finite(number), number)
+def with_json_types(rows: DataFrame, text: str, member: Column) -> DataFrame:
+    """Like `with_json`, but a record is the list of each `field` it has and its `json_type`."""
+
+    def typed(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("field"), F.coalesce(kind, F.lit("number")).alias("json_type"))
+
+    def from_variant(record: Column) -> Column:
+        def kind(value: Column) -> Column:
+            spark_name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+            return mapped(spark_name.substr(1, 2), _BY_VARIANT)
+
+        return F.transform(F.map_entries(record), lambda each: typed(each.key, kind(each.value)))
+
+    def from_members(members: Column) -> Column:
+        def placed(each: Column, pos: Column) -> Column:
+            kind = mapped(each.value.substr(1, 1), _BY_SIGN)
+            return F.struct(each.key.alias("key"), pos.alias("pos"), kind.alias("kind"))
+
+        def last_of_each(by_key: Column) -> Column:
+            return F.filter(by_key, lambda each, n: ~each.key.eqNullSafe(F.get(by_key, n + 1).key))
+
+        distinct = bind(F.sort_array(F.transform(members, placed)), last_of_each)
+        return F.transform(distinct, lambda each: typed(each.key, each.kind))
+
+    return _with_records(rows, text, member, "map<string,variant>", from_variant, from_members)
+
+
+def list_requirements() -> dict[str, Column]:
+    """What a `json` must meet whose value is to be a list of records."""
+    return {"bad_json": F.col("json.well_formed"), "no_records": F.array_size("json.value") > 0}

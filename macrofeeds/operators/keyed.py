@@ -16,12 +16,23 @@ MAX_SALTS = 1 << 12
 MIN_ROWS_PER_SALT = 256
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _unused_name(rows: DataFrame, name: str) -> str:
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
-    others = [f"`{name}`" for name in rows.columns if name not in keys]
+    others = [_quoted(name) for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("chosen"))
-    return chosen.select(*[name if name in keys else f"chosen.`{name}`" for name in rows.columns])
+    return chosen.select(*keys, "chosen.*").select(*map(_quoted, rows.columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,7 +78,7 @@ def salted_join(
         marked = side.join(F.broadcast(salts), bucket == F.col("_bucket"), "left")
         return marked.withColumn("_salt", salt).drop(*salts.columns)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*[f"`{name}`" for name in rows.columns]), n_salts))
+    dealt = salted(rows, F.pmod(F.xxhash64(*map(_quoted, rows.columns)), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -115,8 +126,7 @@ class IdSieve:
         number = (F.col(column) if isinstance(column, str) else column).cast("long")
         self._word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
         self._bit = bit_of(number)
-        words = ids.groupBy(self._word).agg(F.bit_or(self._bit))
-        self._words = words.toDF("_sieve_word", "_sieve_bits")
+        self._words = ids.groupBy(self._word).agg(F.bit_or(self._bit))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose id is in the set, and perhaps some others."""
@@ -127,9 +137,10 @@ class IdSieve:
         return self._sift(rows, "left_anti")
 
     def _sift(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bits = map(F.col, self._words.columns)
+        names = [_unused_name(rows, name) for name in ("_sieve_word", "_sieve_bits")]
+        word, bits = map(F.col, names)
         is_set = (self._word == word) & (self._bit.bitwiseAND(bits) != 0)
-        return rows.join(F.broadcast(self._words), is_set, how)
+        return rows.join(F.broadcast(self._words.toDF(*names)), is_set, how)
 
 
 def with_bulky(chosen: DataFrame, table: DataFrame, row_id: str) -> DataFrame:
@@ -154,13 +165,6 @@ def unseen_once(rows: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
     return doubtful.others(passing).unionByName(single.join(strays, row_id, "left_anti"))
 
 
-def last_per_key_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`last_per_key` for bulky rows: a row that is alone in its key is not shuffled."""
-    key_hash = F.xxhash64(*keys)
-    contested = IdSieve(rows.groupBy(*keys).count().where(F.col("count") > 1), key_hash)
-    return contested.others(rows).union(last_per_key(contested.candidates(rows), keys, order))
-
-
 def bit_of(number: Column) -> Column:
     """The bit that stands for an integer in the 64-bit word of its block of 64."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -109,6 +109,14 @@ class Sequences:
         return row if where is None else F.when(where, row)
 
 
+def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place, from 1, among all rows in `order`, without sorting them in one task."""
+    whole = Sequences(["_all"], order)
+    sliced = whole.cut_by_size(rows.withColumn("_all", F.lit(0)))
+    ranked = whole.scan(sliced, _before=sum_before(F.lit(1)))
+    return ranked.select(*rows.columns, (F.col("_before") + 1).alias(name))
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's `n`, `low`, `median` and `high`, without gathering its values in one task."""
     ascending = Sequences(keys, [value])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import all_present, numbered, padded, pairs, shifted
 from macrofeeds.functions.dates import four_digit_year, month_start
-from macrofeeds.functions.numbers import local_number
+from macrofeeds.functions.numbers import local_number, sign_of_sum
 from macrofeeds.functions.text import has_form, last_revision, lines, without
 from macrofeeds.operators.keyed import last_per_key
 from macrofeeds.operators.selectors import ByPath, Elements
@@ -144,7 +144,7 @@ def inflation_target_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each year's inflation ended above, within or below its band, as last published.
 
     Unreadable rows are skipped one by one. The edge of the band is within it, so the comparison
-    is made in decimals.
+    is made on the written digits.
     """
     texts = {
         "target": _latest(F.col("meta")),
@@ -158,21 +158,18 @@ def inflation_target_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("url", "year", *CAPTURE_ORDER, "pos", *texts)
         .where(all_present(F.array("year", *[local_number(F.col(name)) for name in texts])))
     )
-
-    def verdict(as_type: str) -> Column:
-        target, width, outcome = (local_number(F.col(name), as_type) for name in texts)
-        return (
-            F.when(outcome > target + width, "above")
-            .when(outcome < target - width, "below")
-            .when(outcome <= target + width, "within")
-        )
-
+    target, width, outcome = map(F.col, texts)
+    verdict = (
+        F.when(sign_of_sum((1, outcome), (-1, target), (-1, width)) > 0, "above")
+        .when(sign_of_sum((1, outcome), (-1, target), (1, width)) < 0, "below")
+        .otherwise("within")
+    )
     return last_per_key(closed_years, ["url", "year"], [*CAPTURE_ORDER, "pos"]).select(
         "url",
         "year",
         "doc_id",
         *[local_number(F.col(name)).alias(name) for name in texts],
-        F.coalesce(verdict("decimal(37,20)"), verdict("double")).alias("verdict"),
+        verdict.alias("verdict"),
     )
 
 

@@ -8,12 +8,7 @@ from macrofeeds.functions.dates import epoch_day
 from macrofeeds.functions.text import mapped
 from macrofeeds.functions.urls import last_piece
 from macrofeeds.operators.calendar import carried_daily
-from macrofeeds.operators.json_documents import (
-    json_integer,
-    json_number,
-    list_requirements,
-    with_json,
-)
+from macrofeeds.operators.json_documents import list_requirements, with_json
 from macrofeeds.operators.keyed import last_per_key
 from macrofeeds.operators.sequences import Sequences
 from macrofeeds.plans.feeds.collector import (
@@ -40,7 +35,7 @@ SERIES = {
     "831": "china_pmi_nao_manufatura",
 }
 UNKNOWN_SERIES = "tipo_pmi_desconhecido"
-RECORDS = "array<struct<timestamp:variant,actual:string>>"
+FIELDS = {"timestamp": "long", "actual": "double"}
 
 
 def series_name(url: Column) -> Column:
@@ -53,10 +48,10 @@ def parse_readings(captures: DataFrame) -> DataFrame:
     """Each capture's listed days and values, in order, unreadable ones as nulls."""
 
     def reading(record: Column) -> Column:
-        day = epoch_day(json_integer(record.timestamp))
-        return F.struct(day.alias("reading_day"), json_number(record.actual).alias("actual"))
+        day = epoch_day(record.timestamp)
+        return F.struct(day.alias("reading_day"), record.actual.alias("actual"))
 
-    answers = with_json(of_feed(captures, "pmi"), "body", ".attr", RECORDS)
+    answers = with_json(of_feed(captures, "pmi"), "body", FIELDS, member="attr")
     readings = numbered(F.transform("json.value", reading))
     return once_each(judged(answers, readings, list_requirements()))
 

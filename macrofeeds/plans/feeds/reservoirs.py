@@ -7,12 +7,7 @@ from macrofeeds.functions.arrays import all_present, last_of_each, numbered, pic
 from macrofeeds.functions.dates import leading_iso_date
 from macrofeeds.functions.numbers import percent_text
 from macrofeeds.functions.text import header_name
-from macrofeeds.operators.json_documents import (
-    json_number,
-    json_string,
-    list_requirements,
-    with_json,
-)
+from macrofeeds.operators.json_documents import list_requirements, with_json
 from macrofeeds.plans.feeds.collector import (
     Collector,
     checked_rows,
@@ -25,15 +20,18 @@ from macrofeeds.plans.histories.stored import LEVELS
 from macrofeeds.workspace import Workspace
 
 # The fields of one record, and the records (from 0) that stand for the four subsystems.
-RECORDS = (
-    "array<struct<Data:string,Subsistema:variant,SubsistemaValorUtil:string,"
-    "Represa:variant,RepresaCota:string>>"
-)
+FIELDS = {
+    "Data": "string",
+    "Subsistema": "string",
+    "SubsistemaValorUtil": "double",
+    "Represa": "string",
+    "RepresaCota": "double",
+}
 SUBSYSTEM_RECORDS = (19, 7, 3, 1)
 
 
 def _answers(captures: DataFrame) -> DataFrame:
-    return with_json(of_feed(captures, "reservoirs"), "body", schema=RECORDS)
+    return with_json(of_feed(captures, "reservoirs"), "body", FIELDS)
 
 
 def parse_levels(captures: DataFrame) -> DataFrame:
@@ -42,8 +40,8 @@ def parse_levels(captures: DataFrame) -> DataFrame:
     def level(record: Column) -> Column:
         return F.struct(
             F.col("day"),
-            header_name(json_string(record.Subsistema)).alias("subsystem"),
-            json_number(record.SubsistemaValorUtil).alias("level"),
+            header_name(record.Subsistema).alias("subsystem"),
+            record.SubsistemaValorUtil.alias("level"),
         )
 
     records, levels = F.col("json.value"), F.col("levels")
@@ -82,10 +80,10 @@ def _parse_records(captures: DataFrame) -> DataFrame:
     def typed(record: Column) -> Column:
         return F.struct(
             leading_iso_date(record.Data).alias("day"),
-            json_string(record.Subsistema).alias("subsystem"),
-            json_number(record.SubsistemaValorUtil).alias("level"),
-            json_string(record.Represa).alias("dam"),
-            json_number(record.RepresaCota).alias("dam_level"),
+            record.Subsistema.alias("subsystem"),
+            record.SubsistemaValorUtil.alias("level"),
+            record.Represa.alias("dam"),
+            record.RepresaCota.alias("dam_level"),
         )
 
     records = numbered(F.transform("json.value", typed))

@@ -1,36 +1,34 @@
 """Checks on what sources send, made before anything relies on it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions.text import is_blank, mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
-from macrofeeds.operators.json_documents import json_of, json_type, with_json
+from macrofeeds.operators.json_documents import is_json, with_json_types
 from macrofeeds.operators.keyed import unseen_once
 from macrofeeds.plans.feeds.collector import once_each
 from macrofeeds.sources.tables import SCHEMAS, read_table
 from macrofeeds.workspace import Workspace
 
-# The feeds that answer in JSON, and the path to their list of records.
-JSON_FEEDS = {"reservoirs": "", "pmi": ".attr"}
+# The feeds that answer in JSON, and the member of the root that holds their records, if any.
+JSON_FEEDS = {"reservoirs": "", "pmi": "attr"}
 VALIDATED = SCHEMAS["captures"] + ", verdict string, has_feed boolean, table string"
 
 
 def with_verdict(captures: DataFrame) -> DataFrame:
     """Add what is wrong with each capture before any parsing, or 'ok', as its `verdict`."""
-    is_json = F.col("feed").isin(*JSON_FEEDS)
+    in_json = F.col("feed").isin(*JSON_FEEDS)
     problem = first_unmet(
         status_requirements()
         | {
             "no_feed": F.isnotnull("feed"),
             "empty_body": ~is_blank(F.col("body")),
-            "json_beyond_limits": ~is_json | F.col("json.within_limits"),
-            "bad_json": ~is_json | F.col("json.well_formed"),
-            "cut_html": is_json | F.col("body").rlike("(?i)</html>"),
+            "bad_json": ~in_json | is_json(F.col("body")),
+            "cut_html": in_json | F.col("body").rlike("(?i)</html>"),
         }
     )
-    parsed = captures.withColumn("json", F.when(is_json, json_of(captures.sparkSession, "body")))
-    return parsed.select(*captures.columns, F.coalesce(problem, F.lit("ok")).alias("verdict"))
+    return captures.withColumn("verdict", F.coalesce(problem, F.lit("ok")))
 
 
 def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +38,7 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     judges and adds only new captures, and only those that were delivered twice are shuffled.
     """
     space = Workspace(spark, data_dir, out_dir)
-    stored = space.table("capture_quarantine/captures", VALIDATED, split_by=["table", "feed"])
+    stored = space.body_table("capture_quarantine/captures", VALIDATED, split_by=["table", "feed"])
     judged = with_verdict(unseen_once(space.read("captures"), stored.read(), "doc_id"))
     table = F.when(F.col("verdict") == "ok", "usable").otherwise("rejects")
     # A folder name cannot tell an empty feed from a missing one, so `has_feed` does.
@@ -51,14 +49,10 @@ def capture_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that each JSON source really sends, and when it sent them."""
-
-    def typed_names(record: Column) -> Column:
-        return F.map_entries(F.transform_values(record, lambda _, value: json_type(value)))
-
     feed = F.col("feed")
     captures = read_table(spark, data_dir, "captures").where(succeeded() & feed.isin(*JSON_FEEDS))
-    answers = with_json(captures, "body", mapped(feed, JSON_FEEDS), "array<map<string,variant>>")
-    members = F.flatten(F.transform(F.array_compact("json.value"), typed_names))
+    answers = with_json_types(captures, "body", mapped(feed, JSON_FEEDS))
+    members = F.flatten(F.array_compact("json.value"))
     field = ["feed", "url", "field", "json_type"]
     return (
         once_each(answers.select("doc_id", "feed", "url", "fetched_at", members.alias("members")))

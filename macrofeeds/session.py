@@ -98,6 +98,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless it exists."""
+    file_system, located = _hadoop_path(spark, path)
+    file_system.createNewFile(located)
+
+
 class NewFolder:
     """A folder of a fresh name in `parent`, which its writer then completes or discards."""
 

@@ -10,6 +10,8 @@ _IDS = {
     "live/captures": "doc_id",
     "manifest": "doc_id",
     "downloads": "download_id",
+    "live/downloads": "download_id",
+    "redesigned_pages": "page_id",
     "fetch_queue": "request_id",
     "saved_pages": "file_id",
     "csv_files": "file_id",

@@ -6,14 +6,13 @@ is ever changed or deleted, so readers are never disturbed. A table takes one wr
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.operators.keyed import last_per_key, last_per_key_in_place, within_range
-from macrofeeds.session import NewFolder, matching_paths, size_of
+from macrofeeds.operators.keyed import last_per_key, within_range
+from macrofeeds.session import NewFolder, literal_glob, matching_paths, size_of
 from macrofeeds.sinks.exports import CSV_DIALECT
 from macrofeeds.sources.tables import empty_table
 
@@ -34,7 +33,8 @@ class Table:
     """The rows of the parts that no later one stands for.
 
     An `added` part has further rows, a `full` part stands for all before it, and a `since<n>` part
-    for those from number n on. Beyond `max_parts`, an append merges the newest parts.
+    for those from number n on. Beyond `max_parts`, an append merges the newest parts; a table of
+    bodies has no such limit, so that no body is ever rewritten.
     """
 
     spark: SparkSession
@@ -42,7 +42,7 @@ class Table:
     schema: str
     format: str = "parquet"
     split_by: Sequence[str] = ()
-    max_parts: int = 24
+    max_parts: int | None = 24
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -50,7 +50,7 @@ class Table:
 
     def parts(self) -> list[str]:
         """The folders that make up the table now. All others under `path` may be expired."""
-        markers = matching_paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{literal_glob(self.path)}/[0-9]*/_SUCCESS")
         live: list[str] = []
         for name in sorted(marker.split("/")[-2] for marker in markers):
             if (kind := name.split("-")[1]) != "added":
@@ -66,7 +66,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows` or, after a stop, none. Without rows, no part is added."""
         self._write(rows, "added")
-        if len(parts := self.parts()) > self.max_parts:
+        if self.max_parts and len(parts := self.parts()) > self.max_parts:
             self._merge_newest(parts)
 
     def replace(self, rows: DataFrame) -> None:
@@ -112,11 +112,11 @@ class Table:
         if not parts:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**_READ_OPTIONS[self.format])
-        paths = [f"{self.path}/{part}" for part in parts]
+        paths = [literal_glob(f"{self.path}/{part}") for part in parts]
         if not self.split_by:
             return reader.load(paths, self.format)
-        # Spark finds partition folders below only one root at a time.
-        rows = reduce(DataFrame.unionByName, [reader.load(path, self.format) for path in paths])
+        # Spark takes partition folders below several roots only when told to.
+        rows = reader.option("ignoreInvalidPartitionPaths", "true").load(paths, self.format)
         return rows.select(*StructType.fromDDL(self.schema).names)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
@@ -141,13 +141,11 @@ class Table:
 class KeyedTable(Table):
     """A table that shows each key's last row in `order`, however late or often that was written.
 
-    An upsert writes only its own rows, and readers merge the parts. In a `bulky` table they find
-    the keys with several rows first, and leave the others where they lie.
+    An upsert writes only its own rows, and readers merge the parts.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    bulky: bool = False
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in `rows`. Older and replayed rows change nothing."""
@@ -164,6 +162,5 @@ class KeyedTable(Table):
         return compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored")
 
     def _combined(self, parts: Sequence[str]) -> DataFrame:
-        merge = last_per_key_in_place if self.bulky else last_per_key
         rows = self._read(parts)
-        return merge(rows, self.keys, self.order) if len(parts) > 1 else rows
+        return last_per_key(rows, self.keys, self.order) if len(parts) > 1 else rows

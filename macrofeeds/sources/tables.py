@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from macrofeeds.session import is_folder
 
 # Stands in for a body that is too large for a cell and lies in a file of its own.
-LARGE_BODY = "large_body struct<path:string,n_bytes:long,sha256:string>"
+LARGE_BODY = "large_body struct<path:string,n_bytes:long,sha256:string,head:binary>"
 BYTES_PER_BATCH = 256 << 30
 
 SCHEMAS = {

@@ -1,7 +1,7 @@
 """Where one run reads its inputs and leaves its outputs."""
 
 import threading
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -9,10 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.session import matching_paths, pinned, scratch_folder
+from macrofeeds.session import literal_glob, matching_paths, pinned, scratch_folder
+from macrofeeds.sinks.archives import Archive, ContentStore
 from macrofeeds.sinks.rejects import REJECTS
 from macrofeeds.sinks.tables import KeyedTable, Table
-from macrofeeds.sources.tables import SCHEMAS, empty_table, read_table
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, SCHEMAS, empty_table, read_table
 
 OUTPUT_SETTING = "spark.macrofeeds.outputDir"
 
@@ -53,6 +54,10 @@ class Workspace:
             return self.read(name)
         return empty_table(self.spark, SCHEMAS[name])
 
+    def downloads_holding(self, wanted: DataFrame) -> Iterable[DataFrame]:
+        """Portions of the downloads among which each wanted `download_id` is found."""
+        return [self.read("downloads")]
+
     def shared(self, key: Hashable, make: Callable[[], DataFrame]) -> DataFrame:
         """What `make` gives, made only by the first job or thread of this run that asks for it."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -74,22 +79,39 @@ class Workspace:
         """An output table that grows or is replaced without ever being half written."""
         return Table(self.spark, self.path(name), schema, file_format, split_by)
 
+    def body_table(self, name: str, schema: str, split_by: Sequence[str] = ()) -> Table:
+        """An output table of pages or files, whose parts are never merged."""
+        return Table(self.spark, self.path(name), schema, split_by=split_by, max_parts=None)
+
     def keyed_table(
         self, name: str, schema: str, keys: Sequence[str], order: Sequence[str], **options
     ) -> KeyedTable:
         """An output table that keeps each key's last row in `order`."""
         return KeyedTable(self.spark, self.path(name), schema, keys=keys, order=order, **options)
 
+    def content_store(self, job: str) -> ContentStore:
+        """The bytes of the files that a job keeps."""
+        return ContentStore(self.spark, self.path(f"{job}/contents"))
+
+    def archive(self, job: str, keys: Sequence[str], address: str) -> Archive:
+        """A job's files, named by the texts `keys`, each with the `address` that it came from."""
+        schema = ", ".join(f"{name} string" for name in (*keys, address))
+        schema += ", download_id long, fetched_at timestamp_ntz, n_bytes long, sha256 string"
+        index = self.keyed_table(f"{job}/files", schema, keys, DOWNLOAD_ORDER)
+        return Archive(index, self.content_store(job))
+
     def rejects(self) -> DataFrame:
         """The one table of all input rows that any job could not use. It is split by job."""
-        folders = matching_paths(self.spark, self.path("rejects/*"))
+        folders = self._entries("rejects")
         each = [Table(self.spark, folder, REJECTS).read() for folder in folders]
         return reduce(DataFrame.union, each, empty_table(self.spark, REJECTS))
 
-    def quarantine(self, job: str, *rejects: DataFrame) -> None:
-        """Add a job's rejects to that table, unless they are there already."""
+    def quarantine(
+        self, job: str, *rejects: DataFrame, keys: Sequence[str] = ("input", "id", "url", "reason")
+    ) -> None:
+        """Add a job's rejects to that table, unless their `keys` are there already."""
         rows = reduce(DataFrame.unionByName, rejects).withColumn("job", F.lit(job))
-        self.table(f"rejects/{job}", REJECTS).append_new(rows, ["input", "id", "url", "reason"])
+        self.table(f"rejects/{job}", REJECTS).append_new(rows, keys)
 
     def save_model(self, job: str, model: PipelineModel) -> None:
         """Save a fitted model beside the job's earlier ones, under the time of saving."""
@@ -97,4 +119,7 @@ class Workspace:
 
     def latest_model(self, job: str) -> PipelineModel:
         """The model that the job saved last."""
-        return PipelineModel.load(max(matching_paths(self.spark, self.path(f"{job}/models/*"))))
+        return PipelineModel.load(max(self._entries(f"{job}/models")))
+
+    def _entries(self, name: str) -> list[str]:
+        return matching_paths(self.spark, f"{literal_glob(self.path(name))}/*")

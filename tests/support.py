@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macrofeeds.catalog import sql_definitions
+from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.workspace import Workspace
 
@@ -120,6 +121,21 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_write(table: str) -> Iterator[None]:
+    """Expect the enclosed run to be stopped just before it writes to a table of this name."""
+    write = Table._write
+
+    def write_or_stop(written: Table, *arguments) -> None:
+        if written.path.endswith(f"/{table}"):
+            raise OSError("made-up stop")
+        write(written, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield
+
+
 def check_side_by_side(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
     """Run `check(name)` for the selected tests of a fixture; one job cannot fill the cores."""
     names = [

@@ -1,57 +1,141 @@
-"""Strict JSON. The malformed bodies are made up for the test."""
+"""Strict JSON of any size. The malformed and oversized bodies are made up for the test."""
 
+import json
+import math
+import re
+from random import Random
+
+import pytest
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.json_documents import with_json
-from macrofeeds.plans.feeds.pmi import pmi_series
-from macrofeeds.plans.monitoring.validation import json_field_drift
+from macrofeeds.operators import json_text
+from macrofeeds.operators.json_documents import is_json, with_json, with_json_types
+from macrofeeds.plans.feeds.pmi import pmi_revisions, pmi_series
+from macrofeeds.plans.feeds.reservoirs import reservoir_records
+from macrofeeds.plans.monitoring.validation import capture_quarantine, json_field_drift
 from tests.support import assert_rows, capture
 
 WELL_FORMED = [
-    "[]",
-    ' {"a": 1, "a": 2}\r\n',
-    "null",
-    "-0.5e+3",
-    '"\\ud83d\\ude00"',
-    "[1e999]",
-    "1" * 60,
+    *["[]", ' {"a": 1, "a": 2}\r\n', "null", "-0.5e+3", '"\\ud83d\\ude00"', "[1e999]", "1" * 60],
+    *['"[{"', '[[ ], { }, {"": {"]": [","]}}]'],
 ]
 MALFORMED = [
     *[None, "", " ", "[1] x", "[1],[2]", "1,0] x", "{}{}", "[1,]", "{'a': 1}", "{a: 1}", "[NaN]"],
-    *[
-        "[01]",
-        "[.5]",
-        "[1.]",
-        "[+1]",
-        '["a\tb"]',
-        '["\\x"]',
-        "[1] // c",
-        "\ufeff[]",
-        "\xa0[]",
-        "[1",
-    ],
+    *["[01]", "[.5]", "[1.]", "[+1]", '["a\tb"]', '["\\x"]', "[1] // c", "\ufeff[]", "\xa0[]"],
+    *["[1", "1,2", "1],[2", '{"a": 1, 2}', '[1, "a": 2]', '[{"a": 1]}', '{"a"}', "[1]]", "[}"],
+]
+DEEP = "[" * 2000 + "]" * 2000
+FIELDS = {"s": "string", "n": "long", "d": "double"}
+LEAVES = [
+    *["null", "true", "false", "0", "-7", "2.675", "1e3", "1.0", "1e999", "9223372036854775808"],
+    *['""', '"5e1"', '" 5"', '"\\u0031"', '"a\\"],{:\\\\"', '"é\\n\\ud83d\\ude00\\/"', "[]", "{ }"],
 ]
+TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+
+
+def bodies_of(spark, bodies):
+    return spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+
+
+def value(draw: Random, depth: int, shape: str = "") -> str:
+    """A random value. `shape` fixes the brackets of its first levels, most of the time."""
+    bracket = shape[0] if shape and draw.random() < 0.9 else draw.choice("[{----")
+    if not depth or bracket == "-":
+        return draw.choice(LEAVES)
+    items = [value(draw, depth - 1, shape[1:]) for _ in range(draw.randint(0, 4))]
+    if bracket == "[":
+        return f"[{draw.choice([',', ' ,\n']).join(items)}]"
+    names = draw.choices(['"s"', '"n"', '"d"', '"\\u0064"', '"S"', '"attr"', '"attr" '], k=4)
+    return f"{{{', '.join(f'{name}:{item}' for name, item in zip(names, items))} }}"
 
 
 def test_only_whole_standard_json_is_well_formed(spark):
-    bodies = spark.range(1).select(F.explode(F.lit(WELL_FORMED + MALFORMED)).alias("body"))
-    verdicts = dict(with_json(bodies, "body").select("body", "json.well_formed").collect())
-    assert verdicts == dict.fromkeys(WELL_FORMED, True) | dict.fromkeys(MALFORMED, False)
+    body = F.col("body")
+    found = with_json(bodies_of(spark, WELL_FORMED + MALFORMED), "body", FIELDS)
+    verdicts = found.select(body, "json.well_formed", is_json(body), json_text.is_well_formed(body))
+    assert_rows(verdicts, [(each, *[each in WELL_FORMED] * 3) for each in WELL_FORMED + MALFORMED])
+
+
+def test_the_check_on_the_text_agrees_with_python_on_damaged_documents(spark):
+    def damaged(text: str) -> str:
+        place = draw.randrange(len(text))
+        return text[:place] + draw.choice([*'[]{},:"1 ', ""]) + text[place + draw.randint(0, 1) :]
+
+    def loads(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
 
+    draw = Random(4)
+    bodies = [damaged(value(draw, 4, draw.choice(["[[", "{[", "[{"]))) for _ in range(4000)]
+    verdicts = bodies_of(spark, bodies).select("body", json_text.is_well_formed(F.col("body")))
+    assert 400 < sum(map(loads, bodies)) < 3600
+    assert_rows(verdicts, [(body, loads(body)) for body in bodies])
 
-def test_the_last_value_of_a_repeated_name_counts(inputs):
+
+@pytest.mark.parametrize("member", ["", "attr"])
+@pytest.mark.parametrize("by_text_alone", [False, True])
+def test_both_readers_give_the_records_that_python_sees(spark, monkeypatch, member, by_text_alone):
+    def number(found):
+        spelled = isinstance(found, str) and re.fullmatch(json_text.NUMBER, found)
+        is_number = (spelled or type(found) in (int, float)) and math.isfinite(float(found))
+        return float(found) if is_number else None
+
+    def typed(record):
+        text, whole = record.get("s"), record.get("n")
+        whole = whole if type(whole) is int and abs(whole) < 1 << 63 else None
+        return text if isinstance(text, str) else None, whole, number(record.get("d"))
+
+    def types(record):
+        return {name: TYPES.get(type(found), "number") for name, found in record.items()}
+
+    def records(body, convert):
+        root = json.loads(body)
+        listed = (isinstance(root, dict) and root.get(member)) if member else root
+        if isinstance(listed, list):
+            return [convert(each) if isinstance(each, dict) else None for each in listed]
+
+    if by_text_alone:
+        monkeypatch.setattr("macrofeeds.operators.json_documents._parsed", lambda *_: F.lit(None))
+    draw = Random(5)
+    bodies = [" " + value(draw, 5, "{[{" if member else "[{") for _ in range(600)]
+    rows = with_json(bodies_of(spark, bodies), "body", FIELDS, member)
+    rows = with_json_types(rows.withColumnRenamed("json", "typed"), "body", F.lit(member))
+    for body, found, named in rows.select("body", "typed.value", "json.value").collect():
+        assert found == records(body, typed), body
+        as_dicts = named and [None if each is None else dict(each) for each in named]
+        assert as_dicts == records(body, types), body
+
+
+def test_the_last_value_of_a_repeated_name_counts(spark, inputs):
     body = '[{"a": 1, "a": "1", "A": null, "": {"n": 1}, "b.c": [], "d": 1e999}, "{\\"e\\": 1}", 3]'
     inputs.add("captures", [capture(1, "reservoirs", body), capture(2, "pmi", body)])
     assert_rows(
         inputs.run(json_field_drift).select("field", "json_type"),
         [("a", "string"), ("A", "null"), ("", "object"), ("b.c", "array"), ("d", "number")],
     )
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_no_unused_member_costs_a_reading_and_malformed_is_always_bad_json(inputs):
+    unused = [DEEP, f'"{"x" * 21_000_000}"', "9" * 1001, f'{{"{"n" * 60_000}": 1}}']
+    unused.append('{"a":' * 100_000 + "1" + "}" * 100_000)
+    reading = '"timestamp": 0, "actual": 51.5'
+    good = [f'{{"unused": {each}, "attr": [{{{reading}}}]}}' for each in unused]
+    good.append(f'{{"attr": [{{"unused": {DEEP}, {reading}{"0" * 2000}}}]}}')
+    bad = ["[" * 1200, "<html>" + "1" * 1001, good[0][:-1], good[0].replace("[]", "[}", 1)]
+    inputs.add("captures", [capture(n, "pmi", body) for n, body in enumerate(good + bad)])
+    assert_rows(inputs.run(pmi_series).select("doc_id", "actual"), [(n, 51.5) for n in range(6)])
+    assert inputs.reasons("pmi_series") == dict.fromkeys(range(6, 10), "bad_json")
+    assert_rows(inputs.run(pmi_revisions).select("n_captures"), [(6,)])
+    verdicts = inputs.run(capture_quarantine).select("doc_id", "verdict")
+    assert_rows(verdicts, enumerate(["ok"] * 6 + ["bad_json"] * 4))
 
 
-def test_json_beyond_the_parser_is_not_called_malformed(inputs):
-    unused = ["[" * 1001 + "]" * 1001, f'"{"x" * 21_000_000}"', "9" * 1001, f'"{"[" * 1001}" x']
-    bodies = [f'{{"attr": [{{}}], "unused": {value}}}' for value in [*unused, "1"]]
-    inputs.add("captures", [capture(n, "pmi", body) for n, body in enumerate(bodies)])
-    assert_rows(inputs.run(pmi_series).select("doc_id"), [(4,)])
-    reasons = ["json_beyond_limits"] * 3 + ["bad_json"]
-    assert inputs.reasons("pmi_series") == dict(enumerate(reasons))
+def test_an_array_of_twenty_megabytes_gives_all_its_records(inputs):
+    records = [{"Represa": f"é{n}" + "x" * 400, "RepresaCota": n} for n in range(50_000)]
+    inputs.add("captures", [capture(1, "reservoirs", json.dumps(records))])
+    found = inputs.run(reservoir_records).where("pos = dam_level AND dam LIKE 'é' || pos || 'x%'")
+    assert found.count() == len(records)

@@ -279,3 +279,18 @@ def test_backfill_and_compaction_maintain_one_history(inputs):
     compacted = [(*release, 2023, 1, None, 2, True), (*release, 2024, None, "2", 1, False)]
     for _ in range(2):
         assert_rows(inputs.run(forecast_history_compaction), compacted)
+
+
+def test_the_edge_of_a_band_is_exact_at_any_number_of_digits(inputs):
+    tiny, huge = "0" * 40 + "1", "1" + ".000" * 15
+    years = {
+        f"2001|4|1,5|-|5,5{tiny}": "above",
+        f"2002|4|1,5{tiny}|-|5,5{tiny}": "within",
+        f"2003|{huge}|1|-|{huge[:-1]}2": "above",
+        f"2004|{huge}|1|-|{'9' * 45}": "within",
+        f"2005|-0,5|0,5|-|-1,{tiny}": "below",
+        "2006|0|0|-|-0,0": "within",
+    }
+    inputs.add("captures", captures_of("inflation_targets", target_page(*years)))
+    misses = inputs.run(inflation_targets.inflation_target_misses).select("year", "verdict")
+    assert_rows(misses, enumerate(years.values(), 2001))

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from macrofeeds.plans.feeds.reservoirs import reservoir_levels
 from macrofeeds.session import shared_folder
 from macrofeeds.sinks.tables import Table
 from macrofeeds.workspace import OUTPUT_SETTING, Workspace
-from tests.support import assert_rows, plan_of, session_settings
+from tests.sample_pages import reservoir_answer
+from tests.support import assert_rows, capture, plan_of, session_settings
 
 SCHEMA = "text string, key long"
 TEXTS = [None, "", " x ", "a;b", 'q"q', '""', "a\r\nb", "\n", "\r", "\\", "#", "\ufeffx", "\0", "é"]
@@ -79,6 +81,15 @@ def test_empty_appends_add_no_part_and_many_leave_few(spark, inputs, plans):
     assert_rows(table.read(), spark.range(40).collect())
 
 
+def test_an_output_folder_may_have_the_signs_of_a_glob_in_its_name(spark, inputs, tmp_path):
+    inputs.out = tmp_path / "o[3]x{a,b}"
+    inputs.add("captures", [capture(1, "reservoirs", reservoir_answer())])
+    inputs.add("captures", [capture(2, "reservoirs", "[")])
+    for _ in range(2):
+        assert inputs.run(reservoir_levels).count() == 4
+    assert inputs.reasons("reservoir_levels") == {2: "bad_json"}
+
+
 def test_lasting_outputs_have_a_setting_of_their_own(spark):
     with session_settings(spark, {OUTPUT_SETTING: "lasting"}):
         assert Workspace(spark, "data").out_dir == "lasting"
