@@ -19,16 +19,17 @@ from macrofeeds.operators.selectors import ByPath, ByTag, Elements
 from macrofeeds.plans.feeds.collector import (
     Collector,
     Selection,
+    accepted,
     judged,
     once_each,
     rows_of,
     share_one_scan,
 )
-from macrofeeds.plans.files.payloads import digested, usable, with_bodies
+from macrofeeds.plans.files.payloads import digested, usable
 from macrofeeds.session import in_parallel, pinned
+from macrofeeds.sinks.archives import Archive
 from macrofeeds.sinks.rejects import as_rejects
-from macrofeeds.sinks.tables import KeyedTable
-from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY
+from macrofeeds.sources.tables import DOWNLOAD_ORDER
 from macrofeeds.workspace import Workspace
 
 # Where each publisher's page names its file, and how the file is addressed and renamed.
@@ -37,7 +38,8 @@ EMPLOYMENT_URL = "{site}/images/Novo_CAGED/{year}/{vintage}/3-tabelas.xlsx"
 EMPLOYMENT_NAME = "{vintage}_caged.xlsx"
 HOUSEHOLD_DEBT_LINK = Elements(ByTag("a", "download"))
 HOUSEHOLD_DEBT_RENAMING = ("peic_link_download_", "peic_")
-PROXY_RATE_LINK = r"/wp-content/uploads/proxy-funds-rate-data\.xlsx\?([0-9]+)"
+PROXY_RATE_FILE = r"/proxy-funds-rate-data\.xlsx\?([0-9]+)"
+PROXY_RATE_LINK = "/wp-content/uploads" + PROXY_RATE_FILE
 TREASURY_LINKS = Elements(ByTag("a", "td-download-docs-card anual"))
 TREASURY_LEADING_LINKS = 2
 MINUTES_LINK = Elements(ByPath("div[1]/div/div/div/div[1]/div[2]/download/div/div/a", "publicacao"))
@@ -58,10 +60,6 @@ MANIFEST = (
     "doc_id long, pos int, url string, day date, vintage string, file_url string, "
     "file_name string, download_id long, fetched_at timestamp_ntz, n_bytes long, sha256 string"
 )
-ARCHIVE = (
-    "url string, file_name string, file_url string, download_id long, fetched_at timestamp_ntz, "
-    f"n_bytes long, sha256 string, body binary, {LARGE_BODY}"
-)
 
 
 def _manifest(
@@ -126,12 +124,12 @@ def find_household_debt_files(captures: DataFrame) -> DataFrame:
     )
 
 
-def find_proxy_rate_files(captures: DataFrame) -> DataFrame:
+def find_proxy_rate_files(captures: DataFrame, link: str = PROXY_RATE_LINK) -> DataFrame:
     """The first link to a versioned workbook; the version is its vintage."""
     pages = (
         PROXY_RATE_PAGES.of(captures)
-        .withColumn("links", F.filter("anchors", lambda anchor: anchor.link.rlike(PROXY_RATE_LINK)))
-        .withColumn("vintage", F.regexp_extract(F.get("links", 0).link, PROXY_RATE_LINK, 1))
+        .withColumn("links", F.filter("anchors", lambda anchor: anchor.link.rlike(link)))
+        .withColumn("vintage", F.regexp_extract(F.get("links", 0).link, link, 1))
     )
     return _first_link_manifest(pages, lambda url: urls.without_query(urls.last_piece(url)))
 
@@ -163,15 +161,14 @@ def find_fuel_report_files(captures: DataFrame) -> DataFrame:
     )
 
 
-def file_archive(space: Workspace, job: str) -> KeyedTable:
+def file_archive(space: Workspace, job: str) -> Archive:
     """The files that a job has archived, by page and name."""
-    keys = ["url", "file_name"]
-    return space.keyed_table(f"{job}/files", ARCHIVE, keys, DOWNLOAD_ORDER, bulky=True)
+    return space.archive(job, ["url", "file_name"], "file_url")
 
 
-def _wanted(outcomes: DataFrame) -> DataFrame:
-    day = F.to_date("fetched_at").alias("day")
-    return rows_of(outcomes).select("doc_id", "url", day, "pos", "vintage", "file_url", "file_name")
+def wanted_files(outcomes: DataFrame) -> DataFrame:
+    """One row per listed file, with its capture and the `day` on which that was fetched."""
+    return rows_of(accepted(outcomes)).withColumn("day", F.to_date("fetched_at"))
 
 
 def _by_request(downloads: DataFrame) -> DataFrame:
@@ -183,7 +180,7 @@ def _attempts(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """The digested downloads of the wanted files on their days. No others are hashed for this."""
 
     def of_wanted(downloads: DataFrame) -> DataFrame:
-        requests = _wanted(outcomes).select(*REQUEST).distinct()
+        requests = wanted_files(outcomes).select(*REQUEST).distinct()
         return lookup(_by_request(downloads), requests, REQUEST, "left_semi")
 
     def digests() -> DataFrame:
@@ -197,27 +194,25 @@ def _attempts(outcomes: DataFrame, space: Workspace) -> DataFrame:
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
     served = last_per_key(usable(_attempts(outcomes, space)), REQUEST, DOWNLOAD_ORDER)
-    manifest = pinned(lookup(_wanted(outcomes), served, REQUEST))
+    manifest = pinned(lookup(wanted_files(outcomes).drop("fetched_at"), served, REQUEST))
     listed = space.keyed_table(f"{job}/manifest", MANIFEST, ["doc_id", "pos"], DOWNLOAD_ORDER)
-    archive = file_archive(space, job)
-    newest = last_per_key(manifest.dropna(subset="download_id"), archive.keys, archive.order)
-    replacing = archive.newer(newest)
+    brought = manifest.dropna(subset="download_id")
     in_parallel(
         space.spark,
         lambda: listed.append(listed.newer(manifest)),
-        lambda: archive.append(with_bodies(replacing, space.read("downloads"))),
+        lambda: file_archive(space, job).store(brought, space.downloads_holding),
     )
     return manifest.select("doc_id", "url", *details, "file_url", "file_name", "n_bytes", "sha256")
 
 
 def _rejects(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """Bad captures, failed downloads of wanted files, and files that nobody tried to fetch."""
-    wanted, attempts = _wanted(outcomes), _attempts(outcomes, space)
+    wanted, attempts = wanted_files(outcomes), _attempts(outcomes, space)
     untried = lookup(wanted, attempts.select(*REQUEST).distinct(), REQUEST, "left_anti")
     untried = untried.withColumn("reason", F.lit("not_requested"))
     return (
         as_rejects(outcomes, "captures")
-        .union(as_rejects(attempts.withColumn("url", F.col("file_url")), "downloads"))
+        .union(as_rejects(attempts.withColumn("url", F.col("file_url")), "downloads").distinct())
         .union(as_rejects(untried.withColumn("url", F.col("file_url")), "manifest"))
     )
 
@@ -240,11 +235,12 @@ FUEL_REPORT = _archiver("fuel_report_archive", FUEL_PAGES, find_fuel_report_file
 ARCHIVERS = (EMPLOYMENT, HOUSEHOLD_DEBT, PROXY_RATE, TREASURY, POLICY_MINUTES, FUEL_REPORT)
 
 
-def announced_urls(space: Workspace) -> DataFrame:
-    """The distinct `url` of each file that any of the archiving jobs wants."""
+def all_outcomes(space: Workspace) -> DataFrame:
+    """The outcomes of all six archive jobs, each with its `job`, from one scan of the captures."""
     share_one_scan(space, ARCHIVERS)
-    wanted = reduce(DataFrame.union, [_wanted(job.outcomes(space)) for job in ARCHIVERS])
-    return wanted.select(F.col("file_url").alias("url")).distinct()
+    each = in_parallel(space.spark, *[partial(job.outcomes, space) for job in ARCHIVERS])
+    named = [rows.withColumn("job", F.lit(job.name)) for job, rows in zip(ARCHIVERS, each)]
+    return reduce(DataFrame.union, named)
 
 
 def employment_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

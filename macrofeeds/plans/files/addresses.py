@@ -9,10 +9,10 @@ from macrofeeds.operators.graphs import chain_ends, component_roots
 from macrofeeds.operators.keyed import last_per_key, salted_join
 from macrofeeds.plans.pages.extraction import links
 from macrofeeds.session import pinned
+from macrofeeds.sources.bodies import body_sha256, body_size
 from macrofeeds.sources.tables import DOWNLOAD_ORDER, read_table
+from macrofeeds.sources.transports import MAX_REDIRECTS, REDIRECT_STATUSES
 
-REDIRECT_STATUSES = (301, 302, 303, 307, 308)
-MAX_REDIRECTS = 30
 DOCUMENT_NAME = r"(?i)\.(?:xlsx?|pdf)\z"
 
 
@@ -32,7 +32,7 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tried = (
         read_table(spark, data_dir, "downloads")
-        .select("download_id", "url", (succeeded() & F.isnotnull("body")).alias("brought"))
+        .select("download_id", "url", (succeeded() & body_size().isNotNull()).alias("brought"))
         .distinct()
         .groupBy(F.col("url").alias("file_url"))
         .agg(F.count("*").alias("n_attempts"), F.bool_or("brought").alias("brought"))
@@ -78,8 +78,8 @@ def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     served = pinned(
         read_table(spark, data_dir, "downloads")
-        .where(succeeded() & (F.length("body") > 0))
-        .select("url", F.unhex(F.sha2("body", 256)).alias("content"))
+        .where(succeeded() & (body_size() > 0))
+        .select("url", F.unhex(body_sha256()).alias("content"))
         .distinct()
     )
     contents = pinned(served.groupBy("content").agg(F.min("url").alias("least_url")))

@@ -4,28 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.functions import urls
-from macrofeeds.functions.text import mapped
-from macrofeeds.functions.verdicts import first_unmet, succeeded
 from macrofeeds.operators.sequences import Sequences, least_after, sum_before
-from macrofeeds.plans.files.payloads import digested, usable, with_bodies
+from macrofeeds.plans.files.payloads import checked, digested, usable
 from macrofeeds.session import in_parallel, pinned
+from macrofeeds.sinks.archives import Archive
 from macrofeeds.sinks.rejects import as_rejects
-from macrofeeds.sinks.tables import KeyedTable
-from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY, read_table
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, read_table
 from macrofeeds.workspace import Workspace
 
-# The first four bytes, in hex, of each kind of file that publishers offer.
-SIGNATURES = {"xlsx": "504B0304", "xls": "D0CF11E0", "pdf": "25504446", "png": "89504E47"}
-ARCHIVE = (
-    "host string, file_name string, download_id long, url string, fetched_at timestamp_ntz, "
-    f"n_bytes long, sha256 string, body binary, {LARGE_BODY}"
-)
 
-
-def current_files(space: Workspace) -> KeyedTable:
+def current_files(space: Workspace) -> Archive:
     """The archive that `archive_current_files` keeps, by host and file name."""
-    path = "archive_current_files/files"
-    return space.keyed_table(path, ARCHIVE, ["host", "file_name"], DOWNLOAD_ORDER, bulky=True)
+    return space.archive("archive_current_files", ["host", "file_name"], "url")
 
 
 def archive_current_files(
@@ -33,12 +23,12 @@ def archive_current_files(
 ) -> DataFrame:
     """Archive each host's newest file of every name, and list it with its number of overwrites.
 
-    A rerun writes the bytes of only those files that have been replaced since.
+    A rerun writes only the contents that the archive has never held.
     """
     space = Workspace(spark, data_dir, out_dir)
     job = "archive_current_files"
     archive = current_files(space)
-    name = archive.keys
+    name = archive.index.keys
     url = F.col("url")
     unnamed = F.when(F.col("file_name") == "", "no_file_name")
     answers = (
@@ -64,7 +54,7 @@ def archive_current_files(
     )
     in_parallel(
         spark,
-        lambda: archive.append(with_bodies(archive.newer(listing), space.read("downloads"))),
+        lambda: archive.store(listing, space.downloads_holding),
         lambda: space.quarantine(job, as_rejects(answers, "downloads")),
     )
     return listing
@@ -75,26 +65,11 @@ def archive_payload_check(
 ) -> DataFrame:
     """Judge each successful download, to catch empty bodies, cut transfers and error pages."""
     space = Workspace(spark, data_dir, out_dir)
-    expected = mapped(F.col("extension"), SIGNATURES)
-    n_bytes = F.col("n_bytes")
-    reason = first_unmet(
-        {
-            "empty": n_bytes > 0,
-            "wrong_length": F.coalesce("content_length", n_bytes) == n_bytes,
-            "unknown_type": expected.isNotNull(),
-            "wrong_signature": F.hex(F.substring("body", 1, 4)) == expected,
-        }
-    )
-    checked = pinned(
-        space.read("downloads")
-        .where(succeeded())
-        .withColumn("extension", urls.extension(urls.file_name(F.col("url"))))
-        .withColumn("n_bytes", F.length("body").cast("long"))
-        .select("download_id", "url", "extension", "n_bytes", "status", reason.alias("reason"))
-        .distinct()
-    )
-    space.quarantine("archive_payload_check", as_rejects(checked, "downloads"))
-    return checked.withColumn("verdict", F.coalesce("reason", F.lit("ok"))).drop("status", "reason")
+    described = ["download_id", "url", "extension", "n_bytes", "verdict", "status"]
+    verdicts = pinned(checked(space.read("downloads")).select(*described).distinct())
+    flawed = verdicts.withColumn("reason", F.nullif("verdict", F.lit("ok")))
+    space.quarantine("archive_payload_check", as_rejects(flawed, "downloads"))
+    return verdicts.drop("status")
 
 
 def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,30 @@
 """Working on downloads without moving their bodies.
 
-Jobs decide on lengths and digests, and go back for the bytes of only the files that they keep.
+Jobs decide on lengths, digests and verdicts, and go back for the bytes of only the files they keep.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.functions.verdicts import first_unmet, status_requirements
-from macrofeeds.operators.keyed import with_bulky
+from macrofeeds.functions import urls
+from macrofeeds.functions.text import mapped
+from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
+from macrofeeds.sources.bodies import body_digest, body_head
 
 DIGESTS = (
     "download_id long, url string, fetched_at timestamp_ntz, status int, error string, "
     "reason string, n_bytes long, sha256 string"
 )
+# The first four bytes, in hex, of each kind of file that publishers offer.
+SIGNATURES = {"xlsx": "504B0304", "xls": "D0CF11E0", "pdf": "25504446", "png": "89504E47"}
 
 
-def body_digest() -> dict[str, Column]:
-    """The `n_bytes` and `sha256` of a body, whether it lies in its cell or in a file."""
-    return {
-        "n_bytes": F.coalesce(F.length("body").cast("long"), "large_body.n_bytes"),
-        "sha256": F.coalesce(F.sha2("body", 256), "large_body.sha256"),
-    }
-
-
-def digested(downloads: DataFrame) -> DataFrame:
+def digested(downloads: DataFrame, *kept: str) -> DataFrame:
     """Each download once, with `n_bytes` and `sha256`, and a `reason` if it brought no file."""
     reason = first_unmet(status_requirements() | {"no_body": F.isnotnull("n_bytes")})
     described = downloads.withColumns(body_digest()).withColumn("reason", reason)
-    return described.select(*StructType.fromDDL(DIGESTS).names).distinct()
+    return described.select(*StructType.fromDDL(DIGESTS).names, *kept).distinct()
 
 
 def usable(digests: DataFrame) -> DataFrame:
@@ -36,6 +32,20 @@ def usable(digests: DataFrame) -> DataFrame:
     return digests.where(F.isnull("reason")).drop("status", "error", "reason")
 
 
-def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the `body` of each chosen `download_id`, however often that was delivered or chosen."""
-    return with_bulky(chosen, downloads.select("download_id", "body", "large_body"), "download_id")
+def checked(downloads: DataFrame) -> DataFrame:
+    """The successful downloads with `extension`, digest and `verdict` in place of their bodies."""
+    n_bytes, expected = F.col("n_bytes"), mapped(F.col("extension"), SIGNATURES)
+    flaw = first_unmet(
+        {
+            "empty": n_bytes > 0,
+            "wrong_length": F.coalesce("content_length", n_bytes) == n_bytes,
+            "unknown_type": expected.isNotNull(),
+            "wrong_signature": F.hex(body_head()).startswith(expected),
+        }
+    )
+    return (
+        downloads.where(succeeded())
+        .withColumns({"extension": urls.extension(urls.file_name(F.col("url"))), **body_digest()})
+        .withColumn("verdict", F.coalesce(flaw, F.lit("ok")))
+        .drop("body", "large_body")
+    )

@@ -9,15 +9,14 @@ from macrofeeds.functions.dates import seconds_between
 from macrofeeds.functions.verdicts import succeeded
 from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.operators.sequences import Sequences
-from macrofeeds.plans.files.payloads import digested, usable, with_bodies
+from macrofeeds.plans.files.payloads import digested, usable
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
-from macrofeeds.sources.tables import DOWNLOAD_ORDER, LARGE_BODY, stream_table
+from macrofeeds.sources.tables import DOWNLOAD_ORDER, stream_table
 from macrofeeds.streaming.runner import catch_up
 from macrofeeds.workspace import Workspace
 
-CONTENTS = f"sha256 string, n_bytes long, body binary, {LARGE_BODY}"
 DOWNLOADS = "download_id long, url string, fetched_at timestamp_ntz, n_bytes long, sha256 string"
 
 PATIENCE = timedelta(minutes=10)
@@ -39,17 +38,15 @@ def stream_file_archive(
     """Store each distinct content once, note which download brought it, and list the contents."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_file_archive"
-    contents = space.table(f"{job}/contents", CONTENTS)
+    contents = space.content_store(job)
     downloads = space.table(f"{job}/downloads", DOWNLOADS)
 
     def store(batch: DataFrame) -> None:
         digests = pinned(digested(batch))
         files = usable(digests)
-        brought = files.groupBy("sha256", "n_bytes").agg(F.min("download_id").alias("download_id"))
-        unseen = contents.lacking(brought, ["sha256"])
         in_parallel(
             batch.sparkSession,
-            lambda: contents.append(with_bodies(unseen, batch)),
+            lambda: contents.add(files, lambda _: [batch]),
             lambda: space.quarantine(job, as_rejects(digests, "downloads")),
         )
         # Last, so that no stored download points to missing bytes.

@@ -26,7 +26,7 @@ def test_archived_bodies_are_sifted_at_the_scan_and_cross_one_exchange(inputs, p
         ids = range(first, 400)[:200]
         rows = [download(n, f"https://h/{n % (first + 5)}", str(n).encode()) for n in ids]
         inputs.add("downloads", rows * 2).run(archive_current_files)
-    assert_one_sifted_shuffle(plans, "files")
+    assert_one_sifted_shuffle(plans, "packs")
     archived = current_files(inputs.space).read().select("download_id", "body")
     assert_rows(archived, [(n, str(n).encode()) for n in range(200, 400)])
 

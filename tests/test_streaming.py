@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from macrofeeds.catalog import jobs, sql_definitions
 from macrofeeds.sinks.tables import Table
-from macrofeeds.streaming.files import CONTENTS, stream_file_archive
+from macrofeeds.streaming.files import stream_file_archive
 from macrofeeds.streaming.monitoring import stream_content_changes
 from tests.brute_force.documents import Expected
 from tests.odd_rows import odd_tables
@@ -53,7 +53,7 @@ def stops():
 
     def append_then_stop(table: Table, rows) -> None:
         append(table, rows)
-        if next(planned[table.path.split("/stream_")[0]], False):
+        if next(planned[table.path.rpartition("/out/")[0] + "/out"], False):
             raise OSError("made-up stop")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -114,10 +114,8 @@ def test_each_content_is_stored_once_and_unchanged(inputs):
     inputs.add("downloads", [download(1, "a", every_byte), download(2, "b", every_byte)])
     inputs.add("downloads", [download(3, "c", every_byte), download(4, "a", b"")])
     inputs.run(stream_file_archive, files_per_batch=1)
-    contents = inputs.space.table("stream_file_archive/contents", CONTENTS).read()
-    assert_rows(
-        contents, [(sha256(b).hexdigest(), len(b), b, None) for b in (every_byte, b"")]
-    )
+    packs = inputs.spark.read.parquet(inputs.space.path("stream_file_archive/contents/packs/*"))
+    assert_rows(packs, [(sha256(b).hexdigest(), len(b), 0, 1, b) for b in (every_byte, b"")])
 
 
 def test_events_do_not_depend_on_how_ids_are_dealt_over_batches(inputs):
