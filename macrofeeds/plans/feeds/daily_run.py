@@ -1,13 +1,11 @@
 """The daily entry point for all collection jobs."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.functions.verdicts import succeeded
 from macrofeeds.plans.feeds import (
     fiscal_forecasts,
     inflation_targets,
@@ -16,8 +14,9 @@ from macrofeeds.plans.feeds import (
     published_files,
     reservoirs,
 )
-from macrofeeds.plans.feeds.increments import collect_new, input_landing, verdicts
-from macrofeeds.plans.files.fetching import download, fetched_table, poll_watchlist
+from macrofeeds.plans.feeds.file_collection import harvest
+from macrofeeds.plans.feeds.increments import DAY_COUNTS, collect_new, day_counts, input_landing
+from macrofeeds.plans.files.fetching import due_on, fetched_table
 from macrofeeds.session import matching_paths
 from macrofeeds.sources.headers import DEFAULT_HEADERS, HeaderRules
 from macrofeeds.sources.landing import Landing
@@ -37,7 +36,7 @@ COLLECTORS = {
         *published_files.ARCHIVERS,
     )
 }
-LEDGER = "job string, day date, n_failed long, n_empty long, n_loaded long, n_rows long"
+LEDGER = f"job string, {DAY_COUNTS}"
 
 
 def run_all_feeds(
@@ -46,13 +45,14 @@ def run_all_feeds(
     out_dir: str | None = None,
     jobs: Sequence[str] | None = None,
     polled: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run all thirteen collection jobs, or the named `jobs`, on what is new; return their ledger.
 
     The ledger counts each job's failed, empty and loaded captures and their rows, per fetch day,
-    over all runs into `out_dir`. A job reads only the input files that it has not finished, so a
-    restart skips finished jobs. With `polled`, the captures and downloads that the polling jobs
-    have stored under `out_dir` stand in for the input tables.
+    over all runs into `out_dir`. A job reads only the input files that it has not finished, a
+    bounded batch at a time, so a restart skips what is done. With `polled`, the captures and
+    downloads that the polling jobs have stored under `out_dir` stand in for the input tables.
 
     A job that fails is tried once more. If it fails again, the others still finish and the ledger
     is written before the errors are raised.
@@ -63,7 +63,8 @@ def run_all_feeds(
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(COLLECTORS)}.")
     landing = _fetched_landing if polled else input_landing
     collectors = [COLLECTORS[name] for name in names]
-    errors = collect_new(space, collectors, landing(space, "captures"), landing(space, "downloads"))
+    landings = [landing(space, name) for name in ("captures", "downloads")]
+    errors = collect_new(space, collectors, *landings, files_per_batch)
     ledger = space.table("ledger", LEDGER)
     ledger.replace(_tally(space))
     if errors:
@@ -84,10 +85,8 @@ def run_live_feeds(
     jobs on these answers. Starting it again on the same day resumes it.
     """
     space = Workspace(spark, data_dir, out_dir)
-    today, transport = datetime.now(UTC).date(), transport or Network()
-    polls = poll_watchlist(space, today, transport, headers)
-    space.inputs["captures"] = polls.where(F.col("day") == today)
-    download(space, published_files.announced_urls(space), today, transport, headers)
+    transport = transport or Network()
+    harvest(space, due_on(space, day=None), transport, transport, headers)
     return run_all_feeds(spark, data_dir, space.out_dir, polled=True)
 
 
@@ -100,17 +99,8 @@ def _fetched_landing(space: Workspace, name: str) -> Landing:
 
 
 def _tally(space: Workspace) -> DataFrame:
-    each = [verdicts(space, job).withColumn("job", F.lit(job)) for job in COLLECTORS]
-    return (
-        reduce(DataFrame.union, each)
-        .groupBy("job", F.to_date("fetched_at").alias("day"))
-        .agg(
-            F.count_if(~succeeded()).alias("n_failed"),
-            F.count_if(succeeded() & F.isnotnull("reason")).alias("n_empty"),
-            F.count_if(F.isnull("reason")).alias("n_loaded"),
-            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        )
-    )
+    each = [day_counts(space, job).read().withColumn("job", F.lit(job)) for job in COLLECTORS]
+    return reduce(DataFrame.union, each)
 
 
 JOBS = (run_all_feeds, run_live_feeds)

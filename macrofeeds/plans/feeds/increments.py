@@ -1,31 +1,37 @@
 """Running collection jobs on just the input files that they have not seen.
 
-Under `runs/<job>`, each job keeps the `files` that it has finished and the slim `outcomes` of all
-their captures. What is new goes by arrival, so a capture counts however late it lands. The files
-are noted last: a stopped job takes them again, and all its writes are safe to repeat.
+Under `runs/<job>`, each job keeps the `files` that it has finished, the slim `outcomes` of all
+their captures and the counts of its `days`. Tasks list the inputs and join them against the
+finished files, and only the paths of one batch of new files are fetched at a time. What is new goes
+by arrival, so a capture counts however late it lands. The files are noted last: a stopped job takes
+its batch again, and all its writes are safe to repeat.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import lookup
+from macrofeeds.functions.verdicts import succeeded
+from macrofeeds.operators.keyed import lookup, within_range
 from macrofeeds.plans.feeds.collector import Collector, once_each, share_one_scan
 from macrofeeds.plans.files.payloads import DIGESTS, digested
 from macrofeeds.session import in_parallel, pinned
-from macrofeeds.sources.landing import LANDED_FILES, LandedFile, Landing
+from macrofeeds.sinks.tables import KeyedTable, Table
+from macrofeeds.sources.landing import LANDED_FILE, LANDED_FILES, Landing, file_of_row, in_batches
 from macrofeeds.sources.tables import schema_of
 from macrofeeds.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 2
-VERDICTS = "doc_id long, fetched_at timestamp_ntz, status int, reason string, n_rows int"
+DAY_COUNTS = "day date, n_failed long, n_empty long, n_loaded long, n_rows long"
+
+type Batching = Callable[[DataFrame], Iterator[list[Row]]]
 
 
 def input_landing(space: Workspace, name: str) -> Landing:
@@ -33,66 +39,105 @@ def input_landing(space: Workspace, name: str) -> Landing:
     return Landing(space.spark, name, [f"{space.data_dir}/{name}.parquet"])
 
 
-def verdicts(space: Workspace, job: str) -> DataFrame:
-    """What became of each capture that the job has collected so far."""
-    return space.table(f"runs/{job}/outcomes", VERDICTS).read()
+def finished_files(space: Workspace, job: str) -> Table:
+    """The input files that a job is done with."""
+    return space.table(f"runs/{job}/files", LANDED_FILES)
 
 
-def collect_new(
-    space: Workspace, collectors: Sequence[Collector], captures: Landing, downloads: Landing
-) -> list[Exception]:
-    """Bring the jobs up to date, side by side, and return the errors of those that failed twice."""
-    spark = space.spark
-    need_downloads = any(collector.reads_downloads for collector in collectors)
-    capture_files = captures.files()
-    download_files = downloads.files() if need_downloads else frozenset()
+def day_counts(space: Workspace, job: str) -> KeyedTable:
+    """What became of a job's captures, by fetch day. Counts only grow; the highest is current."""
+    schema = f"{DAY_COUNTS}, n_captures long"
+    return space.keyed_table(f"runs/{job}/days", schema, ["day"], ["n_captures"])
+
+
+class _Batch(Workspace):
+    """A run on some new captures, which opens only those download files that hold wanted bodies."""
+
+    def __init__(
+        self, space: Workspace, inputs: Mapping, downloads: Landing, batching: Batching
+    ) -> None:
+        super().__init__(space.spark, space.data_dir, space.out_dir, inputs)
+        self._downloads, self._batching = downloads, batching
 
-    def pending_of(collector: Collector) -> frozenset[LandedFile]:
-        landed = capture_files | download_files if collector.reads_downloads else capture_files
-        return _unfinished(space, collector.name, landed)
+    def downloads_holding(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        return map(self._downloads.read, self._batching(wanted.select(*LANDED_FILE).distinct()))
 
-    # Jobs that have the same captures to do, which is usually all, share one parse of them.
+
+def collect_new(
+    space: Workspace,
+    collectors: Sequence[Collector],
+    captures: Landing,
+    downloads: Landing,
+    files_per_batch: int | None = None,
+) -> list[Exception]:
+    """Bring the jobs up to date, side by side, and return an error of each that failed twice.
+
+    A job that fails on one batch still takes the others.
+    """
+    spark, batching = space.spark, partial(in_batches, max_files=files_per_batch)
+    names, shared_inputs = [job.name for job in collectors], {}
+    landed = captures.files().withColumn("jobs", F.lit(names))
+    if archivers := [job.name for job in collectors if job.reads_downloads]:
+        download_files = downloads.files()
+        landed = landed.union(download_files.withColumn("jobs", F.lit(archivers)))
+        digests = partial(_digests, space, downloads, download_files, batching)
+        shared_inputs["digests"] = partial(space.shared, digests, digests)
+
+    errors: dict[str, Exception] = {}
+    for batch in batching(_unfinished(space, landed, names)):
+        for jobs in _by_captures(batch, collectors):
+            inputs = {"captures": captures.read(next(iter(jobs.values()))), **shared_inputs}
+            run = _Batch(space, inputs, downloads, batching)
+            share_one_scan(run, jobs)
+            tries = [partial(_attempt, job, run, files, downloads) for job, files in jobs.items()]
+            for job, error in zip(jobs, in_parallel(spark, *tries)):
+                if error:
+                    errors.setdefault(job.name, error)
+    return list(errors.values())
+
+
+def _unfinished(space: Workspace, landed: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """The `landed` files that some of their `jobs` have not finished, with just those jobs."""
+    each = [finished_files(space, job).read().withColumn("job", F.lit(job)) for job in jobs]
+    return (
+        landed.withColumn("job", F.explode("jobs"))
+        .join(reduce(DataFrame.union, each), [*LANDED_FILE, "job"], "left_anti")
+        .groupBy(*LANDED_FILE)
+        .agg(F.collect_list("job").alias("jobs"))
+    )
+
+
+def _by_captures(
+    batch: list[Row], collectors: Sequence[Collector]
+) -> Iterable[dict[Collector, list[Row]]]:
+    """Each job's files. Jobs with the same captures to do, usually all, share one parse of them."""
     groups = defaultdict(dict)
-    pending = in_parallel(spark, *[partial(pending_of, collector) for collector in collectors])
-    for collector, files in zip(collectors, pending):
-        if files:
-            groups[files & capture_files][collector] = files
-    errors = []
-    for new_captures, jobs in groups.items():
-        inputs = {
-            "captures": captures.read(new_captures),
-            "downloads": partial(downloads.read, download_files),
-            "digests": partial(_digests, space, downloads, download_files),
-        }
-        run = Workspace(spark, space.data_dir, space.out_dir, inputs)
-        share_one_scan(run, jobs)
-        attempts = [partial(_attempt, job, run, files, downloads) for job, files in jobs.items()]
-        errors += filter(None, in_parallel(spark, *attempts))
-    return errors
-
-
-def _unfinished(space: Workspace, job: str, landed: frozenset[LandedFile]) -> frozenset[LandedFile]:
-    finished = space.table(f"runs/{job}/files", LANDED_FILES).read().collect()
-    return landed - {LandedFile(*file) for file in finished}
-
-
-def _finish(space: Workspace, job: str, files: Collection[LandedFile]) -> None:
-    listed = space.spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files]))
-    space.table(f"runs/{job}/files", LANDED_FILES).append(listed.coalesce(1))
-
-
-def _digests(space: Workspace, downloads: Landing, landed: frozenset[LandedFile]) -> DataFrame:
-    """The digests of all downloads, of which each is hashed in one run only."""
-    digests = space.table("runs/downloads/digests", DIGESTS)
-    if files := _unfinished(space, "downloads", landed):
-        new = digested(downloads.read(files))
-        digests.append_new(pinned(new), ["download_id"], rising="download_id")
+    for job in collectors:
+        if files := [file for file in batch if job.name in file.jobs]:
+            groups[tuple(file.path for file in files if file.input == "captures")][job] = files
+    return groups.values()
+
+
+def _finish(space: Workspace, job: str, files: list[Row]) -> None:
+    listed = pa.table({name: [file[name] for file in files] for name in LANDED_FILE})
+    finished_files(space, job).append(space.spark.createDataFrame(listed).coalesce(1))
+
+
+def _digests(
+    space: Workspace, downloads: Landing, landed: DataFrame, batching: Batching
+) -> DataFrame:
+    """The digests of the downloads in each landed file, which is hashed in one run only."""
+    digests = space.table("runs/downloads/digests", f"{DIGESTS}, path string, length long")
+    file = file_of_row()
+    for files in batching(finished_files(space, "downloads").lacking(landed, LANDED_FILE)):
+        new = pinned(digested(downloads.read(files).withColumns(file), *file))
+        digests.append_new(new, ["download_id", *file], rising="download_id")
         _finish(space, "downloads", files)
-    return digests.read()
+    return lookup(digests.read(), landed, list(file), "inner")
 
 
 def _attempt(
-    collector: Collector, space: Workspace, files: Collection[LandedFile], downloads: Landing
+    collector: Collector, space: Workspace, files: list[Row], downloads: Landing
 ) -> Exception | None:
     failure = None
     for attempt in range(1, ATTEMPTS + 1):
@@ -109,27 +154,41 @@ def _attempt(
 
 def _collect(collector: Collector, space: Workspace, new_downloads: DataFrame) -> None:
     outcomes = new = collector.outcomes(space)
-    counted = new.withColumn("n_rows", F.array_size("rows"))
-    stored = space.table(f"runs/{collector.name}/outcomes", schema_of(counted))
-    if stored.exists():
+    dated = new.withColumns({"day": F.to_date("fetched_at"), "n_rows": F.array_size("rows")})
+    stored = space.table(f"runs/{collector.name}/outcomes", schema_of(dated))
+    if has_earlier := stored.exists():
         earlier = stored.read().where(F.isnull("reason"))
         if collector.reads_downloads:
-            again = _served(earlier, new_downloads)
+            # A late download may bring the file of an earlier page.
+            again = _on_days_of(earlier, new_downloads)
         else:
             again = _newer(earlier, new)
         outcomes = pinned(once_each(new.union(again.select(*new.columns))))
     collector.store(outcomes, space)
-    stored.append_new(counted, ["doc_id"], rising="doc_id")
+    stored.append_new(dated, ["doc_id"], rising="doc_id")
+    touched = _on_days_of(stored.read(), new) if has_earlier else dated
+    day_counts(space, collector.name).append(_counted(touched))
 
 
 def _newer(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """The earlier outcomes that a late one must not replace as its source's snapshot."""
     oldest = new.groupBy("url").agg(F.min("fetched_at").alias("oldest_new"))
-    rivals = lookup(earlier, oldest, ["url"], "inner")
+    first_day = new.agg(F.min(F.to_date("fetched_at"))).first()[0]
+    rivals = lookup(earlier.where(F.col("day") >= first_day), oldest, ["url"], "inner")
     return rivals.where(F.col("fetched_at") >= F.col("oldest_new"))
 
 
-def _served(earlier: DataFrame, new_downloads: DataFrame) -> DataFrame:
-    """The earlier outcomes whose files a late download may bring."""
-    day = F.to_date("fetched_at").alias("day")
-    return lookup(earlier.select("*", day), new_downloads.select(day).distinct(), ["day"], "inner")
+def _on_days_of(outcomes: DataFrame, answers: DataFrame) -> DataFrame:
+    """The stored outcomes of the days on which any of the `answers` was fetched."""
+    days = pinned(answers.select(F.to_date("fetched_at").alias("day")).distinct())
+    return lookup(within_range(outcomes, days, "day"), days, ["day"], "left_semi")
+
+
+def _counted(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("day").agg(
+        F.count_if(~succeeded()).alias("n_failed"),
+        F.count_if(succeeded() & F.isnotnull("reason")).alias("n_empty"),
+        F.count_if(F.isnull("reason")).alias("n_loaded"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        F.count("*").alias("n_captures"),
+    )

@@ -36,7 +36,12 @@ def standings(observed: DataFrame) -> DataFrame:
     )
 
 
-def history_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def history_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Extend the three stored histories by the new captures, and report where each series stands.
 
     `n_new_days` counts the days that its input history lacked. In one output folder, this job and
@@ -45,7 +50,7 @@ def history_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     space = Workspace(spark, data_dir, out_dir)
     landings = [input_landing(space, name) for name in ("captures", "downloads")]
     collectors = [RESERVOIR_LEVELS, FISCAL_FORECAST_HISTORY, PMI_HISTORY]
-    if errors := collect_new(space, collectors, *landings):
+    if errors := collect_new(space, collectors, *landings, files_per_batch):
         raise ExceptionGroup("Not all histories could be extended", errors)
     table = space.table("history_refresh/standings", STANDINGS)
     table.replace(standings(observations(space)))

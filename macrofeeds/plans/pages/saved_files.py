@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.session import in_parallel
+from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.csv_files import csv_values, read_csv_folder
-from macrofeeds.sources.saved_pages import decoded, read_files
+from macrofeeds.sources.listing import read_files
+from macrofeeds.sources.saved_pages import decoded
 from macrofeeds.workspace import Workspace
 
 PAGES = "file_id long, path string, encoding string, html string, n_chars int"
@@ -32,7 +33,8 @@ def read_saved_pages(
     space = Workspace(spark, data_dir, out_dir)
     job = "read_saved_pages"
     if folder:
-        files = read_files(spark, folder, pattern).withColumn("charset", F.lit(charset or "utf-8"))
+        found = pinned(read_files(spark, folder, pattern))
+        files = found.withColumn("charset", F.lit(charset or "utf-8"))
     else:
         missing = F.when(F.isnull("content"), "no_content")
         files = space.read("saved_pages").withColumn("unread", missing)
@@ -52,7 +54,8 @@ def csv_inputs(space: Workspace, job: str, folder: str | None, pattern: str) ->
     """The table `csv_files`, or a folder's matching files; those it cannot open are quarantined."""
     if not folder:
         return space.read("csv_files")
-    files = read_csv_folder(space.spark, folder, pattern)
+    # Pinned, because a file may be rewritten while the job runs.
+    files = pinned(read_csv_folder(space.spark, folder, pattern))
     space.quarantine(job, _unread(files, "csv_files"))
     return files.where(F.isnull("unread"))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from macrofeeds.functions.arrays import skip
 from macrofeeds.functions.text import fill_template, without_byte_order_mark
 from macrofeeds.operators.keyed import spread
-from macrofeeds.sources.saved_pages import decoded, read_files
+from macrofeeds.sources.listing import read_files
+from macrofeeds.sources.saved_pages import decoded
 
 # Possessive loops keep the matcher's stack flat, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'

@@ -1,25 +1,20 @@
-"""The files of an input table, for jobs that read each of them once."""
+"""The files of an input table, for jobs that read each of them once and a batch at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.session import is_folder, literal_glob
-from macrofeeds.sources.tables import SCHEMAS, empty_table
+from macrofeeds.session import is_folder, literal_glob, pinned
+from macrofeeds.sources.listing import FILES, list_files
+from macrofeeds.sources.tables import BYTES_PER_BATCH, SCHEMAS, empty_table
 
-LANDED_FILES = "input string, path string, length long, modified long"
-
-
-class LandedFile(NamedTuple):
-    """A file of an input table. One that is written anew counts as another."""
-
-    input: str
-    path: str
-    length: int
-    modified: int
+# A file that is written anew differs in these, and counts as another.
+LANDED_FILE = ("input", "path", "length", "modified")
+LANDED_FILES = f"input string, {FILES}"
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,15 +25,12 @@ class Landing:
     name: str
     roots: Sequence[str]
 
-    def files(self) -> frozenset[LandedFile]:
-        """The listing that Spark makes for any scan of the table; no file is opened."""
-        if not self.roots:
-            return frozenset()
-        listing = self.spark.read.load(list(self.roots), "binaryFile", recursiveFileLookup=True)
-        described = listing.select("path", "length", F.unix_millis("modificationTime"))
-        return frozenset(LandedFile(self.name, *file) for file in described.collect())
+    def files(self) -> DataFrame:
+        """Its LANDED_FILES as of now; no file is opened."""
+        listed = list_files(self.spark, self.roots).where(F.col("length") > 0)
+        return listed.select(F.lit(self.name).alias("input"), "*")
 
-    def read(self, files: Iterable[LandedFile]) -> DataFrame:
+    def read(self, files: Iterable[Row]) -> DataFrame:
         """The rows of those `files` that belong to this table."""
         paths = sorted(literal_glob(file.path) for file in files if file.input == self.name)
         if not paths:
@@ -47,3 +39,25 @@ class Landing:
         if len(self.roots) == 1 and is_folder(self.spark, self.roots[0]):
             reader = reader.option("basePath", self.roots[0])
         return reader.parquet(*paths)
+
+
+def file_of_row() -> dict[str, Column]:
+    """For a row that was just read, the `path` and `length` under which its file is listed."""
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return {"path": F.url_decode(escaped), "length": F.col("_metadata.file_size")}
+
+
+def in_batches(
+    files: DataFrame, max_files: int | None = None, max_bytes: int = BYTES_PER_BATCH
+) -> Iterator[list[Row]]:
+    """The rows of a list of distinct files, oldest first, fetched one bounded batch at a time."""
+    max_files, arrival = max_files or FILES_PER_BATCH, F.struct("modified", "path")
+    files = rest = pinned(files)
+    while page := rest.orderBy(arrival).limit(max_files).collect():
+        n_fitting = sum(size <= max_bytes for size in accumulate(file.length for file in page))
+        batch = page[: max(n_fitting, 1)]
+        yield batch
+        if len(batch) == len(page) < max_files:
+            return
+        modified, path = F.lit(batch[-1].modified).cast("long"), F.lit(batch[-1].path)
+        rest = files.where(arrival > F.struct(modified.alias("modified"), path.alias("path")))

@@ -6,11 +6,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from macrofeeds.plans.feeds.daily_run import COLLECTORS, LEDGER, run_all_feeds
+from macrofeeds.plans.feeds.increments import finished_files
 from macrofeeds.plans.feeds.published_files import file_archive
+from macrofeeds.sources.landing import LANDED_FILE, Landing
 from tests.sample_pages import chart_answer, minutes_page, reservoir_answer
-from tests.support import assert_rows, at, capture, download, shuffles_of
+from tests.support import assert_rows, at, capture, download
 
 JOBS = ["reservoir_levels", "pmi_series"]
 LEVELS_ENTRY = ("reservoir_levels", at(1).date(), 1, 1, 1, 4)
@@ -73,9 +76,9 @@ def test_a_restart_skips_the_finished_jobs(inputs, calls):
     assert (calls["reservoir_levels"], calls["pmi_series"], stored_levels(inputs)) == (3, 1, 4)
 
 
-def spoil_landed_captures(inputs) -> None:
+def spoil(paths) -> None:
     """Make the files unreadable while they look unchanged, so that reading one again would fail."""
-    for path in Path(inputs.data_dir, "captures.parquet").iterdir():
+    for path in paths:
         before = path.stat()
         path.write_bytes(bytes(before.st_size))
         os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
@@ -83,7 +86,7 @@ def spoil_landed_captures(inputs) -> None:
 
 def test_a_later_run_reads_only_new_files_and_counts_late_captures_on_their_own_day(inputs):
     inputs.run(run_all_feeds, jobs=JOBS[:1])
-    spoil_landed_captures(inputs)
+    spoil(Path(inputs.data_dir, "captures.parquet").iterdir())
     again, late = (capture(doc_id, "reservoirs", reservoir_answer()) for doc_id in (1, 6))
     inputs.add("captures", [again, late, capture(7, "reservoirs", late["body"], fetched_at=at(2))])
     ledger = [(JOBS[0], at(1).date(), 1, 1, 2, 8), (JOBS[0], at(2).date(), 0, 0, 1, 4)]
@@ -109,9 +112,41 @@ def test_pages_and_their_downloads_may_land_in_either_order(inputs, plans):
     inputs.add("downloads", [download(2, f"{folder}/1.pdf", b"1")]).run(run_all_feeds, jobs=[job])
     archived = file_archive(inputs.space, job).read()
     assert_rows(archived.select("file_name", "body"), [("1.pdf", b"1"), ("2.pdf", b"2")])
-    assert all(f"out/{job}/files" in path for path, rows in plans if "body" in rows.columns)
-    (of_replaced_files,) = shuffles_of(archived, "body")
-    assert "LeftSemi" in of_replaced_files
+    with_bodies = [path for path, rows in plans if {"body", "bytes"} & set(rows.columns)]
+    assert len(with_bodies) == 2 and all(f"out/{job}/contents/packs" in p for p in with_bodies)
+
+
+def test_only_the_download_files_that_hold_a_wanted_body_are_opened_again(inputs):
+    job, folder = "policy_minutes_archive", Path(inputs.data_dir, "downloads.parquet")
+    inputs.add("downloads", [download(1, "https://site.example/other.pdf", b"1")])
+    spoiled = list(folder.iterdir())
+    inputs.add("downloads", [download(2, "https://site.example/a/2.pdf", b"2")])
+    max(folder.iterdir()).rename(folder / "odd name+[1]%20é.parquet")
+    inputs.run(run_all_feeds, jobs=[job])
+    spoil(spoiled)
+    inputs.add("captures", [capture(7, "policy_minutes", minutes_page("2.pdf"))])
+    inputs.run(run_all_feeds, jobs=[job])
+    assert_rows(file_archive(inputs.space, job).read().select("body"), [(b"2",)])
+
+
+def test_of_many_finished_files_none_is_fetched_and_new_ones_come_in_batches(inputs, monkeypatch):
+    old = inputs.spark.range(100_000).select(
+        F.lit("captures"), F.format_string("file:/gone/%d", "id"), F.lit(1).cast("long"), "id"
+    )
+    finished_files(inputs.space, "pmi_series").append(old.toDF(*LANDED_FILE))
+    files, collect, fetched = Landing.files, type(old).collect, []
+
+    def noting_collect(rows):
+        fetched.append(collect(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(Landing, "files", lambda landing: files(landing).union(old))
+    monkeypatch.setattr(type(old), "collect", noting_collect)
+    inputs.add("captures", [capture(6, "pmi", chart_answer((0, 9)))])
+    ledger = inputs.run(run_all_feeds, jobs=["pmi_series"], files_per_batch=2)
+    assert [len(rows) for rows in fetched if rows and "path" in rows[0]] == [2, 1]
+    assert max(map(len, fetched)) == 2
+    assert_rows(ledger, [("pmi_series", at(1).date(), 0, 0, 2, 3)])
 
 
 def test_captures_may_be_split_by_feed(spark, inputs, tmp_path):

@@ -116,7 +116,7 @@ def test_folders_stand_in_for_the_tables(inputs, tmp_path):
     assert {("01/01/2024", "sul", "1,5"), ("2000", "faixa", "a;b")} <= set(values.collect())
 
 
-def test_every_file_of_a_folder_gives_a_row_or_a_reject(inputs, tmp_path):
+def test_every_file_of_a_folder_gives_a_row(inputs, tmp_path):
     folder = tmp_path / "saved [old]"
     contents = {"a.html": "a", "empty.html": "", "b.asp": "b", "_c.html": "c", ".d/e.xhtml": "e"}
     (folder / ".d").mkdir(parents=True)
@@ -124,10 +124,9 @@ def test_every_file_of_a_folder_gives_a_row_or_a_reject(inputs, tmp_path):
     for name, content in contents.items():
         (folder / name).write_text(content)
     pages = inputs.run(read_saved_pages, folder=str(folder))
-    assert_rows(pages.select("html"), [("a",), ("",), ("b",)])
+    assert_rows(pages.select("html"), [(content,) for content in contents.values()])
     inputs.run(read_history_csv, folder=str(folder))
-    for job, table in (("read_saved_pages", "saved_pages"), ("read_history_csv", "csv_files")):
-        assert [*inputs.reasons(job, table).values()] == ["hidden_name"] * 2
+    assert inputs.space.rejects().isEmpty()
 
 
 def test_regrouping_equal_pages_changes_no_result(spark, inputs):
