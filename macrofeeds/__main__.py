@@ -8,6 +8,7 @@ from pathlib import Path
 
 from macrofeeds.catalog import jobs, summary
 from macrofeeds.session import build_session
+from macrofeeds.sources.transports import Network
 
 
 def _json_file(path: str) -> dict:
@@ -28,8 +29,10 @@ OPTIONS = {
     "charset": {"help": "the encoding of the folder's files"},
     "selectors": {"nargs": "+", "help": "selectors such as a.download"},
     "paths": {"nargs": "+", "help": "paths such as /html/body/div[1]"},
+    "queue": {"help": "fetch the queue that this job has stored, such as archive_repair"},
     "day": {"help": "the day to poll for, as yyyy-mm-dd"},
 }
+ONLINE = {"action": "store_const", "const": Network(), "help": "send real requests"}
 
 
 def argument_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
@@ -47,6 +50,8 @@ def argument_parser(available: Mapping[str, Callable] | None = None) -> argparse
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
+            elif parameter == "transport":
+                command.add_argument("--online", dest=parameter, **ONLINE)
         command.add_argument("--result", help="write the result as Parquet to this new folder")
     return parser
 

@@ -1,35 +1,42 @@
 """Fetching many addresses, each once with one retry.
 
 Recomputing a fetch would ask the publisher again and could get another answer, so the answers are
-written to a table, bucket by bucket, before anything reads them.
+written to a table before anything reads them.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
 from macrofeeds.operators.keyed import last_per_key, within_range
-from macrofeeds.plans.files.payloads import body_digest
 from macrofeeds.session import pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
+from macrofeeds.sources.bodies import body_digest, whole_body
 from macrofeeds.sources.headers import DEFAULT_HEADERS, HeaderRules, request_headers
+from macrofeeds.sources.journal import Journal
 from macrofeeds.sources.saved_pages import decoded
-from macrofeeds.sources.tables import LARGE_BODY, SCHEMAS
-from macrofeeds.sources.transports import ANSWER, Network, Recording, Transport
+from macrofeeds.sources.tables import LARGE_BODY, SCHEMAS, schema_of
+from macrofeeds.sources.transports import ANSWER, ATTEMPTS, Network, Recording, Transport
 from macrofeeds.workspace import Workspace
 
 ANSWERS = f"url string, {ANSWER}, attempt int"
-ATTEMPTS = 2
 DAILY = ("url", "day")
+FILE_REQUEST = ("source_url", "url", "day")
+# A longer page may not fit into one string of the JVM once it is decoded.
+MAX_PAGE_BYTES = 1 << 29
+
+_REQUEST = (
+    "day date, attempt int, accept string, referer string, recorded_id long, journal_file string"
+)
 FETCHED = {
-    "captures": f"{SCHEMAS['captures']}, {LARGE_BODY}, day date, attempt int, recorded_id long, "
-    "accept string, referer string",
-    "downloads": f"{SCHEMAS['downloads']}, day date, attempt int",
+    "captures": f"{SCHEMAS['captures']}, {LARGE_BODY}, {_REQUEST}",
+    "downloads": f"{SCHEMAS['downloads']}, source_url string, {_REQUEST}",
 }
 
 
@@ -42,60 +49,100 @@ def fetch(
 ) -> DataFrame:
     """Make the attempts that `answers` lacks at `requests` with distinct `keys`, and return it.
 
-    `as_rows` gives answers the table's columns. A stop loses only the bucket that is under way.
+    `as_rows` gives answers the table's columns. What a stopped run has received is stored first.
     """
-    for attempt in range(1, ATTEMPTS + 1):
-        settled = answers.read().where(succeeded() | (F.col("attempt") >= attempt))
-        if "day" in keys:
-            settled = within_range(settled, requests, "day")
-        for bucket in transport.buckets(pinned(requests.join(settled, list(keys), "left_anti"))):
-            answered = transport(bucket, attempt, f"{answers.path}/large_bodies")
-            answers.append(as_rows(answered).withColumn("attempt", F.lit(attempt)))
+    journal = Journal(answers, f"{schema_of(requests.drop('headers'))}, attempt int, {ANSWER}")
+    for portion in journal.left_over():
+        answers.append(as_rows(portion))
+    made = answers.read()
+    if "day" in keys and answers.exists():
+        made = within_range(made, requests, "day")
+    used_up = F.max(F.when(succeeded(), ATTEMPTS).otherwise(F.col("attempt"))).alias("attempt")
+    pending = pinned(
+        requests.join(made.groupBy(*keys).agg(used_up), list(keys), "left")
+        .withColumn("attempt", F.zeroifnull("attempt") + 1)
+        .where(F.col("attempt") <= ATTEMPTS)
+    )
+    if not pending.isEmpty():
+        with closing(transport(pending, keys, journal)) as portions:
+            for portion in portions:
+                answers.append(as_rows(portion))
     return answers.read()
 
 
+def last_attempts(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each request's last answer: a success with its body's digest, a failure with a `reason`."""
+    digest = {name: F.when(succeeded(), value) for name, value in body_digest().items()}
+    return _last(answers.withColumns(digest), keys)
+
+
+def _last(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    last = last_per_key(answers.drop("body", "large_body"), keys, ["attempt", "fetched_at"])
+    return last.withColumn("reason", first_unmet(status_requirements()))
+
+
+def stored_queue(space: Workspace, job: str) -> Table:
+    """The requests that a job has left for `fetch_with_retry`."""
+    return space.table(f"{job}/fetch_queue", SCHEMAS["fetch_queue"])
+
+
 def fetch_with_retry(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     transport: Transport | None = None,
+    queue: str | None = None,
 ) -> DataFrame:
     """Fetch each queued url once, retry failures once, and report the last answer.
 
     By default the table `downloads` stands in for the network; pass `Network()` to go online.
-    A restart makes no attempt that is already stored.
+    A restart makes no attempt that is already stored. `queue` names a job whose stored queue is
+    fetched in place of the table `fetch_queue`; the answers then lie beside it.
     """
     space = Workspace(spark, data_dir, out_dir)
     job = "fetch_with_retry"
-    queue = space.read("fetch_queue")
+    queued = stored_queue(space, queue).read() if queue else space.read("fetch_queue")
     requested = (
-        queue.dropna(subset="url")
+        queued.dropna(subset="url")
         .groupBy("url")
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("request_id"))
     )
     transport = transport or Recording(space.read("downloads"))
-    stored = fetch(requested.select("url"), transport, space.table(f"{job}/answers", ANSWERS))
-    digest = [F.when(succeeded(), value).alias(name) for name, value in body_digest().items()]
-    answers = stored.select("url", F.col("attempt").alias("attempts"), "status", "error", *digest)
-    results = pinned(requested.join(last_per_key(answers, ["url"], ["attempts"]), "url"))
+    answers = space.body_table(f"{queue or job}/answers", ANSWERS)
+    stored = fetch(requested.select("url"), transport, answers)
+    results = pinned(requested.join(last_attempts(stored, ["url"]), "url"))
     space.quarantine(
         job,
-        as_rejects(results.withColumn("reason", first_unmet(status_requirements())), "fetch_queue"),
-        as_rejects(queue.withColumn("reason", F.when(F.isnull("url"), "no_url")), "fetch_queue"),
+        as_rejects(results, "fetch_queue"),
+        as_rejects(queued.withColumn("reason", F.when(F.isnull("url"), "no_url")), "fetch_queue"),
     )
-    return results.select("url", "n_requests", "attempts", "status", "n_bytes", "sha256")
+    attempts = F.col("attempt").alias("attempts")
+    return results.select("url", "n_requests", attempts, "status", "n_bytes", "sha256")
 
 
 def fetched_table(space: Workspace, name: str) -> Table:
     """The `captures` or `downloads` that were fetched into the output folder."""
-    return space.table(f"live/{name}", FETCHED[name])
+    return space.body_table(f"live/{name}", FETCHED[name])
 
 
-def _next_ids(table: Table, row_id: str) -> Column:
-    """Ids above all stored ones: a row's number within its task, and then the task's number."""
+def _as_fetched(answers: DataFrame, table: Table, row_id: str) -> DataFrame:
+    """Add ids above all stored ones: a row's number within its task, and then the task's number."""
     greatest = table.read().agg(F.zeroifnull(F.max(row_id))).first()[0]
     within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return greatest + 1 + F.shiftleft(within_task, 20) + F.spark_partition_id()
+    return answers.withColumns(
+        {
+            row_id: greatest + 1 + F.shiftleft(within_task, 20) + F.spark_partition_id(),
+            "fetched_at": F.coalesce("fetched_at", F.col("day").cast("timestamp_ntz")),
+        }
+    )
+
+
+def _with_headers(requests: DataFrame, source_url: str, rules: HeaderRules) -> DataFrame:
+    """Add the `headers` of each request's source. Only two are stored, as others may be secret."""
+    sent = requests.withColumn("headers", request_headers(rules, F.col(source_url), F.col("feed")))
+    return sent.withColumns(
+        {name: F.try_element_at("headers", F.lit(name.title())) for name in ("accept", "referer")}
+    )
 
 
 def poll(space: Workspace, due: DataFrame, transport: Transport, rules: HeaderRules) -> DataFrame:
@@ -105,45 +152,59 @@ def poll(space: Workspace, due: DataFrame, transport: Transport, rules: HeaderRu
     def as_captures(answers: DataFrame) -> DataFrame:
         if ("body", "binary") in answers.dtypes:
             charset = F.regexp_extract("content_type", r'(?i)charset="?([\w-]+)', 1)
-            texts = decoded(answers.withColumns({"content": F.col("body"), "charset": charset}))
-            answers = texts.withColumn("body", F.col("text"))
-        return answers.withColumns(
-            {
-                "doc_id": _next_ids(captures, "doc_id"),
-                "fetched_at": F.coalesce("fetched_at", F.col("day").cast("timestamp_ntz")),
-                "error": F.coalesce("error", F.concat(F.lit("the body is in "), "large_body.path")),
-                "accept": F.try_element_at("headers", F.lit("Accept")),
-                "referer": F.try_element_at("headers", F.lit("Referer")),
-            }
-        )
-
-    headers = request_headers(rules, F.col("url"), F.col("feed")).alias("headers")
-    return fetch(due.select(*DAILY, "feed", headers), transport, captures, DAILY, as_captures)
-
-
-def poll_watchlist(
-    space: Workspace, day: date, transport: Transport, rules: HeaderRules
-) -> DataFrame:
-    """Poll the urls that are watched on `day`, unless that was done, and return all captures."""
-    is_due = F.lit(day).between(F.col("first_day"), F.coalesce("last_day", F.lit(day)))
-    due = space.read("watchlist").where(is_due).withColumn("day", F.lit(day))
-    return poll(space, due, transport, rules)
+            whole = answers.withColumns({"content": whole_body(MAX_PAGE_BYTES), "charset": charset})
+            too_long = F.when(F.col("large_body.n_bytes") > MAX_PAGE_BYTES, "too long for a text")
+            texts = {"body": F.col("text"), "error": F.coalesce("error", too_long)}
+            answers = decoded(whole).withColumns(texts)
+        return _as_fetched(answers, captures, "doc_id")
+
+    requests = _with_headers(due.select(*DAILY, "feed"), "url", rules)
+    return fetch(requests, transport, captures, DAILY, as_captures)
 
 
 def download(
-    space: Workspace, urls: DataFrame, day: date, transport: Transport, rules: HeaderRules
+    space: Workspace, files: DataFrame, transport: Transport, rules: HeaderRules
 ) -> DataFrame:
-    """Fetch the files that were not yet fetched on `day`, and return all downloads."""
-    downloads, no_text = fetched_table(space, "downloads"), F.lit(None).cast("string")
+    """Fetch each `url` once for each `source_url` and `day`, and return all downloads.
+
+    A request carries the headers of its source and that source's `feed`, wherever the file lies.
+    """
+    downloads = fetched_table(space, "downloads")
 
     def as_downloads(answers: DataFrame) -> DataFrame:
-        # The transport has followed the redirects and checked the announced length.
-        absent = {"content_length": F.lit(None).cast("long"), "redirect_to": no_text}
-        return answers.withColumns({"download_id": _next_ids(downloads, "download_id"), **absent})
+        followed = answers.withColumn("redirect_to", F.lit(None).cast("string"))
+        return _as_fetched(followed, downloads, "download_id")
 
-    headers = request_headers(rules, F.col("url"), feed=no_text)
-    requests = urls.select("url", F.lit(day).alias("day"), headers.alias("headers"))
-    return fetch(requests, transport, downloads, DAILY, as_downloads)
+    requests = _with_headers(files.select(*FILE_REQUEST, "feed").distinct(), "source_url", rules)
+    return fetch(requests, transport, downloads, FILE_REQUEST, as_downloads)
+
+
+def due_on(space: Workspace, day: str | None) -> DataFrame:
+    """The `url` and `feed` of the sources that are watched on a `day`, by default today in UTC."""
+    watched_on = F.lit(date.fromisoformat(day) if day else datetime.now(UTC).date())
+    is_due = watched_on.between(F.col("first_day"), F.coalesce("last_day", watched_on))
+    return space.read("watchlist").where(is_due).select("url", "feed", watched_on.alias("day"))
+
+
+def recorded_days(space: Workspace) -> DataFrame:
+    """Every source's `url`, `feed` and due `day`. An open watch lasts until the newest capture."""
+    newest = space.read("captures").agg(F.max(F.to_date("fetched_at"))).scalar()
+    return pinned(
+        space.read("watchlist")
+        .withColumn("last_day", F.coalesce("last_day", newest))
+        .where(F.col("first_day") <= F.col("last_day"))
+        .select("url", "feed", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    )
+
+
+def daily_recording(space: Workspace, name: str, row_id: str) -> Recording:
+    """An input table as a stand-in for the network, which answers a url from the day's own rows."""
+    return Recording(space.read(name).withColumn("day", F.to_date("fetched_at")), row_id, DAILY)
+
+
+def last_polls(captures: DataFrame, due: DataFrame) -> DataFrame:
+    """The last attempt at each due poll, without its body, and with a `reason` if it failed."""
+    return pinned(_last(captures.join(due, list(DAILY), "left_semi"), DAILY))
 
 
 def fetch_live_sites(
@@ -160,8 +221,7 @@ def fetch_live_sites(
     source twice. All captures stored so far are returned.
     """
     space = Workspace(spark, data_dir, out_dir)
-    watched_on = date.fromisoformat(day) if day else datetime.now(UTC).date()
-    captures = poll_watchlist(space, watched_on, transport or Network(), headers)
+    captures = poll(space, due_on(space, day), transport or Network(), headers)
     return captures.select(*StructType.fromDDL(SCHEMAS["captures"]).names)
 
 
@@ -177,19 +237,9 @@ def watchlist_daily_poll(
     open watch lasts until the newest capture. `doc_id` is the recorded answer to the last attempt.
     """
     space = Workspace(spark, data_dir, out_dir)
-    recorded = space.read("captures").withColumn("day", F.to_date("fetched_at"))
-    last_day = F.coalesce("last_day", recorded.agg(F.max("day")).scalar())
-    due = pinned(
-        space.read("watchlist")
-        .withColumn("last_day", last_day)
-        .where(F.col("first_day") <= F.col("last_day"))
-        .select("url", "feed", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    )
-    attempts = poll(space, due, Recording(recorded, "doc_id", DAILY), headers)
-    slim = attempts.drop("body", "large_body").join(due, list(DAILY), "left_semi")
-    polls = pinned(last_per_key(slim, DAILY, ["attempt"]))
-    failed = polls.withColumn("reason", first_unmet(status_requirements()))
-    space.quarantine("watchlist_daily_poll", as_rejects(failed, "live/captures"))
+    due = recorded_days(space)
+    polls = last_polls(poll(space, due, daily_recording(space, "captures", "doc_id"), headers), due)
+    space.quarantine("watchlist_daily_poll", as_rejects(polls, "live/captures"))
     last_attempt = F.col("attempt").alias("attempts"), F.col("recorded_id").alias("doc_id")
     return polls.select(*DAILY, "feed", "accept", "referer", *last_attempt, "status")
 

@@ -1,11 +1,8 @@
 """Ways to get an answer for each of many urls: from the network, or from a recording of it."""
 
-import hashlib
-import math
 import socket
-import time
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -13,35 +10,46 @@ from http.client import HTTPResponse
 from itertools import chain
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.parse import quote, urljoin, urlsplit
+from urllib.request import HTTPRedirectHandler, Request, build_opener
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macrofeeds.functions.urls import host
-from macrofeeds.operators.keyed import with_bulky
-from macrofeeds.session import pinned, qualified_path, scratch_folder, task_file_system
-from macrofeeds.sources.tables import LARGE_BODY, empty_table, schema_of
+from macrofeeds.operators.keyed import lookup, with_bulky
+from macrofeeds.session import NewFolder, leave_marker, pinned, qualified_path
+from macrofeeds.sources.bodies import write_large_body
+from macrofeeds.sources.hosts import HostTurns
+from macrofeeds.sources.journal import Journal, TaskJournal
+from macrofeeds.sources.tables import LARGE_BODY, empty_table
 
 ANSWER = (
-    "fetched_at timestamp_ntz, status int, content_type string, body binary, error string, "
-    f"{LARGE_BODY}, recorded_id long"
+    "fetched_at timestamp_ntz, status int, content_type string, content_length long, body binary, "
+    f"error string, {LARGE_BODY}, recorded_id long, journal_file string"
 )
+ATTEMPTS = 2
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 30
+
 _CHUNK_BYTES = 1 << 20
+_URL_SIGNS = "%/:?#[]@!$&'()*+,;="
+
+type Portions = Generator[DataFrame, None, None]
 
 
 class Transport(Protocol):
-    """Answers requests, which are rows with a `url` and perhaps a map of `headers`."""
+    """Answers requests: rows of a `url`, the number of its next `attempt` and perhaps `headers`."""
 
-    def buckets(self, requests: DataFrame) -> list[DataFrame]:
-        """The requests in portions that are worth storing one by one."""
+    def __call__(self, requests: DataFrame, keys: Sequence[str], journal: Journal) -> Portions:
+        """A row with an ANSWER for each attempt until one succeeds or `ATTEMPTS` are made.
 
-    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
-        """Add the columns of an ANSWER. Bodies that are too large for a cell go into `folder`."""
+        They come in portions, each of which must be stored before the next is taken.
+        """
 
 
 @dataclass(frozen=True)
@@ -55,129 +63,188 @@ class Recording:
     row_id: str = "download_id"
     keys: Sequence[str] = ("url",)
 
-    def buckets(self, requests: DataFrame) -> list[DataFrame]:
-        return [] if requests.isEmpty() else [requests]
+    def __call__(self, requests: DataFrame, keys: Sequence[str], journal: Journal) -> Portions:
+        attempt, recorded = F.col("attempt"), F.col("recorded")
 
-    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
-        in_time = ("fetched_at", self.row_id)
-        # A filter on the row number lets each task keep just a key's first rows for the shuffle.
-        turn = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*in_time))
-        due = (
-            self.answers.select(*self.keys, *in_time, "status", "content_type", "error")
-            .distinct()
-            .withColumn("turn", turn)
-            .where(F.col("turn") == attempt)
+        def ends_it(answer: Column) -> Column:
+            return (answer.status == 200) & (answer.turn >= attempt)
+
+        last = F.coalesce(F.get(F.filter(recorded, ends_it), 0).turn, F.lit(ATTEMPTS))
+        matched = pinned(
+            lookup(requests.drop("headers"), self._first_answers(), self.keys)
+            .withColumn("attempt", F.explode(F.sequence(attempt, last)))
+            .withColumn("recorded", F.get(recorded, attempt - 1))
+            .select("*", "recorded.*")
+            .drop("recorded", "turn")
         )
-        matched = pinned(requests.join(due.drop("turn"), list(self.keys), "left"))
-        bulky = [name for name in ("body", "large_body") if name in self.answers.columns]
-        bodies = self.answers.select(self.row_id, *bulky)
+        bodies = self.answers.select(self.row_id, *self._recorded("body", "large_body"))
         found = with_bulky(matched.dropna(subset=self.row_id), bodies, self.row_id)
         missing = matched.where(F.isnull(self.row_id)).fillna({"error": "connection error"})
-        return (
+        others = empty_table(requests.sparkSession, ANSWER).drop("body")
+        yield (
             found.unionByName(missing, allowMissingColumns=True)
-            .unionByName(empty_table(requests.sparkSession, LARGE_BODY), allowMissingColumns=True)
             .withColumnRenamed(self.row_id, "recorded_id")
+            .unionByName(others, allowMissingColumns=True)
+        )
+
+    def _recorded(self, *names: str) -> list[str]:
+        return [name for name in names if name in self.answers.columns]
+
+    def _first_answers(self) -> DataFrame:
+        in_time = ("fetched_at", self.row_id)
+        described = (*in_time, *self._recorded("status", "content_type", "content_length", "error"))
+        # A filter on the row number lets each task keep just a key's first rows for the shuffle.
+        turn = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*in_time))
+        return (
+            self.answers.select(*self.keys, *described)
+            .distinct()
+            .withColumn("turn", turn)
+            .where(F.col("turn") <= ATTEMPTS)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(F.struct("turn", *described))).alias("recorded"))
         )
 
 
+class _NoRedirects(HTTPRedirectHandler):
+    def redirect_request(self, *_) -> None:
+        return None
+
+
+def _open_once(request: Request, timeout: float) -> HTTPResponse:
+    return build_opener(_NoRedirects).open(request, timeout=timeout)
+
+
 @dataclass(frozen=True)
 class Network:
     """Sends GET requests from the executors. Whatever goes wrong becomes a row with an `error`.
 
     One task serves all urls of a host, and lets it rest `pause_seconds` after every request that
-    may have reached it; meanwhile it serves its other hosts. `headers` go to every host, while a
-    request's own ones go only to its url, not on to where that redirects. A body over
-    `max_cell_bytes` is streamed to a file. A bucket gives the busiest host or task about
-    `urls_per_bucket` urls. Scripts in pages are not run.
+    may have reached it. It serves up to `connections` hosts at once, each at its own pace and with
+    its own retries. Tasks put their answers in the journal every `journal_seconds`, from where they
+    are handed on every `store_seconds`, so no host waits for another to be stored.
+
+    `headers` go to every host. A request's own ones follow redirects only while these stay on its
+    host. A body over `max_cell_bytes` is streamed to a file. Scripts in pages are not run.
     """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": "macrofeeds"})
     pause_seconds: float = 5.0
     timeout_seconds: float = 30.0
     max_cell_bytes: int = 64 * 1024 * 1024
-    urls_per_bucket: int = 200
-    open_url: Callable = urlopen
-
-    def buckets(self, requests: DataFrame) -> list[DataFrame]:
-        per_host = requests.groupBy(host(F.col("url"))).count()
-        busiest, total = per_host.agg(F.max("count"), F.sum("count")).fillna(0).first()
-        per_task = total / requests.sparkSession.sparkContext.defaultParallelism
-        n_buckets = math.ceil(max(busiest, per_task) / self.urls_per_bucket)
-        bucket = F.pmod(F.xxhash64("url"), F.lit(n_buckets))
-        return [requests.where(bucket == number) for number in range(n_buckets)]
-
-    def __call__(self, requests: DataFrame, attempt: int, folder: str | None = None) -> DataFrame:
+    connections: int = 8
+    journal_seconds: float = 20.0
+    store_seconds: float = 300.0
+    open_url: Callable = _open_once
+
+    def __call__(self, requests: DataFrame, keys: Sequence[str], journal: Journal) -> Portions:
         spark = requests.sparkSession
-        schema = StructType.fromDDL(f"{schema_of(requests)}, {ANSWER}")
-        folder = qualified_path(spark, folder or scratch_folder(spark))
-        return (
+        run = NewFolder(spark, qualified_path(spark, journal.path), "run")
+        leave_marker(spark, f"{run.path}/_STARTED")
+        schema = to_arrow_schema(StructType.fromDDL(journal.schema))
+        large_bodies = qualified_path(spark, f"{journal.table.path}/large_bodies")
+        tasks = (
             requests.withColumn("host", F.lower(host(F.col("url"))))
             .repartition(spark.sparkContext.defaultParallelism, "host")
-            .withColumn("turn", F.row_number().over(Window.partitionBy("host").orderBy("url")))
+            .withColumn("turn", F.row_number().over(Window.partitionBy("host").orderBy(*keys)))
             .sortWithinPartitions("turn")
-            .mapInArrow(partial(self._fetch_all, to_arrow_schema(schema), folder), schema)
+            .mapInArrow(partial(self._serve, keys, run.path, schema, large_bodies), "none int")
         )
-
-    def _fetch_all(
-        self, schema: pa.Schema, folder: str, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        rested_at: dict[str, float] = {}
-        for request in chain.from_iterable(batch.to_pylist() for batch in batches):
-            _wait_until(rested_at.get(request["host"], 0))
-            answer = {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-            has_address = True
+        with ThreadPoolExecutor(1) as pool:
+            serving = pool.submit(inheritable_thread_target(spark)(tasks.collect))
             try:
-                answer |= self._get(request["url"], dict(request.get("headers") or ()), folder)
-            except Exception as error:
-                answer["error"] = f"{type(error).__name__}: {error}"
-                has_address = not isinstance(getattr(error, "reason", None), socket.gaierror)
-            if has_address:
-                rested_at[request["host"]] = time.monotonic() + self.pause_seconds
-            yield pa.RecordBatch.from_pylist([request | answer], schema)
-        # The next bucket or attempt may begin with any of these hosts.
-        _wait_until(max(rested_at.values(), default=0))
-
-    def _get(self, url: str, headers: Mapping[str, str], folder: str) -> dict:
-        with self._open(url, headers) as response:
+                while wait([serving], self.store_seconds).not_done:
+                    yield from journal.unstored(run.path)
+            finally:
+                journal.stop(run.path)
+        yield from journal.unstored(run.path)
+        serving.result()
+        run.discard()
+
+    def _serve(
+        self,
+        keys: Sequence[str],
+        run: str,
+        schema: pa.Schema,
+        large_bodies: str,
+        batches: Iterator[pa.RecordBatch],
+    ) -> Iterator[pa.RecordBatch]:
+        journal = TaskJournal(run, schema, self.journal_seconds)
+        requests = chain.from_iterable(batch.to_pylist() for batch in batches)
+        remaining = _remaining(requests, keys, journal.earlier([*keys, "attempt", "status"]))
+        with ThreadPoolExecutor(self.connections) as pool:
+            hosts = HostTurns(remaining, partial(self._ask, large_bodies), pool, self.connections)
+            while not journal.is_stopped() and hosts.start():
+                journal.add(answers := hosts.answers())
+                for answer in answers:
+                    if attempt := _next_attempt(answer):
+                        hosts.add(answer["request"] | {"attempt": attempt})
+            journal.add(hosts.last_answers())
+        journal.flush()
+        return iter(())
+
+    def _ask(self, large_bodies: str, request: dict) -> tuple[dict, float]:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        answer = request | {"request": request, "fetched_at": now}
+        try:
+            answer |= self._get(request["url"], dict(request.get("headers") or ()), large_bodies)
+        except Exception as error:
+            answer["error"] = f"{type(error).__name__}: {error}"
+            if isinstance(getattr(error, "reason", None), socket.gaierror):
+                return answer, 0
+        return answer, self.pause_seconds
+
+    def _get(self, url: str, headers: Mapping[str, str], large_bodies: str) -> dict:
+        with self._follow(quote(url, _URL_SIGNS), headers) as response:
             body, large_body = response.read(self.max_cell_bytes + 1), None
-            n_bytes = len(body)
+            n_bytes, announced = len(body), response.headers.get("Content-Length")
             if n_bytes > self.max_cell_bytes:
                 rest = iter(partial(response.read, _CHUNK_BYTES), b"")
-                body, large_body = None, _to_file(chain([body], rest), folder)
+                body, large_body = None, write_large_body(chain([body], rest), large_bodies)
                 n_bytes = large_body["n_bytes"]
-            if n_bytes < int(response.headers.get("Content-Length", 0)):
+            if announced and not 0 <= int(announced) <= n_bytes:
                 raise ConnectionError("the transfer was cut off")
             return {
                 "status": response.status,
                 "content_type": response.headers.get("Content-Type"),
+                "content_length": int(announced) if announced else None,
                 "body": body,
                 "large_body": large_body,
             }
 
+    def _follow(self, url: str, headers: Mapping[str, str]) -> HTTPResponse | HTTPError:
+        home = urlsplit(url).hostname
+        for _ in range(MAX_REDIRECTS + 1):
+            headers = headers if urlsplit(url).hostname == home else {}
+            response = self._open(url, headers)
+            target = response.headers.get("Location")
+            if response.status not in REDIRECT_STATUSES or not target:
+                return response
+            response.close()
+            url = urljoin(url, quote(target, _URL_SIGNS, "iso-8859-1"))
+        raise ConnectionError("too many redirects")
+
     def _open(self, url: str, headers: Mapping[str, str]) -> HTTPResponse | HTTPError:
         # Links come from foreign pages, and must not make an executor read its own files.
         if not url.lower().startswith(("http://", "https://")):
             raise ValueError("not a web address")
-        request = Request(quote(url, safe="%/:?#[]@!$&'()*+,;="), headers=dict(self.headers))
-        for name, value in headers.items():
-            request.add_unredirected_header(name, value)
+        request = Request(url, headers={**self.headers, **headers})
         try:
             return self.open_url(request, timeout=self.timeout_seconds)
         except HTTPError as refusal:
             return refusal
 
 
-def _wait_until(moment: float) -> None:
-    time.sleep(max(moment - time.monotonic(), 0))
+def _next_attempt(answer: dict) -> int | None:
+    is_settled = answer.get("status") == 200 or answer["attempt"] >= ATTEMPTS
+    return None if is_settled else answer["attempt"] + 1
 
 
-def _to_file(chunks: Iterable[bytes], folder: str) -> dict:
-    """Write a body to a file of a new name, and describe it."""
-    files, path = task_file_system(folder)
-    files.create_dir(path)
-    name, digest, n_bytes = uuid.uuid4().hex, hashlib.sha256(), 0
-    with files.open_output_stream(f"{path}/{name}") as file:
-        for chunk in chunks:
-            n_bytes += file.write(chunk)
-            digest.update(chunk)
-    return {"path": f"{folder}/{name}", "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+def _remaining(
+    requests: Iterator[dict], keys: Sequence[str], earlier: Iterator[dict]
+) -> Iterator[dict]:
+    """The requests that the `earlier` answers have not settled, each with its next attempt."""
+    in_order = sorted(earlier, key=lambda answer: answer["attempt"])
+    attempts = {tuple(answer[key] for key in keys): _next_attempt(answer) for answer in in_order}
+    for request in requests:
+        if attempt := attempts.get(tuple(request[key] for key in keys), request["attempt"]):
+            yield request | {"attempt": attempt}

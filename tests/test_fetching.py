@@ -2,30 +2,50 @@
 
 import io
 import sys
+import time
 from datetime import date
 from hashlib import sha256
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
 from macrofeeds.plans.feeds.daily_run import run_all_feeds, run_live_feeds
+from macrofeeds.plans.feeds.file_collection import watchlist_file_collection
 from macrofeeds.plans.feeds.published_files import file_archive
-from macrofeeds.plans.files.fetching import fetch_live_sites, fetch_with_retry, watchlist_daily_poll
+from macrofeeds.plans.files.fetching import (
+    fetch_live_sites,
+    fetch_with_retry,
+    fetched_table,
+    watchlist_daily_poll,
+)
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.sources.transports import Network
 from macrofeeds.workspace import Workspace
-from tests.sample_pages import chart_answer, minutes_page
-from tests.support import assert_rows, at, capture, download
+from tests.sample_pages import anchors, chart_answer, minutes_page
+from tests.support import assert_rows, at, capture, download, stop_at_write
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SITE = "https://site.example"
-MINUTES = minutes_page("ata.pdf").encode()
+PAGES = {
+    "minutes": minutes_page("ata.pdf"),
+    "survey": anchors("download", "https://files.example/moved"),
+    "abroad": anchors("download", "https://files.example/emigrated"),
+    "broken": anchors("download", "https://files.example/down"),
+}
+REDIRECTS = {
+    "moved": "/new/headers",
+    "emigrated": "https://other.example/returning",
+    "returning": "https://files.example/headers",
+    "loop": "loop",
+    "local": "file:///made/up",
+}
 
 
 class FakeSite:
@@ -50,8 +70,15 @@ class FakeSite:
         body = f"olá {request.get_header('User-agent')}".encode("latin-1") * (
             99 if name == "huge" else 1
         )
-        if name == "minutes":
-            body = MINUTES
+        if name in PAGES:
+            body = PAGES[name].encode()
+        if name in REDIRECTS:
+            moved = {"Location": REDIRECTS[name]}
+            raise HTTPError(request.full_url, 302, "Found", moved, io.BytesIO())
+        if name.startswith("slow"):
+            deadline = time.monotonic() + 120
+            while not self.log.with_name("go").exists() and time.monotonic() < deadline:
+                time.sleep(0.05)
         if name == "headers":
             body = " ".join(sorted(map("=".join, request.header_items()))).encode()
         headers = {
@@ -77,12 +104,12 @@ def test_polling_stores_every_attempt_and_never_asks_twice(inputs, site):
         captures = inputs.run(fetch_live_sites, day="2024-01-05", transport=network)
         assert site.requests() == sorted(["ok%20%C3%A9", "huge", *names[1:4] * 2])
         assert_rows(
-            captures.select("feed", "status", "body", F.substring_index("error", " file:", 1)),
+            captures.select("feed", "status", "body", "error"),
             [("treasury", 200, "olá tester", None)] * 2
             + [("treasury", 503, "busy", None)]
             + [("treasury", None, None, "TimeoutError: no answer in 30.0 s")] * 2
             + [("treasury", None, None, "ConnectionError: the transfer was cut off")] * 2
-            + [("treasury", 200, None, "the body is in")]
+            + [("treasury", 200, "olá tester" * 99, None)]
             + [("pmi", None, None, "ValueError: not a web address")] * 2,
         )
     first_ids = {row.doc_id for row in captures.collect()}
@@ -93,10 +120,10 @@ def test_polling_stores_every_attempt_and_never_asks_twice(inputs, site):
     assert (len(first_ids), len(ids)) == (10, 17) and min(ids - first_ids) > max(first_ids)
 
 
-def test_a_host_rests_after_every_request_across_failures_buckets_and_attempts(inputs, site):
+def test_a_host_rests_after_every_request_across_failures_and_attempts(inputs, site):
     names = ["a", "b", "c", "cut", "down"]
     inputs.add("watchlist", [(f"{SITE}/{name}", "pmi", date(2024, 1, 1), None) for name in names])
-    network = Network(pause_seconds=0.4, urls_per_bucket=3, open_url=site)
+    network = Network(pause_seconds=0.4, open_url=site)
     captures = inputs.run(fetch_live_sites, transport=network).collect()
     times = sorted(capture.fetched_at for capture in captures)
     assert len(times) == 7
@@ -123,20 +150,101 @@ def test_a_large_answer_is_stored_whole_in_a_file(inputs, site):
     assert [file.read_bytes() for file in inputs.out.rglob("large_bodies/*")] == [body]
 
 
-def test_a_stop_in_the_middle_of_an_attempt_loses_no_stored_bucket(inputs, site, monkeypatch):
-    inputs.add("fetch_queue", [(n, f"{SITE}/{n}", at(1)) for n in range(12)])
-    network, append = Network(pause_seconds=0, urls_per_bucket=4, open_url=site), Table.append
+def test_fast_hosts_are_stored_while_a_slow_one_waits_and_a_stop_loses_nothing(
+    inputs, site, monkeypatch
+):
+    fast = [f"https://host{n}.example/{n}" for n in range(40)] + ["https://again.example/flaky"]
+    slow = [f"{SITE}/slow{n}" for n in range(3)]
+    inputs.add("fetch_queue", [(n, url, at(1)) for n, url in enumerate(slow + fast)])
+    network = Network(pause_seconds=2, journal_seconds=0, store_seconds=0.1, open_url=site)
+    append = Table.append
 
-    def append_then_stop(table: Table, rows) -> None:
+    def stop_once_the_fast_ones_are_stored(table: Table, rows) -> None:
         append(table, rows)
-        raise OSError("made-up stop")
+        if (stored := table.read().where("status = 200")).count() >= len(fast):
+            assert_rows(stored.select("url"), [(url,) for url in fast])
+            site.log.with_name("go").touch()
+            raise OSError("made-up stop")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
-        patch.setattr(Table, "append", append_then_stop)
+        patch.setattr(Table, "append", stop_once_the_fast_ones_are_stored)
         inputs.run(fetch_with_retry, transport=network)
-    assert 0 < len(site.requests()) < 12
-    assert inputs.run(fetch_with_retry, transport=network).count() == 12
-    assert site.requests() == sorted(map(str, range(12)))
+    assert "slow0" in site.requests() and "slow2" not in site.requests()
+    result = inputs.run(fetch_with_retry, transport=Network(pause_seconds=0, open_url=site))
+    assert_rows(result.select("url", "status"), [(url, 200) for url in slow + fast])
+    assert site.requests() == sorted(["flaky", *(url.rpartition("/")[2] for url in slow + fast)])
+
+
+def test_answers_that_never_reached_the_table_are_not_asked_for_again(inputs, site):
+    inputs.add("fetch_queue", [(1, f"{SITE}/a", at(1)), (2, f"{SITE}/down", at(1))])
+    network = Network(pause_seconds=0, open_url=site)
+    with stop_at_write("answers"):
+        inputs.run(fetch_with_retry, transport=network)
+    for _ in range(2):
+        result = inputs.run(fetch_with_retry, transport=network)
+        assert_rows(result.select("attempts", "status"), [(1, 200), (2, None)])
+    assert site.requests() == ["a", "down", "down"]
+    assert inputs.spark.read.parquet(inputs.space.path("fetch_with_retry/answers/0*")).count() == 3
+
+
+def test_a_repeated_task_goes_on_where_the_lost_one_was(site, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    schema = pa.schema({"url": pa.string(), "attempt": pa.int32(), "status": pa.int32()})
+    network = Network(pause_seconds=0, open_url=site)
+    for names in (["a", "down"], ["a", "down", "b"]):
+        requests = [{"url": f"{SITE}/{name}", "host": "h", "attempt": 1} for name in names]
+        batches = [pa.RecordBatch.from_pylist(requests)]
+        network._serve(["url"], f"file:{tmp_path}", schema, f"file:{tmp_path}", batches)
+    assert site.requests() == ["a", "b", "down", "down"]
+
+
+def test_a_redirect_may_neither_loop_nor_leave_the_web(site):
+    network = Network(open_url=site)
+    errors = [network._ask("", {"url": f"{SITE}/{name}"})[0]["error"] for name in ("loop", "local")]
+    assert errors == ["ConnectionError: too many redirects", "ValueError: not a web address"]
+
+
+def test_a_file_is_asked_for_with_all_headers_of_its_own_source(inputs, site):
+    sources = {"a": "survey", "b": "survey", "c": "abroad", "d": "broken", "e": "down", "f": "ok"}
+    watched = [(f"https://{host}/{page}", "household_debt") for host, page in sources.items()]
+    inputs.add("watchlist", [(*source, date(2024, 1, 1), None) for source in watched])
+    rules = {"household_debt": {"Referer": "{origin}/"}, "b": {"Tag": "b"}, "pmi": {"Tag": "pmi"}}
+    network = Network({"Agent": "x"}, pause_seconds=0, max_cell_bytes=30, open_url=site)
+    for _ in range(2):
+        files = inputs.run(watchlist_file_collection, transport=network, headers=rules)
+    answers = [(f"https://{host}/", 1, 200) for host in "abc"] + [("https://d/", 2, None)]
+    assert_rows(files.select("referer", "attempts", "status"), answers)
+    archived = file_archive(inputs.space, "household_debt_archive").read().orderBy("url")
+    sent = [b"Agent=x Referer=https://a/", b"Agent=x Referer=https://b/ Tag=b", b"Agent=x"]
+    assert [row.body for row in archived.collect()] == sent
+    assert site.requests().count("headers") == 3 and site.requests().count("down") == 4
+    assert fetched_table(inputs.space, "downloads").read().count() == 5
+    assert_rows(
+        inputs.space.rejects().select("url", "reason"),
+        [
+            ("https://e/down", "no_response"),
+            ("https://f/ok", "no_link"),
+            ("https://files.example/down", "no_response"),
+        ],
+    )
+
+
+def test_a_failed_download_of_a_later_day_leaves_the_collected_file(inputs):
+    page, file = anchors("download", "/peic.xlsx"), f"{SITE}/peic.xlsx"
+    inputs.add("watchlist", [(f"{SITE}/a/page", "household_debt", date(2024, 1, 1), None)])
+    inputs.add("captures", [capture(day, None, page, fetched_at=at(day)) for day in (1, 2, 3)])
+    answers = [(1, b"old", 200), (2, b"busy", 503), (2, b"new", 200), (3, b"busy", 503)]
+    inputs.add(
+        "downloads",
+        [
+            download(n, file, body, fetched_at=at(day), status=status)
+            for n, (day, body, status) in enumerate(answers)
+        ],
+    )
+    files = inputs.run(watchlist_file_collection).select("doc_id", "attempts", "status", "n_bytes")
+    assert_rows(files, [(1, 1, 200, 3), (2, 2, 200, 3), (3, 2, None, None)])
+    archived = file_archive(inputs.space, "household_debt_archive").read()
+    assert_rows(archived.select("file_name", "body"), [("peic.xlsx", b"new")])
 
 
 def test_replayed_polls_are_stored_once_as_captures_for_the_daily_run(inputs):
@@ -175,7 +283,7 @@ def test_a_live_run_needs_nothing_but_a_watchlist(spark, site, tmp_path):
     watched = [(f"{SITE}/{name}", feed, date(2024, 1, 1), None) for name, feed in feeds.items()]
     watchlist = spark.createDataFrame(watched, SCHEMAS["watchlist"])
     watchlist.write.parquet(f"{space.data_dir}/watchlist.parquet")
-    network = Network(pause_seconds=0, open_url=site)
+    network = Network(pause_seconds=0, max_cell_bytes=10, open_url=site)
     expected = [("policy_minutes_archive", 0, 0, 1, 1), ("reservoir_levels", 2, 0, 0, 0)]
     for _ in range(2):
         ledger = run_live_feeds(spark, space.data_dir, space.out_dir, network)
