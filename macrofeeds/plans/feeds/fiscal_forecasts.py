@@ -16,8 +16,7 @@ from macrofeeds.plans.feeds.collector import (
     once_each,
     rows_of,
 )
-from macrofeeds.plans.histories.forecasts import FORECAST, as_stored, stored_history
-from macrofeeds.plans.histories.stored import FORECASTS
+from macrofeeds.plans.histories.stored import FORECAST, FORECASTS
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.exports import csv_line, write_lines
 from macrofeeds.sources.tables import CAPTURE_ORDER
@@ -106,22 +105,23 @@ def _publish_history(outcomes: DataFrame, space: Workspace, _job: str) -> DataFr
 
 
 def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
-    history, stored = stored_history(space)
+    stored = FORECASTS.read(space)
     listed = rows_of(outcomes).select(*FORECAST, "value_text", *CAPTURE_ORDER, "pos")
-    oldest = first_per_key(listed, FORECAST, [*CAPTURE_ORDER, "pos"]).drop("fetched_at", "pos")
+    oldest = first_per_key(listed, FORECAST, [*CAPTURE_ORDER, "pos"]).drop("fetched_at")
     added, _ = in_parallel(
         space.spark,
         lambda: pinned(oldest.join(stored, list(FORECAST), "left_anti")),
-        lambda: history.start_from(stored),
+        lambda: FORECASTS.start(space),
     )
-    history.append(as_stored(added))
-    return added
+    FORECASTS.extend(space, added, "backfill", "doc_id")
+    return added.drop("pos")
 
 
 FISCAL_FORECASTS = Collector("fiscal_forecasts", parse_forecasts, _publish_vintages, GRID)
 FISCAL_FORECAST_HISTORY = Collector(
     "fiscal_forecast_history", parse_forecasts, _publish_history, GRID
 )
+FORECAST_BACKFILL = Collector("forecast_append_once", parse_forecasts, _publish_new_keys, GRID)
 
 
 def fiscal_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,8 +149,7 @@ def forecast_append_once(
 
     A value comes from the oldest capture that has it. A second run adds nothing.
     """
-    job = Collector("forecast_append_once", parse_forecasts, _publish_new_keys)
-    return job.run(Workspace(spark, data_dir, out_dir))
+    return FORECAST_BACKFILL.run(Workspace(spark, data_dir, out_dir))
 
 
 JOBS = (fiscal_forecasts, fiscal_forecast_history, forecast_append_once)

@@ -5,33 +5,11 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.numbers import local_number
 from macrofeeds.operators.sequences import exact_medians
-from macrofeeds.plans.histories.stored import FORECASTS
-from macrofeeds.sinks.tables import Table
+from macrofeeds.plans.histories.stored import FORECAST, FORECASTS
 from macrofeeds.workspace import Workspace
 
-FORECAST = ("url", "release_date", "topic", "target_year")
 TRACK = ("url", "topic", "target_year")
 STANDS_FOR_DAYS = 90
-STORED = (
-    "url string, release_date date, topic string, target_year int, entry_id long, doc_id long, "
-    "value_text string, n_copies long, conflict boolean"
-)
-
-
-def as_stored(forecasts: DataFrame) -> DataFrame:
-    """Single forecasts that have an `entry_id` or a `doc_id`, as rows of the stored history."""
-    absent_ids = {"entry_id", "doc_id"} - set(forecasts.columns)
-    nulls = dict.fromkeys(absent_ids, F.lit(None).cast("long"))
-    return forecasts.withColumns(
-        {**nulls, "n_copies": F.lit(1).cast("long"), "conflict": F.lit(False)}
-    )
-
-
-def stored_history(space: Workspace) -> tuple[Table, DataFrame]:
-    """The table that backfills and compactions maintain, and its rows: at first, the input's."""
-    table = space.table("forecast_history", STORED)
-    rows = table.read() if table.exists() else as_stored(space.read_optional("forecast_history"))
-    return table, rows
 
 
 def forecast_history_compaction(
@@ -39,22 +17,14 @@ def forecast_history_compaction(
 ) -> DataFrame:
     """Rewrite the history so that each forecast stands once, and flag copies that disagree.
 
-    The first stored copy wins. The result replaces the stored history only once it is completely
-    written, and compacting it again changes nothing.
+    The first stored copy wins; `entry_id` is null unless that was given. The result replaces the
+    history that the daily run extends, but only once it is completely written. No compacted capture
+    is appended again, and compacting again changes nothing.
     """
-    table, history = stored_history(Workspace(spark, data_dir, out_dir))
-    # Within a struct, null is a value like any other.
-    value = F.struct("value_text")
-    table.replace(
-        history.groupBy(*FORECAST).agg(
-            F.min("entry_id").alias("entry_id"),
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("value_text", F.struct("entry_id")).alias("value_text"),
-            F.sum("n_copies").alias("n_copies"),
-            (F.bool_or("conflict") | (F.min(value) != F.max(value))).alias("conflict"),
-        )
-    )
-    return table.read().drop("doc_id")
+    space = Workspace(spark, data_dir, out_dir)
+    FORECASTS.compact(space)
+    entry_id = F.when(F.col("is_given"), F.col("entry_id")).alias("entry_id")
+    return FORECASTS.read(space).select(*FORECAST, entry_id, "value_text", "n_copies", "conflict")
 
 
 def first_stored_forecasts(history: DataFrame) -> DataFrame:

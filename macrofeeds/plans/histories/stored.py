@@ -1,21 +1,27 @@
 """The one stored history of each feed, which collection jobs extend and analyses read.
 
 Each starts once from its input table. Until then, and without an output folder, readers get that
-table. Either way they get its columns and two more: `is_given` marks what the input table had, and
-`entry_order` rises from given through imported to captured values, and by id within each.
+table. Either way they get its columns and more: `is_given` marks what the input table had, and
+`entry_order` rises with the rank of a value's `origin`, and by `source_id` within a rank. So which
+copy of a value comes first does not depend on how late a capture was collected.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrofeeds.functions.numbers import is_finite
+from macrofeeds.functions.text import mapped
+from macrofeeds.session import pinned
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.tables import SCHEMAS
 from macrofeeds.workspace import Workspace
 
-ORIGINS = ["history", "import", "capture"]
+ORIGIN_RANKS = {"history": 0, "import": 1, "backfill": 2, "capture": 3, "stream": 3}
+SOURCE = ("origin", "source_id")
+FORECAST = ("url", "release_date", "topic", "target_year")
 READING = ("url", "reading_day")
 READINGS = (
     "url string, reading_day date, actual double, change string, origin string, source_id long, "
@@ -24,57 +30,141 @@ READINGS = (
 
 
 def _given(space: Workspace, name: str) -> DataFrame:
-    order = {"is_given": F.lit(True), "entry_order": F.col("entry_id")}
-    return space.read_optional(name).withColumns(order)
+    entry_id = F.col("entry_id")
+    tags = {"origin": F.lit("history"), "source_id": entry_id, "pos": F.lit(None).cast("int")}
+    order = {"is_given": F.lit(True), "entry_order": entry_id}
+    return space.read_optional(name).withColumns(tags | order)
+
+
+def entry_order(origin: Column, source_id: Column, pos: Column) -> Column:
+    """One number that sorts as the rank of the origin, the source and the position do."""
+    rank = mapped(origin, ORIGIN_RANKS).cast("decimal(38)")
+    return (rank * (1 << 32) * (1 << 32) + source_id) * (1 << 32) + pos
 
 
 def _as_entries(stored: DataFrame, pos: Column) -> DataFrame:
-    rank = F.array_position(F.lit(ORIGINS), F.col("origin")).cast("decimal(38)")
-    order = (rank * (1 << 32) * (1 << 32) + F.col("source_id")) * (1 << 32) + pos
+    order = entry_order(*map(F.col, SOURCE), pos)
     return stored.withColumns({"entry_id": F.col("source_id"), "entry_order": order})
 
 
 @dataclass(frozen=True)
 class CsvHistory:
-    """A history that only grows. A row names its `origin`, its `source_id` and its `pos` there."""
+    """A history of values, each of which names its `origin`, its `source_id` and `pos` there."""
 
     given: str
     path: str
 
+    bookkeeping = "pos int"
+
     def table(self, space: Workspace) -> Table:
         """Where it is stored."""
         values = SCHEMAS[self.given].removeprefix("entry_id long, ")
-        return space.table(self.path, f"origin string, source_id long, {values}, pos int", "csv")
+        schema = f"origin string, source_id long, {values}, {self.bookkeeping}"
+        return space.table(self.path, schema, "csv")
 
     def read(self, space: Workspace) -> DataFrame:
-        """All its values."""
+        """All its values as of now."""
         table = self.table(space)
         if not table.exists():
             return _given(space, self.given)
         stored = table.read().withColumn("is_given", F.col("origin") == "history")
         return _as_entries(stored, F.zeroifnull("pos"))
 
+    def start(self, space: Workspace) -> None:
+        """Fill it from its input table, unless that was done."""
+        table = self.table(space)
+        table.start_from(_tagged(table, space.read_optional(self.given), "history", "entry_id"))
+
+    def extend(self, space: Workspace, rows: DataFrame, origin: str, source_id: str) -> None:
+        """Append all of `rows`."""
+        self.start(space)
+        table = self.table(space)
+        table.append(_tagged(table, rows, origin, source_id))
+
     def append(self, space: Workspace, rows: DataFrame, origin: str, source_id: str) -> DataFrame:
-        """Append the `rows` of those sources that it lacks, and read it all back.
+        """Append the `rows` of those sources that it has never taken, and read it all back.
 
-        Values are never merged, but no capture or file is appended twice, so a run can be repeated.
+        Values are not merged, but no capture or file is appended twice, so a run can be repeated.
         """
+        # Planned before the history is started, so a first run does not read back what it wrote.
+        taken = self.sources(space).where(F.col("origin") == origin).drop("origin").distinct()
+        new_rows = rows.join(taken.toDF(source_id, "url"), [source_id, "url"], "left_anti")
+        self.extend(space, new_rows, origin, source_id)
+        return self.table(space).read().drop(*StructType.fromDDL(self.bookkeeping).names)
 
-        def tagged(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
-            pos = F.col("pos") if "pos" in rows.columns else F.lit(None).cast("int")
-            tags = {"origin": F.lit(origin), "source_id": F.col(source_id), "pos": pos}
-            return rows.withColumns(tags)
+    def sources(self, space: Workspace) -> DataFrame:
+        """The `origin`, `source_id` and `url` of all that it has ever taken, with repeats."""
+        return self.table(space).read().select(*SOURCE, "url")
 
-        table = self.table(space)
-        # Planned before the history is started, so a first run does not read back what it wrote.
-        new_rows = table.lacking(tagged(rows, origin, source_id), ["origin", "source_id", "url"])
-        table.start_from(tagged(space.read_optional(self.given), "history", "entry_id"))
-        table.append(new_rows)
-        return table.read().drop("pos")
+
+def _tagged(table: Table, rows: DataFrame, origin: str, source_id: str) -> DataFrame:
+    absent = [field for field in StructType.fromDDL(table.schema) if field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return rows.withColumns(nulls | {"origin": F.lit(origin), "source_id": F.col(source_id)})
+
+
+class ForecastHistory(CsvHistory):
+    """The history that backfills, daily appends, imports and the stream of forecasts all extend.
+
+    Compaction leaves each forecast's first copy, which then carries the tallies of all: how many
+    copies there were, how many of them given or backfilled, and whether they were in conflict.
+    """
+
+    bookkeeping = "pos int, n_copies long, n_given long, n_backfilled long, conflict boolean"
+
+    def read(self, space: Workspace) -> DataFrame:
+        """All its rows as of now, each with the tallies of the copies that it stands for."""
+        rows = super().read(space)
+        alone = {
+            "n_copies": F.lit(1).cast("long"),
+            "n_given": F.col("is_given").cast("long"),
+            "n_backfilled": (F.col("origin") == "backfill").cast("long"),
+            "conflict": F.lit(False),
+        }
+        if "n_copies" not in rows.columns:
+            return rows.withColumns(alone)
+        return rows.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
+
+    def keyed(self, space: Workspace) -> DataFrame:
+        """One row per forecast: its first copy, with the tallies of all its `n_rows`."""
+        first = F.struct(*SOURCE, "pos", "value_text")
+        # Within a struct, null is a value like any other.
+        value = F.struct("value_text")
+        return (
+            self.read(space)
+            .groupBy(*FORECAST)
+            .agg(
+                F.min_by(first, F.struct("entry_order", "origin")).alias("first"),
+                F.count("*").alias("n_rows"),
+                *[F.sum(name).alias(name) for name in ("n_copies", "n_given", "n_backfilled")],
+                (F.bool_or("conflict") | (F.min(value) != F.max(value))).alias("conflict"),
+            )
+            .select("*", "first.*")
+            .drop("first")
+        )
+
+    def compact(self, space: Workspace) -> None:
+        """Replace it by its `keyed` rows, unless no forecast stands twice.
+
+        Its sources are noted first, so none is appended again because its rows are gone.
+        """
+        table, kept = self.table(space), pinned(self.keyed(space))
+        if table.exists():
+            if kept.where(F.col("n_rows") > 1).isEmpty():
+                return
+            appended = super().sources(space).where(F.col("origin") != "history").distinct()
+            self._compacted_sources(space).append_new(appended, appended.columns)
+        table.replace(kept)
+
+    def sources(self, space: Workspace) -> DataFrame:
+        return super().sources(space).union(self._compacted_sources(space).read())
+
+    def _compacted_sources(self, space: Workspace) -> Table:
+        return space.table(f"{self.path}_sources", "origin string, source_id long, url string")
 
 
 LEVELS = CsvHistory("reservoir_history", "reservoir_levels/history")
-FORECASTS = CsvHistory("forecast_history", "fiscal_forecast_history/history")
+FORECASTS = ForecastHistory("forecast_history", "fiscal_forecast_history/history")
 
 
 def readings_table(space: Workspace) -> Table:

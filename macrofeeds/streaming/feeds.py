@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import first_per_key
+from macrofeeds.operators.keyed import first_per_key, within_range
 from macrofeeds.plans.feeds import open_interest, pmi
 from macrofeeds.plans.feeds.collector import accepted, rows_of
 from macrofeeds.plans.feeds.fiscal_forecasts import parse_forecasts
 from macrofeeds.plans.feeds.reservoirs import parse_levels
-from macrofeeds.plans.histories.forecasts import FORECAST
+from macrofeeds.plans.histories.stored import FORECAST, FORECASTS, entry_order
 from macrofeeds.session import pinned
-from macrofeeds.sinks.tables import KeyedTable
 from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.streaming.runner import collect_captures
 from macrofeeds.workspace import Workspace
 
 LEVELS = "url string, day date, subsystem string, level double, doc_id long, precedence long"
-FORECASTS = (
-    "url string, release_date date, topic string, target_year int, value_text string, doc_id long, "
-    "precedence long, was_given boolean"
-)
 READINGS = "url string, reading_day date, actual double, doc_id long, fetched_at timestamp_ntz"
 SNAPSHOTS = (
     "url string, doc_id long, fetched_at timestamp_ntz, layout int, "
@@ -27,13 +22,6 @@ SNAPSHOTS = (
 )
 
 
-def _keep_lowest_ids(history: KeyedTable, rows: DataFrame, day: str, *ties: str) -> None:
-    """Append the keys that are new, and those that have come again with a lower `doc_id`."""
-    first = first_per_key(rows, history.keys, ["doc_id", *ties])
-    ranked = pinned(first.withColumn("precedence", F.bitwise_not("doc_id")))
-    history.append(history.newer(ranked, rising=day))
-
-
 def stream_reservoir_history(
     spark: SparkSession,
     data_dir: str,
@@ -47,7 +35,9 @@ def stream_reservoir_history(
     history = space.keyed_table(f"{job}/history", LEVELS, key, ["precedence"])
 
     def store(outcomes: DataFrame) -> None:
-        _keep_lowest_ids(history, rows_of(outcomes).select(*key, "level", "doc_id"), "day")
+        first = first_per_key(rows_of(outcomes).select(*key, "level", "doc_id"), key, ["doc_id"])
+        ranked = pinned(first.withColumn("precedence", F.bitwise_not("doc_id")))
+        history.append(history.newer(ranked, rising="day"))
 
     collect_captures(space, job, "reservoirs", parse_levels, store, files_per_batch)
     return history.read().drop("precedence")
@@ -59,21 +49,27 @@ def stream_forecast_history(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Continue `forecast_history` from arriving pages, storing a release only once."""
+    """Continue the stored forecast history from arriving pages, storing a release only once.
+
+    A forecast is appended if it is new, or if it has come again in a capture with a lower id. The
+    result shows each forecast's first copy; `doc_id` is null if that was given or imported.
+    """
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_forecast_history"
-    history = space.keyed_table(f"{job}/history", FORECASTS, FORECAST, ["was_given", "precedence"])
-    earlier = first_per_key(space.read_optional("forecast_history"), FORECAST, ["entry_id"])
-    no_ids = dict.fromkeys(("doc_id", "precedence"), F.lit(None).cast("long"))
-    history.start_from(earlier.withColumns({**no_ids, "was_given": F.lit(True)}))
+    FORECASTS.start(space)
 
     def store(outcomes: DataFrame) -> None:
         listed = rows_of(outcomes).select(*FORECAST, "value_text", "doc_id", "pos")
-        captured = listed.withColumn("was_given", F.lit(False))
-        _keep_lowest_ids(history, captured, "release_date", "pos")
+        first = pinned(first_per_key(listed, FORECAST, ["doc_id", "pos"]))
+        nearby = within_range(FORECASTS.read(space), first, "release_date")
+        stored = nearby.groupBy(*FORECAST).agg(F.min("entry_order").alias("stored"))
+        precedes = entry_order(F.lit("stream"), F.col("doc_id"), F.col("pos")) < F.col("stored")
+        new = first.join(stored, list(FORECAST), "left").where(F.isnull("stored") | precedes)
+        FORECASTS.extend(space, new, "stream", "doc_id")
 
     collect_captures(space, job, "fiscal_forecasts", parse_forecasts, store, files_per_batch)
-    return history.read().drop(*history.order)
+    doc_id = F.when(~F.col("origin").isin("history", "import"), F.col("source_id"))
+    return FORECASTS.keyed(space).select(*FORECAST, "value_text", doc_id.alias("doc_id"))
 
 
 def stream_pmi_latest(

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from copy import copy
 from datetime import date, datetime
 from decimal import Decimal
 from hashlib import sha256
@@ -138,6 +139,10 @@ def last_piece(url: str) -> str:
     return url.split("/")[-1]
 
 
+def digest(body) -> tuple:
+    return (len(body), sha256(body).hexdigest()) if isinstance(body, bytes) else (None, None)
+
+
 class Expected:
     """Each public method gives the rows of the job of that name."""
 
@@ -379,6 +384,76 @@ class Expected:
 
         return self._archive("fuel_report", find)
 
+    def _listed_files(self) -> Iterator[tuple]:
+        """The job, capture, page, address and name of each listing, oldest capture first."""
+        for job in FEEDS:
+            if job.endswith("_archive"):
+                for doc_id, url, *_, file_url, name, _, _ in getattr(self, job)():
+                    yield job, doc_id, url, file_url, name
+
+    def _downloads_by_day(self) -> dict[tuple, list[dict]]:
+        by_day = defaultdict(list)
+        for row in self._downloads:
+            by_day[row["url"], row["fetched_at"].date()].append(row)
+        return by_day
+
+    def archive_repair(self):
+        checks = sql_result("archive_payload_check", self._data_dir)[1]
+        verdicts = {row[0]: row[-1] for row in checks if row[-2] is not None}
+        days = {row["doc_id"]: row["fetched_at"].date() for row in self._captures}
+        by_day, files, latest = self._downloads_by_day(), defaultdict(dict), {}
+        for job, doc_id, url, file_url, name in self._listed_files():
+            for row in by_day[file_url, days[doc_id]]:
+                if row["download_id"] in verdicts:
+                    files[job, url, name][row["fetched_at"], row["download_id"]] = row["body"]
+            if latest.get((job, url, name), [None])[0] != doc_id:
+                latest[job, url, name] = doc_id, file_url
+        for file, (_, file_url) in latest.items():
+            copies = [(row_id, body) for (_, row_id), body in sorted(files[file].items())]
+            sound = [each for each in copies if verdicts[each[0]] in ("ok", "unknown_type")]
+            outcome = "lost" if copies else "missing"
+            if sound:
+                outcome = "sound" if sound[-1] == copies[-1] else "restored"
+            row_id, body = sound[-1] if sound else (None, None)
+            state = len(copies), verdicts[copies[-1][0]] if copies else None, outcome
+            yield *file, *state, row_id, *digest(body), None if outcome == "sound" else file_url
+
+    def watchlist_file_collection(self):
+        polls = sql_result("watchlist_daily_poll", self._data_dir)[1]
+        answered = {poll[-2]: poll for poll in polls if poll[-1] == 200}
+        polled, by_day, places = copy(self), self._downloads_by_day(), defaultdict(count)
+        polled._captures = [
+            row | {"feed": answered[row["doc_id"]][2]}
+            for row in self._captures
+            if row["doc_id"] in answered
+        ]
+        for _, doc_id, url, file_url, name in polled._listed_files():
+            _, day, feed, accept, referer, *_ = answered[doc_id]
+            first, second, *_ = by_day[file_url, day] + [{"status": None}] * 2
+            attempts, last = (1, first) if first["status"] == 200 else (2, second)
+            answer = attempts, last["status"], *digest(last["status"] == 200 and last["body"])
+            listing = url, day, next(places[doc_id]), feed, doc_id, file_url, name
+            yield *listing, accept, referer, *answer
+
+    def forecast_history_upkeep(self):
+        given = sorted(tuple(row.values()) for row in self._table("forecast_history"))
+        stored = [("given", *row[1:]) for row in given]
+        stored += [("backfilled", *row[:-1]) for row in self.forecast_append_once()]
+        stored += [("appended", *r[1:3], *r[4:]) for r in sorted(self.fiscal_forecasts())]
+        accounts, copies, before = defaultdict(Counter), defaultdict(list), {}
+        for step, *key, text in stored:
+            accounts[tuple(key[:2])][step] += 1
+            copies[tuple(key)].append(text)
+        for (url, day, *track), texts in sorted(copies.items()):
+            account = accounts[url, day]
+            account.update(removed=len(texts) - 1, kept=1, conflicts=len(set(texts)) > 1)
+            with suppress(*UNREADABLE):
+                value = number(texts[0] or "")
+                earlier, before[url, *track] = before.get((url, *track), value), value
+                account.update(forecasts=1, raised=value > earlier, lowered=value < earlier)
+        names = "given backfilled appended removed kept conflicts forecasts raised lowered".split()
+        return [(*key, *(account[name] for name in names)) for key, account in accounts.items()]
+
     def _loaded(self) -> dict[str, list[int]]:
         """For each collection job, the capture of each of its rows."""
         loaded = {
