@@ -1,103 +1,168 @@
-"""Continuing the wide CSV files of earlier runs as stored histories."""
+"""Following wide CSV files into the stored histories, also while they are rewritten and grow.
+
+Each distinct content of a path is a *delivery*. Deliveries get rising ordinals, within one run by
+path, and the histories order imported values by these. A value is known by what it says, not by
+where it stands: its path, source, day, series and text, and which repeat of all these it is in its
+file. So a new column or a dropped line makes no old value new, and a changed field is a new value.
+
+The log of values is written first, the histories catch up from it, and the deliveries are noted
+last. A stop between any two of these writes neither loses nor repeats a value.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrofeeds.functions.dates import day_first_date, four_digit_year, leading_iso_date
-from macrofeeds.functions.numbers import local_number, percent_hundredths
 from macrofeeds.functions.text import mapped
 from macrofeeds.functions.urls import last_piece
-from macrofeeds.functions.verdicts import first_unmet
-from macrofeeds.operators.json_documents import json_number
-from macrofeeds.operators.keyed import last_per_key
+from macrofeeds.operators.keyed import first_per_key, last_per_key, lookup, with_bulky
+from macrofeeds.operators.sequences import with_rank
 from macrofeeds.plans.histories.stored import (
     FORECASTS,
     LEVELS,
     READING,
+    CsvHistory,
     current_readings,
     readings_table,
 )
+from macrofeeds.plans.histories.wide_files import is_feed, judged_records, values_of
 from macrofeeds.plans.pages.saved_files import csv_inputs
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
-from macrofeeds.sources.csv_files import csv_records
+from macrofeeds.sinks.tables import Table
 from macrofeeds.workspace import Workspace
 
 JOB = "csv_history_import"
+FILE = ("path", "url")
+SAYING = ("feed", "day", "series", "target_year", "value_text")
+DELIVERIES = "source_id long, path string, url string, delivery int, sha256 string"
+VALUE_LOG = (
+    "source_id long, pos int, path string, url string, delivery int, row_pos int, feed string, "
+    "day date, series string, target_year int, value_text string, repeat int"
+)
 
 
-def _is(feed: str) -> Column:
-    return F.col("feed") == feed
+def delivery_log(space: Workspace) -> Table:
+    """The deliveries that were imported to the end, counted from 1 for each path."""
+    return space.table(f"{JOB}/deliveries", DELIVERIES)
 
 
-def _value(text: Column, col_pos: Column) -> Column:
-    """A field as a value of its file's feed; null if it is empty or stands in no value column."""
-    name, is_forecast = F.get("header", col_pos), _is("fiscal_forecasts")
-    year = F.when(is_forecast, four_digit_year(name))
-    holds_values = F.when(is_forecast, year.isNotNull()).otherwise(name.isNotNull() & (col_pos > 0))
-    value = F.struct(
-        col_pos.alias("col_pos"),
-        F.when(is_forecast, F.get("fields", 1)).otherwise(name).alias("series"),
-        year.alias("target_year"),
-        text.alias("value_text"),
-        (F.col("row_pos") * F.array_size("header") + col_pos).alias("pos"),
-    )
-    return F.when(holds_values & text.isNotNull(), value)
+def value_log(space: Workspace) -> Table:
+    """Every imported value once, with the delivery and the line that first held it."""
+    return space.table(f"{JOB}/values", VALUE_LOG)
 
 
-def _judged_records(files: DataFrame) -> DataFrame:
-    """Each record's `feed`, `day` and `values`, and the `reason` if it gives none."""
-    leading, key = F.slice("header", 1, 2), F.get("fields", 0)
-    feed = (
-        F.when(F.isnotnull("header") & F.isnull(F.get("header", 0)), "reservoirs")
-        .when(leading == F.lit(["Data", "Topics"]), "fiscal_forecasts")
-        .when(leading == F.lit(["timestamp", "actual"]), "pmi")
-    )
-    iso_day = F.when(F.length(key) == len("yyyy-mm-dd"), leading_iso_date(key))
-    reason = first_unmet(
-        {
-            "unknown_header": F.isnotnull("feed") | F.isnull("header"),
-            "no_records": F.isnotnull("row_pos"),
-            "ragged": F.array_size("fields") == F.array_size("header"),
-            "no_date": F.isnotnull("day"),
-            "no_topic": ~_is("fiscal_forecasts") | F.get("fields", 1).isNotNull(),
-            "no_values": F.array_size("values") > 0,
-        }
+def imported(space: Workspace, history: CsvHistory) -> DataFrame:
+    """A history's imported rows as read back, with `path`, `delivery`, `row_pos` and `day`."""
+    place = ["source_id", "pos"]
+    logged = value_log(space).read().select(*place, "path", "delivery", "row_pos", "day")
+    return history.read(space).where(F.col("origin") == "import").join(logged, place)
+
+
+def _last_ordinal(table: Table) -> int:
+    return table.read().agg(F.zeroifnull(F.max("source_id"))).first()[0]
+
+
+def _new_deliveries(files: DataFrame, known: Table, last_ordinal: int) -> DataFrame:
+    """The contents that their paths have not had, as DELIVERIES with their `file_id`."""
+    version = [*FILE, "sha256"]
+    digests = files.withColumn("sha256", F.sha2(F.concat_ws("", "sep", "content"), 256))
+    new = known.lacking(digests.groupBy(*version).agg(F.min("file_id").alias("file_id")), version)
+    earlier = known.read().groupBy(*FILE).agg(F.max("delivery").alias("earlier"))
+    in_this_run = F.row_number().over(Window.partitionBy(*FILE).orderBy("file_id"))
+    numbered = pinned(
+        new.join(earlier, list(FILE), "left")
+        .withColumn("delivery", F.zeroifnull("earlier") + in_this_run)
+        .drop("earlier")
     )
-    return (
-        csv_records(files)
-        .withColumn("feed", feed)
-        .withColumn("day", F.when(_is("reservoirs"), day_first_date(key)).otherwise(iso_day))
-        .withColumn("values", F.array_compact(F.transform("fields", _value)))
-        .select("file_id", "row_pos", "path", "feed", "day", "values", reason.alias("reason"))
+    ranked = with_rank(numbered, [*FILE, "delivery"], "source_id")
+    return pinned(ranked.withColumn("source_id", F.col("source_id") + last_ordinal))
+
+
+def _log_new_values(log: Table, values: DataFrame) -> None:
+    # A window holds the equal values of one file, which was a single cell a step earlier.
+    repeat = F.row_number().over(Window.partitionBy("source_id", *SAYING).orderBy("pos"))
+    identity = [*FILE, *SAYING, "repeat"]
+    known_by = values.fillna({"target_year": 0}).withColumn("repeat", repeat)
+    slim = known_by.select(*identity, "source_id", "pos", "delivery", "row_pos")
+    log.append_new(first_per_key(slim, identity, ["source_id"]), identity)
+
+
+def _append_levels(space: Workspace, logged: DataFrame) -> None:
+    levels = logged.where(is_feed("reservoirs")).withColumnsRenamed(
+        {"series": "subsystem", "value_text": "level_text"}
     )
+    if not levels.isEmpty():
+        dated = levels.withColumn("day_text", F.date_format("day", "dd/MM/yyyy"))
+        LEVELS.append(space, dated, "import", "source_id")
 
 
-def _rejects(records: DataFrame) -> list[DataFrame]:
-    """The records without values, as 'path#row', and the files without any, by their path."""
-    of_known_files = records.dropna(subset=["feed", "row_pos"])
-    files = (
-        records.groupBy("file_id", F.col("path").alias("url"))
-        .agg(F.min("reason").alias("reason"), F.count_if(F.isnull("reason")).alias("n_imported"))
-        .where(F.col("n_imported") == 0)
+def _append_forecasts(space: Workspace, logged: DataFrame) -> None:
+    forecasts = logged.where(is_feed("fiscal_forecasts")).withColumnsRenamed(
+        {"day": "release_date", "series": "topic"}
     )
-    located = of_known_files.withColumn("url", F.concat_ws("#", "path", "row_pos"))
-    return [as_rejects(rows, "csv_files") for rows in (located, files)]
+    if not forecasts.isEmpty():
+        FORECASTS.append(space, forecasts, "import", "source_id")
+
 
+def _merge_readings(space: Workspace, values: DataFrame) -> DataFrame:
+    """Insert new days and revise imported ones; return the values that differ from any other.
 
-def _insert_readings(space: Workspace, values: DataFrame) -> None:
-    """Add the days that the index history lacks; what it has may be a later revision."""
-    readings = values.where(_is("pmi") & (F.col("series") == "actual")).withColumnsRenamed(
-        {"day": "reading_day", "value": "actual", "file_id": "source_id"}
+    What was given or captured may be a later revision than a file's, so it stays.
+    """
+    listed = values.where(is_feed("pmi") & (F.col("series") == "actual")).withColumnsRenamed(
+        {"day": "reading_day", "value": "actual"}
+    )
+    current = current_readings(space)
+    stored = current.select(*READING, F.struct("actual", "origin").alias("stored"))
+    differing = pinned(
+        last_per_key(listed, READING, ["source_id", "pos"])
+        .join(stored, list(READING), "left")
+        .where(F.isnull("stored") | ~F.col("actual").eqNullSafe(F.col("stored.actual")))
     )
-    latest, current = last_per_key(readings, READING, ["source_id", "pos"]), current_readings(space)
-    new = pinned(latest.join(current, list(READING), "left_anti"))
-    if not new.isEmpty():
-        tags = {"origin": F.lit("import"), "change": F.lit("inserted"), "is_given": F.lit(False)}
-        inserted = new.select(*READING, "actual", "source_id").withColumns(tags)
-        readings_table(space).replace(current.unionByName(inserted, allowMissingColumns=True))
+    is_taken = F.isnull("stored") | (F.col("stored.origin") == "import")
+    if not differing.where(is_taken).isEmpty():
+        change = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("change")
+        taken = differing.where(is_taken).select(*READING, "actual", "source_id", change)
+        tagged = taken.withColumns({"origin": F.lit("import"), "is_given": F.lit(False)})
+        kept = current.join(taken, list(READING), "left_anti")
+        readings_table(space).replace(kept.unionByName(tagged, allowMissingColumns=True))
+    return differing.where(~is_taken).withColumn("reason", F.lit("differs_from_stored"))
+
+
+def _quarantine(space: Workspace, records: DataFrame, refused: DataFrame) -> None:
+    """Note each unusable line once, as 'path#row', and each file without values by its path."""
+    line = ["file_id", F.concat_ws("#", "path", "row_pos").alias("url"), "reason"]
+    lines = records.dropna(subset=["feed", "row_pos"]).select(*line).union(refused.select(*line))
+    all_lines_fail = F.when(F.count("reason") == F.count("*"), F.min("reason"))
+    rejects = lines.union(records.groupBy("file_id", "path").agg(all_lines_fail)).dropna()
+    once = rejects.groupBy("url", "reason").agg(F.min("file_id").alias("file_id"))
+    space.quarantine(JOB, as_rejects(once, "csv_files"), keys=["input", "url", "reason"])
+
+
+def import_deliveries(space: Workspace, files: DataFrame) -> None:
+    """Append the values of `files` that were never imported to the histories of their feeds.
+
+    `files` has the columns of the table `csv_files` and the `url` of each file's source. Rows with
+    one path are its successive contents, in the order of their ids. Known contents are not parsed.
+    """
+    spark, deliveries, log = space.spark, delivery_log(space), value_log(space)
+    last_finished = _last_ordinal(deliveries)
+    new = _new_deliveries(files, deliveries, max(last_finished, _last_ordinal(log)))
+    contents = files.select("file_id", "sep", "content")
+    delivered = pinned(with_bulky(new.select("file_id", "path"), contents, "file_id"))
+    records = pinned(judged_records(delivered))
+    values = lookup(values_of(records), new.drop("path", "sha256"), ["file_id"], "inner")
+    _log_new_values(log, values)
+    unfinished = log.read().where(F.col("source_id") > last_finished)
+    in_parallel(
+        spark,
+        lambda: _append_levels(space, unfinished),
+        lambda: _append_forecasts(space, unfinished),
+        lambda: _quarantine(space, records, _merge_readings(space, values)),
+    )
+    deliveries.append(new)
 
 
 def csv_history_import(
@@ -108,47 +173,21 @@ def csv_history_import(
     pattern: str = "*",
     urls: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Append old wide CSV files of levels, forecasts and indices to the stored histories.
+    """Follow wide CSV files of levels, forecasts and indices into the stored histories.
 
-    A file's header tells its feed. The files come from the table `csv_files`, or from a `folder`.
-    `urls` names the source of a file, by its path or its name; by default that is the path.
-    Importing a file again adds nothing. The result lists all values of the files.
+    A file's header tells its feed. The files come from the table `csv_files`, or from a `folder`,
+    and count in path order. `urls` names the source of a file, by its path or its name; by default
+    that is the path. An unchanged file adds nothing, and a grown one just its new values. A changed
+    value is appended behind the old one; a changed index reading revises an imported one, and is
+    quarantined if it contradicts a given or captured one. The result lists all values of the files.
     """
     space = Workspace(spark, data_dir, out_dir)
-    records = pinned(_judged_records(csv_inputs(space, JOB, folder, pattern)))
-    text, path = F.col("value_text"), F.col("path")
-    number = (
-        F.when(_is("reservoirs"), percent_hundredths(text) / 100)
-        .when(_is("pmi"), json_number(text))
-        .otherwise(local_number(text))
-    )
+    files, path = csv_inputs(space, JOB, folder, pattern), F.col("path")
     spellings = (path, F.regexp_replace(path, r"\Afile:", ""), last_piece(path))
     url = F.coalesce(*[mapped(spelling, urls) for spelling in spellings if urls], path)
-    values = (
-        records.where(F.isnull("reason"))
-        .select("*", F.inline("values"))
-        .drop("values", "reason")
-        .withColumns({"value": number, "url": url})
-    )
-    levels = values.where(_is("reservoirs")).withColumns(
-        {
-            "day_text": F.date_format("day", "dd/MM/yyyy"),
-            "subsystem": F.col("series"),
-            "level_text": text,
-        }
-    )
-    forecasts = values.where(_is("fiscal_forecasts")).withColumnsRenamed(
-        {"day": "release_date", "series": "topic"}
-    )
-    in_parallel(
-        spark,
-        lambda: LEVELS.append(space, levels, "import", "file_id"),
-        lambda: FORECASTS.append(space, forecasts, "import", "file_id"),
-        lambda: _insert_readings(space, values),
-        lambda: space.quarantine(JOB, *_rejects(records)),
-    )
+    import_deliveries(space, files.withColumn("url", url))
     place = ["file_id", "row_pos", "col_pos", "path"]
-    return values.select(*place, "feed", "day", "series", "target_year", "value_text", "value")
+    return values_of(pinned(judged_records(files))).select(*place, *SAYING, "value")
 
 
 JOBS = (csv_history_import,)
