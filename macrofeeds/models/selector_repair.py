@@ -7,6 +7,7 @@ did it, unless that path or class means something else in the accepted pages. If
 still takes that element, the page was rejected for another reason and needs no proposal.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,14 +38,17 @@ class Target:
     """What a feed's jobs look for: an element whose link or text shows `form`.
 
     Of those at `place` that also show `needs`, they take the first, or all if there are `many`.
+    They read it, or what lies at the path `below` it, into the `field` of their selection.
     """
 
     feed: str
     name: str
+    field: str
     place: ByTag | ByPath
     form: str
     needs: str = ""
     many: bool = False
+    below: str = ""
 
     def search(self) -> Column:
         """A struct of the target, a page's lookalike `elements`, and the positions `taken`."""
@@ -61,20 +65,25 @@ class Target:
 
 _FILE = r"(?i)\.(?:xlsx?|pdf|png)"
 _DOLLAR_CAPTION = f"^{open_interest.DOLLAR_FUTURES}\n"
+_VERSIONED = r"\.xlsx\?[0-9]"
+_YEAR = "(?m)^[0-9]{4}"
+_TOPIC = r"[^\W\d]{3}"
+_VALUE = r"^-?[0-9]"
+_ROWS = "/tbody/tr"
 TARGETS = (
-    Target("open_interest", "date", open_interest.RELEASE_NOTE.where, PADDED_DATE),
-    Target("open_interest", "table", open_interest.MARKET_TABLES, _DOLLAR_CAPTION),
-    Target("inflation_targets", "table", inflation_targets.TABLE, "(?m)^[0-9]{4}"),
-    Target("fiscal_forecasts", "date", fiscal_forecasts.RELEASE_NOTE.where, PADDED_DATE),
-    Target("fiscal_forecasts", "topic", fiscal_forecasts.TOPICS.where, r"[^\W\d]{3}", many=True),
-    Target("fiscal_forecasts", "value", fiscal_forecasts.VALUES.where, r"^-?[0-9]", many=True),
-    Target("employment", "date", files.EMPLOYMENT_HEADING.where, "|".join(MONTHS)),
-    Target("household_debt", "link", files.HOUSEHOLD_DEBT_LINK.where, _FILE),
-    Target("proxy_rate", "link", ByTag("a"), r"\.xlsx\?[0-9]", needs=files.PROXY_RATE_LINK),
-    Target("treasury", "link", files.TREASURY_LINKS.where, _FILE, many=True),
-    Target("policy_minutes", "link", files.MINUTES_LINK.where, _FILE),
-    Target("fuel_report", "link", files.FUEL_IMAGE.where, _FILE),
-    Target("fuel_report", "date", files.FUEL_HEADING.where, PADDED_DATE),
+    Target("open_interest", "date", "notes", open_interest.RELEASE_NOTE.where, PADDED_DATE),
+    Target("open_interest", "table", "tables", open_interest.MARKET_TABLES, _DOLLAR_CAPTION),
+    Target("inflation_targets", "table", "found", inflation_targets.TABLE, _YEAR, below=_ROWS),
+    Target("fiscal_forecasts", "date", "notes", fiscal_forecasts.RELEASE_NOTE.where, PADDED_DATE),
+    Target("fiscal_forecasts", "topic", "topics", fiscal_forecasts.TOPICS.where, _TOPIC, many=True),
+    Target("fiscal_forecasts", "value", "values", fiscal_forecasts.VALUES.where, _VALUE, many=True),
+    Target("employment", "date", "headings", files.EMPLOYMENT_HEADING.where, "|".join(MONTHS)),
+    Target("household_debt", "link", "links", files.HOUSEHOLD_DEBT_LINK.where, _FILE),
+    Target("proxy_rate", "link", "anchors", ByTag("a"), _VERSIONED, needs=files.PROXY_RATE_LINK),
+    Target("treasury", "link", "links", files.TREASURY_LINKS.where, _FILE, many=True),
+    Target("policy_minutes", "link", "links", files.MINUTES_LINK.where, _FILE),
+    Target("fuel_report", "link", "links", files.FUEL_IMAGE.where, _FILE),
+    Target("fuel_report", "date", "headings", files.FUEL_HEADING.where, PADDED_DATE),
 )
 
 
@@ -148,20 +157,20 @@ def lookalikes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _trait_shares(known: DataFrame) -> DataFrame:
+def trait_shares(known: DataFrame, keys: Sequence[str] = SOURCE) -> DataFrame:
     """What each trait adds to a likeness, such that a typical wanted element reaches 1."""
     n_wanted = F.count_if("is_taken")
     # A trait weighs more the more wanted elements have it, and the fewer others do.
     weights = pinned(
         known.where("accepted")
         .withColumn("trait", F.explode("traits"))
-        .groupBy(*SOURCE, "trait")
+        .groupBy(*keys, "trait")
         .agg(n_wanted.alias("n_wanted"), (n_wanted / F.count("*") * n_wanted).alias("weight"))
     )
-    typical = weights.groupBy(*SOURCE).agg(
+    typical = weights.groupBy(*keys).agg(
         F.try_divide(F.sum(F.col("weight") * F.col("n_wanted")), F.max("n_wanted")).alias("typical")
     )
-    return lookup(weights, typical, SOURCE).withColumn("share", F.col("weight") / F.col("typical"))
+    return lookup(weights, typical, keys).withColumn("share", F.col("weight") / F.col("typical"))
 
 
 def page_proposals(known: DataFrame, pages: DataFrame) -> DataFrame:
@@ -173,7 +182,7 @@ def page_proposals(known: DataFrame, pages: DataFrame) -> DataFrame:
     means_another = F.col("trait").startswith("address:") & F.col("n_wanted").eqNullSafe(0)
     likeness = F.round(F.least(F.zeroifnull(F.sum("share")), F.lit(1.0)), 3)
     scored = (
-        lookup(rejected.drop("traits"), _trait_shares(known), [*SOURCE, "trait"])
+        lookup(rejected.drop("traits"), trait_shares(known), [*SOURCE, "trait"])
         .withColumn("earliness", -F.col("pos"))
         .groupBy(*PAGE, "earliness", "proposal", "is_taken", "example", "content")
         .agg(F.when(F.bool_or(means_another), 0.0).otherwise(likeness).alias("likeness"))
@@ -209,6 +218,11 @@ def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(page_proposals(elements, elements))
 
 
+def redesigned_captures(pages: DataFrame) -> DataFrame:
+    """The rows of `redesigned_pages` as successful captures."""
+    return pages.withColumns({"doc_id": F.col("page_id"), "status": F.lit(200), "error": F.lit("")})
+
+
 def redesign_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose selectors for the designs that publishers are trying out, and check each proposal.
 
@@ -216,8 +230,7 @@ def redesign_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     whose source also has an accepted capture of that day, and `n_confirmed` those in which the
     proposed element has the text or file name that the old selector takes from that capture.
     """
-    as_captures = {"doc_id": F.col("page_id"), "status": F.lit(200), "error": F.lit("")}
-    redesigned = read_table(spark, data_dir, "redesigned_pages").withColumns(as_captures)
+    redesigned = redesigned_captures(read_table(spark, data_dir, "redesigned_pages"))
     known, trials = in_parallel(
         spark,
         lambda: lookalikes(read_table(spark, data_dir, "captures")),

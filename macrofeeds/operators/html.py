@@ -1,6 +1,7 @@
 """From a table of pages to typed columns, cell rows and regular grids."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from macrofeeds.operators.keyed import spread
 from macrofeeds.operators.markup import parse
-from macrofeeds.operators.selectors import Selector
+from macrofeeds.operators.selectors import Selector, place_of
 
 REGROUP_SETTING = "spark.macrofeeds.regroupPages"
 MAX_REMEMBERED_BYTES = 32 << 20
@@ -66,6 +67,42 @@ def extract_by_kind(
     return _arranged(pages, html).mapInArrow(select_all, schema)
 
 
+def extract_at(
+    pages: DataFrame,
+    html: str,
+    kind: str,
+    places: str,
+    selectors: Mapping[str, Mapping[str, Selector]],
+) -> DataFrame:
+    """`extract_by_kind`, with each selector looking where the page's own map of `places` says.
+
+    A selector without an entry there finds nothing.
+    """
+    found = {value: _found_schema(own) for value, own in selectors.items()}
+    all_kinds = StructType([StructField(value, schema) for value, schema in found.items()])
+
+    def read(page: dict) -> dict:
+        document, moved = parse(page[html] or ""), dict(page[places] or ())
+        return {
+            page[kind]: tuple(
+                replace(each, where=place_of(moved[name])).read(document) if name in moved else []
+                for name, each in selectors[page[kind]].items()
+            )
+        }
+
+    def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_IN_MEMORY):
+                some = batch.slice(start, _PAGES_IN_MEMORY)
+                matches = [read(page) for page in some.select([html, kind, places]).to_pylist()]
+                columns = pa.array(matches, to_arrow_type(all_kinds)).flatten()
+                kept = some.drop_columns([html, places])
+                yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *found])
+
+    schema = StructType([*pages.drop(html, places).schema, *all_kinds])
+    return pages.withColumn(html, F.make_valid_utf8(html)).mapInArrow(select_all, schema)
+
+
 def _found_schema(selectors: Mapping[str, Selector]) -> StructType:
     return StructType.fromDDL(", ".join(f"`{name}` {s.schema}" for name, s in selectors.items()))
 

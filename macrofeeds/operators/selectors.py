@@ -54,6 +54,11 @@ class ByPath:
         return iter(found)
 
 
+def place_of(written: str) -> ByTag | ByPath:
+    """A place that is written as a path from the root or as 'tag.classes'."""
+    return ByPath(written) if written.startswith("/") else ByTag(*written.split(".", 1))
+
+
 @dataclass(frozen=True)
 class Elements:
     """The rendered or plain text of each match, and its `link` attribute."""
