@@ -65,7 +65,6 @@ NEAR_WORDS = 5
 STEM_LETTERS = 5
 # A labelled text votes for a term once with each of its different words that have it, up to this.
 MAX_VOTES = 8
-MAX_LEARNED_TERMS = 20_000
 # How far a term's toxic share must surely lie on the way from that of all texts to 1.
 LEARNED_TIERS = {"leaning": 0.3, "telling": 0.6, "certain": 0.9}
 
@@ -141,7 +140,7 @@ class _LexiconOfOthers(Lexicon):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. Its size is bounded by `MAX_LEARNED_TERMS` and the forest's shape."""
+    """All that scoring needs. Its size is bounded by the sample's words and the forest's shape."""
 
     lexicons: dict[str, Lexicon]
     forest: Forest
@@ -247,7 +246,7 @@ def _lift[Votes: (Column, np.ndarray)](toxic: Votes, clean: Votes, base_rate: fl
 
 
 def _telling_terms(sample: DataFrame, base_rate: float) -> pa.Table:
-    """The votes of the terms that lean most to toxic texts, or would without one clean text."""
+    """The votes of all terms that lean to toxic texts, or would without one clean text."""
     toxic, clean = F.col("toxic"), F.col("clean")
     fewest_clean = F.greatest(clean - F.when(F.col("is_stem"), MAX_VOTES).otherwise(1), F.lit(0))
     return (
@@ -255,9 +254,8 @@ def _telling_terms(sample: DataFrame, base_rate: float) -> pa.Table:
         .groupBy("term", "is_stem")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(_lift(toxic, fewest_clean, base_rate) >= min(LEARNED_TIERS.values()))
-        .orderBy(_lift(toxic, clean, base_rate).desc(), "term", "is_stem")
-        .limit(MAX_LEARNED_TERMS)
         .toArrow()
+        .sort_by("term")
     )
 
 
