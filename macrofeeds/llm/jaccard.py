@@ -8,9 +8,13 @@ paths, so it is built in tiles of the documents that may be similar (`prefix_tre
    token breaks two and a further one breaks one. Similar paths therefore share one of their first
    2(1 - t)n + 1 edges, and one more for each spare edge taken beyond these. Two neighbouring
    shingles are seldom shared by chance, so most documents share too few edges and drop out.
-3. Each shared edge names a home, and a document joins the neighbourhood of each of its homes. The
-   edges of one group of near copies mostly name the same home, so a text travels only a few times.
-4. A neighbourhood too large for one tile is first joined in overlapping blocks, which connects its
+3. Where those edges reach into frequent shingles, as on pages of one template, they would bring all
+   such pages together. Two of these are found by their first common token instead, which lies among
+   the first (1 - t)n + 1 of both, and so is rare unless a page is nearly all template.
+4. Each shared edge or token names a home, and a document joins the neighbourhood of each of its
+   homes, unless no member there has a size that its frequent shingles could make up for. One group
+   of near copies mostly names the same home, so a text travels only a few times.
+5. A neighbourhood too large for one tile is first joined in overlapping blocks, which connects its
    near copies in linear time. Only the members outside its largest class then meet every block.
 """
 
@@ -40,6 +44,8 @@ TILE_WEIGHT = 1 << 19
 DOCUMENT_WEIGHT = 512
 
 _TILE = ("home", "block", "other_block")
+_KEYS = "doc_id long, key long, frequent struct<home: long, largest_partner: long>"
+_FREQUENT = pa.struct({"home": pa.int64(), "largest_partner": pa.int64()})
 
 
 def _spare_share(threshold: Fraction) -> Fraction:
@@ -51,40 +57,56 @@ def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return sizes * share.numerator // share.denominator
 
 
-def _leading_edges(
+def _leading_keys(
     order: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each path's leading edges. Those that start at a frequent shingle come with its `home`.
+    """Each path's leading rare edges as even keys and, where needed, its tokens as odd ones.
 
-    They could crowd a task, so each gets a key of its own. An edge that starts at a rare shingle
-    is held by few documents, and the least of them will be its home.
+    These are held by few documents, and the least of them will be the key's home. A frequent token
+    could crowd a task, so it comes with its home and gets a key of its own.
     """
-    breakable, spare = 2 * (1 - threshold), _spare_share(threshold)
+    spare = _spare_share(threshold)
     for batch in sliced(batches):
         tokens, bounds = order.value.paths(batch["text"])
-        sizes = np.diff(bounds)
-        n_edges = np.minimum(_share_of(sizes, breakable) + 1 + _share_of(sizes, spare), sizes)
-        edge_bounds = ragged.bounds_of(n_edges)
-        owner, heads = ragged.owners(edge_bounds), ragged.ranges(bounds[:-1], n_edges)
+        doc_ids, sizes = batch["doc_id"].to_numpy(), np.diff(bounds)
+        n_frequent = ragged.counts(is_frequent(tokens), bounds)
+        firsts, n_rare = bounds[:-1], sizes - n_frequent
+
+        wanted = _share_of(sizes, 2 * (1 - threshold)) + 1 + _share_of(sizes, spare)
+        wanted = np.minimum(wanted, sizes)
+        n_edges = np.minimum(wanted, n_rare + (n_rare > 0))
+        heads = ragged.ranges(firsts, n_edges)
         # The edge from the root is written as one from the first token to itself.
-        tails = tokens[np.maximum(heads - 1, bounds[owner])]
-        frequent = is_frequent(tails)
-        doc_ids = batch["doc_id"].to_numpy()
+        tails = tokens[np.maximum(heads - 1, np.repeat(firsts, n_edges))]
+        yield _key_batch(np.repeat(doc_ids, n_edges), (mix(tails) + tokens[heads]) << 1)
 
-        edges = (mix(tails) + tokens[heads])[~frequent]
-        unknown = pa.nulls(len(edges), pa.int64())
-        yield _edge_batch(doc_ids[owner[~frequent]], edges, unknown)
+        n_tokens = (_share_of(sizes, 1 - threshold) + 1) * (n_edges < wanted)
+        n_own = np.minimum(n_tokens, n_rare)
+        yield _key_batch(np.repeat(doc_ids, n_own), tokens[ragged.ranges(firsts, n_own)] << 1 | 1)
 
-        per_document = ragged.bounds_of(ragged.counts(frequent, edge_bounds))
-        homes, per_document = ragged.distinct(order.value.homes_of(tails[frequent]), per_document)
-        members = doc_ids[ragged.owners(per_document)]
-        yield _edge_batch(members, mix((members ^ homes).view(np.uint64)), homes)
+        common = order.value.homes_of(tokens[ragged.ranges(firsts + n_own, n_tokens - n_own)])
+        homes, per_document = ragged.distinct(common, ragged.bounds_of(n_tokens - n_own))
+        owner = ragged.owners(per_document)
+        # If the first common token is frequent, so are all others.
+        largest = _share_of(n_frequent, 1 + 1 / threshold) - sizes
+        frequent = pa.StructArray.from_arrays([homes, largest[owner]], type=_FREQUENT)
+        yield _key_batch(doc_ids[owner], mix((doc_ids[owner] ^ homes).view(np.uint64)), frequent)
 
 
-def _edge_batch(
-    doc_ids: np.ndarray, edges: np.ndarray, homes: np.ndarray | pa.Array
+def _key_batch(
+    doc_ids: np.ndarray, keys: np.ndarray, frequent: pa.Array | None = None
 ) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": doc_ids, "edge": edges.view(np.int64), "home": homes})
+    frequent = pa.nulls(len(keys), _FREQUENT) if frequent is None else frequent
+    return pa.record_batch({"doc_id": doc_ids, "key": keys.view(np.int64), "frequent": frequent})
+
+
+def _within_size_bounds(members: DataFrame) -> DataFrame:
+    """Without those whose `largest_partner` no member of their home meets, or the reverse."""
+    size, largest = F.col("n_shingles"), F.coalesce("largest_partner", F.lit(1 << 62))
+    bounds = members.groupBy("home").agg(F.min(size).alias("least"), F.max(largest).alias("most"))
+    fits = (largest >= F.col("least")) & (size <= F.col("most"))
+    weight = (size + DOCUMENT_WEIGHT).alias("weight")
+    return salted_join(members, bounds, ["home"]).where(fits).select("home", "doc_id", weight)
 
 
 def _tile_merges(order: Broadcast, threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -201,35 +223,38 @@ class JaccardJoin:
 
     def _neighbourhoods(self, docs: DataFrame, originals: DataFrame) -> DataFrame:
         """The `home`, `doc_id`, `weight` and `n_blocks` of the members of each neighbourhood."""
-        edges = docs.mapInArrow(
-            partial(_leading_edges, self._order, self._threshold),
-            "doc_id long, edge long, home long",
-        )
-        holders, is_frequent_edge = Window.partitionBy("edge"), F.isnotnull("home")
-        # A frequent edge stands for all of its home, so it counts for as many as are needed.
-        n_shared = F.sum(F.when(F.col("is_frequent"), F.col("needed")).otherwise(F.col("count")))
+        keys = docs.mapInArrow(partial(_leading_keys, self._order, self._threshold), _KEYS)
+        holders, has_home = Window.partitionBy("key"), F.isnotnull("frequent")
+        # One shared token counts for as many edges as are needed.
+        n_shared = F.sum(F.when(F.col("by_token"), F.col("needed")).otherwise(F.col("count")))
         # The smallest possible partner has the fewest spare edges; rounding errs on the safe side.
         fewest_spare = float(self._threshold * _spare_share(self._threshold)) * (1 - 1e-9)
         demands = originals.select(
             F.col("original").alias("doc_id"),
-            (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+            "n_shingles",
             (F.floor(F.col("n_shingles") * fewest_spare) + 1).alias("needed"),
         )
-        members = pinned(
-            edges.select(
+        sharing = pinned(
+            keys.select(
                 "doc_id",
-                is_frequent_edge.alias("is_frequent"),
-                F.coalesce("home", F.min("doc_id").over(holders)).alias("home"),
-                (is_frequent_edge | (F.count("*").over(holders) > 1)).alias("is_shared"),
+                "frequent.largest_partner",
+                (has_home | (F.col("key") % 2 != 0)).alias("is_token"),
+                F.coalesce("frequent.home", F.min("doc_id").over(holders)).alias("home"),
+                (has_home | (F.count("*").over(holders) > 1)).alias("is_shared"),
             )
             .where("is_shared")
-            .groupBy("doc_id", "home", "is_frequent")
-            .count()
+            .groupBy("doc_id", "home")
+            .agg(
+                F.count("*").alias("count"),
+                F.bool_or("is_token").alias("by_token"),
+                F.max("largest_partner").alias("largest_partner"),
+            )
             .join(demands, "doc_id")
             .withColumn("n_shared", n_shared.over(Window.partitionBy("doc_id")))
             .where(F.col("n_shared") >= F.col("needed"))
-            .select("home", "doc_id", "weight")
+            .select("home", "doc_id", "n_shingles", "largest_partner")
         )
+        members = pinned(_within_size_bounds(sharing))
         # Of the neighbourhoods that have the same members, one is enough.
         id_hashes = [F.xxhash64("doc_id", F.lit(seed)).cast("decimal(20)") for seed in (0, 1)]
         weight, size = F.sum("weight"), F.count("*")

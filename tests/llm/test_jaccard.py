@@ -104,6 +104,30 @@ def test_crowds_of_exact_and_of_near_copies_are_salted_and_lose_no_member(spark,
     assert_rows(found.select("doc_id", "component_id"), expected)
 
 
+@pytest.mark.parametrize(("size", "threshold", "n_own"), [(4, 0.85, 60), (5, 0.8, 40)])
+def test_pages_of_one_template_meet_only_their_near_copies(spark, size, threshold, n_own):
+    template = " ".join(f"t{n}" for n in range(240))
+    rows = [(n, " ".join([template, *(f"w{n}x{k}" for k in range(n_own))])) for n in range(8000)]
+    rows += [(10_000 + n, f"{text} more") for n, text in rows[:50]]
+    join = JaccardJoin(documents(spark, rows), size, threshold)
+    assert join._members.count() == 100
+    linked = join.components().where("doc_id <> component_id").select("doc_id", "component_id")
+    assert_rows(linked, [(10_000 + n, n) for n in range(50)])
+
+
+def test_pages_that_are_mostly_template_link_exactly_up_to_the_threshold(spark):
+    draw, template = Random(9), [f"t{n}" for n in range(40)]
+    rare = [f"r{n}" for n in range(150)]
+    texts = [draw.sample(template, draw.randint(37, 40)) for _ in range(150)]
+    texts = [words + draw.sample(rare, draw.randint(0, 18)) for words in texts]
+    texts += [draw.sample(words, len(words) - draw.randint(1, 11)) for words in texts]
+    rows = list(enumerate({" ".join(sorted(words)): None for words in texts}))
+    links = all_links([(n, shingles(text, 1)) for n, text in rows], Fraction("0.8"))
+    assert 0.8 in links.values()
+    pairs = JaccardJoin(documents(spark, rows), 1, 0.8).pairs()
+    assert_rows(pairs, [(*link, jaccard) for link, jaccard in links.items()])
+
+
 def test_a_full_table_of_frequent_shingles_changes_no_link(spark, monkeypatch):
     monkeypatch.setattr("macrofeeds.llm.shingles.MAX_FREQUENT_SHINGLES", 40)
     rows = families(2)
