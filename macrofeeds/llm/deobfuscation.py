@@ -22,18 +22,35 @@ DASHES = "\u2010\u2011\u2012\u2013\u2212"
 VARIANT_FORMS = "\u00a0\u2000-\u200a\u202f\u2024\u2460-\u24ea\ufe50-\ufe6b\uff01-\uff5e𝐀-𝟿"
 DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
 LETTERS_AS_DIGITS = str.maketrans("OolI", "0011")
+# Common top-level domains, and the one that is reserved for examples.
+DOMAIN_ENDINGS = "com org net edu gov info biz io co eu uk de fr es pt br nl ca au example".split()
+# Everyday words after which "at" is a preposition, beside those that end in -ed, -ing or -able.
+NO_MAILBOXES = (
+    "me us you him her them it one is are was be and or but here there now today online only also "
+    "more free out up look looks work works live lives shop buy apply register see find found read "
+    "sold start visit details information page site"
+).split()
 
 _FOLDED = {**HOMOGLYPHS, **dict.fromkeys(INVISIBLE, ""), **dict.fromkeys(DASHES, "-")}
-_DIGIT_NAME = "|".join(DIGIT_NAMES)
-_BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DISGUISED_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
-# A bare "at" is an everyday word, so it counts only before a name with a disguised dot.
-_BARE_AT = rf" at (?!(?:the|a|an|this|that|my|our|your) )(?=[a-z0-9.-]{{1,63}}{_DISGUISED_DOT})"
+_DIGITS = {name: str(digit) for digit, name in enumerate(DIGIT_NAMES)} | {"oh": "0"}
+_DIGIT_NAME = "|".join(_DIGITS)
+_GAP = " {0,3}"
+_MARKED_AT = rf"{_GAP}[\[({{<] ?(?:at|@) ?[\])}}>]{_GAP}|_at_"
+_DISGUISED_DOT = rf"(?:{_GAP}[\[({{<] ?(?:dot|\.) ?[\])}}>]{_GAP}|{_GAP} dot {_GAP}|_dot_|-dot-)"
+_DOMAIN = (
+    rf"(?:[a-z0-9-]{{1,63}}?(?:\.|{_DISGUISED_DOT})){{1,3}}(?:{'|'.join(DOMAIN_ENDINGS)})(?![\w/@])"
+)
+_AFTER_MAILBOX = "".join(rf"(?<!\b{word} at )" for word in NO_MAILBOXES) + (
+    r"(?<![a-z]{4}ed at )(?<![a-z]{3}ing at )(?<!able at )"
+)
+# A bare "at" is an everyday word, so it counts only between a likely mailbox and a whole domain.
+_BARE_AT = rf"(?:{_GAP} at {_AFTER_MAILBOX}{_GAP}|-at-)(?!(?:the|an?) |www\b)(?={_DOMAIN})"
 
 # A text without any of this has neither a digit nor an @ when the disguises are undone (RE2).
 CLUES = (
-    rf"(?i)[@\p{{Nd}}{''.join(HOMOGLYPHS)}{INVISIBLE}{VARIANT_FORMS}]"
-    rf"|\b(?:{_DIGIT_NAME})\b|{_BRACKETED_AT}|{_DISGUISED_DOT}"
+    rf"(?i)[@\p{{Nd}}{''.join(HOMOGLYPHS)}{INVISIBLE}{VARIANT_FORMS}]|\b(?:{_DIGIT_NAME})\b"
+    rf"|{_MARKED_AT}|{_DISGUISED_DOT}|[{DASHES}](?:at|dot)|dot[{DASHES}]"
+    rf"|\.(?:{'|'.join(DOMAIN_ENDINGS)})| \. \S "
 )
 
 
@@ -80,18 +97,24 @@ def _in_any_case(pattern: str) -> re.Pattern:
     return re.compile(pattern, re.IGNORECASE | re.ASCII)
 
 
+def _within_a_name(pattern: str) -> re.Pattern:
+    return _in_any_case(rf"(?<=[a-z0-9])(?![a-z0-9])(?:{pattern})(?=[a-z0-9])")
+
+
 TRANSDUCERS = (
     Transducer(re.compile(rf"[{''.join(_FOLDED)}{VARIANT_FORMS}]|[^\D0-9]"), _plain_character),
+    # A space between two single characters, as in s p a c e d - o u t text.
+    Transducer(_in_any_case(r" (?<=(?<![^\s(])[\w@.+-] )(?=[\w@.+-](?![\w@]))"), lambda _: ""),
     Transducer(
         re.compile(r"[0-9][OolI]+(?=[0-9])"), lambda match: match[0].translate(LETTERS_AS_DIGITS)
     ),
     Transducer(
         re.compile(rf"\b(?ai:({_DIGIT_NAME}))\b(?:[ -](?=(?ai:{_DIGIT_NAME})\b))?"),
-        lambda match: str(DIGIT_NAMES.index(match[1].lower())),
+        lambda match: _DIGITS[match[1].lower()],
     ),
     Transducer(_in_any_case(r"\bplus (?=[0-9])"), lambda _: "+"),
-    Transducer(_in_any_case(rf"\b(?:{_BRACKETED_AT}|{_BARE_AT}| @ )\b"), lambda _: "@"),
-    Transducer(_in_any_case(rf"\b{_DISGUISED_DOT}\b"), lambda _: "."),
+    Transducer(_within_a_name(rf"{_MARKED_AT}|{_BARE_AT}|{_GAP} @ {_GAP}"), lambda _: "@"),
+    Transducer(_within_a_name(_DISGUISED_DOT), lambda _: "."),
 )
 
 
