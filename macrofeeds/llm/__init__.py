@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 Each module holds an operator on DataFrames and, at its end, the job that applies it to the stored
-tables. Operators read the columns `doc_id` and `text` and no others, so further columns may have
-any name. Nothing else in the library depends on this package.
+tables. Operators read only the columns that their descriptions name, so further ones may have any
+name. Nothing else in the library depends on this package.
 """

@@ -8,6 +8,8 @@ are shuffled. Within a pool, from the longest context size down:
 2. the gaps are filled with whole documents of shorter tiers, and what then remains of a gap with
    the head of the shortest one;
 3. the tier's sequences are grouped into steps whose ranks get equal tokens and like attention cost.
+
+The last step of a pool's tier is seldom full. `with_full_steps` regroups these over all pools.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -28,14 +30,18 @@ from macrofeeds.llm import ragged
 from macrofeeds.llm.tables import read_documents
 from macrofeeds.llm.texts import id_and_text, sliced
 from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, tokenizer_file
-from macrofeeds.session import broadcast_object
+from macrofeeds.operators.keyed import IdSieve
+from macrofeeds.operators.sequences import Sequences, sum_before
+from macrofeeds.session import broadcast_object, pinned
 
+VOCABULARY = "byte_bpe_50k.json"
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, context long, step_id long, rank long"
 )
 _PIECES_PER_BATCH = 1024
 _IDS_PER_PARTITION = 1 << 36
+_FIRST_GATHERED_STEP = 1 << 62
 _length = attrgetter("length")
 
 
@@ -222,9 +228,38 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Lay
     return ordered.mapInArrow(partial(_pack_partition, encoder, layout), PIECES)
 
 
+def with_full_steps(pieces: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Form the partial steps of all pools anew, so that each context size has one at most.
+
+    `pieces` are read several times, so they should be stored. Only those of partial steps move.
+    """
+    step_tokens, context = layout.ranks * max(layout.contexts), F.col("context")
+    sizes = pieces.groupBy("step_id").agg(F.sum("length").alias("n_tokens"))
+    partial_steps = pinned(sizes.where(F.col("n_tokens") < step_tokens))
+    sieve = IdSieve(partial_steps, F.xxhash64("step_id"))
+    sequences = pinned(
+        sieve.candidates(pieces)
+        .join(partial_steps, "step_id", "left_semi")
+        .groupBy("sequence_id", context)
+        .agg((-F.sum(F.col("length") * F.col("length"))).alias("ease"))
+    )
+    by_cost = Sequences(["context"], ["ease", "sequence_id"])
+    per_step = F.floor(step_tokens / context)
+    turn = F.col("place") % per_step % (2 * layout.ranks)
+    tier_base = F.bit_count(context - 1).cast("long") * _IDS_PER_PARTITION + _FIRST_GATHERED_STEP
+    dealt = by_cost.scan(by_cost.cut_by_size(sequences), place=sum_before(F.lit(1))).select(
+        "sequence_id",
+        (tier_base + F.floor(F.col("place") / per_step)).alias("new_step_id"),
+        F.least(turn, 2 * layout.ranks - 1 - turn).alias("new_rank"),
+    )
+    moved = sieve.candidates(pieces).join(dealt, "sequence_id", "left")
+    placement = {name: F.coalesce(f"new_{name}", name) for name in ("step_id", "rank")}
+    return sieve.others(pieces).union(moved.withColumns(placement).select(*pieces.columns))
+
+
 def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack with the byte-level vocabulary, and add the CRC-32 of each piece's ids."""
-    pieces = pack(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
+    pieces = pack(docs, tokenizer_file(VOCABULARY, tokenizer_dir), end_id=1)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(*[checksum if name == "ids" else name for name in pieces.columns], "ids")
 
@@ -233,4 +268,5 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens, and list the pieces."""
-    return pack_with_checksums(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
+    pieces = pack_with_checksums(read_documents(spark, data_dir), tokenizer_dir)
+    return with_full_steps(pinned(pieces.drop("ids")))

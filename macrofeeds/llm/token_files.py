@@ -28,6 +28,7 @@ from macrofeeds.llm.texts import id_and_text, sliced
 from macrofeeds.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, tokenizer_file
 from macrofeeds.session import (
     broadcast_object,
+    literal_glob,
     matching_paths,
     pinned,
     qualified_path,
@@ -106,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     The texts are shuffled once, into ranges of ids; each range becomes a shard.
     """
     spark = docs.sparkSession
-    if matching_paths(spark, f"{folder}/manifest"):
+    if matching_paths(spark, literal_glob(f"{folder}/manifest")):
         raise FileExistsError(f"{folder} already holds a tokenized corpus.")
     encoder = broadcast_object(spark, Encoder(tokenizer_path, end_id))
     shards = pinned(
@@ -146,7 +147,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` is binary: little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = spark.read.parquet(literal_glob(f"{folder}/manifest"))
     return manifest.repartitionByRange(max(manifest.count(), 1), "position").mapInArrow(
         partial(_read_shards, qualified_path(spark, folder)),
         "doc_id long, start long, n_tokens long, ids binary",

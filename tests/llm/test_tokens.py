@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -14,9 +14,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from macrofeeds.llm.packing import Layout, attention_cost, pack, packed_pieces, plan_steps
+from macrofeeds.llm.packing import (
+    Layout,
+    attention_cost,
+    pack,
+    packed_pieces,
+    plan_steps,
+    with_full_steps,
+)
 from macrofeeds.llm.token_files import read_token_files, token_file_digests, write_token_files
 from macrofeeds.llm.tokenizing import Encoder, tokenizer_file
+from macrofeeds.session import pinned
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_rows, plan_of, sample_dir
 
@@ -57,7 +65,7 @@ def test_files_hold_all_rows_in_order_and_can_be_mapped(spark, as_on_a_cluster,
     rows = with_odd_rows([prose(draw, draw.randrange(60)) for _ in range(80)])
     rows += [(-5, prose(draw, 400_000)), (3, "another text")]
     draw.shuffle(rows)
-    folder = tmp_path / "a corpus"
+    folder = tmp_path / "a corpus [1]"
     write_token_files(documents(spark, rows), str(folder), tokenizer_file(WORDS), 2)
     (folder / "shard-000000-of-a-lost-attempt.tokens").write_bytes(b"\1\0")
 
@@ -138,6 +146,23 @@ def test_packed_sequences_of_odd_rows_join_up_to_their_documents(spark):
     assert sorted(found) == sorted(expected) and "Exchange" not in plan_of(packed)
 
 
+def test_the_whole_corpus_has_at_most_one_partial_step_of_each_size(spark):
+    draw, layout = Random(4), Layout(contexts=(64, 16), ranks=3)
+    docs = documents(spark, enumerate(prose(draw, draw.randrange(40)) for _ in range(400)), 8)
+    packed = pinned(pack(docs, tokenizer_file(BYTES), 1, layout))
+
+    def partial_steps(pieces) -> Counter:
+        loads = defaultdict(Counter)
+        for piece in pieces.collect():
+            loads[piece.context, piece.step_id][piece.rank] += piece.length
+        assert len({step_id for _, step_id in loads}) == len(loads)
+        return Counter(size for (size, _), load in loads.items() if load != {0: 64, 1: 64, 2: 64})
+
+    gathered = with_full_steps(packed, layout)
+    assert max(partial_steps(packed).values()) > 1 == max(partial_steps(gathered).values())
+    assert_rows(gathered.drop("step_id", "rank"), packed.drop("step_id", "rank").collect())
+
+
 def test_checksums_of_the_packed_sample_documents(spark):
     ids = plain_ids(BYTES, sample_texts(), 1)
     pieces = packed_pieces(spark, sample_dir("sf0.001")).collect()
