@@ -1,50 +1,80 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns of `documents`.
+corpus tables. All but the last return the columns that they got, whatever their names. Every stage
+reads whole texts, and gives no rows for an empty table.
 
     python corpus_pipeline.py DATA OUT
 """
 
 import argparse
+import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.llm.decontamination import benchmark_overlap, without_contaminated
 from macrofeeds.llm.jaccard import JaccardJoin, one_per_component
-from macrofeeds.llm.packing import pack_with_checksums
+from macrofeeds.llm.packing import VOCABULARY, Layout, pack_with_checksums, with_full_steps
 from macrofeeds.llm.pii import redacted
 from macrofeeds.llm.tables import read_corpus_table, read_documents
+from macrofeeds.llm.tokenizing import tokenizer_file
 from macrofeeds.llm.toxicity import fit_toxicity, held_out, without_toxic
-from macrofeeds.session import build_session, matching_paths, scratch_folder
+from macrofeeds.session import build_session, literal_glob, matching_paths, scratch_folder
+from macrofeeds.sources.listing import list_files
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+PARAMETERS = {
+    "toxicity": {"max_rows": 50_000},
+    "near_duplicates": {"shingle_words": 5, "threshold": 0.8},
+    "decontamination": {"window_words": 13, "percent": 5},
+}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects.
+
+    Each row is judged by its whole text alone, a null one as empty; a score of exactly 0.5 goes.
+    Without labelled documents, all rows stay.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out())
-    return without_toxic(docs, fit_toxicity(docs, labels))
+    return without_toxic(docs, fit_toxicity(docs, labels, **PARAMETERS["toxicity"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a Jaccard index of 0.8 on five-word shingles."""
-    return one_per_component(docs, JaccardJoin(docs, shingle_words=5, threshold=0.8).components())
+    """Keep the least id of each group linked by a Jaccard index of 0.8 on five-word shingles.
+
+    A pair exactly at 0.8 links. Null and blank texts link with nothing and rows with a null id all
+    stay. Of rows that share an id, the one with the least text stays.
+    """
+    return one_per_component(docs, JaccardJoin(docs, **PARAMETERS["near_duplicates"]).components())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark."""
+    """Drop the documents of which a twentieth or more repeats the benchmark.
+
+    Null and wordless texts stay. Rows that share an id, null included, go together if one does.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return without_contaminated(docs, benchmark_overlap(docs, benchmark))
+    overlap = benchmark_overlap(docs, benchmark, **PARAMETERS["decontamination"])
+    return without_contaminated(docs, overlap)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers by marks, and count the characters anew."""
+    """Replace personal identifiers by marks, and count the characters anew.
+
+    Every row stays, a repeated one too. A null text stays null, and so does its count.
+    """
     return docs.withColumn("text", redacted()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of at most 2,048 ids."""
+    """Tokenize the documents and pack them into sequences of at most 2,048 ids.
+
+    Every row is a document, also with a null or repeated id. A null or empty text is the end id.
+    """
     return pack_with_checksums(docs)
 
 
@@ -57,22 +87,33 @@ STAGES = [
 ]
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the stages, their parameters and the path, size and time of every input file."""
+    files = list_files(spark, [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES])
+    inputs = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(20)"))).first()[0]
+    recipe = inputs, [name for name, _ in STAGES], PARAMETERS, Layout()
+    vocabulary = Path(tokenizer_file(VOCABULARY)).read_bytes()
+    return hashlib.sha256(repr(recipe).encode() + vocabulary).hexdigest()[:16]
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, and return the pieces of the packed sequences.
+    """Apply all stages to `documents`, and return the pieces of the sequences, in full steps.
 
-    Each stage is written as Parquet under `<out_dir>/<stage>` and read again by the next. A run
-    into the same `out_dir` goes on after the last complete stage. The default is a new folder under
-    `spark.checkpoint.dir`.
+    Each stage is written as Parquet under `<out_dir>/<stage>` and read again by the next. A run on
+    the same input files with the same parameters goes on after the last complete stage; any other
+    starts anew, beside it. The default is a new folder under `spark.checkpoint.dir`.
     """
-    out_dir = out_dir or scratch_folder(spark)
+    out_dir, fingerprint = out_dir or scratch_folder(spark), _fingerprint(spark, sf_dir)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        finished = f"{out_dir}/{name}/*/_SUCCESS"
+        attempts = f"{out_dir}/{name}/{fingerprint}-"
+        finished = f"{literal_glob(attempts)}*/_SUCCESS"
         if not matching_paths(spark, finished):
             # Each attempt gets a folder of its own, so what a stopped one left is never read.
-            stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}/{uuid.uuid4().hex}")
-        docs = spark.read.parquet(min(matching_paths(spark, finished)).removesuffix("_SUCCESS"))
-    return docs
+            stage(spark, docs, sf_dir).write.parquet(attempts + uuid.uuid4().hex)
+        written = min(matching_paths(spark, finished)).removesuffix("_SUCCESS")
+        docs = spark.read.parquet(literal_glob(written))
+    return with_full_steps(docs)
 
 
 if __name__ == "__main__":
