@@ -1,6 +1,6 @@
 """Each stage's decisions take effect. The abuse and the address are made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -55,3 +55,33 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, monkeypatch)
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_other_inputs_or_parameters_never_reuse_a_stage(spark, tmp_path, monkeypatch):
+    def packed_ids() -> set[int]:
+        return {row.doc_id for row in corpus_pipeline.run(spark, data_dir, str(out)).collect()}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    data_dir, out = corpus(spark, tmp_path, [(1, "a")], [], []), tmp_path / "o[3]x"
+    assert packed_ids() == packed_ids() == {1}
+    stored_documents = f"{data_dir}/documents.parquet"
+    more = spark.read.parquet(stored_documents).withColumn("doc_id", F.col("doc_id") + 1)
+    more.write.mode("append").parquet(stored_documents)
+    assert packed_ids() == {1, 2}
+    monkeypatch.setitem(corpus_pipeline.PARAMETERS, "toxicity", {"max_rows": 9})
+    assert packed_ids() == {1, 2} and len(list((out / "pii").iterdir())) == 3
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_copes_with_odd_rows_and_any_column_name(spark, tmp_path, name, stage):
+    item = prose(Random(2), 20)
+    rows = [*enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (None, "no id"), (21, item)]
+    data_dir = corpus(spark, tmp_path, rows, [], [(1, item)])
+    names = ["_sieve_word", "_SIEVE_BITS", "_sieve_word_", "_salt", "a`b", "a.b", "component_id"]
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = docs.select("*", *[F.lit(each).alias(each) for each in names])
+    result = stage(spark, docs, data_dir)
+    going = {"near_duplicates": [20], "decontamination": [21]}.get(name, [])
+    kept = result.where("start = 0") if name == "packing" else result
+    assert Counter(going + [row.doc_id for row in kept.collect()]) == Counter(n for n, _ in rows)
+    assert name == "packing" or set(result.collect()) <= set(docs.collect())
