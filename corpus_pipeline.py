@@ -10,6 +10,8 @@ reads whole texts, and gives no rows for an empty table.
 import argparse
 import hashlib
 import uuid
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,27 @@ PARAMETERS = {
     "near_duplicates": {"shingle_words": 5, "threshold": 0.8},
     "decontamination": {"window_words": 13, "percent": 5},
 }
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the batches that go to Python, unless the session has a bound of its own.
+
+    The default of 10,000 texts is held outside the heap on both sides, by every running task.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that the model rejects.
 
@@ -43,6 +64,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, fit_toxicity(docs, labels, **PARAMETERS["toxicity"]))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a Jaccard index of 0.8 on five-word shingles.
 
@@ -52,6 +74,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return one_per_component(docs, JaccardJoin(docs, **PARAMETERS["near_duplicates"]).components())
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark.
 
@@ -62,6 +85,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return without_contaminated(docs, overlap)
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal identifiers by marks, and count the characters anew.
 
@@ -70,6 +94,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.withColumn("text", redacted()).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of at most 2,048 ids.
 
