@@ -1,17 +1,19 @@
 """Exact top-k search by inner product, with no-random-access aggregation of sorted lists.
 
 The method is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
-Candidates and queries are dealt into blocks of bounded size by a hash of their ids, so copies of a
-vector spread evenly. Each query block meets each candidate block in one task, which passes on only
-its k best for each query.
+Candidates are dealt to shelves of bounded size by a hash of their ids, so copies of a vector spread
+evenly and each is shuffled once. A task sorts its shelf's lists once, block by block, lets all
+queries stream past them, and passes on only its k best for each.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofeeds.llm import ragged
@@ -20,105 +22,141 @@ from macrofeeds.session import pinned
 
 SCALE = 1024
 BLOCK_ROWS = 4096
+SHELF_COMPONENTS = 1 << 22
 # Reading stops once all but this many times k candidates are ruled out.
 CONTENDERS_PER_RESULT = 16
-# The shares of the lists after which the bounds are compared.
-READING_DEPTHS = (1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
+# The shares of the lists after which the bounds are compared. At one half, every entry has come up.
+READING_DEPTHS = (3 / 8, 7 / 16, 15 / 32, 31 / 64, 1 / 2)
 
 _QUERIES_PER_PASS = 256
 _LONG = np.iinfo(np.int64)
 
 
 class SortedLists:
-    """A block's vectors as two descending lists per dimension: its values, and their negatives.
-
-    A query weighs the first where its component is positive and the second where it is negative,
-    so its score rises with every entry, as the bounds require.
-    """
+    """A block's vectors as two sorted lists per dimension, one from each end of its values."""
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
-        ascending = np.argsort(vectors, axis=0)
-        values = np.take_along_axis(vectors, ascending, axis=0)
-        self._rows = np.hstack([ascending[::-1], ascending])
-        self._values = np.hstack([values[::-1], -values])
+        self._rows = np.argsort(vectors, axis=0)
+        self._values = np.take_along_axis(vectors, self._rows, axis=0)
 
     def read(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Read all lists in step. At each depth, give the least and most that each entry can be.
 
-        An entry that has not come up yet lies between the end of its list and the last value read.
+        An entry that has not come up yet lies between the last values read of its two lists.
         """
-        size, lists = len(self._rows), np.arange(self._rows.shape[1])
-        least, depth = np.tile(self._values[-1], (size, 1)), 0
+        size, dimensions = len(self._rows), np.arange(self._rows.shape[1])
+        is_read, values, depth = np.zeros(self._rows.shape, bool), np.zeros_like(self._values), 0
         for share in READING_DEPTHS:
-            entries = slice(depth, depth := math.ceil(share * size))
-            least[self._rows[entries], lists] = self._values[entries]
-            yield least, np.maximum(least, self._values[depth - 1])
+            done, depth = depth, math.ceil(share * size)
+            for entries in (slice(done, depth), slice(size - depth, size - done)):
+                is_read[self._rows[entries], dimensions] = True
+                values[self._rows[entries], dimensions] = self._values[entries]
+            yield tuple(np.where(is_read, values, self._values[n]) for n in (depth - 1, -depth))
 
     def contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a row, among which are each query's k best; ties go to earlier rows.
 
-        A row is out once its upper bound is below the k-th greatest lower bound.
+        A row is out once its upper bound is below the k-th greatest lower bound. Settled queries,
+        and rows that all others have ruled out, cost nothing further.
         """
         size = len(self._rows)
-        kth = max(size - k, 0)
-        weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
-        precedence = np.arange(size)[::-1].astype(queries.dtype)
-        unsettled, found = np.arange(len(queries)), []
+        unsettled, rows, found = np.arange(len(queries)), np.arange(size), []
         for entry_bounds in self.read():
+            least, most = (entries[rows].astype(queries.dtype) for entries in entry_bounds)
+            middle = queries[unsettled] @ (least + most).T
+            doubt = np.abs(queries[unsettled]) @ (most - least).T
             lower, upper = (
-                _saturated(weights[unsettled] @ entries.T) * size + precedence
-                for entries in entry_bounds
+                _saturated(doubled, 2) * size - rows.astype(queries.dtype)
+                for doubled in (middle - doubt, middle + doubt)
             )
+            kth = max(len(rows) - k, 0)
             in_play = upper >= np.partition(lower, kth, axis=1)[:, kth, None]
             settled = in_play.sum(axis=1) <= CONTENDERS_PER_RESULT * k
             query, row = np.nonzero(in_play[settled])
-            found.append((unsettled[settled][query], row))
-            unsettled = unsettled[~settled]
+            found.append((unsettled[settled][query], rows[row]))
+            unsettled, rows = unsettled[~settled], rows[in_play[~settled].any(axis=0)]
             if not len(unsettled):
                 break
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def _saturated(scores: np.ndarray) -> np.ndarray:
-    """Scores within 64 bits. Only those computed as Python's integers can lie beyond."""
-    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
-
-
-def _matrices(*blocks: pa.Table) -> list[np.ndarray]:
-    """The blocks' vectors, padded with zeros to one width, in a type that keeps all sums exact."""
-    lists = [block["vector"].combine_chunks() for block in blocks]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
-    width = int(max(map(np.max, lengths)))
-    matrices = [np.zeros((len(block), width), np.int64) for block in blocks]
-    for matrix, vectors, sizes in zip(matrices, lists, lengths):
-        places = ragged.ranges(np.arange(len(sizes)) * width, sizes)
-        matrix.ravel()[places] = vectors.flatten().to_numpy()
-    largest = math.prod(np.abs(matrix, dtype=float).max(initial=1) for matrix in matrices)
-    fits_doubles = (largest * width + 1) * max(map(len, blocks)) < 2**53
-    return [matrix.astype(float if fits_doubles else object) for matrix in matrices]
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Each query's k best candidates of one block, with their exact scores."""
-    found = [(np.zeros(0, np.int64),) * 3]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        asked, vectors = _matrices(queries, candidates)
-        lists = SortedLists(vectors)
-        for first in range(0, len(asked), _QUERIES_PER_PASS):
-            query, row = lists.contenders(asked[first : first + _QUERIES_PER_PASS], k + skip_own)
-            query += first
-            if skip_own:
-                others = query_ids[query] != vec_ids[row]
-                query, row = query[others], row[others]
-            scores = _saturated((asked[query] * vectors[row]).sum(axis=1)).astype(np.int64)
-            order = np.lexsort((row, ~scores, query))
-            ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            best = order[ranks < k]
-            found.append((query_ids[query[best]], vec_ids[row[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+def _saturated(scores: np.ndarray, factor: int = 1) -> np.ndarray:
+    """Multiples of scores within 64 bits. Only those that are Python's integers can lie beyond."""
+    if scores.dtype != object:
+        return scores
+    return np.clip(scores, factor * _LONG.min, factor * _LONG.max)
+
+
+def _matrix(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
+    """The vectors, padded with zeros to the longest of them and to at least `width`."""
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(sizes), sizes.max(initial=width)), np.int64)
+    places = ragged.ranges(np.arange(len(sizes)) * matrix.shape[1], sizes)
+    matrix.ravel()[places] = vectors.flatten().to_numpy()
+    return matrix
+
+
+class Shelf:
+    """Candidates in ascending id order, as blocks of `SortedLists`.
+
+    Doubles keep the sums of ordinary vectors exact. One with a larger component needs Python's
+    integers, and is set apart so that it slows no other.
+    """
+
+    def __init__(self, candidates: pa.Table, block_rows: int) -> None:
+        ids = candidates["vec_id"].to_numpy()
+        vectors = _matrix(candidates["vector"].combine_chunks())
+        self._width = vectors.shape[1]
+        self._largest = math.isqrt((1 << 50) // (max(self._width, 1) * block_rows))
+        self.blocks = [
+            (ids[some], SortedLists(vectors[some]), kind)
+            for kind, rows in self._by_kind(vectors)
+            for some in np.array_split(rows, math.ceil(len(rows) / block_rows))
+        ]
+
+    def search(self, queries: pa.RecordBatch, k: int, skip_own: bool) -> pa.RecordBatch:
+        """Each query's k best candidates here, with their exact scores."""
+        query_ids, found = queries["vec_id"].to_numpy(), []
+        matrix = _matrix(queries["vector"], self._width)[:, : self._width]
+        for query_kind, asking in self._by_kind(matrix):
+            for ids, lists, kind in self.blocks:
+                asked = matrix[asking].astype(np.result_type(query_kind, kind))
+                query, row = lists.contenders(asked, k + skip_own)
+                scores = _saturated((asked[query] * lists.vectors[row]).sum(axis=1))
+                found.append((query_ids[asking[query]], ids[row], scores.astype(np.int64)))
+        matches = np.concatenate(found, axis=1)
+        if skip_own:
+            matches = matches[:, matches[0] != matches[1]]
+        matches = matches[:, np.lexsort((matches[1], ~matches[2], matches[0]))]
+        is_best = np.arange(matches.shape[1]) - np.searchsorted(matches[0], matches[0]) < k
+        return pa.record_batch([each[is_best] for each in matches], ["query_id", "vec_id", "score"])
+
+    def _by_kind(self, vectors: np.ndarray) -> list[tuple[type, np.ndarray]]:
+        is_large = np.abs(vectors, dtype=float).max(axis=1, initial=0) > self._largest
+        kinds = (float, np.flatnonzero(~is_large)), (object, np.flatnonzero(is_large))
+        return [(kind, rows) for kind, rows in kinds if len(rows)]
+
+
+def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        turns = batch["turn"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(turns)]):
+            for first in range(start, end, _QUERIES_PER_PASS):
+                yield turns[start], batch[first : min(first + _QUERIES_PER_PASS, end)]
+
+
+def _search_shelves(
+    k: int, skip_own: bool, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Shelf n has its candidates at turn 2n, and its queries at turn 2n + 1."""
+    shelf, stocked_at = None, None
+    for turn, some in groupby(_turns(batches), lambda run: run[0]):
+        rows = (batch for _, batch in some)
+        if turn % 2 == 0:
+            shelf, stocked_at = Shelf(pa.Table.from_batches(rows), block_rows), turn
+        elif stocked_at == turn - 1:
+            yield from (shelf.search(queries, k, skip_own) for queries in rows)
 
 
 def quantized(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -145,39 +183,29 @@ def top_k(
 ) -> DataFrame:
     """Each query's k greatest inner products, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both sides are `quantized` vectors, which settles nulls and repeated rows; pin them if they are
-    dear, as they are counted first. With `skip_own`, the candidate with a query's id is left out.
+    Both sides are `quantized` vectors, which settles nulls and repeated rows; pin dear candidates,
+    as they are measured first. With `skip_own`, the candidate with a query's id is left out.
     Ties go to the smaller id, a query gets all candidates if there are fewer than k, and an empty
     side gives no rows. A shorter vector counts as padded with zeros. A score beyond 64 bits takes
     the nearest value.
     """
-    query_blocks, candidate_blocks = (
-        max(math.ceil(side.count() / block_rows), 1) for side in (queries, candidates)
-    )
-
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
-
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-
-    def tiled(side: DataFrame, query_block: Column, candidate_block: Column):
-        tile = {"query_block": query_block, "candidate_block": candidate_block}
-        # A fixed number of partitions keeps small but slow tiles from being merged into one task.
-        rows = side.select("vec_id", "vector").withColumns(tile).repartition(partitions, *tile)
-        return rows.groupBy(*tile)
-
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    best_of_blocks = (
-        tiled(queries, own(query_blocks), every(candidate_blocks))
-        .cogroup(tiled(candidates, every(query_blocks), own(candidate_blocks)))
-        .applyInArrow(
-            lambda asking, block: _search_block(asking, block, k, skip_own),
+    n_rows, width = candidates.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_shelves = max(math.ceil(n_rows * (width + 1) / SHELF_COMPONENTS), cores)
+    own_shelf = 2 * F.pmod(F.xxhash64("vec_id"), F.lit(n_shelves))
+    every_shelf = F.explode(F.sequence(F.lit(1), F.lit(2 * n_shelves), F.lit(2)))
+    best_of_shelves = (
+        candidates.select("vec_id", "vector", own_shelf.alias("turn"))
+        .union(queries.select("vec_id", "vector", every_shelf))
+        .repartitionById(n_shelves, F.shiftright("turn", 1).cast("int"))
+        .sortWithinPartitions("turn", "vec_id")
+        .mapInArrow(
+            partial(_search_shelves, k, skip_own, block_rows),
             "query_id long, vec_id long, score long",
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = best_of_shelves.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 

@@ -5,10 +5,12 @@ from random import Random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macrofeeds.llm.top_k import (
     NEAREST_EMBEDDINGS_SQL,
+    Shelf,
     SortedLists,
     nearest_embeddings,
     quantized,
@@ -68,6 +70,18 @@ def test_reading_stops_early_when_the_best_rows_lead_all_lists(monkeypatch):
     assert sorted(rows) == [3997, 3998, 3999] and len(list(depths)) == 4
 
 
+def test_one_huge_vector_gets_a_block_of_its_own():
+    vectors = np.random.default_rng(3).integers(-1000, 1000, (5000, 16))
+    vectors[7, 0] = 1 << 30
+    table = pa.table({"vec_id": np.arange(5000), "vector": vectors.tolist()})
+    shelf = Shelf(table, 4096)
+    sizes = [(len(ids), kind) for ids, _, kind in shelf.blocks]
+    assert sizes == [(2500, float), (2499, float), (1, object)]
+    found = shelf.search(table[:50].to_batches()[0], 10, skip_own=False)
+    best = np.argsort(-(vectors[:50] @ vectors.T), kind="stable")[:, :10]
+    assert found["vec_id"].to_pylist() == best.ravel().tolist()
+
+
 def test_the_sample_embeddings_agree_with_the_sql(spark):
     data_dir = sample_dir("sf0.1")
     with duckdb.connect() as database:
