@@ -114,6 +114,51 @@ def test_every_token_is_placed_once_in_a_full_sequence(lengths):
     assert sorted(placed) == [(d, n) for d, length in enumerate(lengths) for n in range(length)]
 
 
+def plainly_packed(lengths: list[int], contexts: tuple[int, ...]) -> list[list[tuple]]:
+    """Sequences of (length, document, start), by searching everything at each step."""
+
+    def room(sequence: list[tuple]) -> int:
+        return size - sum(piece[0] for piece in sequence)
+
+    waiting, done = [(length, document, 0) for document, length in enumerate(lengths)], []
+    sizes = [*contexts, *(contexts[-1] >> n for n in range(1, contexts[-1].bit_length())), 0]
+    for size, shorter in pairwise(sizes):
+        pieces = sorted(
+            (min(size, length - cut), document, start + cut)
+            for length, document, start in waiting
+            for cut in range(0, length, size)
+        )
+        waiting, unfinished = [piece for piece in pieces if piece[0] <= shorter], []
+        for piece in pieces[len(waiting) :][::-1]:
+            if not any(room(each) >= piece[0] for each in unfinished):
+                unfinished.append([])
+            min((each for each in unfinished if room(each) >= piece[0]), key=room).append(piece)
+        while size <= contexts[-1] and (len(unfinished) + 1) * size <= sum(p[0] for p in pieces):
+            unfinished.append([])
+        unfinished.sort(key=room)
+        while unfinished:
+            if not (gap := room(unfinished[0])):
+                done.append(unfinished.pop(0))
+            elif not waiting:
+                waiting = sorted(unfinished.pop())
+            elif waiting[0][0] <= gap:
+                unfinished[0].append(max(piece for piece in waiting if piece[0] <= gap))
+                waiting.remove(unfinished[0][-1])
+            else:
+                length, document, start = waiting[0]
+                unfinished[0].append((gap, document, start))
+                waiting[0] = length - gap, document, start + gap
+    return done
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.integers(1, 12) | st.integers(1, 150), max_size=60))
+def test_the_sequences_are_those_of_a_plain_packer(lengths):
+    steps = plan_steps(lengths, Layout(contexts=(64, 16, 4), ranks=2))
+    sequences = [sequence for step in steps for _, sequence in step]
+    assert sorted(sequences) == sorted(plainly_packed(lengths, (64, 16, 4)))
+
+
 def test_long_gaps_take_whole_short_documents_and_the_rest_keep_their_tier():
     steps = plan_steps([50, 14, 9, 7], Layout(contexts=(64, 16), ranks=1))
     packed = [[piece.document for piece in sequence] for step in steps for _, sequence in step]
