@@ -39,7 +39,7 @@ BLOCK_PROBES = 512
 _SHINGLES_PER_STEP = 1 << 16
 _LINKS_PER_BATCH = 1 << 16
 
-type Links = tuple[np.ndarray, np.ndarray]
+Links = tuple[np.ndarray, np.ndarray]
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:

@@ -25,7 +25,7 @@ MAX_OPEN_RUNS = 32
 
 _MESSAGES_PER_READ = 1024
 
-type Message = tuple[int, ...]
+Message = tuple[int, ...]
 
 
 class SpillingQueue:
