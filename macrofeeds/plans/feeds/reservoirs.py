@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.arrays import all_present, last_of_each, numbered, pick
 from macrofeeds.functions.dates import leading_iso_date
-from macrofeeds.functions.numbers import percent_text
 from macrofeeds.functions.text import header_name
 from macrofeeds.operators.json_documents import list_requirements, with_json
 from macrofeeds.plans.feeds.collector import (
@@ -16,7 +15,7 @@ from macrofeeds.plans.feeds.collector import (
     once_each,
     rows_of,
 )
-from macrofeeds.plans.histories.stored import LEVELS
+from macrofeeds.plans.histories.stored import LEVELS, as_level_texts
 from macrofeeds.workspace import Workspace
 
 # The fields of one record, and the records (from 0) that stand for the four subsystems.
@@ -59,10 +58,7 @@ def parse_levels(captures: DataFrame) -> DataFrame:
 
 
 def _publish_levels(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
-    levels = rows_of(outcomes).withColumns(
-        {"day_text": F.date_format("day", "dd/MM/yyyy"), "level_text": percent_text(F.col("level"))}
-    )
-    return LEVELS.append(space, levels, "capture", "doc_id")
+    return LEVELS.append(space, as_level_texts(rows_of(outcomes)), "capture", "doc_id")
 
 
 RESERVOIR_LEVELS = Collector("reservoir_levels", parse_levels, _publish_levels)

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofeeds.functions.numbers import is_finite
+from macrofeeds.functions.numbers import is_finite, percent_text
 from macrofeeds.functions.text import mapped
 from macrofeeds.session import pinned
-from macrofeeds.sinks.tables import Table
-from macrofeeds.sources.tables import SCHEMAS
+from macrofeeds.sinks.tables import KeyedTable, Table
+from macrofeeds.sources.tables import CAPTURE_ORDER, SCHEMAS
 from macrofeeds.workspace import Workspace
 
 ORIGIN_RANKS = {"history": 0, "import": 1, "backfill": 2, "capture": 3, "stream": 3}
@@ -163,7 +163,34 @@ class ForecastHistory(CsvHistory):
         return space.table(f"{self.path}_sources", "origin string, source_id long, url string")
 
 
-LEVELS = CsvHistory("reservoir_history", "reservoir_levels/history")
+def as_level_texts(levels: DataFrame) -> DataFrame:
+    """Add each `day` and `level` as the history writes them."""
+    return levels.withColumns(
+        {"day_text": F.date_format("day", "dd/MM/yyyy"), "level_text": percent_text(F.col("level"))}
+    )
+
+
+def streamed_levels(space: Workspace) -> KeyedTable:
+    """Where the stream of levels keeps them, unrounded and each day once."""
+    schema = "url string, day date, subsystem string, level double, doc_id long, precedence long"
+    key = ["url", "day", "subsystem"]
+    return space.keyed_table("stream_reservoir_history/history", schema, key, ["precedence"])
+
+
+class LevelHistory(CsvHistory):
+    """The history of levels. Its readers also see the captures that only the stream has taken."""
+
+    def read(self, space: Workspace) -> DataFrame:
+        stored, streamed = super().read(space), streamed_levels(space)
+        if not streamed.exists():
+            return stored
+        rows = _tagged(self.table(space), as_level_texts(streamed.read()), "stream", "doc_id")
+        appended = self.sources(space).where(F.col("origin") == "capture")
+        further = _as_entries(rows.join(appended, ["source_id", "url"], "left_anti"), F.lit(0))
+        return stored.union(further.withColumn("is_given", F.lit(False)).select(*stored.columns))
+
+
+LEVELS = LevelHistory("reservoir_history", "reservoir_levels/history")
 FORECASTS = ForecastHistory("forecast_history", "fiscal_forecast_history/history")
 
 
@@ -192,7 +219,25 @@ def current_readings(space: Workspace) -> DataFrame:
     )
 
 
+def streamed_readings(space: Workspace) -> KeyedTable:
+    """Where the stream of index readings keeps the latest value of each."""
+    schema = "url string, reading_day date, actual double, doc_id long, fetched_at timestamp_ntz"
+    return space.keyed_table("stream_pmi_latest/readings", schema, READING, CAPTURE_ORDER)
+
+
 def index_history(space: Workspace) -> DataFrame:
-    """All index readings."""
-    table = readings_table(space)
-    return _as_entries(table.read(), F.lit(0)) if table.exists() else _given(space, "pmi_history")
+    """All index readings, with the revisions that only the stream has seen."""
+    table, streamed = readings_table(space), streamed_readings(space)
+    if not (table.exists() or streamed.exists()):
+        return _given(space, "pmi_history")
+    readings = current_readings(space)
+    if streamed.exists():
+        tags = {"origin": F.lit("stream"), "source_id": F.col("doc_id"), "is_given": F.lit(False)}
+        newest = F.max(F.struct("fetched_at", "source_id", "origin", "actual")).alias("newest")
+        readings = (
+            readings.unionByName(streamed.read().withColumns(tags), allowMissingColumns=True)
+            .groupBy(*READING)
+            .agg(newest, F.bool_or("is_given").alias("is_given"))
+            .select(*READING, "is_given", "newest.*")
+        )
+    return _as_entries(readings, F.lit(0))

@@ -8,14 +8,18 @@ from macrofeeds.plans.feeds import open_interest, pmi
 from macrofeeds.plans.feeds.collector import accepted, rows_of
 from macrofeeds.plans.feeds.fiscal_forecasts import parse_forecasts
 from macrofeeds.plans.feeds.reservoirs import parse_levels
-from macrofeeds.plans.histories.stored import FORECAST, FORECASTS, entry_order
+from macrofeeds.plans.histories.stored import (
+    FORECAST,
+    FORECASTS,
+    entry_order,
+    streamed_levels,
+    streamed_readings,
+)
 from macrofeeds.session import pinned
 from macrofeeds.sources.tables import CAPTURE_ORDER
 from macrofeeds.streaming.runner import collect_captures
 from macrofeeds.workspace import Workspace
 
-LEVELS = "url string, day date, subsystem string, level double, doc_id long, precedence long"
-READINGS = "url string, reading_day date, actual double, doc_id long, fetched_at timestamp_ntz"
 SNAPSHOTS = (
     "url string, doc_id long, fetched_at timestamp_ntz, layout int, "
     "rows array<struct<release_date:date,pos:int,participant:string,buy:long,sell:long>>"
@@ -31,8 +35,8 @@ def stream_reservoir_history(
     """Keep each source's day and subsystem once, as the capture with the lowest id gives it."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_reservoir_history"
-    key = ["url", "day", "subsystem"]
-    history = space.keyed_table(f"{job}/history", LEVELS, key, ["precedence"])
+    history = streamed_levels(space)
+    key = history.keys
 
     def store(outcomes: DataFrame) -> None:
         first = first_per_key(rows_of(outcomes).select(*key, "level", "doc_id"), key, ["doc_id"])
@@ -81,7 +85,7 @@ def stream_pmi_latest(
     """Keep each index reading's latest value. A late capture never undoes a revision."""
     space = Workspace(spark, data_dir, out_dir)
     job = "stream_pmi_latest"
-    readings = space.keyed_table(f"{job}/readings", READINGS, pmi.READING, CAPTURE_ORDER)
+    readings = streamed_readings(space)
 
     def store(outcomes: DataFrame) -> None:
         readings.upsert(pmi.latest_readings(outcomes))
