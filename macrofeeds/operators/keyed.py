@@ -146,9 +146,9 @@ class IdSieve:
 def with_bulky(chosen: DataFrame, table: DataFrame, row_id: str) -> DataFrame:
     """Add the bulky columns of a `table`, whose rows with equal ids are copies, to `chosen` ids.
 
-    Unwanted rows are dropped at the scan, and the wanted ones cross one exchange.
+    Unwanted rows are dropped at the scan, and the wanted ones cross one exchange. `chosen` is read
+    three times, so pin it.
     """
-    chosen = pinned(chosen)
     wanted = IdSieve(chosen, row_id).candidates(within_range(table, chosen, row_id))
     return chosen.hint("shuffle_hash").join(wanted.dropDuplicates([row_id]), row_id)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofeeds.operators.keyed import IdSieve, first_per_key, last_per_key, lookup, with_bulky
-from macrofeeds.session import NewFolder, literal_glob, pinned
+from macrofeeds.session import NewFolder, in_parallel, literal_glob, pinned
 from macrofeeds.sinks.tables import KeyedTable, Table
 from macrofeeds.sources.bodies import CHUNKS, large_body_chunks
 from macrofeeds.sources.tables import empty_table
@@ -20,7 +20,7 @@ from macrofeeds.sources.tables import empty_table
 CATALOG = "sha256 string, n_bytes long, pack string"
 
 # Given rows with a `download_id`, portions of the downloads that together hold all these ids.
-type DownloadSource = Callable[[DataFrame], Iterable[DataFrame]]
+DownloadSource = Callable[[DataFrame], Iterable[DataFrame]]
 
 # Parquet looks at a page's size only after 100 rows unless it is told otherwise.
 _PACK_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
@@ -41,11 +41,14 @@ class ContentStore:
     def add(self, files: DataFrame, source: DownloadSource) -> None:
         """Store the contents that it lacks of `files`: `sha256`, `n_bytes` and `download_id`."""
         missing = pinned(self._lacking(first_per_key(files, ["sha256"], ["download_id"])))
-        if missing.isEmpty():
+        if not (n_missing := missing.count()):
             return
         for number, downloads in enumerate(source(missing)):
             # A repeated download may lie in two portions.
-            self._pack(self._lacking(missing) if number else missing, downloads)
+            rest = pinned(self._lacking(missing)) if number else missing
+            n_missing -= self._pack(rest, downloads)
+        if n_missing:
+            raise LookupError(f"The downloads no longer hold {n_missing} of the wanted bodies.")
 
     def chunks(self, files: DataFrame) -> DataFrame:
         """The CHUNKS of each `sha256` of `files`. Only the packs that hold any are read."""
@@ -65,7 +68,8 @@ class ContentStore:
     def _lacking(self, contents: DataFrame) -> DataFrame:
         return self.catalog.lacking(contents, ["sha256"])
 
-    def _pack(self, contents: DataFrame, downloads: DataFrame) -> None:
+    def _pack(self, contents: DataFrame, downloads: DataFrame) -> int:
+        """Write a pack of those contents that the downloads hold, and return their number."""
         contents = contents.select("download_id", "sha256", "n_bytes")
         cells = downloads.select("download_id", "body").dropna()
         whole = with_bulky(contents, cells, "download_id")
@@ -75,7 +79,8 @@ class ContentStore:
         pack = NewFolder(self.spark, f"{self.path}/packs", "pack")
         chunks.write.options(**_PACK_OPTIONS).save(pack.path, "parquet")
         written = self._read([pack.name]).where(F.col("chunk") == 0)
-        self.catalog.append(written.withColumn("pack", F.lit(pack.name)))
+        listed = written.withColumn("pack", F.lit(pack.name))
+        return in_parallel(self.spark, written.count, lambda: self.catalog.append(listed))[0]
 
     def _read(self, packs: list[str]) -> DataFrame:
         if not packs:
@@ -92,8 +97,8 @@ class Archive:
     contents: ContentStore
 
     def store(self, files: DataFrame, source: DownloadSource) -> None:
-        """Of `files` with the index's columns, take in those that are their name's newest."""
-        newest = pinned(self.index.newer(last_per_key(files, self.index.keys, self.index.order)))
+        """Of pinned `files` with the index's columns, take in each name's newest."""
+        newest = self.index.newer(last_per_key(files, self.index.keys, self.index.order))
         self.contents.add(newest, source)
         self.index.append(newest)
 

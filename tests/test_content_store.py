@@ -10,6 +10,7 @@ from macrofeeds.catalog import jobs
 from macrofeeds.plans.feeds.published_files import file_archive
 from macrofeeds.plans.files.archive import archive_current_files, current_files
 from macrofeeds.plans.files.fetching import fetch_with_retry
+from macrofeeds.plans.files.payloads import digested
 from macrofeeds.plans.files.repair import archive_repair, repaired_archive
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.bodies import write_large_body
@@ -127,6 +128,12 @@ def test_a_stop_between_pack_catalog_and_index_leaves_no_name_without_bytes(inpu
     assert_rows(current_files(inputs.space).read().select("body"), [(PDF,)] * 2)
 
 
+def test_a_body_that_the_downloads_have_lost_is_an_error(inputs):
+    downloads = inputs.add("downloads", DOWNLOADS[:1]).space.read("downloads")
+    with pytest.raises(LookupError, match="1 of the wanted bodies"):
+        inputs.space.content_store("job").add(digested(downloads), lambda _: [downloads.limit(0)])
+
+
 def test_repair_restores_the_last_sound_copy_and_queues_the_rest(inputs):
     def described(row_id: int) -> tuple:
         body = DOWNLOADS[row_id - 1]["body"]

@@ -10,9 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macrofeeds.operators.graphs import chain_ends, component_roots
-from macrofeeds.operators.keyed import broadcast_if_small, lookup, salted_join
+from macrofeeds.operators.keyed import broadcast_if_small, lookup, salted_join, with_bulky
 from macrofeeds.operators.sequences import Sequences, exact_medians, greatest_before, sum_before
-from macrofeeds.plans.files.payloads import with_bodies
 from tests.support import assert_rows, download, plan_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -111,7 +110,8 @@ def test_only_measured_small_rows_are_broadcast(crowded, max_bytes, broadcast):
 def test_copies_and_unwanted_bodies_are_dropped_before_any_shuffle(spark, inputs):
     inputs.add("downloads", [download(n, "url", bytes([n])) for n in range(3)] * 50)
     chosen = spark.range(40).withColumn("download_id", F.col("id") % 2 * 2)
-    found = with_bodies(chosen, inputs.space.read("downloads"))
+    bodies = inputs.space.read("downloads").select("download_id", "body", "large_body")
+    found = with_bulky(chosen, bodies, "download_id")
     assert_rows(found, [(n % 2 * 2, n, bytes([n % 2 * 2]), None) for n in range(40)])
     final_plan = plan_of(found).split("== Initial Plan ==")[0]
     _, below_partial_dedupe = final_plan.split("partial_first(body")
