@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few Python helpers travel with their tasks, so executors need no copy of this package.
+# That rules out `type` statements, whose aliases are pickled by name only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,7 +17,7 @@ MONTHS = 12
 SETTLED = 1e-9
 CENTRES = "cluster int, centre array<double>, n_members long"
 
-type Centres = list[list[float]]
+Centres = list[list[float]]
 
 
 def yearly_profiles(history: DataFrame) -> DataFrame:

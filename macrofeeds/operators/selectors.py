@@ -162,7 +162,7 @@ class Lookalikes:
         return [(*described, peers[kind]) for *described, kind in fitting]
 
 
-type Selector = Elements | Tables | Lookalikes
+Selector = Elements | Tables | Lookalikes
 
 
 def _path(element: Element, steps: dict[Element, tuple[Element, str]]) -> str:

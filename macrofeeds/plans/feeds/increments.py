@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 ATTEMPTS = 2
 DAY_COUNTS = "day date, n_failed long, n_empty long, n_loaded long, n_rows long"
 
-type Batching = Callable[[DataFrame], Iterator[list[Row]]]
+Batching = Callable[[DataFrame], Iterator[list[Row]]]
 
 
 def input_landing(space: Workspace, name: str) -> Landing:

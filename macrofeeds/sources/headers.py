@@ -9,7 +9,7 @@ from macrofeeds.functions.text import mapped
 from macrofeeds.functions.urls import host, origin
 
 # Header names and values by feed or host. In a value, {origin} is the url's scheme and host.
-type HeaderRules = Mapping[str, Mapping[str, str]]
+HeaderRules = Mapping[str, Mapping[str, str]]
 
 # What a browser asks for when a site's own script loads JSON, and when it loads a page.
 _AS_SCRIPT = {"Accept": "application/json, text/javascript, */*; q=0.01", "Referer": "{origin}/"}

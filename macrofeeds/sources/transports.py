@@ -39,7 +39,7 @@ MAX_REDIRECTS = 30
 _CHUNK_BYTES = 1 << 20
 _URL_SIGNS = "%/:?#[]@!$&'()*+,;="
 
-type Portions = Generator[DataFrame, None, None]
+Portions = Generator[DataFrame, None, None]
 
 
 class Transport(Protocol):
