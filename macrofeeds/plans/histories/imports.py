@@ -64,19 +64,30 @@ def _last_ordinal(table: Table) -> int:
     return table.read().agg(F.zeroifnull(F.max("source_id"))).first()[0]
 
 
-def _new_deliveries(files: DataFrame, known: Table, last_ordinal: int) -> DataFrame:
-    """The contents that their paths have not had, as DELIVERIES with their `file_id`."""
-    version = [*FILE, "sha256"]
+def _new_deliveries(files: DataFrame, known: DataFrame, last_ordinal: int) -> DataFrame:
+    """The contents to import, as DELIVERIES with their `file_id`.
+
+    Those are the ones that their paths have not had, and an earlier one to which a path has gone
+    back. That keeps its number and holds no new value, but may take back a revision.
+    """
+    version, of_file = [*FILE, "sha256"], Window.partitionBy(*FILE)
     digests = files.withColumn("sha256", F.sha2(F.concat_ws("", "sep", "content"), 256))
-    new = known.lacking(digests.groupBy(*version).agg(F.min("file_id").alias("file_id")), version)
-    earlier = known.read().groupBy(*FILE).agg(F.max("delivery").alias("earlier"))
-    in_this_run = F.row_number().over(Window.partitionBy(*FILE).orderBy("file_id"))
+    numbers = known.groupBy(*version).agg(F.max("delivery").alias("delivery"))
+    latest = known.groupBy(*FILE).agg(
+        F.max("delivery").alias("n_known"), F.max_by("sha256", "source_id").alias("latest")
+    )
+    is_unknown, is_current = F.isnull("delivery"), F.col("last") == F.max("last").over(of_file)
+    number = F.zeroifnull("n_known") + F.count_if(is_unknown).over(of_file.orderBy("file_id"))
     numbered = pinned(
-        new.join(earlier, list(FILE), "left")
-        .withColumn("delivery", F.zeroifnull("earlier") + in_this_run)
-        .drop("earlier")
+        digests.groupBy(*version)
+        .agg(F.min("file_id").alias("file_id"), F.max("file_id").alias("last"))
+        .join(numbers, version, "left")
+        .join(latest, list(FILE), "left")
+        .withColumn("is_back", is_current & (F.col("sha256") != F.col("latest")))
+        .where(is_unknown | F.col("is_back"))
+        .select(*version, "file_id", F.coalesce("delivery", number).cast("int").alias("delivery"))
     )
-    ranked = with_rank(numbered, [*FILE, "delivery"], "source_id")
+    ranked = with_rank(numbered, [*FILE, "file_id"], "source_id")
     return pinned(ranked.withColumn("source_id", F.col("source_id") + last_ordinal))
 
 
@@ -145,11 +156,11 @@ def import_deliveries(space: Workspace, files: DataFrame) -> None:
     """Append the values of `files` that were never imported to the histories of their feeds.
 
     `files` has the columns of the table `csv_files` and the `url` of each file's source. Rows with
-    one path are its successive contents, in the order of their ids. Known contents are not parsed.
+    one path are its successive contents, in the order of their ids. Unchanged ones are not parsed.
     """
     spark, deliveries, log = space.spark, delivery_log(space), value_log(space)
     last_finished = _last_ordinal(deliveries)
-    new = _new_deliveries(files, deliveries, max(last_finished, _last_ordinal(log)))
+    new = _new_deliveries(files, deliveries.read(), max(last_finished, _last_ordinal(log)))
     contents = files.select("file_id", "sep", "content")
     delivered = pinned(with_bulky(new.select("file_id", "path"), contents, "file_id"))
     records = pinned(judged_records(delivered))

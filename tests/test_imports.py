@@ -66,6 +66,8 @@ def test_a_changed_record_is_stored_or_quarantined(inputs, follow):
     assert_rows(rejects, [("index.csv#0", "differs_from_stored")])
     stored = imported(inputs.space, FORECASTS).select("delivery", "target_year", "value_text")
     assert_rows(stored, [(1, 2024, "1"), (1, 2025, "1"), (2, 2025, "2")])
+    follow(index=index.format(50, 51))
+    assert_rows(index_history(inputs.space).select("actual"), [(50.0,), (51.0,)])
 
 
 def test_stops_while_the_file_grows_neither_lose_nor_repeat_a_value(inputs, follow):
