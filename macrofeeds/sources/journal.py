@@ -26,6 +26,7 @@ from macrofeeds.sources.listing import list_files
 
 _STOP, _STORED = "_STOP", "_STORED"
 _MAX_HELD_BYTES = 32 << 20
+_SECONDS_BETWEEN_LOOKS = 0.5
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class TaskJournal:
         self._folder = f"{self._run}/{TaskContext.get().partitionId()}"
         self._schema, self._hold_seconds = schema, hold_seconds
         self._held: list[dict] = []
-        self._held_bytes, self._held_since = 0, 0.0
+        self._held_bytes, self._held_since, self._next_look = 0, 0.0, 0.0
 
     def earlier(self, columns: Sequence[str]) -> Iterator[dict]:
         """These columns of the answers that lost attempts at this task have stored."""
@@ -86,6 +87,9 @@ class TaskJournal:
 
     def is_stopped(self) -> bool:
         """Whether the run has been told to end, or has ended and removed its folder."""
+        if time.monotonic() < self._next_look:
+            return False
+        self._next_look = time.monotonic() + _SECONDS_BETWEEN_LOOKS
         folder, stop = self._files.get_file_info([self._run, f"{self._run}/{_STOP}"])
         return stop.is_file or folder.type == fs.FileType.NotFound
 

@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SITE = "https://site.example"
 PAGES = {
     "minutes": minutes_page("ata.pdf"),
-    "survey": anchors("download", "https://files.example/moved"),
+    "debts": anchors("download", "https://files.example/moved"),
     "abroad": anchors("download", "https://files.example/emigrated"),
     "broken": anchors("download", "https://files.example/down"),
 }
@@ -205,7 +205,7 @@ def test_a_redirect_may_neither_loop_nor_leave_the_web(site):
 
 
 def test_a_file_is_asked_for_with_all_headers_of_its_own_source(inputs, site):
-    sources = {"a": "survey", "b": "survey", "c": "abroad", "d": "broken", "e": "down", "f": "ok"}
+    sources = {"a": "debts", "b": "debts", "c": "abroad", "d": "broken", "e": "down", "f": "ok"}
     watched = [(f"https://{host}/{page}", "household_debt") for host, page in sources.items()]
     inputs.add("watchlist", [(*source, date(2024, 1, 1), None) for source in watched])
     rules = {"household_debt": {"Referer": "{origin}/"}, "b": {"Tag": "b"}, "pmi": {"Tag": "pmi"}}
