@@ -30,6 +30,7 @@ OPTIONS = {
     "selectors": {"nargs": "+", "help": "selectors such as a.download"},
     "paths": {"nargs": "+", "help": "paths such as /html/body/div[1]"},
     "queue": {"help": "fetch the queue that this job has stored, such as archive_repair"},
+    "archive": {"help": "the job whose archive is meant, such as treasury_archive"},
     "day": {"help": "the day to poll for, as yyyy-mm-dd"},
 }
 ONLINE = {"action": "store_const", "const": Network(), "help": "send real requests"}

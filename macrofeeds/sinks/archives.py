@@ -11,10 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import IdSieve, first_per_key, last_per_key, lookup, with_bulky
-from macrofeeds.session import NewFolder, in_parallel, literal_glob, pinned
+from macrofeeds.functions.verdicts import first_unmet
+from macrofeeds.operators.keyed import (
+    IdSieve,
+    broadcast_if_small,
+    first_per_key,
+    last_per_key,
+    lookup,
+    with_bulky,
+)
+from macrofeeds.session import NewFolder, in_parallel, literal_glob, matching_paths, pinned
 from macrofeeds.sinks.tables import KeyedTable, Table
-from macrofeeds.sources.bodies import CHUNKS, large_body_chunks
+from macrofeeds.sources.bodies import CHUNKS, large_body_chunks, measured_contents
 from macrofeeds.sources.tables import empty_table
 
 CATALOG = "sha256 string, n_bytes long, pack string"
@@ -26,6 +34,10 @@ DownloadSource = Callable[[DataFrame], Iterable[DataFrame]]
 _PACK_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
+def _packs_of(contents: DataFrame) -> list[str]:
+    return [row.pack for row in contents.select("pack").distinct().collect()]
+
+
 @dataclass(frozen=True)
 class ContentStore:
     """Each distinct body once, of any size, by its `sha256`. It takes one writer at a time."""
@@ -53,9 +65,8 @@ class ContentStore:
     def chunks(self, files: DataFrame) -> DataFrame:
         """The CHUNKS of each `sha256` of `files`. Only the packs that hold any are read."""
         located = pinned(self.catalog.read().join(files.select("sha256").distinct(), "sha256"))
-        packs = [row.pack for row in located.select("pack").distinct().collect()]
-        sifted = IdSieve(located, F.xxhash64("sha256")).candidates(self._read(packs))
-        return sifted.join(located, "sha256", "left_semi")
+        sifted = IdSieve(located, F.xxhash64("sha256")).candidates(self._read(_packs_of(located)))
+        return sifted.join(broadcast_if_small(located.select("sha256")), "sha256", "left_semi")
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
         """Add the `body` of each `sha256`. A cell ends at 2 GiB; take larger files as `chunks`."""
@@ -65,6 +76,38 @@ class ContentStore:
         assembled = chunks.where(~is_whole).groupBy("sha256").agg(joined)
         return lookup(files, bodies.union(assembled), ["sha256"]).select(*files.columns, "body")
 
+    def audited(self) -> DataFrame:
+        """Read every content back, and give the catalog with a `flaw` where it has changed.
+
+        That is 'missing_bytes' if some are gone or unreadable, and else 'wrong_digest'.
+        """
+        return pinned(self._with_flaws(self.catalog.read()))
+
+    def retire(self, audited: DataFrame) -> None:
+        """Take each pack with a flaw out of use, so that its flawed contents can be added anew.
+
+        Its intact ones move to a new pack, and are checked there before the catalog changes. The
+        retired packs stay on disk.
+        """
+        if not (packs := _packs_of(audited.dropna(subset="flaw"))):
+            return
+        is_retired = F.col("pack").isin(packs)
+        intact = audited.where(is_retired & F.isnull("flaw")).drop("flaw")
+        pack = self._write(self._salvaged(packs).join(intact, "sha256", "left_semi"))
+        moved = intact.withColumn("pack", F.lit(pack))
+        if not self._with_flaws(moved).dropna(subset="flaw").isEmpty():
+            raise OSError(f"More contents of {self.path} were damaged while they were moved.")
+        self.catalog.replace(self.catalog.read().where(~is_retired).unionByName(moved))
+
+    def _with_flaws(self, listed: DataFrame) -> DataFrame:
+        found = measured_contents(self._salvaged(_packs_of(listed)))
+        requirements = {
+            "missing_bytes": F.col("found_bytes") >= F.col("n_bytes"),
+            "wrong_digest": F.col("found_sha256") == F.col("sha256"),
+        }
+        compared = listed.join(found, "sha256", "left")
+        return compared.select(*listed.columns, first_unmet(requirements).alias("flaw"))
+
     def _lacking(self, contents: DataFrame) -> DataFrame:
         return self.catalog.lacking(contents, ["sha256"])
 
@@ -76,25 +119,51 @@ class ContentStore:
         large = downloads.where(F.isnotnull("large_body.path")).select("download_id", "large_body")
         pieces = large_body_chunks(large.distinct().join(contents, "download_id", "left_semi"))
         chunks = pieces.union(whole.select("sha256", "n_bytes", F.lit(0), F.lit(1), "body"))
+        pack = self._write(chunks)
+        written = self._read([pack]).where(F.col("chunk") == 0)
+        listed = written.withColumn("pack", F.lit(pack))
+        return in_parallel(self.spark, written.count, lambda: self.catalog.append(listed))[0]
+
+    def _write(self, chunks: DataFrame) -> str:
         pack = NewFolder(self.spark, f"{self.path}/packs", "pack")
         chunks.write.options(**_PACK_OPTIONS).save(pack.path, "parquet")
-        written = self._read([pack.name]).where(F.col("chunk") == 0)
-        listed = written.withColumn("pack", F.lit(pack.name))
-        return in_parallel(self.spark, written.count, lambda: self.catalog.append(listed))[0]
+        return pack.name
+
+    def _salvaged(self, packs: list[str]) -> DataFrame:
+        """The chunks that can still be read from these packs."""
+        folders = matching_paths(self.spark, f"{literal_glob(self.path)}/packs/*")
+        present = {folder.rpartition("/")[2] for folder in folders}.intersection(packs)
+        return self._read(sorted(present), ignoreCorruptFiles="true")
 
-    def _read(self, packs: list[str]) -> DataFrame:
+    def _read(self, packs: list[str], **options: str) -> DataFrame:
         if not packs:
             return empty_table(self.spark, CHUNKS)
         paths = [literal_glob(f"{self.path}/packs/{pack}") for pack in packs]
-        return self.spark.read.schema(CHUNKS).parquet(*paths)
+        return self.spark.read.schema(CHUNKS).options(**options).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Files by name. The newest download of a name is its file; replaced contents stay stored."""
+    """Files by name. The newest download of a name is its file; replaced contents stay stored.
+
+    The index's column `address` tells where each file came from.
+    """
 
     index: KeyedTable
     contents: ContentStore
+    address: str
+
+    def files(self) -> DataFrame:
+        """The index in one form for all archives; `source` stands for all keys but `file_name`."""
+        source = F.concat_ws(" ", *[key for key in self.index.keys if key != "file_name"])
+        return self.index.read().select(
+            source.alias("source"),
+            "file_name",
+            F.col(self.address).alias("url"),
+            *self.index.order,
+            "n_bytes",
+            "sha256",
+        )
 
     def store(self, files: DataFrame, source: DownloadSource) -> None:
         """Of pinned `files` with the index's columns, take in each name's newest."""

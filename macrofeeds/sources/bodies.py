@@ -8,6 +8,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -102,3 +103,35 @@ def large_body_chunks(rows: DataFrame) -> DataFrame:
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     dealt = rows.select("large_body").repartition(tasks, "large_body.sha256")
     return dealt.mapInArrow(read, CHUNKS)
+
+
+def rows_one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task, bulky rows as Python values, of which only one is copied at a time."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch.slice(number, 1).to_pylist()
+
+
+def measured_contents(chunks: DataFrame) -> DataFrame:
+    """Each `sha256` of some CHUNKS, with the `found_bytes` and `found_sha256` of what they hold.
+
+    A content of one chunk is hashed where it lies. A longer one streams through one task.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sha256, pieces in groupby(rows_one_by_one(batches), itemgetter("sha256")):
+            digest, n_bytes = hashlib.sha256(), 0
+            for piece in pieces:
+                digest.update(piece["bytes"])
+                n_bytes += len(piece["bytes"])
+            found = {"found_bytes": [n_bytes], "found_sha256": [digest.hexdigest()]}
+            yield pa.record_batch({"sha256": [sha256], **found})
+
+    chunks, is_whole = chunks.dropna(), F.col("n_chunks") == 1
+    return (
+        chunks.where(~is_whole)
+        .repartition("sha256")
+        .sortWithinPartitions("sha256", "chunk")
+        .mapInArrow(measure, "sha256 string, found_bytes long, found_sha256 string")
+        .union(chunks.where(is_whole).select("sha256", F.length("bytes"), F.sha2("bytes", 256)))
+    )

@@ -98,7 +98,7 @@ class Workspace:
         schema = ", ".join(f"{name} string" for name in (*keys, address))
         schema += ", download_id long, fetched_at timestamp_ntz, n_bytes long, sha256 string"
         index = self.keyed_table(f"{job}/files", schema, keys, DOWNLOAD_ORDER)
-        return Archive(index, self.content_store(job))
+        return Archive(index, self.content_store(job), address)
 
     def rejects(self) -> DataFrame:
         """The one table of all input rows that any job could not use. It is split by job."""
