@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from macrofeeds.operators.keyed import IdSieve, first_per_key, lookup
 from macrofeeds.plans.feeds import published_files
 from macrofeeds.plans.files.archive import archive_current_files, current_files
-from macrofeeds.plans.files.fetching import fetched_table, stored_queue
+from macrofeeds.plans.files.fetching import fetched_table, queue_answers, stored_queue
 from macrofeeds.plans.files.payloads import digested, usable
+from macrofeeds.plans.files.refetch import refetched_downloads
 from macrofeeds.plans.files.repair import archive_repair, repaired_archive
 from macrofeeds.session import NewFolder, pinned
 from macrofeeds.sinks.archives import Archive, ContentStore
@@ -51,17 +52,30 @@ def stored_archive(space: Workspace, name: str) -> Archive:
     return archive
 
 
-def _restore(contents: ContentStore, wanted: DataFrame, downloads: DataFrame) -> None:
+def _sources(space: Workspace, queue: str) -> list[DataFrame]:
+    """The tables in which a copy of a content may lie, each with download ids of its own."""
+    answered = queue_answers(space, queue).read()
+    return [
+        space.read_optional("downloads"),
+        fetched_table(space, "downloads").read(),
+        refetched_downloads(space),
+        answered.withColumn("download_id", F.xxhash64("url", "attempt", "fetched_at")),
+    ]
+
+
+def _restore(contents: ContentStore, wanted: DataFrame, sources: list[DataFrame]) -> None:
     """Store the `wanted` contents that the store lacks and any download holds, at whatever address.
 
     Only bodies of a wanted length are hashed.
     """
-    lacking = pinned(contents.catalog.lacking(wanted, ["sha256"]).distinct())
-    if lacking.isEmpty():
-        return
-    fitting = IdSieve(lacking, "n_bytes").candidates(downloads.withColumn("n_bytes", body_size()))
-    offered = first_per_key(usable(digested(fitting)), ["sha256"], ["download_id"])
-    contents.add(offered.join(lacking, "sha256", "left_semi"), lambda _: [downloads])
+    for downloads in sources:
+        lacking = pinned(contents.catalog.lacking(wanted, ["sha256"]).distinct())
+        if lacking.isEmpty():
+            return
+        sized = downloads.withColumn("n_bytes", body_size())
+        fitting = usable(digested(IdSieve(lacking, "n_bytes").candidates(sized)))
+        offered = first_per_key(fitting, ["sha256"], ["download_id"])
+        contents.add(offered.join(lacking, "sha256", "left_semi"), lambda _: [downloads])
 
 
 def archive_scrub(
@@ -74,16 +88,16 @@ def archive_scrub(
 
     A current file is 'intact', 'restored' from any download with its digest, or 'lost'; its `flaw`
     tells what was found. Replaced versions are checked and restored too, but not listed. Lost files
-    are quarantined, and queued for `fetch_with_retry` with `queue="archive_scrub/<archive>"`.
+    are quarantined, and queued for `fetch_with_retry` with `queue="archive_scrub/<archive>"`; the
+    next scrub takes them from its answers.
     """
     space, job = Workspace(spark, data_dir, out_dir), "archive_scrub"
-    kept = stored_archive(space, archive)
+    kept, queue = stored_archive(space, archive), f"{job}/{archive}"
     contents, files = kept.contents, pinned(kept.files())
     audited = contents.audited()
     contents.retire(audited)
     wanted = files.select("sha256", "n_bytes").union(audited.select("sha256", "n_bytes"))
-    for downloads in (space.read_optional("downloads"), fetched_table(space, "downloads").read()):
-        _restore(contents, wanted, downloads)
+    _restore(contents, wanted, _sources(space, queue))
 
     held = contents.catalog.read().select("sha256", F.lit(True).alias("is_held"))
     outcome = F.when(F.isnull("is_held"), "lost").when(F.isnull("flaw"), "intact")
@@ -94,8 +108,7 @@ def archive_scrub(
     )
     lost = report.where(F.col("outcome") == "lost").withColumn("reason", F.lit("lost_content"))
     requests = lost.groupBy("url").agg(F.max("fetched_at").alias("queued_at"))
-    queue = stored_queue(space, f"{job}/{archive}")
-    queue.replace(requests.withColumn("request_id", F.xxhash64("url")))
+    stored_queue(space, queue).replace(requests.withColumn("request_id", F.xxhash64("url")))
     space.quarantine(job, as_rejects(lost, "downloads").distinct())
     return report.select(*NAME, "n_bytes", "sha256", "flaw", "outcome")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from contextlib import closing
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +86,11 @@ def stored_queue(space: Workspace, job: str) -> Table:
     return space.table(f"{job}/fetch_queue", SCHEMAS["fetch_queue"])
 
 
+def queue_answers(space: Workspace, job: str) -> Table:
+    """What `fetch_with_retry` has received for the queue of a job."""
+    return space.body_table(f"{job}/answers", ANSWERS)
+
+
 def fetch_with_retry(
     spark: SparkSession,
     data_dir: str,
@@ -108,8 +113,7 @@ def fetch_with_retry(
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("request_id"))
     )
     transport = transport or Recording(space.read("downloads"))
-    answers = space.body_table(f"{queue or job}/answers", ANSWERS)
-    stored = fetch(requested.select("url"), transport, answers)
+    stored = fetch(requested.select("url"), transport, queue_answers(space, queue or job))
     results = pinned(requested.join(last_attempts(stored, ["url"]), "url"))
     space.quarantine(
         job,
@@ -179,9 +183,14 @@ def download(
     return fetch(requests, transport, downloads, FILE_REQUEST, as_downloads)
 
 
+def day_or_today(day: str | None) -> Column:
+    """The date written as yyyy-mm-dd, or else today in UTC."""
+    return F.lit(date.fromisoformat(day) if day else datetime.now(UTC).date())
+
+
 def due_on(space: Workspace, day: str | None) -> DataFrame:
     """The `url` and `feed` of the sources that are watched on a `day`, by default today in UTC."""
-    watched_on = F.lit(date.fromisoformat(day) if day else datetime.now(UTC).date())
+    watched_on = day_or_today(day)
     is_due = watched_on.between(F.col("first_day"), F.coalesce("last_day", watched_on))
     return space.read("watchlist").where(is_due).select("url", "feed", watched_on.alias("day"))
 

@@ -79,31 +79,36 @@ def _refetch_queue(damaged: DataFrame) -> DataFrame:
     return requests.withColumn("request_id", F.xxhash64("url"))
 
 
-def archive_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restore the last sound copy of each overwritten file, and queue what must be fetched again.
-
-    A file is 'sound', 'restored' from an older copy, 'lost' if no copy is sound, or 'missing' if it
-    has none. `fetch_with_retry` with `queue="archive_repair"` fetches all but the sound ones.
-    """
-    space = Workspace(spark, data_dir, out_dir)
+def repair(space: Workspace) -> DataFrame:
+    """Write the repaired archive, the rejects and the queue, and return the `diagnosed` files."""
     files = pinned(diagnosed(wanted_files(all_outcomes(space)), space.read("downloads")))
     is_damaged = F.col("outcome") != "sound"
     sound = files.dropna(subset="sound").select(*FILE, "sound.*")
     unsound = files.where(is_damaged).select("stored.*").distinct()
     flawed = unsound.withColumnsRenamed({"file_url": "url", "verdict": "reason"})
     in_parallel(
-        spark,
+        space.spark,
         lambda: repaired_archive(space).store(sound, space.downloads_holding),
         lambda: space.quarantine(JOB, as_rejects(flawed, "downloads")),
         lambda: stored_queue(space, JOB).replace(_refetch_queue(files.where(is_damaged))),
     )
-    return files.select(
+    return files
+
+
+def archive_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore the last sound copy of each overwritten file, and queue what must be fetched again.
+
+    A file is 'sound', 'restored' from an older copy, 'lost' if no copy is sound, or 'missing' if it
+    has none. `fetch_with_retry` with `queue="archive_repair"` fetches all but the sound ones, and
+    `archive_refetch` also takes them into the repaired archive.
+    """
+    return repair(Workspace(spark, data_dir, out_dir)).select(
         *FILE,
         "n_copies",
         "stored.verdict",
         "outcome",
         *[f"sound.{name}" for name in ("download_id", "n_bytes", "sha256")],
-        F.when(is_damaged, F.col("listing.file_url")).alias("refetch_url"),
+        F.when(F.col("outcome") != "sound", F.col("listing.file_url")).alias("refetch_url"),
     )
 
 

@@ -418,6 +418,27 @@ class Expected:
             state = len(copies), verdicts[copies[-1][0]] if copies else None, outcome
             yield *file, *state, row_id, *digest(body), None if outcome == "sound" else file_url
 
+    def archive_refetch(self):
+        checks = sql_result("archive_payload_check", self._data_dir)[1]
+        verdicts = {row[0]: row[-1] for row in checks}
+        days = {row["doc_id"]: row["fetched_at"].date() for row in self._captures}
+        damaged = {row[:3]: row[5:] for row in self.archive_repair() if row[5] != "sound"}
+        last_days, later = {}, defaultdict(list)
+        for job, doc_id, url, _, name in self._listed_files():
+            if state := damaged.get((job, url, name)):
+                last_days[state[-1]] = max(days[doc_id], last_days.get(state[-1], date.min))
+        for row in self._downloads:
+            if row["fetched_at"].date() > last_days.get(row["url"], date.max):
+                later[row["url"]].append(row)
+        for file, (outcome, _, *kept, file_url) in damaged.items():
+            first, second, *_ = later[file_url] + [{"status": None}] * 2
+            attempts, last = (1, first) if first["status"] == 200 else (2, second)
+            failure = "no_response" if last["status"] is None else "bad_status"
+            verdict = verdicts.get(last.get("download_id"), failure)
+            if verdict in ("ok", "unknown_type"):
+                outcome, kept = "refetched", digest(last["body"])
+            yield *file, file_url, attempts, verdict, outcome, *kept
+
     def watchlist_file_collection(self):
         polls = sql_result("watchlist_daily_poll", self._data_dir)[1]
         answered = {poll[-2]: poll for poll in polls if poll[-1] == 200}

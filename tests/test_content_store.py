@@ -11,6 +11,7 @@ from macrofeeds.plans.feeds.published_files import file_archive
 from macrofeeds.plans.files.archive import archive_current_files, current_files
 from macrofeeds.plans.files.fetching import fetch_with_retry
 from macrofeeds.plans.files.payloads import digested
+from macrofeeds.plans.files.refetch import archive_refetch, refetched_downloads
 from macrofeeds.plans.files.repair import archive_repair, repaired_archive
 from macrofeeds.sinks.tables import Table
 from macrofeeds.sources.bodies import write_large_body
@@ -158,3 +159,27 @@ def test_repair_restores_the_last_sound_copy_and_queues_the_rest(inputs):
     assert flaws == {4: "wrong_signature", 5: "wrong_length"}
     fetched = inputs.run(fetch_with_retry, queue="archive_repair").select("url", "n_requests")
     assert_rows(fetched, [(row[-1], 1) for row in expected[3:]])
+
+
+def test_refetching_goes_on_day_by_day_until_an_answer_is_sound(inputs):
+    def refetched(day: str):
+        headers = {"treasury": {"Referer": "{origin}/"}}
+        result = inputs.run(archive_refetch, day=day, headers=headers)
+        return result.select("file_name", "attempts", "verdict", "outcome", "n_bytes")
+
+    later = [
+        download(7, f"{SITE}/never.pdf", b"busy", fetched_at=at(2), status=503),
+        download(8, f"{SITE}/never.pdf", PDF * 4, fetched_at=at(2)),
+        download(9, f"{SITE}/b.pdf", ERROR_PAGE, fetched_at=at(2)),
+    ]
+    landed(inputs, [*DOWNLOADS, *out_of_row(later, inputs.out.parent / "large")])
+    settled = ("never.pdf", 2, "ok", "refetched", 4 * len(PDF))
+    still_old = ("wrong_signature", "restored", 3 * len(PDF))
+    unanswered = ("cut.pdf", 2, "no_response", "lost", None)
+    assert_rows(refetched("2024-01-02"), [settled, ("b.pdf", 1, *still_old), unanswered])
+    inputs.add("downloads", [download(10, f"{SITE}/cut.pdf", PDF * 5, fetched_at=at(3))])
+    answered = ("cut.pdf", 3, "ok", "refetched", 5 * len(PDF))
+    assert_rows(refetched("2024-01-03"), [settled, ("b.pdf", 2, *still_old), answered])
+    kept = [PDF, PDF, PDF * 3, PDF * 5, b"%PDF", PDF * 4]
+    assert bodies(repaired_archive(inputs.space)) == dict(zip(NAMES, kept))
+    assert_rows(refetched_downloads(inputs.space).select("referer").distinct(), [(f"{SITE}/",)])

@@ -14,6 +14,7 @@ from macrofeeds.plans.files.custody import archive_delivery, archive_scrub, deli
 from macrofeeds.plans.files.fetching import fetch_with_retry
 from macrofeeds.session import pinned
 from macrofeeds.sinks.deliveries import NAMES_PER_WRITER, addressed_chunks, file_path
+from macrofeeds.sources.transports import Recording
 from macrofeeds.workspace import Workspace
 from tests.support import (
     Inputs,
@@ -93,6 +94,7 @@ def test_an_unreadable_pack_is_restored_from_mirrors_and_the_rest_is_queued(spar
     inputs.add("downloads", [DOWNLOADS[0], DOWNLOADS[5]]).run(archive_current_files)
     for file in pack_files(inputs):
         file.write_bytes(b"no Parquet file at all")
+    publisher = Recording(inputs.space.read("downloads"))
     inputs.data_dir = Inputs(spark, inputs.out.parent / "later").data_dir
     inputs.add("downloads", [download(9, "https://mirror.example/copy", PDF)])
     with stop_at_write("catalog"):
@@ -101,14 +103,15 @@ def test_an_unreadable_pack_is_restored_from_mirrors_and_the_rest_is_queued(spar
         "a.pdf": ("missing_bytes", "restored"),
         "small.pdf": ("missing_bytes", "lost"),
     }
-    assert scrubbed(inputs) == {"a.pdf": (None, "intact"), "small.pdf": ("not_stored", "lost")}
     assert bodies(current_files(inputs.space)) == {"a.pdf": PDF, "small.pdf": None}
-    fetched = inputs.run(fetch_with_retry, queue="archive_scrub/archive_current_files")
-    assert_rows(fetched.select("url"), [(f"{SITE}/small.pdf",)])
     inputs.run(archive_delivery)
     assert on_disk(inputs.space) == {"a.pdf": PDF}
     for job in ("archive_scrub", "archive_delivery"):
         assert inputs.reasons(job, "downloads") == {6: "lost_content"}
+    queue = "archive_scrub/archive_current_files"
+    fetched = inputs.run(fetch_with_retry, queue=queue, transport=publisher)
+    assert_rows(fetched.select("url"), [(f"{SITE}/small.pdf",)])
+    assert scrubbed(inputs)["small.pdf"] == ("not_stored", "restored")
 
 
 def test_files_of_many_chunks_arrive_unchanged(in_chunks, as_on_a_cluster):
