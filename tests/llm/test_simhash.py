@@ -12,7 +12,14 @@ from xxhash import xxh64_intdigest
 
 from macrofeeds.llm import bk_tree
 from macrofeeds.llm.bk_tree import BKTree
-from macrofeeds.llm.simhash import HammingJoin, _buckets, fingerprint_classes, simhash
+from macrofeeds.llm.jaccard import one_per_component
+from macrofeeds.llm.simhash import (
+    HammingJoin,
+    _buckets,
+    fingerprint_classes,
+    simhash,
+    simhash_components,
+)
 from tests.llm.support import documents, prose, spaced_words, stored, with_odd_rows
 from tests.support import assert_rows, plan_of
 
@@ -129,3 +136,16 @@ def test_a_search_visits_a_small_part_of_the_tree(monkeypatch):
     monkeypatch.setattr(bk_tree, "hamming", lambda a, b: visits.append(len(a)) or hamming(a, b))
     assert len(tree.within(values[:100], 2)[0]) == 100
     assert sum(visits) / 100 < len(values) / 20
+
+
+def test_one_document_of_each_class_of_near_copies_stays_with_all_its_columns(spark):
+    draw = Random(5)
+    originals = [prose(draw, 4000) for _ in range(8)]
+    texts = [*originals, *[f"{text} footer" for text in originals], originals[0].upper(), None, ""]
+    docs = documents(spark, enumerate(texts))
+    kept = one_per_component(docs, simhash_components(docs, shingle_words=3))
+    classes = with_components([(n, fingerprint(text)) for n, text in enumerate(texts)])
+    firsts = {first for *_, first in classes}
+    assert set(range(8)) < firsts and len(firsts) <= 11
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), [(n, texts[n]) for n in firsts])
