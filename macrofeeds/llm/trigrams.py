@@ -8,11 +8,11 @@ query is a few bitwise operations per block. All work on rows is done by Spark's
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrofeeds.llm.pattern_outline import Node, outline
 from macrofeeds.llm.texts import whole_text
 from macrofeeds.operators.keyed import bit_of
 
@@ -59,7 +59,7 @@ def _choice(parts: list[set[str] | Query]) -> set[str] | Query:
     return _any_of(map(_as_query, parts))
 
 
-def _sequence(nodes: Iterable[tuple]) -> set[str] | Query:
+def _sequence(nodes: Iterable[Node]) -> set[str] | Query:
     """All strings that consecutive parts of a pattern can match, or else a query that they meet."""
     needs, spellings = [], {""}
     for part in (_part(kind, value) for kind, value in nodes):
@@ -72,23 +72,17 @@ def _sequence(nodes: Iterable[tuple]) -> set[str] | Query:
     return _all_of([*needs, _as_query(spellings)]) if needs else spellings
 
 
-def _part(kind: int, value) -> set[str] | Query:
+def _part(kind: str, value) -> set[str] | Query:
     match kind:
-        case _parser.LITERAL if value < 128:
-            return {chr(value).lower()}
-        case _parser.IN:
-            return _choice([_part(*member) for member in value])
-        case _parser.BRANCH:
-            return _choice([_sequence(branch) for branch in value[1]])
-        case _parser.SUBPATTERN:
-            return _sequence(value[-1])
-        case _parser.AT | _parser.ASSERT | _parser.ASSERT_NOT:
-            return {""}
-        case _parser.MAX_REPEAT | _parser.MIN_REPEAT | _parser.POSSESSIVE_REPEAT:
-            least, most, body = value
+        case "character" if value.isascii():
+            return {value.lower()}
+        case "choice":
+            return _choice([_sequence(branch) for branch in value])
+        case "repeat":
+            least, most, node = value
             if (least, most) == (0, 1):
-                return _choice([{""}, _sequence(body)])
-            certain = _sequence([*body] * min(least, 3))
+                return _choice([{""}, _part(*node)])
+            certain = _sequence([node] * min(least, 3))
             return certain if least == most <= 3 else _as_query(certain)
     return EVERYTHING
 
@@ -96,10 +90,9 @@ def _part(kind: int, value) -> set[str] | Query:
 def trigram_query(pattern: str) -> Query:
     """A query that the lowered form of every text with a match meets.
 
-    It is `EVERYTHING` if the pattern has no mandatory trigram. The pattern must be in the syntax
-    that Python and Java share.
+    It is `EVERYTHING` if the pattern has no mandatory trigram, or rare syntax such as nested sets.
     """
-    return _as_query(_sequence(_parser.parse(pattern)))
+    return _as_query(_part(*outline(pattern)))
 
 
 def _indexed_id() -> Column:

@@ -112,3 +112,21 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
 @pytest.mark.parametrize("rules", [RULES, [Rule("digits", "[0-9]+")]])
 def test_an_empty_table(spark, rules):
     assert find_secrets(documents(spark, []), rules).collect() == []
+
+
+def test_the_index_loses_no_match_of_a_pattern_that_only_java_reads(spark):
+    matches = {
+        r"[a-z&&[^b]]key": "akey",
+        r"\Qa.b|\Ecde": "a.b|cde",
+        r"pin\p{Digit}+end": "pin12end",
+        r"(?<name>user)\x20(?>id)\t": "user id\t",
+        r"(?x) s p a c e d  # a comment": "spaced",
+        r"(ab)\1cd": "ababcd",
+        r"on[^]]ce": "onnce",
+        r"mu{2}{3}te": "muute",
+    }
+    rules = [Rule(f"rule{number}", pattern) for number, pattern in enumerate(matches)]
+    found = find_secrets(documents(spark, enumerate(matches.values())), rules)
+    expected = [[(rule.kind, 0, len(matches[rule.pattern]))] for rule in rules]
+    assert_rows(found, enumerate(expected))
+    assert trigram_query(rules[2].pattern).trigrams() == {"pin", "end"}
