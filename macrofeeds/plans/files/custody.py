@@ -86,10 +86,10 @@ def archive_scrub(
 ) -> DataFrame:
     """Hash every stored byte of an archive again, and restore what has decayed or vanished.
 
-    A current file is 'intact', 'restored' from any download with its digest, or 'lost'; its `flaw`
-    tells what was found. Replaced versions are checked and restored too, but not listed. Lost files
-    are quarantined, and queued for `fetch_with_retry` with `queue="archive_scrub/<archive>"`; the
-    next scrub takes them from its answers.
+    A current file is 'intact', 'restored' from any unused pack or download with its digest, or
+    'lost'; its `flaw` tells what was found. Replaced versions are checked and restored too, but not
+    listed. Lost files are quarantined, and queued for `fetch_with_retry` with
+    `queue="archive_scrub/<archive>"`; the next scrub takes them from its answers.
     """
     space, job = Workspace(spark, data_dir, out_dir), "archive_scrub"
     kept, queue = stored_archive(space, archive), f"{job}/{archive}"
@@ -97,6 +97,7 @@ def archive_scrub(
     audited = contents.audited()
     contents.retire(audited)
     wanted = files.select("sha256", "n_bytes").union(audited.select("sha256", "n_bytes"))
+    contents.reclaim(wanted)
     _restore(contents, wanted, _sources(space, queue))
 
     held = contents.catalog.read().select("sha256", F.lit(True).alias("is_held"))

@@ -17,7 +17,7 @@ from macrofeeds.operators.keyed import (
     broadcast_if_small,
     first_per_key,
     last_per_key,
-    lookup,
+    salted_join,
     with_bulky,
 )
 from macrofeeds.session import NewFolder, in_parallel, literal_glob, matching_paths, pinned
@@ -26,6 +26,8 @@ from macrofeeds.sources.bodies import CHUNKS, large_body_chunks, measured_conten
 from macrofeeds.sources.tables import empty_table
 
 CATALOG = "sha256 string, n_bytes long, pack string"
+# A content with more names than this is not copied out by the task that reads it.
+NAMES_PER_READER = 256
 
 # Given rows with a `download_id`, portions of the downloads that together hold all these ids.
 DownloadSource = Callable[[DataFrame], Iterable[DataFrame]]
@@ -38,6 +40,13 @@ def _packs_of(contents: DataFrame) -> list[str]:
     return [row.pack for row in contents.select("pack").distinct().collect()]
 
 
+def _assembled(chunks: DataFrame) -> DataFrame:
+    """Each `sha256` with its whole `body`. Only those of several chunks are shuffled."""
+    is_whole, joined = F.col("n_chunks") == 1, "listagg(bytes) WITHIN GROUP (ORDER BY chunk)"
+    bodies = chunks.where(is_whole).select("sha256", F.col("bytes").alias("body"))
+    return bodies.union(chunks.where(~is_whole).groupBy("sha256").agg(F.expr(joined)))
+
+
 @dataclass(frozen=True)
 class ContentStore:
     """Each distinct body once, of any size, by its `sha256`. It takes one writer at a time."""
@@ -69,19 +78,33 @@ class ContentStore:
         return sifted.join(broadcast_if_small(located.select("sha256")), "sha256", "left_semi")
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
-        """Add the `body` of each `sha256`. A cell ends at 2 GiB; take larger files as `chunks`."""
-        chunks, is_whole = self.chunks(files), F.col("n_chunks") == 1
-        joined = F.expr("listagg(bytes) WITHIN GROUP (ORDER BY chunk)")
-        bodies = chunks.where(is_whole).select("sha256", F.col("bytes").alias("body"))
-        assembled = chunks.where(~is_whole).groupBy("sha256").agg(joined)
-        return lookup(files, bodies.union(assembled), ["sha256"]).select(*files.columns, "body")
+        """Add the `body` of each `sha256`, or null. A cell ends at 2 GiB; beyond it, use `chunks`.
+
+        Bodies of one chunk stay where they lie, if their names are few enough to be broadcast. A
+        content with very many names is sent to them instead, so that no task makes all its copies.
+        """
+        files, is_common = pinned(files), F.col("count") > NAMES_PER_READER
+        common = broadcast_if_small(files.groupBy("sha256").count().where(is_common))
+        rare, crowded = (files.join(common, "sha256", how) for how in ("left_anti", "left_semi"))
+        chunks = self.chunks(rare)
+        return (
+            _assembled(chunks)
+            .join(broadcast_if_small(rare), "sha256")
+            .unionByName(salted_join(crowded, _assembled(self.chunks(crowded)), ["sha256"], "left"))
+            .unionByName(rare.join(chunks, "sha256", "left_anti"), allowMissingColumns=True)
+            .select(*files.columns, "body")
+        )
 
     def audited(self) -> DataFrame:
         """Read every content back, and give the catalog with a `flaw` where it has changed.
 
-        That is 'missing_bytes' if some are gone or unreadable, and else 'wrong_digest'.
+        That is 'missing_bytes' if some are gone or unreadable, and else 'wrong_digest'. A read
+        error may pass, so a flaw counts only if a second reading finds one too.
         """
-        return pinned(self._with_flaws(self.catalog.read()))
+        once = pinned(self._with_flaws(self.catalog.read()))
+        if (doubtful := once.dropna(subset="flaw").drop("flaw")).isEmpty():
+            return once
+        return once.where(F.isnull("flaw")).unionByName(pinned(self._with_flaws(doubtful)))
 
     def retire(self, audited: DataFrame) -> None:
         """Take each pack with a flaw out of use, so that its flawed contents can be added anew.
@@ -92,12 +115,37 @@ class ContentStore:
         if not (packs := _packs_of(audited.dropna(subset="flaw"))):
             return
         is_retired = F.col("pack").isin(packs)
-        intact = audited.where(is_retired & F.isnull("flaw")).drop("flaw")
-        pack = self._write(self._salvaged(packs).join(intact, "sha256", "left_semi"))
+        moved = self._moved(audited.where(is_retired & F.isnull("flaw")).drop("flaw"))
+        self.catalog.replace(self.catalog.read().where(~is_retired).unionByName(moved))
+
+    def reclaim(self, wanted: DataFrame) -> None:
+        """Store each lacking `sha256` with `n_bytes` of `wanted` that an unused pack holds intact.
+
+        That brings back what was retired during an outage, or has been put back from a backup.
+        """
+        if not (unused := self.unused_packs()):
+            return
+        lacking = pinned(self._lacking(wanted.select("sha256", "n_bytes")).distinct())
+        pack = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("pack")
+        offered = self._salvaged(unused).select("sha256", pack)
+        # Several packs may hold one content, and their chunks must not be mixed.
+        for name in sorted(_packs_of(offered.join(lacking, "sha256", "left_semi"))):
+            checked = self._with_flaws(self._lacking(lacking).withColumn("pack", F.lit(name)))
+            if not (intact := pinned(checked.where(F.isnull("flaw")).drop("flaw"))).isEmpty():
+                self.catalog.append(self._moved(intact))
+
+    def unused_packs(self) -> list[str]:
+        """The packs on disk that the catalog does not name: retired ones, and those of stops."""
+        return sorted(self._packs_on_disk().difference(_packs_of(self.catalog.read())))
+
+    def _moved(self, intact: DataFrame) -> DataFrame:
+        """Copy these entries' contents to a new pack, check them there, and give the new entries."""
+        wanted = broadcast_if_small(intact.select("sha256"))
+        pack = self._write(self._salvaged(_packs_of(intact)).join(wanted, "sha256", "left_semi"))
         moved = intact.withColumn("pack", F.lit(pack))
         if not self._with_flaws(moved).dropna(subset="flaw").isEmpty():
             raise OSError(f"More contents of {self.path} were damaged while they were moved.")
-        self.catalog.replace(self.catalog.read().where(~is_retired).unionByName(moved))
+        return moved
 
     def _with_flaws(self, listed: DataFrame) -> DataFrame:
         found = measured_contents(self._salvaged(_packs_of(listed)))
@@ -129,10 +177,13 @@ class ContentStore:
         chunks.write.options(**_PACK_OPTIONS).save(pack.path, "parquet")
         return pack.name
 
+    def _packs_on_disk(self) -> set[str]:
+        folders = matching_paths(self.spark, f"{literal_glob(self.path)}/packs/*")
+        return {folder.rpartition("/")[2] for folder in folders}
+
     def _salvaged(self, packs: list[str]) -> DataFrame:
         """The chunks that can still be read from these packs."""
-        folders = matching_paths(self.spark, f"{literal_glob(self.path)}/packs/*")
-        present = {folder.rpartition("/")[2] for folder in folders}.intersection(packs)
+        present = self._packs_on_disk().intersection(packs)
         return self._read(sorted(present), ignoreCorruptFiles="true")
 
     def _read(self, packs: list[str], **options: str) -> DataFrame:

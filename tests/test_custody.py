@@ -13,6 +13,7 @@ from macrofeeds.plans.files.archive import archive_current_files, current_files
 from macrofeeds.plans.files.custody import archive_delivery, archive_scrub, delivered_files
 from macrofeeds.plans.files.fetching import fetch_with_retry
 from macrofeeds.session import pinned
+from macrofeeds.sinks.archives import ContentStore
 from macrofeeds.sinks.deliveries import NAMES_PER_WRITER, addressed_chunks, file_path
 from macrofeeds.sources.transports import Recording
 from macrofeeds.workspace import Workspace
@@ -114,6 +115,52 @@ def test_an_unreadable_pack_is_restored_from_mirrors_and_the_rest_is_queued(spar
     assert scrubbed(inputs)["small.pdf"] == ("not_stored", "restored")
 
 
+def test_a_passing_read_error_retires_no_pack(inputs, monkeypatch):
+    def failing_once(store: ContentStore, packs: list[str]):
+        monkeypatch.undo()
+        return store._salvaged(packs).where("n_bytes > 4")
+
+    inputs.add("downloads", DOWNLOADS).run(archive_current_files)
+    packed = set(pack_files(inputs))
+    monkeypatch.setattr(ContentStore, "_salvaged", failing_once)
+    assert scrubbed(inputs) == dict.fromkeys(CURRENT, (None, "intact"))
+    assert set(pack_files(inputs)) == packed
+
+
+def test_what_is_intact_in_a_retired_pack_comes_back_without_any_download(spark, in_chunks):
+    in_chunks.run(archive_current_files)
+    in_chunks.data_dir = Inputs(spark, in_chunks.out.parent / "later").data_dir
+    decay(in_chunks, lambda chunk: None if chunk["n_bytes"] == 4 else chunk)
+    backup = {file: file.read_bytes() for file in pack_files(in_chunks)}
+    for file in backup:
+        file.write_bytes(b"out of reach")
+    assert scrubbed(in_chunks) == dict.fromkeys(CURRENT, ("missing_bytes", "lost"))
+    for file, content in backup.items():
+        # The second copy is what a stopped run would have left.
+        for pack in (file.parent, file.parent.with_name("pack-stopped")):
+            pack.mkdir(exist_ok=True)
+            (pack / file.name).write_bytes(content)
+    restored = dict.fromkeys(CURRENT, ("not_stored", "restored"))
+    assert scrubbed(in_chunks) == restored | {"small.pdf": ("not_stored", "lost")}
+    assert bodies(current_files(in_chunks.space)) == CURRENT | {"small.pdf": None}
+
+
+def test_reading_shuffles_only_common_contents_and_keeps_every_name(inputs, as_on_a_cluster):
+    def shuffled_bodies() -> list[str]:
+        return shuffles_of(current_files(inputs.space).read(), "body")
+
+    inputs.add("downloads", DOWNLOADS).run(archive_current_files)
+    assert shuffled_bodies() == []
+    decay(inputs, lambda chunk: None if chunk["n_bytes"] == 4 else chunk)
+    common = {str(n): b"not found" for n in range(10, 700)}
+    inputs.add("downloads", [download(int(n), f"{SITE}/{n}", body) for n, body in common.items()])
+    inputs.run(archive_current_files)
+    (shuffle,) = shuffled_bodies()
+    assert "_salt" in shuffle
+    files = current_files(inputs.space).read().select("file_name", "body")
+    assert_rows(files, (CURRENT | common | {"small.pdf": None}).items())
+
+
 def test_files_of_many_chunks_arrive_unchanged(in_chunks, as_on_a_cluster):
     in_chunks.run(archive_delivery, archive="treasury_archive")
     assert on_disk(in_chunks.space, "treasury_archive") == CURRENT
