@@ -105,8 +105,8 @@ def _publish_history(outcomes: DataFrame, space: Workspace, _job: str) -> DataFr
 
 
 def _publish_new_keys(outcomes: DataFrame, space: Workspace, _job: str) -> DataFrame:
-    stored = FORECASTS.read(space)
     listed = rows_of(outcomes).select(*FORECAST, "value_text", *CAPTURE_ORDER, "pos")
+    stored = FORECASTS.first_entries(space, listed)
     oldest = first_per_key(listed, FORECAST, [*CAPTURE_ORDER, "pos"]).drop("fetched_at")
     added, _ = in_parallel(
         space.spark,

@@ -4,6 +4,9 @@ Each starts once from its input table. Until then, and without an output folder,
 table. Either way they get its columns and more: `is_given` marks what the input table had, and
 `entry_order` rises with the rank of a value's `origin`, and by `source_id` within a rank. So which
 copy of a value comes first does not depend on how late a capture was collected.
+
+Levels and forecasts are stored as CSV, of which no scan can skip anything. Writers therefore look up
+what is stored in Parquet extracts, and parse each part of the history only once for each of these.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from macrofeeds.functions.numbers import is_finite, percent_text
 from macrofeeds.functions.text import mapped
+from macrofeeds.operators.keyed import within_range
 from macrofeeds.session import pinned
+from macrofeeds.sinks.extracts import Extract
 from macrofeeds.sinks.tables import KeyedTable, Table
 from macrofeeds.sources.tables import CAPTURE_ORDER, SCHEMAS
 from macrofeeds.workspace import Workspace
@@ -86,15 +91,24 @@ class CsvHistory:
 
         Values are not merged, but no capture or file is appended twice, so a run can be repeated.
         """
-        # Planned before the history is started, so a first run does not read back what it wrote.
-        taken = self.sources(space).where(F.col("origin") == origin).drop("origin").distinct()
-        new_rows = rows.join(taken.toDF(source_id, "url"), [source_id, "url"], "left_anti")
-        self.extend(space, new_rows, origin, source_id)
+        # A first run does not read back the history that it starts.
+        if self.table(space).exists():
+            self._appended_sources(space).update()
+            taken = self.sources(space).where(F.col("origin") == origin).drop("origin")
+            nearby = within_range(taken.toDF(source_id, "url"), rows, source_id)
+            rows = rows.join(nearby, [source_id, "url"], "left_anti")
+        self.extend(space, rows, origin, source_id)
         return self.table(space).read().drop(*StructType.fromDDL(self.bookkeeping).names)
 
     def sources(self, space: Workspace) -> DataFrame:
-        """The `origin`, `source_id` and `url` of all that it has ever taken, with repeats."""
-        return self.table(space).read().select(*SOURCE, "url")
+        """The `origin`, `source_id` and `url` of all that was ever appended, with repeats."""
+        return self._appended_sources(space).read()
+
+    def _appended_sources(self, space: Workspace) -> Extract:
+        def take(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("origin") != "history").select(*SOURCE, "url").distinct()
+
+        return Extract(self.table(space), "sources", take, "source_id")
 
 
 def _tagged(table: Table, rows: DataFrame, origin: str, source_id: str) -> DataFrame:
@@ -103,6 +117,10 @@ def _tagged(table: Table, rows: DataFrame, origin: str, source_id: str) -> DataF
     return rows.withColumns(nulls | {"origin": F.lit(origin), "source_id": F.col(source_id)})
 
 
+def _first_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*FORECAST).agg(F.min("entry_order").alias("entry_order"))
+
+
 class ForecastHistory(CsvHistory):
     """The history that backfills, daily appends, imports and the stream of forecasts all extend.
 
@@ -143,6 +161,17 @@ class ForecastHistory(CsvHistory):
             .drop("first")
         )
 
+    def first_entries(self, space: Workspace, near: DataFrame) -> DataFrame:
+        """For a writer, each forecast's least `entry_order`, within the release dates of `near`."""
+
+        def take(stored: DataFrame) -> DataFrame:
+            return _first_entries(_as_entries(stored, F.zeroifnull("pos")))
+
+        keys = Extract(self.table(space), "keys", take, "release_date")
+        keys.update()
+        entries = keys.read() if keys.table.exists() else self.read(space)
+        return _first_entries(within_range(entries, near, "release_date"))
+
     def compact(self, space: Workspace) -> None:
         """Replace it by its `keyed` rows, unless no forecast stands twice.
 
@@ -152,7 +181,7 @@ class ForecastHistory(CsvHistory):
         if table.exists():
             if kept.where(F.col("n_rows") > 1).isEmpty():
                 return
-            appended = super().sources(space).where(F.col("origin") != "history").distinct()
+            appended = super().sources(space).distinct()
             self._compacted_sources(space).append_new(appended, appended.columns)
         table.replace(kept)
 

@@ -139,7 +139,7 @@ class ContentStore:
         return sorted(self._packs_on_disk().difference(_packs_of(self.catalog.read())))
 
     def _moved(self, intact: DataFrame) -> DataFrame:
-        """Copy these entries' contents to a new pack, check them there, and give the new entries."""
+        """Copy these contents to a new pack, check them there, and give their new entries."""
         wanted = broadcast_if_small(intact.select("sha256"))
         pack = self._write(self._salvaged(_packs_of(intact)).join(wanted, "sha256", "left_semi"))
         moved = intact.withColumn("pack", F.lit(pack))

@@ -59,9 +59,9 @@ class Table:
             live.append(name)
         return live
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes don't show in it. A missing table is empty."""
-        return self._combined(self.parts())
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table as of now, or some `parts`; later writes don't show. A missing one is empty."""
+        return self._combined(self.parts() if parts is None else parts)
 
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows` or, after a stop, none. Without rows, no part is added."""

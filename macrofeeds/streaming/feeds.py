@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofeeds.operators.keyed import first_per_key, within_range
+from macrofeeds.operators.keyed import first_per_key
 from macrofeeds.plans.feeds import open_interest, pmi
 from macrofeeds.plans.feeds.collector import accepted, rows_of
 from macrofeeds.plans.feeds.fiscal_forecasts import parse_forecasts
@@ -65,10 +65,9 @@ def stream_forecast_history(
     def store(outcomes: DataFrame) -> None:
         listed = rows_of(outcomes).select(*FORECAST, "value_text", "doc_id", "pos")
         first = pinned(first_per_key(listed, FORECAST, ["doc_id", "pos"]))
-        nearby = within_range(FORECASTS.read(space), first, "release_date")
-        stored = nearby.groupBy(*FORECAST).agg(F.min("entry_order").alias("stored"))
-        precedes = entry_order(F.lit("stream"), F.col("doc_id"), F.col("pos")) < F.col("stored")
-        new = first.join(stored, list(FORECAST), "left").where(F.isnull("stored") | precedes)
+        compared = first.join(FORECASTS.first_entries(space, first), list(FORECAST), "left")
+        own, stored = entry_order(F.lit("stream"), F.col("doc_id"), F.col("pos")), "entry_order"
+        new = compared.where(F.isnull(stored) | (own < F.col(stored)))
         FORECASTS.extend(space, new, "stream", "doc_id")
 
     collect_captures(space, job, "fiscal_forecasts", parse_forecasts, store, files_per_batch)

@@ -15,7 +15,7 @@ from macrofeeds.plans.histories.stored import FORECASTS
 from macrofeeds.plans.histories.upkeep import forecast_history_upkeep
 from macrofeeds.streaming.feeds import stream_forecast_history
 from tests.sample_pages import forecast_page
-from tests.support import assert_rows, capture, stop_at_write
+from tests.support import assert_rows, capture, plan_of, stop_at_write
 
 URL = "https://site.example/a/page"
 APRIL, MAY = date(2023, 4, 1), date(2023, 5, 1)
@@ -60,6 +60,35 @@ def test_compaction_shrinks_what_the_daily_run_wrote_and_no_capture_comes_back(i
     assert stored_sources(inputs) == [1, 1, 3, 3, 8]
 
 
+def test_writers_parse_no_part_of_the_history_twice(inputs, plans):
+    def day_of_runs(doc_id: int, month: int) -> list[str]:
+        plans.clear()
+        inputs.add("captures", [release(doc_id, month, "3")]).run(stream_forecast_history)
+        inputs.run(fiscal_forecast_history)
+        files = [file for _, rows in plans for file in rows.inputFiles()]
+        return [file.split("/")[-2] for file in files if "/history/" in file]
+
+    earlier = day_of_runs(3, 6)
+    started = FORECASTS.table(inputs.space).parts()[0]
+    assert started in earlier and started not in day_of_runs(4, 7)
+    given, appended, streamed = [8, 9], [1, 2, 3, 4] * 2, [1, 3, 4] * 2
+    assert stored_sources(inputs) == sorted(given + appended + streamed)
+
+
+def test_a_lookup_skips_other_releases_and_unfinished_extracts(spark, inputs):
+    inputs.run(fiscal_forecast_history)
+    table = FORECASTS.table(inputs.space)
+    stopped = inputs.out / f"{FORECASTS.path}_extracts/keys/{table.parts()[-1]}-stopped"
+    stopped.mkdir(parents=True)
+    (stopped / "part-0.parquet").write_bytes(b"made-up half of a file")
+    near = spark.createDataFrame([(MAY,)], "release_date date")
+    found = FORECASTS.first_entries(inputs.space, near)
+    assert_rows(found.select("release_date", "target_year"), [(MAY, 2023), (MAY, 2024)])
+    assert "csv" not in plan_of(found) and "GreaterThanOrEqual(release_date" in plan_of(found)
+    FORECASTS.compact(inputs.space)
+    assert_rows(FORECASTS.first_entries(inputs.space, near), found.collect())
+
+
 def test_the_accounts_are_the_same_after_stops_and_reruns(inputs):
     for table in ("history_sources", "accounts"):
         with stop_at_write(table):
