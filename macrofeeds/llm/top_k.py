@@ -3,7 +3,8 @@
 The method is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
 Candidates are dealt to shelves of bounded size by a hash of their ids, so copies of a vector spread
 evenly and each is shuffled once. A task sorts its shelf's lists once, block by block, lets all
-queries stream past them, and passes on only its k best for each.
+queries stream past them, and passes on only its k best for each. A query takes its k-th best score
+from block to block, so in later blocks nearly all candidates are out at the first look.
 """
 
 import math
@@ -29,63 +30,107 @@ CONTENDERS_PER_RESULT = 16
 READING_DEPTHS = (3 / 8, 7 / 16, 15 / 32, 31 / 64, 1 / 2)
 
 _QUERIES_PER_PASS = 256
+_COMPONENTS_PER_STEP = 1 << 16
+# A matrix product is about this many times as fast, for each pair, as taking pairs one by one.
+_MATRIX_SPEEDUP = 32
 _LONG = np.iinfo(np.int64)
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class SortedLists:
-    """A block's vectors as two sorted lists per dimension, one from each end of its values."""
+    """A block's vectors as two sorted lists per dimension, one from each end of its values.
+
+    All lists are read in step, and in the same order for every query. So they are read only once,
+    noting the step in which each entry comes up.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = vectors
-        self._rows = np.argsort(vectors, axis=0)
-        self._values = np.take_along_axis(vectors, self._rows, axis=0)
+        rows, size, depth = np.argsort(vectors, axis=0), len(vectors), 0
+        self.vectors, self._read_in, self._last_read = vectors, np.zeros(rows.shape, np.int8), []
+        for step, share in enumerate(READING_DEPTHS):
+            done, depth = depth, math.ceil(share * size)
+            for entries in (slice(done, depth), slice(size - depth, size - done)):
+                np.put_along_axis(self._read_in, rows[entries], step, axis=0)
+            self._last_read.append(np.take_along_axis(vectors, rows[[depth - 1, -depth]], axis=0))
+        self._first_look = self.known(0, np.arange(size))
 
-    def read(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Read all lists in step. At each depth, give the least and most that each entry can be.
+    def known(self, step: int, rows: np.ndarray) -> np.ndarray:
+        """The least that each entry of these rows can be after a step, and beside it the most.
 
         An entry that has not come up yet lies between the last values read of its two lists.
         """
-        size, dimensions = len(self._rows), np.arange(self._rows.shape[1])
-        is_read, values, depth = np.zeros(self._rows.shape, bool), np.zeros_like(self._values), 0
-        for share in READING_DEPTHS:
-            done, depth = depth, math.ceil(share * size)
-            for entries in (slice(done, depth), slice(size - depth, size - done)):
-                is_read[self._rows[entries], dimensions] = True
-                values[self._rows[entries], dimensions] = self._values[entries]
-            yield tuple(np.where(is_read, values, self._values[n]) for n in (depth - 1, -depth))
+        is_read, values = self._read_in[rows] <= step, self.vectors[rows]
+        return np.hstack([np.where(is_read, values, last) for last in self._last_read[step]])
 
-    def contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a row, among which are each query's k best; ties go to earlier rows.
+    def floors(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, a score that k rows are sure to reach after the first step."""
+        if len(self.vectors) < k:
+            return np.full(len(queries), _LONG.min)
+        lower = self._first_bounds(_weights(queries)[0])
+        return np.partition(lower, -k, axis=1)[:, -k].astype(np.int64)
 
-        A row is out once its upper bound is below the k-th greatest lower bound. Settled queries,
-        and rows that all others have ruled out, cost nothing further.
+    def contenders(self, queries: np.ndarray, k: int, floors: np.ndarray) -> Pairs:
+        """Pairs of a query and a row, among which are its k best that reach its floor.
+
+        A pair is out once its upper bound is below that floor or the query's k-th greatest lower
+        bound, with ties going to earlier rows. From then on it costs nothing.
         """
-        size = len(self._rows)
-        unsettled, rows, found = np.arange(len(queries)), np.arange(size), []
-        for entry_bounds in self.read():
-            least, most = (entries[rows].astype(queries.dtype) for entries in entry_bounds)
-            middle = queries[unsettled] @ (least + most).T
-            doubt = np.abs(queries[unsettled]) @ (most - least).T
-            lower, upper = (
-                _saturated(doubled, 2) * size - rows.astype(queries.dtype)
-                for doubled in (middle - doubt, middle + doubt)
-            )
-            kth = max(len(rows) - k, 0)
-            in_play = upper >= np.partition(lower, kth, axis=1)[:, kth, None]
-            settled = in_play.sum(axis=1) <= CONTENDERS_PER_RESULT * k
-            query, row = np.nonzero(in_play[settled])
-            found.append((unsettled[settled][query], rows[row]))
-            unsettled, rows = unsettled[~settled], rows[in_play[~settled].any(axis=0)]
-            if not len(unsettled):
+        weights, size, found = _weights(queries), len(self.vectors), []
+        in_play = self._first_bounds(weights[1]) >= floors.astype(queries.dtype)[:, None]
+        query, row = np.divmod(np.flatnonzero(in_play), size)
+        for step in range(len(READING_DEPTHS)):
+            is_open = np.bincount(query)[query] > CONTENDERS_PER_RESULT * k
+            if not is_open.any():
                 break
-        return tuple(map(np.concatenate, zip(*found)))
+            found.append((query[~is_open], row[~is_open]))
+            query, row = query[is_open], row[is_open]
+            is_wanted = np.bincount(row) > 0
+            entries, place = self.known(step, np.flatnonzero(is_wanted)), is_wanted.cumsum() - 1
+            lower, upper = (_products(each, entries, (query, place[row])) for each in weights)
+            bar = _kth_greatest(lower * size - row, query, k)
+            in_play = (upper >= floors[query]) & (upper * size - row >= bar)
+            query, row = query[in_play], row[in_play]
+        return tuple(map(np.concatenate, zip(*found, (query, row))))
+
+    def _first_bounds(self, weights: np.ndarray) -> np.ndarray:
+        return _saturated(weights @ self._first_look.astype(weights.dtype).T)
+
+
+def _weights(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What to multiply `SortedLists.known` entries with for lower, and for upper bounds."""
+    signed = np.maximum(queries, 0), np.minimum(queries, 0)
+    return np.hstack(signed), np.hstack(signed[::-1])
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    """Scores within 64 bits. Only those that are Python's integers can lie beyond."""
+    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
+
+
+def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """The inner products of these pairs of rows, in the number type of `left`."""
+    if len(pairs[0]) * _MATRIX_SPEEDUP > len(left) * len(right) and left.dtype != object:
+        return (left @ right.astype(left.dtype).T)[pairs]
+    n_steps = len(pairs[0]) * left.shape[1] // _COMPONENTS_PER_STEP + 1
+    steps = np.array_split(np.stack(pairs), n_steps, axis=1)
+    return _saturated(np.concatenate([(left[a] * right[b]).sum(axis=1) for a, b in steps]))
+
+
+def _kth_greatest(values: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """For each value, the k-th greatest of its group. Groups ascend, and have k values or more."""
+    sizes = np.bincount(groups)
+    sizes = sizes[sizes > 0]
+    padded = np.full((len(sizes), sizes.max()), values.min(), values.dtype)
+    padded[np.arange(sizes.max()) < sizes[:, None]] = values
+    return np.repeat(np.partition(padded, -k, axis=1)[:, -k], sizes)
 
 
-def _saturated(scores: np.ndarray, factor: int = 1) -> np.ndarray:
-    """Multiples of scores within 64 bits. Only those that are Python's integers can lie beyond."""
-    if scores.dtype != object:
-        return scores
-    return np.clip(scores, factor * _LONG.min, factor * _LONG.max)
+def _best(matches: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the columns of query, id and score, each query's k best, and their ranks from 1."""
+    matches = matches[:, np.lexsort((matches[1], ~matches[2], matches[0]))]
+    ranks = np.arange(1, matches.shape[1] + 1) - np.searchsorted(matches[0], matches[0])
+    return matches[:, ranks <= k], ranks[ranks <= k]
 
 
 def _matrix(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
@@ -119,18 +164,27 @@ class Shelf:
         """Each query's k best candidates here, with their exact scores."""
         query_ids, found = queries["vec_id"].to_numpy(), []
         matrix = _matrix(queries["vector"], self._width)[:, : self._width]
-        for query_kind, asking in self._by_kind(matrix):
-            for ids, lists, kind in self.blocks:
-                asked = matrix[asking].astype(np.result_type(query_kind, kind))
-                query, row = lists.contenders(asked, k + skip_own)
-                scores = _saturated((asked[query] * lists.vectors[row]).sum(axis=1))
-                found.append((query_ids[asking[query]], ids[row], scores.astype(np.int64)))
+        for kind, asking in self._by_kind(matrix):
+            query, ids, scores = self._matches(matrix[asking], kind, k + skip_own)
+            found.append((query_ids[asking[query]], ids, scores))
         matches = np.concatenate(found, axis=1)
         if skip_own:
             matches = matches[:, matches[0] != matches[1]]
-        matches = matches[:, np.lexsort((matches[1], ~matches[2], matches[0]))]
-        is_best = np.arange(matches.shape[1]) - np.searchsorted(matches[0], matches[0]) < k
-        return pa.record_batch([each[is_best] for each in matches], ["query_id", "vec_id", "score"])
+        columns = np.ascontiguousarray(_best(matches, k)[0])
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    def _matches(self, queries: np.ndarray, query_kind: type, k: int) -> np.ndarray:
+        """The `_best` of all blocks, for queries of one kind, which are named by their position."""
+        best, floors = np.zeros((3, 0), np.int64), None
+        for ids, lists, kind in self.blocks:
+            asked = queries.astype(np.result_type(query_kind, kind))
+            floors = lists.floors(asked, k) if floors is None else floors
+            query, row = pairs = lists.contenders(asked, k, floors)
+            scores = _products(asked, lists.vectors, pairs).astype(np.int64)
+            reaching = np.stack([query, ids[row], scores])[:, scores >= floors[query]]
+            best, ranks = _best(np.hstack([best, reaching]), k)
+            floors[best[0, ranks == k]] = best[2, ranks == k]
+        return best
 
     def _by_kind(self, vectors: np.ndarray) -> list[tuple[type, np.ndarray]]:
         is_large = np.abs(vectors, dtype=float).max(axis=1, initial=0) > self._largest

@@ -62,12 +62,49 @@ def test_empty_sides_and_empty_vectors(spark, rows):
     assert_rows(search(spark, rows), expected_matches(rows))
 
 
+def looks_into(lists: SortedLists, monkeypatch) -> list[tuple[int, int]]:
+    """A list that gets the step and the number of rows of each further look at the lists."""
+    known, looks = lists.known, []
+
+    def noted(step: int, rows: np.ndarray) -> np.ndarray:
+        looks.append((step, len(rows)))
+        return known(step, rows)
+
+    monkeypatch.setattr(lists, "known", noted)
+    return looks
+
+
 def test_reading_stops_early_when_the_best_rows_lead_all_lists(monkeypatch):
-    lists = SortedLists(np.arange(4000.0)[:, None] * np.array([1.0, 2.0, -1.0]))
-    depths = lists.read()
-    monkeypatch.setattr(lists, "read", lambda: depths)
-    _, rows = lists.contenders(np.array([[1.0, 1.0, -1.0]]), 3)
-    assert sorted(rows) == [3997, 3998, 3999] and len(list(depths)) == 4
+    lists = SortedLists(np.arange(4000)[:, None] * np.array([1, 2, -1]))
+    looks = looks_into(lists, monkeypatch)
+    _, rows = lists.contenders(np.array([[1.0, 1.0, -1.0]]), 3, floors=np.array([0]))
+    assert sorted(rows) == [3997, 3998, 3999] and looks == [(0, 4000)]
+
+
+def test_rows_that_are_out_are_not_looked_at_again(monkeypatch):
+    vectors = np.random.default_rng(5).integers(-1000, 1000, (4000, 64))
+    lists, query, scores = SortedLists(vectors), vectors[:1].astype(float), vectors @ vectors[0]
+    looks = looks_into(lists, monkeypatch)
+    _, rows = lists.contenders(query, 3, lists.floors(query, 3))
+    assert set(np.argsort(scores)[-3:]) <= set(rows)
+    sizes = [n_rows for _, n_rows in looks]
+    assert len(sizes) > 1 and sizes == sorted(sizes, reverse=True) and sizes[0] < 1000
+    looks.clear()
+    _, rows = lists.contenders(query, 3, floors=scores[:1])
+    assert rows.tolist() == [0] and not looks
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_a_shelf_of_many_blocks_agrees_with_a_plain_product(seed):
+    draw = np.random.default_rng(seed)
+    width, spread, k = draw.choice([1, 5, 40]), draw.choice([2, 1000]), int(draw.choice([1, 10]))
+    vectors = draw.integers(-spread, spread, (2000, width))
+    vectors[::3] = 3 * spread + draw.integers(0, 1 + seed % 3, vectors[::3].shape)
+    vectors[5::50], vectors[7::500] = 0, vectors[7::500] << 15
+    table = pa.table({"vec_id": np.arange(2000), "vector": vectors.tolist()})
+    found = Shelf(table, 700).search(table[:60].to_batches()[0], k, skip_own=False)
+    best = np.argsort(-(vectors[:60] @ vectors.T), kind="stable")[:, :k]
+    assert found["vec_id"].to_pylist() == best.ravel().tolist()
 
 
 def test_one_huge_vector_gets_a_block_of_its_own():
