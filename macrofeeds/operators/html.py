@@ -1,6 +1,6 @@
 """From a table of pages to typed columns, cell rows and regular grids."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from hashlib import sha256
 from itertools import batched
@@ -17,8 +17,10 @@ from macrofeeds.operators.markup import parse
 from macrofeeds.operators.selectors import Selector, place_of
 
 REGROUP_SETTING = "spark.macrofeeds.regroupPages"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_BATCH_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_DIGEST = 160
+_BYTES_PER_DIGEST = 240
 _PAGES_IN_MEMORY = 128
 _SECTIONS = ("head", "body", "foot")
 
@@ -33,13 +35,13 @@ def extract(pages: DataFrame, html: str, /, **selectors: Selector) -> DataFrame:
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PageReader(selectors, to_arrow_type(found))
-        for batch in batches:
+        for batch in _bounded(batches, html):
             columns = reader.select(batch[html].fill_null("")).flatten()
             kept = batch.drop_columns(html)
             yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *selectors])
 
     schema = StructType([*pages.drop(html).schema, *found])
-    return _arranged(pages, html).mapInArrow(select_all, schema)
+    return _map_pages(_arranged(pages, html), select_all, schema)
 
 
 def extract_by_kind(
@@ -48,6 +50,7 @@ def extract_by_kind(
     """`extract` for several kinds of pages in one scan, each with its own selectors.
 
     Every value of the column `kind` gets a struct column of its name, null in other kinds' rows.
+    All kinds together remember `MAX_REMEMBERED_BYTES` of matches.
     """
     found = {value: _found_schema(own) for value, own in selectors.items()}
 
@@ -55,7 +58,9 @@ def extract_by_kind(
         readers = {
             value: PageReader(own, to_arrow_type(found[value])) for value, own in selectors.items()
         }
-        for batch in batches:
+        for batch in _bounded(batches, html):
+            while sum(reader.n_bytes for reader in readers.values()) > MAX_REMEMBERED_BYTES:
+                max(readers.values(), key=lambda reader: reader.n_bytes).forget()
             bodies, result = batch[html].fill_null(""), batch.drop_columns(html)
             for value, reader in readers.items():
                 of_kind = pc.if_else(pc.equal(batch[kind], value), bodies, None)
@@ -64,7 +69,7 @@ def extract_by_kind(
 
     added = [StructField(value, schema) for value, schema in found.items()]
     schema = StructType([*pages.drop(html).schema, *added])
-    return _arranged(pages, html).mapInArrow(select_all, schema)
+    return _map_pages(_arranged(pages, html), select_all, schema)
 
 
 def extract_at(
@@ -91,7 +96,7 @@ def extract_at(
         }
 
     def select_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _bounded(batches, html):
             for start in range(0, len(batch), _PAGES_IN_MEMORY):
                 some = batch.slice(start, _PAGES_IN_MEMORY)
                 matches = [read(page) for page in some.select([html, kind, places]).to_pylist()]
@@ -100,7 +105,33 @@ def extract_at(
                 yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *found])
 
     schema = StructType([*pages.drop(html, places).schema, *all_kinds])
-    return pages.withColumn(html, F.make_valid_utf8(html)).mapInArrow(select_all, schema)
+    return _map_pages(pages.withColumn(html, F.make_valid_utf8(html)), select_all, schema)
+
+
+def _map_pages(pages: DataFrame, select_all: Callable, schema: StructType) -> DataFrame:
+    """Send the pages to Python in small batches, unless the session has a bound of its own.
+
+    Spark takes that bound only from the session, and only when the plan runs, so it stays set.
+    """
+    settings = pages.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, MAX_BATCH_BYTES)
+    return pages.mapInArrow(select_all, schema)
+
+
+def _bounded(batches: Iterable[pa.RecordBatch], html: str) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most `MAX_BATCH_BYTES` of pages, or of one larger page.
+
+    The pieces are copies, because `pc.if_else` misreads the texts of a slice.
+    """
+    for batch in batches:
+        start, held = 0, 0
+        for row, size in enumerate(pc.binary_length(batch[html]).fill_null(0).to_pylist()):
+            if held and held + size > MAX_BATCH_BYTES:
+                yield batch.take(list(range(start, row)))
+                start, held = row, 0
+            held += size
+        yield batch.take(list(range(start, len(batch)))) if start else batch
 
 
 def _found_schema(selectors: Mapping[str, Selector]) -> StructType:
@@ -115,31 +146,31 @@ class PageReader:
 
     def __init__(self, selectors: Mapping[str, Selector], found: pa.StructType) -> None:
         self._selectors, self._found = selectors, found
-        self._forget()
+        self.forget()
 
     def select(self, pages: pa.Array) -> pa.Array:
         """A struct of the selectors' matches for each page that is not null."""
-        if self._matches.nbytes + _BYTES_PER_DIGEST * len(self._places) > MAX_REMEMBERED_BYTES:
-            self._forget()
+        if self.n_bytes > MAX_REMEMBERED_BYTES:
+            self.forget()
         distinct = pages.cast(pa.binary()).dictionary_encode()
         by_digest = {sha256(page.as_py()).digest(): page for page in distinct.dictionary}
-        unknown = [page for digest, page in by_digest.items() if digest not in self._places]
-        chunks = [
-            pa.array([self._read(page) for page in chunk], self._found)
-            for chunk in batched(unknown, _PAGES_IN_MEMORY)
-        ]
-        self._matches = pa.concat_arrays([self._matches, *chunks])
-        places = [self._places.setdefault(digest, len(self._places)) for digest in by_digest]
-        return self._matches.take(pa.array(places, pa.int64()).take(distinct.indices))
+        unknown = [digest for digest in by_digest if digest not in self._places]
+        for digests in batched(unknown, _PAGES_IN_MEMORY):
+            chunk = pa.array([self._read(by_digest[digest]) for digest in digests], self._found)
+            self._places |= {digest: (chunk, row) for row, digest in enumerate(digests)}
+            self.n_bytes += chunk.nbytes + _BYTES_PER_DIGEST * len(digests)
+        matches = [chunk.slice(row, 1) for chunk, row in map(self._places.get, by_digest)]
+        return pa.concat_arrays(matches or [pa.array([], self._found)]).take(distinct.indices)
+
+    def forget(self) -> None:
+        """Let go of all remembered matches."""
+        self._places: dict[bytes, tuple[pa.Array, int]] = {}
+        self.n_bytes = 0
 
     def _read(self, page: pa.BinaryScalar) -> tuple:
         document = parse(page.as_py().decode(errors="replace"))
         return tuple(selector.read(document) for selector in self._selectors.values())
 
-    def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._matches = pa.array([], self._found)
-
 
 def _arranged(pages: DataFrame, html: str) -> DataFrame:
     """The pages where they lie or, if the session asks for it, with equal ones side by side.
