@@ -77,7 +77,9 @@ def last_attempts(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _last(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    last = last_per_key(answers.drop("body", "large_body"), keys, ["attempt", "fetched_at"])
+    # Failures compress so well that one split may hold them all, too many for its task to sort.
+    dealt = answers.drop("body", "large_body").repartition(*keys)
+    last = last_per_key(dealt, keys, ["attempt", "fetched_at"])
     return last.withColumn("reason", first_unmet(status_requirements()))
 
 
@@ -213,7 +215,8 @@ def daily_recording(space: Workspace, name: str, row_id: str) -> Recording:
 
 def last_polls(captures: DataFrame, due: DataFrame) -> DataFrame:
     """The last attempt at each due poll, without its body, and with a `reason` if it failed."""
-    return pinned(_last(captures.join(due, list(DAILY), "left_semi"), DAILY))
+    # Spark takes the due days to be as small as the watchlist, and would broadcast any number.
+    return pinned(_last(captures.join(due.hint("merge"), list(DAILY), "left_semi"), DAILY))
 
 
 def fetch_live_sites(
