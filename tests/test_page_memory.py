@@ -76,3 +76,9 @@ def test_all_kinds_of_pages_share_one_memory(task_for, monkeypatch):
 def test_the_daily_run_gets_its_pages_in_small_batches(long_pages):
     ledger = long_pages.run(run_all_feeds, jobs=["open_interest"])
     assert_rows(ledger.select("n_loaded", "n_rows"), [(N_PAGES, 8 * N_PAGES)])
+
+
+def test_selector_repair_gets_its_pages_in_small_batches(long_pages):
+    long_pages.add("captures", [capture(N_PAGES, "open_interest", MOVED_PAGE)])
+    proposals = long_pages.run(selector_repair).dropna(subset="proposal")
+    assert_rows(proposals.select("target", "n_pages"), [("date", 1), ("table", 1)])
