@@ -82,3 +82,8 @@ def test_selector_repair_gets_its_pages_in_small_batches(long_pages):
     long_pages.add("captures", [capture(N_PAGES, "open_interest", MOVED_PAGE)])
     proposals = long_pages.run(selector_repair).dropna(subset="proposal")
     assert_rows(proposals.select("target", "n_pages"), [("date", 1), ("table", 1)])
+
+
+def test_all_markets_are_read_in_small_batches(long_pages):
+    read = long_pages.run(open_interest_all_markets).select("doc_id").distinct()
+    assert_rows(read, [(n,) for n in range(N_PAGES)])
