@@ -87,3 +87,8 @@ def test_selector_repair_gets_its_pages_in_small_batches(long_pages):
 def test_all_markets_are_read_in_small_batches(long_pages):
     read = long_pages.run(open_interest_all_markets).select("doc_id").distinct()
     assert_rows(read, [(n,) for n in range(N_PAGES)])
+
+
+def test_dollar_positions_are_read_in_small_batches(long_pages):
+    counts = long_pages.run(open_interest).groupBy("doc_id").count()
+    assert_rows(counts, [(n, 8) for n in range(N_PAGES)])
