@@ -16,9 +16,12 @@ from macrofeeds.models.selector_repair import (
     PAGE,
     SOURCE,
     TARGETS,
+    distinct_traits,
     lookalikes,
     redesigned_captures,
+    trait_counts,
     trait_shares,
+    with_likeness,
 )
 from macrofeeds.operators.html import extract_at
 from macrofeeds.operators.keyed import last_per_key, lookup
@@ -64,18 +67,20 @@ def best_selectors(known: DataFrame, trials: DataFrame) -> DataFrame:
     only ever meant something else, such as a link of the menu, is ruled out.
     """
     judges = {"own": SOURCE, "common": ("feed", "target")}
-    traits = trials.dropna(subset="pos").withColumn("trait", F.explode("traits")).drop("traits")
+    counts, elements = in_parallel(
+        known.sparkSession,
+        lambda: trait_counts(known),
+        lambda: pinned(trials.dropna(subset="pos").select(*PAGE, "pos", "proposal", "look")),
+    )
+    traits = distinct_traits(elements)
     for name, keys in judges.items():
-        shares = trait_shares(known, keys).select(*keys, "trait", F.col("share").alias(name))
+        shares = trait_shares(counts, keys).select(*keys, "trait", F.col("share").alias(name))
         traits = lookup(traits, shares, [*keys, "trait"])
     own, common = map(F.sum, judges)
     means_another = F.bool_or(F.col("trait").startswith("address:") & F.col("own").eqNullSafe(0))
     likeness = F.when(~means_another, F.round((F.coalesce(own, common) + common) / 2, 6))
-    scored = (
-        traits.groupBy(*PAGE, (-F.col("pos")).alias("earliness"), "proposal")
-        .agg(likeness.alias("likeness"))
-        .where(F.col("likeness") >= MIN_LIKENESS)
-    )
+    of_looks = traits.groupBy("look_id").agg(likeness.alias("likeness"))
+    scored = with_likeness(elements, of_looks).where(F.col("likeness") >= MIN_LIKENESS)
     best = last_per_key(scored, PAGE, ["likeness", "earliness"]).drop("selector")
     return best.withColumnsRenamed({"doc_id": "page_id", "proposal": "selector"})
 
@@ -90,7 +95,7 @@ def read_through(pages: DataFrame, selectors: DataFrame) -> DataFrame:
         for target in TARGETS
     ]
     of_pages = selectors.groupBy(F.col("page_id").alias("doc_id")).agg(
-        F.map_from_entries(F.collect_list(F.coalesce(*places))).alias("places")
+        F.map_from_entries(F.sort_array(F.collect_list(F.coalesce(*places)))).alias("places")
     )
     wanted = {job.selection.feed: job.selection.selectors for job in READERS}
     known_feeds = pages.where(F.col("feed").isin(*wanted)).select(*CAPTURE, "feed", "body")

@@ -97,16 +97,25 @@ def _address(element: Column, by_class: Column) -> Column:
     return F.when(by_class & (element.classes != ""), by_name).otherwise(element.path)
 
 
-def _traits(element: Column, address: Column) -> Column:
+def _look(element: Column, address: Column) -> Column:
     """What stays the same about an element from release to release; digits don't."""
-    text = F.regexp_replace(element.text, "[0-9]+", "9")
-    name = F.regexp_replace(last_piece(element.link), "[0-9]+", "9")
+    return F.struct(
+        address.alias("address"),
+        *[element[name].alias(name) for name in ("path", "classes", "peer_pos", "n_peers")],
+        F.regexp_replace(element.text, "[0-9]+", "9").alias("text"),
+        F.regexp_replace(last_piece(element.link), "[0-9]+", "9").alias("file_name"),
+    )
+
+
+def _traits(look: Column) -> Column:
+    """The traits of a `look`. They are many, so they are taken of distinct looks only."""
+    text, name = look.text, look.file_name
     kinds = {
-        "address": F.array(address),
-        "within": F.regexp_extract_all(element.path, F.lit(r"/([^/\[]+)")),
-        "class": words(element.classes),
+        "address": F.array(look.address),
+        "within": F.regexp_extract_all(look.path, F.lit(r"/([^/\[]+)")),
+        "class": words(look.classes),
         "peer": F.array(
-            element.peer_pos.cast("string"), F.concat_ws("/", element.peer_pos, element.n_peers)
+            look.peer_pos.cast("string"), F.concat_ws("/", look.peer_pos, look.n_peers)
         ),
         "word": words(text),
         "link": F.array_append(words(name), name),
@@ -138,7 +147,7 @@ def lookalikes(pages: DataFrame) -> DataFrame:
     searches = F.array(*[target.search() for target in TARGETS])
     own_searches = F.filter(searches, lambda search: search.elements.isNotNull()).alias("searches")
     element = F.col("element")
-    return pinned(
+    return (
         once_each(selected.select("doc_id", "feed", "url", "fetched_at", own_searches))
         .join(verdicts.agg(F.bool_or(F.isnull("reason")).alias("accepted")), "doc_id")
         .select("*", F.inline("searches"))
@@ -150,43 +159,70 @@ def lookalikes(pages: DataFrame) -> DataFrame:
             "element.pos",
             "proposal",
             F.array_contains("taken", element.pos).eqNullSafe(True).alias("is_taken"),
-            F.when(element.isNotNull(), _traits(element, F.col("proposal"))).alias("traits"),
+            F.when(element.isNotNull(), _look(element, F.col("proposal"))).alias("look"),
             F.substring_index(_content(element), "\n", 1).alias("example"),
             F.xxhash64(F.coalesce(last_piece(element.link), element.text)).alias("content"),
         )
     )
 
 
-def trait_shares(known: DataFrame, keys: Sequence[str] = SOURCE) -> DataFrame:
-    """What each trait adds to a likeness, such that a typical wanted element reaches 1."""
-    n_wanted = F.count_if("is_taken")
-    # A trait weighs more the more wanted elements have it, and the fewer others do.
-    weights = pinned(
+def trait_counts(known: DataFrame) -> DataFrame:
+    """How many accepted `lookalikes` of each SOURCE have a trait, and how many wanted ones do."""
+    return pinned(
         known.where("accepted")
-        .withColumn("trait", F.explode("traits"))
-        .groupBy(*keys, "trait")
-        .agg(n_wanted.alias("n_wanted"), (n_wanted / F.count("*") * n_wanted).alias("weight"))
+        .dropna(subset="look")
+        .groupBy(*SOURCE, "look")
+        .agg(F.count("*").alias("n"), F.count_if("is_taken").alias("n_wanted"))
+        .withColumn("trait", F.explode(_traits(F.col("look"))))
+        .groupBy(*SOURCE, "trait")
+        .agg(F.sum("n").alias("n"), F.sum("n_wanted").alias("n_wanted"))
     )
+
+
+def trait_shares(counts: DataFrame, keys: Sequence[str] = SOURCE) -> DataFrame:
+    """What each trait adds to a likeness, such that a typical wanted element reaches 1."""
+    n_wanted = F.sum("n_wanted")
+    # A trait weighs more the more wanted elements have it, and the fewer others do.
+    weight = (n_wanted / F.sum("n") * n_wanted).alias("weight")
+    weights = pinned(counts.groupBy(*keys, "trait").agg(n_wanted.alias("n_wanted"), weight))
     typical = weights.groupBy(*keys).agg(
         F.try_divide(F.sum(F.col("weight") * F.col("n_wanted")), F.max("n_wanted")).alias("typical")
     )
     return lookup(weights, typical, keys).withColumn("share", F.col("weight") / F.col("typical"))
 
 
+def _look_id() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*SOURCE, "look")), 256)).alias("look_id")
+
+
+def distinct_traits(elements: DataFrame) -> DataFrame:
+    """A row per SOURCE, look and `trait` of these `lookalikes`, however many pages show it."""
+    looks = elements.select(*SOURCE, "look").dropna(subset="look").distinct()
+    named = looks.select("*", _look_id())
+    return named.select(*SOURCE, "look_id", F.explode(_traits(F.col("look"))).alias("trait"))
+
+
+def with_likeness(elements: DataFrame, of_looks: DataFrame) -> DataFrame:
+    """The `lookalikes` with the `likeness` of their `look_id`, and their `earliness` in the page."""
+    named = elements.select("*", _look_id(), (-F.col("pos")).alias("earliness")).drop("look")
+    # Spark takes the elements to be as few as their pages, and would broadcast them.
+    return lookup(named, of_looks.hint("shuffle_hash"), ["look_id"]).drop("look_id")
+
+
 def page_proposals(known: DataFrame, pages: DataFrame) -> DataFrame:
     """The best element for each target that has moved in a rejected page; both are `lookalikes`.
 
     Where a target is lost and nothing resembles it enough, the `proposal` is null.
     """
-    rejected = pages.where(~F.col("accepted")).withColumn("trait", F.explode_outer("traits"))
+    rejected = pages.where(~F.col("accepted"))
     means_another = F.col("trait").startswith("address:") & F.col("n_wanted").eqNullSafe(0)
     likeness = F.round(F.least(F.zeroifnull(F.sum("share")), F.lit(1.0)), 3)
-    scored = (
-        lookup(rejected.drop("traits"), trait_shares(known), [*SOURCE, "trait"])
-        .withColumn("earliness", -F.col("pos"))
-        .groupBy(*PAGE, "earliness", "proposal", "is_taken", "example", "content")
+    of_looks = (
+        lookup(distinct_traits(rejected), trait_shares(trait_counts(known)), [*SOURCE, "trait"])
+        .groupBy("look_id")
         .agg(F.when(F.bool_or(means_another), 0.0).otherwise(likeness).alias("likeness"))
     )
+    scored = with_likeness(rejected, of_looks).fillna({"likeness": 0.0})
     is_likely = F.col("likeness") >= MIN_LIKENESS
     ranked = scored.withColumn("stands", is_likely | F.col("is_taken"))
     best = last_per_key(ranked, PAGE, ["stands", "likeness", "is_taken", "earliness"])
@@ -214,7 +250,7 @@ def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     would repair, its `likeness` to the known element from 0 to 1, and an example to check it by. A
     null proposal counts the pages in which the target is gone without a likely successor.
     """
-    elements = lookalikes(read_table(spark, data_dir, "captures"))
+    elements = pinned(lookalikes(read_table(spark, data_dir, "captures")))
     return _summary(page_proposals(elements, elements))
 
 
@@ -233,8 +269,8 @@ def redesign_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     redesigned = redesigned_captures(read_table(spark, data_dir, "redesigned_pages"))
     known, trials = in_parallel(
         spark,
-        lambda: lookalikes(read_table(spark, data_dir, "captures")),
-        lambda: lookalikes(redesigned),
+        lambda: pinned(lookalikes(read_table(spark, data_dir, "captures"))),
+        lambda: pinned(lookalikes(redesigned)),
     )
     day = F.to_date("fetched_at").alias("day")
     published = known.where(F.col("accepted") & F.col("is_taken")).select(*SOURCE, day, "content")

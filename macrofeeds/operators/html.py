@@ -81,17 +81,17 @@ def extract_at(
 ) -> DataFrame:
     """`extract_by_kind`, with each selector looking where the page's own map of `places` says.
 
-    A selector without an entry there finds nothing.
+    A selector without an entry there finds nothing. Nearby equal pages share one reading.
     """
     found = {value: _found_schema(own) for value, own in selectors.items()}
     all_kinds = StructType([StructField(value, schema) for value, schema in found.items()])
 
-    def read(page: dict) -> dict:
-        document, moved = parse(page[html] or ""), dict(page[places] or ())
+    def read(page: str | None, value: str, entries: tuple) -> dict:
+        document, moved = parse(page or ""), dict(entries)
         return {
-            page[kind]: tuple(
+            value: tuple(
                 replace(each, where=place_of(moved[name])).read(document) if name in moved else []
-                for name, each in selectors[page[kind]].items()
+                for name, each in selectors[value].items()
             )
         }
 
@@ -99,7 +99,10 @@ def extract_at(
         for batch in _bounded(batches, html):
             for start in range(0, len(batch), _PAGES_IN_MEMORY):
                 some = batch.slice(start, _PAGES_IN_MEMORY)
-                matches = [read(page) for page in some.select([html, kind, places]).to_pylist()]
+                rows = some.select([html, kind, places]).to_pylist()
+                readings = [(row[html], row[kind], tuple(row[places] or ())) for row in rows]
+                distinct = {reading: read(*reading) for reading in set(readings)}
+                matches = [distinct[reading] for reading in readings]
                 columns = pa.array(matches, to_arrow_type(all_kinds)).flatten()
                 kept = some.drop_columns([html, places])
                 yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, *found])

@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 
 from macrofeeds.models.recovery import learned_selectors, redesign_recovery
+from macrofeeds.models.selector_repair import distinct_traits, lookalikes, trait_counts
 from tests.brute_force.documents import FEEDS, Expected
 from tests.sample_pages import anchors, forecast_page, minutes_page
 from tests.support import assert_rows, at, capture, sample_dir
@@ -93,3 +94,17 @@ def test_pages_are_read_through_the_saved_selectors_or_quarantined(inputs):
     assert inputs.reasons("redesign_recovery", "redesigned_pages") == {3: "no_link", 4: "no_link"}
     saved = learned_selectors(inputs.space).read().where("page_id = 1").select("selector")
     assert_rows(saved, [("a.k9",)])
+
+
+def test_a_look_is_judged_once_and_counts_as_often_as_pages_show_it(inputs):
+    def page(month: int) -> str:
+        workbook = anchors("download", f"/a/peic_link_download_2024{month:02}.xlsx")
+        return anchors("menu", "/guide.pdf") + workbook
+
+    inputs.add("captures", [capture(n, "household_debt", page(n)) for n in range(1, 13)])
+    elements = lookalikes(inputs.space.read("captures"))
+    of_classes = "trait LIKE 'class:%'"
+    traits = distinct_traits(elements).where(of_classes)
+    assert_rows(traits.select("trait"), [("class:download",), ("class:menu",)])
+    counts = trait_counts(elements).where(of_classes).select("trait", "n", "n_wanted")
+    assert_rows(counts, [("class:download", 12, 12), ("class:menu", 12, 0)])
