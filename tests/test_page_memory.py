@@ -92,3 +92,7 @@ def test_all_markets_are_read_in_small_batches(long_pages):
 def test_dollar_positions_are_read_in_small_batches(long_pages):
     counts = long_pages.run(open_interest).groupBy("doc_id").count()
     assert_rows(counts, [(n, 8) for n in range(N_PAGES)])
+
+
+def test_release_dates_are_read_in_small_batches(long_pages):
+    assert_rows(long_pages.run(release_calendar).select("n_captures"), [(N_PAGES,)])
