@@ -34,6 +34,7 @@ from macrofeeds.sinks.tables import Table
 from macrofeeds.workspace import Workspace
 
 JOB = "csv_history_import"
+CSV_BYTES_PER_TASK = 4 << 20
 FILE = ("path", "url")
 SAYING = ("feed", "day", "series", "target_year", "value_text")
 DELIVERIES = "source_id long, path string, url string, delivery int, sha256 string"
@@ -91,13 +92,24 @@ def _new_deliveries(files: DataFrame, known: DataFrame, last_ordinal: int) -> Da
     return pinned(ranked.withColumn("source_id", F.col("source_id") + last_ordinal))
 
 
-def _log_new_values(log: Table, values: DataFrame) -> None:
+def _first_values(records: DataFrame, n_bytes: int) -> DataFrame:
+    """Each value in `n_bytes` of deliveries once, with its first `source_id` and its place there.
+
+    Every delivery repeats most of the one before. Equal values have the same file and day, so the
+    records are shuffled once by these, and their values are counted and compared where they land.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    dealt = records.repartition(max(cores, n_bytes // CSV_BYTES_PER_TASK), "file_no", "day")
     # A window holds the equal values of one file, which was a single cell a step earlier.
-    repeat = F.row_number().over(Window.partitionBy("source_id", *SAYING).orderBy("pos"))
-    identity = [*FILE, *SAYING, "repeat"]
-    known_by = values.fillna({"target_year": 0}).withColumn("repeat", repeat)
-    slim = known_by.select(*identity, "source_id", "pos", "delivery", "row_pos")
-    log.append_new(first_per_key(slim, identity, ["source_id"]), identity)
+    equal = Window.partitionBy("file_no", *SAYING, "source_id").orderBy("pos")
+    place = [F.min_by(name, "source_id").alias(name) for name in ("pos", "row_pos")]
+    return (
+        values_of(dealt)
+        .fillna({"target_year": 0})
+        .withColumn("repeat", F.row_number().over(equal))
+        .groupBy("file_no", *SAYING, "repeat")
+        .agg(F.min("source_id").alias("source_id"), *place)
+    )
 
 
 def _append_levels(space: Workspace, logged: DataFrame) -> None:
@@ -142,12 +154,18 @@ def _merge_readings(space: Workspace, values: DataFrame) -> DataFrame:
     return differing.where(~is_taken).withColumn("reason", F.lit("differs_from_stored"))
 
 
-def _quarantine(space: Workspace, records: DataFrame, refused: DataFrame) -> None:
+def _of_delivery(rows: DataFrame, new: DataFrame) -> DataFrame:
+    return lookup(rows, new.drop("sha256"), ["source_id"])
+
+
+def _quarantine(space: Workspace, records: DataFrame, new: DataFrame, refused: DataFrame) -> None:
     """Note each unusable line once, as 'path#row', and each file without values by its path."""
     line = ["file_id", F.concat_ws("#", "path", "row_pos").alias("url"), "reason"]
-    lines = records.dropna(subset=["feed", "row_pos"]).select(*line).union(refused.select(*line))
-    all_lines_fail = F.when(F.count("reason") == F.count("*"), F.min("reason"))
-    rejects = lines.union(records.groupBy("file_id", "path").agg(all_lines_fail)).dropna()
+    unusable = _of_delivery(records.dropna(subset=["feed", "row_pos", "reason"]), new)
+    lines = unusable.select(*line).union(refused.select(*line))
+    all_lines_fail = F.when(F.count("reason") == F.count("*"), F.min("reason")).alias("reason")
+    files = _of_delivery(records.groupBy("source_id").agg(all_lines_fail), new)
+    rejects = lines.union(files.select("file_id", "path", "reason")).dropna()
     once = rejects.groupBy("url", "reason").agg(F.min("file_id").alias("file_id"))
     space.quarantine(JOB, as_rejects(once, "csv_files"), keys=["input", "url", "reason"])
 
@@ -162,16 +180,19 @@ def import_deliveries(space: Workspace, files: DataFrame) -> None:
     last_finished = _last_ordinal(deliveries)
     new = _new_deliveries(files, deliveries.read(), max(last_finished, _last_ordinal(log)))
     contents = files.select("file_id", "sep", "content")
-    delivered = pinned(with_bulky(new.select("file_id", "path"), contents, "file_id"))
-    records = pinned(judged_records(delivered))
-    values = lookup(values_of(records), new.drop("path", "sha256"), ["file_id"], "inner")
-    _log_new_values(log, values)
+    # Records name their file by a number, as its path and url outweigh their values.
+    file_no = F.min("source_id").over(Window.partitionBy(*FILE)).alias("file_no")
+    delivered = pinned(with_bulky(new.select("file_id", "source_id", file_no), contents, "file_id"))
+    n_bytes = delivered.agg(F.zeroifnull(F.sum(F.octet_length("content")))).first()[0]
+    records = pinned(judged_records(delivered, ["source_id", "file_no"]))
+    log.append_new(_of_delivery(_first_values(records, n_bytes), new), [*FILE, *SAYING, "repeat"])
+    values = _of_delivery(values_of(records), new)
     unfinished = log.read().where(F.col("source_id") > last_finished)
     in_parallel(
         spark,
         lambda: _append_levels(space, unfinished),
         lambda: _append_forecasts(space, unfinished),
-        lambda: _quarantine(space, records, _merge_readings(space, values)),
+        lambda: _quarantine(space, records, new, _merge_readings(space, values)),
     )
     deliveries.append(new)
 

@@ -1,5 +1,7 @@
 """The values in wide CSV files of levels, forecasts and indices. A file's header tells its feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def _value(text: Column, col_pos: Column) -> Column:
     return F.when(holds_values & text.isNotNull(), value)
 
 
-def judged_records(files: DataFrame) -> DataFrame:
+def judged_records(files: DataFrame, by: Sequence[str] = ("file_id", "path")) -> DataFrame:
     """Each record's `feed`, `day` and `values`, and the `reason` if it gives none."""
     leading, key = F.slice("header", 1, 2), F.get("fields", 0)
     feed = (
@@ -49,11 +51,11 @@ def judged_records(files: DataFrame) -> DataFrame:
         }
     )
     return (
-        csv_records(files)
+        csv_records(files, by)
         .withColumn("feed", feed)
         .withColumn("day", F.when(is_feed("reservoirs"), day_first_date(key)).otherwise(iso_day))
         .withColumn("values", F.array_compact(F.transform("fields", _value)))
-        .select("file_id", "row_pos", "path", "feed", "day", "values", reason.alias("reason"))
+        .select(*by, "row_pos", "feed", "day", "values", reason.alias("reason"))
     )
 
 

@@ -4,6 +4,8 @@ Spark's CSV reader takes one schema and one separator for all files, and loses t
 records. So each file is one row here, and two regular expressions cut it up on the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +45,18 @@ def _fields(record: Column) -> Column:
     return F.transform(written, value)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, by: Sequence[str] = ("file_id", "path")) -> DataFrame:
     """Each record's `row_pos` and `fields`, with its file's `header`. Empty fields are null.
 
-    A file without records gives one row with a null `row_pos`.
+    The columns `by` name its file. A file without records gives one row with a null `row_pos`.
     """
     records = F.regexp_extract_all(without_byte_order_mark(F.col("content")), F.lit(_RECORD))
     return (
-        spread(files.select("file_id", "path", "sep", "content"), "content")
-        .select("file_id", "path", "sep", records.alias("records"))
+        spread(files.select(*by, "sep", "content"), "content")
+        .select(*by, "sep", records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
         .select("*", F.posexplode_outer(skip(F.col("records"), 1)).alias("row_pos", "record"))
-        .select("file_id", "path", "header", "row_pos", _fields(F.col("record")).alias("fields"))
+        .select(*by, "header", "row_pos", _fields(F.col("record")).alias("fields"))
     )
 
 

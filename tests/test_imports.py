@@ -7,7 +7,7 @@ import pytest
 from macrofeeds.plans.histories.imports import csv_history_import, imported
 from macrofeeds.plans.histories.levels import reservoir_daily_series
 from macrofeeds.plans.histories.stored import FORECASTS, LEVELS, index_history
-from tests.support import assert_rows, stop_at_write
+from tests.support import assert_rows, shuffles_of, stop_at_write
 
 
 @pytest.fixture
@@ -79,3 +79,14 @@ def test_stops_while_the_file_grows_neither_lose_nor_repeat_a_value(inputs, foll
             follow(a=grown(n_days))
     follow(a=grown(4))
     assert [row[-1] for row in levels(inputs)] == ["1", "2", "3", "4"]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_repeated_values_are_dropped_before_single_values_are_shuffled(inputs, plans):
+    files = [(n, "a.csv", ";", ";sul;norte\n" + "01/01/2024;1;2\n" * n) for n in (1, 2, 3)]
+    inputs.add("csv_files", files).run(csv_history_import)
+    pairs = [("sul", "1"), ("norte", "2")]
+    assert levels(inputs) == [(n, n - 1, *pair) for n in (1, 2, 3) for pair in pairs]
+    (logged,) = [rows for path, rows in plans if "/values/" in path]
+    assert len(shuffles_of(logged, "values")) == 1
+    assert all("min(source_id" in shuffle for shuffle in shuffles_of(logged, "value_text"))
