@@ -78,6 +78,13 @@ def test_the_daily_run_gets_its_pages_in_small_batches(long_pages):
     assert_rows(ledger.select("n_loaded", "n_rows"), [(N_PAGES, 8 * N_PAGES)])
 
 
+def test_redesigned_pages_come_in_small_batches(long_pages):
+    url = capture(0, None, None)["url"]
+    pages = [(n, "open_interest", url, at(1), MOVED_PAGE) for n in range(N_PAGES)]
+    proposals = long_pages.add("redesigned_pages", pages).run(redesign_selectors)
+    assert_rows(proposals.select("target", "n_confirmed"), [("date", N_PAGES), ("table", N_PAGES)])
+
+
 def test_selector_repair_gets_its_pages_in_small_batches(long_pages):
     long_pages.add("captures", [capture(N_PAGES, "open_interest", MOVED_PAGE)])
     proposals = long_pages.run(selector_repair).dropna(subset="proposal")
