@@ -26,3 +26,13 @@ def test_polls_are_shuffled_before_they_are_sorted_and_due_days_not_broadcast(in
     assert_rows(polls.select("attempts", "status"), [(1, 200), (2, None), (2, None)])
     (steps,) = steps_before_choosing(plans)
     assert "Exchange hashpartitioning(url" in steps and "BroadcastHashJoin" not in steps
+
+
+def test_downloads_are_shuffled_before_they_are_sorted(inputs, plans):
+    inputs.add("watchlist", [WATCH])
+    inputs.add("captures", [capture(1, "policy_minutes", minutes_page("/Ata_1.pdf"))])
+    inputs.add("downloads", [download(1, "https://site.example/Ata_1.pdf", b"%PDF")])
+    assert_rows(inputs.run(watchlist_file_collection).select("attempts", "n_bytes"), [(1, 4)])
+    of_polls, of_downloads = steps_before_choosing(plans)
+    assert "Exchange hashpartitioning(url" in of_polls
+    assert "Exchange hashpartitioning(source_url" in of_downloads
