@@ -103,3 +103,8 @@ def test_dollar_positions_are_read_in_small_batches(long_pages):
 
 def test_release_dates_are_read_in_small_batches(long_pages):
     assert_rows(long_pages.run(release_calendar).select("n_captures"), [(N_PAGES,)])
+
+
+def test_parse_failures_are_sought_in_small_batches(long_pages):
+    stretches = long_pages.run(source_parse_failures)
+    assert_rows(stretches.select("job", "n_rejected"), [("open_interest_v2", N_PAGES)])
