@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
-from macrofeeds.operators.keyed import last_per_key, within_range
+from macrofeeds.operators.keyed import dealt_by_count, last_per_key, within_range
 from macrofeeds.session import pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sinks.tables import Table
@@ -78,7 +78,7 @@ def last_attempts(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _last(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Failures compress so well that one split may hold them all, too many for its task to sort.
-    dealt = answers.drop("body", "large_body").repartition(*keys)
+    dealt = dealt_by_count(answers.drop("body", "large_body"), keys)
     last = last_per_key(dealt, keys, ["attempt", "fetched_at"])
     return last.withColumn("reason", first_unmet(status_requirements()))
 
@@ -200,8 +200,10 @@ def due_on(space: Workspace, day: str | None) -> DataFrame:
 def recorded_days(space: Workspace) -> DataFrame:
     """Every source's `url`, `feed` and due `day`. An open watch lasts until the newest capture."""
     newest = space.read("captures").agg(F.max(F.to_date("fetched_at"))).scalar()
+    # A watchlist of one small file stands for millions of days, too many for one task.
     return pinned(
         space.read("watchlist")
+        .repartition(space.spark.sparkContext.defaultParallelism, "url")
         .withColumn("last_day", F.coalesce("last_day", newest))
         .where(F.col("first_day") <= F.col("last_day"))
         .select("url", "feed", F.explode(F.sequence("first_day", "last_day")).alias("day"))
@@ -216,7 +218,7 @@ def daily_recording(space: Workspace, name: str, row_id: str) -> Recording:
 def last_polls(captures: DataFrame, due: DataFrame) -> DataFrame:
     """The last attempt at each due poll, without its body, and with a `reason` if it failed."""
     # Spark takes the due days to be as small as the watchlist, and would broadcast any number.
-    return pinned(_last(captures.join(due.hint("merge"), list(DAILY), "left_semi"), DAILY))
+    return pinned(_last(captures, DAILY).join(due.hint("merge"), list(DAILY), "left_semi"))
 
 
 def fetch_live_sites(

@@ -3,9 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macrofeeds.plans.feeds.file_collection import watchlist_file_collection
-from macrofeeds.plans.files.fetching import watchlist_daily_poll
+from macrofeeds.plans.files.fetching import recorded_days, watchlist_daily_poll
 from tests.sample_pages import minutes_page
 from tests.support import assert_rows, capture, download, plan_of
 
@@ -36,3 +37,26 @@ def test_downloads_are_shuffled_before_they_are_sorted(inputs, plans):
     of_polls, of_downloads = steps_before_choosing(plans)
     assert "Exchange hashpartitioning(url" in of_polls
     assert "Exchange hashpartitioning(source_url" in of_downloads
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_attempts_make_more_tasks_and_not_larger_ones(spark, inputs, plans, monkeypatch):
+    monkeypatch.setattr("macrofeeds.operators.keyed.ROWS_PER_TASK", 200, raising=False)
+    n_sources = 4 * spark.sparkContext.defaultParallelism
+    hundred_days = date(2024, 1, 1), date(2024, 4, 9)
+    inputs.add("watchlist", [(f"{URL}/{n}", "treasury", *hundred_days) for n in range(n_sources)])
+    assert_rows(inputs.run(watchlist_file_collection), [])
+    polls = next(rows for _, rows in plans if {"attempt", "reason"} <= set(rows.columns))
+    assert_rows(polls.groupBy("attempt").count(), [(2, 100 * n_sources)])
+    assert max(rows_per_task(polls)) < 200
+    assert "Broadcast" not in plan_of(polls)
+
+
+def test_the_due_days_of_one_watchlist_file_are_shared_by_all_cores(spark, inputs):
+    cores = spark.sparkContext.defaultParallelism
+    inputs.add("watchlist", [(f"{URL}/{n}", *WATCH[1:]) for n in range(50 * cores)])
+    sizes = rows_per_task(recorded_days(inputs.space))
+    assert (len(sizes), sum(sizes)) == (cores, 150 * cores)
