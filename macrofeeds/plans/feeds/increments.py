@@ -24,7 +24,7 @@ from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.tables import KeyedTable, Table
 from macrofeeds.sources.landing import LANDED_FILE, LANDED_FILES, Landing, file_of_row, in_batches
 from macrofeeds.sources.tables import schema_of
-from macrofeeds.workspace import Workspace
+from macrofeeds.workspace import JointRun, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +50,13 @@ def day_counts(space: Workspace, job: str) -> KeyedTable:
     return space.keyed_table(f"runs/{job}/days", schema, ["day"], ["n_captures"])
 
 
-class _Batch(Workspace):
+class _Batch(JointRun):
     """A run on some new captures, which opens only those download files that hold wanted bodies."""
 
     def __init__(
         self, space: Workspace, inputs: Mapping, downloads: Landing, batching: Batching
     ) -> None:
-        super().__init__(space.spark, space.data_dir, space.out_dir, inputs)
+        super().__init__(space, inputs)
         self._downloads, self._batching = downloads, batching
 
     def downloads_holding(self, wanted: DataFrame) -> Iterator[DataFrame]:
@@ -89,7 +89,10 @@ def collect_new(
             inputs = {"captures": captures.read(next(iter(jobs.values()))), **shared_inputs}
             run = _Batch(space, inputs, downloads, batching)
             share_one_scan(run, jobs)
-            tries = [partial(_attempt, job, run, files, downloads) for job, files in jobs.items()]
+            tries = []
+            for job, files in jobs.items():
+                attempt = partial(_attempt, job, run, files, downloads)
+                tries.append(run.member(attempt) if job.reads_downloads else attempt)
             for job, error in zip(jobs, in_parallel(spark, *tries)):
                 if error:
                     errors.setdefault(job.name, error)

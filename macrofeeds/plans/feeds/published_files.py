@@ -25,7 +25,7 @@ from macrofeeds.plans.feeds.collector import (
     rows_of,
     share_one_scan,
 )
-from macrofeeds.plans.files.payloads import digested, usable
+from macrofeeds.plans.files.payloads import digested, usable, wanted_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.archives import Archive
 from macrofeeds.sinks.rejects import as_rejects
@@ -176,20 +176,31 @@ def _by_request(downloads: DataFrame) -> DataFrame:
     return dated.withColumnRenamed("url", "file_url")
 
 
+def _stored_attempts(space: Workspace, requests: list[DataFrame]) -> list[DataFrame]:
+    """The stored digests that answer each job's `requests`, from one join for all jobs."""
+    askers = [f"asked_by_{number}" for number in range(len(requests))]
+    each = [own.withColumn("asker", F.lit(asker)) for asker, own in zip(askers, requests)]
+    flags = [F.bool_or(F.col("asker") == asker).alias(asker) for asker in askers]
+    all_requests = reduce(DataFrame.union, each).groupBy(*REQUEST).agg(*flags)
+    found = pinned(lookup(_by_request(space.read("digests")), all_requests, REQUEST, "inner"))
+    return [found.where(F.col(asker)).drop(*askers) for asker in askers]
+
+
 def _attempts(outcomes: DataFrame, space: Workspace) -> DataFrame:
     """The digested downloads of the wanted files on their days. No others are hashed for this."""
+    requests = wanted_files(outcomes).select(*REQUEST)
 
     def of_wanted(downloads: DataFrame) -> DataFrame:
-        requests = wanted_files(outcomes).select(*REQUEST).distinct()
-        return lookup(_by_request(downloads), requests, REQUEST, "left_semi")
+        return lookup(_by_request(downloads), requests.distinct(), REQUEST, "left_semi")
 
-    def digests() -> DataFrame:
+    def attempts() -> DataFrame:
         if "digests" in space.inputs:
-            return space.read("digests")
+            return space.pooled(_stored_attempts, requests)
         downloads = space.read("downloads")
-        return digested(IdSieve(of_wanted(downloads), "download_id").candidates(downloads))
+        candidates = IdSieve(of_wanted(downloads), "download_id").candidates(downloads)
+        return of_wanted(digested(candidates))
 
-    return space.shared((_attempts, outcomes), lambda: pinned(of_wanted(digests())))
+    return space.shared((_attempts, outcomes), lambda: pinned(attempts()))
 
 
 def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str) -> DataFrame:
@@ -200,7 +211,7 @@ def _archive(details: list[str], outcomes: DataFrame, space: Workspace, job: str
     in_parallel(
         space.spark,
         lambda: listed.append(listed.newer(manifest)),
-        lambda: file_archive(space, job).store(brought, space.downloads_holding),
+        lambda: file_archive(space, job).store(brought, partial(space.pooled, wanted_bodies)),
     )
     return manifest.select("doc_id", "url", *details, "file_url", "file_name", "n_bytes", "sha256")
 

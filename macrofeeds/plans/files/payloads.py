@@ -3,6 +3,9 @@
 Jobs decide on lengths, digests and verdicts, and go back for the bytes of only the files they keep.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +13,10 @@ from pyspark.sql.types import StructType
 from macrofeeds.functions import urls
 from macrofeeds.functions.text import mapped
 from macrofeeds.functions.verdicts import first_unmet, status_requirements, succeeded
+from macrofeeds.operators.keyed import IdSieve, within_range
+from macrofeeds.session import pinned
 from macrofeeds.sources.bodies import body_digest, body_head
+from macrofeeds.workspace import Workspace
 
 DIGESTS = (
     "download_id long, url string, fetched_at timestamp_ntz, status int, error string, "
@@ -32,6 +38,29 @@ def usable(digests: DataFrame) -> DataFrame:
     return digests.where(F.isnull("reason")).drop("status", "error", "reason")
 
 
+def wanted_bodies(space: Workspace, wanted: list[DataFrame]) -> list[Iterable[DataFrame]]:
+    """For each archive's pinned `wanted` downloads, the portions in which it finds their bodies.
+
+    A single archive goes to the downloads itself. For several, one scan sets the wanted bodies
+    aside, so that the others, mostly repeats of stored files, are not read once for each.
+    """
+    if len(wanted) == 1:
+        return [space.downloads_holding(wanted[0])]
+    all_wanted = reduce(DataFrame.unionByName, wanted)
+    # The ids of fetched downloads lie so far apart that, unhashed, they would share a few bits.
+    sieve = IdSieve(all_wanted, F.xxhash64("download_id"))
+
+    def set_aside(downloads: DataFrame) -> DataFrame:
+        bodies = downloads.select("download_id", "body", "large_body")
+        kept = pinned(sieve.candidates(within_range(bodies, all_wanted, "download_id")))
+        # Pinned rows are read whole, so the search for large bodies gets rows of its own.
+        large = pinned(kept.drop("body").dropna())
+        return kept.drop("large_body").unionByName(large, allowMissingColumns=True)
+
+    portions = map(set_aside, space.downloads_holding(all_wanted))
+    return [[reduce(DataFrame.union, portions)]] * len(wanted)
+
+
 def checked(downloads: DataFrame) -> DataFrame:
     """The successful downloads with `extension`, digest and `verdict` in place of their bodies."""
     n_bytes, expected = F.col("n_bytes"), mapped(F.col("extension"), SIGNATURES)

@@ -69,6 +69,12 @@ class Workspace:
         """`step` applied to an input table and pinned, shared by all jobs of this run."""
         return self.shared((step, name), lambda: pinned(step(self.read(name))))
 
+    def pooled[T](
+        self, step: Callable[["Workspace", list[DataFrame]], list[T]], wanted: DataFrame
+    ) -> T:
+        """This job's answer from a `step` that answers what several jobs want, in their order."""
+        return step(self, [wanted])[0]
+
     def path(self, name: str) -> str:
         """The place of an output."""
         return f"{self.out_dir}/{name}"
@@ -123,3 +129,50 @@ class Workspace:
 
     def _entries(self, name: str) -> list[str]:
         return matching_paths(self.spark, f"{literal_glob(self.path(name))}/*")
+
+
+class JointRun(Workspace):
+    """A run whose member jobs work side by side and take each `pooled` step together.
+
+    A step starts once every member has come to it or has ended, so all must come to their steps in
+    the same order. A job that comes to a step again, as on a retry, takes it alone.
+    """
+
+    def __init__(self, space: Workspace, inputs: Mapping) -> None:
+        super().__init__(space.spark, space.data_dir, space.out_dir, inputs)
+        self._changed = threading.Condition()
+        self._n_members = 0
+        self._waiting: dict[Callable, list[DataFrame]] = {}
+        self._started: set[Callable] = set()
+
+    def member[T](self, job: Callable[[], T]) -> Callable[[], T]:
+        """Count a job in. Do so for all members first, and then run them `in_parallel`."""
+
+        def run_and_leave() -> T:
+            try:
+                return job()
+            finally:
+                with self._changed:
+                    self._n_members -= 1
+                    self._changed.notify_all()
+
+        self._n_members += 1
+        return run_and_leave
+
+    def pooled[T](
+        self, step: Callable[[Workspace, list[DataFrame]], list[T]], wanted: DataFrame
+    ) -> T:
+        gathered = self._gathered(step, wanted)
+        answers = self.shared((step, *gathered), lambda: step(self, gathered))
+        return answers[gathered.index(wanted)]
+
+    def _gathered(self, step: Callable, wanted: DataFrame) -> list[DataFrame]:
+        with self._changed:
+            if step in self._started:
+                return [wanted]
+            waiting = self._waiting.setdefault(step, [])
+            waiting.append(wanted)
+            self._changed.notify_all()
+            self._changed.wait_for(lambda: len(waiting) >= self._n_members)
+            self._started.add(step)
+            return waiting
