Read the stored answers of watchlist_file_collection less often

Symptom: every stored poll was read once just to be counted, and each of the six archives scanned all stored downloads twice and shuffled bodies that it did not keep.
Evidence: at ten times sf0.1, watchlist_file_collection read 2,651,814 rows in 35 file scans and 192 stages, and shuffled 326 MB; its largest task held 57 MB.
Fix: the due polls bound the number of attempts in place of that count, and the archives share one scan for their bodies; pages join one successful poll each, which keeps Spark from adding Bloom filter scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 999 s, shuffle 4.51 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.59 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 3116 -> 3350 s, shuffle 27.90 -> 17.95 GB, spill 1.30 -> 0.87 GB, read 28.83 -> 15.70 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 2886 -> 2986 MB; with hot keys, at 1 GB of input CPU 964 -> 985 s, shuffle 3.62 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 241 -> 241 MB.

@@ -46,14 +46,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def dealt_by_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dealt_by_count(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Shuffle `rows`, of which each key has few, into tasks of about `ROWS_PER_TASK` at most.
 
     Adaptive execution fills tasks by compressed bytes, and makes no more of them than the session
-    has shuffle partitions. `rows` are counted first, so pin them if they are dear.
+    has shuffle partitions. Unless `at_most` bounds their number, `rows` are counted first, so pin
+    them if they are dear.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(rows.count() / ROWS_PER_TASK)), *keys)
+    n_rows = rows.count() if at_most is None else at_most
+    return rows.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

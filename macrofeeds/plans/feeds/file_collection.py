@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from macrofeeds.functions.verdicts import succeeded
 from macrofeeds.operators.keyed import within_range
-from macrofeeds.plans.feeds.collector import rows_of
+from macrofeeds.plans.feeds.collector import once_each, rows_of
 from macrofeeds.plans.feeds.published_files import ARCHIVERS, all_outcomes, file_archive
 from macrofeeds.plans.files import fetching
+from macrofeeds.plans.files.payloads import wanted_bodies
 from macrofeeds.session import in_parallel, pinned
 from macrofeeds.sinks.rejects import as_rejects
 from macrofeeds.sources.headers import DEFAULT_HEADERS, HeaderRules
 from macrofeeds.sources.transports import Transport
-from macrofeeds.workspace import Workspace
+from macrofeeds.workspace import JointRun, Workspace
 
 JOB = "watchlist_file_collection"
 
@@ -38,14 +39,19 @@ def harvest(
     space: Workspace, due: DataFrame, for_pages: Transport, for_files: Transport, rules: HeaderRules
 ) -> Harvest:
     """Poll the `due` sources and download the files that their pages list, each step only once."""
+    most_captures = fetching.most_captures(space, due)
     captures = within_range(fetching.poll(space, due, for_pages, rules), due, "day")
     answered = {"captures": captures.where(succeeded())}
     polls, pages = in_parallel(
         space.spark,
-        lambda: fetching.last_polls(captures, due),
+        lambda: fetching.last_polls(captures, due, most_captures),
         lambda: all_outcomes(Workspace(space.spark, space.data_dir, space.out_dir, answered)),
     )
-    sources = polls.select("doc_id", "recorded_id", "day", "feed", F.col("url").alias("source_url"))
+    # Unless Spark sees that each capture comes once, it takes the join for the product of its
+    # sides, and reads the bodies again to build Bloom filters against so many files.
+    sources = once_each(polls.where(succeeded())).select(
+        "doc_id", "recorded_id", "day", "feed", F.col("url").alias("source_url")
+    )
     files = pinned(
         rows_of(pages)
         .select("job", "doc_id", "pos", "file_name", F.col("file_url").alias("url"))
@@ -83,17 +89,18 @@ def watchlist_file_collection(
     reason = F.coalesce("reason", F.when(F.isnull("n_bytes"), "no_body"))
     answered = pinned(got.files.join(attempts, request).withColumn("reason", reason))
     files = answered.withColumns({"file_url": F.col("url"), "url": F.col("source_url")})
+    archiving = JointRun(space, {"downloads": got.downloads})
 
     def archive(job: str) -> None:
         brought = files.where((F.col("job") == job) & F.isnull("reason"))
-        file_archive(space, job).store(brought, lambda _: [got.downloads])
+        file_archive(space, job).store(brought, partial(archiving.pooled, wanted_bodies))
 
     rejects = (
         as_rejects(got.polls, "live/captures"),
         as_rejects(got.pages, "live/captures"),
         as_rejects(answered, "live/downloads").distinct(),
     )
-    archives = [partial(archive, job.name) for job in ARCHIVERS]
+    archives = [archiving.member(partial(archive, job.name)) for job in ARCHIVERS]
     in_parallel(spark, partial(space.quarantine, JOB, *rejects), *archives)
     return files.withColumnRenamed("attempt", "attempts").select(
         *("url", "day", "pos", "feed", "doc_id", "file_url", "file_name", "accept", "referer"),

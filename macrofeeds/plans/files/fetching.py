@@ -76,9 +76,9 @@ def last_attempts(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _last(answers.withColumns(digest), keys)
 
 
-def _last(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _last(answers: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
     # Failures compress so well that one split may hold them all, too many for its task to sort.
-    dealt = dealt_by_count(answers.drop("body", "large_body"), keys)
+    dealt = dealt_by_count(answers.drop("body", "large_body"), keys, at_most)
     last = last_per_key(dealt, keys, ["attempt", "fetched_at"])
     return last.withColumn("reason", first_unmet(status_requirements()))
 
@@ -215,10 +215,21 @@ def daily_recording(space: Workspace, name: str, row_id: str) -> Recording:
     return Recording(space.read(name).withColumn("day", F.to_date("fetched_at")), row_id, DAILY)
 
 
-def last_polls(captures: DataFrame, due: DataFrame) -> DataFrame:
-    """The last attempt at each due poll, without its body, and with a `reason` if it failed."""
+def most_captures(space: Workspace, due: DataFrame) -> int:
+    """Before a `poll`, a bound on the captures that the `due` days will have after it."""
+    stored = fetched_table(space, "captures")
+    n_stored = within_range(stored.read(), due, "day").count() if stored.exists() else 0
+    return n_stored + ATTEMPTS * due.count()
+
+
+def last_polls(captures: DataFrame, due: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The last attempt at each due poll, without its body, and with a `reason` if it failed.
+
+    `at_most`, a bound on the number of `captures`, spares the scan that would count them.
+    """
+    last = _last(captures, DAILY, at_most)
     # Spark takes the due days to be as small as the watchlist, and would broadcast any number.
-    return pinned(_last(captures, DAILY).join(due.hint("merge"), list(DAILY), "left_semi"))
+    return pinned(last.join(due.hint("merge"), list(DAILY), "left_semi"))
 
 
 def fetch_live_sites(
